@@ -1,0 +1,32 @@
+"""Reading a table as a stream, to backfill a streaming job or to reproduce what it did."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from matchweave.files import Folder, files_of
+from matchweave.workspace import estimated_bytes
+
+BATCHES = 3
+BYTES_PER_FILE = 128 * 2**20
+
+
+def replay(table: DataFrame, order: Sequence[str], path: str, batches: int = BATCHES) -> DataFrame:
+    """Stream all rows of `table` in `batches` consecutive ranges of `order`, each made of many files.
+
+    The rows are staged once at `path`, and a resumed stream finds them there. Spark takes files oldest first,
+    so their modification times are set to follow their ranges.
+    """
+    spark = table.sparkSession
+    folder = Folder(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    files_per_batch = max(cores // 2, math.ceil(estimated_bytes(table) / batches / BYTES_PER_FILE), 1)
+    if not folder.has("_SUCCESS"):
+        table.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(path)
+    for number, file in enumerate(files_of(spark.read.schema(table.schema).parquet(path)), start=1):
+        folder.set_modified(file.rpartition("/")[2], number * 1_000)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "100000d"}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
