@@ -3,3 +3,22 @@
 Jobs that write take a `store_path`; without one they use a scratch store that ends with the application.
 The folder `sql` states most results once more in plain DuckDB SQL, and the tests hold the two to each other.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from matchweave.plans import checks, feeds, identities, learning, loads, prices, reports, streams
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job, by the name of its function."""
+    return {
+        name: function
+        for module in (feeds, loads, identities, prices, checks, reports, streams, learning)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and name[0] != "_" and "data_dir" in inspect.signature(function).parameters
+    }

@@ -1,0 +1,11 @@
+select
+    (
+        select count(*) from (select unnest(json_extract(data, '$[*]')) as entry from {{page_data}})
+        where (entry ->> '$.isResult') = 'true'
+    ) as results,
+    (select count(distinct poll_id) from odds_polls) as polls,
+    (select count(distinct payload_id) from weather_payloads) as payloads,
+    (
+        select count(distinct payload_id) from (select payload_id, unnest(hourly.time) as time_text from weather_payloads)
+        where {{iso_instant}} is not null
+    ) as usable_payloads
