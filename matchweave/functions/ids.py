@@ -18,6 +18,11 @@ def minted_id(kind: Column | str, *origin: Column | str) -> Column:
     return F.concat_ws("_", F.lit(kind), F.substring(F.sha2(framed, 256), 1, ID_DIGITS))
 
 
+def was_minted(canonical_id: str, kind: Column | str, *origin: Column | str) -> Column:
+    """Whether an id is the one minted for this origin. The length test spares other ids the digest."""
+    return (F.length(canonical_id) > ID_DIGITS) & (F.col(canonical_id) == minted_id(kind, *origin))
+
+
 def minted_label(*origin: Column | str) -> Column:
     """How reports show a minted id: `new:` and its origin, such as `new:odds_api:4711`."""
     return F.concat_ws(":", F.lit("new"), *origin)

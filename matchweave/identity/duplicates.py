@@ -25,19 +25,12 @@ def _neighbour_edges(entities: DataFrame, rules: MatchRules) -> DataFrame:
     entities = entities.where(f"entity_type = '{rules.entity_type}'")
     probes, offers = (listings(entities, rules, rules.accept, side, "canonical_id") for side in ("probe", "offer"))
     pairs = similar_items(probes, offers)
-    offers = offers.withColumnRenamed("item", "offered_item")
-    bridges = materialize(
-        pairs.join(probes.groupBy("item").agg(F.min("canonical_id").alias("a")), "item").join(
-            offers.groupBy("offered_item").agg(F.min("canonical_id").alias("b")), "offered_item"
-        )
-    )
     spokes = [
-        lookup(members, bridges.select(item, leader).distinct(), [item], "inner").selectExpr(
-            "canonical_id as a", f"{leader} as b"
-        )
-        for members, item, leader in ((probes, "item", "a"), (offers, "offered_item", "b"))
+        lookup(members.select("item", "member"), pairs.select(item, leader).toDF("item", "b").distinct(), ["item"], "inner")
+        for members, item, leader in ((probes, "item", "leader"), (offers, "offered_item", "offered_leader"))
     ]
-    return union_all([bridges.select("a", "b"), *spokes]).where("a != b")
+    bridges = pairs.selectExpr("leader as a", "offered_leader as b")
+    return bridges.union(union_all(spokes).select("member", "b")).where("a != b")
 
 
 def cluster_entities(entities: DataFrame) -> DataFrame:

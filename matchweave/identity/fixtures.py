@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.functions.ids import minted_id, minted_label
+from matchweave.functions.ids import minted_label, was_minted
 from matchweave.identity.mappings import (
     mappings_of,
     minted_match_mappings,
@@ -37,14 +37,14 @@ def link_events(
     on a tie the smallest id does, a minted one counting as its label so that no hash decides.
     """
     paired = materialize(with_canonical_ids(events, team_ids, home_team_id="home_id", away_team_id="away_id"))
-    was_minted = F.col("canonical_id") == minted_id("match", *SOURCE_KEY)
-    label = F.when(was_minted, minted_label(*SOURCE_KEY)).otherwise(F.col("canonical_id")).alias("label")
+    is_minted = was_minted("canonical_id", "match", *SOURCE_KEY)
+    label = F.when(is_minted, minted_label(*SOURCE_KEY)).otherwise(F.col("canonical_id")).alias("label")
     fixtures = with_team_ids(matches.where("canonical_id is not null"), mappings).select(
         *TEAM_PAIR, F.col("kickoff_utc").alias("at"), F.struct(label, "canonical_id").alias("target")
     )
     nearest = nearest_within(paired.withColumnRenamed("starts_at", "at"), fixtures, TEAM_PAIR, max_hours)
     links = nearest.selectExpr(*TEAM_PAIR, "at as starts_at", "target.canonical_id as match_canonical_id", "hours_apart")
-    return lookup(paired, materialize(links), [*TEAM_PAIR, "starts_at"])
+    return lookup(paired, links, [*TEAM_PAIR, "starts_at"])
 
 
 def link_outcomes(events: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int) -> DataFrame:

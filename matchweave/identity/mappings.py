@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.functions.ids import minted_id, minted_label
+from matchweave.functions.ids import minted_id, minted_label, was_minted
 from matchweave.operators.lookup import lookup
 from matchweave.store import Insert
 from matchweave.store.catalog import SOURCE_KEY
@@ -52,7 +52,7 @@ def minted_match_mappings(resolved: DataFrame, run_at: datetime) -> Insert:
 
 def with_labels(rows: DataFrame, mappings: DataFrame, **id_columns: str) -> DataFrame:
     """Add one column per keyword: the named id as reports show it, `new:SOURCE:SOURCE_ID` if minted here."""
-    minting = mappings.where(F.col("canonical_id") == minted_id(F.col("entity_type"), *SOURCE_KEY))
+    minting = mappings.where(was_minted("canonical_id", F.col("entity_type"), *SOURCE_KEY))
     labels = minting.select("canonical_id", minted_label(*SOURCE_KEY))
     labelled = rows
     for name, id_column in id_columns.items():

@@ -25,7 +25,7 @@ from matchweave.functions.ids import minted_id
 from matchweave.functions.names import normalize_name
 from matchweave.identity.mappings import mappings_of
 from matchweave.identity.scoring import MatchRules, listings, similar_items
-from matchweave.operators.first_come import first_come_losers
+from matchweave.operators.first_come import first_come_winners
 from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import earliest_per_key
 from matchweave.store import Change, Insert, Store
@@ -34,6 +34,10 @@ from matchweave.workspace import materialize
 
 CERTAIN = 100
 
+# Entities compare by seniority, then by id. The empty turn of those that were not minted here sorts first.
+_STORED_ENTITY = "struct(coalesce(minted_turn, array()) turn, canonical_id id, display_name name, true is_stored)"
+_INCOMING_ENTITY = "struct(turn, own_id id, name, false is_stored)"
+
 
 @dataclass(frozen=True)
 class Resolution:
@@ -88,41 +92,35 @@ def first_sightings(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
 
 def _best_candidates(unknown: DataFrame, entities: DataFrame, rules: MatchRules) -> DataFrame:
     """For each `turn` with a candidate worth a review: the `best` among stored and earlier new entities."""
-    probes = listings(unknown, rules, rules.review, "probe", "turn")
-    # Entities compare by seniority, then id. The empty turn of those not minted here sorts first.
-    stored = listings(
-        entities,
-        rules,
-        rules.review,
-        "offer",
-        "struct(coalesce(minted_turn, array()) as turn, canonical_id as id, display_name as name) as entity",
+
+    def probes_of(ids: DataFrame) -> DataFrame:
+        return listings(ids, rules, rules.review, "probe", "turn").withColumn("turn", F.col("member"))
+
+    probes = probes_of(unknown)
+    incoming = listings(unknown, rules, rules.review, "offer", _INCOMING_ENTITY)
+    pairs = similar_items(probes, incoming.union(listings(entities, rules, rules.review, "offer", _STORED_ENTITY)))
+    to_stored, to_incoming = pairs.where("offered_leader.is_stored"), pairs.where("not offered_leader.is_stored")
+
+    # An id without a stored candidate is new, unless an earlier id is new and close enough. Of ids with the same
+    # name and context only the first has a chance, so a name that is repeated endlessly contends once.
+    served = lookup(probes, to_stored.select("item"), ["item"], "left_semi")
+    firsts = earliest_per_key(unknown, [*rules.context, "normalized_name"], ["turn"])
+    contenders = firsts.join(served, "turn", "left_anti")
+    wants = probes_of(contenders).join(to_incoming, "item").where("offered_leader.turn < turn")
+    holds = listings(contenders, rules, rules.review, "offer", _INCOMING_ENTITY)
+    minted = first_come_winners(wants.selectExpr("turn", "offered_item as item"), holds.select("member.turn", "item", "member"))
+
+    seniors = minted.groupBy(F.col("item").alias("offered_item")).agg(F.min("member").alias("entity"))
+    stored = to_stored.selectExpr("item", "ratio", "offered_leader as entity")
+    options = earliest_per_key(stored, ["item"], [F.expr("-ratio"), "entity"]).union(
+        to_incoming.join(seniors, "offered_item").select(stored.columns)
     )
-    incoming = listings(unknown, rules, rules.review, "offer", "struct(turn, own_id as id, name) as entity")
-    pairs = similar_items(probes, stored.union(incoming))
-
-    def reachable(offers: DataFrame) -> DataFrame:
-        seniors = offers.groupBy(F.col("item").alias("offered_item")).agg(F.min("entity").alias("entity"))
-        return pairs.join(seniors, "offered_item").selectExpr("item", "ratio", "entity")
-
-    def scored(options: DataFrame) -> DataFrame:
-        found = lookup(probes, options, ["item"], "inner").where("entity.turn < turn")
-        return found.selectExpr("turn", "struct(-(ratio + bonus) as loss, entity) as option")
-
-    best_stored = earliest_per_key(reachable(stored), ["item"], [F.expr("-ratio"), "entity"])
-    with_stored = materialize(scored(best_stored))
-
-    # An id without a stored candidate is new, unless an id before it is new and close enough.
-    holds = incoming.selectExpr("entity.turn", "item", "entity").join(with_stored, "turn", "left_anti")
-    first_holders = holds.groupBy(F.col("item").alias("offered_item")).agg(F.min("turn").alias("first_turn"))
-    wants = (
-        lookup(probes, pairs.join(first_holders, "offered_item"), ["item"], "inner")
-        .where("first_turn < turn")
-        .join(with_stored, "turn", "left_anti")
-        .selectExpr("turn", "offered_item as item")
+    return (
+        lookup(probes, options, ["item"], "inner")
+        .where("entity.turn < turn")
+        .groupBy("turn")
+        .agg(F.expr("min(struct(-(ratio + bonus) as loss, entity)) as best"))
     )
-    minted = holds.join(first_come_losers(materialize(wants), holds.drop("entity")), "turn", "left_anti")
-
-    return with_stored.union(scored(reachable(minted))).groupBy("turn").agg(F.min("option").alias("best"))
 
 
 def resolve(

@@ -68,10 +68,10 @@ TEAM_RULES = MatchRules("team", accept=90, review=75, clues=(Clue("country", 3),
 PLAYER_RULES = MatchRules("player", accept=94, review=82, clues=(Clue("date_of_birth", 10, conflict=-25),))
 
 
-def listings(rows: DataFrame, rules: MatchRules, min_score: float, side: str, *keep: str) -> DataFrame:
-    """One row per block in which a `probe` or an `offer` could reach `min_score`.
+def listings(rows: DataFrame, rules: MatchRules, min_score: float, side: str, member: str) -> DataFrame:
+    """List each row, as the SQL value `member`, in every block where that `side` (probe or offer) could score enough.
 
-    `rows` has `normalized_name` and the context columns. `item` stands for all rows with one name in one block.
+    `rows` has `normalized_name` and the context columns. An `item` stands for all members of one name in one block.
     """
     blocks = []
     for number, relations in enumerate(product(*(clue.relations() for clue in rules.clues))):
@@ -82,16 +82,16 @@ def listings(rows: DataFrame, rules: MatchRules, min_score: float, side: str, *k
             blocks.append(f"struct(concat('{number}:', {framed}) as block, double({bonus}) as bonus)")
     return (
         rows.withColumn("text", sort_words("normalized_name"))
-        .selectExpr(*keep, "text", f"inline(array({', '.join(blocks)}))")
+        .selectExpr(f"{member} as member", "text", f"inline(array({', '.join(blocks)}))")
         .where("block is not null")
         .selectExpr("*", f"{min_score} - bonus as min_ratio", "block || text as item")
     )
 
 
 def similar_items(probes: DataFrame, offers: DataFrame) -> DataFrame:
-    """`item`, `offered_item` and `ratio` for the listings whose names are alike enough for their block."""
-    pairs = similar_texts(probes, offers)
-    return materialize(pairs.selectExpr("block || text as item", "block || offered_text as offered_item", "ratio"))
+    """Each `item` and `offered_item` whose names are alike enough for their block, with their leaders and `ratio`."""
+    items = ["block || text as item", "block || offered_text as offered_item"]
+    return materialize(similar_texts(probes, offers).selectExpr(*items, "leader", "offered_leader", "ratio"))
 
 
 def candidate_scores(records: DataFrame, entities: DataFrame, rules: MatchRules, min_score: float) -> DataFrame:
@@ -105,17 +105,12 @@ def candidate_scores(records: DataFrame, entities: DataFrame, rules: MatchRules,
         entities.select("canonical_id", *rules.context, normalize_name("display_name").alias("normalized_name")),
     ]
     records, entities = concurrently(records.sparkSession, materialize, named)
-    probes = listings(records, rules, min_score, "probe", *SOURCE_KEY)
+    probes = listings(records, rules, min_score, "probe", "struct(source, source_id)")
     offers = listings(entities, rules, min_score, "offer", "canonical_id")
-    reached = lookup(
-        offers.selectExpr("item as offered_item", "canonical_id"),
-        similar_items(probes, offers),
-        ["offered_item"],
-        "inner",
-    )
+    offered = offers.selectExpr("item as offered_item", "member as canonical_id")
     return (
-        probes.join(reached, "item")
-        .groupBy(*SOURCE_KEY, "canonical_id")
+        probes.join(lookup(offered, similar_items(probes, offers), ["offered_item"], "inner"), "item")
+        .groupBy("member.source", "member.source_id", "canonical_id")
         .agg(F.expr("max(ratio) as ratio"), F.expr("max(ratio + bonus) as score"))
     )
 

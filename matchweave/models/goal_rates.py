@@ -5,8 +5,8 @@ applies at home. The parameters maximise the likelihood less half their squared
 
 Matches are first reduced to totals per pairing. Competitions are then fitted side by side, one per task,
 and any with too many pairings for a task is fitted by joins across the cluster. Both ways take the same steps:
-gradient descent scaled by the Hessian's diagonal, with bounded Barzilai-Borwein step lengths (Burdakov, Dai and
-Huang, 2019).
+conjugate gradients (Hestenes and Stiefel, 1952) scaled by the Hessian's diagonal, with a bounded Newton step
+along each direction.
 """
 
 from __future__ import annotations
@@ -21,87 +21,116 @@ from matchweave.operators.lookup import lookup
 from matchweave.workspace import materialize, materialize_counting
 
 PAIRINGS_PER_TASK = 500_000
-TOLERANCE = 1e-12
-MAX_STEPS = 20_000
+TOLERANCE = 1e-11
+MAX_STEPS = 5_000
 MAX_MOVE = 0.5
 
 MODEL = ("source", "competition")
 # A parameter is named by its kind and its team; `base` and `home` belong to the empty team.
 _PARAMETER = (*MODEL, "kind", "team")
+_PAIRING = (*MODEL, "attacker", "defender", "at_home")
+# The parameters in a pairing's log rate, each with its factor.
+_TERMS = "stack(4, 'base', '', 1, 'home', '', at_home, 'attack', attacker, 1, 'defence', defender, -1) (kind, team, factor)"
 _FITTED_SCHEMA = "source string, competition string, kind string, team string, value double"
 
 
 def _fit_in_task(pairings: pa.Table, tolerance: float) -> pa.Table:
-    named = pa.chunked_array([*pairings["team"].chunks, *pairings["opponent"].chunks]).combine_chunks().dictionary_encode()
-    teams = named.dictionary.to_pylist()
-    attacker, defender = np.split(named.indices.to_numpy(), 2)
+    sides = pa.concat_arrays([*pairings["attacker"].chunks, *pairings["defender"].chunks]).dictionary_encode()
+    teams = sides.dictionary.to_pylist()
+    attacker, defender = np.split(sides.indices.to_numpy(), 2)
     at_home, games, goals = (pairings[name].to_numpy().astype(float) for name in ("at_home", "games", "goals"))
+    ones = np.ones_like(attacker)
+    terms = np.stack([0 * ones, ones, 2 + attacker, 2 + len(teams) + defender])
+    factors = np.stack([ones, at_home, ones, -ones])
+    values = move = last_gradient = np.zeros(2 + 2 * len(teams))
 
     def per_parameter(amounts: np.ndarray) -> np.ndarray:
-        by_team = (np.bincount(side, amounts, len(teams)) for side in (attacker, defender))
-        return np.concatenate([[amounts.sum(), (amounts * at_home).sum()], *by_team])
+        return np.bincount(terms.ravel(), amounts.ravel(), len(values))
 
-    signs = np.repeat([1, -1], [2 + len(teams), len(teams)])
-    values = move = last_gradient = np.zeros(len(signs))
+    expected = games
     for _ in range(MAX_STEPS):
-        attack, defence = values[2:].reshape(2, -1)
-        expected = games * np.exp(values[0] + values[1] * at_home + attack[attacker] - defence[defender])
-        gradient, curvature = values + signs * per_parameter(expected - goals), 1 + per_parameter(expected)
-        largest = np.abs(gradient / curvature).max()
-        if largest < tolerance:
-            model = {key: [pairings[key][0].as_py()] * len(values) for key in MODEL}
+        gradient = values + per_parameter(factors * (expected - goals))
+        scaled = gradient / (1 + per_parameter(abs(factors) * expected))
+        if abs(scaled).max() < tolerance:
+            model = {key: pa.repeat(pairings[key][0], len(values)) for key in MODEL}
             kinds = ["base", "home", *["attack"] * len(teams), *["defence"] * len(teams)]
             return pa.table({**model, "kind": kinds, "team": ["", "", *teams, *teams], "value": values})
         change = gradient - last_gradient
-        length = (move * change).sum() / (change**2 / curvature).sum()
-        move = -min(length if length > 0 else 0.25, MAX_MOVE / largest) * gradient / curvature
-        values, last_gradient = values + move, gradient
+        momentum = max(scaled @ change / (move @ change), 0) if move @ change else 0
+        direction = momentum * move - scaled
+        shift = (factors * direction[terms]).sum(axis=0)
+        length = -(gradient @ direction) / (expected @ shift**2 + direction @ direction)
+        length /= max(abs(length * direction).max() / MAX_MOVE, 1)
+        move = length * direction
+        values, expected, last_gradient = values + move, expected * np.exp(length * shift), gradient
     raise ArithmeticError("the goal rates did not converge")
 
 
+def _with_gradients(parameters: DataFrame, pairings: DataFrame) -> DataFrame:
+    sums = (
+        pairings.selectExpr(*MODEL, "expected", "goals", _TERMS)
+        .groupBy(*_PARAMETER)
+        .agg(F.expr("sum(factor * (expected - goals)) as slope"), F.expr("sum(abs(factor) * expected) as weight"))
+    )
+    return parameters.join(sums, list(_PARAMETER)).selectExpr(
+        *_PARAMETER,
+        "value",
+        "move",
+        "value + slope as gradient",
+        "(value + slope) / (1 + weight) as scaled",
+        "value + slope - last_gradient as change",
+    )
+
+
+def _step(parameters: DataFrame, pairings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Move every model along its next direction; return the parameters and the pairings' expected goals."""
+    momenta = parameters.groupBy(*MODEL).agg(
+        F.expr("greatest(try_divide(sum(scaled * change), sum(move * change)), 0) as momentum")
+    )
+    directed = materialize(lookup(parameters, momenta, MODEL).withColumn("direction", F.expr("momentum * move - scaled")))
+    shifted = materialize(
+        lookup(pairings.selectExpr("*", _TERMS), directed.select(*_PARAMETER, "direction"), _PARAMETER)
+        .groupBy(*_PAIRING, "goals", "expected")
+        .agg(F.expr("sum(factor * direction) as shift"))
+    )
+    lengths = materialize(
+        directed.unionByName(shifted, allowMissingColumns=True)
+        .groupBy(*MODEL)
+        .agg(
+            F.expr("-sum(gradient * direction) as gain"),
+            F.expr("sum(expected * shift * shift) + sum(direction * direction) as curvature"),
+            F.expr("max(abs(direction)) as reach"),
+        )
+        .selectExpr(*MODEL, f"zeroifnull(try_divide(gain, greatest(curvature, abs(gain) * reach / {MAX_MOVE}))) length")
+    )
+    moved = lookup(directed, lengths, MODEL).selectExpr(
+        *_PARAMETER, "value + length * direction as value", "length * direction as move", "gradient as last_gradient"
+    )
+    expected = lookup(shifted, lengths, MODEL).selectExpr(*_PAIRING, "goals", "expected * exp(length * shift) expected")
+    return moved, expected
+
+
 def _fit_across_cluster(pairings: DataFrame, tolerance: float) -> DataFrame:
-    pairing = [*MODEL, "attacker", "opponent", "at_home", "games", "goals"]
-    terms = """stack(4,
-        'base', '', 1, 'home', '', at_home, 'attack', attacker, 1, 'defence', opponent, -1
-    ) as (kind, team, factor)"""
-    design = materialize(pairings.withColumnRenamed("team", "attacker").selectExpr(*pairing, terms))
-    state = materialize(design.selectExpr(*_PARAMETER, "0d as value", "0d as move", "0d as last_gradient").distinct())
+    parameters = pairings.selectExpr(*MODEL, _TERMS, "0d as value", "0d as move", "0d as last_gradient").distinct()
+    pairings = pairings.selectExpr(*_PAIRING, "goals", "double(games) as expected")
     for _ in range(MAX_STEPS):
-        slopes = (
-            lookup(design, state.select(*_PARAMETER, "value"), _PARAMETER, "inner")
-            .groupBy(*pairing)
-            .agg(F.expr("games * exp(sum(factor * value)) as expected"))
-            .selectExpr(*MODEL, "expected", "goals", terms)
-            .groupBy(*_PARAMETER)
-            .agg(F.expr("sum(factor * (expected - goals)) slope"), F.expr("1 + sum(abs(factor) * expected) curvature"))
-        )
-        measured, unsettled = materialize_counting(
-            state.join(slopes, list(_PARAMETER)).selectExpr("*", "value + slope as gradient"),
-            f"abs(gradient / curvature) >= {tolerance}",
-        )
+        parameters, unsettled = materialize_counting(_with_gradients(parameters, pairings), f"abs(scaled) >= {tolerance}")
         if not unsettled:
-            return measured.select(*_PARAMETER, "value")
-        lengths = measured.groupBy(*MODEL).agg(
-            F.expr("max(abs(gradient / curvature)) as largest"),
-            F.expr(
-                "try_divide(sum(move * (gradient - last_gradient)), sum(pow(gradient - last_gradient, 2) / curvature))"
-            ).alias("length"),
-        )
-        bounded = f"if(largest < {tolerance}, 0, least(if(length > 0, length, 0.25), {MAX_MOVE} / largest))"
-        state = (
-            lookup(measured, lengths, MODEL, "inner")
-            .selectExpr(*_PARAMETER, "value", f"-{bounded} * gradient / curvature as move", "gradient as last_gradient")
-            .withColumn("value", F.expr("value + move"))
-        )
+            return parameters.select(*_PARAMETER, "value")
+        parameters, pairings = _step(parameters, pairings)
     raise ArithmeticError("the goal rates did not converge")
 
 
 def goal_rates(matches: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK, tolerance: float = TOLERANCE) -> DataFrame:
     """Each team's games and strengths in each competition, with the competition's base rate and home factor."""
-    opponent = "if(side = 'home', away_team_source_id, home_team_source_id) as opponent"
     pairings = materialize(
         appearances(matches.where(IS_PLAYED))
-        .groupBy(*MODEL, F.expr("team_source_id as team"), F.expr(opponent), F.expr("int(side = 'home') as at_home"))
+        .groupBy(
+            *MODEL,
+            F.expr("team_source_id as attacker"),
+            F.expr("if(side = 'home', away_team_source_id, home_team_source_id) as defender"),
+            F.expr("int(side = 'home') as at_home"),
+        )
         .agg(F.count("*").alias("games"), F.sum("goals_for").alias("goals"))
     )
     too_large, too_large_count = materialize_counting(
@@ -122,7 +151,7 @@ def goal_rates(matches: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK, t
 
     teams = (
         fitted.where("kind in ('attack', 'defence')")
-        .unionByName(pairings.select(*MODEL, "team", "games"), allowMissingColumns=True)
+        .unionByName(pairings.selectExpr(*MODEL, "attacker as team", "games"), allowMissingColumns=True)
         .groupBy(*MODEL, F.col("team").alias("team_source_id"))
         .agg(F.sum("games").alias("games"), factor("attack", "attack_factor"), factor("defence", "defence_factor"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.operators.lookup import lookup
-from matchweave.workspace import materialize, materialize_counting, union_all
+from matchweave.workspace import materialize, materialize_counting
 
 CONFLICTS_PER_TASK = 200_000
 
@@ -30,36 +30,39 @@ def _settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _preceded(wants: DataFrame, holds: DataFrame) -> DataFrame:
-    """The turns that want an item which an earlier turn holds."""
+    """The wants whose item an earlier turn holds."""
     first_holders = materialize(holds.groupBy("item").agg(F.min("turn").alias("first_turn")))
-    return lookup(wants, first_holders, ["item"], "inner").where("first_turn < turn").select("turn").distinct()
+    return lookup(wants, first_holders, ["item"], "inner").where("first_turn < turn").drop("first_turn")
 
 
-def first_come_losers(
-    wants: DataFrame, holds: DataFrame, conflicts_per_task: int = CONFLICTS_PER_TASK
-) -> DataFrame:
-    """The `turn` of each contender that wants an item held by an earlier contender who did not lose.
+def first_come_winners(wants: DataFrame, holds: DataFrame, conflicts_per_task: int = CONFLICTS_PER_TASK) -> DataFrame:
+    """The rows of `holds` whose contender wants no item that an earlier winner holds.
 
     Both inputs have the columns `turn`, unique to a contender, and the text `item`. The winners are the
     lexicographically first maximal independent set, found in parallel passes (Blelloch, Fineman and Shun,
-    2012): contenders that nobody undecided precedes win, those who want their items lose, and both leave.
-    Once the remaining conflicts are counted to be few, one task settles them, so that a long chain of
-    rivals does not take a pass per link.
+    2012): contenders that nobody precedes win, and those who want their items leave. Once the remaining
+    conflicts are counted to be few, one task settles them, so that a long chain of rivals does not take a
+    pass per link.
     """
-    losers = []
+    columns = holds.columns
     while True:
-        contested = holds.join(wants.select("item").distinct(), "item", "left_semi")
-        both = wants.selectExpr("turn", "item", "false as holds").union(contested.selectExpr("turn", "item", "true"))
-        conflicts, conflict_count = materialize_counting(both)
+        wanted = wants.selectExpr("item", "true as contested").distinct()
+        claims, conflict_count = materialize_counting(
+            holds.join(wanted, "item", "left")
+            .withColumn("holds", F.lit(True))
+            .unionByName(wants.selectExpr("turn", "item", "true contested", "false holds"), allowMissingColumns=True),
+            "contested",
+        )
+        wants, holds = claims.where("not holds").select("turn", "item"), claims.where("holds").select(columns)
         if conflict_count <= conflicts_per_task:
             break
-        wants, holds = conflicts.where("not holds"), conflicts.where("holds")
-        waiting = materialize(_preceded(wants, holds))
-        losers.append(materialize(_preceded(wants, holds.join(waiting, "turn", "left_anti"))))
-        undecided = waiting.join(losers[-1], "turn", "left_anti")
-        wants, holds = wants.join(undecided, "turn", "left_semi"), holds.join(undecided, "turn", "left_semi")
+        unrivalled = holds.join(_preceded(wants, holds), "turn", "left_anti")
+        beaten = materialize(_preceded(wants, unrivalled).select("turn").distinct())
+        holds = holds.join(beaten, "turn", "left_anti")
+        wants = materialize(_preceded(wants, holds).join(beaten, "turn", "left_anti"))
 
-    if conflict_count:
-        in_order = conflicts.coalesce(1).sortWithinPartitions("turn", "holds")
-        conflicts = in_order.mapInArrow(_settle_in_order, conflicts.schema)
-    return union_all([*losers, conflicts.select("turn")])
+    if not conflict_count:
+        return holds
+    conflicts = claims.where("contested").select("turn", "item", "holds")
+    in_order = conflicts.coalesce(1).sortWithinPartitions("turn", "holds")
+    return holds.join(in_order.mapInArrow(_settle_in_order, conflicts.schema), "turn", "left_anti")

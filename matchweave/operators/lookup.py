@@ -7,18 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.workspace import estimated_bytes
+from matchweave.workspace import estimated_bytes, input_bytes
 
 # Every key with more than this share of the rows is spread; there are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.002
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size figure for `rows` is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
@@ -28,15 +22,17 @@ def lookup(
 ) -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is left, inner, left_semi or left_anti.
 
-    A small dimension is left to Spark, which broadcasts it. Otherwise one pass over the key columns finds
+    If either side is small, the join is left to Spark. Otherwise one pass over the key columns finds
     the hot keys; their facts are salted across all cores, and only their dimension rows are replicated.
     That pass reads `keys_from` if given, a cheaper frame with the same keys as `facts`.
     """
     keys = list(keys)
-    if fits_broadcast(dimension):
+    keys_from = facts if keys_from is None else keys_from
+    small = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if 0 < input_bytes(keys_from) <= small or estimated_bytes(dimension) <= small:
         return facts.join(dimension, keys, how)
     fingerprint = F.xxhash64(*keys)
-    fingerprints = (facts if keys_from is None else keys_from).select(fingerprint.alias("key"))
+    fingerprints = keys_from.select(fingerprint.alias("key"))
     is_hot = fingerprint.isin(fingerprints.freqItems(["key"], HOT_SHARE).first()[0])
     ways = facts.sparkSession.sparkContext.defaultParallelism
     # The salt is the input partition, which also parts identical rows and is the same when a task is retried.

@@ -24,6 +24,7 @@ TEXTS_PER_TASK = 50_000
 # A window that more texts share than this, such as one inside "united", is split into tiles of this side.
 TEXTS_PER_TILE = 5_000
 _SAMPLED_PER_TILE = 50
+_TILES_WORTH_LOOKING_FOR = 8
 
 # Three bit sets: the letters (folded to 64) that a text has once, twice and three times. Inserting or
 # deleting a character flips at most one bit.
@@ -109,21 +110,24 @@ def _tiled(windows: DataFrame, crowded: DataFrame, own: str, other: str) -> Data
 def similar_texts(probes: DataFrame, offers: DataFrame, texts_per_tile: int = TEXTS_PER_TILE) -> DataFrame:
     """Every pair of a probe's and an offer's text in one block whose ratio reaches the block's minimum.
 
-    Both inputs have the non-null columns `block`, `text` and `min_ratio` (0 to 100, one value per block).
-    Repeated texts are compared once. Returns `block`, `text`, `offered_text` and `ratio`.
+    Both inputs have the non-null columns `block`, `text` and `min_ratio` (0 to 100, one value per block), and
+    a `member` of any ordered type. Rows with the same text are compared once, led by their smallest member.
+    Returns `block`, `text`, `leader`, `offered_text`, `offered_leader` and `ratio`.
     """
     described = ["block", "text", "double(min_ratio) as min_ratio"]
-    sides = probes.selectExpr(*described, "true as probes").union(offers.selectExpr(*described, "false"))
+    sides = probes.selectExpr(*described, "true as probes", "member as leader").unionByName(
+        offers.selectExpr(*described, "true as offers", "member as offered_leader"), allowMissingColumns=True
+    )
     texts, text_count = materialize_counting(
-        sides.groupBy("block", "text", "min_ratio")
-        .agg(F.expr("any(probes) as probes"), F.expr("any(not probes) as offers"))
-        .withColumn("id", F.xxhash64("block", "text"))
+        sides.groupBy(F.xxhash64("block", "text").alias("id"), "block", "text", "min_ratio").agg(
+            *(F.min(name).alias(name) for name in ("probes", "offers", "leader", "offered_leader"))
+        )
     )
 
     tasks = max(probes.sparkSession.sparkContext.defaultParallelism, text_count // TEXTS_PER_TASK)
     probe_windows = _windows(texts.where("probes").repartition(tasks, "id"), probing=True)
     offer_windows = _windows(texts.where("offers").repartition(tasks, "id"), probing=False)
-    if text_count > texts_per_tile:
+    if text_count > _TILES_WORTH_LOOKING_FOR * texts_per_tile:
         crowded, crowded_count = materialize_counting(_crowded_windows(texts, texts_per_tile))
         if crowded_count:
             probe_windows = _tiled(probe_windows, crowded, "probe", "offer")
@@ -137,8 +141,9 @@ def similar_texts(probes: DataFrame, offers: DataFrame, texts_per_tile: int = TE
         .selectExpr("probe.id", "offer.id as offered_id")
         .distinct()
     )
-    offered = texts.where("offers").selectExpr("id as offered_id", "block", "text as offered_text")
-    paired = candidates.join(texts.where("probes"), "id").join(offered, ["offered_id", "block"])
+    asking = texts.where("probes").select("id", "block", "text", "leader", "min_ratio")
+    offered = texts.where("offers").selectExpr("id as offered_id", "block", "text as offered_text", "offered_leader")
+    paired = candidates.join(asking, "id").join(offered, ["offered_id", "block"])
     # As a generated column the ratio is computed once; a plain one would be computed again for the filter.
     scored = paired.withColumn("ratio", F.explode(F.array(subsequence_ratio("text", "offered_text"))))
-    return scored.where("ratio >= min_ratio").select("block", "text", "offered_text", "ratio")
+    return scored.where("ratio >= min_ratio").drop("id", "offered_id", "min_ratio")

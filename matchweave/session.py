@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy timestamp encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load runs more distinct stages than the default cache holds, so each batch would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,6 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchweave.workspace import estimated_bytes
+
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 RAW_SCHEMAS = {
     "match_pages": "page_id bigint, source string, fetched_at timestamp, competition_code string, body string",
     "odds_polls": """
@@ -62,4 +66,4 @@ def spread(scan: DataFrame, column: str) -> DataFrame:
     Feeds compress a hundredfold, so even a file too small to be split can be a lot to parse.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    return scan.repartition(cores, column) if estimated_bytes(scan) < SMALLEST_SPLIT_BYTES * cores / 2 else scan

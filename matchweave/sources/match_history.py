@@ -54,8 +54,10 @@ def load_weekly(store: Store, pages: DataFrame, run_at: datetime, stop_after: in
         pages = pages.where(F.col("fetched_at") >= utc_midnight(F.expr(f"date '{last_week}' + 7")))
     weekly = valid_matches(pages).withColumn("week_start", utc_week("fetched_at"))
     winners = latest_per_key(weekly, ["week_start", *SOURCE_KEY], FEED_ORDER, records=F.count("*"))
+    # A minted id depends on nothing but its key, so all weeks can be resolved at once.
+    winners = resolve_match_ids(materialize(winners), store.read("id_mappings"))
     by_week = scratch_path(store.spark, "weeks")
-    winners.write.partitionBy("week_start").parquet(by_week)
+    winners.hint("rebalance", "week_start").write.partitionBy("week_start").parquet(by_week)
     winners = store.spark.read.schema(winners.schema).parquet(by_week)
 
     weeks = sorted(row.week_start for row in winners.select("week_start").distinct().collect())
@@ -63,7 +65,7 @@ def load_weekly(store: Store, pages: DataFrame, run_at: datetime, stop_after: in
         batch = winners.where(f"week_start = date '{week}'")
         with store.transaction() as transaction:
             report = _load_report(week, batch, store.read("matches"))
-            transaction.apply(*match_changes(store, batch, run_at), Append(MATCH_LOADS.name, report))
+            transaction.apply(*match_changes(batch, run_at), Append(MATCH_LOADS.name, report))
             transaction.progress[MATCH_LOADS.name] = week.isoformat()
     return store.read(MATCH_LOADS.name)
 

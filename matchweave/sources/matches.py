@@ -160,10 +160,9 @@ def team_sightings(records: DataFrame) -> DataFrame:
     )
 
 
-def match_changes(store: Store, records: DataFrame, run_at: datetime) -> list[Change]:
-    """Upsert valid records into the matches table, the last of a match winning, and keep minted ids."""
-    resolved = resolve_match_ids(records.select(*FEED_ORDER, *SOURCE_KEY, *MATCH_DETAILS), store.read("id_mappings"))
-    matches = resolved.drop("mapped_id").withColumn("ingested_at", F.lit(run_at))
+def match_changes(resolved: DataFrame, run_at: datetime) -> list[Change]:
+    """Upsert valid records that have been through `resolve_match_ids`, the last of a match winning."""
+    matches = resolved.select(*FEED_ORDER, "canonical_id", *SOURCE_KEY, *MATCH_DETAILS, F.lit(run_at).alias("ingested_at"))
     return [Upsert("matches", matches, FEED_ORDER), minted_match_mappings(resolved, run_at)]
 
 
@@ -188,7 +187,8 @@ class MatchFeed(Source):
 
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
         teams = resolve_match_teams(load.store, records)
-        return [*team_changes(teams, load.run_at), *match_changes(load.store, records, load.run_at)]
+        resolved = resolve_match_ids(records, load.store.read("id_mappings"))
+        return [*team_changes(teams, load.run_at), *match_changes(resolved, load.run_at)]
 
 
 def resolve_match_teams(store: Store, records: DataFrame) -> Resolution:
@@ -237,7 +237,7 @@ def load_pages_strictly(store: Store, pages: DataFrame, run_at: datetime) -> Dat
     sound = lookup(records.where("reason is null"), failed, ["page_id"], "left_anti")
     store.declare(PAGE_RUNS)
     store.commit(
-        *match_changes(store, sound, run_at),
+        *match_changes(resolve_match_ids(sound, store.read("id_mappings")), run_at),
         Upsert(PAGE_RUNS.name, outcomes.withColumn("run_at", F.lit(run_at)), unique_keys=True),
     )
     return outcomes

@@ -26,9 +26,9 @@ MAX_FAILED_PERCENT = 5
 
 _ROWS = RAW_SCHEMAS["odds_log"]
 ODDS_LOG = Table("odds_log", _ROWS)
-VALID_ROWS = Table("valid_odds_rows", _ROWS, ("row_id",), ODDS_RULES)
+VALID_ROWS = Table("valid_odds_rows", _ROWS, ("row_id",), ODDS_RULES, cluster_by="row_id")
 REJECTED_ROWS = Table("rejected_odds_rows", f"{_ROWS}, violations array<string>", ("row_id",))
-PUBLISHED_ROWS = Table("published_odds_rows", _ROWS, ("row_id",))
+PUBLISHED_ROWS = Table("published_odds_rows", _ROWS, ("row_id",), cluster_by="row_id")
 HELD_ROWS = Table("held_odds_rows", _ROWS, ("row_id",))
 
 

@@ -54,6 +54,7 @@ MATCHES = Table(
     SOURCE_KEY,
     rules={"bad_status": off_list("status", MATCH_STATUSES), "bad_season": "not contains(season, '/')"},
     defaults=_STAMPED,
+    cluster_by="kickoff_utc",
 )
 XG_RECORDS = Table(
     "xg_records",
@@ -71,6 +72,7 @@ ODDS_SNAPSHOTS = Table(
     ("source", "match_canonical_id", "bookmaker", "market", "selection", "captured_at"),
     rules=ODDS_RULES,
     defaults={"is_opening": "false", "is_closing": "false"},
+    cluster_by="captured_at",
 )
 SQUAD_VALUATIONS = Table(
     "squad_valuations",
@@ -93,6 +95,7 @@ INJURY_REPORTS = Table(
     ("source", "player_canonical_id", "reported_at"),
     rules={"bad_status": off_list("status", INJURY_STATUSES)},
     defaults={"reported_at": _NOW},
+    cluster_by="reported_at",
 )
 WEATHER_RECORDS = Table(
     "weather_records",

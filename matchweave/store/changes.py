@@ -7,15 +7,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from matchweave.files import files_of, plain_path
 from matchweave.functions.codes import first_broken_rule
 from matchweave.operators.picking import latest_per_key
 from matchweave.store.tables import RefusedBatch, Table
-from matchweave.workspace import write_measured
+from matchweave.workspace import estimated_bytes, input_bytes, write_measured
+
+# A table this small is rewritten whole: that costs less than searching it, and merges its small files.
+SMALL_TABLE_BYTES = 2 * 2**20
+# From this size on, a batch has enough files for clustering them to repay its shuffle.
+LARGE_BATCH_BYTES = 2**30
 
 
 @dataclass(frozen=True)
@@ -25,7 +29,7 @@ class StagedBatch:
     files: list[str]
     rows: DataFrame
     row_count: int
-    time_range: Column
+    key_range: str
 
 
 @dataclass(frozen=True)
@@ -56,20 +60,26 @@ class TableFolder:
             order = last_by or names
             checked = latest_per_key(checked, self.table.keys, order, _copies=F.count("*"), _breach=F.min(breach))
 
-        times = [key for key in self.table.keys if self.table.schema[key].dataType == TimestampType()]
+        cluster_by = self.table.cluster_by
+        if cluster_by and input_bytes(rows) >= LARGE_BATCH_BYTES:
+            checked = checked.repartitionByRange(cluster_by, *self.table.keys).sortWithinPartitions(cluster_by)
+
         measures = {"rows": "coalesce(sum(_copies), 0)", "breach": "min(_breach)"}
-        measures |= {f"{bound}_{key}": f"unix_micros({bound}({key}))" for key in times for bound in ("min", "max")}
+        if cluster_by in self.table.keys:
+            measures |= {"first": f"bigint(min({cluster_by}))", "last": f"bigint(max({cluster_by}))"}
         written, measured = write_measured(checked, f"{self.path}/{uuid.uuid4().hex}", measures, names)
         if measured["breach"]:
             raise RefusedBatch(f"{self.table.name}: a row breaks the rule {measured['breach']}")
-        if not measured["rows"]:
-            return StagedBatch([], written, 0, F.lit(False))
-        outside = (
-            f"{key} < timestamp_micros({measured[f'min_{key}']}) or {key} > timestamp_micros({measured[f'max_{key}']})"
-            for key in times
-            if not self.table.schema[key].nullable
-        )
-        return StagedBatch(files_of(written), written, measured["rows"], ~F.expr(" or ".join(outside) or "false"))
+        files = files_of(written) if measured["rows"] else []
+        return StagedBatch(files, written, measured["rows"], self._between(measured.get("first"), measured.get("last")))
+
+    def _between(self, first: int | None, last: int | None) -> str:
+        """SQL for the clustering column's range, from its bounds as whole numbers (seconds, for a time)."""
+        if first is None:
+            return "true"
+        column = self.table.schema[self.table.cluster_by]
+        kind = column.dataType.simpleString()
+        return f"{column.name} between cast({first} as {kind}) and cast({last} + 1L as {kind})"
 
     def by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """Semi or anti join on the table's key, in which a null is a value of its own."""
@@ -77,11 +87,16 @@ class TableFolder:
         equal = (f"{key} {'<=>' if self.table.schema[key].nullable else '='} _{key}" for key in keys)
         return rows.join(others.selectExpr(*(f"{key} as _{key}" for key in keys)), F.expr(" and ".join(equal)), how)
 
+    def is_small(self, files: Sequence[str]) -> bool:
+        return estimated_bytes(self.scan(files)) <= SMALL_TABLE_BYTES
+
     def split(self, files: list[str], batch: StagedBatch) -> tuple[list[str], list[str]]:
-        """The files that hold a key of the batch, and the others. Reads only keys within the batch's times."""
+        """The files that hold a key of the batch, and the others. Reads only keys within the batch's range."""
         if not files or not batch.files:
             return [], files
-        stored = self.scan(files).where(batch.time_range).selectExpr(*self.table.keys, "_metadata.file_path")
+        if self.is_small(files):
+            return files, []
+        stored = self.scan(files).where(batch.key_range).selectExpr(*self.table.keys, "_metadata.file_path")
         hits = self.by_key(stored, batch.rows, "left_semi").select("file_path").distinct()
         touched = {plain_path(row.file_path) for row in hits.collect()}
         return sorted(touched), [file for file in files if file not in touched]
@@ -125,6 +140,12 @@ class Insert(Change):
         batch = folder.stage(folder.by_key(self.rows, folder.scan(files), "left_anti") if files else self.rows)
         return files + batch.files, batch.row_count
 
+    def together_with(self, later: Insert, table: Table) -> Insert:
+        """One insert with the effect of both, so that the table is searched once."""
+        both = table.conform(self.rows).withColumn("_is_first", F.lit(True))
+        both = both.union(table.conform(later.rows).withColumn("_is_first", F.lit(False)))
+        return Insert(self.table, latest_per_key(both, table.keys, ["_is_first"]).drop("_is_first"))
+
 
 @dataclass(frozen=True)
 class Upsert(Change):
@@ -152,13 +173,17 @@ class Upsert(Change):
 class Merge(Change):
     """Fold rows into the stored ones with `combine`, which reduces any rows of the table to one per key.
 
-    With a `combine` that ignores order and repeats, late and replayed batches do no harm.
+    With a `combine` that ignores order and repeats, late and replayed batches do no harm. What counts as
+    taken in is the rows written.
     """
 
     combine: Callable[[DataFrame], DataFrame]
 
     def apply(self, folder, files):
+        if files and folder.is_small(files):
+            merged = folder.stage(self.combine(folder.table.conform(self.combine(self.rows)).union(folder.scan(files))))
+            return merged.files, merged.row_count
         batch = folder.stage(self.combine(self.rows))
         touched, untouched = folder.split(files, batch)
         merged = folder.stage(self.combine(folder.scan(touched + batch.files))) if touched else batch
-        return untouched + merged.files, batch.row_count
+        return untouched + merged.files, merged.row_count

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchweave.files import Folder, files_of
 from matchweave.store.catalog import BOOKKEEPING_TABLES, CORE_TABLES
-from matchweave.store.changes import Append, Change, Replace, TableFolder, Upsert
+from matchweave.store.changes import Append, Change, Insert, Replace, TableFolder, Upsert
 from matchweave.store.tables import RefusedBatch, Table
 from matchweave.workspace import concurrently, union_all
 
@@ -49,14 +50,19 @@ class Transaction:
 
     def apply(self, *changes: Change) -> dict[str, int]:
         """Write different tables side by side, and one table's changes in order; return the rows each took in."""
-        folders = {change.table: self._store.folder(change.table) for change in changes}
+        by_table = defaultdict(list)
+        for change in changes:
+            queue = by_table[change.table]
+            if queue and isinstance(queue[-1], Insert) and isinstance(change, Insert):
+                change = queue.pop().together_with(change, self._store.folder(change.table).table)
+            queue.append(change)
+        folders = {table: self._store.folder(table) for table in by_table}
 
         def write(table: str) -> int:
             total = 0
-            for change in changes:
-                if change.table == table:
-                    self.files[table], taken = change.apply(folders[table], self.files.get(table, []))
-                    total += taken
+            for change in by_table[table]:
+                self.files[table], taken = change.apply(folders[table], self.files.get(table, []))
+                total += taken
             return total
 
         return dict(zip(folders, concurrently(self._store.spark, write, folders)))

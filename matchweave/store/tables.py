@@ -22,6 +22,8 @@ class Table:
     keys: what identifies a row, from coarse to fine; a table without keys is an append-only log.
     rules: names of rules, each with SQL that is true for a row that breaks it.
     defaults: SQL for columns that a batch may leave out.
+    cluster_by: a column that grows with time. Large batches are laid out by it, so that the recent rows
+        which later batches correct sit in few files.
     """
 
     name: str
@@ -29,6 +31,7 @@ class Table:
     keys: tuple[str, ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
+    cluster_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:

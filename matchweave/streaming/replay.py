@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from matchweave.files import Folder, files_of
-from matchweave.workspace import estimated_bytes
+from matchweave.workspace import task_count
 
 BATCHES = 3
-BYTES_PER_FILE = 128 * 2**20
 
 
 def replay(table: DataFrame, order: Sequence[str], path: str, batches: int = BATCHES) -> DataFrame:
@@ -22,8 +20,7 @@ def replay(table: DataFrame, order: Sequence[str], path: str, batches: int = BAT
     """
     spark = table.sparkSession
     folder = Folder(spark, path)
-    cores = spark.sparkContext.defaultParallelism
-    files_per_batch = max(cores // 2, math.ceil(estimated_bytes(table) / batches / BYTES_PER_FILE), 1)
+    files_per_batch = task_count(table, share=1 / batches)
     if not folder.has("_SUCCESS"):
         table.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(path)
     for number, file in enumerate(files_of(spark.read.schema(table.schema).parquet(path)), start=1):
