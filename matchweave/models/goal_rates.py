@@ -111,7 +111,8 @@ def _step(parameters: DataFrame, pairings: DataFrame) -> tuple[DataFrame, DataFr
 
 
 def _fit_across_cluster(pairings: DataFrame, tolerance: float) -> DataFrame:
-    parameters = pairings.selectExpr(*MODEL, _TERMS, "0d as value", "0d as move", "0d as last_gradient").distinct()
+    named = pairings.selectExpr(*MODEL, _TERMS).select(*_PARAMETER).distinct()
+    parameters = named.selectExpr("*", "0d as value", "0d as move", "0d as last_gradient")
     pairings = pairings.selectExpr(*_PAIRING, "goals", "double(games) as expected")
     for _ in range(MAX_STEPS):
         parameters, unsettled = materialize_counting(_with_gradients(parameters, pairings), f"abs(scaled) >= {tolerance}")

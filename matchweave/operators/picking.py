@@ -23,14 +23,14 @@ def _pick(
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **totals: Column
 ) -> DataFrame:
     """The row that sorts last by `order` for each key, nulls included, plus `totals` over all the key's rows."""
     return _pick(F.max_by, rows, keys, order, totals)
 
 
 def earliest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], /, **totals: Column
 ) -> DataFrame:
     """The row that sorts first by `order` for each key, plus `totals` over all the key's rows."""
     return _pick(F.min_by, rows, keys, order, totals)

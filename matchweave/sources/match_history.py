@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.functions.times import utc_midnight, utc_week
+from matchweave.identity.mappings import resolve_match_ids
 from matchweave.operators.picking import latest_per_key
 from matchweave.operators.timeline import Timeline
 from matchweave.sources.matches import FEED_ORDER, MATCH_DETAILS, match_changes, valid_matches
