@@ -27,7 +27,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--store-path", help="the store to change; without it, changes go to a scratch store")
     parser.add_argument("--model-path", help="where a learning job saves its model")
     parser.add_argument("--run-at", type=_instant, help="the run time, in UTC unless it names a zone")
-    parser.add_argument("--output", help="a new folder for the whole result as Parquet; without it, some rows are shown")
+    parser.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     return parser
 

@@ -57,7 +57,11 @@ def match_features(
 
 def coverage(matches: DataFrame, prices: DataFrame, linked_results: DataFrame, weather: DataFrame) -> DataFrame:
     """Per competition and season, how many finished matches have odds, expected goals and weather."""
-    evidence = {"odds": plausible(prices), "xg": linked_results.dropna(subset=["home_xg", "away_xg"]), "weather": weather}
+    evidence = {
+        "odds": plausible(prices),
+        "xg": linked_results.dropna(subset=["home_xg", "away_xg"]),
+        "weather": weather,
+    }
     finished = matches.where("status = 'finished'").withColumnRenamed("canonical_id", _MATCH)
     for kind, rows in evidence.items():
         finished = finished.join(rows.select(_MATCH).distinct().withColumn(kind, F.lit(True)), _MATCH, "left")

@@ -33,7 +33,8 @@ def _play_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     current_group, ratings = None, {}
     for batch in batches:
         rated = []
-        games = zip(*batch.select(["component", "home", "away", "home_start", "away_start", "result"]).to_pydict().values())
+        columns = ("component", "home", "away", "home_start", "away_start", "result")
+        games = zip(*(batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns))
         for group, home, away, home_start, away_start, result in games:
             if group != current_group:
                 current_group, ratings = group, {}
@@ -49,7 +50,8 @@ def _play_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _replay(grouped: DataFrame) -> DataFrame:
     schema = ", ".join([grouped.schema.toDDL(), *(f"{name} double" for name in RATINGS)])
-    return grouped.repartition("component").sortWithinPartitions("component", *_ORDER).mapInArrow(_play_in_order, schema)
+    in_order = grouped.repartition("component").sortWithinPartitions("component", *_ORDER)
+    return in_order.mapInArrow(_play_in_order, schema)
 
 
 def _halves(games: DataFrame) -> tuple[DataFrame, DataFrame]:

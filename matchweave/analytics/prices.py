@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from matchweave.functions.times import hours_between, utc_month
 from matchweave.operators.lookup import lookup
-from matchweave.operators.picking import latest_per_key
 from matchweave.store.catalog import ODDS_SNAPSHOTS, PLAUSIBLE_PRICE
 from matchweave.workspace import materialize
 
@@ -48,10 +47,11 @@ def _full_books(prices: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return books.selectExpr("*", "home + draw + away as overround").where("overround is not null")
 
 
-def last_quotes(prices: DataFrame) -> DataFrame:
+def last_quotes(prices: DataFrame, keys: Sequence[str] = LINE) -> DataFrame:
     """The last captured price of each line, with its `captured_at` and `row_id`."""
-    last = prices.groupBy("match_canonical_id", *LINE).agg(F.expr("max((captured_at, row_id, price_decimal)) as last"))
-    return last.select(*LINE, "last.price_decimal", "last.captured_at", "last.row_id")
+    # The match goes first because the aggregation sorts, and it tells most rows apart.
+    last = prices.groupBy("match_canonical_id", *keys).agg(F.expr("max((captured_at, row_id, price_decimal)) as last"))
+    return last.select(*keys, "last.price_decimal", "last.captured_at", "last.row_id")
 
 
 def closing_lines(prices: DataFrame, matches: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def absences(matches: DataFrame, mappings: DataFrame, injuries: DataFrame) -> Da
     reports = materialize(
         earliest_per_key(injuries.drop("description", "start_date"), [_PLAYER, "reported_at"], ["source"])
     )
-    newest_first = Timeline.of(reports.withColumn("start", F.unix_micros("reported_at") + 1), [_PLAYER], [F.desc("start")])
+    reports = reports.withColumn("start", F.unix_micros("reported_at") + 1)
+    newest_first = Timeline.of(reports, [_PLAYER], [F.desc("start")])
     spans = (
         newest_first.with_previous("superseded", F.col("start"))
         .rows.where("status != 'returned'")

@@ -1,11 +1,11 @@
 """Making team and player names comparable, and comparing them."""
 
 import unicodedata
+from itertools import filterfalse
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
 
 # Legal forms and generic words that providers add to a club's name or leave out at will.
 LEGAL_WORDS = ("fc", "cf", "afc", "sc", "ac", "cd", "ud", "sd", "fk", "bk", "if", "club", "calcio")
@@ -16,16 +16,20 @@ _GLUED_LEGAL_FORM = rf"(?:^|[^{_WORD_CHARACTERS}])(?:f\.c\.|c\.f\.)+(?=[{_WORD_C
 _LEGAL_WORD = rf" (?:{'|'.join(LEGAL_WORDS)})(?= )"
 
 
-@F.arrow_udf(StringType())
-def strip_accents(texts: pa.Array) -> pa.Array:
+def _without_accents(text: str | None) -> str | None:
+    if text is None or text.isascii():
+        return text
+    return "".join(filterfalse(unicodedata.combining, unicodedata.normalize("NFKD", text)))
+
+
+def strip_accents(text: Column | str) -> Column:
     """Unicode NFKD without combining characters, which Spark has no function for; ø and ł stay."""
 
-    def strip(text):
-        if text is None or text.isascii():
-            return text
-        return "".join(filter(lambda part: unicodedata.combining(part) == 0, unicodedata.normalize("NFKD", text)))
+    @F.arrow_udf("string")
+    def stripped(texts: pa.Array) -> pa.Array:
+        return pa.array(map(_without_accents, texts.to_pylist()), texts.type)
 
-    return pa.array(map(strip, texts.to_pylist()), texts.type)
+    return stripped(text)
 
 
 def normalize_name(name: Column | str) -> Column:
@@ -52,18 +56,20 @@ def _common_subsequence_length(first: str, second: str) -> int:
     return len(first) - unmatched.bit_count()
 
 
-@F.arrow_udf(DoubleType())
-def subsequence_ratio(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+def _ratio(first: str | None, second: str | None) -> float | None:
+    if first is None or second is None:
+        return None
+    return 100.0 if first == second else 200 * _common_subsequence_length(first, second) / (len(first) + len(second))
+
+
+def subsequence_ratio(first: Column | str, second: Column | str) -> Column:
     """The percentage of two texts' characters that their longest common subsequence covers."""
 
-    def ratio(first, second):
-        if first is None or second is None:
-            return None
-        if first == second:
-            return 100.0
-        return 200 * _common_subsequence_length(first, second) / (len(first) + len(second))
+    @F.arrow_udf("double")
+    def ratios(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+        return pa.array(map(_ratio, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
 
-    return pa.array(map(ratio, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
+    return ratios(first, second)
 
 
 def name_similarity(first: Column | str, second: Column | str) -> Column:

@@ -71,6 +71,22 @@ def decide_reviews(store: Store, actions: DataFrame, run_at: datetime) -> DataFr
     return decided
 
 
+def decide_review(store: Store, review_id: str, approve: bool, run_at: datetime, create_new: bool = True) -> str | None:
+    """Decide one review by hand; return the canonical id that this mapped its source id to, if any."""
+    action = store.spark.sql(
+        "select :review_id review_id, 0L action_id, :action action, :create_new create_new",
+        {"review_id": review_id, "action": "approve" if approve else "reject", "create_new": create_new},
+    )
+    decided = decide_reviews(store, action, run_at).first()
+    return decided.canonical_id if decided else None
+
+
+def add_override(store: Store, entity_type: str, source: str, source_id: str, canonical_id: str) -> None:
+    """Record one override by hand."""
+    override = store.spark.sql("select ?, ?, ?, ?", [entity_type, source, source_id, canonical_id])
+    store.write("manual_overrides", override.toDF(*MAPPING_KEY, "canonical_id"))
+
+
 def override_changes(actions: DataFrame) -> Upsert:
     """The change that records the complete `override` actions; the last one for an id wins."""
     complete = actions.where("action = 'override'").select(*MAPPING_KEY, "canonical_id", "action_id").dropna()

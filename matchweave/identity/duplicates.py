@@ -26,7 +26,7 @@ def _neighbour_edges(entities: DataFrame, rules: MatchRules) -> DataFrame:
     probes, offers = (listings(entities, rules, rules.accept, side, "canonical_id") for side in ("probe", "offer"))
     pairs = similar_items(probes, offers)
     spokes = [
-        lookup(members.select("item", "member"), pairs.select(item, leader).toDF("item", "b").distinct(), ["item"], "inner")
+        lookup(members, pairs.select(item, leader).toDF("item", "b").distinct(), ["item"], "inner")
         for members, item, leader in ((probes, "item", "leader"), (offers, "offered_item", "offered_leader"))
     ]
     bridges = pairs.selectExpr("leader as a", "offered_leader as b")
@@ -43,7 +43,7 @@ def cluster_entities(entities: DataFrame) -> DataFrame:
     edges = concurrently(spark, lambda rules: _neighbour_edges(entities, rules), [TEAM_RULES, PLAYER_RULES])
     members = connected_components(union_all(edges))
     clusters = members.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    clustered = lookup(members, clusters, ["component"]).selectExpr("node as canonical_id", "cluster_id", "cluster_size")
+    clustered = lookup(members, clusters, ["component"]).withColumnRenamed("node", "canonical_id").drop("component")
     return entities.select("canonical_id", "entity_type").join(clustered, "canonical_id")
 
 
@@ -57,7 +57,8 @@ def group_listings(matches: DataFrame, mappings: DataFrame, max_hours: int = SAM
     Only a pair's distinct hours are sorted, which the calendar bounds.
     """
     slot = [*TEAM_PAIR, "hour"]
-    score = "if(status = 'finished' and home_score is not null and away_score is not null, (home_score, away_score), null)"
+    has_result = "status = 'finished' and home_score is not null and away_score is not null"
+    score = f"if({has_result}, (home_score, away_score), null)"
     listed = materialize(
         with_team_ids(matches, mappings).select(
             "canonical_id", "source", *TEAM_PAIR, epoch_hour("kickoff_utc").alias("hour"), F.expr(score).alias("score")

@@ -25,6 +25,22 @@ from matchweave.workspace import materialize
 TEAM_PAIR = ("home_team_id", "away_team_id")
 # A source's statement that two of its teams, `home_id` and `away_id`, meet in its match `source_id`.
 EVENT = (*SOURCE_KEY, "home_id", "away_id", "starts_at")
+SEARCH_HOURS = 14 * 24
+
+
+def _fixtures(matches: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Stored matches as targets in time. In a tie a minted id counts as its label, so that no hash decides."""
+    is_minted = was_minted("canonical_id", "match", *SOURCE_KEY)
+    label = F.when(is_minted, minted_label(*SOURCE_KEY)).otherwise(F.col("canonical_id")).alias("label")
+    return with_team_ids(matches.where("canonical_id is not null"), mappings).select(
+        *TEAM_PAIR, F.col("kickoff_utc").alias("at"), F.struct(label, "canonical_id").alias("target")
+    )
+
+
+def _with_nearest(paired_events: DataFrame, fixtures: DataFrame, max_hours: int) -> DataFrame:
+    nearest = nearest_within(paired_events.withColumnRenamed("starts_at", "at"), fixtures, TEAM_PAIR, max_hours)
+    links = nearest.selectExpr(*TEAM_PAIR, "at starts_at", "target.canonical_id match_canonical_id", "hours_apart")
+    return lookup(paired_events, links, [*TEAM_PAIR, "starts_at"])
 
 
 def link_events(
@@ -33,18 +49,11 @@ def link_events(
     """Add each event's canonical teams, and the `match_canonical_id` and `hours_apart` of its fixture.
 
     `team_ids` translates the events' teams, and `mappings` those of the stored `matches`. A fixture needs the
-    same home and away team, in that order, and a kickoff within `max_hours` full-hour marks. The nearest wins;
-    on a tie the smallest id does, a minted one counting as its label so that no hash decides.
+    same home and away team, in that order, and a kickoff within `max_hours` full-hour marks. The nearest wins,
+    and then the smallest id.
     """
     paired = materialize(with_canonical_ids(events, team_ids, home_team_id="home_id", away_team_id="away_id"))
-    is_minted = was_minted("canonical_id", "match", *SOURCE_KEY)
-    label = F.when(is_minted, minted_label(*SOURCE_KEY)).otherwise(F.col("canonical_id")).alias("label")
-    fixtures = with_team_ids(matches.where("canonical_id is not null"), mappings).select(
-        *TEAM_PAIR, F.col("kickoff_utc").alias("at"), F.struct(label, "canonical_id").alias("target")
-    )
-    nearest = nearest_within(paired.withColumnRenamed("starts_at", "at"), fixtures, TEAM_PAIR, max_hours)
-    links = nearest.selectExpr(*TEAM_PAIR, "at as starts_at", "target.canonical_id as match_canonical_id", "hours_apart")
-    return lookup(paired, links, [*TEAM_PAIR, "starts_at"])
+    return _with_nearest(paired, _fixtures(matches, mappings), max_hours)
 
 
 def link_outcomes(events: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int) -> DataFrame:
@@ -58,6 +67,31 @@ def link_outcomes(events: DataFrame, matches: DataFrame, mappings: DataFrame, ma
     )
 
 
+def explain_failed_links(outcomes: DataFrame, matches: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The likely `cause` for each event that found no fixture, with the match it was probably about.
+
+    That is the nearest meeting of its teams within a fortnight: `kickoff_moved` if the sides are the same,
+    `sides_swapped` if they are not, and `fixture_missing` if there is none.
+    """
+    failed = outcomes.where("outcome = 'no_fixture'").drop("outcome", "match_canonical_id", "hours_apart")
+    event = [name for name in failed.columns if name not in TEAM_PAIR]
+    theories = failed.selectExpr(
+        *event,
+        """stack(2,
+            'kickoff_moved', home_team_id, away_team_id,
+            'sides_swapped', away_team_id, home_team_id
+        ) as (cause, home_team_id, away_team_id)""",
+    )
+    return (
+        _with_nearest(materialize(theories), _fixtures(matches, mappings), SEARCH_HOURS)
+        .groupBy(*event)
+        .agg(F.expr("min((hours_apart, cause, match_canonical_id)) filter (where hours_apart is not null) as best"))
+        .selectExpr(
+            *event, "coalesce(best.cause, 'fixture_missing') cause", "best.match_canonical_id", "best.hours_apart"
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Placement:
     """Events with the `match_canonical_id` their facts go under, and the mappings that this needs."""

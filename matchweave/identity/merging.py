@@ -49,7 +49,8 @@ def propose_merges(store: Store) -> DataFrame:
     entities = materialize(
         clusters.selectExpr("canonical_id as old_id", "cluster_id as new_id", "entity_type").where("old_id != new_id")
     )
-    mappings = materialize(redirect(store.read("id_mappings").where("entity_type = 'team'"), entities, ["canonical_id"]))
+    team_mappings = store.read("id_mappings").where("entity_type = 'team'")
+    mappings = materialize(redirect(team_mappings, entities, ["canonical_id"]))
     # Listings that share an id since an earlier merge count as one, so that each id has one successor.
     listings = latest_per_key(store.read("matches").dropna(subset="canonical_id"), ["canonical_id"], ["kickoff_utc"])
     fixtures = group_listings(materialize(listings), mappings).selectExpr(
@@ -62,30 +63,36 @@ def _id_columns(table: Table) -> list[str]:
     return [name for name in table.schema.names if name.endswith("canonical_id")]
 
 
+def _without_collisions(rows: DataFrame, table: Table, redirects: DataFrame) -> DataFrame:
+    """One redirected row per key, the survivor's own if it has one. Only rows that cite a survivor are shuffled."""
+    key_ids = [column for column in _id_columns(table) if column in table.keys]
+    if not key_ids:
+        return rows.drop("moved")
+    survivors = redirects.selectExpr("new_id as old_id", "new_id").distinct()
+    marked = redirect(rows.withColumn("is_own", ~F.col("moved")).drop("moved"), survivors, key_ids)
+    values = [name for name in table.schema.names if name not in table.keys]
+    settled = latest_per_key(marked.where("moved"), table.keys, ["is_own", *reversed(values)])
+    return settled.union(marked.where("not moved")).drop("is_own", "moved")
+
+
 def apply_merges(store: Store, redirects: DataFrame, run_at: datetime) -> DataFrame:
     """Rewrite every table that cites a retired id, in one transaction, and report what became of its rows.
 
     Facts follow their ids to the surviving fixture, team or player. Where two rows then have one key, the
     survivor's own row stays. Every source keeps its listing of a fixture, under the fixture's id.
     """
-    tables = [table for table in CORE_TABLES if _id_columns(table)]
-    redirected = {table.name: redirect(store.read(table.name), redirects, _id_columns(table)) for table in tables}
+    tables = {table.name: store.tables[table.name] for table in CORE_TABLES if _id_columns(table)}
+    redirected = {name: redirect(store.read(name), redirects, _id_columns(table)) for name, table in tables.items()}
 
     def count(name: str) -> tuple[int, int]:
         return (0, 0) if store.is_empty(name) else redirected[name].selectExpr("count(*)", "count_if(moved)").first()
 
-    def rewritten(table: Table) -> Replace:
-        rows = redirected[table.name]
-        if set(_id_columns(table)) & set(table.keys):
-            values = [name for name in table.schema.names if name not in table.keys]
-            rows = latest_per_key(rows, table.keys, [~F.col("moved"), *reversed(values)])
-        return Replace(table.name, rows.drop("moved"))
-
-    before = dict(zip(redirected, concurrently(store.spark, count, redirected)))
+    before = dict(zip(tables, concurrently(store.spark, count, tables)))
+    changed = [name for name, (_, moved) in before.items() if moved]
     store.declare(ID_REDIRECTS)
     store.commit(
         Insert(ID_REDIRECTS.name, redirects.withColumn("merged_at", F.lit(run_at))),
-        *(rewritten(table) for table in tables if before[table.name][1]),
+        *(Replace(name, _without_collisions(redirected[name], tables[name], redirects)) for name in changed),
     )
     return union_all(
         store.read(name).selectExpr(

@@ -108,7 +108,9 @@ def _best_candidates(unknown: DataFrame, entities: DataFrame, rules: MatchRules)
     contenders = firsts.join(served, "turn", "left_anti")
     wants = probes_of(contenders).join(to_incoming, "item").where("offered_leader.turn < turn")
     holds = listings(contenders, rules, rules.review, "offer", _INCOMING_ENTITY)
-    minted = first_come_winners(wants.selectExpr("turn", "offered_item as item"), holds.select("member.turn", "item", "member"))
+    minted = first_come_winners(
+        wants.selectExpr("turn", "offered_item as item"), holds.select("member.turn", "item", "member")
+    )
 
     seniors = minted.groupBy(F.col("item").alias("offered_item")).agg(F.min("member").alias("entity"))
     stored = to_stored.selectExpr("item", "ratio", "offered_leader as entity")

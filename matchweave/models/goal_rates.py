@@ -30,7 +30,12 @@ MODEL = ("source", "competition")
 _PARAMETER = (*MODEL, "kind", "team")
 _PAIRING = (*MODEL, "attacker", "defender", "at_home")
 # The parameters in a pairing's log rate, each with its factor.
-_TERMS = "stack(4, 'base', '', 1, 'home', '', at_home, 'attack', attacker, 1, 'defence', defender, -1) (kind, team, factor)"
+_TERMS = """stack(4,
+    'base', '', 1,
+    'home', '', at_home,
+    'attack', attacker, 1,
+    'defence', defender, -1
+) as (kind, team, factor)"""
 _FITTED_SCHEMA = "source string, competition string, kind string, team string, value double"
 
 
@@ -87,7 +92,7 @@ def _step(parameters: DataFrame, pairings: DataFrame) -> tuple[DataFrame, DataFr
     momenta = parameters.groupBy(*MODEL).agg(
         F.expr("greatest(try_divide(sum(scaled * change), sum(move * change)), 0) as momentum")
     )
-    directed = materialize(lookup(parameters, momenta, MODEL).withColumn("direction", F.expr("momentum * move - scaled")))
+    directed = materialize(lookup(parameters, momenta, MODEL).selectExpr("*", "momentum * move - scaled as direction"))
     shifted = materialize(
         lookup(pairings.selectExpr("*", _TERMS), directed.select(*_PARAMETER, "direction"), _PARAMETER)
         .groupBy(*_PAIRING, "goals", "expected")
@@ -115,14 +120,17 @@ def _fit_across_cluster(pairings: DataFrame, tolerance: float) -> DataFrame:
     parameters = named.selectExpr("*", "0d as value", "0d as move", "0d as last_gradient")
     pairings = pairings.selectExpr(*_PAIRING, "goals", "double(games) as expected")
     for _ in range(MAX_STEPS):
-        parameters, unsettled = materialize_counting(_with_gradients(parameters, pairings), f"abs(scaled) >= {tolerance}")
+        parameters = _with_gradients(parameters, pairings)
+        parameters, unsettled = materialize_counting(parameters, f"abs(scaled) >= {tolerance}")
         if not unsettled:
             return parameters.select(*_PARAMETER, "value")
         parameters, pairings = _step(parameters, pairings)
     raise ArithmeticError("the goal rates did not converge")
 
 
-def goal_rates(matches: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK, tolerance: float = TOLERANCE) -> DataFrame:
+def goal_rates(
+    matches: DataFrame, pairings_per_task: int = PAIRINGS_PER_TASK, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Each team's games and strengths in each competition, with the competition's base rate and home factor."""
     pairings = materialize(
         appearances(matches.where(IS_PLAYED))

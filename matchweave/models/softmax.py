@@ -39,7 +39,10 @@ class SoftmaxModel:
         )
         fitted = LogisticRegression(family="multinomial", regParam=_RIDGE, tol=1e-5).fit(training)
         rows = zip(classes, fitted.interceptVector.toArray(), fitted.coefficientMatrix.toArray())
-        weights = {name: [round(float(w), _WEIGHT_DIGITS) for w in (intercept, *slopes)] for name, intercept, slopes in rows}
+        weights = {
+            name: [round(float(weight), _WEIGHT_DIGITS) for weight in (intercept, *slopes)]
+            for name, intercept, slopes in rows
+        }
         return cls(list(features), weights)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ class SoftmaxModel:
         for name, weights in self.weights.items():
             logit = " + ".join(f"{weight!r}d * {feature}" for weight, feature in zip(weights, ["1", *self.features]))
             odds[name] = f"exp(greatest(least({logit}, {_MAX_LOGIT}), -{_MAX_LOGIT}))"
-        return rows.selectExpr("*", *(f"{own} / ({' + '.join(odds.values())}) as p_{name}" for name, own in odds.items()))
+        total = " + ".join(odds.values())
+        return rows.selectExpr("*", *(f"{own} / ({total}) as p_{name}" for name, own in odds.items()))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model into a folder that holds none yet."""

@@ -64,5 +64,5 @@ def first_come_winners(wants: DataFrame, holds: DataFrame, conflicts_per_task: i
     if not conflict_count:
         return holds
     conflicts = claims.where("contested").select("turn", "item", "holds")
-    in_order = conflicts.coalesce(1).sortWithinPartitions("turn", "holds")
+    in_order = conflicts.repartition(1).sortWithinPartitions("turn", "holds")
     return holds.join(in_order.mapInArrow(_settle_in_order, conflicts.schema), "turn", "left_anti")

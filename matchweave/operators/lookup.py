@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.workspace import estimated_bytes, input_bytes
+from matchweave.sizing import broadcast_limit, estimated_bytes, input_bytes
 
 # Every key with more than this share of the rows is spread; there are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.002
@@ -28,8 +28,8 @@ def lookup(
     """
     keys = list(keys)
     keys_from = facts if keys_from is None else keys_from
-    small = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if 0 < input_bytes(keys_from) <= small or estimated_bytes(dimension) <= small:
+    small = broadcast_limit(facts.sparkSession)
+    if input_bytes(keys_from) <= small or estimated_bytes(dimension) <= small:
         return facts.join(dimension, keys, how)
     fingerprint = F.xxhash64(*keys)
     fingerprints = keys_from.select(fingerprint.alias("key"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.functions.names import subsequence_ratio
-from matchweave.workspace import materialize, materialize_counting
+from matchweave.workspace import materialize_counting
 
 WIDEST_WINDOW = 10
 TEXTS_PER_TASK = 50_000

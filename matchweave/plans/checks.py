@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchweave.functions.times import hours_between
 from matchweave.plans.inputs import FEED_STATE, RUN_AT, Inputs
+from matchweave.plans.loads import FEED_SOURCES
 from matchweave.quality.checks import (
     Check,
     TableReader,
@@ -24,8 +25,9 @@ from matchweave.quality.checks import (
     verdict,
 )
 from matchweave.quality.history import backfill_price_checks
+from matchweave.quality.rejections import rejection_rates
 from matchweave.quality.runner import evaluate_checks, run_checks, summarize
-from matchweave.sources.odds_log import upsert_by_arrival
+from matchweave.sources.odds_log import snapshot_changes
 from matchweave.sources.runner import load_source
 from matchweave.sources.teams import TeamFeed
 from matchweave.sources.weather import WeatherFeed
@@ -139,11 +141,14 @@ def _judge_mapping_targets(_: datetime) -> Column:
     return verdict(F.expr("zeroifnull(sum(count))"), dangling, F.format_string("%d mappings lead nowhere", dangling))
 
 
-def custom_checks(spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def custom_checks(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Run house rules through the common runner. No feed has attendances yet, so that check fails, and alone."""
     data = Inputs(spark, data_dir)
+    lacks_score = "home_score is null or away_score is null"
     checks = [
-        row_rule("finished_has_score", "stored_matches", "home_score is null or away_score is null", "status = 'finished'"),
+        row_rule("finished_has_score", "stored_matches", lacks_score, among="status = 'finished'"),
         row_rule("arrives_within_day", "odds_log", hours_between("captured_at", "received_at") > 24),
         Check("mapping_target_exists", "id_mappings", _judge_mapping_targets, _mapping_targets),
         row_rule("attendance_range", "stored_matches", "attendance not between 0 and 200000"),
@@ -153,7 +158,9 @@ def custom_checks(spark: SparkSession, data_dir: str, store_path: str | None = N
     return _results_at(store, run_at).selectExpr("check_name", "* except (check_name)")
 
 
-def quality_suite(spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def quality_suite(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Run the twelve default checks and keep their results; checked tables that are empty are loaded first."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, FEED_STATE)
@@ -161,11 +168,17 @@ def quality_suite(spark: SparkSession, data_dir: str, store_path: str | None = N
         if store.is_empty(source.target):
             load_source(source(data.path(source.feed)), store, run_at)
     if store.is_empty(ODDS_SNAPSHOTS.name):
-        upsert_by_arrival(store, data.read_spread("odds_log"))
+        store.commit(snapshot_changes(data.read_spread("odds_log")))
     log.info("%s", summarize(run_checks(store, run_at)))
     return _results_at(store, run_at)
 
 
+def feed_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what share of each feed's records a load would set aside, and why, without writing anything."""
+    data = Inputs(spark, data_dir)
+    return rejection_rates(spark, [source(data.path(source.feed)) for source in FEED_SOURCES])
+
+
 def quality_history(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:

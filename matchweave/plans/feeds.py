@@ -15,7 +15,9 @@ from matchweave.store.catalog import SOURCE_KEY
 from matchweave.workspace import concurrently, materialize, scratch_path, union_all
 
 FEEDS = ("match_pages", "odds_polls", "xg_pages", "weather_payloads")
-FEBRUARY_RESULTS = matches.MatchFilter(season=2025, status="FINISHED", date_from=date(2026, 2, 1), date_to=date(2026, 2, 28))
+FEBRUARY_RESULTS = matches.MatchFilter(
+    season=2025, status="FINISHED", date_from=date(2026, 2, 1), date_to=date(2026, 2, 28)
+)
 
 
 def land_raw_feeds(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

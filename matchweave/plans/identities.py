@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from matchweave.functions.ids import minted_label
 from matchweave.functions.names import normalize_name
 from matchweave.identity import audits, curation, duplicates, merging
+from matchweave.identity.fixtures import explain_failed_links
 from matchweave.identity.mappings import mappings_of, minted_match_mappings, resolve_match_ids, with_labels
 from matchweave.identity.resolver import Resolution, first_sightings, resolve
 from matchweave.identity.scoring import PLAYER_RULES, TEAM_RULES, MatchRules, candidate_scores, rank_candidates
 from matchweave.identity.squads import resolve_by_squad
-from matchweave.plans.inputs import FEED_STATE, PLAYER_STATE, RUN_AT, TEAM_STATE, Inputs
+from matchweave.plans.inputs import PLAYER_STATE, RUN_AT, TEAM_STATE, WHOLE_STATE, Inputs
 from matchweave.sources import odds, odds_log, players, teams, weather, xg
 from matchweave.sources.state import with_normalized_names
 from matchweave.store import Upsert
@@ -71,7 +72,9 @@ def approx_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, automatic, [TEAM_RULES, PLAYER_RULES]))
 
 
-def resolve_teams(spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def resolve_teams(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Resolve every source's team ids: by mapping, override, name, review or a new team."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, TEAM_STATE)
@@ -115,6 +118,13 @@ def link_odds_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked.selectExpr("source", "source_id as event_id", "outcome", "match_canonical_id", "hours_apart")
 
 
+def diagnose_failed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each bookmaker event found no fixture: a moved kickoff, swapped sides or a missing match."""
+    polls, matches, mappings = map(Inputs(spark, data_dir).read, ("odds_polls", "stored_matches", "id_mappings"))
+    explained = explain_failed_links(odds.link_polled_events(polls, matches, mappings), matches, mappings)
+    return explained.selectExpr("source", "source_id as event_id", "cause", "match_canonical_id", "hours_apart")
+
+
 def linked_xg(data: Inputs) -> DataFrame:
     return xg.link_results(data.read_spread("xg_pages"), data.read("stored_matches"), data.read("id_mappings"))
 
@@ -191,9 +201,9 @@ def rewrite_merged_ids(
 ) -> DataFrame:
     """Merge duplicate teams, players and fixtures, and show per table how many rows moved or collapsed."""
     data = Inputs(spark, data_dir)
-    store = data.store(store_path, [*FEED_STATE, "canonical_players", "entity_review_queue"])
+    store = data.store(store_path, WHOLE_STATE)
     facts = [
-        Upsert("odds_snapshots", odds_log.storable(data.read_spread("odds_log")).drop("received_at"), ["row_id"]),
+        odds_log.snapshot_changes(data.read_spread("odds_log")),
         Upsert("weather_records", weather.match_weather(data.read_spread("weather_payloads")), unique_keys=True),
     ]
     store.commit(*(change for change in facts if store.is_empty(change.table)))

@@ -9,10 +9,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from matchweave.identity.curation import override_changes
-from matchweave.sources.inputs import RAW_SCHEMAS, raw_id, spread
+from matchweave.sizing import spread
+from matchweave.sources.inputs import RAW_SCHEMAS, raw_id
 from matchweave.sources.odds_log import ODDS_LOG
 from matchweave.sources.state import STATE_SCHEMAS, entity_changes
-from matchweave.store import Change, Store
+from matchweave.store import Change, Replace, Store, Upsert
 from matchweave.workspace import scratch_path
 
 # The time as of which the input tables were exported.
@@ -29,6 +30,7 @@ FIXTURE_STATE = ("matches", "id_mappings")
 TEAM_STATE = ("id_mappings", "canonical_teams", "manual_overrides")
 PLAYER_STATE = ("id_mappings", "canonical_players", "manual_overrides")
 FEED_STATE = ("matches", *TEAM_STATE)
+WHOLE_STATE = (*FEED_STATE, "canonical_players", "entity_review_queue")
 
 
 @dataclass(frozen=True)
@@ -48,19 +50,27 @@ class Inputs:
         """A raw table that is about to be parsed."""
         return spread(self.read(feed), raw_id(feed))
 
-    def derived_state(self, table: str) -> Change:
-        """The change that fills a store table which no input mirrors."""
+    def state(self, table: str) -> Change:
+        """The change that copies a store table's existing rows from the inputs."""
+        if table == ODDS_LOG.name:
+            return Replace(table, self.read(table))
+        if table in MIRRORED_INPUTS:
+            return Upsert(table, self.read(MIRRORED_INPUTS[table]))
         if table == "manual_overrides":
             return override_changes(self.read("curator_actions"))
         entity_type = {"canonical_teams": "team", "canonical_players": "player"}[table]
         return entity_changes(self.read("canonical_entities"), entity_type)
 
-    def store(self, path: str | None, state: Sequence[str] = ()) -> Store:
-        """Open the store at `path`, and let those of the `state` tables that are empty start from the inputs."""
+    def store(self, path: str | None, tables: Sequence[str] = ()) -> Store:
+        """Open the store at `path`, and let those of `tables` that are empty start from the inputs.
+
+        Without a path it is a scratch store, which reads mirrored inputs in place instead of copying them.
+        """
         store = Store(self.spark, path or scratch_path(self.spark, "store"), [ODDS_LOG])
-        missing = [table for table in state if store.is_empty(table)]
+        missing = [table for table in tables if store.is_empty(table)]
+        in_place = [] if path else [table for table in missing if table in MIRRORED_INPUTS]
         with store.transaction() as transaction:
-            for table in MIRRORED_INPUTS.keys() & missing:
+            for table in in_place:
                 transaction.attach(table, self.path(MIRRORED_INPUTS[table]))
-            transaction.apply(*(self.derived_state(table) for table in missing if table not in MIRRORED_INPUTS))
+            transaction.apply(*(self.state(table) for table in missing if table not in in_place))
         return store

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchweave.identity.mappings import with_labels
 from matchweave.operators.picking import earliest_per_key
-from matchweave.plans.inputs import FEED_STATE, FIXTURE_STATE, MIRRORED_INPUTS, RUN_AT, TEAM_STATE, Inputs
+from matchweave.plans.inputs import FEED_STATE, FIXTURE_STATE, RUN_AT, TEAM_STATE, WHOLE_STATE, Inputs
 from matchweave.quality.runner import recorded, run_checks, summarize
 from matchweave.sources import matches, players
 from matchweave.sources.match_history import load_weekly
@@ -20,7 +20,7 @@ from matchweave.sources.runner import Source, load_source, load_sources
 from matchweave.sources.teams import TeamFeed
 from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
-from matchweave.store import Store, Upsert
+from matchweave.store import Store
 from matchweave.store.catalog import CORE_TABLES, INGEST_RUNS, SOURCE_KEY
 
 log = logging.getLogger(__name__)
@@ -48,10 +48,7 @@ def open_store(spark: SparkSession, data_dir: str, store_path: str | None = None
     """Create the store, copy the existing state into it under the tables' rules, and count each table's rows."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path)
-    store.commit(
-        *(Upsert(table, data.read(MIRRORED_INPUTS[table])) for table in (*FIXTURE_STATE, "entity_review_queue")),
-        *map(data.derived_state, ("canonical_teams", "canonical_players", "manual_overrides")),
-    )
+    store.commit(*map(data.state, WHOLE_STATE))
     return Store(spark, store.path).row_counts(table.name for table in CORE_TABLES)
 
 
@@ -67,7 +64,7 @@ def ingest_matches(
     return (
         with_labels(store.read("matches"), store.read("id_mappings"), match_ref="canonical_id")
         .join(in_feed.join(stored_before, list(SOURCE_KEY), "left"), list(SOURCE_KEY), "left")
-        .withColumn("change", F.expr("case when was_stored then 'replaced' when in_feed then 'inserted' else 'kept' end"))
+        .withColumn("change", F.expr("if(in_feed, if(was_stored, 'replaced', 'inserted'), 'kept')"))
         .select(*SOURCE_KEY, "match_ref", "canonical_id", "change", *matches.MATCH_DETAILS)
     )
 
@@ -106,12 +103,16 @@ def resume_match_loads(
     return load_weekly(data.store(store_path, FIXTURE_STATE), data.read_spread("match_pages"), run_at, stop_after)
 
 
-def ingest_odds(spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def ingest_odds(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Load the odds polls: resolve team names, link events to fixtures, flatten, validate and upsert."""
     return labelled_snapshots(_loaded(Inputs(spark, data_dir), store_path, FEED_STATE, run_at, OddsFeed))
 
 
-def ingest_xg(spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def ingest_xg(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Load expected goals from scraped pages: extract, resolve teams, link fixtures and upsert each side."""
     store = _loaded(Inputs(spark, data_dir), store_path, FEED_STATE, run_at, XgFeed)
     ids = {"match_ref": "match_canonical_id", "team_ref": "team_canonical_id"}
@@ -150,7 +151,9 @@ def ingest_all_sources(
     return outcomes.selectExpr("source as job", "records_fetched", "records_stored", "table_rows", "errors")
 
 
-def upsert_teams(spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT) -> DataFrame:
+def upsert_teams(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
     """Keep one current row per source's team, with its canonical id where known."""
     teams = _loaded(Inputs(spark, data_dir), store_path, ["id_mappings"], run_at, TeamFeed).read("teams")
     return teams.selectExpr(*SOURCE_KEY, "* except (source, source_id)")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchweave.analytics import prices
 from matchweave.plans.inputs import FIXTURE_STATE, RUN_AT, Inputs
 from matchweave.sources import odds_log
+from matchweave.store.catalog import ODDS_SNAPSHOTS_BY_LINE
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +42,19 @@ def upsert_odds_snapshots(spark: SparkSession, data_dir: str, store_path: str |
     return store.read("odds_snapshots")
 
 
+def upsert_odds_by_line(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Widen the odds table's key by the line and load the price rows, so that no line overwrites another."""
+    store = Inputs(spark, data_dir).store(store_path)
+    store.declare(ODDS_SNAPSHOTS_BY_LINE)
+    store.commit(odds_log.snapshot_changes(_log(spark, data_dir)))
+    return store.read("odds_snapshots")
+
+
 def reflag_opening_closing(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Flag the true first and last snapshots in the odds table, and show those whose flags changed."""
     store = Inputs(spark, data_dir).store(store_path, ["matches"])
     if store.is_empty("odds_snapshots"):
-        odds_log.upsert_by_arrival(store, _log(spark, data_dir))
+        store.commit(odds_log.snapshot_changes(_log(spark, data_dir)))
     return odds_log.reflag_snapshots(store).drop("line", "price_decimal", "row_id")
 
 
@@ -54,7 +63,8 @@ def relink_shadow_matches(
 ) -> DataFrame:
     """Move prices from stand-in matches to the fixtures that have since arrived."""
     data = Inputs(spark, data_dir)
-    return odds_log.relink_shadows(data.store(store_path, [*FIXTURE_STATE, "odds_log"]), data.read("odds_polls"), run_at)
+    store = data.store(store_path, [*FIXTURE_STATE, "odds_log"])
+    return odds_log.relink_shadows(store, data.read("odds_polls"), run_at)
 
 
 def overwritten_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ with decisions as (
     select entity_type, source, source_id, null as action_id, canonical_id as mapped_ref, confidence from id_mappings
     union all
     select entity_type, source, source_id, action_id,
-        if(action = 'approve', candidate_canonical_id, 'new:' || review_id), if(action = 'approve', match_score / 100, 1)
+        if(action = 'approve', candidate_canonical_id, 'new:' || review_id),
+        if(action = 'approve', match_score / 100, 1)
     from decisions
     where action = 'approve' or create_new is not false
 ), mappings as (

@@ -1,6 +1,9 @@
 with counts (table_name, key, rows_checked, rows_failed) as (
-    select 'odds_log', 'source+match_canonical_id+bookmaker+market+selection+captured_at', sum(n), count(*) filter (n > 1)
-    from (select count(*) n from odds_log group by source, match_canonical_id, bookmaker, market, selection, captured_at)
+    select 'odds_log', 'source+match_canonical_id+bookmaker+market+selection+captured_at',
+        sum(n), count(*) filter (n > 1)
+    from (
+        select count(*) n from odds_log group by source, match_canonical_id, bookmaker, market, selection, captured_at
+    )
     union all select 'odds_log', 'row_id', sum(n), count(*) filter (n > 1)
     from (select count(*) n from odds_log group by row_id)
     union all select 'team_records', 'source+source_id', sum(n), count(*) filter (n > 1)

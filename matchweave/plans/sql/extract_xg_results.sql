@@ -1,22 +1,4 @@
-with entries as (
-    select page_id, source, unnest(entries) as e, generate_subscripts(entries, 1)::int - 1 as pos
-    from (select *, json_extract(data, '$[*]') as entries from {{page_data}})
-), results as (
-    select page_id, pos, source,
-        e ->> '$.id' as match_source_id,
-        e ->> '$.datetime' as time_text,
-        e ->> '$.h.id' as home_id,
-        coalesce(e ->> '$.h.title', '') as home_name,
-        e ->> '$.a.id' as away_id,
-        coalesce(e ->> '$.a.title', '') as away_name,
-        e ->> '$.xG.h' as home_text,
-        e ->> '$.xG.a' as away_text
-    from entries
-    where (e ->> '$.isResult') = 'true'
-)
 select page_id, pos, source, match_source_id, played_at, home_id, home_name, away_id, away_name,
     try_cast(home_text as double) as home_xg, try_cast(away_text as double) as away_xg
-from (select *, {{iso_instant}} as played_at from results)
-where match_source_id is not null and home_id is not null and away_id is not null and played_at is not null
-    and regexp_full_match(coalesce(home_text, '0'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-    and regexp_full_match(coalesce(away_text, '0'), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+from {{result_records}}
+where reason is null

@@ -6,7 +6,8 @@ with feed as (
 select source, source_id,
     coalesce(mapped.canonical_id, 'new:' || source || ':' || source_id) as match_ref,
     coalesce(
-        mapped.canonical_id, 'match_' || sha256(concat_ws(':', length(source), source, length(source_id), source_id))[:32]
+        mapped.canonical_id,
+        'match_' || sha256(concat_ws(':', length(source), source, length(source_id), source_id))[:32]
     ) as canonical_id,
     if(was_stored, 'replaced', 'inserted') as change,
     feed.* exclude (source, source_id)

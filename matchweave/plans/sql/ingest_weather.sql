@@ -1,6 +1,8 @@
 with hours as (
     select *, {{iso_instant}} as hour
-    from (select *, unnest(hourly.time) as time_text, generate_subscripts(hourly.time, 1) as place from weather_payloads)
+    from (
+        select *, unnest(hourly.time) as time_text, generate_subscripts(hourly.time, 1) as place from weather_payloads
+    )
 ), chosen as (
     select *, coalesce(hourly.weather_code[place], hourly.weathercode[place]) as code
     from hours

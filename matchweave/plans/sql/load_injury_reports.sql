@@ -3,4 +3,6 @@ select r.source, player_canonical_id, coalesce(e.reported_at, ingested_at) as re
 from (select *, unnest(injuries) as e, generate_subscripts(injuries, 1) as place from {{mapped_player_records}}) r
 left join id_mappings team on team.entity_type = 'team' and team.source = r.source and team.source_id = e.team_source_id
 where e.status in ('injured', 'suspended', 'doubtful', 'returned')
-qualify row_number() over (partition by r.source, player_canonical_id, reported_at order by record_id desc, place desc) = 1
+qualify row_number() over (
+    partition by r.source, player_canonical_id, reported_at order by record_id desc, place desc
+) = 1

@@ -1,5 +1,6 @@
 with runs as (
-    select timezone('UTC', unnest(generate_series(timestamp '2024-08-01', timestamp '2026-04-01', interval 1 month))) run_at
+    select timezone('UTC', month) as run_at
+    from generate_series(timestamp '2024-08-01', timestamp '2026-04-01', interval 1 month) months (month)
 ), seen as (
     select run_at, row_id, price_decimal, row_number() over (partition by run_at, row_id) as copy
     from runs left join odds_log on received_at < run_at
@@ -8,7 +9,8 @@ with runs as (
         count(row_id) filter (price_decimal is null) as rows_failed
     from seen group by run_at
     union all
-    select run_at, 'range:price_decimal', count(price_decimal), count(*) filter (price_decimal not between 1.01 and 1000)
+    select run_at, 'range:price_decimal', count(price_decimal),
+        count(*) filter (price_decimal not between 1.01 and 1000)
     from seen group by run_at
     union all
     select run_at, 'duplicates:row_id', count(row_id), count(*) filter (copy = 2) from seen group by run_at

@@ -13,7 +13,9 @@ from (
     select *
     from once_members join valuations using (player_canonical_id)
     where valuation_date < match_day
-    qualify row_number() over (partition by match_canonical_id, side, player_canonical_id order by valuation_date desc) = 1
+    qualify row_number() over (
+        partition by match_canonical_id, side, player_canonical_id order by valuation_date desc
+    ) = 1
 )
 where team_canonical_id = team_id
 group by all

@@ -21,7 +21,8 @@ def monthly_price_checks(odds_log: DataFrame, first_month: date, last_month: dat
     """
     first, last = F.lit(first_month), F.lit(last_month)
     first_seen = F.greatest(F.add_months(utc_month("received_at"), 1), first).alias("month")
-    rows = odds_log.where(F.col("received_at") < utc_midnight(last)).groupBy("row_id", first_seen, "price_decimal").count()
+    seen = odds_log.where(F.col("received_at") < utc_midnight(last))
+    rows = seen.groupBy("row_id", first_seen, "price_decimal").count()
     calendar = odds_log.sparkSession.sql("select 1").select(
         F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month")
     )

@@ -7,10 +7,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchweave.workspace import estimated_bytes
-
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-
 RAW_SCHEMAS = {
     "match_pages": "page_id bigint, source string, fetched_at timestamp, competition_code string, body string",
     "odds_polls": """
@@ -56,14 +52,6 @@ def raw_id(feed: str) -> str:
     return RAW_SCHEMAS[feed].split()[0]
 
 
-def read_raw(spark: SparkSession, feed: str, path: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMAS[feed]).parquet(path)
-
-
-def spread(scan: DataFrame, column: str) -> DataFrame:
-    """Deal a file scan to all cores if it has too few splits to occupy half of them; a large one is left alone.
-
-    Feeds compress a hundredfold, so even a file too small to be split can be a lot to parse.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, column) if estimated_bytes(scan) < SMALLEST_SPLIT_BYTES * cores / 2 else scan
+def read_raw(spark: SparkSession, feed: str, path: str, file_format: str = "parquet") -> DataFrame:
+    """A raw table from files in any format that Spark reads, such as `json` for one object per line."""
+    return spark.read.schema(RAW_SCHEMAS[feed]).option("mode", "FAILFAST").format(file_format).load(path)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from matchweave.functions.times import utc_date
 from matchweave.operators.lookup import lookup
+from matchweave.sizing import task_count
 from matchweave.sources.inputs import RAW_SCHEMAS, raw_id
 from matchweave.store import Store, Table, Upsert
-from matchweave.workspace import concurrently, task_count, union_all
+from matchweave.workspace import concurrently, union_all
 
 DAY = ("source", "fetch_day")
 LANDED_DAYS = Table(

@@ -73,7 +73,8 @@ def load_weekly(store: Store, pages: DataFrame, run_at: datetime, stop_after: in
 
 def change_history(matches: DataFrame) -> DataFrame:
     """One row per version of each match's status, kickoff and score, in the order the pages were fetched."""
-    sightings = materialize(matches.select(*SOURCE_KEY, "fetched_at", *FEED_ORDER, F.struct(*MATCH_STATE).alias("state")))
+    state = F.struct(*MATCH_STATE).alias("state")
+    sightings = materialize(matches.select(*SOURCE_KEY, "fetched_at", *FEED_ORDER, state))
     numbered = (
         Timeline.of(sightings, SOURCE_KEY, ["fetched_at", *FEED_ORDER])
         .with_previous("previous", F.col("state"))

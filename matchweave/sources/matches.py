@@ -162,7 +162,8 @@ def team_sightings(records: DataFrame) -> DataFrame:
 
 def match_changes(resolved: DataFrame, run_at: datetime) -> list[Change]:
     """Upsert valid records that have been through `resolve_match_ids`, the last of a match winning."""
-    matches = resolved.select(*FEED_ORDER, "canonical_id", *SOURCE_KEY, *MATCH_DETAILS, F.lit(run_at).alias("ingested_at"))
+    stamp = F.lit(run_at).alias("ingested_at")
+    matches = resolved.select(*FEED_ORDER, "canonical_id", *SOURCE_KEY, *MATCH_DETAILS, stamp)
     return [Upsert("matches", matches, FEED_ORDER), minted_match_mappings(resolved, run_at)]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.functions.codes import broken_rules, first_broken_rule
@@ -80,15 +80,21 @@ def gate_deliveries(store: Store, rows: DataFrame, max_failed_percent: float = M
     return verdicts
 
 
-def upsert_by_arrival(store: Store, rows: DataFrame) -> dict[str, int]:
-    """Upsert the valid rows in two batches: the `prompt` ones, then the `late` or polled again over them.
+def _is_late() -> Column:
+    return seconds_between("captured_at", "received_at") > PROMPT_SECONDS
 
-    Returns each batch's row count.
-    """
-    is_prompt = seconds_between("captured_at", "received_at") <= PROMPT_SECONDS
+
+def snapshot_changes(rows: DataFrame) -> Upsert:
+    """Upsert the valid rows. One that is late or polled again beats a prompt one; then the highest `row_id` wins."""
+    ordered = storable(rows).withColumn("is_late", _is_late()).drop("received_at")
+    return Upsert(ODDS_SNAPSHOTS.name, ordered, ["is_late", "row_id"])
+
+
+def upsert_by_arrival(store: Store, rows: DataFrame) -> dict[str, int]:
+    """Publish the `prompt` rows, then merge the `late` ones into the written table; return each batch's row count."""
     counts = {}
-    for batch, belongs in (("prompt", is_prompt), ("late", ~is_prompt)):
-        counts[batch] = store.write(ODDS_SNAPSHOTS.name, storable(rows).where(belongs).drop("received_at"), ["row_id"])
+    for batch, belongs in (("prompt", ~_is_late()), ("late", _is_late())):
+        counts[batch] = store.commit(snapshot_changes(rows.where(belongs)))[ODDS_SNAPSHOTS.name]
         log.info("upserted %d %s price rows", counts[batch], batch)
     return counts
 
@@ -140,6 +146,7 @@ def relink_shadows(store: Store, polls: DataFrame, run_at: datetime) -> DataFram
             Replace(ODDS_LOG.name, redirect(prices, redirects, ["match_canonical_id"]).drop("moved")),
             Upsert("id_mappings", repointed.drop("moved").withColumn("mapped_at", F.lit(run_at)), unique_keys=True),
         )
-    in_shadow = lookup(prices.selectExpr("match_canonical_id as shadow_id", "row_id"), shadows, ["shadow_id"], "left_semi")
+    row_ids = prices.selectExpr("match_canonical_id as shadow_id", "row_id")
+    in_shadow = lookup(row_ids, shadows, ["shadow_id"], "left_semi")
     moved = in_shadow.groupBy("shadow_id").agg(F.count_distinct("row_id").alias("rows_moved"))
     return shadows.join(moved, "shadow_id", "left").fillna(0, "rows_moved")

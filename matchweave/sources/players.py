@@ -37,12 +37,13 @@ class FactList:
 
     def elements(self, records: DataFrame, mappings: DataFrame) -> DataFrame:
         """Every element under canonical ids, with `LIST_ORDER` and the `reason` why it cannot be stored, or null."""
-        listed = records.selectExpr("record_id", *SOURCE_KEY, "ingested_at", f"posexplode({self.column}) (pos, element)")
+        elements = f"posexplode({self.column}) as (pos, element)"
+        listed = records.selectExpr("record_id", *SOURCE_KEY, "ingested_at", elements)
         flat = listed.selectExpr("* except (element)", "element.*")
         cited = {f"{self.cites}_canonical_id": f"{self.cites}_source_id"}
         translated = with_canonical_ids(flat, mappings_of(mappings, "player"), player_canonical_id="source_id")
         translated = with_canonical_ids(translated, mappings_of(mappings, self.cites), keys_from=flat, **cited)
-        filled = translated.withColumns({name: F.expr(f"coalesce({name}, {fill})") for name, fill in self.fills.items()})
+        filled = translated.withColumns({name: F.coalesce(name, F.expr(fill)) for name, fill in self.fills.items()})
         stored = [name for name in self.table.schema.names if name != "ingested_at"]
         return filled.select(*stored, *LIST_ORDER, first_broken_rule(self.table.all_rules).alias("reason"))
 

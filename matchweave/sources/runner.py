@@ -13,7 +13,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchweave.sources.inputs import raw_id, read_raw, spread
+from matchweave.sizing import spread
+from matchweave.sources.inputs import raw_id, read_raw
 from matchweave.store import Append, Change, Insert, Store
 from matchweave.store.catalog import INGEST_RUNS, QUARANTINE
 from matchweave.workspace import materialize_counting, small_frame, union_all

@@ -26,4 +26,5 @@ def entity_changes(entities: DataFrame, entity_type: str) -> Upsert:
     """The change that loads the exported canonical entities of one type into their table."""
     table = CANONICAL_TABLES[entity_type]
     rows = with_normalized_names(entities.where(f"entity_type = '{entity_type}'"))
-    return Upsert(table.name, rows.select(*(name for name in table.schema.names if name in rows.columns)), unique_keys=True)
+    exported = [name for name in table.schema.names if name in rows.columns]
+    return Upsert(table.name, rows.select(exported), unique_keys=True)

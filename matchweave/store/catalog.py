@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from matchweave.store.tables import Table, off_list
 
 # The closed word lists of the store.
@@ -74,6 +76,8 @@ ODDS_SNAPSHOTS = Table(
     defaults={"is_opening": "false", "is_closing": "false"},
     cluster_by="captured_at",
 )
+# Declare this in a store to keep every line of a snapshot, where the usual key keeps only the last.
+ODDS_SNAPSHOTS_BY_LINE = replace(ODDS_SNAPSHOTS, keys=(*ODDS_SNAPSHOTS.keys[:-1], "line", "captured_at"))
 SQUAD_VALUATIONS = Table(
     "squad_valuations",
     """source string not null, player_canonical_id string not null, valuation_date date not null,

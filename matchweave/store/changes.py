@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from matchweave.files import files_of, plain_path
 from matchweave.functions.codes import first_broken_rule
 from matchweave.operators.picking import latest_per_key
+from matchweave.sizing import input_bytes
 from matchweave.store.tables import RefusedBatch, Table
-from matchweave.workspace import estimated_bytes, input_bytes, write_measured
+from matchweave.workspace import write_measured
 
 # A table this small is rewritten whole: that costs less than searching it, and merges its small files.
 SMALL_TABLE_BYTES = 2 * 2**20
@@ -88,7 +89,7 @@ class TableFolder:
         return rows.join(others.selectExpr(*(f"{key} as _{key}" for key in keys)), F.expr(" and ".join(equal)), how)
 
     def is_small(self, files: Sequence[str]) -> bool:
-        return estimated_bytes(self.scan(files)) <= SMALL_TABLE_BYTES
+        return input_bytes(self.scan(files)) <= SMALL_TABLE_BYTES
 
     def split(self, files: list[str], batch: StagedBatch) -> tuple[list[str], list[str]]:
         """The files that hold a key of the batch, and the others. Reads only keys within the batch's range."""
@@ -116,7 +117,7 @@ class Change(ABC):
 class Append(Change):
     """Add rows to a table that has no key."""
 
-    def apply(self, folder, files):
+    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
         if folder.table.keys:
             raise RefusedBatch(f"{self.table} has a key; upsert or insert into it")
         batch = folder.stage(self.rows)
@@ -127,7 +128,7 @@ class Append(Change):
 class Replace(Change):
     """Swap the whole table for rows whose keys are unique."""
 
-    def apply(self, folder, files):
+    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
         batch = folder.stage(self.rows)
         return batch.files, batch.row_count
 
@@ -136,7 +137,7 @@ class Replace(Change):
 class Insert(Change):
     """Of rows whose keys are unique, add those that the table lacks. Stored rows never change."""
 
-    def apply(self, folder, files):
+    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
         batch = folder.stage(folder.by_key(self.rows, folder.scan(files), "left_anti") if files else self.rows)
         return files + batch.files, batch.row_count
 
@@ -159,7 +160,7 @@ class Upsert(Change):
     order: Sequence[str] = ()
     unique_keys: bool = False
 
-    def apply(self, folder, files):
+    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
         if not folder.table.keys:
             raise RefusedBatch(f"{self.table} has no key; append to it")
         batch = folder.stage(self.rows, None if self.unique_keys else self.order)
@@ -173,17 +174,20 @@ class Upsert(Change):
 class Merge(Change):
     """Fold rows into the stored ones with `combine`, which reduces any rows of the table to one per key.
 
-    With a `combine` that ignores order and repeats, late and replayed batches do no harm. What counts as
-    taken in is the rows written.
+    It is called with the rows and the table's keys. With a `combine` that ignores order and repeats, late and
+    replayed batches do no harm. What counts as taken in is the rows written.
     """
 
-    combine: Callable[[DataFrame], DataFrame]
+    combine: Callable[[DataFrame, Sequence[str]], DataFrame]
+
+    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
+        def combined(rows: DataFrame) -> DataFrame:
+            return self.combine(rows, folder.table.keys)
 
-    def apply(self, folder, files):
         if files and folder.is_small(files):
-            merged = folder.stage(self.combine(folder.table.conform(self.combine(self.rows)).union(folder.scan(files))))
+            merged = folder.stage(combined(folder.table.conform(combined(self.rows)).union(folder.scan(files))))
             return merged.files, merged.row_count
-        batch = folder.stage(self.combine(self.rows))
+        batch = folder.stage(combined(self.rows))
         touched, untouched = folder.split(files, batch)
-        merged = folder.stage(self.combine(folder.scan(touched + batch.files))) if touched else batch
+        merged = folder.stage(combined(folder.scan(touched + batch.files))) if touched else batch
         return untouched + merged.files, merged.row_count

@@ -33,12 +33,19 @@ def _version_file(number: int) -> str:
 
 @dataclass(frozen=True)
 class Version:
-    """The files of every table, and how far each resumable job has come."""
+    """Every table's declaration and files, and how far each resumable job has come."""
 
     number: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
     files: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        fields = json.loads(text)
+        tables = {name: Table(**{**table, "keys": tuple(table["keys"])}) for name, table in fields["tables"].items()}
+        return cls(**{**fields, "tables": tables})
+
 
 class Transaction:
     """Changes that will be published together. Until then, `Store.read` shows none of them."""
@@ -78,9 +85,11 @@ class Store:
     def __init__(self, spark: SparkSession, path: str, extra_tables: Iterable[Table] = ()):
         self.spark = spark
         self._root = Folder(spark, path)
-        self._tables: dict[str, Table] = {}
+        self._declared: dict[str, Table] = {}
         self._version = Version()
-        self.declare(*CORE_TABLES, *BOOKKEEPING_TABLES, *extra_tables)
+        existing = self.version.tables
+        self.declare(*(table for table in (*CORE_TABLES, *BOOKKEEPING_TABLES) if table.name not in existing))
+        self.declare(*extra_tables)
 
     @property
     def path(self) -> str:
@@ -91,16 +100,23 @@ class Store:
         """The newest published version."""
         if self._root.has(_version_file(self._version.number + 1)):
             newest = bisect_left(_VERSIONS, True, key=lambda number: not self._root.has(_version_file(number)))
-            self._version = Version(**json.loads(self._root.read_text(_version_file(newest))))
+            self._version = Version.from_json(self._root.read_text(_version_file(newest)))
         return self._version
 
+    @property
+    def tables(self) -> dict[str, Table]:
+        """The tables that the store holds already, and those declared since."""
+        return {**self.version.tables, **self._declared}
+
     def declare(self, *tables: Table) -> None:
-        self._tables.update({table.name: table for table in tables})
+        """Add tables, or change their declarations; the next transaction records them in the store."""
+        self._declared.update({table.name: table for table in tables})
 
     def folder(self, table: str) -> TableFolder:
-        if table not in self._tables:
+        declaration = self._declared.get(table) or self.version.tables.get(table)
+        if declaration is None:
             raise RefusedBatch(f"{table} is not a table of this store")
-        return TableFolder(self.spark, self._tables[table], f"{self.path}/{table}")
+        return TableFolder(self.spark, declaration, f"{self.path}/{table}")
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later changes do not affect the returned frame."""
@@ -115,7 +131,7 @@ class Store:
     def sql(self, text: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
         """Run Spark SQL over one version of the tables; `:name` or `?` markers are bound to `parameters`."""
         version = self.version
-        for table in self._tables.keys() & set(re.findall(r"\w+", text.lower())):
+        for table in self.tables.keys() & set(re.findall(r"\w+", text.lower())):
             self.folder(table).scan(version.files.get(table, [])).createOrReplaceTempView(table)
         return self.spark.sql(text, args=parameters)
 
@@ -125,9 +141,10 @@ class Store:
         base = self.version
         transaction = Transaction(self, base)
         yield transaction
-        files = {**{table: [] for table in self._tables}, **transaction.files}
-        if (files, transaction.progress) != (base.files, base.progress):
-            published = Version(base.number + 1, files, transaction.progress)
+        tables = {**base.tables, **self._declared}
+        files = {table: transaction.files.get(table, []) for table in tables}
+        if (tables, files, transaction.progress) != (base.tables, base.files, base.progress):
+            published = Version(base.number + 1, tables, files, transaction.progress)
             self._root.publish_text(_version_file(published.number), json.dumps(asdict(published)))
             self._version = published
 

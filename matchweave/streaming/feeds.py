@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -47,9 +47,11 @@ def load_polls(polls: DataFrame, sink: StoreSink) -> StreamingQuery:
         raw = materialize(batch.rows.dropDuplicates(["poll_id"]))
         valid = load.sift(poll_records(raw), "poll_id")
         team_ids = mappings_of(sink.store.read("id_mappings"), "team")
-        unmapped = with_canonical_ids(valid, team_ids, home="home_id", away="away_id").where("home is null or away is null")
+        with_teams = with_canonical_ids(valid, team_ids, home="home_id", away="away_id")
+        unmapped = with_teams.where("home is null or away is null")
         snapshots, match_mappings = snapshots_of(valid, team_ids, load)
-        last_listed = latest_per_key(snapshots, ODDS_SNAPSHOTS.keys, ["row_id", *LIST_ORDER]).drop(*LIST_ORDER)
+        keys = sink.store.tables[ODDS_SNAPSHOTS.name].keys
+        last_listed = latest_per_key(snapshots, keys, ["row_id", *LIST_ORDER]).drop(*LIST_ORDER)
         return [
             Merge(ODDS_SNAPSHOTS.name, last_listed, last_snapshots),
             match_mappings,
@@ -63,7 +65,9 @@ def load_polls(polls: DataFrame, sink: StoreSink) -> StreamingQuery:
 def track_match_status(pages: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep each match's state as the last fetched page gave it; an older page that arrives late replaces nothing."""
     sink.store.declare(MATCH_STATUS)
-    last_fetched = partial(latest_per_key, keys=SOURCE_KEY, order=["fetched_at", *FEED_ORDER])
+
+    def last_fetched(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return latest_per_key(rows, keys, ["fetched_at", *FEED_ORDER])
 
     def changes_of(batch: Batch) -> list[Change]:
         load = Load(sink.store, batch.run_at, "match_pages")
@@ -79,7 +83,8 @@ def resolve_arriving_teams(team_records: DataFrame, sink: StoreSink) -> Streamin
     sink.store.declare(TEAM_DECISIONS)
 
     def changes_of(batch: Batch) -> list[Change]:
-        sightings = first_sightings(batch.rows.select("record_id", *SOURCE_KEY, "name", *TEAM_RULES.context), ["record_id"])
+        records = batch.rows.select("record_id", *SOURCE_KEY, "name", *TEAM_RULES.context)
+        sightings = first_sightings(records, ["record_id"])
         undecided = sightings.join(sink.store.read(TEAM_DECISIONS.name), list(SOURCE_KEY), "left_anti")
         teams = resolve(sink.store, undecided, TEAM_RULES, ["record_id"])
         decisions = teams.decisions.select(TEAM_DECISIONS.schema.names)

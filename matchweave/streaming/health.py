@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchweave.functions.times import epoch_hour, hours_between, utc_date
 from matchweave.quality.checks import Check, null_rate, row_rule, value_range
-from matchweave.quality.runner import evaluate_checks
+from matchweave.quality.runner import evaluate_checks, recorded, run_isolated
 from matchweave.store import Append, Change, Replace, Table
 from matchweave.store.catalog import PLAUSIBLE_PRICE, QUALITY_CHECK_RESULTS
 from matchweave.streaming.prices import TIMELY_HOURS
@@ -39,12 +39,18 @@ def price_checks() -> list[Check]:
 
 
 def check_batches(prices: DataFrame, sink: StoreSink, checks: Sequence[Check] | None = None) -> StreamingQuery:
-    """Check every batch per source and day of arrival, and append the results; failures are only reported."""
+    """Check every batch per source and day of arrival, and append the results. No check can stop the stream."""
     sink.store.declare(BATCH_CHECK_RESULTS)
     checks = price_checks() if checks is None else checks
 
     def changes_of(batch: Batch) -> list[Change]:
-        results = evaluate_checks(lambda _: batch.rows, checks, batch.run_at, by=DELIVERY)
+        def evaluate(group: Sequence[Check]) -> DataFrame:
+            return materialize(evaluate_checks(lambda _: batch.rows, group, batch.run_at, by=DELIVERY))
+
+        outcomes, broken = run_isolated(sink.store.spark, checks, evaluate)
+        results = recorded(sink.store, broken, batch.run_at).rows
+        for outcome in outcomes:
+            results = outcome.unionByName(results, allowMissingColumns=True)
         stamped = results.withColumns({"batch": F.lit(batch.number).cast("bigint"), "run_at": F.lit(batch.run_at)})
         return [Append(BATCH_CHECK_RESULTS.name, stamped)]
 

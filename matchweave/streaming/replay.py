@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from matchweave.files import Folder, files_of
-from matchweave.workspace import task_count
+from matchweave.sizing import task_count
 
 BATCHES = 3
 

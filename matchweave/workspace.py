@@ -7,7 +7,6 @@ columns they need.
 
 from __future__ import annotations
 
-import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -26,9 +25,6 @@ from matchweave.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
-# Of compressed input.
-SMALLEST_TASK_BYTES = 16 * 2**10
-LARGEST_TASK_BYTES = 64 * 2**20
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -84,25 +80,6 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return written, measured["counted"]
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size figure: that of the files for a scan, and a generous guess after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that `rows` are computed from, which stays meaningful after joins."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
-    return sum(int(scan.stats().sizeInBytes()) for scan in scans)
-
-
-def task_count(rows: DataFrame, share: float = 1.0) -> int:
-    """How many tasks suit a share of the rows' input: all cores unless it is tiny, and more once it is large."""
-    size = share * input_bytes(rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return math.ceil(max(min(size / SMALLEST_TASK_BYTES, cores), size / LARGEST_TASK_BYTES, 1))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Batches of one shape, end to end; columns are matched by name and must agree."""
     return reduce(DataFrame.unionByName, frames)

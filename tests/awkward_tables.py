@@ -68,7 +68,9 @@ class Dice(random.Random):
     def time_text(self, instant=None):
         instant = instant or self.instant()
         if self.random() < 0.08:
-            return self.pick(None, "", "TBD", "2026-02-30T12:00:00Z", "2026-02-26", "2026-02-26T24:00", " 2026-02-26T12:00")
+            return self.pick(
+                None, "", "TBD", "2026-02-30T12:00:00Z", "2026-02-26", "2026-02-26T24:00", " 2026-02-26T12:00"
+            )
         elsewhere = instant.astimezone(timezone(timedelta(minutes=self.pick(330, -180))))
         texts = (f"{instant:%Y-%m-%dT%H:%M:%S}Z", f"{instant:%Y-%m-%d %H:%M}", f"{instant:%Y-%m-%dT%H:%M}Z")
         return self.pick(*texts, elsewhere.isoformat(), elsewhere.isoformat(" ", "minutes"))
@@ -87,10 +89,14 @@ class Dice(random.Random):
             fields = {
                 "id": self.pick(7, self.randrange(50), self.randrange(50)),
                 "utcDate": self.time_text(),
-                "status": self.pick("FINISHED", "FINISHED", "finished", "AWARDED", "TIMED", "PAUSED", "SUSPENDED", None),
+                "status": self.pick(
+                    "FINISHED", "FINISHED", "finished", "AWARDED", "TIMED", "PAUSED", "SUSPENDED", None
+                ),
                 "matchday": self.maybe(1),
                 "competition": self.maybe({"name": self.maybe(self.pick("North", "South", ""))}),
-                "season": self.maybe({"startDate": self.pick("2025-08-01", "2025", "20", ""), "endDate": self.maybe("2026-05")}),
+                "season": self.maybe(
+                    {"startDate": self.pick("2025-08-01", "2025", "20", ""), "endDate": self.maybe("2026-05")}
+                ),
                 "homeTeam": team(),
                 "awayTeam": team(),
                 "score": self.maybe({"fullTime": self.maybe({"home": self.pick(1, 1, 99), "away": self.maybe(0)})}),
@@ -116,11 +122,18 @@ class Dice(random.Random):
             return {"name": name, "price": self.choice(PRICES), "point": self.choice(LINES)}
 
         def market():
-            return {"key": self.pick("h2h", "totals", "spreads", "btts", "H2H", None), "outcomes": self.several(outcome)}
+            return {
+                "key": self.pick("h2h", "totals", "spreads", "btts", "H2H", None),
+                "outcomes": self.several(outcome),
+            }
 
         def book():
             updated = self.time_text(self.instant(1))
-            return {"key": self.pick("alpha", "unknown", None), "last_update": updated, "markets": self.several(market, 3)}
+            return {
+                "key": self.pick("alpha", "unknown", None),
+                "last_update": updated,
+                "markets": self.several(market, 3),
+            }
 
         kickoff = self.instant()
         return {
@@ -136,7 +149,10 @@ class Dice(random.Random):
 
     def xg_pages(self):
         def team():
-            return self.maybe({"id": self.pick(str, int)(self.team_id()), "title": self.maybe(self.pick(*CLUBS, 'Q\'s "A\\x41"'))}, 0.03)
+            return self.maybe(
+                {"id": self.pick(str, int)(self.team_id()), "title": self.maybe(self.pick(*CLUBS, 'Q\'s "A\\x41"'))},
+                0.03,
+            )
 
         def entry():
             xg = {side: self.pick(None, "n/a", "NaN", "", "-0.2", 17.5, *["1.25", 0.5, 2, "15"] * 6) for side in "ha"}
@@ -186,7 +202,12 @@ class Dice(random.Random):
             **{name: self.several(lambda: self.pick(0, 81, 99, 77, -1), 5) for name in ("weather_code", "weathercode")},
         }
         place = {"match_canonical_id": self.match_id(), "lat": 1.0, "lon": 2.0, "kickoff_utc": kickoff}
-        return {"source": self.pick("sky", "a/b=c", ""), "fetched_at": self.instant(2), **place, "hourly": self.maybe(hourly)}
+        return {
+            "source": self.pick("sky", "a/b=c", ""),
+            "fetched_at": self.instant(2),
+            **place,
+            "hourly": self.maybe(hourly),
+        }
 
     def team_context(self):
         return {"country": self.pick("Norland", "Sudland", "", None), "league": self.pick("North", "South", "", None)}
@@ -210,7 +231,12 @@ class Dice(random.Random):
 
         def valuation():
             value, currency = self.pick(None, -5.0, 0.0, 0.1, 2e6, 3e6, 1e15), self.pick(None, "EUR", "eur")
-            return {"valuation_date": self.maybe(self.day()), "market_value": value, "currency": currency, "team_source_id": team()}
+            return {
+                "valuation_date": self.maybe(self.day()),
+                "market_value": value,
+                "currency": currency,
+                "team_source_id": team(),
+            }
 
         def rating():
             value, minutes = self.pick(None, 0.0, 6.5, 7.25, 10.0, 67.0), self.pick(None, 0, 45, 90)
@@ -279,7 +305,7 @@ class Dice(random.Random):
             "source_id": str(number),
             "competition": self.pick("North", "North", "north"),
             "season": self.pick("2025/2026", "2025/2026", "unknown/unknown"),
-            "kickoff_utc": self.instant() + timedelta(days=self.pick(*[0] * 9, 32)),
+            "kickoff_utc": self.instant() + timedelta(days=self.pick(*[0] * 9, 32, -90, -90, -400)),
             "status": self.pick(*["finished"] * 6, "scheduled", "live"),
             "home_team_source_id": str(self.team_id()),
             "away_team_source_id": str(self.team_id()),
@@ -292,7 +318,10 @@ class Dice(random.Random):
     def canonical_entities(self, number):
         team = {"canonical_id": f"team_{number:03}", "display_name": self.pick(*CLUBS[:9], "FC"), **self.team_context()}
         player = {"canonical_id": f"player_{number:03}", "display_name": self.choice(PEOPLE[:5])}
-        return [{"entity_type": "team", **team}, {"entity_type": "player", **player, "date_of_birth": self.choice(BIRTHDAYS)}]
+        return [
+            {"entity_type": "team", **team},
+            {"entity_type": "player", **player, "date_of_birth": self.choice(BIRTHDAYS)},
+        ]
 
     def id_mappings(self, source):
         teams = {str(number): self.pick(number, number, number, self.randrange(9)) for number in range(1, 8)}
@@ -300,7 +329,9 @@ class Dice(random.Random):
         targets = {
             "team": teams,
             "player": {str(number): self.randrange(10) for number in range(10)},
-            "match": {str(number): self.pick(number, self.randrange(115, 130)) for number in self.sample(range(45), 30)},
+            "match": {
+                str(number): self.pick(number, self.randrange(115, 130)) for number in self.sample(range(45), 30)
+            },
         }
         return [
             {

@@ -109,7 +109,9 @@ class SlowStore:
     def _place(self, events: list[dict], max_hours: int):
         """Each event whose teams resolve, with their refs and that of its match."""
         fixtures = self._fixtures()
-        teams = self.resolve("team", ({"source": event["source"], **team} for event in events for team in event["teams"]))
+        teams = self.resolve(
+            "team", ({"source": event["source"], **team} for event in events for team in event["teams"])
+        )
         for event in events:
             pair = tuple(teams[event["source"], team["source_id"]].ref for team in event["teams"])
             if all(pair):
@@ -157,7 +159,10 @@ class SlowStore:
             {
                 "source": price["source"],
                 "match_ref": matches[price["poll_id"]],
-                **{name: price[name] for name in ("bookmaker", "market", "selection", "captured_at", "line", "price_decimal")},
+                **{
+                    name: price[name]
+                    for name in ("bookmaker", "market", "selection", "captured_at", "line", "price_decimal")
+                },
                 "is_opening": False,
                 "is_closing": price["is_closing"],
             }

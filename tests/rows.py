@@ -43,4 +43,9 @@ def mapping(entity_type, source, source_id, canonical_id):
 
 
 def entity(canonical_id, display_name, **context):
-    return {"canonical_id": canonical_id, "entity_type": canonical_id.split("_")[0], "display_name": display_name, **context}
+    return {
+        "canonical_id": canonical_id,
+        "entity_type": canonical_id.split("_")[0],
+        "display_name": display_name,
+        **context,
+    }

@@ -52,13 +52,19 @@ def stated(data_dir: str, name: str, order: str = "all") -> list[dict]:
 
 def _sort_key(row: tuple) -> tuple:
     """Floats come last, so that their noise does not decide which rows are compared with which."""
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    exact = [
+        repr(value.timestamp() if isinstance(value, datetime) else value)
+        for value in row
+        if not isinstance(value, float)
+    ]
     return exact, [f"{value + 0:+.9e}" for value in row if isinstance(value, float)]
 
 
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     return actual == expected
 
 

@@ -56,8 +56,23 @@ def test_name_similarity_ignores_word_order_and_allows_no_substitutions(spark):
 
 
 def test_only_real_iso_instants_are_read(spark):
-    readable = ["2026-01-10T15:00", "2026-01-10 15:00:00", "2026-01-10T15:00Z", "2026-01-10T20:30+05:30", "2026-01-10T12:00:00-03:00"]
-    unreadable = [None, "", "TBD", "2026-02-30T15:00", "2026-01-10", "2026-01-10T24:00", "2026-01-10T15:00\n", "2026-1-10T15:00"]
+    readable = [
+        "2026-01-10T15:00",
+        "2026-01-10 15:00:00",
+        "2026-01-10T15:00Z",
+        "2026-01-10T20:30+05:30",
+        "2026-01-10T12:00:00-03:00",
+    ]
+    unreadable = [
+        None,
+        "",
+        "TBD",
+        "2026-02-30T15:00",
+        "2026-01-10",
+        "2026-01-10T24:00",
+        "2026-01-10T15:00\n",
+        "2026-1-10T15:00",
+    ]
     expected = {**dict.fromkeys(readable, utc("2026-01-10 15:00")), **dict.fromkeys(unreadable)}
     assert results(spark, times.parse_instant, "text string", expected) == expected
 
@@ -93,7 +108,13 @@ def test_json_must_be_exactly_one_complete_value(spark):
 
 
 def test_hex_escapes_are_decoded_once(spark):
-    expected = {r"\x5B\x22a\x22\x5d": '["a"]', r"\xE9 é 星": "é é 星", r"\x5Cx41": r"\x41", '\\xZZ \\n "\t': '\\xZZ \\n "\t', None: None}
+    expected = {
+        r"\x5B\x22a\x22\x5d": '["a"]',
+        r"\xE9 é 星": "é é 星",
+        r"\x5Cx41": r"\x41",
+        '\\xZZ \\n "\t': '\\xZZ \\n "\t',
+        None: None,
+    }
     assert results(spark, markup.decode_hex_escapes, "text string", expected) == expected
 
 
@@ -117,5 +138,9 @@ def test_minted_ids_keep_look_alike_origins_apart(spark):
 def test_rules_are_reported_in_their_order(spark):
     rules = {"odd": "n % 2 = 1", "large": "n > 2"}
     cases = [2, 3, 4, None]
-    assert list(results(spark, lambda _: codes.broken_rules(rules), "n int", cases).values()) == [[], ["odd", "large"], ["large"], []]
-    assert list(results(spark, lambda _: codes.first_broken_rule(rules), "n int", cases).values()) == [None, "odd", "large", None]
+    assert list(
+        results(spark, lambda _: codes.broken_rules(rules), "n int", cases).values()
+    ) == [[], ["odd", "large"], ["large"], []]
+    assert list(
+        results(spark, lambda _: codes.first_broken_rule(rules), "n int", cases).values()
+    ) == [None, "odd", "large", None]

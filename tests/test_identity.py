@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from matchweave.identity import curation
 from matchweave.identity.resolver import resolve
 from matchweave.identity.scoring import TEAM_RULES
 from matchweave.plans import identities
@@ -41,7 +42,9 @@ def test_each_kind_of_decision_leaves_its_own_traces_once(spark, tmp_path, store
     assert confidences == [("0", None), ("1", 1.0), ("2", 1.05), ("4", 1.0), ("5", 1.05)]
     described = tuples(store.read("canonical_teams"), "canonical_id", "display_name", "normalized_name", "league")
     assert (minted, "Man Utd", "man utd", "Premier League") in described
-    queued = tuples(store.read("entity_review_queue"), "candidate_name", "candidate_display_name", "status", "created_at")
+    queued = tuples(
+        store.read("entity_review_queue"), "candidate_name", "candidate_display_name", "status", "created_at"
+    )
     assert queued == [("Man United", "Manchester United FC", "pending", RUN_AT)]
 
     before = store.version
@@ -52,15 +55,23 @@ def test_each_kind_of_decision_leaves_its_own_traces_once(spark, tmp_path, store
 
 def test_a_long_chain_of_look_alikes_alternates_between_new_and_queued(spark, store):
     text = "".join(chr(ord("一") + number) for number in range(140))
-    chain = frame(spark, "n int, source string, source_id string, name string", [(n, "a", str(n), text[2 * n :][:10]) for n in range(60)])
+    chain = frame(
+        spark,
+        "n int, source string, source_id string, name string",
+        [(n, "a", str(n), text[2 * n :][:10]) for n in range(60)],
+    )
     decisions = resolve(store, chain, TEAM_RULES, ["n"]).decisions
     assert [status for _, status in sorted(tuples(decisions, "n", "status"))] == ["new", "queued_for_review"] * 30
 
 
 def test_thousands_of_copies_of_a_name_mint_one_team(spark, store, without_broadcast):
-    copies = spark.range(3_000).selectExpr("id", "'a' source", "string(id) source_id", "'United' name", "string(id % 500) league")
+    copies = spark.range(3_000).selectExpr(
+        "id", "'a' source", "string(id) source_id", "'United' name", "string(id % 500) league"
+    )
     decisions = resolve(store, copies, TEAM_RULES, ["id"]).decisions
-    assert tuples(decisions.groupBy("status", "canonical_id").count(), "status", "count") == [("fuzzy_auto", 2_999), ("new", 1)]
+    assert tuples(
+        decisions.groupBy("status", "canonical_id").count(), "status", "count"
+    ) == [("fuzzy_auto", 2_999), ("new", 1)]
 
 
 def test_squads_confirm_a_short_name_and_question_a_namesake(spark, tmp_path):
@@ -99,6 +110,27 @@ def test_rejections_mint_bare_entities_and_decisions_can_be_applied_again(spark,
     assert store.version == before
 
 
+def test_a_curator_can_work_by_hand(spark, store):
+    names = ["Newcastle United", "Newcastle Unit", "Newcastle Utd", "Newcastle Uni", "The Magpies"]
+    sightings = frame(
+        spark,
+        "n int, source string, source_id string, name string",
+        [(n, "a", name, name) for n, name in enumerate(names)],
+    )
+    curation.add_override(store, "team", "a", "The Magpies", "team_chosen")
+    store.commit(*resolve(store, sightings, TEAM_RULES, ["n"]).changes(RUN_AT))
+    waiting = dict(tuples(curation.pending_reviews(store.read("entity_review_queue")), "source_id", "review_id"))
+
+    approved = curation.decide_review(store, waiting["Newcastle Utd"], True, RUN_AT)
+    assert curation.decide_review(store, waiting["Newcastle Utd"], False, RUN_AT) is None
+    assert curation.decide_review(store, waiting["Newcastle Uni"], False, RUN_AT, create_new=False) is None
+    mapped = dict(tuples(store.read("id_mappings"), "source_id", "canonical_id"))
+    assert mapped == {**dict.fromkeys(names[:3], approved), "The Magpies": "team_chosen"}
+
+    store.commit(*resolve(store, sightings, TEAM_RULES, ["n"]).changes(RUN_AT))
+    assert tuples(store.read("entity_review_queue"), "status") == [("approved",), ("rejected",)]
+
+
 def test_matches_are_minted_once(spark, awkward_dir, store):
     first, second = (identities.resolve_matches(spark, awkward_dir, store.path) for _ in range(2))
     assert {status for (status,) in tuples(first, "status")} == {"exact", "new"}
@@ -126,8 +158,13 @@ def test_merging_teams_unites_their_fixtures_and_moves_all_facts(spark, tmp_path
     }
     data_dir, store = write_tables(tmp_path / "data", tables), Store(spark, str(tmp_path / "store"))
     report = {name: counts for name, *counts in tuples(identities.rewrite_merged_ids(spark, data_dir, store.path))}
-    assert (report["canonical_teams"], report["odds_snapshots"], report["matches"]) == ([3, 1, 1, 2], [3, 2, 1, 2], [2, 1, 0, 2])
-    assert tuples(store.read("canonical_teams"), "canonical_id", "display_name") == [("team_a", "Zobrak"), ("team_c", "Plovny")]
+    assert (report["canonical_teams"], report["odds_snapshots"], report["matches"]) == (
+        [3, 1, 1, 2], [3, 2, 1, 2], [2, 1, 0, 2]
+    )
+    assert tuples(store.read("canonical_teams"), "canonical_id", "display_name") == [
+        ("team_a", "Zobrak"),
+        ("team_c", "Plovny"),
+    ]
     assert tuples(store.read("odds_snapshots"), "match_canonical_id", "row_id") == [("match_1", 1), ("match_1", 3)]
     assert tuples(store.read("weather_records"), "match_canonical_id") == [("match_1",)]
     assert tuples(store.read("manual_overrides"), "canonical_id") == [("team_a",)]

@@ -32,11 +32,19 @@ def candidates(data_dir, entity_type):
             for rank, (score, entity) in enumerate(sorted(scored, key=lambda option: -option[0]), start=1):
                 if score >= THRESHOLDS[entity_type][1]:
                     ratio = brute_force.name_ratio(record["name"], entity["name"])
-                    yield {**key, "canonical_id": entity["canonical_id"], "ratio": ratio, "score": score, "candidate_rank": rank}
+                    yield {
+                        **key,
+                        "canonical_id": entity["canonical_id"],
+                        "ratio": ratio,
+                        "score": score,
+                        "candidate_rank": rank,
+                    }
 
 
 def test_normalize_names(spark, data_dir):
-    names = "select name from team_records union select name from player_records union select display_name from canonical_entities"
+    names = """
+        select name from team_records union select name from player_records
+        union select display_name from canonical_entities"""
     rows = ask(data_dir, f"from ({names}) where name is not null")
     expected = [{**row, "normalized_name": brute_force.normalized(row["name"])} for row in rows]
     assert_same_rows(identities.normalize_names(spark, data_dir), expected)
@@ -59,7 +67,9 @@ def test_automatic_candidates_are_all_found(spark, data_dir):
     assert_same_rows(identities.approx_name_candidates(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("entity_type", "job"), [("team", identities.resolve_teams), ("player", identities.resolve_players)])
+@pytest.mark.parametrize(
+    ("entity_type", "job"), [("team", identities.resolve_teams), ("player", identities.resolve_players)]
+)
 def test_resolution(spark, data_dir, entity_type, job):
     decisions = SlowStore(data_dir).resolve(entity_type, first_records(data_dir, entity_type))
     assert_resolved(job(spark, data_dir), entity_type, decisions)
@@ -79,9 +89,13 @@ def test_resolution_by_squad(spark, data_dir):
     squads = {}
     for record in map(with_squad, ask(data_dir, "select source, source_id, team_source_id from player_records")):
         if record["squad"]:
-            squads.setdefault(slow.mappings.get(("player", record["source"], record["source_id"])), set()).add(record["squad"])
+            squads.setdefault(
+                slow.mappings.get(("player", record["source"], record["source_id"])), set()
+            ).add(record["squad"])
     slow.entities["player"] = [
-        {**player, "squad": squad} for player in slow.entities["player"] for squad in squads.get(player["canonical_id"], [None])
+        {**player, "squad": squad} for player in slow.entities["player"] for squad in squads.get(
+            player["canonical_id"], [None]
+        )
     ]
     decisions = slow.resolve("player", map(with_squad, first_records(data_dir, "player")))
     assert_resolved(identities.resolve_players_by_squad(spark, data_dir), "player", decisions)
@@ -91,9 +105,16 @@ def test_clusters(spark, data_dir):
     expected = []
     for entity_type, (accept, _) in THRESHOLDS.items():
         pairs = itertools.combinations(stored_entities(data_dir, entity_type), 2)
-        edges = [(a["canonical_id"], b["canonical_id"]) for a, b in pairs if brute_force.score(entity_type, a, b) >= accept]
+        edges = [
+            (a["canonical_id"], b["canonical_id"]) for a, b in pairs if brute_force.score(entity_type, a, b) >= accept
+        ]
         expected += [
-            {"canonical_id": member, "entity_type": entity_type, "cluster_id": min(cluster), "cluster_size": len(cluster)}
+            {
+                "canonical_id": member,
+                "entity_type": entity_type,
+                "cluster_id": min(cluster),
+                "cluster_size": len(cluster),
+            }
             for cluster in brute_force.components(edges)
             for member in cluster
         ]
@@ -116,13 +137,18 @@ def test_each_load_builds_on_the_earlier_ones(spark, data_dir):
     slow = SlowStore(data_dir)
     slow.load_matches()
     xg, odds = slow.xg_writes(), slow.odds_writes()
-    reasons = [record["reason"] for record in stated(data_dir, "match_records")]
-    (counts,) = stated(data_dir, "raw_record_counts")
+    records = stated(data_dir, "validated_records")
+
+    def count(feed, *but_not):
+        return sum(record["feed"] == feed and record["reason"] not in but_not for record in records)
+
+    delivered_matches = count("match_pages", "unreadable_page", "missing_id", "missing_date")
+    usable_payloads = count("weather_payloads", "no_readable_hour")
     outcomes = [
-        ("matches", sum(map(reasons.count, (None, "bad_date", "missing_team"))), reasons.count(None), len(slow.matches)),
-        ("xg", counts["results"], len(xg), len(upserted(xg, 3))),
-        ("odds", counts["polls"], len(odds), len(upserted(odds, 6))),
-        ("weather", counts["payloads"], counts["usable_payloads"], len(stated(data_dir, "ingest_weather"))),
+        ("matches", delivered_matches, len(stated(data_dir, "parse_match_pages")), len(slow.matches)),
+        ("xg", count("xg_pages", "unreadable_page"), len(xg), len(upserted(xg, 3))),
+        ("odds", count("odds_polls"), len(odds), len(upserted(odds, 6))),
+        ("weather", count("weather_payloads"), usable_payloads, len(stated(data_dir, "ingest_weather"))),
     ]
     columns = ("job", "records_fetched", "records_stored", "table_rows", "errors")
     assert_same_rows(loads.ingest_all_sources(spark, data_dir), [dict(zip(columns, (*row, []))) for row in outcomes])
@@ -137,17 +163,27 @@ def test_default_checks(spark, data_dir):
         "weather_records": stated(data_dir, "ingest_weather"),
     }
     teams = {(team["source"], team["source_id"]) for team in tables["teams"]}
-    bounds = {"home_score": (0, 20), "away_score": (0, 20), "price_decimal": (1.01, 1000), "xg": (0, 15), "temp_c": (-50, 60)}
+    bounds = {
+        "home_score": (0, 20),
+        "away_score": (0, 20),
+        "price_decimal": (1.01, 1000),
+        "xg": (0, 15),
+        "temp_c": (-50, 60),
+    }
 
     def failures(rows, kind, column):
         if kind == "null_rate":
             return [row[column] is None for row in rows]
         if kind == "range":
-            return [not bounds[column][0] <= row[column] <= bounds[column][1] for row in rows if row[column] is not None]
+            return [
+                not bounds[column][0] <= row[column] <= bounds[column][1] for row in rows if row[column] is not None
+            ]
         return [kind == "referential_integrity" and (row["source"], row[column]) not in teams for row in rows]
 
     results = dicts(checks.quality_suite(spark, data_dir))
     assert len({(result["table_name"], result["check_name"]) for result in results}) == len(results) == 12
     for result in results:
         failed = failures(tables[result["table_name"]], *result["check_name"].split(":"))
-        assert (result["passed"], result["rows_checked"], result["rows_failed"]) == (not any(failed), len(failed), sum(failed))
+        assert (result["passed"], result["rows_checked"], result["rows_failed"]) == (
+            not any(failed), len(failed), sum(failed)
+        )

@@ -9,10 +9,12 @@ from matchweave.functions.codes import first_broken_rule
 from matchweave.plans import feeds, loads, prices
 from matchweave.plans.inputs import Inputs
 from matchweave.sources import odds_log
+from matchweave.sources.inputs import read_raw
 from matchweave.sources.landing import LandingZone
 from matchweave.sources.matches import MatchFilter, load_pages_strictly
 from matchweave.sources.odds import OddsFeed
 from matchweave.sources.runner import LoadFailed, Source, load_source, load_sources
+from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
 from matchweave.store import RefusedBatch, Upsert
 from tests.rows import RUN_AT, price
@@ -70,7 +72,12 @@ def test_a_failing_source_names_its_stage_and_does_not_stop_the_others(spark, st
         scouts(spark, (1, "a", "Wufo", "Zobrak")),
     ]
     reports = load_sources(sources, store, RUN_AT, "monday")
-    assert [[error.partition(":")[0] for error in report.errors] for report in reports] == [["fetch"], ["transform"], ["store"], []]
+    assert [[error.partition(":")[0] for error in report.errors] for report in reports] == [
+        ["fetch"],
+        ["transform"],
+        ["store"],
+        [],
+    ]
     assert tuples(store.read("players"), "name") == [("Wufo",)]
     assert store.read("ingest_runs").count() == 4
     with pytest.raises(LoadFailed, match="fetch"):
@@ -83,7 +90,9 @@ def test_a_restart_loads_only_what_is_left(spark, store):
         load_sources([first, scouts(spark, transform=failing(KeyboardInterrupt()))], store, RUN_AT, "monday")
     first.transform = failing(AssertionError("loaded twice"))
     reports = load_sources([first, second], store, RUN_AT, "monday")
-    assert [(report.source, report.records_stored, report.errors) for report in reports] == [("first", 1, []), ("scouts", 1, [])]
+    assert [
+        (report.source, report.records_stored, report.errors) for report in reports
+    ] == [("first", 1, []), ("scouts", 1, [])]
     assert store.read("ingest_runs").count() == 2
 
 
@@ -92,8 +101,13 @@ def test_loading_all_feeds_again_changes_nothing(spark, awkward_dir, store):
     written = store.version
     assert store.read("quality_check_results").count() == 12
     assert {feed for (feed,) in tuples(store.read("quarantine"), "feed")} == set(feeds.FEEDS)
-    known = store.sql("select canonical_id from id_mappings union select canonical_id from matches").toDF("match_canonical_id")
-    assert all(store.read(table).join(known, known.columns, "left_anti").isEmpty() for table in ("xg_records", "odds_snapshots"))
+    known = store.sql(
+        "select canonical_id from id_mappings union select canonical_id from matches"
+    ).toDF("match_canonical_id")
+    assert all(
+        store.read(table).join(known, known.columns, "left_anti").isEmpty()
+        for table in ("xg_records", "odds_snapshots")
+    )
     assert_same_rows(loads.ingest_all_sources(spark, awkward_dir, store.path), first)
     assert store.version == written
 
@@ -101,8 +115,12 @@ def test_loading_all_feeds_again_changes_nothing(spark, awkward_dir, store):
 def test_weekly_loads_go_on_where_they_stopped(spark, awkward_dir, store):
     assert loads.resume_match_loads(spark, awkward_dir, store.path, stop_after=1).count() == 1
     for _ in range(2):
-        assert_same_rows(loads.resume_match_loads(spark, awkward_dir, store.path), stated(awkward_dir, "resume_match_loads"))
-    assert store.sql("select * from matches anti join id_mappings using (canonical_id) where length(canonical_id) > 32").isEmpty()
+        assert_same_rows(
+            loads.resume_match_loads(spark, awkward_dir, store.path), stated(awkward_dir, "resume_match_loads")
+        )
+    assert store.sql(
+        "select * from matches anti join id_mappings using (canonical_id) where length(canonical_id) > 32"
+    ).isEmpty()
 
 
 def test_a_failed_page_leaves_only_its_error(spark, store):
@@ -110,8 +128,13 @@ def test_a_failed_page_leaves_only_its_error(spark, store):
     sound = '{"id": %d, "utcDate": "2026-03-01T15:00Z", "homeTeam": {"id": 1}, "awayTeam": {"id": 2}}'
     bodies = [sound % 1, sound % 2 + ', {"id": 3, "utcDate": "2026-03-01T15:00Z"}']
     rows = [(number, "feed", RUN_AT, "N", f'{{"matches": [{body}]}}') for number, body in enumerate(bodies)]
-    pages = frame(spark, "page_id long, source string, fetched_at timestamp, competition_code string, body string", rows)
-    assert tuples(load_pages_strictly(store, pages, RUN_AT), "page_id", "error") == [(0, None), (1, "record 1: missing_team")]
+    pages = frame(
+        spark, "page_id long, source string, fetched_at timestamp, competition_code string, body string", rows
+    )
+    assert tuples(load_pages_strictly(store, pages, RUN_AT), "page_id", "error") == [
+        (0, None),
+        (1, "record 1: missing_team"),
+    ]
     assert tuples(store.read("matches"), "source_id") == tuples(store.read("id_mappings"), "source_id") == [("1",)]
 
 
@@ -119,7 +142,10 @@ def test_feeds_can_be_sliced(spark, awkward_dir):
     valid = [record for record in stated(awkward_dir, "match_records") if not record["reason"]]
     slices = [
         (MatchFilter(), valid),
-        (MatchFilter(competitions=["N"], matchday=1), [r for r in valid if (r["competition_code"], r["matchday"]) == ("N", 1)]),
+        (
+            MatchFilter(competitions=["N"], matchday=1),
+            [r for r in valid if (r["competition_code"], r["matchday"]) == ("N", 1)],
+        ),
     ]
     for only, expected in slices:
         found = tuples(feeds.filter_match_feed(spark, awkward_dir, only), "source", "source_id")
@@ -137,21 +163,37 @@ def test_the_player_feed_writes_its_lists_and_traces_what_it_sets_aside(spark, a
         assert_same_rows(store.read(table).drop("ingested_at"), stated(awkward_dir, f"load_{table}"))
     raw = {record["record_id"]: record for record in ask(awkward_dir, "from player_records")}
     unrated = tuples(store.read("quarantine").where("reason = 'missing_rating'"), "raw_id", "path")
-    assert unrated and all(raw[record]["ratings"][int(path.removeprefix("ratings."))]["rating"] is None for record, path in unrated)
+    assert unrated and all(
+        raw[record]["ratings"][int(path.removeprefix("ratings."))]["rating"] is None for record, path in unrated
+    )
+
+
+def test_feeds_can_be_landed_as_json_lines(spark, awkward_dir, store, tmp_path):
+    Inputs(spark, awkward_dir).read("weather_payloads").write.json(str(tmp_path / "landed"))
+    load_source(WeatherFeed(read_raw(spark, "weather_payloads", str(tmp_path / "landed"), "json")), store, RUN_AT)
+    assert_same_rows(store.read("weather_records").drop("ingested_at"), stated(awkward_dir, "ingest_weather"))
 
 
 def test_landed_feeds_read_back_unchanged(spark, awkward_dir, tmp_path):
     data, zone = Inputs(spark, awkward_dir), LandingZone(spark, str(tmp_path))
     zone.land({feed: data.read(feed) for feed in feeds.FEEDS})
     for feed in feeds.FEEDS:
-        assert repr(tuples(zone.read(feed).drop("fetch_day"))) == repr(tuples(data.read(feed).dropDuplicates(data.read(feed).columns[:1])))
+        assert repr(tuples(zone.read(feed).drop("fetch_day"))) == repr(
+            tuples(data.read(feed).dropDuplicates(data.read(feed).columns[:1]))
+        )
 
 
 def test_landing_a_day_again_replaces_that_day_only(spark, tmp_path):
     zone = LandingZone(spark, str(tmp_path))
     columns = "page_id long, source string, fetched_at timestamp, competition_code string, body string"
     for pages in ([(1, "a", "2026-03-01"), (2, "a", "2026-03-02"), (3, "b", "2026-03-02")], [(4, "a", "2026-03-02")]):
-        zone.land({"match_pages": frame(spark, columns, [(number, source, utc(day), "N", None) for number, source, day in pages])})
+        zone.land(
+            {
+                "match_pages": frame(
+                    spark, columns, [(number, source, utc(day), "N", None) for number, source, day in pages]
+                )
+            }
+        )
     assert tuples(zone.read("match_pages"), "page_id") == [(1,), (3,), (4,)]
     assert tuples(zone.read("match_pages").where(F.col("fetch_day") == date(2026, 3, 1)), "page_id") == [(1,)]
 

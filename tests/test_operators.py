@@ -21,7 +21,10 @@ from tests.support import frame, tuples, utc
 
 def test_picking_takes_whole_rows_nulls_included(spark):
     rows = frame(spark, "key string, turn int, value string", [("a", 1, "old"), ("a", 2, None), (None, 3, "x")])
-    assert set(tuples(latest_per_key(rows, ["key"], ["turn"], rows=F.count("*")))) == {("a", 2, None, 2), (None, 3, "x", 1)}
+    assert set(tuples(latest_per_key(rows, ["key"], ["turn"], rows=F.count("*")))) == {
+        ("a", 2, None, 2),
+        (None, 3, "x", 1),
+    }
     assert set(tuples(earliest_per_key(rows, ["key"], ["turn"]))) == {("a", 1, "old"), (None, 3, "x")}
 
 
@@ -56,7 +59,12 @@ def test_spans_meet_exactly_the_moments_they_cover(spark):
     dice = random.Random(2)
     moments = [(dice.choice("ab"), dice.randrange(-40, 40)) for _ in range(60)] + [("a", 10**15)]
     spans = [(dice.choice("abc"), start, dice.choice([None, start, start + 1, start + 25])) for start in range(-45, 45)]
-    found = spans_at(frame(spark, "key string, at long", moments), frame(spark, "key string, start long, end long", spans), ["key"], 10)
+    found = spans_at(
+        frame(spark, "key string, at long", moments),
+        frame(spark, "key string, start long, end long", spans),
+        ["key"],
+        10,
+    )
     expected = [
         (start, at)
         for (key, start, end), (other, at) in itertools.product(spans, set(moments))
@@ -75,11 +83,17 @@ def test_nearest_target_is_found_on_either_side_and_across_periods(spark):
     targets = [(dice.choice(["a", "b", None]), instant(), f"t{number}") for number in range(200)]
     expected = set()
     for key, at in moments:
-        marks = ((abs(other - at), name, abs(other.timestamp() // 3600 - at.timestamp() // 3600)) for k, other, name in targets if k == key)
+        marks = (
+            (abs(other - at), name, abs(other.timestamp() // 3600 - at.timestamp() // 3600))
+            for k, other, name in targets
+            if k == key
+        )
         if key and (near := [option for option in marks if option[2] <= 12]):
             expected.add((key, at, *min(near)[1:]))
     found = nearest_within(
-        frame(spark, "key string, at timestamp", moments), frame(spark, "key string, at timestamp, target string", targets), ["key"], 12
+        frame(spark, "key string, at timestamp", moments), frame(
+            spark, "key string, at timestamp, target string", targets
+        ), ["key"], 12
     )
     assert sorted(tuples(found)) == sorted(expected)
 
@@ -104,7 +118,9 @@ def test_first_come_equals_taking_turns(spark, conflicts_per_task):
     for turn in holds:
         if wants[turn].isdisjoint(item for _, item in expected):
             expected += [(turn, item) for item in holds[turn]]
-    frames = (frame(spark, "turn int, item string", [(t, item) for t in side for item in side[t]]) for side in (wants, holds))
+    frames = (
+        frame(spark, "turn int, item string", [(t, item) for t in side for item in side[t]]) for side in (wants, holds)
+    )
     assert sorted(tuples(first_come_winners(*frames, conflicts_per_task), "turn", "item")) == sorted(expected)
 
 
@@ -119,11 +135,17 @@ def test_similarity_join_misses_no_pair_at_any_threshold(spark, texts_per_tile):
             text = text[:at] + dice.choice([dice.choice(letters) + text[at:], text[at + 1 :]])
         return text
 
-    stems = ["".join(dice.choices(letters, k=length)) for length in (0, 1, 2, 3, 5, 8, 9, 12, 17, 24, 40, 70)] + ["a" * 30]
+    stems = [
+        "".join(dice.choices(letters, k=length)) for length in (0, 1, 2, 3, 5, 8, 9, 12, 17, 24, 40, 70)
+    ] + ["a" * 30]
     probes, offers = ({mutated(stem) for stem in stems for _ in range(9)} for _ in range(2))
     thresholds = (40, 66, 70, 72, 75, 80, 82, 90, 94, 100)
     frames = (
-        frame(spark, "block string, text string, min_ratio int, member int", [(str(t), text, t, 0) for t in thresholds for text in side])
+        frame(
+            spark,
+            "block string, text string, min_ratio int, member int",
+            [(str(t), text, t, 0) for t in thresholds for text in side],
+        )
         for side in (probes, offers)
     )
     expected = [

@@ -10,12 +10,18 @@ from tests.support import ask, frame, tuples, utc
 
 
 def verdicts(rows, *to_run):
-    results = tuples(evaluate_checks(lambda _: rows, to_run, RUN_AT), "check_name", "passed", "rows_checked", "rows_failed")
+    results = tuples(
+        evaluate_checks(lambda _: rows, to_run, RUN_AT), "check_name", "passed", "rows_checked", "rows_failed"
+    )
     return {name: tuple(result) for name, *result in results}
 
 
 def test_an_empty_table_passes_everything_but_freshness_and_size(store):
-    results = run_checks(store, RUN_AT, [*checks.default_checks(), checks.freshness("teams", "ingested_at", 1), checks.row_count("teams", 3)])
+    results = run_checks(
+        store,
+        RUN_AT,
+        [*checks.default_checks(), checks.freshness("teams", "ingested_at", 1), checks.row_count("teams", 3)],
+    )
     failed = {(result.check_name, result.rows_failed) for result in results if not result.passed}
     assert failed == {("freshness:ingested_at", 0), ("row_count", 3)}
     summary = summarize(results).splitlines()
@@ -62,8 +68,13 @@ def test_broken_checks_fail_alone_and_results_accumulate(spark, store):
         checks.row_count("stadiums", 1),
     ]
     results = run_checks(store, RUN_AT, to_run, persist=False)
-    assert [(result.passed, result.rows_checked) for result in results] == [(True, 1), (False, 0), (False, 0), (False, 0)]
-    assert all(word in result.details for word, result in zip(["colour", "Zobrak", "stadiums"], results[1:]))
+    assert [(result.passed, result.rows_checked) for result in results] == [
+        (False, 0),
+        (False, 0),
+        (False, 0),
+        (True, 1),
+    ]
+    assert all(word in result.details for word, result in zip(["stadiums", "Zobrak", "colour"], results))
     assert store.is_empty("quality_check_results")
     for day in ("2026-04-01", "2026-04-02"):
         run_checks(store, utc(day), to_run[:1])
@@ -82,7 +93,9 @@ def test_house_rules(spark, data_dir):
     for name, query in rules.items():
         failed = [value for row in ask(data_dir, query) for value in row.values()]
         expected.add((name, not any(failed), len(failed), sum(failed)))
-    assert set(tuples(jobs.custom_checks(spark, data_dir), "check_name", "passed", "rows_checked", "rows_failed")) == expected
+    assert set(
+        tuples(jobs.custom_checks(spark, data_dir), "check_name", "passed", "rows_checked", "rows_failed")
+    ) == expected
 
 
 def test_a_backfill_adds_only_the_months_that_the_history_lacks(spark, awkward_dir, store):

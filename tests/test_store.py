@@ -3,7 +3,14 @@
 import pytest
 
 from matchweave.store import Append, Insert, Merge, RefusedBatch, Store, Table, Upsert, changes
-from matchweave.store.catalog import CORE_TABLES, ID_MAPPINGS, INJURY_REPORTS, MATCHES, ODDS_SNAPSHOTS
+from matchweave.store.catalog import (
+    CORE_TABLES,
+    ID_MAPPINGS,
+    INJURY_REPORTS,
+    MATCHES,
+    ODDS_SNAPSHOTS,
+    ODDS_SNAPSHOTS_BY_LINE,
+)
 from matchweave.streaming.prices import last_snapshots
 from tests.rows import mapping, match, price
 from tests.support import dicts, frame, tuples, utc
@@ -36,7 +43,10 @@ def test_an_upsert_replaces_whole_rows_and_counts_the_batch(spark, store):
     batch = frame(spark, f"{TEAM}, turn int", [("a", "1", "Last", None, 2), ("a", "1", "First", "Sudland", 1)])
     assert store.write("teams", batch, order=["turn"]) == 2
     reopened = Store(spark, store.path)
-    assert tuples(reopened.read("teams"), "source", "name", "country") == [("a", "Last", None), ("b", "Other", "Norland")]
+    assert tuples(reopened.read("teams"), "source", "name", "country") == [
+        ("a", "Last", None),
+        ("b", "Other", "Norland"),
+    ]
 
 
 def test_left_out_columns_get_their_defaults(spark, store):
@@ -83,12 +93,19 @@ def test_a_batch_of_the_wrong_shape_is_refused(spark, store, table, columns, com
         (ODDS_SNAPSHOTS, price(market="corners"), "bad_market"),
         (ODDS_SNAPSHOTS, price(price_decimal=1.0), "low_price"),
         (ID_MAPPINGS, mapping("coach", "a", "1", "coach_1"), "bad_entity_type"),
-        (INJURY_REPORTS, {"source": "a", "player_canonical_id": "p", "reported_at": utc("2026-01-01"), "status": "ill"}, "bad_status"),
+        (
+            INJURY_REPORTS,
+            {"source": "a", "player_canonical_id": "p", "reported_at": utc("2026-01-01"), "status": "ill"},
+            "bad_status",
+        ),
     ],
 )
 def test_a_row_that_breaks_a_rule_stops_its_whole_transaction(spark, store, table, row, rule):
     with pytest.raises(RefusedBatch, match=rule):
-        store.commit(Upsert("teams", teams(spark, ("a", "1", "Fine", None))), Upsert(table.name, frame(spark, table.columns, [row])))
+        store.commit(
+            Upsert("teams", teams(spark, ("a", "1", "Fine", None))),
+            Upsert(table.name, frame(spark, table.columns, [row])),
+        )
     assert Store(spark, store.path).is_empty("teams")
 
 
@@ -118,7 +135,9 @@ def test_a_writer_that_was_overtaken_fails(spark, store):
 
 def test_inserts_never_change_a_row(spark, store):
     store.write("teams", teams(spark, ("a", "1", "Stored", None)))
-    first, second = teams(spark, ("a", "1", "First", None), ("a", "2", "First", None)), teams(spark, ("a", "2", "Second", None))
+    first, second = teams(spark, ("a", "1", "First", None), ("a", "2", "First", None)), teams(
+        spark, ("a", "2", "Second", None)
+    )
     assert store.commit(Insert("teams", first), Insert("teams", second)) == {"teams": 1}
     assert tuples(store.read("teams"), "source_id", "name") == [("1", "Stored"), ("2", "First")]
 
@@ -128,7 +147,9 @@ def test_only_files_with_a_key_of_the_batch_are_rewritten(spark, tmp_path, as_if
     january, february = utc("2026-01-01 12:00:00.5"), utc("2026-02-01 12:00:00.5")
     store.write("odds_snapshots", snapshots(spark, price(captured_at=january)))
     january_files = store.version.files["odds_snapshots"]
-    store.write("odds_snapshots", snapshots(spark, price(captured_at=february), price(captured_at=february, selection="away")))
+    store.write(
+        "odds_snapshots", snapshots(spark, price(captured_at=february), price(captured_at=february, selection="away"))
+    )
     before = store.version.files["odds_snapshots"]
     store.write("odds_snapshots", snapshots(spark, price(captured_at=february, price_decimal=9.0)))
     assert set(before) & set(store.version.files["odds_snapshots"]) == set(january_files)
@@ -153,6 +174,14 @@ def test_null_is_a_key_value_of_its_own(spark, store, as_if_large):
     assert tuples(store.read("lines"), "note") == [("new",), ("new",)]
 
 
+def test_a_store_remembers_its_declarations(spark, store):
+    store.declare(ODDS_SNAPSHOTS_BY_LINE, Table("notes", "note string"))
+    store.write("notes", frame(spark, "note string", [("kept",)]))
+    reopened = Store(spark, store.path)
+    reopened.write("odds_snapshots", snapshots(spark, price(line=2.5), price(line=3.5)))
+    assert tuples(reopened.sql("select note, (select count(*) from odds_snapshots) from notes")) == [("kept", 2)]
+
+
 def test_sql_binds_its_parameters(spark, store):
     # The hostile-looking name is made up for the test.
     name = "x' or '1'='1"
