@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.functions.ids import minted_label, was_minted
+from matchweave.functions.times import SECONDS_PER_HOUR
 from matchweave.identity.mappings import (
     mappings_of,
     minted_match_mappings,
@@ -20,7 +21,7 @@ from matchweave.operators.lookup import lookup
 from matchweave.operators.nearest import nearest_within
 from matchweave.store import Insert, Store
 from matchweave.store.catalog import SOURCE_KEY
-from matchweave.workspace import materialize
+from matchweave.workspace import materialize, materialize_measuring
 
 TEAM_PAIR = ("home_team_id", "away_team_id")
 # A source's statement that two of its teams, `home_id` and `away_id`, meet in its match `source_id`.
@@ -37,10 +38,18 @@ def _fixtures(matches: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest(paired_events: DataFrame, fixtures: DataFrame, max_hours: int) -> DataFrame:
-    nearest = nearest_within(paired_events.withColumnRenamed("starts_at", "at"), fixtures, TEAM_PAIR, max_hours)
+def _with_nearest(paired_events: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int) -> DataFrame:
+    """Link events that have their team pair. Only the matches of the events' own weeks are read."""
+    events, seconds = materialize_measuring(
+        paired_events, first="zeroifnull(unix_seconds(min(starts_at)))", last="zeroifnull(unix_seconds(max(starts_at)))"
+    )
+    reach = (max_hours + 1) * SECONDS_PER_HOUR
+    bounds = (F.timestamp_seconds(F.lit(second)) for second in (seconds["first"] - reach, seconds["last"] + reach))
+    in_reach = matches.where(F.col("kickoff_utc").between(*bounds))
+    moments = events.withColumnRenamed("starts_at", "at")
+    nearest = nearest_within(moments, _fixtures(in_reach, mappings), TEAM_PAIR, max_hours)
     links = nearest.selectExpr(*TEAM_PAIR, "at starts_at", "target.canonical_id match_canonical_id", "hours_apart")
-    return lookup(paired_events, links, [*TEAM_PAIR, "starts_at"])
+    return lookup(events, links, [*TEAM_PAIR, "starts_at"])
 
 
 def link_events(
@@ -52,8 +61,8 @@ def link_events(
     same home and away team, in that order, and a kickoff within `max_hours` full-hour marks. The nearest wins,
     and then the smallest id.
     """
-    paired = materialize(with_canonical_ids(events, team_ids, home_team_id="home_id", away_team_id="away_id"))
-    return _with_nearest(paired, _fixtures(matches, mappings), max_hours)
+    paired = with_canonical_ids(events, team_ids, home_team_id="home_id", away_team_id="away_id")
+    return _with_nearest(paired, matches, mappings, max_hours)
 
 
 def link_outcomes(events: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int) -> DataFrame:
@@ -83,7 +92,7 @@ def explain_failed_links(outcomes: DataFrame, matches: DataFrame, mappings: Data
         ) as (cause, home_team_id, away_team_id)""",
     )
     return (
-        _with_nearest(materialize(theories), _fixtures(matches, mappings), SEARCH_HOURS)
+        _with_nearest(theories, matches, mappings, SEARCH_HOURS)
         .groupBy(*event)
         .agg(F.expr("min((hours_apart, cause, match_canonical_id)) filter (where hours_apart is not null) as best"))
         .selectExpr(

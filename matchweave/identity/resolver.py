@@ -30,7 +30,7 @@ from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import earliest_per_key
 from matchweave.store import Change, Insert, Store
 from matchweave.store.catalog import CANONICAL_TABLES, MAPPING_KEY, SOURCE_KEY
-from matchweave.workspace import materialize
+from matchweave.workspace import materialize, materialize_counting
 
 CERTAIN = 100
 
@@ -142,7 +142,7 @@ def resolve(
     mapped = mappings_of(store.read("id_mappings"), rules.entity_type).toDF(*SOURCE_KEY, "mapped_id")
     overridden = mappings_of(store.read("manual_overrides"), rules.entity_type).toDF(*SOURCE_KEY, "override_id")
     is_unknown = "mapped_id is null and override_id is null"
-    keys = materialize(
+    keys, unknown_count = materialize_counting(
         first_sightings(sightings, order)
         .join(mapped, list(SOURCE_KEY), "left")
         .join(overridden, list(SOURCE_KEY), "left")
@@ -151,8 +151,15 @@ def resolve(
             F.expr(f"cast(array({store.version.number}, {', '.join(order)}) as array<bigint>) as turn"),
             normalize_name(F.expr(f"if({is_unknown}, name, null)")).alias("normalized_name"),
             F.when(F.expr(is_unknown), minted_id(rules.entity_type, *SOURCE_KEY)).alias("own_id"),
-        )
+        ),
+        is_unknown,
     )
+    if unknown_count:
+        keys = keys.join(_best_candidates(keys.where(is_unknown), entities, rules), "turn", "left")
+    else:
+        keys = keys.withColumn(
+            "best", F.lit(None).cast("struct<loss: double, entity: struct<id: string, name: string>>")
+        )
 
     status = f"""case
         when mapped_id is not null then 'exact'
@@ -160,19 +167,15 @@ def resolve(
         when best is null then 'new'
         when -best.loss >= {rules.accept} then 'fuzzy_auto'
         else 'queued_for_review' end"""
-    decisions = (
-        keys.join(_best_candidates(keys.where(is_unknown), entities, rules), "turn", "left")
-        .selectExpr("*", f"{status} as status")
-        .selectExpr(
-            *sightings.columns,
-            "turn",
-            "normalized_name",
-            "status",
-            f"coalesce(-best.loss, {CERTAIN}) as score",
-            "if(status = 'queued_for_review', null, coalesce(mapped_id, override_id, best.entity.id, own_id))"
-            " as canonical_id",
-            "if(status = 'queued_for_review', best.entity.id, null) as candidate_id",
-            "if(status = 'queued_for_review', best.entity.name, null) as candidate_display_name",
-        )
+    linked_id = "coalesce(mapped_id, override_id, best.entity.id, own_id)"
+    decisions = keys.selectExpr("*", f"{status} as status").selectExpr(
+        *sightings.columns,
+        "turn",
+        "normalized_name",
+        "status",
+        f"coalesce(-best.loss, {CERTAIN}) as score",
+        f"if(status = 'queued_for_review', null, {linked_id}) as canonical_id",
+        "if(status = 'queued_for_review', best.entity.id, null) as candidate_id",
+        "if(status = 'queued_for_review', best.entity.name, null) as candidate_display_name",
     )
     return Resolution(store, rules, materialize(decisions))

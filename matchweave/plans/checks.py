@@ -136,7 +136,7 @@ def _mapping_targets(read: TableReader) -> DataFrame:
     return targets.join(read("canonical_entities").selectExpr(*entity, "true as known"), entity, "left")
 
 
-def _judge_mapping_targets(_: datetime) -> Column:
+def _assess_mapping_targets(_: datetime) -> Column:
     dangling = F.expr("zeroifnull(sum(count) filter (where known is null))")
     return verdict(F.expr("zeroifnull(sum(count))"), dangling, F.format_string("%d mappings lead nowhere", dangling))
 
@@ -150,7 +150,7 @@ def custom_checks(
     checks = [
         row_rule("finished_has_score", "stored_matches", lacks_score, among="status = 'finished'"),
         row_rule("arrives_within_day", "odds_log", hours_between("captured_at", "received_at") > 24),
-        Check("mapping_target_exists", "id_mappings", _judge_mapping_targets, _mapping_targets),
+        Check("mapping_target_exists", "id_mappings", _assess_mapping_targets, _mapping_targets),
         row_rule("attendance_range", "stored_matches", "attendance not between 0 and 200000"),
     ]
     store = data.store(store_path)

@@ -47,8 +47,9 @@ class Inputs:
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
 
     def read_spread(self, feed: str) -> DataFrame:
-        """A raw table that is about to be parsed."""
-        return spread(self.read(feed), raw_id(feed))
+        """A raw table that much work follows on. If it is spread, then by columns that this work groups by anyway."""
+        by = ("match_canonical_id", "bookmaker") if feed == ODDS_LOG.name else (raw_id(feed),)
+        return spread(self.read(feed), *by)
 
     def state(self, table: str) -> Change:
         """The change that copies a store table's existing rows from the inputs."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchweave.analytics import prices
 from matchweave.plans.inputs import FIXTURE_STATE, RUN_AT, Inputs
+from matchweave.sizing import spread
 from matchweave.sources import odds_log
 from matchweave.store.catalog import ODDS_SNAPSHOTS_BY_LINE
 
@@ -25,14 +26,14 @@ def validate_odds_rows(spark: SparkSession, data_dir: str, store_path: str | Non
     data = Inputs(spark, data_dir)
     store = data.store(store_path)
     # The files' own schema is read, since the declared one would hide a column that should not be there.
-    odds_log.split_by_validity(store, spark.read.parquet(data.path("odds_log")))
+    odds_log.split_by_validity(store, spread(spark.read.parquet(data.path("odds_log")), "row_id"))
     return store.read(odds_log.REJECTED_ROWS.name).select("row_id", "market", "price_decimal", "violations")
 
 
 def odds_quality_gate(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Hold back a day's prices when more than five percent are out of range, and publish the rest."""
     data = Inputs(spark, data_dir)
-    return odds_log.gate_deliveries(data.store(store_path), data.read("odds_log"))
+    return odds_log.gate_deliveries(data.store(store_path), spread(data.read("odds_log"), "row_id"))
 
 
 def upsert_odds_snapshots(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def task_count(rows: DataFrame, share: float = 1.0) -> int:
     return math.ceil(max(min(share * size / SMALLEST_TASK_BYTES, cores), share * size / LARGEST_TASK_BYTES, 1))
 
 
-def spread(scan: DataFrame, column: str) -> DataFrame:
+def spread(scan: DataFrame, *by: str) -> DataFrame:
     """Deal a scan to more tasks if it has under half the splits that suit it. A large scan is left alone."""
     tasks = task_count(scan)
-    return scan.repartition(tasks, column) if 2 * math.ceil(input_bytes(scan) / SMALLEST_SPLIT_BYTES) < tasks else scan
+    return scan.repartition(tasks, *by) if 2 * math.ceil(input_bytes(scan) / SMALLEST_SPLIT_BYTES) < tasks else scan

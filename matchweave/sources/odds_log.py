@@ -15,7 +15,7 @@ from matchweave.identity.merging import redirect
 from matchweave.operators.lookup import lookup
 from matchweave.sources.inputs import RAW_SCHEMAS
 from matchweave.sources.odds import link_polled_events
-from matchweave.store import Replace, Store, Table, Upsert
+from matchweave.store import Store, Table, Update, Upsert
 from matchweave.store.catalog import ODDS_RULES, ODDS_SNAPSHOTS, PLAUSIBLE_PRICE
 from matchweave.workspace import materialize, materialize_counting
 
@@ -52,7 +52,7 @@ def split_by_validity(store: Store, rows: DataFrame) -> None:
 
 
 def gate_deliveries(store: Store, rows: DataFrame, max_failed_percent: float = MAX_FAILED_PERCENT) -> DataFrame:
-    """Judge each source's rows of one day as a whole, by the share of implausible prices; return the verdicts.
+    """Assess each source's rows of one day as a whole, by the share of implausible prices; return the verdicts.
 
     Sound deliveries go to `published_odds_rows` and the others to `held_odds_rows`.
     """
@@ -139,11 +139,15 @@ def relink_shadows(store: Store, polls: DataFrame, run_at: datetime) -> DataFram
     shadows, shadow_count = materialize_counting(
         find_shadows(link_polled_events(polls, matches, mappings), matches, mappings)
     )
+    redirects = shadows.toDF("old_id", "new_id")
+
+    def relinked(rows: DataFrame) -> DataFrame:
+        return redirect(rows, redirects, ["match_canonical_id"]).drop("moved")
+
     if shadow_count:
-        redirects = shadows.toDF("old_id", "new_id")
         repointed = redirect(mappings.where("entity_type = 'match'"), redirects, ["canonical_id"]).where("moved")
         store.commit(
-            Replace(ODDS_LOG.name, redirect(prices, redirects, ["match_canonical_id"]).drop("moved")),
+            Update(ODDS_LOG.name, shadows.selectExpr("shadow_id as match_canonical_id"), relinked),
             Upsert("id_mappings", repointed.drop("moved").withColumn("mapped_at", F.lit(run_at)), unique_keys=True),
         )
     row_ids = prices.selectExpr("match_canonical_id as shadow_id", "row_id")

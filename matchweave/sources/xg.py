@@ -15,6 +15,7 @@ from matchweave.operators.picking import latest_per_key
 from matchweave.sources.runner import Load, Source
 from matchweave.store import Change, Upsert
 from matchweave.store.catalog import SOURCE_KEY
+from matchweave.workspace import materialize
 
 # Wide, because the site's times are in an unknown local zone.
 LINK_HOURS = 36
@@ -91,7 +92,7 @@ def result_records(pages: DataFrame) -> DataFrame:
 def link_results(pages: DataFrame, matches: DataFrame, mappings: DataFrame) -> DataFrame:
     """Link each result, as it was last scraped, to a stored fixture."""
     valid = result_records(pages).where("reason is null").select(*EVENT, *PAGE_ORDER, "home_xg", "away_xg")
-    return link_outcomes(latest_per_key(valid, SOURCE_KEY, PAGE_ORDER), matches, mappings, LINK_HOURS)
+    return link_outcomes(materialize(latest_per_key(valid, SOURCE_KEY, PAGE_ORDER)), matches, mappings, LINK_HOURS)
 
 
 def probe_pages(pages: DataFrame) -> DataFrame:

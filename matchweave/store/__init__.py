@@ -1,7 +1,7 @@
 """The trusted tables: declared columns and keys, kept as Parquet and changed atomically."""
 
-from matchweave.store.changes import Append, Change, Insert, Merge, Replace, Upsert
+from matchweave.store.changes import Append, Change, Insert, Merge, Replace, Update, Upsert
 from matchweave.store.store import Store
 from matchweave.store.tables import RefusedBatch, Table
 
-__all__ = ["Append", "Change", "Insert", "Merge", "RefusedBatch", "Replace", "Store", "Table", "Upsert"]
+__all__ = ["Append", "Change", "Insert", "Merge", "RefusedBatch", "Replace", "Store", "Table", "Update", "Upsert"]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchweave.files import files_of, plain_path
 from matchweave.functions.codes import first_broken_rule
+from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import latest_per_key
 from matchweave.sizing import input_bytes
 from matchweave.store.tables import RefusedBatch, Table
@@ -91,17 +92,20 @@ class TableFolder:
     def is_small(self, files: Sequence[str]) -> bool:
         return input_bytes(self.scan(files)) <= SMALL_TABLE_BYTES
 
-    def split(self, files: list[str], batch: StagedBatch) -> tuple[list[str], list[str]]:
-        """The files that hold a key of the batch, and the others. Reads only keys within the batch's range."""
-        if not files or not batch.files:
-            return [], files
-        if self.is_small(files):
+    def split(self, files: list[str], affected: Callable[[DataFrame], DataFrame]) -> tuple[list[str], list[str]]:
+        """The files to rewrite, because they hold a row that `affected` keeps, and the others."""
+        if not files or self.is_small(files):
             return files, []
-        stored = self.scan(files).where(batch.key_range).selectExpr(*self.table.keys, "_metadata.file_path")
-        hits = self.by_key(stored, batch.rows, "left_semi").select("file_path").distinct()
+        hits = affected(self.scan(files).selectExpr("*", "_metadata.file_path")).select("file_path").distinct()
         touched = {plain_path(row.file_path) for row in hits.collect()}
         return sorted(touched), [file for file in files if file not in touched]
 
+    def split_by_keys(self, files: list[str], batch: StagedBatch) -> tuple[list[str], list[str]]:
+        """Split by the batch's keys. This reads only key columns, and only within the batch's range."""
+        if not batch.files:
+            return [], files
+        return self.split(files, lambda stored: self.by_key(stored.where(batch.key_range), batch.rows, "left_semi"))
+
 
 @dataclass(frozen=True)
 class Change(ABC):
@@ -164,12 +168,29 @@ class Upsert(Change):
         if not folder.table.keys:
             raise RefusedBatch(f"{self.table} has no key; append to it")
         batch = folder.stage(self.rows, None if self.unique_keys else self.order)
-        touched, untouched = folder.split(files, batch)
+        touched, untouched = folder.split_by_keys(files, batch)
         if touched:
             untouched = untouched + folder.stage(folder.by_key(folder.scan(touched), batch.rows, "left_anti")).files
         return untouched + batch.files, batch.row_count
 
 
+@dataclass(frozen=True)
+class Update(Change):
+    """Pass the stored rows that equal one of `rows` in all its columns through `edit`.
+
+    Only their files are rewritten. `edit` also gets the other rows of those files, and must leave them alone.
+    """
+
+    edit: Callable[[DataFrame], DataFrame]
+
+    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
+        touched, untouched = folder.split(
+            files, lambda stored: lookup(stored, self.rows, self.rows.columns, "left_semi")
+        )
+        edited = folder.stage(self.edit(folder.scan(touched)))
+        return untouched + edited.files, edited.row_count
+
+
 @dataclass(frozen=True)
 class Merge(Change):
     """Fold rows into the stored ones with `combine`, which reduces any rows of the table to one per key.
@@ -188,6 +209,6 @@ class Merge(Change):
             merged = folder.stage(combined(folder.table.conform(combined(self.rows)).union(folder.scan(files))))
             return merged.files, merged.row_count
         batch = folder.stage(combined(self.rows))
-        touched, untouched = folder.split(files, batch)
+        touched, untouched = folder.split_by_keys(files, batch)
         merged = folder.stage(combined(folder.scan(touched + batch.files))) if touched else batch
         return untouched + merged.files, merged.row_count

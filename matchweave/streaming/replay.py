@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,17 +10,18 @@ from pyspark.sql import DataFrame
 from matchweave.files import Folder, files_of
 from matchweave.sizing import task_count
 
-BATCHES = 3
+FEWEST_BATCHES = 3
 
 
-def replay(table: DataFrame, order: Sequence[str], path: str, batches: int = BATCHES) -> DataFrame:
-    """Stream all rows of `table` in `batches` consecutive ranges of `order`, each made of many files.
+def replay(table: DataFrame, order: Sequence[str], path: str, batches: int | None = None) -> DataFrame:
+    """Stream all rows of `table` in consecutive ranges of `order`; by default a batch is one file per core at most.
 
     The rows are staged once at `path`, and a resumed stream finds them there. Spark takes files oldest first,
     so their modification times are set to follow their ranges.
     """
     spark = table.sparkSession
     folder = Folder(spark, path)
+    batches = batches or max(FEWEST_BATCHES, math.ceil(task_count(table) / spark.sparkContext.defaultParallelism))
     files_per_batch = task_count(table, share=1 / batches)
     if not folder.has("_SUCCESS"):
         table.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(path)

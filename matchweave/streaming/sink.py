@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from matchweave.session import changed_settings
 from matchweave.store import Change, Store
 
 
@@ -25,11 +26,13 @@ class StoreSink:
 
     every: the trigger interval, such as "1 minute"; without one a stream takes what is there and ends.
     run_at: a fixed run time for replays; without one each batch is stamped with the clock.
+    settings: Spark settings for these streams alone, such as the number and kind of state stores.
     """
 
     store: Store
     every: str | None = None
     run_at: datetime | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def start(self, name: str, stream: DataFrame, changes_of: Callable[[Batch], Sequence[Change]]) -> StreamingQuery:
         """Publish each batch's changes together with its number, so that a batch which Spark replays is skipped.
@@ -45,15 +48,17 @@ class StoreSink:
                     transaction.apply(*changes_of(Batch(rows, number, self.run_at or datetime.now(timezone.utc))))
                     transaction.progress[marker] = number
 
-        return self._writer(name, stream).foreachBatch(publish).start()
+        return self._start(name, stream.writeStream.foreachBatch(publish))
 
     def start_appending(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Append a stream to the Parquet folder `folder(name)`, through Spark's own exactly-once file sink."""
-        return self._writer(name, stream).format("parquet").start(self.folder(name))
+        return self._start(name, stream.writeStream.format("parquet").option("path", self.folder(name)))
 
     def folder(self, name: str) -> str:
         return f"{self.store.path}/{name}"
 
-    def _writer(self, name: str, stream: DataFrame) -> DataStreamWriter:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return stream.writeStream.trigger(**trigger).option("checkpointLocation", self.folder(f"_streams/{name}"))
+        # A stream copies the session's settings as it starts.
+        with changed_settings(self.store.spark, self.settings):
+            return writer.trigger(**trigger).option("checkpointLocation", self.folder(f"_streams/{name}")).start()

@@ -73,10 +73,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and take SQL aggregates over all rows in the same pass."""
+    return write_measured(rows, scratch_path(rows.sparkSession, "step"), measures)
+
+
 def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     """Like `materialize`, and count the rows that meet the SQL `condition` in the same pass."""
-    path = scratch_path(rows.sparkSession, "step")
-    written, measured = write_measured(rows, path, {"counted": f"count_if({condition})"})
+    written, measured = materialize_measuring(rows, counted=f"count_if({condition})")
     return written, measured["counted"]
 
 
