@@ -1,12 +1,14 @@
 """One Spark session for all tests, and the folders of input tables that jobs run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from matchweave.session import build_session
 from matchweave.store import Store
 from tests.awkward_tables import write_awkward_tables
+from tests.support import dicts
 
 
 def pytest_addoption(parser):
@@ -29,8 +31,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Australia/Adelaide",
         "spark.driver.memory": "4g",
-        # Thousands of tiny stages never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
@@ -50,6 +51,20 @@ def data_dir(request):
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 
+@pytest.fixture(scope="session")
+def finished_jobs(request, spark, data_dir):
+    """The jobs whose `result` a selected test asks for, run side by side since each alone leaves most cores idle."""
+    jobs = dict.fromkeys(item.callspec.params["job"] for item in request.session.items if "result" in item.fixturenames)
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda run: dicts(run(spark, data_dir)), job) for job in jobs}
+
+
+@pytest.fixture
+def result(finished_jobs, job):
+    """The rows that the test's `job` parameter gives on `data_dir`."""
+    return finished_jobs[job].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -7,7 +7,7 @@ import pytest
 from matchweave.plans import checks, identities, loads, streams
 from tests import brute_force
 from tests.brute_force import THRESHOLDS, SlowStore, first_records, stored_entities, upserted
-from tests.support import ask, assert_same_rows, dicts, stated
+from tests.support import ask, assert_same_rows, stated
 
 
 def decision_rows(entity_type, decisions):
@@ -15,8 +15,7 @@ def decision_rows(entity_type, decisions):
     return [dict(zip(columns, (*key, *decision))) for key, decision in decisions.items()]
 
 
-def assert_resolved(result, entity_type, decisions):
-    rows = dicts(result)
+def assert_resolved(rows, entity_type, decisions):
     ids = {(row[f"{entity_type}_ref"], row.pop("canonical_id")) for row in rows}
     assert_same_rows(rows, decision_rows(entity_type, decisions))
     assert len(ids) == len({ref for ref, _ in ids}) == len({canonical_id for _, canonical_id in ids})
@@ -41,46 +40,50 @@ def candidates(data_dir, entity_type):
                     }
 
 
-def test_normalize_names(spark, data_dir):
+@pytest.mark.parametrize("job", [identities.normalize_names])
+def test_normalize_names(data_dir, result):
     names = """
         select name from team_records union select name from player_records
         union select display_name from canonical_entities"""
     rows = ask(data_dir, f"from ({names}) where name is not null")
     expected = [{**row, "normalized_name": brute_force.normalized(row["name"])} for row in rows]
-    assert_same_rows(identities.normalize_names(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
     ("entity_type", "job"), [("team", identities.score_team_candidates), ("player", identities.score_player_candidates)]
 )
-def test_candidate_scores(spark, data_dir, entity_type, job):
-    assert_same_rows(job(spark, data_dir), list(candidates(data_dir, entity_type)))
+def test_candidate_scores(data_dir, entity_type, result):
+    assert_same_rows(result, list(candidates(data_dir, entity_type)))
 
 
-def test_automatic_candidates_are_all_found(spark, data_dir):
+@pytest.mark.parametrize("job", [identities.approx_name_candidates])
+def test_automatic_candidates_are_all_found(data_dir, result):
     expected = [
         {"entity_type": entity_type, **{name: row[name] for name in ("source", "source_id", "canonical_id", "score")}}
         for entity_type, (accept, _) in THRESHOLDS.items()
         for row in candidates(data_dir, entity_type)
         if row["score"] >= accept
     ]
-    assert_same_rows(identities.approx_name_candidates(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize(
     ("entity_type", "job"), [("team", identities.resolve_teams), ("player", identities.resolve_players)]
 )
-def test_resolution(spark, data_dir, entity_type, job):
+def test_resolution(data_dir, entity_type, result):
     decisions = SlowStore(data_dir).resolve(entity_type, first_records(data_dir, entity_type))
-    assert_resolved(job(spark, data_dir), entity_type, decisions)
+    assert_resolved(result, entity_type, decisions)
 
 
-def test_streamed_resolution_ignores_batch_boundaries(spark, data_dir):
+@pytest.mark.parametrize("job", [streams.stream_resolve_teams])
+def test_streamed_resolution_ignores_batch_boundaries(data_dir, result):
     decisions = SlowStore(data_dir).resolve("team", first_records(data_dir, "team"))
-    assert_same_rows(streams.stream_resolve_teams(spark, data_dir), decision_rows("team", decisions))
+    assert_same_rows(result, decision_rows("team", decisions))
 
 
-def test_resolution_by_squad(spark, data_dir):
+@pytest.mark.parametrize("job", [identities.resolve_players_by_squad])
+def test_resolution_by_squad(data_dir, result):
     slow = SlowStore(data_dir)
 
     def with_squad(record):
@@ -98,10 +101,11 @@ def test_resolution_by_squad(spark, data_dir):
         )
     ]
     decisions = slow.resolve("player", map(with_squad, first_records(data_dir, "player")))
-    assert_resolved(identities.resolve_players_by_squad(spark, data_dir), "player", decisions)
+    assert_resolved(result, "player", decisions)
 
 
-def test_clusters(spark, data_dir):
+@pytest.mark.parametrize("job", [identities.cluster_canonical_entities])
+def test_clusters(data_dir, result):
     expected = []
     for entity_type, (accept, _) in THRESHOLDS.items():
         pairs = itertools.combinations(stored_entities(data_dir, entity_type), 2)
@@ -118,22 +122,26 @@ def test_clusters(spark, data_dir):
             for cluster in brute_force.components(edges)
             for member in cluster
         ]
-    assert_same_rows(identities.cluster_canonical_entities(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_teams_of_the_match_feed(spark, data_dir):
-    assert_same_rows(loads.ingest_match_teams(spark, data_dir), SlowStore(data_dir).load_matches())
+@pytest.mark.parametrize("job", [loads.ingest_match_teams])
+def test_teams_of_the_match_feed(data_dir, result):
+    assert_same_rows(result, SlowStore(data_dir).load_matches())
 
 
-def test_odds_load(spark, data_dir):
-    assert_same_rows(loads.ingest_odds(spark, data_dir), upserted(SlowStore(data_dir).odds_writes(), 6))
+@pytest.mark.parametrize("job", [loads.ingest_odds])
+def test_odds_load(data_dir, result):
+    assert_same_rows(result, upserted(SlowStore(data_dir).odds_writes(), 6))
 
 
-def test_xg_load(spark, data_dir):
-    assert_same_rows(loads.ingest_xg(spark, data_dir), upserted(SlowStore(data_dir).xg_writes(), 3))
+@pytest.mark.parametrize("job", [loads.ingest_xg])
+def test_xg_load(data_dir, result):
+    assert_same_rows(result, upserted(SlowStore(data_dir).xg_writes(), 3))
 
 
-def test_each_load_builds_on_the_earlier_ones(spark, data_dir):
+@pytest.mark.parametrize("job", [loads.ingest_all_sources])
+def test_each_load_builds_on_the_earlier_ones(data_dir, result):
     slow = SlowStore(data_dir)
     slow.load_matches()
     xg, odds = slow.xg_writes(), slow.odds_writes()
@@ -151,10 +159,11 @@ def test_each_load_builds_on_the_earlier_ones(spark, data_dir):
         ("weather", count("weather_payloads"), usable_payloads, len(stated(data_dir, "ingest_weather"))),
     ]
     columns = ("job", "records_fetched", "records_stored", "table_rows", "errors")
-    assert_same_rows(loads.ingest_all_sources(spark, data_dir), [dict(zip(columns, (*row, []))) for row in outcomes])
+    assert_same_rows(result, [dict(zip(columns, (*row, []))) for row in outcomes])
 
 
-def test_default_checks(spark, data_dir):
+@pytest.mark.parametrize("job", [checks.quality_suite])
+def test_default_checks(data_dir, result):
     tables = {
         "teams": stated(data_dir, "upsert_teams"),
         "matches": ask(data_dir, "from stored_matches"),
@@ -180,10 +189,8 @@ def test_default_checks(spark, data_dir):
             ]
         return [kind == "referential_integrity" and (row["source"], row[column]) not in teams for row in rows]
 
-    results = dicts(checks.quality_suite(spark, data_dir))
-    assert len({(result["table_name"], result["check_name"]) for result in results}) == len(results) == 12
-    for result in results:
-        failed = failures(tables[result["table_name"]], *result["check_name"].split(":"))
-        assert (result["passed"], result["rows_checked"], result["rows_failed"]) == (
-            not any(failed), len(failed), sum(failed)
-        )
+    assert len({(check["table_name"], check["check_name"]) for check in result}) == len(result) == 12
+    for check in result:
+        failed = failures(tables[check["table_name"]], *check["check_name"].split(":"))
+        assert (check["rows_checked"], check["rows_failed"]) == (len(failed), sum(failed))
+        assert check["passed"] == (not any(failed))
