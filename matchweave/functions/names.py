@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchweave.functions.subsequences import subsequence_ratio
+
 # Legal forms and generic words that providers add to a club's name or leave out at will.
 LEGAL_WORDS = ("fc", "cf", "afc", "sc", "ac", "cd", "ud", "sd", "fk", "bk", "if", "club", "calcio")
 
@@ -44,34 +46,6 @@ def sort_words(normalized: Column | str) -> Column:
     return F.array_join(F.sort_array(F.split(normalized, " ")), " ")
 
 
-def _common_subsequence_length(first: str, second: str) -> int:
-    """Bit-parallel longest common subsequence (Crochemore et al., 2001), for texts of any length."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(first):
-        places[character] = places.get(character, 0) | 1 << place
-    everything = unmatched = (1 << len(first)) - 1
-    for character in second:
-        hits = unmatched & places.get(character, 0)
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
-    return len(first) - unmatched.bit_count()
-
-
-def _ratio(first: str | None, second: str | None) -> float | None:
-    if first is None or second is None:
-        return None
-    return 100.0 if first == second else 200 * _common_subsequence_length(first, second) / (len(first) + len(second))
-
-
-def subsequence_ratio(first: Column | str, second: Column | str) -> Column:
-    """The percentage of two texts' characters that their longest common subsequence covers."""
-
-    @F.arrow_udf("double")
-    def ratios(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(map(_ratio, firsts.to_pylist(), seconds.to_pylist()), pa.float64())
-
-    return ratios(first, second)
-
-
 def name_similarity(first: Column | str, second: Column | str) -> Column:
     """How alike two raw names are, from 0 to 100, whatever their word order."""
     return subsequence_ratio(sort_words(normalize_name(first)), sort_words(normalize_name(second)))

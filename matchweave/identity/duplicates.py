@@ -6,24 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchweave.functions.times import epoch_hour
+from matchweave.identity.crowds import crowd_members
 from matchweave.identity.fixtures import TEAM_PAIR
 from matchweave.identity.mappings import with_team_ids
 from matchweave.identity.scoring import PLAYER_RULES, TEAM_RULES, MatchRules, listings, similar_items
 from matchweave.operators.components import connected_components
 from matchweave.operators.lookup import lookup
-from matchweave.workspace import concurrently, materialize, union_all
+from matchweave.workspace import concurrently, materialize, materialize_counting, union_all
 
 SAME_FIXTURE_HOURS = 12
+CROWD_PIVOTS = 32
+SMALLEST_CROWD_SHARE = 0.02
 
 
-def _neighbour_edges(entities: DataFrame, rules: MatchRules) -> DataFrame:
-    """Edges that connect exactly the entities which chains of automatic matches connect.
+def _edges_between(some: DataFrame, others: DataFrame, rules: MatchRules) -> DataFrame:
+    """Edges that connect exactly what the automatic matches between two sets of entities connect.
 
     If two items are alike, all their members are neighbours. Instead of all those pairs, one member stands
     for each item: it is tied to the other item's, and the rest are tied to it.
     """
-    entities = entities.where(f"entity_type = '{rules.entity_type}'")
-    probes, offers = (listings(entities, rules, rules.accept, side, "canonical_id") for side in ("probe", "offer"))
+    probes = listings(some, rules, rules.accept, "probe", "canonical_id")
+    offers = listings(others, rules, rules.accept, "offer", "canonical_id")
     pairs = similar_items(probes, offers)
     spokes = [
         lookup(members, pairs.select(item, leader).toDF("item", "b").distinct(), ["item"], "inner")
@@ -33,6 +36,26 @@ def _neighbour_edges(entities: DataFrame, rules: MatchRules) -> DataFrame:
     return bridges.union(union_all(spokes).select("member", "b")).where("a != b")
 
 
+def _neighbour_edges(entities: DataFrame, rules: MatchRules) -> DataFrame:
+    """Edges that connect the entities of one type as all their automatic matches would.
+
+    A crowd is gathered through a few of its members. It is then known to be connected, so it is only compared
+    with the entities outside it.
+    """
+    edges, rest = [], entities.where(f"entity_type = '{rules.entity_type}'")
+    rest_count = rest.count()
+    while (pivots := crowd_members(rest, rest_count, rules, rules.accept, "canonical_id", CROWD_PIVOTS)) is not None:
+        reached = connected_components(_edges_between(rest.join(pivots, "canonical_id", "left_semi"), rest, rules))
+        component, size = reached.groupBy("component").count().orderBy(F.desc("count")).first()
+        if size < SMALLEST_CROWD_SHARE * rest_count:
+            break
+        crowd = reached.where(F.col("component") == component).toDF("canonical_id", "leader")
+        inside = rest.join(crowd, "canonical_id", "left_semi")
+        rest, rest_count = materialize_counting(rest.join(crowd, "canonical_id", "left_anti"))
+        edges += [crowd.toDF("a", "b"), _edges_between(rest, inside, rules)]
+    return union_all([*edges, _edges_between(rest, rest, rules)])
+
+
 def cluster_entities(entities: DataFrame) -> DataFrame:
     """Group canonical entities that would be linked automatically, directly or through others.
 

@@ -24,19 +24,15 @@ from pyspark.sql import functions as F
 from matchweave.functions.ids import minted_id
 from matchweave.functions.names import normalize_name
 from matchweave.identity.mappings import mappings_of
-from matchweave.identity.scoring import MatchRules, listings, similar_items
-from matchweave.operators.first_come import first_come_winners
-from matchweave.operators.lookup import lookup
+from matchweave.identity.minting import CANDIDATE_TYPE, best_candidates
+from matchweave.identity.scoring import MatchRules
 from matchweave.operators.picking import earliest_per_key
 from matchweave.store import Change, Insert, Store
 from matchweave.store.catalog import CANONICAL_TABLES, MAPPING_KEY, SOURCE_KEY
 from matchweave.workspace import materialize, materialize_counting
 
 CERTAIN = 100
-
-# Entities compare by seniority, then by id. The empty turn of those that were not minted here sorts first.
-_STORED_ENTITY = "struct(coalesce(minted_turn, array()) turn, canonical_id id, display_name name, true is_stored)"
-_INCOMING_ENTITY = "struct(turn, own_id id, name, false is_stored)"
+_IS_UNKNOWN = "mapped_id is null and override_id is null"
 
 
 @dataclass(frozen=True)
@@ -90,38 +86,16 @@ def first_sightings(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
     return earliest_per_key(sightings.where("source_id is not null and name is not null"), SOURCE_KEY, order)
 
 
-def _best_candidates(unknown: DataFrame, entities: DataFrame, rules: MatchRules) -> DataFrame:
-    """For each `turn` with a candidate worth a review: the `best` among stored and earlier new entities."""
-
-    def probes_of(ids: DataFrame) -> DataFrame:
-        return listings(ids, rules, rules.review, "probe", "turn").withColumn("turn", F.col("member"))
-
-    probes = probes_of(unknown)
-    incoming = listings(unknown, rules, rules.review, "offer", _INCOMING_ENTITY)
-    pairs = similar_items(probes, incoming.union(listings(entities, rules, rules.review, "offer", _STORED_ENTITY)))
-    to_stored, to_incoming = pairs.where("offered_leader.is_stored"), pairs.where("not offered_leader.is_stored")
-
-    # An id without a stored candidate is new, unless an earlier id is new and close enough. Of ids with the same
-    # name and context only the first has a chance, so a name that is repeated endlessly contends once.
-    served = lookup(probes, to_stored.select("item"), ["item"], "left_semi")
-    firsts = earliest_per_key(unknown, [*rules.context, "normalized_name"], ["turn"])
-    contenders = firsts.join(served, "turn", "left_anti")
-    wants = probes_of(contenders).join(to_incoming, "item").where("offered_leader.turn < turn")
-    holds = listings(contenders, rules, rules.review, "offer", _INCOMING_ENTITY)
-    minted = first_come_winners(
-        wants.selectExpr("turn", "offered_item as item"), holds.select("member.turn", "item", "member")
-    )
-
-    seniors = minted.groupBy(F.col("item").alias("offered_item")).agg(F.min("member").alias("entity"))
-    stored = to_stored.selectExpr("item", "ratio", "offered_leader as entity")
-    options = earliest_per_key(stored, ["item"], [F.expr("-ratio"), "entity"]).union(
-        to_incoming.join(seniors, "offered_item").select(stored.columns)
-    )
-    return (
-        lookup(probes, options, ["item"], "inner")
-        .where("entity.turn < turn")
-        .groupBy("turn")
-        .agg(F.expr("min(struct(-(ratio + bonus) as loss, entity)) as best"))
+def _with_known_ids(store: Store, firsts: DataFrame, entity_type: str, order: Sequence[str]) -> DataFrame:
+    """Add each id's mapping, override and `turn`, and for one that has neither, what it takes to match or mint it."""
+    for table, column in (("id_mappings", "mapped_id"), ("manual_overrides", "override_id")):
+        known = mappings_of(store.read(table), entity_type).toDF(*SOURCE_KEY, column)
+        firsts = firsts.join(known, list(SOURCE_KEY), "left")
+    return firsts.select(
+        "*",
+        F.expr(f"cast(array({store.version.number}, {', '.join(order)}) as array<bigint>) as turn"),
+        normalize_name(F.expr(f"if({_IS_UNKNOWN}, name, null)")).alias("normalized_name"),
+        F.when(F.expr(_IS_UNKNOWN), minted_id(entity_type, *SOURCE_KEY)).alias("own_id"),
     )
 
 
@@ -139,43 +113,29 @@ def resolve(
         entities = store.read(CANONICAL_TABLES[rules.entity_type].name)
     unstated = [column for column in rules.context if column not in sightings.columns]
     sightings = sightings.withColumns({name: F.lit(None).cast(entities.schema[name].dataType) for name in unstated})
-    mapped = mappings_of(store.read("id_mappings"), rules.entity_type).toDF(*SOURCE_KEY, "mapped_id")
-    overridden = mappings_of(store.read("manual_overrides"), rules.entity_type).toDF(*SOURCE_KEY, "override_id")
-    is_unknown = "mapped_id is null and override_id is null"
-    keys, unknown_count = materialize_counting(
-        first_sightings(sightings, order)
-        .join(mapped, list(SOURCE_KEY), "left")
-        .join(overridden, list(SOURCE_KEY), "left")
-        .select(
-            "*",
-            F.expr(f"cast(array({store.version.number}, {', '.join(order)}) as array<bigint>) as turn"),
-            normalize_name(F.expr(f"if({is_unknown}, name, null)")).alias("normalized_name"),
-            F.when(F.expr(is_unknown), minted_id(rules.entity_type, *SOURCE_KEY)).alias("own_id"),
-        ),
-        is_unknown,
+    ids, unknown_count = materialize_counting(
+        _with_known_ids(store, first_sightings(sightings, order), rules.entity_type, order), _IS_UNKNOWN
     )
     if unknown_count:
-        keys = keys.join(_best_candidates(keys.where(is_unknown), entities, rules), "turn", "left")
+        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), unknown_count, entities, rules), "turn", "left")
     else:
-        keys = keys.withColumn(
-            "best", F.lit(None).cast("struct<loss: double, entity: struct<id: string, name: string>>")
-        )
+        ids = ids.withColumn("candidate", F.lit(None).cast(CANDIDATE_TYPE))
 
     status = f"""case
         when mapped_id is not null then 'exact'
         when override_id is not null then 'manual'
-        when best is null then 'new'
-        when -best.loss >= {rules.accept} then 'fuzzy_auto'
+        when candidate is null then 'new'
+        when candidate.score >= {rules.accept} then 'fuzzy_auto'
         else 'queued_for_review' end"""
-    linked_id = "coalesce(mapped_id, override_id, best.entity.id, own_id)"
-    decisions = keys.selectExpr("*", f"{status} as status").selectExpr(
+    linked_id = "coalesce(mapped_id, override_id, candidate.id, own_id)"
+    decisions = ids.selectExpr("*", f"{status} as status").selectExpr(
         *sightings.columns,
         "turn",
         "normalized_name",
         "status",
-        f"coalesce(-best.loss, {CERTAIN}) as score",
+        f"coalesce(candidate.score, {CERTAIN}) as score",
         f"if(status = 'queued_for_review', null, {linked_id}) as canonical_id",
-        "if(status = 'queued_for_review', best.entity.id, null) as candidate_id",
-        "if(status = 'queued_for_review', best.entity.name, null) as candidate_display_name",
+        "if(status = 'queued_for_review', candidate.id, null) as candidate_id",
+        "if(status = 'queued_for_review', candidate.name, null) as candidate_display_name",
     )
     return Resolution(store, rules, materialize(decisions))

@@ -1,10 +1,13 @@
 """Column functions on hand-picked values. The broken texts and pages here are made up for the tests."""
 
+import itertools
+import random
 from datetime import date
 
 from pyspark.sql import functions as F
 
 from matchweave.functions import codes, ids, markup, names, times
+from matchweave.functions.subsequences import subsequence_ratio
 from tests import brute_force
 from tests.support import dicts, frame, utc
 
@@ -55,6 +58,14 @@ def test_name_similarity_ignores_word_order_and_allows_no_substitutions(spark):
     assert results(spark, names.name_similarity, "a string, b string", expected) == expected
 
 
+def test_subsequence_ratios_are_exact_around_the_size_of_a_machine_word(spark):
+    dice = random.Random(1)
+    texts = ["".join(dice.choices("ab\0𠀀", k=size)) for size in (0, 1, 31, 63, 64, 64, 65, 130)]
+    expected = {pair: brute_force.text_ratio(*pair) for pair in itertools.product(texts, texts)} | {("a", None): None}
+    assert results(spark, subsequence_ratio, "a string, b string", expected) == expected
+    assert results(spark, subsequence_ratio, "a string, b string", [("a" * 70, "a" * 30)]) == {("a" * 70, "a" * 30): 60}
+
+
 def test_only_real_iso_instants_are_read(spark):
     readable = [
         "2026-01-10T15:00",

@@ -1,12 +1,21 @@
 """What resolving, curating and merging leave in the store."""
 
+import random
 from datetime import date
+from itertools import combinations
+from string import ascii_lowercase
+from unittest import mock
 
-from matchweave.identity import curation
+import pytest
+
+from matchweave.identity import crowds, curation, duplicates, minting
 from matchweave.identity.resolver import resolve
 from matchweave.identity.scoring import TEAM_RULES
 from matchweave.plans import identities
+from matchweave.sources.inputs import RAW_SCHEMAS
+from matchweave.sources.state import STATE_SCHEMAS, with_normalized_names
 from matchweave.store import Store
+from tests import brute_force
 from tests.awkward_tables import write_tables
 from tests.rows import KICKOFF, RUN_AT, entity, mapping, match, price
 from tests.support import dicts, frame, tuples
@@ -74,6 +83,54 @@ def test_thousands_of_copies_of_a_name_mint_one_team(spark, store, without_broad
     ) == [("fuzzy_auto", 2_999), ("new", 1)]
 
 
+@pytest.fixture
+def crowded_teams(monkeypatch):
+    """Scattered names, then two crowds of misspellings, with the limits lowered so that they count as crowds."""
+    monkeypatch.setattr(crowds, "FEW_ROWS", 50)
+    monkeypatch.setattr(crowds, "CROWDED_PARTNERS", 10)
+    dice = random.Random(1)
+
+    def misspelt(name):
+        for _ in range(dice.choice([1, 1, 1, 2, 5])):
+            at = dice.randrange(1, len(name))
+            name = name[:at] + dice.choice(ascii_lowercase) + name[at + dice.randrange(2) :]
+        return name
+
+    names = ["".join(dice.choices(ascii_lowercase, k=12)) for _ in range(40)]
+    names += [misspelt(stem) for stem in ["zobrakiawanderersclub"] * 150 + ["plovnytowndockersunion"] * 100]
+    return records(*({"name": name, "country": dice.choice(["Norland", None])} for name in names))
+
+
+def test_crowds_of_near_copies_resolve_as_if_taken_one_by_one(spark, tmp_path, store, crowded_teams, monkeypatch):
+    thinned = mock.Mock(wraps=minting._possibly_new)
+    monkeypatch.setattr(minting, "_possibly_new", thinned)
+    decisions = resolve(
+        store, frame(spark, RAW_SCHEMAS["team_records"], crowded_teams), TEAM_RULES, ["record_id"]
+    ).decisions
+    expected = brute_force.SlowStore(write_tables(tmp_path / "empty", {})).resolve("team", crowded_teams)
+    assert set(tuples(decisions, "source", "source_id", "status", "score")) == {
+        (*key, *made[:2]) for key, made in expected.items()
+    }
+    assert thinned.called
+
+
+def test_crowds_of_near_copies_cluster_as_if_all_pairs_were_compared(spark, crowded_teams, monkeypatch):
+    compared = mock.Mock(wraps=duplicates._edges_between)
+    monkeypatch.setattr(duplicates, "_edges_between", compared)
+    entities = [entity(f"team_{team['source_id']}", team["name"], **team) for team in crowded_teams]
+    clusters = duplicates.cluster_entities(
+        with_normalized_names(frame(spark, STATE_SCHEMAS["canonical_entities"], entities))
+    )
+    edges = [
+        (a["canonical_id"], b["canonical_id"])
+        for a, b in combinations(entities, 2)
+        if brute_force.score("team", a, b) >= 90
+    ]
+    expected = {(member, min(group)) for group in brute_force.components(edges) for member in group}
+    assert set(tuples(clusters, "canonical_id", "cluster_id")) == expected
+    assert compared.call_count > 2
+
+
 def test_squads_confirm_a_short_name_and_question_a_namesake(spark, tmp_path):
     born = date(1999, 1, 1)
     tables = {
