@@ -22,9 +22,9 @@ from matchweave.workspace import materialize_counting
 WIDEST_WINDOW = 10
 TEXTS_PER_TASK = 50_000
 # A window that more texts share than this, such as one inside "united", is split into tiles of this side.
-TEXTS_PER_TILE = 5_000
-_SAMPLED_PER_TILE = 50
-_TILES_WORTH_LOOKING_FOR = 8
+TEXTS_PER_TILE = 1_000
+_SAMPLED_PER_TILE = 25
+_TILES_WORTH_LOOKING_FOR = 40
 
 # Three bit sets: the letters (folded to 64) that a text has once, twice and three times. Inserting or
 # deleting a character flips at most one bit.

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.sizing import spread
-from matchweave.sources.inputs import raw_id, read_raw
+from matchweave.sources.inputs import RAW_SCHEMAS
 from matchweave.store import Append, Change, Insert, Store
 from matchweave.store.catalog import INGEST_RUNS, QUARANTINE
 from matchweave.workspace import materialize_counting, small_frame, union_all
@@ -69,11 +69,16 @@ class Source(ABC):
         """`landed` holds the raw rows, or is the path of their Parquet files."""
         self.landed = landed
 
+    @property
+    def schema(self) -> str:
+        """The raw table's columns. A source with a feed of its own sets this."""
+        return RAW_SCHEMAS[self.feed]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The raw rows to load."""
         if isinstance(self.landed, DataFrame):
             return self.landed
-        return spread(read_raw(spark, self.feed, self.landed), raw_id(self.feed))
+        return spread(spark.read.schema(self.schema).parquet(self.landed), self.locator[0])
 
     def validate(self, raw: DataFrame) -> DataFrame:
         """The distinct records of the raw rows, each with a `reason` to set it aside, or null."""

@@ -29,6 +29,7 @@ class Scouts(Source):
     feed = "scout_notes"
     target = "players"
     locator = ("note_id",)
+    schema = "note_id bigint, source string, player string, team string"
 
     def validate(self, raw):
         return raw.distinct().withColumn("reason", first_broken_rule({"no_player": "player is null"}))
@@ -42,7 +43,7 @@ class Scouts(Source):
 
 def scouts(spark, *notes, name="scouts", **stages):
     """A source over the notes, with some of its stages swapped out."""
-    source = Scouts(frame(spark, "note_id bigint, source string, player string, team string", notes))
+    source = Scouts(frame(spark, Scouts.schema, notes))
     vars(source).update(name=name, **stages)
     return source
 
@@ -54,13 +55,14 @@ def failing(error):
     return stage
 
 
-def test_a_source_writes_its_tables_its_quarantine_and_its_run(spark, store):
+def test_a_source_writes_its_tables_its_quarantine_and_its_run(spark, store, tmp_path):
     source = scouts(spark, (1, "a", "Wufo", "Zobrak"), (2, "a", "Wufo", "Plovny"), (3, "a", None, "Grund"))
     report = load_source(source, store, RUN_AT)
     assert (report.records_fetched, report.records_stored, report.errors) == (3, 2, [])
     assert tuples(store.read("players"), "name", "ingested_at") == [("Wufo", RUN_AT)]
     assert tuples(store.read("teams"), "name") == [("Plovny",), ("Zobrak",)]
-    load_source(source, store, RUN_AT)
+    source.landed.write.parquet(str(tmp_path / "notes"))
+    load_source(Scouts(str(tmp_path / "notes")), store, RUN_AT)
     assert tuples(store.read("quarantine"), "feed", "raw_id", "reason") == [("scout_notes", 3, "no_player")]
     assert tuples(store.read("ingest_runs"), "source", "records_fetched", "records_stored") == [("scouts", 3, 2)] * 2
 
