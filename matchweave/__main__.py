@@ -26,7 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("--store-path", help="the store to change; without it, changes go to a scratch store")
     parser.add_argument("--model-path", help="where a learning job saves its model")
-    parser.add_argument("--run-at", type=_instant, help="the run time, in UTC unless it names a zone")
+    parser.add_argument("--run-at", type=_instant, help="the run time, in UTC unless it names a zone; by default, now")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
     return parser
@@ -37,8 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
     job = all_jobs()[given.job]
     options = {name: value for name in ("store_path", "model_path", "run_at") if (value := getattr(given, name))}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters
+    for name in options.keys() - accepted.keys():
         parser.error(f"{given.job} takes no --{name.replace('_', '-')}")
+    if "run_at" in accepted:
+        options.setdefault("run_at", datetime.now(timezone.utc))
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("matchweave").setLevel(logging.INFO)

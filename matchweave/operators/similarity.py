@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.functions.names import subsequence_ratio
+from matchweave.functions.subsequences import subsequence_ratio
+from matchweave.operators.lookup import lookup
 from matchweave.workspace import materialize_counting
 
 WIDEST_WINDOW = 10
@@ -124,9 +125,11 @@ def similar_texts(probes: DataFrame, offers: DataFrame, texts_per_tile: int = TE
         )
     )
 
+    asking = texts.where("probes")
+    offered = lookup(texts.where("offers"), asking.select("block").distinct(), ["block"], "left_semi")
     tasks = max(probes.sparkSession.sparkContext.defaultParallelism, text_count // TEXTS_PER_TASK)
-    probe_windows = _windows(texts.where("probes").repartition(tasks, "id"), probing=True)
-    offer_windows = _windows(texts.where("offers").repartition(tasks, "id"), probing=False)
+    probe_windows = _windows(asking.repartition(tasks, "id"), probing=True)
+    offer_windows = _windows(offered.repartition(tasks, "id"), probing=False)
     if text_count > _TILES_WORTH_LOOKING_FOR * texts_per_tile:
         crowded, crowded_count = materialize_counting(_crowded_windows(texts, texts_per_tile))
         if crowded_count:
@@ -141,9 +144,9 @@ def similar_texts(probes: DataFrame, offers: DataFrame, texts_per_tile: int = TE
         .selectExpr("probe.id", "offer.id as offered_id")
         .distinct()
     )
-    asking = texts.where("probes").select("id", "block", "text", "leader", "min_ratio")
-    offered = texts.where("offers").selectExpr("id as offered_id", "block", "text as offered_text", "offered_leader")
-    paired = candidates.join(asking, "id").join(offered, ["offered_id", "block"])
+    probe_texts = asking.select("id", "block", "text", "leader", "min_ratio")
+    offer_texts = texts.where("offers").selectExpr("id offered_id", "block", "text offered_text", "offered_leader")
+    paired = candidates.join(probe_texts, "id").join(offer_texts, ["offered_id", "block"])
     # As a generated column the ratio is computed once; a plain one would be computed again for the filter.
     scored = paired.withColumn("ratio", F.explode(F.array(subsequence_ratio("text", "offered_text"))))
     return scored.where("ratio >= min_ratio").drop("id", "offered_id", "min_ratio")

@@ -48,7 +48,8 @@ def load_weekly(store: Store, pages: DataFrame, run_at: datetime, stop_after: in
     """Load the pages one week of fetches at a time, oldest first, going on after the last finished load.
 
     A load's matches, mappings, report and the mark that it is finished are one transaction, so the job can
-    be stopped anywhere, or by `stop_after` loads. Returns the reports of all loads so far.
+    be stopped anywhere, or by `stop_after` loads. It is meant for a backlog of whole weeks: pages that land
+    in a finished week are left to `MatchFeed`. Returns the reports of all loads so far.
     """
     store.declare(MATCH_LOADS)
     if last_week := store.version.progress.get(MATCH_LOADS.name):

@@ -30,8 +30,10 @@ PAGE_SCHEMA = f"""struct<matches: array<struct<
     score: struct<fullTime: struct<home: int, away: int>>,
     referees: array<struct<name: string>>>>>"""
 
-# The feed's status codes; any other, such as SCHEDULED or TIMED, means scheduled.
+# The feed's status codes and the store's word for each; an unknown code means scheduled.
 STATUS_CODES = {
+    "SCHEDULED": "scheduled",
+    "TIMED": "scheduled",
     "IN_PLAY": "live",
     "PAUSED": "live",
     "FINISHED": "finished",
