@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchweave.operators.lookup import lookup
 from matchweave.workspace import materialize, materialize_counting
 
-CONFLICTS_PER_TASK = 200_000
+CONFLICTS_PER_TASK = 100_000
 
 
 def _settle_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,14 +35,20 @@ def _preceded(wants: DataFrame, holds: DataFrame) -> DataFrame:
     return lookup(wants, first_holders, ["item"], "inner").where("first_turn < turn").drop("first_turn")
 
 
+def _earliest_losers(conflicts: DataFrame, conflicts_per_task: int) -> DataFrame:
+    """The losers among as many of the earliest conflicts as one task takes; no later turn can affect them."""
+    earliest = conflicts.select("turn", "item", "holds").orderBy("turn", "holds").limit(conflicts_per_task)
+    in_order = earliest.coalesce(1).sortWithinPartitions("turn", "holds")
+    return in_order.mapInArrow(_settle_in_order, earliest.schema).select("turn")
+
+
 def first_come_winners(wants: DataFrame, holds: DataFrame, conflicts_per_task: int = CONFLICTS_PER_TASK) -> DataFrame:
     """The rows of `holds` whose contender wants no item that an earlier winner holds.
 
     Both inputs have the columns `turn`, unique to a contender, and the text `item`. The winners are the
     lexicographically first maximal independent set, found in parallel passes (Blelloch, Fineman and Shun,
-    2012): contenders that nobody precedes win, and those who want their items leave. Once the remaining
-    conflicts are counted to be few, one task settles them, so that a long chain of rivals does not take a
-    pass per link.
+    2012): contenders that nobody precedes win, and those who want their items leave. In each pass one task also
+    settles a bounded number of the earliest conflicts, so that a long chain of rivals does not take a pass per link.
     """
     columns = holds.columns
     while True:
@@ -54,15 +60,13 @@ def first_come_winners(wants: DataFrame, holds: DataFrame, conflicts_per_task: i
             "contested",
         )
         wants, holds = claims.where("not holds").select("turn", "item"), claims.where("holds").select(columns)
+        if not conflict_count:
+            return holds
+        losers = _earliest_losers(claims.where("contested"), conflicts_per_task)
         if conflict_count <= conflicts_per_task:
-            break
-        unrivalled = holds.join(_preceded(wants, holds), "turn", "left_anti")
-        beaten = materialize(_preceded(wants, unrivalled).select("turn").distinct())
-        holds = holds.join(beaten, "turn", "left_anti")
-        wants = materialize(_preceded(wants, holds).join(beaten, "turn", "left_anti"))
+            return holds.join(losers, "turn", "left_anti")
 
-    if not conflict_count:
-        return holds
-    conflicts = claims.where("contested").select("turn", "item", "holds")
-    in_order = conflicts.repartition(1).sortWithinPartitions("turn", "holds")
-    return holds.join(in_order.mapInArrow(_settle_in_order, conflicts.schema), "turn", "left_anti")
+        unrivalled = holds.join(_preceded(wants, holds), "turn", "left_anti")
+        losers = materialize(losers.union(_preceded(wants, unrivalled).select("turn")).distinct())
+        holds = holds.join(losers, "turn", "left_anti")
+        wants = materialize(_preceded(wants, holds).join(losers, "turn", "left_anti"))

@@ -1,10 +1,12 @@
 """Jobs that match names give what comparing all pairs, one record after another, gives."""
 
 import itertools
+from collections import defaultdict
 
 import pytest
 
 from matchweave.plans import checks, identities, loads, streams
+from matchweave.store.catalog import CORE_TABLES
 from tests import brute_force
 from tests.brute_force import THRESHOLDS, SlowStore, first_records, stored_entities, upserted
 from tests.support import ask, assert_same_rows, stated
@@ -104,27 +106,64 @@ def test_resolution_by_squad(data_dir, result):
     assert_resolved(result, "player", decisions)
 
 
+def groups(rows, are_neighbours):
+    pairs = (pair for pair in itertools.combinations(rows, 2) if are_neighbours(*pair))
+    return brute_force.components((a["canonical_id"], b["canonical_id"]) for a, b in pairs)
+
+
+def clusters(data_dir, entity_type):
+    accept, _ = THRESHOLDS[entity_type]
+    return groups(stored_entities(data_dir, entity_type), lambda a, b: brute_force.score(entity_type, a, b) >= accept)
+
+
 @pytest.mark.parametrize("job", [identities.cluster_canonical_entities])
 def test_clusters(data_dir, result):
-    expected = []
-    for entity_type, (accept, _) in THRESHOLDS.items():
-        pairs = itertools.combinations(stored_entities(data_dir, entity_type), 2)
-        edges = [
-            (a["canonical_id"], b["canonical_id"]) for a, b in pairs if brute_force.score(entity_type, a, b) >= accept
-        ]
-        expected += [
-            {
-                "canonical_id": member,
-                "entity_type": entity_type,
-                "cluster_id": min(cluster),
-                "cluster_size": len(cluster),
-            }
-            for cluster in brute_force.components(edges)
-            for member in cluster
-        ]
+    expected = [
+        {"canonical_id": member, "entity_type": entity_type, "cluster_id": min(cluster), "cluster_size": len(cluster)}
+        for entity_type in THRESHOLDS
+        for cluster in clusters(data_dir, entity_type)
+        for member in cluster
+    ]
     assert_same_rows(result, expected)
 
 
+@pytest.mark.parametrize("job", [identities.rewrite_merged_ids])
+def test_merging(data_dir, result):
+    slow = SlowStore(data_dir)
+    survivors = {old: min(group) for kind in THRESHOLDS for group in clusters(data_dir, kind) for old in group}
+    listings = defaultdict(list)
+    for match in slow.matches.values():
+        teams = (
+            slow.mappings.get(("team", match["source"], match[f"{side}_team_source_id"])) for side in ("home", "away")
+        )
+        listings[tuple(survivors.get(team, team) for team in teams)].append(match)
+
+    def are_close(a, b):
+        return abs(a["kickoff_utc"].timestamp() // 3600 - b["kickoff_utc"].timestamp() // 3600) <= 12
+
+    for matches in (matches for teams, matches in listings.items() if all(teams)):
+        survivors |= {old: min(group) for group in groups(matches, are_close) for old in group}
+
+    tables = {
+        "matches": slow.matches.values(),
+        "id_mappings": ask(data_dir, "from id_mappings"),
+        "canonical_teams": slow.entities["team"],
+        "canonical_players": slow.entities["player"],
+        "entity_review_queue": ask(data_dir, "from review_queue"),
+        "manual_overrides": stated(data_dir, "apply_manual_overrides"),
+        "odds_snapshots": stated(data_dir, "upsert_odds_snapshots"),
+        "weather_records": stated(data_dir, "ingest_weather"),
+    }
+    keys = {table.name: table.keys for table in CORE_TABLES}
+    assert tables.keys() <= {report["table_name"] for report in result}
+    for name, *counts in (report.values() for report in result):
+        before = tables.get(name, [])
+        ids = [{column: row[column] for column in row if column.endswith("canonical_id")} for row in before]
+        moved = sum(any(survivors.get(old, old) != old for old in row.values()) for row in ids)
+        after = len({tuple(survivors.get(row[key], row[key]) for key in keys[name]) for row in before})
+        assert counts == [len(before), moved, len(before) - after, after], name
+
+
 @pytest.mark.parametrize("job", [loads.ingest_match_teams])
 def test_teams_of_the_match_feed(data_dir, result):
     assert_same_rows(result, SlowStore(data_dir).load_matches())
