@@ -15,7 +15,14 @@ from matchweave.store.catalog import SOURCE_KEY
 
 def mappings_of(mappings: DataFrame, entity_type: str) -> DataFrame:
     """`source`, `source_id` and `canonical_id` of one entity type."""
-    return mappings.where(f"entity_type = '{entity_type}'").select(*SOURCE_KEY, "canonical_id")
+    return mappings.where(F.col("entity_type") == entity_type).select(*SOURCE_KEY, "canonical_id")
+
+
+def canonical_id_of(mappings: DataFrame, entity_type: str, source: str, source_id: str) -> str | None:
+    """Look up a single id, for a person at a prompt; jobs use `with_canonical_ids`."""
+    is_wanted = (F.col("source") == source) & (F.col("source_id") == source_id)
+    found = mappings_of(mappings, entity_type).where(is_wanted).first()
+    return found.canonical_id if found else None
 
 
 def with_canonical_ids(

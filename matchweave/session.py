@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The legacy timestamp encoding has no statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A row can be a whole web page, and a batch of them must fit a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A load runs more distinct stages than the default cache holds, so each batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",

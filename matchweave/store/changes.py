@@ -53,23 +53,27 @@ class TableFolder:
 
         The row count and the check of the rules also cover the rows that a later one overwrites.
         """
-        names = self.table.schema.names
-        checked = self.table.conform(rows, last_by or ())
+        conformed = self.table.conform(rows, last_by or ())
         breach = first_broken_rule(self.table.all_rules)
         if last_by is None:
-            checked = checked.withColumns({"_copies": F.lit(1), "_breach": breach})
-        else:
-            order = last_by or names
-            checked = latest_per_key(checked, self.table.keys, order, _copies=F.count("*"), _breach=F.min(breach))
+            return self._write(conformed.withColumn("_breach", breach), "count(*)", "min(_breach)")
+        order = last_by or self.table.schema.names
+        last = latest_per_key(conformed, self.table.keys, order, _copies=F.count("*"), _breach=F.min(breach))
+        return self._write(last, "zeroifnull(sum(_copies))", "min(_breach)")
 
+    def carry_over(self, stored_rows: DataFrame) -> list[str]:
+        """Write rows that are in the table already to new files."""
+        return self._write(stored_rows, "count(*)").files
+
+    def _write(self, rows: DataFrame, row_count: str, breach: str = "string(null)") -> StagedBatch:
         cluster_by = self.table.cluster_by
         if cluster_by and input_bytes(rows) >= LARGE_BATCH_BYTES:
-            checked = checked.repartitionByRange(cluster_by, *self.table.keys).sortWithinPartitions(cluster_by)
-
-        measures = {"rows": "coalesce(sum(_copies), 0)", "breach": "min(_breach)"}
+            rows = rows.repartitionByRange(cluster_by, *self.table.keys).sortWithinPartitions(cluster_by)
+        measures = {"rows": row_count, "breach": breach}
         if cluster_by in self.table.keys:
             measures |= {"first": f"bigint(min({cluster_by}))", "last": f"bigint(max({cluster_by}))"}
-        written, measured = write_measured(checked, f"{self.path}/{uuid.uuid4().hex}", measures, names)
+
+        written, measured = write_measured(rows, f"{self.path}/{uuid.uuid4().hex}", measures, self.table.schema.names)
         if measured["breach"]:
             raise RefusedBatch(f"{self.table.name}: a row breaks the rule {measured['breach']}")
         files = files_of(written) if measured["rows"] else []
@@ -170,7 +174,7 @@ class Upsert(Change):
         batch = folder.stage(self.rows, None if self.unique_keys else self.order)
         touched, untouched = folder.split_by_keys(files, batch)
         if touched:
-            untouched = untouched + folder.stage(folder.by_key(folder.scan(touched), batch.rows, "left_anti")).files
+            untouched = untouched + folder.carry_over(folder.by_key(folder.scan(touched), batch.rows, "left_anti"))
         return untouched + batch.files, batch.row_count
 
 

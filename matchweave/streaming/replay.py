@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchweave.files import Folder, files_of
 from matchweave.sizing import task_count
@@ -24,7 +25,9 @@ def replay(table: DataFrame, order: Sequence[str], path: str, batches: int | Non
     batches = batches or max(FEWEST_BATCHES, math.ceil(task_count(table) / spark.sparkContext.defaultParallelism))
     files_per_batch = task_count(table, share=1 / batches)
     if not folder.has("_SUCCESS"):
-        table.repartitionByRange(batches * files_per_batch, *order).write.mode("append").parquet(path)
+        # The input partition comes last, to part a mass of identical rows.
+        ranges = table.repartitionByRange(batches * files_per_batch, *order, F.spark_partition_id())
+        ranges.write.mode("append").parquet(path)
     for number, file in enumerate(files_of(spark.read.schema(table.schema).parquet(path)), start=1):
         folder.set_modified(file.rpartition("/")[2], number * 1_000)
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "100000d"}

@@ -9,6 +9,7 @@ from unittest import mock
 import pytest
 
 from matchweave.identity import crowds, curation, duplicates, minting
+from matchweave.identity.mappings import canonical_id_of
 from matchweave.identity.resolver import resolve
 from matchweave.identity.scoring import TEAM_RULES
 from matchweave.plans import identities
@@ -183,6 +184,8 @@ def test_a_curator_can_work_by_hand(spark, store):
     assert curation.decide_review(store, waiting["Newcastle Uni"], False, RUN_AT, create_new=False) is None
     mapped = dict(tuples(store.read("id_mappings"), "source_id", "canonical_id"))
     assert mapped == {**dict.fromkeys(names[:3], approved), "The Magpies": "team_chosen"}
+    looked_up = [canonical_id_of(store.read("id_mappings"), "team", source, "The Magpies") for source in "ab"]
+    assert looked_up == ["team_chosen", None]
 
     store.commit(*resolve(store, sightings, TEAM_RULES, ["n"]).changes(RUN_AT))
     assert tuples(store.read("entity_review_queue"), "status") == [("approved",), ("rejected",)]
