@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
 from matchweave.store import Store
 from matchweave.store.catalog import ODDS_SNAPSHOTS, PLAUSIBLE_GOALS, PLAUSIBLE_PRICE, QUALITY_CHECK_RESULTS, SOURCE_KEY
+from matchweave.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -164,11 +166,12 @@ def quality_suite(
     """Run the twelve default checks and keep their results; checked tables that are empty are loaded first."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, FEED_STATE)
-    for source in (TeamFeed, XgFeed, WeatherFeed):
-        if store.is_empty(source.target):
-            load_source(source(data.path(source.feed)), store, run_at)
-    if store.is_empty(ODDS_SNAPSHOTS.name):
-        store.commit(snapshot_changes(data.read_spread("odds_log")))
+    loads = {
+        source.target: partial(load_source, source(data.path(source.feed)), store, run_at)
+        for source in (XgFeed, TeamFeed, WeatherFeed)
+    }
+    loads[ODDS_SNAPSHOTS.name] = lambda: store.commit(snapshot_changes(data.read_spread("odds_log")))
+    concurrently(spark, lambda table: loads[table](), filter(store.is_empty, loads))
     log.info("%s", summarize(run_checks(store, run_at)))
     return _results_at(store, run_at)
 

@@ -121,6 +121,8 @@ class LoadFailed(RuntimeError):
 def _stage(name: str, report: RunReport, store: Store) -> Iterator[None]:
     try:
         yield
+    except LoadFailed:
+        raise
     except Exception as error:
         report.records_stored = 0
         report.errors.append(f"{name}: {error}")
@@ -141,10 +143,11 @@ def load_source(
     with _stage("fetch", report, store):
         validated = source.validate(source.read(store.spark))
         records, report.records_fetched = materialize_counting(validated, source.counts_as_fetched)
-    with _stage("transform", report, store):
-        report.records = load.sift(records, *source.locator)
-        changes = source.transform(report.records, load)
+    # The transaction begins before `transform` reads the store, so that it notices what others change meanwhile.
     with _stage("store", report, store), store.transaction() as transaction:
+        with _stage("transform", report, store):
+            report.records = load.sift(records, *source.locator)
+            changes = source.transform(report.records, load)
         report.records_stored = transaction.apply(*changes, load.quarantine()).get(source.target, 0)
         transaction.apply(report.recorded(store.spark))
         transaction.progress.update(progress or {})

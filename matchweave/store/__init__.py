@@ -3,5 +3,18 @@
 from matchweave.store.changes import Append, Change, Insert, Merge, Replace, Update, Upsert
 from matchweave.store.store import Store
 from matchweave.store.tables import RefusedBatch, Table
+from matchweave.store.versions import ConflictingWrite
 
-__all__ = ["Append", "Change", "Insert", "Merge", "RefusedBatch", "Replace", "Store", "Table", "Update", "Upsert"]
+__all__ = [
+    "Append",
+    "Change",
+    "ConflictingWrite",
+    "Insert",
+    "Merge",
+    "RefusedBatch",
+    "Replace",
+    "Store",
+    "Table",
+    "Update",
+    "Upsert",
+]

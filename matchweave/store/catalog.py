@@ -181,6 +181,7 @@ QUARANTINE = Table(
     """feed string not null, path string not null, raw_id bigint not null, source string, reason string not null,
     quarantined_at timestamp""",
     ("feed", "path", "raw_id"),
+    keyed_log=True,
 )
 INGEST_RUNS = Table(
     "ingest_runs",

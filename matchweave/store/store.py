@@ -1,19 +1,18 @@
 """A folder of Parquet tables that change together or not at all.
 
 Plain Parquet has no MERGE and no transactions. So data files are only ever added, and a numbered JSON file
-lists those that make up each table. Publishing the next list is the one step that readers can see. A store
-has one writer at a time.
+lists those that make up each table. Publishing the next list is the one step that readers can see. Jobs and
+streams that share a `Store` may write at once, as long as they change different tables or only add to logs.
 """
 
 from __future__ import annotations
 
-import json
 import re
+import threading
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +21,7 @@ from matchweave.files import Folder, files_of
 from matchweave.store.catalog import BOOKKEEPING_TABLES, CORE_TABLES
 from matchweave.store.changes import Append, Change, Insert, Replace, TableFolder, Upsert
 from matchweave.store.tables import RefusedBatch, Table
+from matchweave.store.versions import Version
 from matchweave.workspace import concurrently, union_all
 
 _VERSIONS = range(1, 10**9)
@@ -31,22 +31,6 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:09d}.json"
 
 
-@dataclass(frozen=True)
-class Version:
-    """Every table's declaration and files, and how far each resumable job has come."""
-
-    number: int = 0
-    tables: dict[str, Table] = field(default_factory=dict)
-    files: dict[str, list[str]] = field(default_factory=dict)
-    progress: dict[str, Any] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        fields = json.loads(text)
-        tables = {name: Table(**{**table, "keys": tuple(table["keys"])}) for name, table in fields["tables"].items()}
-        return cls(**{**fields, "tables": tables})
-
-
 class Transaction:
     """Changes that will be published together. Until then, `Store.read` shows none of them."""
 
@@ -87,6 +71,7 @@ class Store:
         self._root = Folder(spark, path)
         self._declared: dict[str, Table] = {}
         self._version = Version()
+        self._publishing = threading.RLock()
         existing = self.version.tables
         self.declare(*(table for table in (*CORE_TABLES, *BOOKKEEPING_TABLES) if table.name not in existing))
         self.declare(*extra_tables)
@@ -98,10 +83,11 @@ class Store:
     @property
     def version(self) -> Version:
         """The newest published version."""
-        if self._root.has(_version_file(self._version.number + 1)):
-            newest = bisect_left(_VERSIONS, True, key=lambda number: not self._root.has(_version_file(number)))
-            self._version = Version.from_json(self._root.read_text(_version_file(newest)))
-        return self._version
+        with self._publishing:
+            if self._root.has(_version_file(self._version.number + 1)):
+                newest = bisect_left(_VERSIONS, True, key=lambda number: not self._root.has(_version_file(number)))
+                self._version = Version.from_json(self._root.read_text(_version_file(newest)))
+            return self._version
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -137,16 +123,18 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything done in the block as one version, unless it raises or another writer was faster."""
+        """Publish everything done in the block as one version, unless it raises or conflicts with another."""
         base = self.version
         transaction = Transaction(self, base)
         yield transaction
         tables = {**base.tables, **self._declared}
         files = {table: transaction.files.get(table, []) for table in tables}
-        if (tables, files, transaction.progress) != (base.tables, base.files, base.progress):
-            published = Version(base.number + 1, tables, files, transaction.progress)
-            self._root.publish_text(_version_file(published.number), json.dumps(asdict(published)))
-            self._version = published
+        changed = Version(base.number, tables, files, transaction.progress)
+        if changed != base:
+            with self._publishing:
+                published = self.version.followed_by(base, changed)
+                self._root.publish_text(_version_file(published.number), published.to_json())
+                self._version = published
 
     def commit(self, *changes: Change) -> dict[str, int]:
         """Publish changes together; return the rows that each table took in."""

@@ -24,6 +24,7 @@ class Table:
     defaults: SQL for columns that a batch may leave out.
     cluster_by: a column that grows with time. Large batches are laid out by it, so that the recent rows
         which later batches correct sit in few files.
+    keyed_log: rows are only ever added, and writers that run at once do not add the same keys.
     """
 
     name: str
@@ -32,6 +33,11 @@ class Table:
     rules: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     cluster_by: str | None = None
+    keyed_log: bool = False
+
+    @property
+    def is_log(self) -> bool:
+        return self.keyed_log or not self.keys
 
     @cached_property
     def schema(self) -> StructType:

@@ -1,0 +1,51 @@
+"""What a store consists of at one moment, and how two writers' work is put together."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, field
+from typing import Any
+
+from matchweave.store.tables import Table
+
+
+class ConflictingWrite(RuntimeError):
+    """Another writer changed the same table or progress mark first. Nothing was published; run the job again."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """Every table's declaration and files, and how far each resumable job has come."""
+
+    number: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    files: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        fields = json.loads(text)
+        tables = {name: Table(**{**table, "keys": tuple(table["keys"])}) for name, table in fields["tables"].items()}
+        return cls(**{**fields, "tables": tables})
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    def followed_by(self, base: Version, changed: Version) -> Version:
+        """The next version: this one with what a writer that started from `base` has `changed`."""
+        files, progress = dict(self.files), dict(self.progress)
+        for name, mine in changed.files.items():
+            before, current = base.files.get(name, []), self.files.get(name, [])
+            if current == before:
+                files[name] = mine
+            elif changed.tables[name].is_log and mine[: len(before)] == before:
+                files[name] = current + mine[len(before) :]
+            elif mine != before:
+                raise ConflictingWrite(f"the table {name} has changed meanwhile")
+        for marker, mine in changed.progress.items():
+            if mine != base.progress.get(marker):
+                if self.progress.get(marker) != base.progress.get(marker):
+                    raise ConflictingWrite(f"{marker} is being run by another writer")
+                progress[marker] = mine
+        declared = {name: table for name, table in changed.tables.items() if table != base.tables.get(name)}
+        return Version(self.number + 1, {**self.tables, **declared}, files, progress)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from matchweave.store import Append, Insert, Merge, RefusedBatch, Store, Table, Upsert, changes
+from matchweave.store import Append, ConflictingWrite, Insert, Merge, RefusedBatch, Store, Table, Upsert, changes
 from matchweave.store.catalog import (
     CORE_TABLES,
     ID_MAPPINGS,
@@ -127,12 +127,31 @@ def test_readers_see_nothing_of_an_open_transaction(spark, store):
 
 
 def test_a_writer_that_was_overtaken_fails(spark, store):
-    with pytest.raises(FileExistsError), store.transaction() as transaction:
+    with pytest.raises(ConflictingWrite), store.transaction() as transaction:
         transaction.apply(Upsert("teams", teams(spark, ("a", "1", "Slow", None))))
         Store(spark, store.path).write("teams", teams(spark, ("a", "1", "Fast", None)))
     assert tuples(store.read("teams"), "name") == [("Fast",)]
 
 
+def test_writers_of_different_tables_and_of_one_log_both_succeed(spark, store):
+    store.declare(Table("notes", "note string"))
+
+    def note(text):
+        return Append("notes", frame(spark, "note string", [(text,)]))
+
+    with store.transaction() as slow:
+        slow.apply(Upsert("teams", teams(spark, ("a", "1", "Zobrak", None))), note("slow"))
+        slow.progress["slow"] = 1
+        with store.transaction() as fast:
+            fast.apply(Upsert("odds_snapshots", snapshots(spark, price())), note("fast"))
+            fast.progress["fast"] = 1
+    assert tuples(store.row_counts(["notes", "odds_snapshots", "teams"]), "row_count") == [(1,), (1,), (2,)]
+    assert store.version.progress == {"slow": 1, "fast": 1}
+
+    with pytest.raises(ConflictingWrite), store.transaction() as first, store.transaction() as second:
+        first.progress["slow"] = second.progress["slow"] = 2
+
+
 def test_inserts_never_change_a_row(spark, store):
     store.write("teams", teams(spark, ("a", "1", "Stored", None)))
     first, second = teams(spark, ("a", "1", "First", None), ("a", "2", "First", None)), teams(
