@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.operators.components import connected_components
@@ -13,6 +15,8 @@ from matchweave.workspace import materialize_counting
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
 
+Made = TypeVar("Made")
+
 
 def join_side(narrow: DataFrame) -> DataFrame:
     """Write and count rows of a few short columns. Up to `BROADCAST_ROWS` a join broadcasts them, else it shuffles."""
@@ -30,6 +34,18 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def once_per_worker(spark: SparkSession, make: Callable[..., Made], *arguments) -> Callable[[], Made]:
+    """Broadcast the arguments, and give tasks a way to `make(*arguments)` that a Python worker keeps between them."""
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def made() -> Made:
+        if "made" not in shared.value:
+            shared.value["made"] = make(*shared.value["arguments"])
+        return shared.value["made"]
+
+    return made
+
+
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each `id` at either end of the links `a`-`b`, the smallest id that it reaches, as `component_id`."""
     labels = connected_components(links.select(F.col("a").cast("string"), F.col("b").cast("string")))

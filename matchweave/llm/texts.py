@@ -18,8 +18,8 @@ from matchweave.llm.arrays import binary_array, bytes_of, offsets_of, ranges
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-NOT_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
-LETTER_OR_DIGIT = np.array([value > 127 or bytes([value]).isalnum() for value in range(256)])
+NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
+LETTER_OR_DIGIT = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
 
 SLICE_BYTES = 2 * 2**20
 # What a row counts for at least, so that a slice of tiny texts stays small too.
@@ -58,10 +58,10 @@ def in_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Ite
             yield batch[rows]
 
 
-def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, longest: int | None = None) -> Words:
+def split_words(texts: pa.Array, in_word: bytes = NOT_SPACE, longest: int | None = None) -> Words:
     """The runs of the bytes that `in_word` marks. A run of over `longest` bytes becomes several words."""
     data, text_offsets = bytes_of(texts)
-    inside = in_word[data]
+    inside = np.frombuffer(data.tobytes().translate(in_word), bool)
     continues = np.zeros(len(data) + 1, bool)
     continues[1:-1] = inside[:-1] & inside[1:]
     continues[text_offsets] = False
