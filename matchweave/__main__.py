@@ -6,10 +6,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from dataclasses import fields
+from datetime import date, datetime, timezone
 
 from matchweave.plans import all_jobs
 from matchweave.session import build_session
+from matchweave.sources.selection import EVERYTHING, Selection
+
+JOB_OPTIONS = ("store_path", "landing_path", "model_path", "run_at", "batch_rows")
 
 
 def _instant(text: str) -> datetime:
@@ -24,11 +28,22 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=all_jobs(), metavar="job", help="one of the jobs below")
     parser.add_argument("data_dir", help="the folder of the input tables")
-    parser.add_argument("--store-path", help="the store to change; without it, changes go to a scratch store")
+    parser.add_argument("--store-path", help="the store to change or analyse; without it, a scratch store is used")
+    parser.add_argument("--landing-path", help="the landing zone that a backfill reads")
+    parser.add_argument("--batch-rows", type=int, help="how many rows a replayed stream takes at a time")
     parser.add_argument("--model-path", help="where a learning job saves its model")
     parser.add_argument("--run-at", type=_instant, help="the run time, in UTC unless it names a zone; by default, now")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    only = parser.add_argument_group("what a load selects from the feeds")
+    only.add_argument("--competitions", nargs="+", help="competition codes of the match feed")
+    only.add_argument("--season", type=int, help="the year in which the season of matches and xG pages starts")
+    only.add_argument("--status", help="a status code of the match feed, such as FINISHED")
+    only.add_argument("--matchday", type=int)
+    only.add_argument("--date-from", type=date.fromisoformat, help="the first day of kickoff, in UTC")
+    only.add_argument("--date-to", type=date.fromisoformat, help="the last day of kickoff, in UTC")
+    only.add_argument("--league", help="the league of xG pages, or an alias of it")
+    only.add_argument("--sport-keys", nargs="+", help="sport keys of the odds feed")
     return parser
 
 
@@ -36,10 +51,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
     job = all_jobs()[given.job]
-    options = {name: value for name in ("store_path", "model_path", "run_at") if (value := getattr(given, name))}
+    options = {name: value for name in JOB_OPTIONS if (value := getattr(given, name))}
+    if (only := Selection(*(getattr(given, field.name) for field in fields(Selection)))) != EVERYTHING:
+        options["only"] = only
     accepted = inspect.signature(job).parameters
     for name in options.keys() - accepted.keys():
-        parser.error(f"{given.job} takes no --{name.replace('_', '-')}")
+        parser.error(f"{given.job} takes no {'selection' if name == 'only' else '--' + name.replace('_', '-')}")
     if "run_at" in accepted:
         options.setdefault("run_at", datetime.now(timezone.utc))
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.analytics.prices import consensus, plausible
+from matchweave.analytics.prices import closing_summary, consensus, plausible
 from matchweave.analytics.results import IS_PLAYED
-from matchweave.identity.fixtures import TEAM_PAIR
+from matchweave.identity.fixtures import TEAM_PAIR, one_per_fixture
 from matchweave.identity.mappings import with_team_ids
 from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import earliest_per_key, latest_per_key
-from matchweave.store import Table
-from matchweave.store.catalog import PLAUSIBLE_RATING, PLAUSIBLE_XG
+from matchweave.store import Replace, Store, Table
+from matchweave.store.catalog import PLAUSIBLE_RATING, PLAUSIBLE_XG, SOURCE_KEY
 from matchweave.workspace import materialize
 
 _MATCH = "match_canonical_id"
@@ -27,6 +27,17 @@ MATCH_FEATURES = Table(
     temp_c double, condition string, mean_rating double""",
     (_MATCH,),
 )
+MATCH_OVERVIEW = Table(
+    "match_overview",
+    """source string not null, source_id string not null, match_canonical_id string, kickoff_utc timestamp,
+    status string, home_score int, away_score int, closing_prices bigint, p_home double, p_draw double, p_away double,
+    home_xg double, away_xg double, temp_c double, condition string""",
+    SOURCE_KEY,
+)
+
+
+def _by_first_source(facts: DataFrame, keys: list[str], *values: str) -> DataFrame:
+    return earliest_per_key(facts.select(*keys, "source", *values), keys, ["source"]).drop("source")
 
 
 def _last_xg(linked_results: DataFrame) -> DataFrame:
@@ -46,15 +57,32 @@ def match_features(
     facts = [
         consensus(prices, matches),
         _last_xg(linked_results).drop(*TEAM_PAIR),
-        earliest_per_key(weather.select(_MATCH, "source", "temp_c", "condition"), [_MATCH], ["source"]).drop("source"),
+        _by_first_source(weather, [_MATCH], "temp_c", "condition"),
         ratings.groupBy(_MATCH).agg(F.avg("rating").alias("mean_rating")),
     ]
-    features = with_team_ids(matches, mappings).withColumnRenamed("canonical_id", _MATCH)
+    features = with_team_ids(one_per_fixture(matches), mappings).withColumnRenamed("canonical_id", _MATCH)
     for fact in facts:
         features = features.join(fact, _MATCH, "left")
     return features.select(MATCH_FEATURES.schema.names)
 
 
+def write_overview(store: Store) -> DataFrame:
+    """Give every listing in a store's matches its closing prices, expected goals and weather, and keep the result.
+
+    Only the store is read, and no loaded table changes. Facts under stand-in matches give no row.
+    """
+    matches = store.read("matches")
+    rows = with_team_ids(matches, store.read("id_mappings")).withColumnRenamed("canonical_id", _MATCH)
+    rows = lookup(rows, closing_summary(store.read("odds_snapshots"), matches), [_MATCH, "kickoff_utc"])
+    rows = lookup(rows, _by_first_source(store.read("weather_records"), [_MATCH], "temp_c", "condition"), [_MATCH])
+    expected_goals = _by_first_source(store.read("xg_records"), [_MATCH, "team_canonical_id"], "xg")
+    for team, column in zip(TEAM_PAIR, ("home_xg", "away_xg")):
+        rows = lookup(rows, expected_goals.toDF(_MATCH, team, column), [_MATCH, team])
+    store.declare(MATCH_OVERVIEW)
+    store.commit(Replace(MATCH_OVERVIEW.name, rows.fillna(0, "closing_prices").select(MATCH_OVERVIEW.schema.names)))
+    return store.read(MATCH_OVERVIEW.name)
+
+
 def coverage(matches: DataFrame, prices: DataFrame, linked_results: DataFrame, weather: DataFrame) -> DataFrame:
     """Per competition and season, how many finished matches have odds, expected goals and weather."""
     evidence = {
@@ -75,7 +103,7 @@ def coverage(matches: DataFrame, prices: DataFrame, linked_results: DataFrame, w
 def xg_balance(matches: DataFrame, linked_results: DataFrame) -> DataFrame:
     """Each canonical team's goals beside its expected goals, per season, over matches that have both."""
     believable = F.col("home_xg").between(*PLAUSIBLE_XG) & F.col("away_xg").between(*PLAUSIBLE_XG)
-    played = matches.where(IS_PLAYED).withColumnRenamed("canonical_id", _MATCH)
+    played = one_per_fixture(matches.where(IS_PLAYED)).withColumnRenamed("canonical_id", _MATCH)
     # A result is only linked to a match of the same canonical teams, so its team ids serve for both.
     return (
         played.join(_last_xg(linked_results.where(believable)), _MATCH)
@@ -98,7 +126,7 @@ def season_ratings(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per source, player and season, the believable ratings weighted by minutes played."""
     counted = materialize(ratings.where(F.col("rating").between(*PLAUSIBLE_RATING)).where("minutes_played > 0"))
     return (
-        lookup(counted, matches.selectExpr(f"canonical_id as {_MATCH}", "season"), [_MATCH], "inner")
+        lookup(counted, one_per_fixture(matches).selectExpr(f"canonical_id as {_MATCH}", "season"), [_MATCH], "inner")
         .groupBy("source", "player_canonical_id", "season")
         .agg(
             F.expr("count(*) as appearances"),

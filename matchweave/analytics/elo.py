@@ -70,7 +70,7 @@ def _carry_over(rated: DataFrame, games: DataFrame) -> DataFrame:
     )
     carried = games
     for side in _SIDES:
-        carried = lookup(carried, final.toDF(side, "rating"), [side], keys_from=games)
+        carried = lookup(carried, final.toDF(side, "rating"), [side])
         carried = carried.withColumn(f"{side}_start", F.coalesce("rating", f"{side}_start")).drop("rating")
     return materialize(carried)
 

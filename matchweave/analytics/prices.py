@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.functions.times import hours_between, utc_month
+from matchweave.identity.fixtures import kickoffs
 from matchweave.operators.lookup import lookup
 from matchweave.store.catalog import ODDS_SNAPSHOTS, PLAUSIBLE_PRICE
 from matchweave.workspace import materialize
@@ -29,24 +30,28 @@ def plausible(prices: DataFrame) -> DataFrame:
 
 def before_kickoff(prices: DataFrame, matches: DataFrame) -> DataFrame:
     """The plausible prices captured at or before the `kickoff_utc` of a stored match, however late they arrived."""
-    kickoffs = matches.selectExpr("canonical_id as match_canonical_id", "kickoff_utc")
-    return lookup(plausible(prices), kickoffs, ["match_canonical_id"], "inner").where("captured_at <= kickoff_utc")
+    timed = lookup(plausible(prices), kickoffs(matches), ["match_canonical_id"], "inner")
+    return timed.where("captured_at <= kickoff_utc")
 
 
 def match_result_prices(prices: DataFrame) -> DataFrame:
     return prices.where(f"market = '1x2' and selection in {OUTCOMES}")
 
 
-def _full_books(prices: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def _full_books(prices: DataFrame, keys: Sequence[str], order: str, pick: str = "max_by") -> DataFrame:
     """Per key that has all three outcomes: the reciprocal of each one's last price, and their sum, the `overround`."""
     implied = (
-        F.expr(f"1 / max_by(price_decimal, {order}) filter (where selection = '{outcome}') as {outcome}")
+        F.expr(f"1 / {pick}(price_decimal, {order}) filter (where selection = '{outcome}') as {outcome}")
         for outcome in OUTCOMES
     )
     books = prices.groupBy(*keys).agg(*implied)
     return books.selectExpr("*", "home + draw + away as overround").where("overround is not null")
 
 
+def _mean_probabilities() -> list[Column]:
+    return [F.expr(f"avg({name} / overround) as p_{name}") for name in OUTCOMES]
+
+
 def last_quotes(prices: DataFrame, keys: Sequence[str] = LINE) -> DataFrame:
     """The last captured price of each line, with its `captured_at` and `row_id`."""
     # The match goes first because the aggregation sorts, and it tells most rows apart.
@@ -96,10 +101,25 @@ def consensus(prices: DataFrame, matches: DataFrame, known_at_kickoff: bool = Fa
     return (
         _full_books(quotes, ["match_canonical_id", "bookmaker"], "(captured_at, row_id)")
         .groupBy("match_canonical_id")
-        .agg(F.expr("count(*) as bookmakers"), *(F.expr(f"avg({name} / overround) as p_{name}") for name in OUTCOMES))
+        .agg(F.expr("count(*) as bookmakers"), *_mean_probabilities())
     )
 
 
+def closing_summary(snapshots: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per canonical id and kickoff of the matches: the number of `closing_prices`, and the closing consensus.
+
+    Of prices that were captured at the same time, that of the smallest source counts.
+    """
+    listing = ["match_canonical_id", "kickoff_utc"]
+    listed = matches.select("canonical_id", "kickoff_utc").distinct().toDF(*listing)
+    quotes = lookup(plausible(snapshots), listed, listing[:1], "inner").where("captured_at <= kickoff_utc")
+    closing = materialize(last_quotes(quotes, (*LINE, "kickoff_utc")))
+    order = "(-unix_micros(captured_at), source, -row_id)"
+    books = _full_books(match_result_prices(closing), [*listing, "bookmaker"], order, pick="min_by")
+    both = closing.select(*listing, "market").unionByName(books, allowMissingColumns=True)
+    return both.groupBy(*listing).agg(F.count("market").alias("closing_prices"), *_mean_probabilities())
+
+
 def monthly_margins(prices: DataFrame) -> DataFrame:
     """Each bookmaker's overround on the match result; a book below 0.999 would pay out more than it takes."""
     book = ["captured_at", "source", "match_canonical_id", "bookmaker"]

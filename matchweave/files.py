@@ -3,20 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def plain_path(uri: str) -> str:
-    """One spelling, readable by `spark.read`, for the differently encoded file URIs that Spark reports."""
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
-
-
-def files_of(scan: DataFrame) -> list[str]:
-    """The data files behind a file scan, sorted by name."""
-    return sorted(plain_path(uri) for uri in scan.inputFiles())
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -26,7 +14,8 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._to_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path = plain_path(self._fs.makeQualified(given).toUri().toString())
+        self._own = self._fs.makeQualified(given)
+        self.path = self._own.toString()
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
@@ -34,6 +23,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._fs.getContentSummary(self._own).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -52,15 +45,18 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        file = self._child(name)
-        self._fs.setTimes(file, epoch_millis, -1)
-        if self._fs.getFileStatus(file).getModificationTime() != epoch_millis:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
-
-    def make_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed again when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class NewFolder(Folder):
+    """A subfolder under a name of its own. Only these are ever removed, since they hold nothing of anyone else's."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._own, True)
+
+    def make_until_exit(self) -> str:
+        """Make the folder, have it removed when the application ends, and return its path."""
+        self._fs.mkdirs(self._own)
+        self._fs.deleteOnExit(self._own)
+        return self.path

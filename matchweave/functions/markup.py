@@ -19,11 +19,13 @@ def parse_json(text: Column, schema: str) -> Column:
     """JSON text as a value of `schema`, or null unless the text is exactly one complete value of that shape.
 
     `from_json` alone accepts trailing garbage and keeps what it read of a cut-off text. Here the text is
-    followed by a marker field, which is only reached if the text ends where its value does.
+    followed by a marker field, and must also be the one element of an array. Nothing that could follow a value
+    is well formed both in an object and in an array, so no text can close or extend both frames.
     """
     envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(envelope, f"value {schema}, complete boolean", _STRICT_JSON)
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["complete"]), 0)["value"]
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.get(F.filter(F.array(parsed), lambda whole: whole["complete"] & is_alone), 0)["value"]
 
 
 def script_texts(html: Column | str) -> Column:

@@ -19,7 +19,8 @@ from matchweave.identity.mappings import (
 )
 from matchweave.operators.lookup import lookup
 from matchweave.operators.nearest import nearest_within
-from matchweave.store import Insert, Store
+from matchweave.operators.picking import earliest_per_key
+from matchweave.store import Insert
 from matchweave.store.catalog import SOURCE_KEY
 from matchweave.workspace import materialize, materialize_measuring
 
@@ -29,6 +30,17 @@ EVENT = (*SOURCE_KEY, "home_id", "away_id", "starts_at")
 SEARCH_HOURS = 14 * 24
 
 
+def one_per_fixture(matches: DataFrame) -> DataFrame:
+    """Of the listings that share a canonical id since a merge, the one that kicks off first."""
+    return earliest_per_key(matches.dropna(subset="canonical_id"), ["canonical_id"], ["kickoff_utc", *SOURCE_KEY])
+
+
+def kickoffs(matches: DataFrame) -> DataFrame:
+    """Each `match_canonical_id` once, with the first `kickoff_utc` that any of its listings gives."""
+    fixtures = matches.groupBy(F.col("canonical_id").alias("match_canonical_id"))
+    return fixtures.agg(F.min("kickoff_utc").alias("kickoff_utc"))
+
+
 def _fixtures(matches: DataFrame, mappings: DataFrame) -> DataFrame:
     """Stored matches as targets in time. In a tie a minted id counts as its label, so that no hash decides."""
     is_minted = was_minted("canonical_id", "match", *SOURCE_KEY)
@@ -109,14 +121,15 @@ class Placement:
     new_mappings: Insert
 
 
-def place_events(store: Store, events: DataFrame, team_ids: DataFrame, max_hours: int, run_at: datetime) -> Placement:
+def place_events(
+    events: DataFrame, team_ids: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int, run_at: datetime
+) -> Placement:
     """Give each event whose teams are both known a match id.
 
     That is its fixture's. Failing that it is the id mapped to the event, or else a minted stand-in, so
     that facts which arrive before their fixture are kept and can be moved to it later.
     """
-    mappings = store.read("id_mappings")
-    linked = link_events(events, team_ids, store.read("matches"), mappings, max_hours)
+    linked = link_events(events, team_ids, matches, mappings, max_hours)
     resolved = materialize(resolve_match_ids(linked.dropna(subset=TEAM_PAIR), mappings))
     placed = resolved.withColumn("match_canonical_id", F.coalesce("match_canonical_id", "canonical_id"))
     return Placement(placed, minted_match_mappings(resolved.where("match_canonical_id is null"), run_at))

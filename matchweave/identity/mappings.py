@@ -25,14 +25,11 @@ def canonical_id_of(mappings: DataFrame, entity_type: str, source: str, source_i
     return found.canonical_id if found else None
 
 
-def with_canonical_ids(
-    rows: DataFrame, known_ids: DataFrame, keys_from: DataFrame | None = None, **source_id_columns: str
-) -> DataFrame:
+def with_canonical_ids(rows: DataFrame, known_ids: DataFrame, **source_id_columns: str) -> DataFrame:
     """Add one column per keyword: the canonical id of the row's `source` and the named column, else null."""
     ids = known_ids.select(*SOURCE_KEY, "canonical_id")
-    keys_from = rows if keys_from is None else keys_from
     for name, source_id in source_id_columns.items():
-        rows = lookup(rows, ids.toDF("source", source_id, name), ["source", source_id], keys_from=keys_from)
+        rows = lookup(rows, ids.toDF("source", source_id, name), ["source", source_id])
     return rows
 
 
@@ -63,6 +60,6 @@ def with_labels(rows: DataFrame, mappings: DataFrame, **id_columns: str) -> Data
     labels = minting.select("canonical_id", minted_label(*SOURCE_KEY))
     labelled = rows
     for name, id_column in id_columns.items():
-        found = lookup(labelled, labels.toDF(id_column, name), [id_column], keys_from=rows)
+        found = lookup(labelled, labels.toDF(id_column, name), [id_column])
         labelled = found.withColumn(name, F.coalesce(name, id_column))
     return labelled

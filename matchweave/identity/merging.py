@@ -1,37 +1,27 @@
-"""Merging duplicate teams, players and fixtures, and moving everything stored to the surviving ids."""
+"""Proposing which duplicate teams, players and fixtures to merge; `repairs.redirects` carries that out."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.identity.duplicates import cluster_entities, group_listings
+from matchweave.identity.fixtures import one_per_fixture
 from matchweave.operators.lookup import lookup
-from matchweave.operators.picking import latest_per_key
-from matchweave.store import Insert, Replace, Store, Table
-from matchweave.store.catalog import CANONICAL_TABLES, CORE_TABLES
-from matchweave.workspace import concurrently, materialize, union_all
-
-# Lets holders of a retired id find its successor.
-ID_REDIRECTS = Table(
-    "id_redirects",
-    "old_id string not null, new_id string not null, entity_type string not null, merged_at timestamp",
-    ("old_id",),
-)
+from matchweave.store import Store
+from matchweave.store.catalog import CANONICAL_TABLES
+from matchweave.workspace import materialize
 
 
 def redirect(rows: DataFrame, redirects: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """Replace each `old_id` in the given columns by its `new_id`, and flag the rows that `moved`."""
     moved = rows.withColumn("moved", F.lit(False))
     for column in id_columns:
-        successors = redirects.selectExpr(f"old_id as {column}", "new_id")
-        moved = lookup(moved, successors, [column], keys_from=rows).withColumns(
-            {column: F.coalesce("new_id", column), "moved": F.expr("moved or new_id is not null")}
-        )
-        moved = moved.drop("new_id")
+        successors = redirects.selectExpr(f"old_id as {column}", "new_id as successor")
+        edits = {column: F.coalesce("successor", column), "moved": F.expr("moved or successor is not null")}
+        moved = lookup(moved, successors, [column]).withColumns(edits).drop("successor")
     return moved.select(*rows.columns, "moved")
 
 
@@ -52,55 +42,8 @@ def propose_merges(store: Store) -> DataFrame:
     team_mappings = store.read("id_mappings").where("entity_type = 'team'")
     mappings = materialize(redirect(team_mappings, entities, ["canonical_id"]))
     # Listings that share an id since an earlier merge count as one, so that each id has one successor.
-    listings = latest_per_key(store.read("matches").dropna(subset="canonical_id"), ["canonical_id"], ["kickoff_utc"])
+    listings = one_per_fixture(store.read("matches"))
     fixtures = group_listings(materialize(listings), mappings).selectExpr(
         "canonical_id as old_id", "fixture_id as new_id", "'match' as entity_type"
     )
     return materialize(entities.union(fixtures.where("old_id != new_id")))
-
-
-def _id_columns(table: Table) -> list[str]:
-    return [name for name in table.schema.names if name.endswith("canonical_id")]
-
-
-def _without_collisions(rows: DataFrame, table: Table, redirects: DataFrame) -> DataFrame:
-    """One redirected row per key, the survivor's own if it has one. Only rows that cite a survivor are shuffled."""
-    key_ids = [column for column in _id_columns(table) if column in table.keys]
-    if not key_ids:
-        return rows.drop("moved")
-    survivors = redirects.selectExpr("new_id as old_id", "new_id").distinct()
-    marked = redirect(rows.withColumn("is_own", ~F.col("moved")).drop("moved"), survivors, key_ids)
-    values = [name for name in table.schema.names if name not in table.keys]
-    settled = latest_per_key(marked.where("moved"), table.keys, ["is_own", *reversed(values)])
-    return settled.union(marked.where("not moved")).drop("is_own", "moved")
-
-
-def apply_merges(store: Store, redirects: DataFrame, run_at: datetime) -> DataFrame:
-    """Rewrite every table that cites a retired id, in one transaction, and report what became of its rows.
-
-    Facts follow their ids to the surviving fixture, team or player. Where two rows then have one key, the
-    survivor's own row stays. Every source keeps its listing of a fixture, under the fixture's id.
-    """
-    tables = {table.name: store.tables[table.name] for table in CORE_TABLES if _id_columns(table)}
-    redirected = {name: redirect(store.read(name), redirects, _id_columns(table)) for name, table in tables.items()}
-
-    def count(name: str) -> tuple[int, int]:
-        return (0, 0) if store.is_empty(name) else redirected[name].selectExpr("count(*)", "count_if(moved)").first()
-
-    before = dict(zip(tables, concurrently(store.spark, count, tables)))
-    changed = [name for name, (_, moved) in before.items() if moved]
-    store.declare(ID_REDIRECTS)
-    store.commit(
-        Insert(ID_REDIRECTS.name, redirects.withColumn("merged_at", F.lit(run_at))),
-        *(Replace(name, _without_collisions(redirected[name], tables[name], redirects)) for name in changed),
-    )
-    return union_all(
-        store.read(name).selectExpr(
-            f"'{name}' as table_name",
-            f"bigint({rows}) as rows_before",
-            f"bigint({moved}) as rows_rewritten",
-            f"{rows} - count(*) as rows_collapsed",
-            "count(*) as rows_after",
-        )
-        for name, (rows, moved) in before.items()
-    )

@@ -25,12 +25,13 @@ _CROWD_MEMBERS_SEEN = 1_000
 _CROWD_MEMBERS_SETTLED = 16
 
 
-def _probes(ids: DataFrame, rules: MatchRules) -> DataFrame:
-    return listings(ids, rules, rules.review, "probe", "turn").withColumn("turn", F.col("member"))
+def _probes(ids: DataFrame, rules: MatchRules, min_score: float | None = None) -> DataFrame:
+    return listings(ids, rules, min_score or rules.review, "probe", "turn").withColumn("turn", F.col("member"))
 
 
 def _offers(ids: DataFrame, rules: MatchRules) -> DataFrame:
-    return listings(ids, rules, rules.review, "offer", _INCOMING_ENTITY)
+    """Offers to both searches: the wide one, and the narrow one for matches that could link unseen."""
+    return union_all(listings(ids, rules, score, "offer", _INCOMING_ENTITY) for score in {rules.review, rules.accept})
 
 
 def _crowd(ids: DataFrame, id_count: int, rules: MatchRules) -> DataFrame | None:
@@ -45,7 +46,7 @@ def _contenders(ids: DataFrame, pairs: DataFrame, rules: MatchRules) -> DataFram
 
 def _winning_offers(contenders: DataFrame, pairs: DataFrame, rules: MatchRules) -> DataFrame:
     """The offers of the contenders that are new, given the `pairs` among them."""
-    wants = _probes(contenders, rules).join(pairs, "item").where("offered_leader.turn < turn")
+    wants = lookup(_probes(contenders, rules), pairs, ["item"], "inner").where("offered_leader.turn < turn")
     holds = _offers(contenders, rules).select("member.turn", "item", "member")
     return first_come_winners(wants.selectExpr("turn", "offered_item as item"), holds)
 
@@ -70,12 +71,20 @@ def _possibly_new(ids: DataFrame, stored: DataFrame, rules: MatchRules) -> DataF
         offers, stretch = _offers(settled[-1], rules), min(2 * stretch, _CROWD_MEMBERS_SEEN)
 
 
-def best_candidates(ids: DataFrame, id_count: int, entities: DataFrame, rules: MatchRules) -> DataFrame:
-    """For each `turn` that is not new, its best `candidate` among the stored and the earlier new entities."""
-    stored = listings(entities, rules, rules.review, "offer", _STORED_ENTITY)
-    hopeful = ids if _crowd(ids, id_count, rules) is None else _possibly_new(ids, stored, rules)
-    probes = _probes(ids, rules)
-    pairs = similar_items(probes, stored.union(_offers(hopeful, rules)))
+def best_candidates(ids: DataFrame, entities: DataFrame, rules: MatchRules) -> DataFrame:
+    """For each `turn` that is not new, its best `candidate` among the stored and the earlier new entities.
+
+    A search at the review score meets far more names than one at the accept score. An id with a stored entity that
+    reaches the latter is not new, and only as close a match can beat that entity, so it skips the wide search.
+    """
+    stored, narrow = listings(entities, rules, rules.review, "offer", _STORED_ENTITY), _probes(ids, rules, rules.accept)
+    close = similar_items(narrow, listings(entities, rules, rules.accept, "offer", _STORED_ENTITY))
+    linked = lookup(narrow, close, ["item"], "left_semi").selectExpr("turn", "true as links").distinct()
+    ids, doubtful_count = materialize_counting(ids.join(linked, "turn", "left"), "links is null")
+    doubtful = ids.where("links is null")
+    hopeful = doubtful if _crowd(doubtful, doubtful_count, rules) is None else _possibly_new(doubtful, stored, rules)
+    probes = _probes(doubtful, rules).union(_probes(ids.where("links"), rules, rules.accept))
+    pairs = close.union(similar_items(probes, stored.union(_offers(hopeful, rules)))) if doubtful_count else close
     to_stored, to_incoming = pairs.where("offered_leader.is_stored"), pairs.where("not offered_leader.is_stored")
 
     minted = _winning_offers(_contenders(hopeful, to_stored, rules), to_incoming, rules)

@@ -47,13 +47,16 @@ class Resolution:
     rules: MatchRules
     decisions: DataFrame
 
+    def new_mappings(self) -> DataFrame:
+        decided = self.decisions.where("status != 'exact' and canonical_id is not null")
+        typed = decided.withColumn("entity_type", F.lit(self.rules.entity_type))
+        return typed.selectExpr(*MAPPING_KEY, "canonical_id", f"score / {CERTAIN} as confidence")
+
     def changes(self, run_at: datetime) -> list[Change]:
         """The new mappings, minted entities and reviews, to be committed together with the load's facts."""
         entities = CANONICAL_TABLES[self.rules.entity_type]
         decided = self.decisions.withColumns({"entity_type": F.lit(self.rules.entity_type), "now": F.lit(run_at)})
-        mapped = decided.where("status != 'exact' and canonical_id is not null").selectExpr(
-            *MAPPING_KEY, "canonical_id", f"score / {CERTAIN} as confidence", "now as mapped_at"
-        )
+        mapped = self.new_mappings().withColumn("mapped_at", F.lit(run_at))
         minted = decided.where("status = 'new'").selectExpr(
             "canonical_id",
             "name as display_name",
@@ -117,7 +120,7 @@ def resolve(
         _with_known_ids(store, first_sightings(sightings, order), rules.entity_type, order), _IS_UNKNOWN
     )
     if unknown_count:
-        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), unknown_count, entities, rules), "turn", "left")
+        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), entities, rules), "turn", "left")
     else:
         ids = ids.withColumn("candidate", F.lit(None).cast(CANDIDATE_TYPE))
 

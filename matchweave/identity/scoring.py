@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from matchweave.functions.names import normalize_name, sort_words
 from matchweave.operators.lookup import lookup
+from matchweave.operators.picking import earliest_per_key
 from matchweave.operators.similarity import similar_texts
 from matchweave.operators.timeline import Timeline
 from matchweave.store.catalog import SOURCE_KEY
@@ -79,7 +80,7 @@ def listings(rows: DataFrame, rules: MatchRules, min_score: float, side: str, me
         if min_score - bonus <= 100:
             values = (getattr(relation, side) for relation in relations)
             framed = ", ".join(f"length({value}), ':', {value}" for value in values)
-            blocks.append(f"struct(concat('{number}:', {framed}) as block, double({bonus}) as bonus)")
+            blocks.append(f"struct(concat('{min_score}:{number}:', {framed}) as block, double({bonus}) as bonus)")
     return (
         rows.withColumn("text", sort_words("normalized_name"))
         .selectExpr(f"{member} as member", "text", f"inline(array({', '.join(blocks)}))")
@@ -94,27 +95,42 @@ def similar_items(probes: DataFrame, offers: DataFrame) -> DataFrame:
     return materialize(similar_texts(probes, offers).selectExpr(*items, "leader", "offered_leader", "ratio"))
 
 
-def candidate_scores(records: DataFrame, entities: DataFrame, rules: MatchRules, min_score: float) -> DataFrame:
-    """Every pair of a record and a canonical entity that scores at least `min_score`.
-
-    `records` has one row per `source` and `source_id`, with `name`; `entities` has `canonical_id` and
-    `display_name`. Returns the three ids, `ratio` and `score`.
-    """
+def _listed_sides(
+    records: DataFrame, entities: DataFrame, rules: MatchRules, min_score: float
+) -> tuple[DataFrame, DataFrame]:
     named = [
         records.select(*SOURCE_KEY, *rules.context, normalize_name("name").alias("normalized_name")),
         entities.select("canonical_id", *rules.context, normalize_name("display_name").alias("normalized_name")),
     ]
     records, entities = concurrently(records.sparkSession, materialize, named)
     probes = listings(records, rules, min_score, "probe", "struct(source, source_id)")
-    offers = listings(entities, rules, min_score, "offer", "canonical_id")
+    return probes, listings(entities, rules, min_score, "offer", "canonical_id")
+
+
+def candidate_scores(records: DataFrame, entities: DataFrame, rules: MatchRules, min_score: float) -> DataFrame:
+    """Every pair of a record and a canonical entity that scores at least `min_score`.
+
+    `records` has one row per `source` and `source_id`, with `name`; `entities` has `canonical_id` and
+    `display_name`. Returns the three ids, `ratio` and `score`.
+    """
+    probes, offers = _listed_sides(records, entities, rules, min_score)
     offered = offers.selectExpr("item as offered_item", "member as canonical_id")
     return (
-        probes.join(lookup(offered, similar_items(probes, offers), ["offered_item"], "inner"), "item")
+        lookup(probes, lookup(offered, similar_items(probes, offers), ["offered_item"], "inner"), ["item"], "inner")
         .groupBy("member.source", "member.source_id", "canonical_id")
         .agg(F.expr("max(ratio) as ratio"), F.expr("max(ratio + bonus) as score"))
     )
 
 
+def best_scores(records: DataFrame, entities: DataFrame, rules: MatchRules, min_score: float) -> DataFrame:
+    """Of each record's `candidate_scores` the best, then the smallest id. Namesakes are never paired one by one."""
+    probes, offers = _listed_sides(records, entities, rules, min_score)
+    leaders = earliest_per_key(similar_items(probes, offers), ["item"], [F.expr("-ratio"), "offered_leader"])
+    scored = lookup(probes, leaders, ["item"], "inner")
+    scored = scored.selectExpr("member.*", "offered_leader as canonical_id", "ratio + bonus as score")
+    return earliest_per_key(scored, SOURCE_KEY, [F.expr("-score"), "canonical_id"])
+
+
 def rank_candidates(scores: DataFrame) -> DataFrame:
     """Number each record's candidates from 1 by descending score, then by canonical id."""
     ranked = Timeline.of(scores, SOURCE_KEY, [F.desc("score"), "canonical_id"]).with_running_totals(rank=F.lit(1))

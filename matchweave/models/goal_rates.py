@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchweave.analytics.results import IS_PLAYED, appearances
 from matchweave.operators.lookup import lookup
-from matchweave.workspace import materialize, materialize_counting
+from matchweave.workspace import iterate, materialize, materialize_counting
 
 PAIRINGS_PER_TASK = 500_000
 TOLERANCE = 1e-11
@@ -119,13 +119,14 @@ def _fit_across_cluster(pairings: DataFrame, tolerance: float) -> DataFrame:
     named = pairings.selectExpr(*MODEL, _TERMS).select(*_PARAMETER).distinct()
     parameters = named.selectExpr("*", "0d as value", "0d as move", "0d as last_gradient")
     pairings = pairings.selectExpr(*_PAIRING, "goals", "double(games) as expected")
-    for _ in range(MAX_STEPS):
-        parameters = _with_gradients(parameters, pairings)
-        parameters, unsettled = materialize_counting(parameters, f"abs(scaled) >= {tolerance}")
-        if not unsettled:
-            return parameters.select(*_PARAMETER, "value")
-        parameters, pairings = _step(parameters, pairings)
-    raise ArithmeticError("the goal rates did not converge")
+
+    def advance(state: tuple[DataFrame, DataFrame]) -> tuple[tuple[DataFrame, DataFrame | None], bool]:
+        graded, unsettled = materialize_counting(_with_gradients(*state), f"abs(scaled) >= {tolerance}")
+        return (_step(graded, state[1]), False) if unsettled else ((graded, None), True)
+
+    if not (settled := iterate(pairings.sparkSession, advance, (parameters, pairings), MAX_STEPS)):
+        raise ArithmeticError("the goal rates did not converge")
+    return settled[0].select(*_PARAMETER, "value")
 
 
 def goal_rates(
@@ -165,4 +166,4 @@ def goal_rates(
         .agg(F.sum("games").alias("games"), factor("attack", "attack_factor"), factor("defence", "defence_factor"))
     )
     models = fitted.groupBy(*MODEL).agg(factor("base", "base_rate"), factor("home", "home_factor"))
-    return lookup(teams, models, MODEL, "inner", keys_from=fitted)
+    return lookup(teams, models, MODEL, "inner")

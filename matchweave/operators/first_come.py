@@ -54,7 +54,7 @@ def first_come_winners(wants: DataFrame, holds: DataFrame, conflicts_per_task: i
     while True:
         wanted = wants.selectExpr("item", "true as contested").distinct()
         claims, conflict_count = materialize_counting(
-            holds.join(wanted, "item", "left")
+            lookup(holds, wanted, ["item"])
             .withColumn("holds", F.lit(True))
             .unionByName(wants.selectExpr("turn", "item", "true contested", "false holds"), allowMissingColumns=True),
             "contested",

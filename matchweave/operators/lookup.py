@@ -5,38 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchweave.sizing import broadcast_limit, estimated_bytes, input_bytes
+from matchweave.session import split_skewed_joins
 
-# Every key with more than this share of the rows is spread; there are at most 1 / HOT_SHARE such keys.
-HOT_SHARE = 0.002
 
-
-def lookup(
-    facts: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    keys_from: DataFrame | None = None,
-) -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has few rows per key; `how` is left, inner, left_semi or left_anti.
 
-    If either side is small, the join is left to Spark. Otherwise one pass over the key columns finds
-    the hot keys; their facts are salted across all cores, and only their dimension rows are replicated.
-    That pass reads `keys_from` if given, a cheaper frame with the same keys as `facts`.
+    With the facts on the left, adaptive execution can split any of these joins where the shuffle shows a partition
+    to be large, whatever share of the rows that is. Nothing is run to find the hot keys beforehand.
     """
-    keys = list(keys)
-    keys_from = facts if keys_from is None else keys_from
-    small = broadcast_limit(facts.sparkSession)
-    if input_bytes(keys_from) <= small or estimated_bytes(dimension) <= small:
-        return facts.join(dimension, keys, how)
-    fingerprint = F.xxhash64(*keys)
-    fingerprints = keys_from.select(fingerprint.alias("key"))
-    is_hot = fingerprint.isin(fingerprints.freqItems(["key"], HOT_SHARE).first()[0])
-    ways = facts.sparkSession.sparkContext.defaultParallelism
-    # The salt is the input partition, which also parts identical rows and is the same when a task is retried.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % ways).otherwise(0))
-    last_salt = F.when(is_hot, ways - 1).otherwise(0)
-    replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(replicated, [*keys, "_salt"], how).drop("_salt")
+    split_skewed_joins(facts.sparkSession)
+    return facts.join(dimension, list(keys), how)

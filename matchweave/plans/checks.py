@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +26,15 @@ from matchweave.quality.checks import (
 )
 from matchweave.quality.history import backfill_price_checks
 from matchweave.quality.rejections import rejection_rates
-from matchweave.quality.runner import evaluate_checks, run_checks, summarize
+from matchweave.quality.runner import CheckResult, evaluate_checks, recorded, run_checks, summarize
 from matchweave.sources.odds_log import snapshot_changes
-from matchweave.sources.runner import load_source
+from matchweave.sources.runner import RunReport, load_within, recording_failure
 from matchweave.sources.teams import TeamFeed
 from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
 from matchweave.store import Store
-from matchweave.store.catalog import ODDS_SNAPSHOTS, PLAUSIBLE_GOALS, PLAUSIBLE_PRICE, QUALITY_CHECK_RESULTS, SOURCE_KEY
-from matchweave.workspace import concurrently
+from matchweave.store.catalog import ODDS_SNAPSHOTS, PLAUSIBLE_GOALS, PLAUSIBLE_PRICE, SOURCE_KEY
+from matchweave.workspace import concurrently, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -49,9 +48,8 @@ def _evaluate(
     return results.withColumnRenamed("measure", measure) if measure else results.drop("measure")
 
 
-def _results_at(store: Store, run_at: datetime) -> DataFrame:
-    history = store.read(QUALITY_CHECK_RESULTS.name)
-    return history.where(F.col("run_at") == run_at).drop("measure", "run_at").distinct()
+def _shown(store: Store, results: Iterable[CheckResult], run_at: datetime) -> DataFrame:
+    return recorded(store, results, run_at).rows.drop("measure", "run_at")
 
 
 def check_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +154,22 @@ def custom_checks(
         row_rule("attendance_range", "stored_matches", "attendance not between 0 and 200000"),
     ]
     store = data.store(store_path)
-    run_checks(store, run_at, checks, read=data.read)
-    return _results_at(store, run_at).selectExpr("check_name", "* except (check_name)")
+    results = run_checks(store, run_at, checks, read=data.read)
+    return _shown(store, results, run_at).selectExpr("check_name", "* except (check_name)")
+
+
+def _load_checked_tables(data: Inputs, store: Store, run_at: datetime) -> None:
+    """Load those that are empty side by side. They share a transaction, so none sees what another one maps."""
+    sources = {source.target: source(data.path(source.feed)) for source in (XgFeed, TeamFeed, WeatherFeed)}
+    with scratch_scope(store.spark), recording_failure(store), store.transaction() as transaction:
+
+        def load(table: str) -> None:
+            if source := sources.get(table):
+                load_within(transaction, source, RunReport(source.name, table, run_at))
+            else:
+                transaction.apply(snapshot_changes(data.read_spread("odds_log")))
+
+        concurrently(store.spark, load, filter(store.is_empty, [*sources, ODDS_SNAPSHOTS.name]))
 
 
 def quality_suite(
@@ -166,14 +178,10 @@ def quality_suite(
     """Run the twelve default checks and keep their results; checked tables that are empty are loaded first."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, FEED_STATE)
-    loads = {
-        source.target: partial(load_source, source(data.path(source.feed)), store, run_at)
-        for source in (XgFeed, TeamFeed, WeatherFeed)
-    }
-    loads[ODDS_SNAPSHOTS.name] = lambda: store.commit(snapshot_changes(data.read_spread("odds_log")))
-    concurrently(spark, lambda table: loads[table](), filter(store.is_empty, loads))
-    log.info("%s", summarize(run_checks(store, run_at)))
-    return _results_at(store, run_at)
+    _load_checked_tables(data, store, run_at)
+    results = run_checks(store, run_at)
+    log.info("%s", summarize(results))
+    return _shown(store, results, run_at)
 
 
 def feed_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,9 +66,9 @@ def flatten_odds_polls(
     data = Inputs(spark, data_dir)
     load = Load(data.store(store_path), run_at, "odds_polls")
     polls = load.sift(odds.poll_records(data.read_spread("odds_polls")), "poll_id")
-    load.sift(odds.price_records(polls), "poll_id", *odds.LIST_ORDER)
+    records = materialize(odds.price_records(polls.dropDuplicates(["poll_id"])))
+    prices = load.sift(records, "poll_id", *odds.LIST_ORDER)
     load.store.commit(load.quarantine())
-    prices = odds.price_records(polls.dropDuplicates(["poll_id"])).where("reason is null")
     price = ["bookmaker", "market", "selection", "line", "price_decimal", "captured_at", "is_closing"]
     return prices.selectExpr("poll_id", *odds.LIST_ORDER, "source", "source_id as event_id", *price)
 

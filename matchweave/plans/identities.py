@@ -15,7 +15,10 @@ from matchweave.identity.mappings import mappings_of, minted_match_mappings, res
 from matchweave.identity.resolver import Resolution, first_sightings, resolve
 from matchweave.identity.scoring import PLAYER_RULES, TEAM_RULES, MatchRules, candidate_scores, rank_candidates
 from matchweave.identity.squads import resolve_by_squad
+from matchweave.identity.thresholds import threshold_accuracy
 from matchweave.plans.inputs import PLAYER_STATE, RUN_AT, TEAM_STATE, WHOLE_STATE, Inputs
+from matchweave.repairs import stand_ins
+from matchweave.repairs.redirects import retire_ids
 from matchweave.sources import odds, odds_log, players, teams, weather, xg
 from matchweave.sources.state import with_normalized_names
 from matchweave.store import Upsert
@@ -72,6 +75,18 @@ def approx_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(concurrently(spark, automatic, [TEAM_RULES, PLAYER_RULES]))
 
 
+def evaluate_match_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the precision and recall of name matching at each threshold, against the ids already known."""
+    data = Inputs(spark, data_dir)
+    known = data.read("id_mappings"), curation.override_changes(data.read("curator_actions")).rows
+
+    def evaluated(rules: MatchRules) -> DataFrame:
+        entities = data.read("canonical_entities").where(F.col("entity_type") == rules.entity_type)
+        return threshold_accuracy(first_sightings(_sightings(data, rules), ["record_id"]), entities, *known, rules)
+
+    return union_all(concurrently(spark, evaluated, [TEAM_RULES, PLAYER_RULES]))
+
+
 def resolve_teams(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
@@ -199,7 +214,7 @@ def cluster_canonical_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_merged_ids(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Merge duplicate teams, players and fixtures, and show per table how many rows moved or collapsed."""
+    """Merge duplicate teams, players and fixtures, link stand-ins again, and show what moved in each table."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, WHOLE_STATE)
     facts = [
@@ -207,4 +222,7 @@ def rewrite_merged_ids(
         Upsert("weather_records", weather.match_weather(data.read_spread("weather_payloads")), unique_keys=True),
     ]
     store.commit(*(change for change in facts if store.is_empty(change.table)))
-    return merging.apply_merges(store, merging.propose_merges(store), run_at)
+    redirects = merging.propose_merges(store)
+    if stand_ins.has_minted_stand_ins(store):
+        redirects = stand_ins.with_relinks(store, redirects, data.read("odds_polls"), data.read_spread("xg_pages"))
+    return retire_ids(store, redirects, run_at)

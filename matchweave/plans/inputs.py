@@ -9,11 +9,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from matchweave.identity.curation import override_changes
-from matchweave.sizing import spread
+from matchweave.session import split_skewed_joins
+from matchweave.sizing import read_spread
 from matchweave.sources.inputs import RAW_SCHEMAS, raw_id
 from matchweave.sources.odds_log import ODDS_LOG
+from matchweave.sources.players import FACT_LISTS
 from matchweave.sources.state import STATE_SCHEMAS, entity_changes
 from matchweave.store import Change, Replace, Store, Upsert
+from matchweave.store.catalog import ODDS_SNAPSHOTS
 from matchweave.workspace import scratch_path
 
 # The time as of which the input tables were exported.
@@ -38,6 +41,9 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        split_skewed_joins(self.spark)
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -49,7 +55,26 @@ class Inputs:
     def read_spread(self, feed: str) -> DataFrame:
         """A raw table that much work follows on. If it is spread, then by columns that this work groups by anyway."""
         by = ("match_canonical_id", "bookmaker") if feed == ODDS_LOG.name else (raw_id(feed),)
-        return spread(self.read(feed), *by)
+        return read_spread(self.spark, self.path(feed), RAW_SCHEMAS[feed], *by)
+
+    def analysed(self, store_path: str | None, *tables: str) -> list[DataFrame]:
+        """What an analysis reads: one version of the tables in the store at `store_path`, or else the inputs'.
+
+        Among the names, `prices` is the store's odds table or the inputs' price log. The former does not record
+        when a price arrived, so there that is when it was captured.
+        """
+        if not store_path:
+            return [self._exported(table) for table in tables]
+        store = Store(self.spark, store_path)
+        version = store.version.number
+        prices = store.read(ODDS_SNAPSHOTS.name, version).selectExpr("*", "captured_at as received_at")
+        return [prices if table == "prices" else store.read(table, version) for table in tables]
+
+    def _exported(self, table: str) -> DataFrame:
+        for facts in FACT_LISTS:
+            if table == facts.table.name:
+                return facts.current(self.read("player_records"), self.read("id_mappings"))
+        return self.read_spread(ODDS_LOG.name) if table == "prices" else self.read(MIRRORED_INPUTS[table])
 
     def state(self, table: str) -> Change:
         """The change that copies a store table's existing rows from the inputs."""

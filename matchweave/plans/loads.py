@@ -4,29 +4,37 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchweave.analytics import combined
 from matchweave.identity.mappings import with_labels
 from matchweave.operators.picking import earliest_per_key
 from matchweave.plans.inputs import FEED_STATE, FIXTURE_STATE, RUN_AT, TEAM_STATE, WHOLE_STATE, Inputs
 from matchweave.quality.runner import recorded, run_checks, summarize
+from matchweave.repairs.corrections import correct_mappings, fact_differences
 from matchweave.sources import matches, players
+from matchweave.sources.landing import LandingZone
 from matchweave.sources.match_history import load_weekly
 from matchweave.sources.odds import OddsFeed
-from matchweave.sources.runner import Source, load_source, load_sources
+from matchweave.sources.runner import Source, load_source, load_sources, version_before_last_load
+from matchweave.sources.selection import EVERYTHING, Selection
 from matchweave.sources.teams import TeamFeed
 from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
 from matchweave.store import Store
 from matchweave.store.catalog import CORE_TABLES, INGEST_RUNS, SOURCE_KEY
+from matchweave.workspace import scratch_path, union_all
 
 log = logging.getLogger(__name__)
 
 # Fixtures come first, because the other feeds link to them.
 FEED_SOURCES = (matches.MatchFeed, XgFeed, OddsFeed, WeatherFeed)
+MARCH_OVERSEAS = Selection(
+    season=2025, date_from=date(2026, 3, 1), date_to=date(2026, 3, 31), sport_keys=["football_overseas"]
+)
 
 
 def _loaded(
@@ -37,11 +45,11 @@ def _loaded(
     return store
 
 
-def labelled_snapshots(store: Store) -> DataFrame:
+def labelled_snapshots(store: Store, *more: str) -> DataFrame:
     """The odds table with `match_ref` in place of the match id."""
     snapshots = with_labels(store.read("odds_snapshots"), store.read("id_mappings"), match_ref="match_canonical_id")
     price = ["line", "price_decimal", "is_opening", "is_closing"]
-    return snapshots.select("source", "match_ref", "bookmaker", "market", "selection", "captured_at", *price)
+    return snapshots.select("source", "match_ref", "bookmaker", "market", "selection", "captured_at", *more, *price)
 
 
 def open_store(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
@@ -53,14 +61,18 @@ def open_store(spark: SparkSession, data_dir: str, store_path: str | None = None
 
 
 def ingest_matches(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    run_at: datetime = RUN_AT,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Load the match feed, and show the matches table with each row's `change`: inserted, replaced or kept."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, FEED_STATE)
     stored_before = store.read("matches").selectExpr(*SOURCE_KEY, "true as was_stored").distinct()
-    feed = matches.MatchFeed(data.path("match_pages"))
-    in_feed = load_source(feed, store, run_at).records.selectExpr(*SOURCE_KEY, "true as in_feed").distinct()
+    report = load_source(only.source(matches.MatchFeed, data.path("match_pages")), store, run_at, keep_changes=True)
+    in_feed = report.stored_rows.selectExpr(*SOURCE_KEY, "true as in_feed").distinct()
     return (
         with_labels(store.read("matches"), store.read("id_mappings"), match_ref="canonical_id")
         .join(in_feed.join(stored_before, list(SOURCE_KEY), "left"), list(SOURCE_KEY), "left")
@@ -104,17 +116,26 @@ def resume_match_loads(
 
 
 def ingest_odds(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    run_at: datetime = RUN_AT,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Load the odds polls: resolve team names, link events to fixtures, flatten, validate and upsert."""
-    return labelled_snapshots(_loaded(Inputs(spark, data_dir), store_path, FEED_STATE, run_at, OddsFeed))
+    store = _loaded(Inputs(spark, data_dir), store_path, FEED_STATE, run_at, OddsFeed, only.sport_keys)
+    return labelled_snapshots(store)
 
 
 def ingest_xg(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    run_at: datetime = RUN_AT,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Load expected goals from scraped pages: extract, resolve teams, link fixtures and upsert each side."""
-    store = _loaded(Inputs(spark, data_dir), store_path, FEED_STATE, run_at, XgFeed)
+    store = _loaded(Inputs(spark, data_dir), store_path, FEED_STATE, run_at, XgFeed, only.league, only.season)
     ids = {"match_ref": "match_canonical_id", "team_ref": "team_canonical_id"}
     return with_labels(store.read("xg_records"), store.read("id_mappings"), **ids).select("source", *ids, "xg")
 
@@ -128,16 +149,20 @@ def ingest_weather(
 
 
 def ingest_all_sources(
-    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    run_at: datetime = RUN_AT,
+    only: Selection = EVERYTHING,
 ) -> DataFrame:
     """Load all four feeds in order, run the default checks, and show each load's outcome.
 
-    Started again with the same store and run time, it does only what is left.
+    Started again with the same store, run time and selection, it does only what is left.
     """
     data = Inputs(spark, data_dir)
     store = data.store(store_path, FEED_STATE)
-    load_id = run_at.isoformat()
-    load_sources([source(data.path(source.feed)) for source in FEED_SOURCES], store, run_at, load_id)
+    load_id = run_at.isoformat() if only == EVERYTHING else f"{run_at.isoformat()} {only}"
+    load_sources([only.source(kind, data.path(kind.feed)) for kind in FEED_SOURCES], store, run_at, load_id)
     if store.version.progress.get("checks") != load_id:
         results = run_checks(store, run_at, persist=False)
         log.info("%s", summarize(results))
@@ -151,6 +176,64 @@ def ingest_all_sources(
     return outcomes.selectExpr("source as job", "records_fetched", "records_stored", "table_rows", "errors")
 
 
+def analyse_loaded_store(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Load all four feeds, then give each match its closing prices, expected goals and weather from the store."""
+    store_path = store_path or Inputs(spark, data_dir).store(None, FEED_STATE).path
+    ingest_all_sources(spark, data_dir, store_path, run_at)
+    store = Store(spark, store_path)
+    overview = with_labels(combined.write_overview(store), store.read("id_mappings"), match_ref="match_canonical_id")
+    return overview.selectExpr(*SOURCE_KEY, "match_ref", "* except (source, source_id, match_ref, match_canonical_id)")
+
+
+def backfill_from_landing(
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    run_at: datetime = RUN_AT,
+    only: Selection = MARCH_OVERSEAS,
+    landing_path: str | None = None,
+) -> DataFrame:
+    """Load a selection of the landed match, xG and odds feeds, and show what was written for each match.
+
+    Without a `landing_path` that `land_raw_feeds` has filled, the inputs are landed first.
+    """
+    data, kinds = Inputs(spark, data_dir), FEED_SOURCES[:3]
+    store, zone = data.store(store_path, FEED_STATE), LandingZone(spark, landing_path or scratch_path(spark, "landing"))
+    if not landing_path:
+        zone.land({kind.feed: data.read(kind.feed) for kind in kinds})
+    written = []
+    for kind in kinds:
+        source = only.source(kind, zone.read(kind.feed).drop("fetch_day"))
+        rows = load_source(source, store, run_at, keep_changes=True).stored_rows
+        match_id = F.col("canonical_id" if kind is matches.MatchFeed else "match_canonical_id").alias("match_id")
+        keys = rows.groupBy(match_id, *store.tables[kind.target].keys).count()
+        written.append(keys.select(F.lit(kind.target).alias("table_name"), "match_id", "count"))
+    by_match = union_all(written).groupBy("table_name", "match_id")
+    totals = by_match.agg(F.sum("count").alias("records_stored"), F.count("*").alias("keys_written"))
+    labelled = with_labels(totals, store.read("id_mappings"), match_ref="match_id")
+    return labelled.select("table_name", "match_ref", "records_stored", "keys_written")
+
+
+def correct_wrong_mappings(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
+) -> DataFrame:
+    """Let overrides replace the mappings that block them, and show whose facts that changed.
+
+    Of the player, xG and odds feeds, those that the store has never loaded are loaded first.
+    """
+    data = Inputs(spark, data_dir)
+    store = data.store(store_path, FEED_STATE)
+    sources = [kind(data.path(kind.feed)) for kind in (players.PlayerFeed, XgFeed, OddsFeed)]
+    for source in sources:
+        if version_before_last_load(store, source) is None:
+            load_source(source, store, run_at)
+    loaded = store.version.number
+    correct_mappings(store, sources, run_at)
+    return fact_differences(store, loaded)
+
+
 def upsert_teams(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:

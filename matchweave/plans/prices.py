@@ -1,4 +1,4 @@
-"""Jobs that maintain the odds table and analyse the price log."""
+"""Jobs that maintain the odds table, and analyses of its prices or, without a `store_path`, of the price log."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchweave.analytics import prices
 from matchweave.plans.inputs import FIXTURE_STATE, RUN_AT, Inputs
-from matchweave.sizing import spread
+from matchweave.repairs.stand_ins import relink_stand_ins
+from matchweave.sizing import read_spread
 from matchweave.sources import odds_log
 from matchweave.store.catalog import ODDS_SNAPSHOTS_BY_LINE
 
@@ -17,23 +18,20 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).read_spread("odds_log")
 
 
-def _log_and_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _log(spark, data_dir), Inputs(spark, data_dir).read("stored_matches")
-
-
 def validate_odds_rows(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Split price rows into valid and rejected ones, and show the rejected with every rule they break."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path)
     # The files' own schema is read, since the declared one would hide a column that should not be there.
-    odds_log.split_by_validity(store, spread(spark.read.parquet(data.path("odds_log")), "row_id"))
+    odds_log.split_by_validity(store, read_spread(spark, data.path("odds_log"), None, "row_id"))
     return store.read(odds_log.REJECTED_ROWS.name).select("row_id", "market", "price_decimal", "violations")
 
 
 def odds_quality_gate(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Hold back a day's prices when more than five percent are out of range, and publish the rest."""
     data = Inputs(spark, data_dir)
-    return odds_log.gate_deliveries(data.store(store_path), spread(data.read("odds_log"), "row_id"))
+    rows = read_spread(spark, data.path("odds_log"), odds_log.ODDS_LOG.columns, "row_id")
+    return odds_log.gate_deliveries(data.store(store_path), rows)
 
 
 def upsert_odds_snapshots(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
@@ -62,10 +60,11 @@ def reflag_opening_closing(spark: SparkSession, data_dir: str, store_path: str |
 def relink_shadow_matches(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Move prices from stand-in matches to the fixtures that have since arrived."""
+    """Move prices and expected goals from stand-in matches to the fixtures that have since arrived."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, [*FIXTURE_STATE, "odds_log"])
-    return odds_log.relink_shadows(store, data.read("odds_polls"), run_at)
+    xg_pages = None if store.is_empty("xg_records") else data.read_spread("xg_pages")
+    return relink_stand_ins(store, data.read("odds_polls"), xg_pages, run_at)
 
 
 def overwritten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,36 +72,36 @@ def overwritten_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.overwritten_lines(odds_log.storable(_log(spark, data_dir)))
 
 
-def closing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_lines(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Find each bookmaker's last price at or before kickoff."""
-    return prices.closing_lines(*_log_and_matches(spark, data_dir))
+    return prices.closing_lines(*Inputs(spark, data_dir).analysed(store_path, "prices", "matches"))
 
 
-def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_line_value(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Compare earlier prices with the closing line, by bookmaker, market and time before kickoff."""
-    return prices.closing_line_value(*_log_and_matches(spark, data_dir))
+    return prices.closing_line_value(*Inputs(spark, data_dir).analysed(store_path, "prices", "matches"))
 
 
-def closing_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def closing_consensus(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Turn closing prices into the market's margin-free probabilities of each result."""
-    return prices.consensus(*_log_and_matches(spark, data_dir))
+    return prices.consensus(*Inputs(spark, data_dir).analysed(store_path, "prices", "matches"))
 
 
-def odds_before_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def odds_before_kickoff(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Rebuild the best prices known 24, 6 and 1 hours before kickoff, for backtests without hindsight."""
-    return prices.best_known_prices(*_log_and_matches(spark, data_dir))
+    return prices.best_known_prices(*Inputs(spark, data_dir).analysed(store_path, "prices", "matches"))
 
 
-def bookmaker_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookmaker_margins(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Track each bookmaker's monthly margin on the match result, and count impossible books."""
-    return prices.monthly_margins(_log(spark, data_dir))
+    return prices.monthly_margins(*Inputs(spark, data_dir).analysed(store_path, "prices"))
 
 
-def approx_odds_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_odds_profile(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Estimate distinct matches and snapshot keys per source and month, as a cheap watch on coverage."""
-    return prices.monthly_profile(Inputs(spark, data_dir).read("odds_log"))
+    return prices.monthly_profile(*Inputs(spark, data_dir).analysed(store_path, "prices"))
 
 
-def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Estimate each bookmaker's price distribution per market, to choose bounds for range checks."""
-    return prices.price_quantiles(Inputs(spark, data_dir).read("odds_log"))
+    return prices.price_quantiles(*Inputs(spark, data_dir).analysed(store_path, "prices"))

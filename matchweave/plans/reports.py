@@ -1,4 +1,7 @@
-"""Jobs that report on results, squads and the facts around each match."""
+"""Jobs that report on results, squads and the facts around each match.
+
+Standings, form, ratings and squads read what the loads wrote to the store at `store_path`, or else the inputs.
+"""
 
 from __future__ import annotations
 
@@ -42,10 +45,6 @@ HEAD_TO_HEAD = f"""
     having count(*) >= :min_meetings"""
 
 
-def _player_facts(data: Inputs, facts: players.FactList) -> DataFrame:
-    return facts.current(data.read("player_records"), data.read("id_mappings"))
-
-
 def sql_head_to_head(
     spark: SparkSession,
     data_dir: str,
@@ -60,19 +59,19 @@ def sql_head_to_head(
     return Inputs(spark, data_dir).store(store_path, FIXTURE_STATE).sql(HEAD_TO_HEAD, parameters)
 
 
-def league_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_standings(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Build every competition's season table from stored results."""
-    return results.standings(Inputs(spark, data_dir).read("stored_matches"))
+    return results.standings(*Inputs(spark, data_dir).analysed(store_path, "matches"))
 
 
-def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_form(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Give each side of every fixture its form over the last five results before kickoff."""
-    return results.form(Inputs(spark, data_dir).read("stored_matches"))
+    return results.form(*Inputs(spark, data_dir).analysed(store_path, "matches"))
 
 
-def elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def elo_ratings(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Rate team strength match by match."""
-    return elo.elo_ratings(Inputs(spark, data_dir).read("stored_matches"))
+    return elo.elo_ratings(*Inputs(spark, data_dir).analysed(store_path, "matches"))
 
 
 def team_xg_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,7 @@ def match_features(spark: SparkSession, data_dir: str, store_path: str | None =
         *map(data.read, ("stored_matches", "id_mappings", "odds_log")),
         linked_xg(data),
         match_weather(data.read_spread("weather_payloads")),
-        _player_facts(data, players.RATINGS),
+        players.RATINGS.current(data.read("player_records"), data.read("id_mappings")),
     )
     store = data.store(store_path)
     store.declare(combined.MATCH_FEATURES)
@@ -103,20 +102,16 @@ def fixture_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.coverage(data.read("stored_matches"), data.read("odds_log"), linked_xg(data), weather)
 
 
-def squad_value_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def squad_value_at_kickoff(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Sum each side's squad value as it stood before the match, keeping currencies apart."""
-    data = Inputs(spark, data_dir)
-    valuations = _player_facts(data, players.VALUATIONS)
-    return squads.squad_values(data.read("stored_matches"), data.read("id_mappings"), valuations)
+    return squads.squad_values(*Inputs(spark, data_dir).analysed(store_path, *FIXTURE_STATE, "squad_valuations"))
 
 
-def absences_at_kickoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def absences_at_kickoff(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """List the players known to be injured, suspended or doubtful for each side at kickoff."""
-    data = Inputs(spark, data_dir)
-    return squads.absences(data.read("stored_matches"), data.read("id_mappings"), _player_facts(data, players.INJURIES))
+    return squads.absences(*Inputs(spark, data_dir).analysed(store_path, *FIXTURE_STATE, "injury_reports"))
 
 
-def player_season_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_ratings(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Sum up each player's season as a rating weighted by minutes."""
-    data = Inputs(spark, data_dir)
-    return combined.season_ratings(data.read("stored_matches"), _player_facts(data, players.RATINGS))
+    return combined.season_ratings(*Inputs(spark, data_dir).analysed(store_path, "matches", "player_ratings"))

@@ -1,4 +1,4 @@
-"""What Spark knows of a DataFrame's size before running it, and how many tasks that calls for."""
+"""Giving a small but heavily compressed input as many tasks as its content calls for."""
 
 from __future__ import annotations
 
@@ -6,39 +6,15 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-# All of compressed files. Feeds compress a hundredfold, so a file too small to be split can be a lot to parse.
+from matchweave.files import Folder
+
+# Both of compressed files. Feeds compress a hundredfold, so a file too small to be split can be a lot to parse.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 SMALLEST_TASK_BYTES = 16 * 2**10
-LARGEST_TASK_BYTES = 64 * 2**20
-# Spark's figure for an input of which it knows nothing.
-UNKNOWN_BYTES = 2**63 - 1
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The size up to which Spark broadcasts a side of a join by itself; negative if it never does."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimiser's figure for the rows: near the truth for a scan, and far too large after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of everything that the rows are computed from."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(number).stats().sizeInBytes()) for number in range(leaves.size()))
-
-
-def task_count(rows: DataFrame, share: float = 1.0) -> int:
-    """How many tasks suit a share of the rows: one per core, fewer if it is tiny, and more if it is large."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if (size := input_bytes(rows)) >= UNKNOWN_BYTES:
-        return cores
-    return math.ceil(max(min(share * size / SMALLEST_TASK_BYTES, cores), share * size / LARGEST_TASK_BYTES, 1))
 
 
-def spread(scan: DataFrame, *by: str) -> DataFrame:
-    """Deal a scan to more tasks if it has under half the splits that suit it. A large scan is left alone."""
-    tasks = task_count(scan)
-    return scan.repartition(tasks, *by) if 2 * math.ceil(input_bytes(scan) / SMALLEST_SPLIT_BYTES) < tasks else scan
+def read_spread(spark: SparkSession, path: str, schema: str | None, *by: str) -> DataFrame:
+    """Read Parquet, and deal it to more tasks if its splits leave most cores idle. A large input is left alone."""
+    scan, size = (spark.read.schema(schema) if schema else spark.read).parquet(path), Folder(spark, path).size()
+    tasks = min(math.ceil(size / SMALLEST_TASK_BYTES), spark.sparkContext.defaultParallelism)
+    return scan.repartition(tasks, *by) if 2 * math.ceil(size / SMALLEST_SPLIT_BYTES) < tasks else scan

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from matchweave.functions.times import utc_date
 from matchweave.operators.lookup import lookup
-from matchweave.sizing import task_count
 from matchweave.sources.inputs import RAW_SCHEMAS, raw_id
 from matchweave.store import Store, Table, Upsert
 from matchweave.workspace import concurrently, union_all
@@ -45,8 +44,7 @@ class LandingZone:
         def write(feed: str) -> DataFrame:
             rows = deliveries[feed].withColumns({"fetch_day": utc_date("fetched_at"), "landing": F.lit(landing)})
             # Ranges give a small day one file and split a huge one between tasks.
-            tasks = task_count(rows)
-            distinct = rows.dropDuplicates([raw_id(feed)]).repartitionByRange(tasks, *DAY, raw_id(feed))
+            distinct = rows.dropDuplicates([raw_id(feed)]).repartitionByRange(*DAY, raw_id(feed))
             distinct.write.mode("append").partitionBy(*DAY).parquet(self._folder(feed))
             return rows.groupBy(F.lit(feed).alias("feed"), *DAY, "landing").agg(F.count("*").alias("rows_delivered"))
 

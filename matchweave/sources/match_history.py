@@ -2,73 +2,93 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchweave.functions.times import utc_midnight, utc_week
+from matchweave.functions.times import utc_week
 from matchweave.identity.mappings import resolve_match_ids
 from matchweave.operators.picking import latest_per_key
 from matchweave.operators.timeline import Timeline
 from matchweave.sources.matches import FEED_ORDER, MATCH_DETAILS, match_changes, valid_matches
-from matchweave.store import Append, Store, Table
+from matchweave.store import Insert, Store, Table, Upsert
 from matchweave.store.catalog import SOURCE_KEY
-from matchweave.workspace import materialize, scratch_path
+from matchweave.workspace import materialize, scratch_path, scratch_scope, small_frame
 
 MATCH_LOADS = Table(
     "match_loads",
     "week_start date not null, records bigint, inserted bigint, changed bigint, unchanged bigint, table_rows bigint",
+    ("week_start",),
 )
+# A digest of each match's details before the first weekly load that held it; null if it was not stored yet.
+MATCH_ORIGINS = Table("match_origins", "source string not null, source_id string not null, origin string", SOURCE_KEY)
 MATCH_STATE = ("status", "kickoff_utc", "home_score", "away_score")
 
 
-def _load_report(week: date, winners: DataFrame, stored: DataFrame) -> DataFrame:
-    details = f"struct({', '.join(MATCH_DETAILS)})"
-    before = stored.selectExpr(*SOURCE_KEY, f"{details} as before")
-    incoming = winners.selectExpr(*SOURCE_KEY, "records", f"{details} as after")
-    compared = before.join(incoming, list(SOURCE_KEY)).selectExpr("before <=> after as same")
-    # Counting the three sides in one aggregate keeps the join an inner one, in which the load can be broadcast.
-    tallies = (
-        incoming.select("records")
-        .unionByName(compared, allowMissingColumns=True)
-        .unionByName(stored.selectExpr("true as was_stored"), allowMissingColumns=True)
-    )
-    return tallies.selectExpr(
-        f"date '{week}' as week_start",
-        "sum(records) as records",
-        "count(records) - count(same) as inserted",
-        "count_if(not same) as changed",
-        "count_if(same) as unchanged",
-        "count(was_stored) + count(records) - count(same) as table_rows",
-    )
+def _details() -> Column:
+    """The kickoff goes in as a number, so that the digest does not depend on the session's time zone."""
+    values = (F.unix_micros(name).alias(name) if name == "kickoff_utc" else name for name in MATCH_DETAILS)
+    return F.md5(F.to_json(F.struct(*values)))
 
 
-def load_weekly(store: Store, pages: DataFrame, run_at: datetime, stop_after: int | None = None) -> DataFrame:
-    """Load the pages one week of fetches at a time, oldest first, going on after the last finished load.
+def _with_states(winners: DataFrame, store: Store) -> DataFrame:
+    """Add each weekly winner's `details`, its match's `origin`, and its details `before` that week's load."""
+    kept = store.read(MATCH_ORIGINS.name).select(*SOURCE_KEY, F.struct("origin").alias("kept"))
+    stored = store.read("matches").select(*SOURCE_KEY, F.struct(_details().alias("origin")).alias("stored"))
+    known = winners.join(kept, list(SOURCE_KEY), "left").join(stored, list(SOURCE_KEY), "left")
+    states = known.withColumns({"details": _details(), "origin": F.coalesce("kept", "stored")["origin"]})
+    week_before = F.lag("details").over(Window.partitionBy(*SOURCE_KEY).orderBy("week_start"))
+    return states.withColumn("before", F.coalesce(week_before, "origin")).drop("kept", "stored")
 
-    A load's matches, mappings, report and the mark that it is finished are one transaction, so the job can
-    be stopped anywhere, or by `stop_after` loads. It is meant for a backlog of whole weeks: pages that land
-    in a finished week are left to `MatchFeed`. Returns the reports of all loads so far.
-    """
-    store.declare(MATCH_LOADS)
-    if last_week := store.version.progress.get(MATCH_LOADS.name):
-        pages = pages.where(F.col("fetched_at") >= utc_midnight(F.expr(f"date '{last_week}' + 7")))
+
+def _load_weeks(store: Store, pages: DataFrame, run_at: datetime, stop_after: int | None) -> None:
     weekly = valid_matches(pages).withColumn("week_start", utc_week("fetched_at"))
     winners = latest_per_key(weekly, ["week_start", *SOURCE_KEY], FEED_ORDER, records=F.count("*"))
     # A minted id depends on nothing but its key, so all weeks can be resolved at once.
-    winners = resolve_match_ids(materialize(winners), store.read("id_mappings"))
+    winners = _with_states(resolve_match_ids(materialize(winners), store.read("id_mappings")), store)
     by_week = scratch_path(store.spark, "weeks")
     winners.hint("rebalance", "week_start").write.partitionBy("week_start").parquet(by_week)
     winners = store.spark.read.schema(winners.schema).parquet(by_week)
+    weeks = winners.groupBy("week_start").agg(
+        F.expr("sum(records) as records"),
+        F.expr("count_if(before is null) as inserted"),
+        F.expr("count_if(before != details) as changed"),
+        F.expr("count_if(before = details) as unchanged"),
+        F.expr("max(page_id) as last_page"),
+    )
 
-    weeks = sorted(row.week_start for row in winners.select("week_start").distinct().collect())
-    for week in weeks[:stop_after]:
-        batch = winners.where(f"week_start = date '{week}'")
-        with store.transaction() as transaction:
-            report = _load_report(week, batch, store.read("matches"))
-            transaction.apply(*match_changes(batch, run_at), Append(MATCH_LOADS.name, report))
-            transaction.progress[MATCH_LOADS.name] = week.isoformat()
+    loaded, finished, loads = store.version.progress.get(MATCH_LOADS.name, {}), {}, 0
+    table_rows = store.read("matches").count() - store.read(MATCH_ORIGINS.name).where("origin is null").count()
+    for week in sorted(weeks.collect()):
+        name, table_rows = week.week_start.isoformat(), table_rows + week.inserted
+        finished[name] = [week.last_page, week.records]
+        if not loads and loaded.get(name) == finished[name]:
+            continue
+        if loads == stop_after:
+            return
+        batch = winners.where(F.col("week_start") == week.week_start)
+        report = small_frame(store.spark, [{**week.asDict(), "table_rows": table_rows}], MATCH_LOADS.schema)
+        store.commit(
+            *match_changes(batch, run_at),
+            Insert(MATCH_ORIGINS.name, batch.select(MATCH_ORIGINS.schema.names)),
+            Upsert(MATCH_LOADS.name, report, unique_keys=True),
+            progress={MATCH_LOADS.name: dict(finished)},
+        )
+        loads += 1
+
+
+def load_weekly(store: Store, pages: DataFrame, run_at: datetime, stop_after: int | None = None) -> DataFrame:
+    """Load all landed pages one week of fetches at a time, oldest first, going on after the last finished load.
+
+    A load's matches, mappings, report and the mark that it is finished are one transaction, so the job can be
+    stopped anywhere, or by `stop_after` loads. The mark holds the week's last page and its number of records. A
+    week that has gained a page since is loaded again, and so are the weeks after it, so tables and reports end as
+    an unbroken run's would. The matches table is searched once for all weeks. Returns the reports so far.
+    """
+    store.declare(MATCH_LOADS, MATCH_ORIGINS)
+    with scratch_scope(store.spark):
+        _load_weeks(store, pages, run_at, stop_after)
     return store.read(MATCH_LOADS.name)
 
 

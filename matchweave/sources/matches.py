@@ -190,7 +190,7 @@ class MatchFeed(Source):
 
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
         teams = resolve_match_teams(load.store, records)
-        resolved = resolve_match_ids(records, load.store.read("id_mappings"))
+        resolved = resolve_match_ids(records, load.mappings)
         return [*team_changes(teams, load.run_at), *match_changes(resolved, load.run_at)]
 
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from matchweave.functions.codes import first_broken_rule, translate_code
 from matchweave.functions.times import hours_between, parse_instant
 from matchweave.identity.fixtures import EVENT, link_outcomes, place_events
-from matchweave.identity.resolver import resolve
+from matchweave.identity.resolver import Resolution, resolve
 from matchweave.identity.scoring import TEAM_RULES
 from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import latest_per_key
 from matchweave.sources.runner import Load, Source
-from matchweave.store import Change, Insert, Upsert
+from matchweave.store import Change, Insert, Store, Upsert
 from matchweave.store.catalog import ODDS_SNAPSHOTS, PRICE_RULES, SOURCE_KEY
+from matchweave.workspace import materialize
 
 LINK_HOURS = 12
 CLOSING_HOURS = 1
@@ -80,15 +81,21 @@ def link_polled_events(polls: DataFrame, matches: DataFrame, mappings: DataFrame
     return link_outcomes(latest_per_key(valid, SOURCE_KEY, ["poll_id"]), matches, mappings, LINK_HOURS)
 
 
+def resolve_poll_teams(store: Store, polls: DataFrame) -> Resolution:
+    names = polls.selectExpr("poll_id", "source", "posexplode(array(home_id, away_id)) as (side, name)")
+    return resolve(store, names.withColumn("source_id", F.col("name")), TEAM_RULES, ["poll_id", "side"])
+
+
 def snapshots_of(polls: DataFrame, team_ids: DataFrame, load: Load) -> tuple[DataFrame, Insert]:
     """The valid prices of valid polls under their match ids, with `LIST_ORDER`, and the mappings those need.
 
     Polls with a team that `team_ids` lacks are left out.
     """
-    placement = place_events(load.store, polls.select(*EVENT).distinct(), team_ids, LINK_HOURS, load.run_at)
-    placed = lookup(polls, placement.placed.select(*EVENT, "match_canonical_id"), EVENT, "inner")
-    load.sift(price_records(polls), "poll_id", *LIST_ORDER)
-    prices = price_records(placed).where("reason is null")
+    events, matches = polls.select(*EVENT).distinct(), load.store.read("matches")
+    placement = place_events(events, team_ids, matches, load.mappings, LINK_HOURS, load.run_at)
+    placed = lookup(polls, placement.placed.select(*EVENT, "match_canonical_id"), EVENT)
+    records = materialize(price_records(placed).drop(*EVENT[1:], "fetched_at"))
+    prices = load.sift(records, "poll_id", *LIST_ORDER).where("match_canonical_id is not null")
     snapshots = prices.selectExpr(
         *ODDS_SNAPSHOTS.keys, "line", "price_decimal", "false is_opening", "is_closing", "poll_id row_id", *LIST_ORDER
     )
@@ -115,7 +122,9 @@ class OddsFeed(Source):
         return poll_records(raw.dropDuplicates(["poll_id"]))
 
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
-        names = records.selectExpr("poll_id", "source", "posexplode(array(home_id, away_id)) as (side, name)")
-        teams = resolve(load.store, names.withColumn("source_id", F.col("name")), TEAM_RULES, ["poll_id", "side"])
-        snapshots, match_mappings = snapshots_of(records, teams.decisions, load)
-        return [*teams.changes(load.run_at), match_mappings, Upsert(self.target, snapshots, ["row_id", *LIST_ORDER])]
+        teams = resolve_poll_teams(load.store, records)
+        return [*teams.changes(load.run_at), *self.translate(records, teams.decisions, load)]
+
+    def translate(self, records: DataFrame, team_ids: DataFrame, load: Load) -> list[Change]:
+        snapshots, match_mappings = snapshots_of(records, team_ids, load)
+        return [match_mappings, Upsert(self.target, snapshots, ["row_id", *LIST_ORDER])]

@@ -3,21 +3,19 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.functions.codes import broken_rules, first_broken_rule
 from matchweave.functions.times import seconds_between, utc_date
-from matchweave.identity.fixtures import find_shadows
-from matchweave.identity.merging import redirect
+from matchweave.identity.fixtures import kickoffs
 from matchweave.operators.lookup import lookup
 from matchweave.sources.inputs import RAW_SCHEMAS
-from matchweave.sources.odds import link_polled_events
-from matchweave.store import Store, Table, Update, Upsert
+from matchweave.store import Store, Table, Upsert
 from matchweave.store.catalog import ODDS_RULES, ODDS_SNAPSHOTS, PLAUSIBLE_PRICE
-from matchweave.workspace import materialize, materialize_counting
+from matchweave.store.tables import run_of
+from matchweave.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +23,12 @@ PROMPT_SECONDS = 300
 MAX_FAILED_PERCENT = 5
 
 _ROWS = RAW_SCHEMAS["odds_log"]
-ODDS_LOG = Table("odds_log", _ROWS)
-VALID_ROWS = Table("valid_odds_rows", _ROWS, ("row_id",), ODDS_RULES, cluster_by="row_id")
-REJECTED_ROWS = Table("rejected_odds_rows", f"{_ROWS}, violations array<string>", ("row_id",))
-PUBLISHED_ROWS = Table("published_odds_rows", _ROWS, ("row_id",), cluster_by="row_id")
-HELD_ROWS = Table("held_odds_rows", _ROWS, ("row_id",))
+_BY_ROW = run_of("row_id")
+ODDS_LOG = Table("odds_log", _ROWS, partition_by=_BY_ROW)
+VALID_ROWS = Table("valid_odds_rows", _ROWS, ("row_id",), ODDS_RULES, partition_by=_BY_ROW)
+REJECTED_ROWS = Table("rejected_odds_rows", f"{_ROWS}, violations array<string>", ("row_id",), partition_by=_BY_ROW)
+PUBLISHED_ROWS = Table("published_odds_rows", _ROWS, ("row_id",), partition_by=_BY_ROW)
+HELD_ROWS = Table("held_odds_rows", _ROWS, ("row_id",), partition_by=_BY_ROW)
 
 
 def storable(rows: DataFrame) -> DataFrame:
@@ -104,11 +103,10 @@ def reflag_snapshots(store: Store) -> DataFrame:
 
     Snapshots of unknown matches stay as they are. Returns the snapshots that changed, with their old flags.
     """
-    series = [key for key in ODDS_SNAPSHOTS.keys if key != "captured_at"]
+    series = [key for key in store.tables[ODDS_SNAPSHOTS.name].keys if key != "captured_at"]
     snapshots = store.read(ODDS_SNAPSHOTS.name)
-    kickoffs = store.read("matches").selectExpr("canonical_id as match_canonical_id", "kickoff_utc")
     bounds = (
-        lookup(snapshots, kickoffs, ["match_canonical_id"], "inner")
+        lookup(snapshots, kickoffs(store.read("matches")), ["match_canonical_id"], "inner")
         .groupBy(*series)
         .agg(
             F.expr("min(captured_at) filter (where captured_at <= kickoff_utc) as opened_at"),
@@ -128,29 +126,3 @@ def reflag_snapshots(store: Store) -> DataFrame:
     )
     store.commit(Upsert(ODDS_SNAPSHOTS.name, changed.drop("was_opening", "was_closing"), unique_keys=True))
     return changed
-
-
-def relink_shadows(store: Store, polls: DataFrame, run_at: datetime) -> DataFrame:
-    """Move the store's `odds_log` rows and mappings from stand-in matches to the fixtures that have since arrived.
-
-    Returns each `shadow_id` with its `match_canonical_id` and the distinct `rows_moved`.
-    """
-    matches, mappings, prices = (store.read(table) for table in ("matches", "id_mappings", ODDS_LOG.name))
-    shadows, shadow_count = materialize_counting(
-        find_shadows(link_polled_events(polls, matches, mappings), matches, mappings)
-    )
-    redirects = shadows.toDF("old_id", "new_id")
-
-    def relinked(rows: DataFrame) -> DataFrame:
-        return redirect(rows, redirects, ["match_canonical_id"]).drop("moved")
-
-    if shadow_count:
-        repointed = redirect(mappings.where("entity_type = 'match'"), redirects, ["canonical_id"]).where("moved")
-        store.commit(
-            Update(ODDS_LOG.name, shadows.selectExpr("shadow_id as match_canonical_id"), relinked),
-            Upsert("id_mappings", repointed.drop("moved").withColumn("mapped_at", F.lit(run_at)), unique_keys=True),
-        )
-    row_ids = prices.selectExpr("match_canonical_id as shadow_id", "row_id")
-    in_shadow = lookup(row_ids, shadows, ["shadow_id"], "left_semi")
-    moved = in_shadow.groupBy("shadow_id").agg(F.count_distinct("row_id").alias("rows_moved"))
-    return shadows.join(moved, "shadow_id", "left").fillna(0, "rows_moved")

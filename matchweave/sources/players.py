@@ -19,6 +19,7 @@ from matchweave.sources.runner import Load, Source
 from matchweave.sources.teams import PROFILE_RULES
 from matchweave.store import Change, Table, Upsert
 from matchweave.store.catalog import INJURY_REPORTS, PLAYER_RATINGS, SOURCE_KEY, SQUAD_VALUATIONS
+from matchweave.workspace import concurrently, materialize
 
 LIST_ORDER = ("record_id", "pos")
 
@@ -42,7 +43,7 @@ class FactList:
         flat = listed.selectExpr("* except (element)", "element.*")
         cited = {f"{self.cites}_canonical_id": f"{self.cites}_source_id"}
         translated = with_canonical_ids(flat, mappings_of(mappings, "player"), player_canonical_id="source_id")
-        translated = with_canonical_ids(translated, mappings_of(mappings, self.cites), keys_from=flat, **cited)
+        translated = with_canonical_ids(translated, mappings_of(mappings, self.cites), **cited)
         filled = translated.withColumns({name: F.coalesce(name, F.expr(fill)) for name, fill in self.fills.items()})
         stored = [name for name in self.table.schema.names if name != "ingested_at"]
         return filled.select(*stored, *LIST_ORDER, first_broken_rule(self.table.all_rules).alias("reason"))
@@ -60,9 +61,8 @@ FACT_LISTS = (VALUATIONS, RATINGS, INJURIES)
 
 
 def _fact_changes(facts: Sequence[FactList], records: DataFrame, load: Load) -> list[Change]:
-    changes = []
-    for fact in facts:
-        elements = fact.elements(records, load.store.read("id_mappings"))
+    changes, listed = [], (fact.elements(records, load.mappings) for fact in facts)
+    for fact, elements in zip(facts, concurrently(load.store.spark, materialize, listed)):
         valid = load.sift(elements, "record_id", F.lit(fact.column), "pos")
         rows = load.stamp(valid) if "ingested_at" in fact.table.schema.names else valid
         changes.append(Upsert(fact.table.name, rows, LIST_ORDER))
@@ -83,13 +83,11 @@ class PlayerFeed(Source):
         return raw.dropDuplicates(["record_id"]).withColumn("reason", first_broken_rule(rules))
 
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
-        mappings = load.store.read("id_mappings")
+        mappings = load.mappings
         profiles = records.drop(*(fact.column for fact in FACT_LISTS))
         named = load.sift(profiles.withColumn("reason", first_broken_rule(PROFILE_RULES)), "record_id")
         players = with_canonical_ids(named, mappings_of(mappings, "player"), canonical_id="source_id")
-        players = with_canonical_ids(
-            players, mappings_of(mappings, "team"), keys_from=named, team_canonical_id="team_source_id"
-        )
+        players = with_canonical_ids(players, mappings_of(mappings, "team"), team_canonical_id="team_source_id")
         return [Upsert(self.target, players, ["record_id"]), *_fact_changes(FACT_LISTS, records, load)]
 
 

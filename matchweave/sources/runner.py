@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Any
@@ -13,24 +13,29 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchweave.sizing import spread
+from matchweave.sizing import read_spread
 from matchweave.sources.inputs import RAW_SCHEMAS
-from matchweave.store import Append, Change, Insert, Store
+from matchweave.store import Append, Change, Insert, Store, Transaction
 from matchweave.store.catalog import INGEST_RUNS, QUARANTINE
-from matchweave.workspace import materialize_counting, small_frame, union_all
+from matchweave.workspace import materialize_counting, scratch_scope, small_frame, union_all
 
 log = logging.getLogger(__name__)
 
 
 @dataclass
 class Load:
-    """What a source's `transform` works with: the store as it was, the run time, and the quarantine."""
+    """What a source's `transform` works with: the store and its mappings as they were, the run time, the quarantine."""
 
     store: Store
     run_at: datetime
     feed: str
+    mappings: DataFrame | None = None
     _rejected: list[DataFrame] = field(default_factory=list)
 
+    def __post_init__(self):
+        if self.mappings is None:
+            self.mappings = self.store.read("id_mappings")
+
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("ingested_at", F.lit(self.run_at))
 
@@ -78,7 +83,7 @@ class Source(ABC):
         """The raw rows to load."""
         if isinstance(self.landed, DataFrame):
             return self.landed
-        return spread(spark.read.schema(self.schema).parquet(self.landed), self.locator[0])
+        return read_spread(spark, self.landed, self.schema, self.locator[0])
 
     def validate(self, raw: DataFrame) -> DataFrame:
         """The distinct records of the raw rows, each with a `reason` to set it aside, or null."""
@@ -88,12 +93,16 @@ class Source(ABC):
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
         """The changes that the valid records make to the store, in any number of tables."""
 
+    def translate(self, records: DataFrame, team_ids: DataFrame, load: Load) -> list[Change]:
+        """The changes under ids that are all decided. A source that matches names leaves that out here."""
+        return self.transform(records, load)
+
 
 @dataclass
 class RunReport:
     """`records_stored` counts the rows handed to `target` before equal keys collapse.
 
-    Quarantined records are not `errors`. The valid `records` are there for the caller, and are not kept.
+    Quarantined records are not `errors`. The `changes` are there only for a caller that asked to keep them.
     """
 
     source: str
@@ -103,7 +112,12 @@ class RunReport:
     records_fetched: int = 0
     records_stored: int = 0
     errors: list[str] = field(default_factory=list)
-    records: DataFrame | None = field(default=None, repr=False, compare=False)
+    changes: list[Change] = field(default_factory=list, repr=False, compare=False)
+
+    @property
+    def stored_rows(self) -> DataFrame:
+        """The rows that were handed to `target`."""
+        return union_all(change.rows for change in self.changes if change.table == self.target)
 
     def recorded(self, spark: SparkSession) -> Append:
         return Append(INGEST_RUNS.name, small_frame(spark, [vars(self)], INGEST_RUNS.schema))
@@ -118,7 +132,7 @@ class LoadFailed(RuntimeError):
 
 
 @contextmanager
-def _stage(name: str, report: RunReport, store: Store) -> Iterator[None]:
+def _stage(name: str, report: RunReport) -> Iterator[None]:
     try:
         yield
     except LoadFailed:
@@ -126,31 +140,62 @@ def _stage(name: str, report: RunReport, store: Store) -> Iterator[None]:
     except Exception as error:
         report.records_stored = 0
         report.errors.append(f"{name}: {error}")
-        store.commit(report.recorded(store.spark))
         raise LoadFailed(report) from error
 
 
+def _base_marker(source: Source) -> str:
+    return f"base:{source.name}"
+
+
+def version_before_last_load(store: Store, source: Source) -> int | None:
+    """The version of the store that the source's last load read."""
+    return store.version.progress.get(_base_marker(source))
+
+
+def load_within(transaction: Transaction, source: Source, report: RunReport) -> list[Change]:
+    """Take a source through its stages as part of a transaction, and fill in the report. Returns its changes."""
+    store = transaction.store
+    load = Load(store, report.run_at, source.feed)
+    with _stage("fetch", report):
+        validated = source.validate(source.read(store.spark))
+        records, report.records_fetched = materialize_counting(validated, source.counts_as_fetched)
+    with _stage("transform", report):
+        changes = source.transform(load.sift(records, *source.locator), load)
+    with _stage("store", report):
+        report.records_stored = transaction.apply(*changes, load.quarantine()).get(source.target, 0)
+        transaction.apply(report.recorded(store.spark))
+        transaction.progress[_base_marker(source)] = store.version.number
+    return changes
+
+
+@contextmanager
+def recording_failure(store: Store) -> Iterator[None]:
+    """Record a load that fails within the block, once its transaction has been given up."""
+    try:
+        yield
+    except LoadFailed as failure:
+        store.commit(failure.report.recorded(store.spark))
+        raise
+
+
 def load_source(
     source: Source,
     store: Store,
     run_at: datetime,
     load_id: str | None = None,
     progress: Mapping[str, Any] | None = None,
+    keep_changes: bool = False,
 ) -> RunReport:
-    """Load one source. Its tables, quarantine, run record and `progress` are published together or not at all."""
+    """Load one source. Its tables, quarantine, run record and `progress` are published together or not at all.
+
+    Its intermediate results end with it, unless `keep_changes` asks for a report whose changes can still be read.
+    """
     report = RunReport(source.name, source.target, run_at, load_id)
-    load = Load(store, run_at, source.feed)
-    with _stage("fetch", report, store):
-        validated = source.validate(source.read(store.spark))
-        records, report.records_fetched = materialize_counting(validated, source.counts_as_fetched)
-    # The transaction begins before `transform` reads the store, so that it notices what others change meanwhile.
-    with _stage("store", report, store), store.transaction() as transaction:
-        with _stage("transform", report, store):
-            report.records = load.sift(records, *source.locator)
-            changes = source.transform(report.records, load)
-        report.records_stored = transaction.apply(*changes, load.quarantine()).get(source.target, 0)
-        transaction.apply(report.recorded(store.spark))
+    scratch = nullcontext() if keep_changes else scratch_scope(store.spark)
+    with scratch, recording_failure(store), _stage("store", report), store.transaction() as transaction:
+        changes = load_within(transaction, source, report)
         transaction.progress.update(progress or {})
+    report.changes = changes if keep_changes else []
     return report
 
 

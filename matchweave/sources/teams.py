@@ -25,7 +25,7 @@ class TeamFeed(Source):
         return raw.dropDuplicates(["record_id"]).withColumn("reason", first_broken_rule(PROFILE_RULES))
 
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
-        team_ids = mappings_of(load.store.read("id_mappings"), "team")
+        team_ids = mappings_of(load.mappings, "team")
         return [Upsert(self.target, with_canonical_ids(records, team_ids, canonical_id="source_id"), ["record_id"])]
 
 

@@ -46,6 +46,7 @@ RESULT_RULES = {
     "bad_xg": f"xg.h not rlike r'{DECIMAL_NUMBER}' or xg.a not rlike r'{DECIMAL_NUMBER}'",
 }
 PAGE_ORDER = ("page_id", "pos")
+SIDE_ORDER = (*PAGE_ORDER, "side")
 
 
 def league_code(league: Column) -> Column:
@@ -161,17 +162,19 @@ class XgFeed(Source):
         return result_records(raw)
 
     def transform(self, records: DataFrame, load: Load) -> list[Change]:
-        order = [*PAGE_ORDER, "side"]
         sightings = records.selectExpr(
             *PAGE_ORDER, "source", "stack(2, 0, home_id, home_name, 1, away_id, away_name) as (side, source_id, name)"
         )
-        teams = resolve(load.store, sightings, TEAM_RULES, order)
-        results = records.drop("home_name", "away_name")
-        placement = place_events(load.store, results, teams.decisions, LINK_HOURS, load.run_at)
+        teams = resolve(load.store, sightings, TEAM_RULES, SIDE_ORDER)
+        return [*teams.changes(load.run_at), *self.translate(records, teams.decisions, load)]
+
+    def translate(self, records: DataFrame, team_ids: DataFrame, load: Load) -> list[Change]:
+        results, matches = records.drop("home_name", "away_name"), load.store.read("matches")
+        placement = place_events(results, team_ids, matches, load.mappings, LINK_HOURS, load.run_at)
         sides = placement.placed.selectExpr(
             *PAGE_ORDER,
             "source",
             "match_canonical_id",
             "stack(2, 0, home_team_id, home_xg, 1, away_team_id, away_xg) as (side, team_canonical_id, xg)",
         )
-        return [*teams.changes(load.run_at), placement.new_mappings, Upsert(self.target, load.stamp(sides), order)]
+        return [placement.new_mappings, Upsert(self.target, load.stamp(sides), SIDE_ORDER)]

@@ -1,20 +1,19 @@
 """The trusted tables: declared columns and keys, kept as Parquet and changed atomically."""
 
-from matchweave.store.changes import Append, Change, Insert, Merge, Replace, Update, Upsert
-from matchweave.store.store import Store
+from matchweave.store.changes import Append, Change, Delete, Insert, Merge, Replace, Upsert
+from matchweave.store.store import Store, Transaction
 from matchweave.store.tables import RefusedBatch, Table
-from matchweave.store.versions import ConflictingWrite
 
 __all__ = [
     "Append",
     "Change",
-    "ConflictingWrite",
+    "Delete",
     "Insert",
     "Merge",
     "RefusedBatch",
     "Replace",
     "Store",
     "Table",
-    "Update",
+    "Transaction",
     "Upsert",
 ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from matchweave.store.tables import Table, off_list
+from matchweave.store.tables import Table, hour_of, off_list, run_of
 
 # The closed word lists of the store.
 MATCH_STATUSES = ("scheduled", "live", "finished", "postponed", "cancelled")
@@ -56,7 +56,6 @@ MATCHES = Table(
     SOURCE_KEY,
     rules={"bad_status": off_list("status", MATCH_STATUSES), "bad_season": "not contains(season, '/')"},
     defaults=_STAMPED,
-    cluster_by="kickoff_utc",
 )
 XG_RECORDS = Table(
     "xg_records",
@@ -74,7 +73,7 @@ ODDS_SNAPSHOTS = Table(
     ("source", "match_canonical_id", "bookmaker", "market", "selection", "captured_at"),
     rules=ODDS_RULES,
     defaults={"is_opening": "false", "is_closing": "false"},
-    cluster_by="captured_at",
+    partition_by=hour_of("captured_at"),
 )
 # Declare this in a store to keep every line of a snapshot, where the usual key keeps only the last.
 ODDS_SNAPSHOTS_BY_LINE = replace(ODDS_SNAPSHOTS, keys=(*ODDS_SNAPSHOTS.keys[:-1], "line", "captured_at"))
@@ -84,6 +83,7 @@ SQUAD_VALUATIONS = Table(
     team_canonical_id string, market_value double not null, currency string not null, ingested_at timestamp""",
     ("source", "player_canonical_id", "valuation_date"),
     defaults={"currency": "'EUR'", **_STAMPED},
+    partition_by="valuation_date",
 )
 PLAYER_RATINGS = Table(
     "player_ratings",
@@ -91,6 +91,7 @@ PLAYER_RATINGS = Table(
     rating double not null, minutes_played int, ingested_at timestamp""",
     ("source", "player_canonical_id", "match_canonical_id"),
     defaults=_STAMPED,
+    partition_by="match_canonical_id",
 )
 INJURY_REPORTS = Table(
     "injury_reports",
@@ -99,7 +100,7 @@ INJURY_REPORTS = Table(
     ("source", "player_canonical_id", "reported_at"),
     rules={"bad_status": off_list("status", INJURY_STATUSES)},
     defaults={"reported_at": _NOW},
-    cluster_by="reported_at",
+    partition_by=hour_of("reported_at"),
 )
 WEATHER_RECORDS = Table(
     "weather_records",
@@ -122,6 +123,7 @@ QUALITY_CHECK_RESULTS = Table(
     """table_name string not null, check_name string not null, passed boolean not null, rows_checked bigint,
     rows_failed bigint, measure double, details string, run_at timestamp not null""",
     defaults={"rows_failed": "0", "run_at": _NOW},
+    partition_by="run_at",
 )
 # minted_turn says in which order the resolver minted entities; it is null for those from elsewhere.
 CANONICAL_TEAMS = Table(
@@ -181,12 +183,13 @@ QUARANTINE = Table(
     """feed string not null, path string not null, raw_id bigint not null, source string, reason string not null,
     quarantined_at timestamp""",
     ("feed", "path", "raw_id"),
-    keyed_log=True,
+    partition_by=f"feed, {run_of('raw_id')}",
 )
 INGEST_RUNS = Table(
     "ingest_runs",
     """source string not null, target string not null, load_id string, records_fetched bigint,
     records_stored bigint, errors array<string>, run_at timestamp not null""",
+    partition_by="run_at",
 )
 
 BOOKKEEPING_TABLES = (QUARANTINE, INGEST_RUNS)

@@ -1,198 +1,142 @@
-"""The ways a batch changes a table. Each maps the table's list of files to a new list and alters no file."""
+"""The ways a batch changes a table. Each reads and rewrites only the partitions that the batch's keys fall in."""
 
 from __future__ import annotations
 
-import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.files import files_of, plain_path
 from matchweave.functions.codes import first_broken_rule
-from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import latest_per_key
-from matchweave.sizing import input_bytes
+from matchweave.store.partitions import Layout, Partitions
 from matchweave.store.tables import RefusedBatch, Table
 from matchweave.workspace import write_measured
 
-# A table this small is rewritten whole: that costs less than searching it, and merges its small files.
-SMALL_TABLE_BYTES = 2 * 2**20
-# From this size on, a batch has enough files for clustering them to repay its shuffle.
-LARGE_BATCH_BYTES = 2**30
 
+def _without(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
+    """The rows whose key `others` lacks, a null being a value of its own."""
+    equal = (f"{key} {'<=>' if table.schema[key].nullable else '='} _{key}" for key in table.identity)
+    keys = others.selectExpr(*(f"{key} as _{key}" for key in table.identity))
+    return rows.join(keys, F.expr(" and ".join(equal)), "left_anti")
 
-@dataclass(frozen=True)
-class StagedBatch:
-    """A checked batch, written but not yet part of its table."""
-
-    files: list[str]
-    rows: DataFrame
-    row_count: int
-    key_range: str
 
-
-@dataclass(frozen=True)
-class TableFolder:
-    """Reads and writes the Parquet files of one table."""
-
-    spark: SparkSession
-    table: Table
-    path: str
-
-    def scan(self, files: Sequence[str]) -> DataFrame:
-        if files:
-            return self.spark.read.schema(self.table.columns).parquet(*files)
-        nulls = (f"cast(null as {column.dataType.simpleString()}) as {column.name}" for column in self.table.schema)
-        return self.spark.sql(f"select {', '.join(nulls)} where false")
-
-    def stage(self, rows: DataFrame, last_by: Sequence[str] | None = None) -> StagedBatch:
-        """Check and write rows in one pass; with `last_by`, only the last row of each key is written.
-
-        The row count and the check of the rules also cover the rows that a later one overwrites.
-        """
-        conformed = self.table.conform(rows, last_by or ())
-        breach = first_broken_rule(self.table.all_rules)
-        if last_by is None:
-            return self._write(conformed.withColumn("_breach", breach), "count(*)", "min(_breach)")
-        order = last_by or self.table.schema.names
-        last = latest_per_key(conformed, self.table.keys, order, _copies=F.count("*"), _breach=F.min(breach))
-        return self._write(last, "zeroifnull(sum(_copies))", "min(_breach)")
-
-    def carry_over(self, stored_rows: DataFrame) -> list[str]:
-        """Write rows that are in the table already to new files."""
-        return self._write(stored_rows, "count(*)").files
-
-    def _write(self, rows: DataFrame, row_count: str, breach: str = "string(null)") -> StagedBatch:
-        cluster_by = self.table.cluster_by
-        if cluster_by and input_bytes(rows) >= LARGE_BATCH_BYTES:
-            rows = rows.repartitionByRange(cluster_by, *self.table.keys).sortWithinPartitions(cluster_by)
-        measures = {"rows": row_count, "breach": breach}
-        if cluster_by in self.table.keys:
-            measures |= {"first": f"bigint(min({cluster_by}))", "last": f"bigint(max({cluster_by}))"}
-
-        written, measured = write_measured(rows, f"{self.path}/{uuid.uuid4().hex}", measures, self.table.schema.names)
-        if measured["breach"]:
-            raise RefusedBatch(f"{self.table.name}: a row breaks the rule {measured['breach']}")
-        files = files_of(written) if measured["rows"] else []
-        return StagedBatch(files, written, measured["rows"], self._between(measured.get("first"), measured.get("last")))
-
-    def _between(self, first: int | None, last: int | None) -> str:
-        """SQL for the clustering column's range, from its bounds as whole numbers (seconds, for a time)."""
-        if first is None:
-            return "true"
-        column = self.table.schema[self.table.cluster_by]
-        kind = column.dataType.simpleString()
-        return f"{column.name} between cast({first} as {kind}) and cast({last} + 1L as {kind})"
-
-    def by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        """Semi or anti join on the table's key, in which a null is a value of its own."""
-        keys = self.table.keys
-        equal = (f"{key} {'<=>' if self.table.schema[key].nullable else '='} _{key}" for key in keys)
-        return rows.join(others.selectExpr(*(f"{key} as _{key}" for key in keys)), F.expr(" and ".join(equal)), how)
-
-    def is_small(self, files: Sequence[str]) -> bool:
-        return input_bytes(self.scan(files)) <= SMALL_TABLE_BYTES
-
-    def split(self, files: list[str], affected: Callable[[DataFrame], DataFrame]) -> tuple[list[str], list[str]]:
-        """The files to rewrite, because they hold a row that `affected` keeps, and the others."""
-        if not files or self.is_small(files):
-            return files, []
-        hits = affected(self.scan(files).selectExpr("*", "_metadata.file_path")).select("file_path").distinct()
-        touched = {plain_path(row.file_path) for row in hits.collect()}
-        return sorted(touched), [file for file in files if file not in touched]
-
-    def split_by_keys(self, files: list[str], batch: StagedBatch) -> tuple[list[str], list[str]]:
-        """Split by the batch's keys. This reads only key columns, and only within the batch's range."""
-        if not batch.files:
-            return [], files
-        return self.split(files, lambda stored: self.by_key(stored.where(batch.key_range), batch.rows, "left_semi"))
+def _beside(stored: DataFrame, taken: DataFrame) -> DataFrame:
+    return stored.withColumn("_taken", F.lit(False)).union(taken.withColumn("_taken", F.lit(True)))
 
 
 @dataclass(frozen=True)
-class Change(ABC):
+class Change:
     table: str
     rows: DataFrame
 
-    @abstractmethod
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        """Write what is needed; return the table's files afterwards and the number of rows taken in."""
+    def batch(self, table: Table) -> DataFrame:
+        """The rows to stage, each with the `_copies` it stands for and the first rule that any of those breaks."""
+        checked = {"_copies": F.lit(1), "_breach": first_broken_rule(table.all_rules)}
+        return table.conform(self.rows).withColumns(checked)
+
+    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+        """What some partitions hold afterwards, with the rows that the batch gave marked as `_taken`."""
+        return _beside(stored, batch)
+
+    def counted(self, batch_rows: int, taken_rows: int) -> int:
+        return batch_rows
+
+    def apply(self, partitions: Partitions) -> tuple[Layout, int]:
+        """Write what is needed; return the table's layout afterwards, and the batch's rows."""
+        table, layout, staged = partitions.table, partitions.layout, partitions.new_folder()
+        measures = {"rows": "count(*)", "copies": "sum(_copies)", "breach": "min(_breach)"}
+        measures["touched"] = f"collect_set({partitions.number_sql()})"
+        batch, measured = write_measured(self.batch(table), staged.path, measures, table.schema.names)
+        grown = partitions.count_for(measured["rows"])
+        if measured["rows"] and not (measured["breach"] or layout.folders or grown):
+            return Layout({"0": staged.path}, 1, measured["rows"]), measured["copies"]
+        try:
+            if measured["breach"]:
+                raise RefusedBatch(f"{table.name}: a row breaks the rule {measured['breach']}")
+            if not measured["rows"]:
+                return layout, 0
+            touched = set(layout.folders if grown else measured["touched"])
+            others = {number: folder for number, folder in layout.folders.items() if number not in touched}
+            kept = Layout(others, grown or layout.count, layout.rows + measured["rows"])
+            folder = partitions.new_folder()
+            changed, taken = partitions.write(self.merged(partitions.scan(touched), batch, table), folder.path, kept)
+            if count := self.counted(measured["copies"], taken):
+                return changed, count
+            folder.remove()
+            return layout, 0
+        finally:
+            staged.remove()
 
 
-@dataclass(frozen=True)
 class Append(Change):
     """Add rows to a table that has no key."""
 
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        if folder.table.keys:
+    def batch(self, table: Table) -> DataFrame:
+        if table.keys:
             raise RefusedBatch(f"{self.table} has a key; upsert or insert into it")
-        batch = folder.stage(self.rows)
-        return files + batch.files, batch.row_count
+        return super().batch(table)
 
 
-@dataclass(frozen=True)
 class Replace(Change):
     """Swap the whole table for rows whose keys are unique."""
 
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        batch = folder.stage(self.rows)
-        return batch.files, batch.row_count
+    def apply(self, partitions: Partitions) -> tuple[Layout, int]:
+        return super().apply(replace(partitions, layout=Layout()))
+
+
+class Delete(Change):
+    """Remove the stored rows that have the key of one of `rows`; in a log, those that equal one."""
+
+    def batch(self, table: Table) -> DataFrame:
+        keys = table.conform(self.rows.select(*table.identity), complete=False)
+        return keys.withColumns({"_copies": F.lit(1), "_breach": F.lit(None).cast("string")})
+
+    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+        return _without(stored, batch, table).withColumn("_taken", F.lit(False))
+
+    def apply(self, partitions: Partitions) -> tuple[Layout, int]:
+        return super().apply(partitions)[0] if partitions.layout.folders else partitions.layout, 0
 
 
-@dataclass(frozen=True)
 class Insert(Change):
-    """Of rows whose keys are unique, add those that the table lacks. Stored rows never change."""
+    """Of rows whose keys are unique, add and count those that the table lacks. Stored rows never change."""
+
+    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+        return _beside(stored, _without(batch, stored, table))
 
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        batch = folder.stage(folder.by_key(self.rows, folder.scan(files), "left_anti") if files else self.rows)
-        return files + batch.files, batch.row_count
+    def counted(self, batch_rows: int, taken_rows: int) -> int:
+        return taken_rows
 
     def together_with(self, later: Insert, table: Table) -> Insert:
-        """One insert with the effect of both, so that the table is searched once."""
-        both = table.conform(self.rows).withColumn("_is_first", F.lit(True))
-        both = both.union(table.conform(later.rows).withColumn("_is_first", F.lit(False)))
-        return Insert(self.table, latest_per_key(both, table.keys, ["_is_first"]).drop("_is_first"))
+        """One insert with the effect of both, so that the table is rewritten once."""
+        both = _beside(table.conform(later.rows), table.conform(self.rows))
+        return Insert(self.table, latest_per_key(both, table.keys, ["_taken"]).drop("_taken"))
 
 
 @dataclass(frozen=True)
 class Upsert(Change):
     """Write rows over the stored ones of the same key, nulls included.
 
-    Within the batch the last row by `order` wins; those columns need not belong to the table. Set
-    `unique_keys` to save that shuffle where keys cannot repeat. Only files that hold a key of the batch are
-    rewritten, so the cost follows the batch and not the table.
+    Within the batch the last row by `order` wins; those columns need not belong to the table. Set `unique_keys`
+    to save that shuffle where keys cannot repeat. Overwritten rows are checked and counted too.
     """
 
     order: Sequence[str] = ()
     unique_keys: bool = False
 
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        if not folder.table.keys:
+    def batch(self, table: Table) -> DataFrame:
+        if not table.keys:
             raise RefusedBatch(f"{self.table} has no key; append to it")
-        batch = folder.stage(self.rows, None if self.unique_keys else self.order)
-        touched, untouched = folder.split_by_keys(files, batch)
-        if touched:
-            untouched = untouched + folder.carry_over(folder.by_key(folder.scan(touched), batch.rows, "left_anti"))
-        return untouched + batch.files, batch.row_count
-
-
-@dataclass(frozen=True)
-class Update(Change):
-    """Pass the stored rows that equal one of `rows` in all its columns through `edit`.
-
-    Only their files are rewritten. `edit` also gets the other rows of those files, and must leave them alone.
-    """
+        if self.unique_keys:
+            return super().batch(table)
+        totals = {"_copies": F.count("*"), "_breach": F.min(first_broken_rule(table.all_rules))}
+        rows = table.conform(self.rows, self.order)
+        return latest_per_key(rows, table.keys, self.order or table.schema.names, **totals)
 
-    edit: Callable[[DataFrame], DataFrame]
-
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        touched, untouched = folder.split(
-            files, lambda stored: lookup(stored, self.rows, self.rows.columns, "left_semi")
-        )
-        edited = folder.stage(self.edit(folder.scan(touched)))
-        return untouched + edited.files, edited.row_count
+    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+        return _beside(_without(stored, batch, table), batch)
 
 
 @dataclass(frozen=True)
@@ -200,19 +144,13 @@ class Merge(Change):
     """Fold rows into the stored ones with `combine`, which reduces any rows of the table to one per key.
 
     It is called with the rows and the table's keys. With a `combine` that ignores order and repeats, late and
-    replayed batches do no harm. What counts as taken in is the rows written.
+    replayed batches do no harm. The batch's rows are counted once they are combined.
     """
 
     combine: Callable[[DataFrame, Sequence[str]], DataFrame]
 
-    def apply(self, folder: TableFolder, files: list[str]) -> tuple[list[str], int]:
-        def combined(rows: DataFrame) -> DataFrame:
-            return self.combine(rows, folder.table.keys)
-
-        if files and folder.is_small(files):
-            merged = folder.stage(combined(folder.table.conform(combined(self.rows)).union(folder.scan(files))))
-            return merged.files, merged.row_count
-        batch = folder.stage(combined(self.rows))
-        touched, untouched = folder.split_by_keys(files, batch)
-        merged = folder.stage(combined(folder.scan(touched + batch.files))) if touched else batch
-        return untouched + merged.files, merged.row_count
+    def batch(self, table: Table) -> DataFrame:
+        return Change(self.table, self.combine(self.rows, table.keys)).batch(table)
+
+    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
+        return self.combine(stored.union(batch), table.keys).withColumn("_taken", F.lit(False))

@@ -1,0 +1,64 @@
+"""Where a table's rows lie, and writing some of its partitions anew."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Collection
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchweave.files import NewFolder
+from matchweave.store.tables import Table
+from matchweave.workspace import write_measured
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The folder of each partition that has rows, by its number: `key` modulo `count`. `rows` is an upper bound."""
+
+    folders: dict[str, str] = field(default_factory=dict)
+    count: int = 1
+    rows: int = 0
+    key: str | None = None
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """One state of one table. Writing gives a new layout, and alters no folder of the old."""
+
+    spark: SparkSession
+    table: Table
+    path: str
+    layout: Layout
+
+    def number_sql(self, count: int | None = None) -> str:
+        return f"string(pmod({self.table.partition_key}, {count or self.layout.count}))"
+
+    def new_folder(self) -> NewFolder:
+        return NewFolder(self.spark, self.path, "rows")
+
+    def scan(self, numbers: Collection[str] | None = None) -> DataFrame:
+        folders = [folder for number, folder in self.layout.folders.items() if numbers is None or number in numbers]
+        if folders:
+            return self.spark.read.schema(self.table.columns).parquet(*folders)
+        nulls = (f"cast(null as {column.dataType.simpleString()}) as {column.name}" for column in self.table.schema)
+        return self.spark.sql(f"select {', '.join(nulls)} where false")
+
+    def count_for(self, added: int) -> int | None:
+        """A number of half-full partitions, if the present ones could overflow or follow an earlier declaration."""
+        has_room = self.layout.rows + added <= self.layout.count * self.table.partition_rows
+        if has_room and self.layout.key in (None, self.table.partition_key):
+            return None
+        return max(1, math.ceil(2 * (self.scan().count() + added) / self.table.partition_rows))
+
+    def write(self, rows: DataFrame, folder: str, kept: Layout) -> tuple[Layout, int]:
+        """Put `rows` beside the `kept` partitions. Returns the layout, and how many of the rows are `_taken` in."""
+        by = ["_partition"] if kept.count > 1 else []
+        numbered = rows.selectExpr("*", f"{self.number_sql(kept.count)} as _partition")
+        numbered = numbered.hint("rebalance", *by) if by else numbered
+        measures = {"rows": "count(*)", "taken": "count_if(_taken)", "numbers": "collect_set(_partition)"}
+        _, measured = write_measured(numbered, folder, measures, [*self.table.schema.names, *by], by)
+        folders = {number: f"{folder}/_partition={number}" if by else folder for number in measured["numbers"]}
+        bound = kept.rows if kept.folders else measured["rows"]
+        return Layout(kept.folders | folders, kept.count, bound, self.table.partition_key), measured["taken"]

@@ -1,27 +1,28 @@
 """A folder of Parquet tables that change together or not at all.
 
-Plain Parquet has no MERGE and no transactions. So data files are only ever added, and a numbered JSON file
-lists those that make up each table. Publishing the next list is the one step that readers can see. Jobs and
-streams that share a `Store` may write at once, as long as they change different tables or only add to logs.
+Plain Parquet has no MERGE and no transactions. So partitions are only ever written anew, and a numbered JSON file
+points to the current folder of each. Publishing the next such file is the one step that readers can see.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchweave.files import Folder, files_of
+from matchweave.files import Folder
 from matchweave.store.catalog import BOOKKEEPING_TABLES, CORE_TABLES
-from matchweave.store.changes import Append, Change, Insert, Replace, TableFolder, Upsert
+from matchweave.store.changes import Append, Change, Insert, Upsert
+from matchweave.store.partitions import Layout, Partitions
 from matchweave.store.tables import RefusedBatch, Table
-from matchweave.store.versions import Version
 from matchweave.workspace import concurrently, union_all
 
 _VERSIONS = range(1, 10**9)
@@ -31,63 +32,79 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:09d}.json"
 
 
+@dataclass(frozen=True)
+class Version:
+    """Every table's declaration and layout, and how far each resumable job has come."""
+
+    number: int = 0
+    tables: dict[str, Table] = field(default_factory=dict)
+    layouts: dict[str, Layout] = field(default_factory=dict)
+    progress: dict[str, Any] = field(default_factory=dict)
+
+    @classmethod
+    def from_json(cls, text: str) -> Version:
+        fields = json.loads(text)
+        tables = {name: Table(**{**table, "keys": tuple(table["keys"])}) for name, table in fields["tables"].items()}
+        layouts = {name: Layout(**layout) for name, layout in fields["layouts"].items()}
+        return cls(fields["number"], tables, layouts, fields["progress"])
+
+
 class Transaction:
-    """Changes that will be published together. Until then, `Store.read` shows none of them."""
+    """Changes that will be published together, from any threads. Until then, `Store.read` shows none of them."""
 
     def __init__(self, store: Store, base: Version):
-        self._store = store
-        self.files = dict(base.files)
-        self.progress = dict(base.progress)
+        self.store, self.layouts, self.progress = store, dict(base.layouts), dict(base.progress)
+        self._turns = defaultdict(threading.Lock)
 
     def apply(self, *changes: Change) -> dict[str, int]:
         """Write different tables side by side, and one table's changes in order; return the rows each took in."""
-        by_table = defaultdict(list)
+        queues, taken = defaultdict(list), Counter()
         for change in changes:
-            queue = by_table[change.table]
+            queue = queues[change.table]
             if queue and isinstance(queue[-1], Insert) and isinstance(change, Insert):
-                change = queue.pop().together_with(change, self._store.folder(change.table).table)
+                change = queue.pop().together_with(change, self.store.partitions(change.table).table)
             queue.append(change)
-        folders = {table: self._store.folder(table) for table in by_table}
 
-        def write(table: str) -> int:
-            total = 0
-            for change in by_table[table]:
-                self.files[table], taken = change.apply(folders[table], self.files.get(table, []))
-                total += taken
-            return total
+        def write(table: str) -> None:
+            with self._turns[table]:
+                for change in queues[table]:
+                    layout = self.layouts.get(table, Layout())
+                    changed, count = change.apply(self.store.partitions(table, layout))
+                    taken[table] += count
+                    if changed != layout:
+                        self.layouts[table] = changed
 
-        return dict(zip(folders, concurrently(self._store.spark, write, folders)))
+        concurrently(self.store.spark, write, queues)
+        return dict(taken)
 
     def attach(self, table: str, path: str) -> None:
         """Let existing Parquet files be a table's rows. They are not copied or checked, and never altered."""
-        self.files[table] = files_of(self._store.folder(table).scan([path]))
+        self.layouts[table] = Layout({"0": path})
 
 
 class Store:
     """Opens the store at `path`. A table that was never written reads as empty, with its declared columns."""
 
     def __init__(self, spark: SparkSession, path: str, extra_tables: Iterable[Table] = ()):
-        self.spark = spark
-        self._root = Folder(spark, path)
+        self.spark, self._root = spark, Folder(spark, path)
+        self.path = self._root.path
         self._declared: dict[str, Table] = {}
-        self._version = Version()
-        self._publishing = threading.RLock()
+        self._version, self._writing = Version(), threading.Lock()
         existing = self.version.tables
         self.declare(*(table for table in (*CORE_TABLES, *BOOKKEEPING_TABLES) if table.name not in existing))
         self.declare(*extra_tables)
 
-    @property
-    def path(self) -> str:
-        return self._root.path
+    def _published(self, number: int) -> Version:
+        return Version.from_json(self._root.read_text(_version_file(number))) if number else Version()
 
     @property
     def version(self) -> Version:
         """The newest published version."""
-        with self._publishing:
-            if self._root.has(_version_file(self._version.number + 1)):
-                newest = bisect_left(_VERSIONS, True, key=lambda number: not self._root.has(_version_file(number)))
-                self._version = Version.from_json(self._root.read_text(_version_file(newest)))
-            return self._version
+        known = self._version
+        if self._root.has(_version_file(known.number + 1)):
+            newest = bisect_left(_VERSIONS, True, key=lambda number: not self._root.has(_version_file(number)))
+            self._version = known = self._published(newest)
+        return known
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -98,54 +115,56 @@ class Store:
         """Add tables, or change their declarations; the next transaction records them in the store."""
         self._declared.update({table.name: table for table in tables})
 
-    def folder(self, table: str) -> TableFolder:
-        declaration = self._declared.get(table) or self.version.tables.get(table)
-        if declaration is None:
+    def partitions(self, table: str, layout: Layout = Layout()) -> Partitions:
+        if (declaration := self.tables.get(table)) is None:
             raise RefusedBatch(f"{table} is not a table of this store")
-        return TableFolder(self.spark, declaration, f"{self.path}/{table}")
+        return Partitions(self.spark, declaration, f"{self.path}/{table}", layout)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now; later changes do not affect the returned frame."""
-        return self.folder(table).scan(self.version.files.get(table, []))
+    def read(self, table: str, version: int | None = None) -> DataFrame:
+        """The table as it is now, or was in an earlier version; later changes do not affect the returned frame."""
+        layouts = (self.version if version is None else self._published(version)).layouts
+        return self.partitions(table, layouts.get(table, Layout())).scan()
 
     def is_empty(self, table: str) -> bool:
-        return not self.version.files.get(table)
+        return not self.version.layouts.get(table, Layout()).folders
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         return union_all(self.read(name).selectExpr(f"'{name}' table_name", "count(*) row_count") for name in tables)
 
     def sql(self, text: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-        """Run Spark SQL over one version of the tables; `:name` or `?` markers are bound to `parameters`."""
-        version = self.version
-        for table in self.tables.keys() & set(re.findall(r"\w+", text.lower())):
-            self.folder(table).scan(version.files.get(table, [])).createOrReplaceTempView(table)
-        return self.spark.sql(text, args=parameters)
+        """Query one version of the tables, with `:name` or `?` bound to `parameters`. No view is left or replaced."""
+        version, mentioned = self.version.number, self.tables.keys() & set(re.findall(r"\w+", text.lower()))
+        if not mentioned:
+            return self.spark.sql(text, parameters)
+        names = ", ".join(f"{table} as (table {{{table}}})" for table in mentioned)
+        query = text.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        tables = {table: self.read(table, version) for table in mentioned}
+        return self.spark.sql(f"with {names} ({query}\n)", parameters, **tables)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything done in the block as one version, unless it raises or conflicts with another."""
-        base = self.version
-        transaction = Transaction(self, base)
-        yield transaction
-        tables = {**base.tables, **self._declared}
-        files = {table: transaction.files.get(table, []) for table in tables}
-        changed = Version(base.number, tables, files, transaction.progress)
-        if changed != base:
-            with self._publishing:
-                published = self.version.followed_by(base, changed)
-                self._root.publish_text(_version_file(published.number), published.to_json())
+        """Publish everything done in the block as one version, unless it raises.
+
+        Jobs and streams that share this object take turns. If another application has published meanwhile, this
+        raises `FileExistsError` and publishes nothing.
+        """
+        with self._writing:
+            base = self.version
+            transaction = Transaction(self, base)
+            yield transaction
+            changed = Version(base.number, {**base.tables, **self._declared}, transaction.layouts, transaction.progress)
+            if changed != base:
+                published = replace(changed, number=base.number + 1)
+                self._root.publish_text(_version_file(published.number), json.dumps(asdict(published)))
                 self._version = published
 
-    def commit(self, *changes: Change) -> dict[str, int]:
-        """Publish changes together; return the rows that each table took in."""
+    def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> dict[str, int]:
+        """Publish changes and progress marks together; return the rows that each table took in."""
         with self.transaction() as transaction:
+            transaction.progress.update(progress or {})
             return transaction.apply(*changes)
 
     def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Upsert into a keyed table or append to a log; return the batch's rows, overwritten ones included."""
-        change = Upsert(table, rows, order) if self.folder(table).table.keys else Append(table, rows)
-        return self.commit(change)[table]
-
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small batches have built into few files."""
-        self.commit(Replace(table, self.read(table).hint("rebalance")))
+        is_keyed = self.partitions(table).table.keys
+        return self.commit(Upsert(table, rows, order) if is_keyed else Append(table, rows))[table]

@@ -22,9 +22,8 @@ class Table:
     keys: what identifies a row, from coarse to fine; a table without keys is an append-only log.
     rules: names of rules, each with SQL that is true for a row that breaks it.
     defaults: SQL for columns that a batch may leave out.
-    cluster_by: a column that grows with time. Large batches are laid out by it, so that the recent rows
-        which later batches correct sit in few files.
-    keyed_log: rows are only ever added, and writers that run at once do not add the same keys.
+    partition_by: SQL over key columns that rows which arrive together have in common; by default the whole key.
+    partition_rows: the rows per partition, on average, beyond which the table is dealt to more partitions.
     """
 
     name: str
@@ -32,12 +31,16 @@ class Table:
     keys: tuple[str, ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
-    cluster_by: str | None = None
-    keyed_log: bool = False
+    partition_by: str | None = None
+    partition_rows: int = 1_000_000
 
     @property
-    def is_log(self) -> bool:
-        return self.keyed_log or not self.keys
+    def identity(self) -> Sequence[str]:
+        return self.keys or self.schema.names
+
+    @property
+    def partition_key(self) -> str:
+        return f"xxhash64({self.partition_by or ', '.join(self.identity)})"
 
     @cached_property
     def schema(self) -> StructType:
@@ -48,7 +51,7 @@ class Table:
         required = (column.name for column in self.schema if not column.nullable)
         return {**{f"missing_{name}": f"{name} is null" for name in required}, **self.rules}
 
-    def conform(self, batch: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
+    def conform(self, batch: DataFrame, also_keep: Sequence[str] = (), complete: bool = True) -> DataFrame:
         """The batch with all declared columns in order; refuses unknown, missing required and mistyped ones."""
         given = dict(batch.dtypes)
         extras = [name for name in also_keep if name not in self.schema.names]
@@ -56,7 +59,7 @@ class Table:
         selected = []
         for column in self.schema:
             name, declared = column.name, column.dataType.simpleString()
-            if name not in given and not column.nullable and name not in self.defaults:
+            if complete and name not in given and not column.nullable and name not in self.defaults:
                 problems.append(f"missing required column {name}")
             elif given.get(name, declared) not in (declared, "void"):
                 problems.append(f"column {name} is {given[name]}, not {declared}")
@@ -67,6 +70,15 @@ class Table:
         return batch.selectExpr(*selected, *extras)
 
 
+def hour_of(column: str) -> str:
+    return f"bigint({column}) div 3600"
+
+
+def run_of(id_column: str) -> str:
+    """SQL that is the same for a long run of consecutive ids."""
+    return f"{id_column} div 65536"
+
+
 def off_list(column: str, allowed: Sequence[str]) -> str:
     """A rule that is broken when `column` is null or none of the `allowed` words."""
     return f"{column} is null or {column} not in ({', '.join(map(repr, allowed))})"

@@ -16,14 +16,15 @@ from matchweave.sources.match_history import MATCH_STATE
 from matchweave.sources.matches import FEED_ORDER, match_records
 from matchweave.sources.odds import LIST_ORDER, poll_records, snapshots_of
 from matchweave.sources.runner import Load
-from matchweave.store import Change, Insert, Merge, Table
+from matchweave.store import Change, Insert, Merge, Store, Table
 from matchweave.store.catalog import ODDS_SNAPSHOTS, SOURCE_KEY
+from matchweave.store.tables import run_of
 from matchweave.streaming.prices import last_snapshots
 from matchweave.streaming.sink import Batch, StoreSink
 from matchweave.workspace import materialize
 
-# Raw polls, so that they can be handed to `OddsFeed` as they are.
-PARKED_POLLS = Table("parked_odds_polls", RAW_SCHEMAS["odds_polls"], ("poll_id",))
+# Raw polls as they came, until `repairs.parked` loads them.
+PARKED_POLLS = Table("parked_odds_polls", RAW_SCHEMAS["odds_polls"], ("poll_id",), partition_by=run_of("poll_id"))
 MATCH_STATUS = Table(
     "match_status",
     """source string not null, source_id string not null, status string, kickoff_utc timestamp, home_score int,
@@ -38,6 +39,12 @@ TEAM_DECISIONS = Table(
 )
 
 
+def merged_snapshots(snapshots: DataFrame, store: Store) -> Merge:
+    """Fold polled prices into the odds table: the highest poll wins, in whichever order polls are loaded."""
+    last_listed = latest_per_key(snapshots, store.tables[ODDS_SNAPSHOTS.name].keys, ["row_id", *LIST_ORDER])
+    return Merge(ODDS_SNAPSHOTS.name, last_listed.drop(*LIST_ORDER), last_snapshots)
+
+
 def load_polls(polls: DataFrame, sink: StoreSink) -> StreamingQuery:
     """Keep the odds table current from polls. No names are matched; polls with an unmapped team are parked."""
     sink.store.declare(PARKED_POLLS)
@@ -46,14 +53,12 @@ def load_polls(polls: DataFrame, sink: StoreSink) -> StreamingQuery:
         load = Load(sink.store, batch.run_at, "odds_polls")
         raw = materialize(batch.rows.dropDuplicates(["poll_id"]))
         valid = load.sift(poll_records(raw), "poll_id")
-        team_ids = mappings_of(sink.store.read("id_mappings"), "team")
+        team_ids = mappings_of(load.mappings, "team")
         with_teams = with_canonical_ids(valid, team_ids, home="home_id", away="away_id")
         unmapped = with_teams.where("home is null or away is null")
         snapshots, match_mappings = snapshots_of(valid, team_ids, load)
-        keys = sink.store.tables[ODDS_SNAPSHOTS.name].keys
-        last_listed = latest_per_key(snapshots, keys, ["row_id", *LIST_ORDER]).drop(*LIST_ORDER)
         return [
-            Merge(ODDS_SNAPSHOTS.name, last_listed, last_snapshots),
+            merged_snapshots(snapshots, sink.store),
             match_mappings,
             Insert(PARKED_POLLS.name, raw.join(unmapped.select("poll_id"), "poll_id", "left_semi")),
             load.quarantine(),

@@ -23,7 +23,9 @@ FEED = ("source", "bookmaker")
 
 # The check history of a stream, which also says what part of which batch each result is about.
 BATCH_CHECK_RESULTS = Table(
-    "batch_check_results", f"batch bigint, source string, received_day date, {QUALITY_CHECK_RESULTS.columns}"
+    "batch_check_results",
+    f"batch bigint, source string, received_day date, {QUALITY_CHECK_RESULTS.columns}",
+    partition_by="batch",
 )
 LAST_HEARD = Table("feed_last_heard", "source string not null, bookmaker string not null, received_at timestamp", FEED)
 SILENCES = Table("feed_silences", "source string, bookmaker string, silent_from timestamp, silent_until timestamp")

@@ -3,32 +3,66 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from matchweave.files import Folder, files_of
-from matchweave.sizing import task_count
+from matchweave.files import NewFolder
+from matchweave.store import Store
+from matchweave.workspace import write_measured
 
+BATCH_ROWS = 100_000_000
 FEWEST_BATCHES = 3
+SAMPLED_PER_BATCH = 50
 
+Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
-def replay(table: DataFrame, order: Sequence[str], path: str, batches: int | None = None) -> DataFrame:
-    """Stream all rows of `table` in consecutive ranges of `order`; by default a batch is one file per core at most.
 
-    The rows are staged once at `path`, and a resumed stream finds them there. Spark takes files oldest first,
-    so their modification times are set to follow their ranges.
+def _range_number(value: Column, bounds: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending bounds the value reaches, by binary search."""
+    if not bounds:
+        return F.lit(first)
+    half = len(bounds) // 2
+    upper = _range_number(value, bounds[half + 1 :], first + half + 1)
+    return F.when(value >= bounds[half], upper).otherwise(_range_number(value, bounds[:half], first))
+
+
+def _stage(rows: DataFrame, order: Column, batches: int, folder: str) -> list[str]:
+    """Write the rows in consecutive ranges of `order`, and return the files of each range as a pattern.
+
+    The bounds come from the rows whose ids hash lowest, so they depend on the data alone. Nothing is shuffled.
+    """
+    lowest = rows.select(order, F.xxhash64(rows.columns[0])).toDF("place", "hash").orderBy("hash", "place")
+    sample = sorted(row.place for row in lowest.take(SAMPLED_PER_BATCH * batches))
+    bounds = sorted({sample[len(sample) * number // batches] for number in range(1, batches) if sample})
+    numbered = rows.withColumn("_batch", _range_number(order, bounds))
+    _, written = write_measured(numbered, folder, {"numbers": "collect_set(_batch)"}, partition_by=["_batch"])
+    return [f"{folder}/_batch={number}/*" for number in sorted(written["numbers"])] or [f"{folder}*"]
+
+
+def replay(
+    table: DataFrame, job: Job, store: Store, name: str, order: Column | None = None, batch_rows: int = BATCH_ROWS
+) -> None:
+    """Run a streaming job over all rows of `table`, whose first column is an id that grows as rows land.
+
+    The rows come in batches of about `batch_rows`, and in a few at least, that follow the whole number `order`, by
+    default the id. They are staged in a new folder, which counts only once the store has recorded it, and the
+    job's stream is then shown one batch after another. Called again under the same `name`, this goes on with the
+    batch that was unfinished, and then with any rows of higher ids that the table has gained.
     """
-    spark = table.sparkSession
-    folder = Folder(spark, path)
-    batches = batches or max(FEWEST_BATCHES, math.ceil(task_count(table) / spark.sparkContext.defaultParallelism))
-    files_per_batch = task_count(table, share=1 / batches)
-    if not folder.has("_SUCCESS"):
-        # The input partition comes last, to part a mass of identical rows.
-        ranges = table.repartitionByRange(batches * files_per_batch, *order, F.spark_partition_id())
-        ranges.write.mode("append").parquet(path)
-    for number, file in enumerate(files_of(spark.read.schema(table.schema).parquet(path)), start=1):
-        folder.set_modified(file.rpartition("/")[2], number * 1_000)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "100000d"}
-    return spark.readStream.schema(table.schema).options(**options).parquet(path)
+    marker, row_id = f"replay:{name}", F.col(table.columns[0])
+    pending, last_id = store.version.progress.get(marker, ([], None))
+    unseen = table if last_id is None else table.where(row_id > last_id)
+    count, highest = unseen.agg(F.count("*"), F.max(row_id)).first()
+    if count or not pending and last_id is None:
+        batches = max(FEWEST_BATCHES, math.ceil(count / batch_rows))
+        folder = NewFolder(store.spark, store.path, "replay")
+        pending, last_id = pending + _stage(unseen, row_id if order is None else order, batches, folder.path), highest
+        store.commit(progress={marker: [pending, last_id]})
+    for done, files in enumerate(pending, 1):
+        started = job(store.spark.readStream.schema(table.schema).option("maxFileAge", "100000d").parquet(files))
+        for query in [started] if isinstance(started, StreamingQuery) else started:
+            query.awaitTermination()
+        store.commit(progress={marker: [pending[done:], last_id]})

@@ -9,8 +9,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchweave.session import changed_settings
+from matchweave.session import changed_settings, split_skewed_joins
 from matchweave.store import Change, Store
+from matchweave.workspace import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,13 @@ class StoreSink:
         """Publish each batch's changes together with its number, so that a batch which Spark replays is skipped.
 
         State lives in the written tables, not in executors' memory, so it needs no watermark and no row is
-        ever too late.
+        ever too late. A batch's intermediate results end with it.
         """
         marker = f"stream:{name}"
 
         def publish(rows: DataFrame, number: int) -> None:
             if self.store.version.progress.get(marker, -1) < number:
-                with self.store.transaction() as transaction:
+                with scratch_scope(self.store.spark), self.store.transaction() as transaction:
                     transaction.apply(*changes_of(Batch(rows, number, self.run_at or datetime.now(timezone.utc))))
                     transaction.progress[marker] = number
 
@@ -60,5 +61,6 @@ class StoreSink:
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         # A stream copies the session's settings as it starts.
+        split_skewed_joins(self.store.spark)
         with changed_settings(self.store.spark, self.settings):
             return writer.trigger(**trigger).option("checkpointLocation", self.folder(f"_streams/{name}")).start()

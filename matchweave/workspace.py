@@ -2,15 +2,17 @@
 
 Lineage is cut by writing Parquet to the shared folder that the cluster names in `spark.checkpoint.dir`.
 Unlike a cache, a written table also tells the optimiser its true size and lets later steps read only the
-columns they need.
+columns they need. It lasts until the enclosing `scratch_scope` ends, or else as long as the application.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache, partial, reduce
 from typing import Any, TypeVar
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matchweave.files import Folder
+from matchweave.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
@@ -30,6 +32,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _run_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -47,23 +50,74 @@ def _shared_folder(spark: SparkSession) -> str:
     return _local_fallback()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
+def _scratch_folder(spark: SparkSession) -> str:
+    if scoped := _scope.get():
+        return scoped
     shared = _shared_folder(spark)
     if shared not in _run_folders:
-        _run_folders[shared] = Folder(spark, shared).make_temporary("matchweave")
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+        _run_folders[shared] = NewFolder(spark, shared, "matchweave").make_until_exit()
+    return _run_folders[shared]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def _writing_to(folder: NewFolder) -> Iterator[None]:
+    before = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(before)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of the block when it ends. No frame that reads them may be used afterwards."""
+    folder = NewFolder(spark, _scratch_folder(spark), "scope")
+    try:
+        with _writing_to(folder):
+            yield
+    finally:
+        folder.remove()
+
+
+def iterate(spark: SparkSession, step: Callable[[Item], tuple[Item, bool]], state: Item, at_most: int) -> Item | None:
+    """Repeat a step until it says that its state is final, or give None. Only the last two steps' results are kept.
+
+    The state that a step returns must read nothing but what that step has written.
+    """
+    previous = None
+    for _ in range(at_most):
+        folder = NewFolder(spark, _scratch_folder(spark), "scope")
+        with _writing_to(folder):
+            state, is_final = step(state)
+        if previous:
+            previous.remove()
+        if is_final:
+            return state
+        previous = folder
+    return None
 
 
 def write_measured(
-    rows: DataFrame, path: str, measures: Mapping[str, str], columns: Sequence[str] | None = None
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Write `columns` to a new folder, taking SQL aggregates on the way; return a scan of it and their values."""
+    rows: DataFrame,
+    path: str,
+    measures: Mapping[str, str],
+    columns: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
+) -> tuple[DataFrame | None, dict[str, Any]]:
+    """Write `columns` to a new folder, taking SQL aggregates on the way; return a scan of it and their values.
+
+    A partitioned folder is not listed, and so has no scan.
+    """
     observation = Observation()
     observed = rows.observe(observation, *(F.expr(f"{value} as {name}") for name, value in measures.items()))
     written = observed.select(*columns) if columns else observed
-    written.write.parquet(path)
-    return rows.sparkSession.read.schema(written.schema).parquet(path), observation.get
+    written.write.parquet(path, partitionBy=list(partition_by) or None)
+    return None if partition_by else rows.sparkSession.read.schema(written.schema).parquet(path), observation.get
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -73,6 +127,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize`, and free the intermediate results that it took to compute the rows."""
+    path = scratch_path(spark, "step")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measuring(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and take SQL aggregates over all rows in the same pass."""
     return write_measured(rows, scratch_path(rows.sparkSession, "step"), measures)
@@ -84,6 +147,11 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
     return written, measured["counted"]
 
 
+def in_few_files(narrow: DataFrame) -> DataFrame:
+    """Have short rows written by one task per core, instead of in a tiny file for every shuffle partition."""
+    return narrow.coalesce(narrow.sparkSession.sparkContext.defaultParallelism)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Batches of one shape, end to end; columns are matched by name and must agree."""
     return reduce(DataFrame.unionByName, frames)
@@ -100,5 +168,6 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     if len(items) <= 1:
         return [job(item) for item in items]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(partial(job, item))) for item in items]
+        jobs = (partial(copy_context().run, job, item) for item in items)
+        running = [pool.submit(inheritable_thread_target(spark)(each)) for each in jobs]
         return [future.result() for future in running]

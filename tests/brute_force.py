@@ -106,12 +106,13 @@ class SlowStore:
             fixtures.setdefault(tuple(map(self.mappings.get, sides)), []).append(match)
         return fixtures
 
-    def _place(self, events: list[dict], max_hours: int):
+    def _place(self, events: list[dict], max_hours: int, final_mappings: bool = False):
         """Each event whose teams resolve, with their refs and that of its match."""
         fixtures = self._fixtures()
         teams = self.resolve(
             "team", ({"source": event["source"], **team} for event in events for team in event["teams"])
         )
+        fixtures = self._fixtures() if final_mappings else fixtures
         for event in events:
             pair = tuple(teams[event["source"], team["source_id"]].ref for team in event["teams"])
             if all(pair):
@@ -122,24 +123,26 @@ class SlowStore:
                 ]
                 yield event, pair, min(near)[1] if near else self.match_ref(event["source"], event["id"])
 
-    def load_matches(self) -> list[dict]:
+    def load_matches(self, selects=bool) -> list[dict]:
         """Returns the teams of the feed with their decisions."""
-        sightings = {}
-        for record in stated(self.data_dir, "match_records", "page_id, pos"):
+        sightings, selected = {}, set()
+        for record in filter(selects, stated(self.data_dir, "match_records", "page_id, pos")):
+            selected.add((record["page_id"], record["pos"]))
             for side in () if record["reason"] else ("home", "away"):
                 team = {"source": record["source"], "source_id": record[f"{side}_team_source_id"]}
                 names = {"name": record[f"{side}_name"] or "", "short_name": record[f"{side}_short_name"]}
                 sightings.setdefault(tuple(team.values()), {**team, **names, "league": record["competition"]})
         for match in stated(self.data_dir, "parse_match_pages", "page_id, pos"):
             key = (match["source"], match["source_id"])
-            self.matches[key] = {**match, "canonical_id": self.match_ref(*key)}
+            if (match["page_id"], match["pos"]) in selected:
+                self.matches[key] = {**match, "canonical_id": self.match_ref(*key)}
         return [
             {**sightings[key], "status": decision.status, "score": decision.score, "team_ref": decision.ref}
             for key, decision in self.resolve("team", sightings.values()).items()
         ]
 
-    def xg_writes(self) -> list[dict]:
-        results = stated(self.data_dir, "extract_xg_results", "page_id, pos")
+    def xg_writes(self, selects=bool) -> list[dict]:
+        results = list(filter(selects, stated(self.data_dir, "extract_xg_results", "page_id, pos")))
         for result in results:
             teams = [{"source_id": result[f"{side}_id"], "name": result[f"{side}_name"]} for side in ("home", "away")]
             result.update(id=result["match_source_id"], at=result["played_at"], teams=teams)
@@ -149,19 +152,19 @@ class SlowStore:
             for side, team in zip(("home", "away"), pair)
         ]
 
-    def odds_writes(self) -> list[dict]:
-        polls = stated(self.data_dir, "valid_polls", "poll_id")
+    def odds_writes(self, selects=bool, *also: str, final_mappings: bool = False) -> list[dict]:
+        polls = list(filter(selects, stated(self.data_dir, "valid_polls", "poll_id")))
         for poll in polls:
             teams = [{"source_id": poll[side], "name": poll[side]} for side in ("home_team", "away_team")]
             poll.update(id=poll["event_id"], at=poll["starts_at"], teams=teams)
-        matches = {poll["poll_id"]: match for poll, _, match in self._place(polls, 12)}
+        matches = {poll["poll_id"]: match for poll, _, match in self._place(polls, 12, final_mappings)}
         return [
             {
                 "source": price["source"],
                 "match_ref": matches[price["poll_id"]],
                 **{
                     name: price[name]
-                    for name in ("bookmaker", "market", "selection", "captured_at", "line", "price_decimal")
+                    for name in ("bookmaker", "market", "selection", "captured_at", *also, "line", "price_decimal")
                 },
                 "is_opening": False,
                 "is_closing": price["is_closing"],

@@ -1,14 +1,14 @@
 """One Spark session for all tests, and the folders of input tables that jobs run on."""
 
-import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from matchweave import workspace
 from matchweave.session import build_session
 from matchweave.store import Store
 from tests.awkward_tables import write_awkward_tables
-from tests.support import dicts
+from tests.support import dicts, given_tables
 
 
 def pytest_addoption(parser):
@@ -48,7 +48,7 @@ def awkward_dir(spark, tmp_path_factory):
 def data_dir(request):
     if request.param == "awkward":
         return request.getfixturevalue("awkward_dir")
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return given_tables(request.param)
 
 
 @pytest.fixture(scope="session")
@@ -70,6 +70,13 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def shared_folder(tmp_path, monkeypatch):
+    """Have intermediate results written where the test can see them."""
+    monkeypatch.setattr(workspace, "_shared_folder", lambda _: str(tmp_path / "shared"))
+    return tmp_path / "shared"
+
+
 @pytest.fixture
 def without_broadcast(spark):
     """Make joins behave as they do when no side is small."""

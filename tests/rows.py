@@ -1,5 +1,7 @@
 """Ordinary rows that a test changes where it matters."""
 
+import json
+
 from tests.support import utc
 
 KICKOFF = utc("2026-03-01 15:00")
@@ -38,6 +40,33 @@ def price(**changes):
     }
 
 
+def listed(number, status="FINISHED", **changes):
+    """A match as the match feed lists it."""
+    teams = {"homeTeam": {"id": 1, "name": "Zobrak"}, "awayTeam": {"id": 2, "name": "Plovny"}}
+    return {"id": number, "utcDate": "2026-03-01T15:00Z", "status": status, **teams, **changes}
+
+
+def page(page_id, fetched, *matches):
+    body = json.dumps({"matches": matches})
+    return {"page_id": page_id, "source": "feed", "fetched_at": utc(fetched), "competition_code": "N", "body": body}
+
+
+def poll(poll_id=1, home_price=2.0, **changes):
+    """A poll with one bookmaker's price for a home win."""
+    teams = {"home_team": "Zobrak", "away_team": "Plovny", **changes}
+    market = {"key": "h2h", "outcomes": [{"name": teams["home_team"], "price": home_price}]}
+    event = {"sport_key": "north", "event_id": "e", "commence_time": "2026-03-01T15:00Z"}
+    book = {"key": "alpha", "last_update": "2026-03-01T12:00Z", "markets": [market]}
+    return {"poll_id": poll_id, "source": "odds", "fetched_at": KICKOFF, "bookmakers": [book], **event, **teams}
+
+
+def xg_page(page_id=1):
+    sides = {"h": {"id": "1", "title": "Zobrak"}, "a": {"id": "2", "title": "Plovny"}, "xG": {"h": "1.5", "a": "0.5"}}
+    data = json.dumps([{"id": "x", "isResult": True, "datetime": "2026-03-01 16:00:00", **sides}])
+    html = f"<script>var datesData = JSON.parse('{data}')</script>"
+    return {"page_id": page_id, "source": "site", "fetched_at": RUN_AT, "league": "N", "season": "2025", "html": html}
+
+
 def mapping(entity_type, source, source_id, canonical_id):
     return {"entity_type": entity_type, "source": source, "source_id": source_id, "canonical_id": canonical_id}
 

@@ -1,11 +1,13 @@
 """Reading results from Spark and DuckDB alike, and comparing them."""
 
 import math
+import os
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -13,6 +15,13 @@ from matchweave.plans import sql
 from matchweave.workspace import small_frame
 
 
+def given_tables(name: str) -> str:
+    """A folder of tables in `TEST_DATA_DIR`. Without that variable, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 

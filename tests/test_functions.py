@@ -114,6 +114,8 @@ def test_json_must_be_exactly_one_complete_value(spark):
         ' {"a": 1, "unknown": []} ': {"a": 1},
         "{}": {"a": None},
         **dict.fromkeys([None, "", "null", '{"a": 1', '{"a": 1}}', '{"a": 1} x', '[{"a": 1}]', "{'a': 1}"]),
+        # These are made up to extend or close the frames that the text is parsed in.
+        **dict.fromkeys(['{"a": 1},"x":1', '{"a": 1},"complete":true}garbage', '{"a": 1}]garbage', '{"a": 1},2']),
     }
     assert results(spark, lambda text: markup.parse_json(text, "struct<a: int>"), "text string", expected) == expected
 

@@ -1,12 +1,18 @@
 """Jobs that match names give what comparing all pairs, one record after another, gives."""
 
 import itertools
-from collections import defaultdict
+import statistics
+from collections import Counter, defaultdict
+from datetime import date, timezone
+from functools import partial
+from hashlib import sha256
+from operator import itemgetter
 
 import pytest
 
 from matchweave.plans import checks, identities, loads, streams
-from matchweave.store.catalog import CORE_TABLES
+from matchweave.sources.selection import Selection
+from matchweave.store.catalog import CORE_TABLES, INJURY_STATUSES
 from tests import brute_force
 from tests.brute_force import THRESHOLDS, SlowStore, first_records, stored_entities, upserted
 from tests.support import ask, assert_same_rows, stated
@@ -233,3 +239,149 @@ def test_default_checks(data_dir, result):
         failed = failures(tables[check["table_name"]], *check["check_name"].split(":"))
         assert (check["rows_checked"], check["rows_failed"]) == (len(failed), sum(failed))
         assert check["passed"] == (not any(failed))
+
+
+@pytest.mark.parametrize("job", [identities.evaluate_match_thresholds])
+def test_threshold_accuracy(data_dir, result):
+    slow, expected = SlowStore(data_dir), []
+    for kind, highest in (("team", 105), ("player", 110)):
+        entities, best = {entity["canonical_id"]: entity for entity in slow.entities[kind]}, []
+        for record in first_records(data_dir, kind):
+            key = (kind, record["source"], record["source_id"])
+            if (known := slow.overrides.get(key, slow.mappings.get(key))) in entities:
+                loss, closest = min((-brute_force.score(kind, record, entity), id_) for id_, entity in entities.items())
+                best.append((-loss, closest == known))
+        for threshold in range(THRESHOLDS[kind][1], highest + 1):
+            linked = [is_correct for score, is_correct in best if score >= threshold]
+            shares = (sum(linked) / len(whole) if whole else None for whole in (linked, best))
+            expected.append(dict(zip(result[0], (kind, threshold, len(best), len(linked), sum(linked), *shares))))
+    assert any(row["correct"] for row in expected)
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("job", [loads.analyse_loaded_store])
+def test_analyses_read_what_the_loads_wrote(data_dir, result):
+    slow, expected = SlowStore(data_dir), []
+    slow.load_matches()
+    xg = sorted(upserted(slow.xg_writes(), 3), key=lambda row: row["source"], reverse=True)
+    xg = {(row["match_ref"], row["team_ref"]): row["xg"] for row in xg}
+    weather = {row["match_canonical_id"]: row for row in stated(data_dir, "ingest_weather", "source desc")}
+    prices = defaultdict(list)
+    for price in sorted(upserted(slow.odds_writes(), 6), key=lambda row: row["source"], reverse=True):
+        prices[price["match_ref"]] += [price] if price["price_decimal"] <= 1000 else []
+    for key, match in slow.matches.items():
+        ref, books = match["canonical_id"], defaultdict(dict)
+        quotes = [price for price in prices[ref] if price["captured_at"] <= match["kickoff_utc"]]
+        for quote in sorted(quotes, key=lambda row: row["captured_at"]):
+            if quote["market"] == "1x2":
+                books[quote["bookmaker"]][quote["selection"]] = 1 / quote["price_decimal"]
+        fair = [{name: odds / sum(book.values()) for name, odds in book.items()} for book in books.values()]
+        fair = [book for book in fair if len(book) == 3]
+        teams = (slow.mappings.get(("team", key[0], match[f"{side}_team_source_id"])) for side in ("home", "away"))
+        values = (
+            *(match[name] for name in ("kickoff_utc", "status", "home_score", "away_score")),
+            len(set(map(itemgetter("source", "bookmaker", "market", "selection", "line"), quotes))),
+            *(statistics.fmean(book[name] for book in fair) if fair else None for name in ("home", "draw", "away")),
+            *(xg.get((ref, team)) for team in teams),
+            *map(weather.get(ref, {}).get, ("temp_c", "condition")),
+        )
+        expected.append(dict(zip(result[0], (*key, ref, *values))))
+    assert all(any(row[name] for row in expected) for name in ("closing_prices", "home_xg", "temp_c"))
+    assert_same_rows(result, expected)
+
+
+NORTHERN_MARCH = Selection(season=2025, date_from=date(2026, 3, 1), sport_keys=["north", "football_overseas"])
+
+
+@pytest.mark.parametrize("job", [partial(loads.backfill_from_landing, only=NORTHERN_MARCH)])
+def test_a_backfill_writes_only_what_it_selects(data_dir, result):
+    def selected(record):
+        in_season = not record["reason"] and (record["season_start"] or "").startswith("2025")
+        return in_season and record["kickoff_utc"].astimezone(timezone.utc).date() >= NORTHERN_MARCH.date_from
+
+    slow, pages = SlowStore(data_dir), {row["page_id"] for row in ask(data_dir, "from xg_pages where season = '2025'")}
+    slow.load_matches(selected)
+    keys = [(row["source"], row["source_id"]) for row in filter(selected, stated(data_dir, "match_records"))]
+    xg = slow.xg_writes(lambda result: result["page_id"] in pages)
+    odds = slow.odds_writes(lambda poll: poll["sport_key"] in NORTHERN_MARCH.sport_keys)
+    writes = [("matches", slow.match_ref(*key), *key) for key in keys]
+    writes += [("xg_records", row["match_ref"], *list(row.values())[:3]) for row in xg]
+    writes += [("odds_snapshots", row["match_ref"], *list(row.values())[:6]) for row in odds]
+    handed, distinct = (Counter(write[:2] for write in some) for some in (writes, set(writes)))
+    assert keys and xg and odds
+    expected = [dict(zip(result[0], (*owner, count, distinct[owner]))) for owner, count in handed.items()]
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("job", [streams.release_parked_polls])
+def test_released_polls_join_the_streamed_ones(data_dir, result):
+    slow = SlowStore(data_dir)
+    parked = {
+        poll["poll_id"]
+        for poll in stated(data_dir, "valid_polls")
+        if any(("team", poll["source"], poll[side]) not in slow.mappings for side in ("home_team", "away_team"))
+    }
+    writes = slow.odds_writes(lambda poll: poll["poll_id"] not in parked, "poll_id")
+    decisions = """
+        select distinct on (review_id) review_queue.*, action, create_new
+        from review_queue join curator_actions using (review_id)
+        where status = 'pending' and action in ('approve', 'reject') and review_queue.entity_type != 'player'
+        order by action_id"""
+    for review in ask(data_dir, decisions):
+        key, origin = (review["entity_type"], review["source"], review["source_id"]), review["review_id"]
+        if review["action"] == "approve":
+            slow.mappings[key] = review["candidate_canonical_id"]
+        elif review["create_new"] is not False:
+            slow.mappings[key] = f"{key[0]}_{sha256(f'{len(origin)}:{origin}'.encode()).hexdigest()[:32]}"
+            slow.entities.get(key[0], []).append({"canonical_id": slow.mappings[key], "name": review["candidate_name"]})
+    writes += slow.odds_writes(lambda poll: poll["poll_id"] in parked, "poll_id", final_mappings=True)
+    expected = upserted(sorted(writes, key=lambda row: row["poll_id"]), 6)
+    for row in expected:
+        row["released"] = row.pop("is_opening") or row["poll_id"] in parked
+    assert {row["released"] for row in expected} == {False, True}
+    assert_same_rows(result, expected)
+
+
+def loaded_facts(slow):
+    """The five tables of facts, each row's values under its table, owner and the rest of its key."""
+    facts = {}
+    for record in ask(slow.data_dir, "from player_records order by record_id"):
+        source = record["source"]
+        player = slow.mappings.get(("player", source, record["source_id"]))
+        for row in (record["valuations"] or []) if player else []:
+            if row and row["valuation_date"] and row["market_value"] is not None:
+                team = slow.mappings.get(("team", source, row["team_source_id"]))
+                currency = "EUR" if row["currency"] is None else row["currency"]
+                facts["squad_valuations", player, source, row["valuation_date"]] = team, row["market_value"], currency
+        for row in (record["ratings"] or []) if player else []:
+            match = row and slow.mappings.get(("match", source, row["match_source_id"]))
+            if match and row["rating"] is not None:
+                facts["player_ratings", player, source, match] = row["rating"], row["minutes_played"]
+        for row in (record["injuries"] or []) if player else []:
+            if row and row["status"] in INJURY_STATUSES:
+                team, at = slow.mappings.get(("team", source, row.pop("team_source_id"))), row.pop("reported_at")
+                facts["injury_reports", player, source, at or record["ingested_at"]] = team, *row.values()
+    for table, writes, key_length in (("xg_records", slow.xg_writes, 3), ("odds_snapshots", slow.odds_writes, 6)):
+        for values in (tuple(row.values()) for row in writes()):
+            facts[table, values[1], *values[:key_length]] = values[key_length:]
+    return {key: repr(values) for key, values in facts.items()}
+
+
+@pytest.mark.parametrize("job", [loads.correct_wrong_mappings])
+def test_corrections_give_what_the_right_mappings_would_have(data_dir, result):
+    right, tallies = SlowStore(data_dir), defaultdict(Counter)
+    for override in stated(data_dir, "apply_manual_overrides"):
+        if override["effect"] == "blocked":
+            right.mappings[itemgetter("entity_type", "source", "source_id")(override)] = override["canonical_id"]
+    before, after = loaded_facts(SlowStore(data_dir)), loaded_facts(right)
+    for key in before.keys() | after.keys():
+        changed = key in before and key in after and before[key] != after[key]
+        found = {"removed": key not in after, "added": key not in before, "changed": changed}
+        tallies[key[:2]].update(found, rows_after=key in after)
+    expected = [
+        {"table_name": table, "owner_ref": owner, **{name: int(count) for name, count in tally.items()}}
+        for (table, owner), tally in tallies.items()
+        if tally.total() > tally["rows_after"]
+    ]
+    assert expected
+    assert_same_rows(result, expected)

@@ -9,16 +9,16 @@ from matchweave.functions.codes import first_broken_rule
 from matchweave.plans import feeds, loads, prices
 from matchweave.plans.inputs import Inputs
 from matchweave.sources import odds_log
-from matchweave.sources.inputs import RAW_SCHEMAS, read_raw
+from matchweave.sources.inputs import read_raw
 from matchweave.sources.landing import LandingZone
 from matchweave.sources.matches import MatchFilter, load_pages_strictly
 from matchweave.sources.odds import OddsFeed
 from matchweave.sources.runner import LoadFailed, Source, load_source, load_sources
 from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
-from matchweave.store import RefusedBatch, Upsert, changes
-from matchweave.store.catalog import ID_MAPPINGS, MATCHES
-from tests.rows import RUN_AT, mapping, match, price
+from matchweave.store import RefusedBatch, Upsert
+from tests.awkward_tables import write_tables
+from tests.rows import RUN_AT, listed, match, page, price
 from tests.support import ask, assert_same_rows, dicts, frame, stated, tuples, utc
 
 
@@ -126,6 +126,22 @@ def test_weekly_loads_go_on_where_they_stopped(spark, awkward_dir, store):
     ).isEmpty()
 
 
+def test_a_late_page_in_a_finished_week_ends_as_an_unbroken_run_would(spark, store, tmp_path):
+    early = [page(2, "2026-03-02", listed(1, "IN_PLAY")), page(3, "2026-03-09", listed(1), listed(2))]
+    late = [page(1, "2026-03-03", listed(2, "TIMED"), listed(3))]
+    for name, pages in (("early", early), ("all", early + late)):
+        data_dir = write_tables(tmp_path / name, {"match_pages": pages, "stored_matches": [match(1), match(9)]})
+        report = loads.resume_match_loads(spark, data_dir, store.path)
+    assert tuples(report) == [(date(2026, 3, 2), 3, 2, 1, 0, 4), (date(2026, 3, 9), 2, 0, 2, 0, 4)]
+    assert_same_rows(report, stated(data_dir, "resume_match_loads"))
+    assert tuples(store.read("matches"), "source_id", "status") == [(number, "finished") for number in "1239"]
+
+
+def test_a_load_leaves_no_intermediate_results(spark, store, shared_folder):
+    load_source(scouts(spark, (1, "a", "Wufo", "Zobrak")), store, RUN_AT)
+    assert shared_folder.exists() and not list(shared_folder.rglob("*.parquet"))
+
+
 def test_a_failed_page_leaves_only_its_error(spark, store):
     # The second page is made up to have one sound record and one without teams.
     sound = '{"id": %d, "utcDate": "2026-03-01T15:00Z", "homeTeam": {"id": 1}, "awayTeam": {"id": 2}}'
@@ -226,23 +242,3 @@ def test_a_repair_finds_nothing_the_second_time(spark, awkward_dir, store, repai
     repaired = store.version
     assert repair(spark, awkward_dir, store.path).isEmpty()
     assert store.version == repaired
-
-
-def test_relinking_changes_only_match_ids_and_only_in_their_files(spark, store, monkeypatch):
-    monkeypatch.setattr(changes, "SMALL_TABLE_BYTES", 0)
-    store.declare(odds_log.ODDS_LOG)
-    in_shadow = price(row_id=2, match_canonical_id="match_shadow", price_decimal=None)
-    for rows in ([price(row_id=1)], [in_shadow, in_shadow, price(row_id=3, match_canonical_id="match_other")]):
-        store.write("odds_log", frame(spark, odds_log.ODDS_LOG.columns, rows))
-    teams = [mapping("team", source, team, f"team_{team}") for source in ("feed", "odds") for team in "12"]
-    store.write(
-        "id_mappings", frame(spark, ID_MAPPINGS.columns, [*teams, mapping("match", "odds", "e", "match_shadow")])
-    )
-    store.write("matches", frame(spark, MATCHES.columns, [match(1)]))
-    polls = frame(spark, RAW_SCHEMAS["odds_polls"], [(1, "odds", RUN_AT, "north", "e", "2026-03-01T16:00Z", "1", "2")])
-    unaffected = store.version.files["odds_log"][0]
-
-    assert tuples(odds_log.relink_shadows(store, polls, RUN_AT)) == [("match_shadow", "match_1", 1)]
-    moved = tuples(store.read("odds_log"), "row_id", "match_canonical_id")
-    assert moved == [(1, "match_1"), (2, "match_1"), (2, "match_1"), (3, "match_other")]
-    assert unaffected in store.version.files["odds_log"]

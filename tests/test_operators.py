@@ -15,6 +15,7 @@ from matchweave.operators.picking import earliest_per_key, latest_per_key
 from matchweave.operators.similarity import similar_texts
 from matchweave.operators.spans import spans_at
 from matchweave.operators.timeline import Timeline
+from matchweave.session import SPLIT_SKEWED_JOINS
 from tests import brute_force
 from tests.support import frame, tuples, utc
 
@@ -28,18 +29,17 @@ def test_picking_takes_whole_rows_nulls_included(spark):
     assert set(tuples(earliest_per_key(rows, ["key"], ["turn"]))) == {("a", 1, "old"), (None, 3, "x")}
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_lookup_equals_the_plain_join(spark, without_broadcast, how):
-    facts = spark.range(0, 3_000, 1, 6).selectExpr("case id % 3 when 0 then 7 when 1 then id end as key")
-    dimension = spark.range(1_500).selectExpr("id as key", "-id as value")
-    assert tuples(lookup(facts, dimension, ["key"], how)) == tuples(facts.join(dimension, "key", how))
-
-
-def test_lookup_spreads_identical_rows_over_tasks(spark, without_broadcast):
-    facts = spark.range(0, 4_000_000, 1, 16).selectExpr("if(id % 2 = 0, 7, id) as key")
-    joined = lookup(facts, spark.range(100).selectExpr("id as key", "id as value"), ["key"])
-    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count("value").alias("hot"))
-    assert max(count for (count,) in tuples(hot_rows, "hot")) <= 1_000_000
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
+def test_lookup_spreads_a_hot_key_over_tasks_in_any_session(spark, how):
+    plain = spark.newSession()
+    plain.conf.unset(SPLIT_SKEWED_JOINS)
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    plain.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256k")
+    facts = plain.range(0, 400_000, 1, 16).selectExpr("if(id % 2 = 0, 7, id) as key", "xxhash64(id) as noise")
+    joined = lookup(facts, plain.range(400_000).selectExpr("id as key"), ["key"], how)
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"), F.max("noise"))
+    assert tasks.agg(F.max(F.size("collect_set(task)")), F.max("max(noise)")).first()[0] >= 4
 
 
 @pytest.mark.parametrize("chunks", [1, 7])

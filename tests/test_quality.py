@@ -5,7 +5,8 @@ import pytest
 from matchweave.plans import checks as jobs
 from matchweave.quality import checks
 from matchweave.quality.runner import evaluate_checks, run_checks, summarize
-from tests.rows import RUN_AT
+from tests.awkward_tables import write_tables
+from tests.rows import RUN_AT, xg_page
 from tests.support import ask, frame, tuples, utc
 
 
@@ -102,3 +103,12 @@ def test_a_backfill_adds_only_the_months_that_the_history_lacks(spark, awkward_d
     for day in ("2026-04-01", "2026-05-15"):
         jobs.quality_history(spark, awkward_dir, store.path, utc(day))
     assert store.read("quality_check_results").count() == 3 * 22
+
+
+def test_a_run_shows_only_its_own_results_and_teams_do_not_see_what_the_xg_load_maps(spark, store, tmp_path):
+    team = {"record_id": 1, "source": "site", "ingested_at": RUN_AT, "source_id": "1", "name": "Zobrak"}
+    data_dir = write_tables(tmp_path / "data", {"team_records": [team], "xg_pages": [xg_page()]})
+    assert jobs.custom_checks(spark, data_dir, store.path).count() == 4
+    suite = jobs.quality_suite(spark, data_dir, store.path)
+    assert (suite.count(), store.read("quality_check_results").count()) == (12, 16)
+    assert tuples(suite.where("not passed"), "table_name", "check_name") == [("teams", "null_rate:canonical_id")]

@@ -1,8 +1,13 @@
 """The store's guarantees: declared tables, whole-row upserts, and changes that are published whole or not at all."""
 
+from dataclasses import replace
+from functools import partial
+
 import pytest
 
-from matchweave.store import Append, ConflictingWrite, Insert, Merge, RefusedBatch, Store, Table, Upsert, changes
+from matchweave.analytics.prices import last_quotes
+from matchweave.quality.runner import run_checks
+from matchweave.store import Append, Delete, Insert, Merge, RefusedBatch, Store, Table, Upsert
 from matchweave.store.catalog import (
     CORE_TABLES,
     ID_MAPPINGS,
@@ -10,8 +15,10 @@ from matchweave.store.catalog import (
     MATCHES,
     ODDS_SNAPSHOTS,
     ODDS_SNAPSHOTS_BY_LINE,
+    QUARANTINE,
 )
-from matchweave.streaming.prices import last_snapshots
+from matchweave.streaming.prices import CLOSING_LINES, last_snapshots
+from matchweave.workspace import concurrently
 from tests.rows import mapping, match, price
 from tests.support import dicts, frame, tuples, utc
 
@@ -26,12 +33,6 @@ def snapshots(spark, *rows):
     return frame(spark, ODDS_SNAPSHOTS.columns, rows)
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    monkeypatch.setattr(changes, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(changes, "LARGE_BATCH_BYTES", 0)
-
-
 def test_a_new_store_has_every_table_with_its_columns(store):
     assert len(CORE_TABLES) == 15
     assert all(store.read(table.name).columns == table.schema.names for table in CORE_TABLES)
@@ -127,29 +128,15 @@ def test_readers_see_nothing_of_an_open_transaction(spark, store):
 
 
 def test_a_writer_that_was_overtaken_fails(spark, store):
-    with pytest.raises(ConflictingWrite), store.transaction() as transaction:
+    with pytest.raises(FileExistsError), store.transaction() as transaction:
         transaction.apply(Upsert("teams", teams(spark, ("a", "1", "Slow", None))))
         Store(spark, store.path).write("teams", teams(spark, ("a", "1", "Fast", None)))
     assert tuples(store.read("teams"), "name") == [("Fast",)]
 
 
-def test_writers_of_different_tables_and_of_one_log_both_succeed(spark, store):
-    store.declare(Table("notes", "note string"))
-
-    def note(text):
-        return Append("notes", frame(spark, "note string", [(text,)]))
-
-    with store.transaction() as slow:
-        slow.apply(Upsert("teams", teams(spark, ("a", "1", "Zobrak", None))), note("slow"))
-        slow.progress["slow"] = 1
-        with store.transaction() as fast:
-            fast.apply(Upsert("odds_snapshots", snapshots(spark, price())), note("fast"))
-            fast.progress["fast"] = 1
-    assert tuples(store.row_counts(["notes", "odds_snapshots", "teams"]), "row_count") == [(1,), (1,), (2,)]
-    assert store.version.progress == {"slow": 1, "fast": 1}
-
-    with pytest.raises(ConflictingWrite), store.transaction() as first, store.transaction() as second:
-        first.progress["slow"] = second.progress["slow"] = 2
+def test_writers_that_share_a_store_take_turns(spark, store):
+    concurrently(spark, lambda number: store.write("teams", teams(spark, ("a", number, "Zobrak", None))), "123")
+    assert tuples(store.read("teams"), "source_id") == [("1",), ("2",), ("3",)]
 
 
 def test_inserts_never_change_a_row(spark, store):
@@ -161,32 +148,64 @@ def test_inserts_never_change_a_row(spark, store):
     assert tuples(store.read("teams"), "source_id", "name") == [("1", "Stored"), ("2", "First")]
 
 
-def test_only_files_with_a_key_of_the_batch_are_rewritten(spark, tmp_path, as_if_large):
-    store = Store(spark, str(tmp_path / "a store at 100%"))
-    january, february = utc("2026-01-01 12:00:00.5"), utc("2026-02-01 12:00:00.5")
-    store.write("odds_snapshots", snapshots(spark, price(captured_at=january)))
-    january_files = store.version.files["odds_snapshots"]
-    store.write(
-        "odds_snapshots", snapshots(spark, price(captured_at=february), price(captured_at=february, selection="away"))
-    )
-    before = store.version.files["odds_snapshots"]
-    store.write("odds_snapshots", snapshots(spark, price(captured_at=february, price_decimal=9.0)))
-    assert set(before) & set(store.version.files["odds_snapshots"]) == set(january_files)
-    assert tuples(store.read("odds_snapshots"), "price_decimal") == [(2.0,), (2.0,), (9.0,)]
-
-    store.compact("odds_snapshots")
-    assert len(store.version.files["odds_snapshots"]) == 1
-    assert store.read("odds_snapshots").count() == 3
+def quarantined(number):
+    return {"feed": "odds_log", "path": "", "raw_id": number * 100_000, "reason": "low_price"}
 
 
-def test_a_merge_lets_a_stored_row_beat_a_late_one(spark, store, as_if_large):
+@pytest.mark.parametrize(
+    ("table", "row", "change"),
+    [
+        (MATCHES, match, Upsert),
+        (CLOSING_LINES, lambda number: price(match_canonical_id=str(number)), partial(Merge, combine=last_quotes)),
+        (QUARANTINE, quarantined, Insert),
+    ],
+)
+def test_a_small_batch_reads_and_rewrites_only_its_partition(spark, tmp_path, table, row, change):
+    store = Store(spark, str(tmp_path / "a store at 100%"), [replace(table, partition_rows=16)])
+    store.commit(change(table.name, frame(spark, table.columns, map(row, range(64)))))
+    before = store.version.layouts[table.name]
+    assert before.count == 8
+
+    batch = frame(spark, table.columns, [row(64)])
+    own = batch.selectExpr(store.partitions(table.name, before).number_sql()).first()[0]
+    others = {file: file.read_bytes() for file in tmp_path.rglob(f"_partition=[!{own}]/*.parquet")}
+    assert others
+    for file in others:
+        file.write_bytes(b"made up for the test: unreadable")
+    assert store.commit(change(table.name, batch)) == {table.name: 1}
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert {number for number, _ in store.version.layouts[table.name].folders.items() - before.folders.items()} == {own}
+    assert store.read(table.name).count() == 65
+
+
+def test_a_table_gets_more_partitions_as_it_grows_but_not_as_it_is_overwritten(spark, store):
+    store.declare(Table("numbers", "id bigint", ("id",), partition_rows=10))
+    counts = []
+    for size in (6, 20, 20, 20, 20):
+        store.write("numbers", spark.range(size).coalesce(1).selectExpr("id", "0 as turn"), ["turn"])
+        counts.append(store.version.layouts["numbers"].count)
+    assert counts[0] == 1 < counts[1] and max(counts) <= 8
+    store.commit(Delete("numbers", spark.range(3, 99)))
+    assert tuples(store.read("numbers")) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("partition_rows", [1, 1000])
+def test_a_merge_reports_its_own_rows_and_an_empty_one_publishes_nothing(spark, store, partition_rows):
+    store.declare(replace(ODDS_SNAPSHOTS, partition_rows=partition_rows))
+    batches = [price(), price(selection="away")], [price(row_id=2)], []
+    counts = [store.commit(Merge("odds_snapshots", snapshots(spark, *rows), last_snapshots)) for rows in batches]
+    assert ([count["odds_snapshots"] for count in counts], store.version.number) == ([2, 1, 0], 2)
+
+
+def test_a_merge_lets_a_stored_row_beat_a_late_one(spark, store):
     batches = [[price(row_id=5, price_decimal=5.0)], [price(row_id=4), price(row_id=6, selection="away")]]
     for rows in batches:
         store.commit(Merge("odds_snapshots", snapshots(spark, *rows), last_snapshots))
     assert tuples(store.read("odds_snapshots"), "row_id") == [(5,), (6,)]
 
 
-def test_null_is_a_key_value_of_its_own(spark, store, as_if_large):
+def test_null_is_a_key_value_of_its_own(spark, store):
     store.declare(Table("lines", "line double, note string", ("line",)))
     for note in ("old", "new"):
         store.write("lines", frame(spark, "line double, note string", [(None, note), (0.0, note)]))
@@ -199,6 +218,15 @@ def test_a_store_remembers_its_declarations(spark, store):
     reopened = Store(spark, store.path)
     reopened.write("odds_snapshots", snapshots(spark, price(line=2.5), price(line=3.5)))
     assert tuples(reopened.sql("select note, (select count(*) from odds_snapshots) from notes")) == [("kept", 2)]
+    assert all(result.passed for result in run_checks(reopened, utc("2026-04-01"), persist=False))
+
+
+def test_sql_leaves_the_views_of_the_session_alone(spark, store):
+    spark.range(3).createOrReplaceTempView("matches")
+    query = "with counted as (select count(*), '{}' from matches) select * from counted -- a remark"
+    assert tuples(store.sql(query)) == [(0, "{}")]
+    assert [table.name for table in spark.catalog.listTables()] == ["matches"] and spark.table("matches").count() == 3
+    spark.catalog.dropTempView("matches")
 
 
 def test_sql_binds_its_parameters(spark, store):
