@@ -20,17 +20,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchweave.llm.arrays import owners
-from matchweave.llm.frames import spare_name
+from matchweave.llm.frames import join_side, spare_name
 from matchweave.llm.texts import in_slices, plain_words, slices_of, whole_text
 from matchweave.llm.training import fit_lasso_logistic, labelled_sample, probability
-from matchweave.workspace import materialize, materialize_measuring
+from matchweave.workspace import in_few_files, materialize, materialize_measuring, scratch_scope
 
 WINDOW_BYTES = 32
 STRETCH_WINDOWS = 256
 # Each distinct window of a slice is compressed once, so large slices save work.
 SLICE_BYTES = 12 * 2**20
 
-LEVEL = 3
+# The fast levels keep one place per hash, and so overlook some of a dictionary's words; this searches them all.
+SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 4, "hash_log": 16, "chain_log": 17}
 DICTIONARY_WINDOWS = 12_000
 # The compressor seeks no match near the end of its input, and stores very short inputs as they are.
 PADDING = bytes(24)
@@ -39,7 +40,7 @@ PADDING = bytes(24)
 LIFT = 100
 LEAST_EVIDENCE = 7.0
 # Windows that begin alike pool their evidence, which finds the rarer inflections of a word.
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
 # Each toxic document names only its most telling windows, so that many copies of one cannot fill the dictionary.
 VOTES = 6
 
@@ -51,7 +52,7 @@ def _train_dictionary(windows: Sequence[bytes]) -> bytes:
     shuffler = random.Random(0)
     samples = [b"".join(shuffler.sample(framed, len(framed))) for _ in range(8)]
     try:
-        trained = zstandard.train_dictionary(2 * len(content) + 1024, samples, k=256, d=6, split_point=1.0, level=LEVEL)
+        trained = zstandard.train_dictionary(2 * len(content) + 1024, samples, k=256, d=6, split_point=1.0)
     except zstandard.ZstdError:
         return content
     return trained.as_bytes()
@@ -59,7 +60,10 @@ def _train_dictionary(windows: Sequence[bytes]) -> bytes:
 
 def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
     """The bytes that each window takes when it is compressed alone with the dictionary."""
-    compress = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False).compress
+    parameters = zstandard.ZstdCompressionParameters.from_level(5, **SEARCH)
+    prepared = zstandard.ZstdCompressionDict(dictionary)
+    prepared.precompute_compress(compression_params=parameters)
+    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
     frame = b" %b " + PADDING
     return np.array([len(compress(frame % window)) for window in windows.to_numpy(zero_copy_only=False)], np.int64)
 
@@ -129,10 +133,11 @@ def _telling_windows(sample: DataFrame, counts: DataFrame, evidence: Column) ->
     stems = F.explode(F.array_distinct(F.array(whole, *(F.substring(whole, 1, size) for size in STEM_BYTES))))
     pooled = counts.withColumn("stem", stems).groupBy("stem").agg(*_total_counts())
     telling = pooled.select("stem", evidence.alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE)
-    found = _windows_of(sample.where("label = 1")).withColumn("stem", stems).join(materialize(telling), "stem")
-    strongest = found.groupBy("id", "window").agg(F.max("evidence").alias("evidence"))
+    strongest = counts.where(evidence > 0).withColumn("stem", stems).join(telling, "stem")
+    strongest = join_side(strongest.groupBy("window").agg(F.max("evidence").alias("evidence")))
+    found = _windows_of(sample.where("label = 1")).join(strongest, "window")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("evidence"), F.xxhash64("id", "window")))
-    return _most(strongest.withColumn("place", place).where(F.col("place") <= VOTES).groupBy("window").count(), "count")
+    return _most(found.withColumn("place", place).where(F.col("place") <= VOTES).groupBy("window").count(), "count")
 
 
 def _total_counts() -> list[Column]:
@@ -153,19 +158,10 @@ def _calibrate_savings(model: ToxicityModel, counts: DataFrame, evidence: Column
     return dict(best.collect())
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
-) -> ToxicityModel:
-    """Train both dictionaries and calibrate the thresholds on at most `sample_rows` labelled documents.
-
-    `labels` has the id column and `label`, 1 for a toxic text. The texts stay on the executors. Without examples
-    of both classes no window is flagged, and every text scores the smoothed share of toxic examples, which is a
-    quarter without any.
-    """
-    sample = materialize(labelled_sample(docs, labels, sample_rows, id_column, text_column))
+def _fit(sample: DataFrame) -> ToxicityModel:
     by_class = _windows_of(sample).selectExpr("window", "label as toxic", "1 - label as ordinary")
     counts, totals = materialize_measuring(
-        by_class.groupBy("window").agg(*_total_counts()),
+        in_few_files(by_class.groupBy("window").agg(*_total_counts())),
         toxic_share="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + ordinary), 0) + 2)",
     )
     evidence = _evidence(totals["toxic_share"])
@@ -181,6 +177,18 @@ def fit_toxicity(
     return replace(model, intercept=intercept, peak_weight=float(weights[0]), length_weight=float(weights[1]))
 
 
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
+) -> ToxicityModel:
+    """Train both dictionaries and calibrate the thresholds on at most `sample_rows` labelled documents.
+
+    `labels` has the id column and `label`, 1 for a toxic text. The texts stay on the executors. Without toxic
+    examples no window is flagged, and every text gets the same score, of a quarter at most.
+    """
+    with scratch_scope(docs.sparkSession):
+        return _fit(materialize(in_few_files(labelled_sample(docs, labels, sample_rows, id_column, text_column))))
+
+
 def score_toxicity(
     docs: DataFrame, model: ToxicityModel, text_column: str = "text", output: str = "score"
 ) -> DataFrame:

@@ -22,7 +22,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, id_column: st
     known = labels.where(F.col("label").isin(0, 1)).groupBy(F.col(id_column).alias("id"))
     known = known.agg(F.max("label").cast("int").alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    chosen = hash_sample(known.join(texts.select("id").distinct(), "id"), "id", size)
+    chosen = hash_sample(texts.select("id").join(known, "id").distinct(), "id", size)
     return texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
 
