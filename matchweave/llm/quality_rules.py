@@ -8,6 +8,7 @@ narrow JVM stage with no Python and no shuffle.
 from __future__ import annotations
 
 import operator
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -58,8 +59,8 @@ class RuleEnsemble:
         return "\n".join([f"{self.intercept:+.2f}", *lines])
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of measures of the whole text that know nothing of its language. All are 0 for an empty text."""
+def text_statistics(text: Column, only: Collection[str] = ()) -> Column:
+    """A struct of all or `only` some measures of the whole text, in any language. All are 0 for an empty text."""
     words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     lines = F.array_remove(F.split(text, "\n"), "")
     n_bytes, n_words, n_lines = F.octet_length(text), F.size(words), F.size(lines)
@@ -87,7 +88,7 @@ def text_statistics(text: Column) -> Column:
         "stops_per_word": per_word("."),
         "commas_per_word": per_word(","),
     }
-    return F.struct(*(value.alias(name) for name, value in statistics.items()))
+    return F.struct(*(value.alias(name) for name, value in statistics.items() if not only or name in only))
 
 
 def _tightest(conditions: list[Condition]) -> Rule:
@@ -111,7 +112,8 @@ def fit_quality_rules(
     examples of both classes there are no rules, and every text scores the smoothed prior: 0.5 without any.
     """
     sample = labelled_sample(docs, labels, sample_rows, id_column, text_column)
-    table = sample.select("id", "label", F.inline(F.array(text_statistics(F.col("text"))))).toArrow().sort_by("id")
+    measured = sample.select("id", "label", text_statistics(F.col("text")).alias("statistics"))
+    table = measured.select("id", "label", "statistics.*").toArrow().sort_by("id")
     names, good = table.column_names[2:], table["label"].to_numpy()
     statistics = {name: table[name].to_numpy() for name in names}
     forest = fit_boosted_trees(np.column_stack(list(statistics.values())), good, trees, depth, rate=0.15)
@@ -132,7 +134,8 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, text_column: str = "text
 
     Each row is scored alone, so repeated rows score alike and no other column matters. A null text is empty.
     """
-    statistics = spare_name()
+    statistics, needed = spare_name(), {condition.statistic for rule in model.weights for condition in rule}
+    measured = docs.withColumn(statistics, text_statistics(whole_text(text_column), needed))
     # The generator keeps a later filter on the score from computing the statistics anew for every rule.
-    measured = docs.withColumn(statistics, F.explode(F.array(text_statistics(whole_text(text_column)))))
+    measured = measured.withColumn(statistics, F.explode(F.array(statistics)))
     return measured.withColumn(output, model.compile(F.col(statistics))).drop(statistics)
