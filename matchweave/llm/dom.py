@@ -16,7 +16,9 @@ BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
-UNSHOWN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSHOWN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 CONTROLS = frozenset("button input select textarea".split())
 LINE_BREAKS = frozenset("br hr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -151,10 +153,12 @@ class Forest:
     def over_children(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.parents, values * (self.depths > 0), len(self.parents))
 
+    def is_only_child(self) -> np.ndarray:
+        return (self.depths > 1) & (self.over_children(np.ones(len(self.parents)))[self.parents] == 1)
+
     def has_a_choice(self) -> np.ndarray:
         """All nodes but the roots, and the runs of text that are all their element holds."""
-        alone = self.over_children(np.ones(len(self.parents)))[self.parents] == 1
-        return (self.depths > 0) & ~(alone & (self.chars > 0) & (self.depths > 1))
+        return (self.depths > 0) & ~(self.is_only_child() & (self.chars > 0))
 
     def features(self, leanings: Mapping[str, float]) -> np.ndarray:
         """One row per node. `leanings` tells of tags and attribute tokens how they go with main text, from -1 to 1."""
@@ -179,19 +183,41 @@ class Forest:
         siblings, largest_sibling = self.over_children(ones)[parent], np.zeros(len(parent))
         np.maximum.at(largest_sibling, parent, prose * (self.depths > 0))
         _, alike, alike_counts = np.unique(parent * len(tags) + tag_numbers, return_inverse=True, return_counts=True)
-        attributes = [tag, worst, best, tag[parent], worst_above[parent], self.fold_down(best, np.maximum)[parent]]
-        density = [
-            *map(np.log1p, (chars, runs, chars / np.maximum(runs, 1), chars / self.fold_up(ones))),
-            *(link_density, paragraph_share, page_share, unmarked / (prose + 1), unmarked / (unmarked[self.roots] + 1)),
-            *(titles > 0, is_title, self.over_children(is_title) > 0, self.fold_up(self.controls) > 0),
-        ]
-        position = [
-            *(self.depths, self.chars > 0, before(is_title, self.roots) > 0, titles[self.roots] > 0),
-            before(self.chars - self.linked, self.roots) / (prose[self.roots] + 1),
-        ]
-        family = [
-            *(np.log1p(siblings), alike_counts[alike] / (siblings + 1), before(self.chars, parent) / (chars[parent] + 1)),
-            *(chars / (chars[parent] + 1), prose / (largest_sibling[parent] + 1), self.over_children(is_title)[parent] > 0),
-            *(link_density[parent], paragraph_share[parent], page_share[parent], titles[parent] > titles),
-        ]
-        return np.column_stack([*attributes, *density, *position, *family])
+        has_title_child = self.over_children(is_title) > 0
+        features = {
+            "tag": tag,
+            "worst token": worst,
+            "best token": best,
+            "parent's tag": tag[parent],
+            "worst tag or token above": worst_above[parent],
+            "best token above": self.fold_down(best, np.maximum)[parent],
+            "characters": np.log1p(chars),
+            "runs": np.log1p(runs),
+            "characters per run": np.log1p(chars / np.maximum(runs, 1)),
+            "characters per node": np.log1p(chars / self.fold_up(ones)),
+            "link density": link_density,
+            "share in own paragraphs": paragraph_share,
+            "share of the page's prose": page_share,
+            "share that nothing marks as furniture": unmarked / (prose + 1),
+            "share of the page's unmarked prose": unmarked / (unmarked[self.roots] + 1),
+            "holds a title": titles > 0,
+            "is a title": is_title,
+            "has a title as child": has_title_child,
+            "holds a form control": self.fold_up(self.controls) > 0,
+            "depth": self.depths,
+            "is a run of text": self.chars > 0,
+            "follows a title": before(is_title, self.roots) > 0,
+            "page has a title": titles[self.roots] > 0,
+            "place in the page": before(self.chars - self.linked, self.roots) / (prose[self.roots] + 1),
+            "siblings": np.log1p(siblings),
+            "siblings of its tag": alike_counts[alike] / (siblings + 1),
+            "place in the parent": before(self.chars, parent) / (chars[parent] + 1),
+            "share of the parent": chars / (chars[parent] + 1),
+            "against the largest sibling": prose / (largest_sibling[parent] + 1),
+            "has a title as sibling": has_title_child[parent],
+            "a sibling holds a title": titles[parent] > titles,
+            "parent's link density": link_density[parent],
+            "parent's share in own paragraphs": paragraph_share[parent],
+            "parent's share of the page's prose": page_share[parent],
+        }
+        return np.column_stack(list(features.values()))

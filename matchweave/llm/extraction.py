@@ -35,7 +35,8 @@ class Extractor:
         """Which nodes hold main text."""
         chances, open_nodes = np.ones(len(forest.parents)), forest.has_a_choice()
         chances[open_nodes] = sigmoid(self.trees.log_odds(forest.features(self.leanings)[open_nodes]))
-        return forest.fold_down(chances, np.multiply) >= 0.5
+        # An only child has its parent's text, so it can veto, but wrappers must not pile up doubt about the same text.
+        return forest.fold_down(np.where(forest.is_only_child(), chances >= 0.5, chances), np.multiply) >= 0.5
 
     def main_texts(self, pages: list[str]) -> list[str]:
         forest = Forest(pages)
@@ -56,7 +57,7 @@ def _leanings(forest: Forest, examples: np.ndarray, holds_main: np.ndarray) -> d
 def fit_extractor(labelled: DataFrame, sample_pages: int = 1500, trees: int = 60, depth: int = 5) -> Extractor:
     """Learn from at most `sample_pages` rows of `html` and its main `text`, such as `example_pages` gives.
 
-    A node holds main text if one of its runs of text is a line of the label. Without examples, all text is kept.
+    A node holds main text if one of its runs of text is a line of the label. Nulls count as empty.
     """
     pairs = labelled.select(whole_text("html").alias("html"), whole_text("text").alias("text"))
     sample = hash_sample(pairs, "html", sample_pages).toArrow()

@@ -16,16 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # For each part of a page: its semantic tags, and class names that sites commonly give it.
 CONVENTIONS = {
-    "menu": ("nav", "nav navbar navigation menu main-menu topbar breadcrumb breadcrumbs pagination pager toc skip-link"),
+    "menu": ("nav", "nav navbar navigation menu main-menu topbar breadcrumb breadcrumbs pagination toc skip-link"),
     "header": ("header", "header site-header masthead banner branding logo top head"),
     "footer": ("footer", "footer site-footer page-footer foot bottom copyright legal colophon contentinfo"),
     "sidebar": ("aside", "sidebar side aside widget rail secondary complementary popular trending"),
     "teasers": ("aside", "related related-posts related-articles recommended more read-more teaser links"),
-    "notice": ("dialog", "notice cookie cookies cookie-banner consent gdpr alert popup modal overlay disclaimer hidden"),
+    "notice": ("dialog", "notice cookies cookie-banner consent gdpr alert popup modal overlay disclaimer hidden"),
     "advert": ("aside", "ad ads advert advertisement ad-slot adbox sponsor sponsored promo promotion banner"),
     "form": ("form", "form search newsletter subscribe signup login contact-form"),
     "sharing": ("footer", "share sharing social share-buttons tags toolbar actions"),
-    "comments": ("section", "comments comment-list comments-area discussion responses replies feedback reader-comments"),
+    "comments": ("section", "comments comment-list comments-area discussion responses replies reader-comments"),
     "comment": ("article", "comment comment-body reply response user-comment"),
     "article": ("article", "article post entry story content main-content article-body entry-content post-body text"),
     "main": ("main", "main content primary main-column"),
@@ -54,12 +54,16 @@ class _Composer:
     def link(self, most_words: int = 2) -> str:
         return f'<a href="/">{self.words(1, most_words)}</a>'
 
-    def element(self, part: str, content: str, always_named: bool = False) -> str:
+    def element(self, part: str, content: str, marked: bool = False) -> str:
+        """With `marked`, either the tag or the name is sure to tell what the element is."""
         tag, names = CONVENTIONS[part]
-        tag = tag if self.sometimes(self.semantic) and self.sometimes(0.8) else self.random.choice(["div"] * 5 + ["section"])
-        if self.sometimes(self.named) or always_named:
-            return f'<{tag} {self.random.choice(["class", "id"])}="{self.random.choice(names.split())}">{content}</{tag}>'
-        return f'<{tag} class="x{self.words(1, 1)}">{content}</{tag}>' if self.sometimes(0.5) else f"<{tag}>{content}</{tag}>"
+        if not self.sometimes(0.8 if tag == "form" else 0.8 * self.semantic):
+            tag = "section" if self.sometimes(0.15) else "div"
+        if self.sometimes(self.named) or marked and tag in ("section", "div"):
+            attribute = f' {self.random.choice(["class", "id"])}="{self.random.choice(names.split())}"'
+        else:
+            attribute = f' class="x{self.words(1, 1)}"' if self.sometimes(0.5) else ""
+        return f"<{tag}{attribute}>{content}</{tag}>"
 
     def links(self, most_words: int) -> str:
         if self.sometimes(0.6):
@@ -75,13 +79,16 @@ class _Composer:
         level = self.random.randint(2, 4)
         return f"<h{level}>{self.words(1, 4)}</h{level}>" if self.sometimes(0.6) else ""
 
+    def widget(self) -> str:
+        return self.caption() + (self.blurb(80) if self.sometimes(0.5) else self.links(6))
+
     def comment(self) -> str:
         author = self.random.choice(["<div>{}</div>", "<h4>{}</h4>", "<b>{}</b>", '<a href="/">{}</a>'])
         text = self.several(lambda: f"<p>{self.words(2, self.random.choice([30, 60, 200]))}</p>", 1, 3)
         reply = self.link(1) if self.sometimes(0.4) else ""
         return self.element("comment", (author.format(self.words(1, 4)) if self.sometimes(0.8) else "") + text + reply)
 
-    def furniture(self, part: str, always_named: bool = False) -> str:
+    def furniture(self, part: str, marked: bool = False) -> str:
         match part:
             case "menu" | "sharing":
                 content = self.links(2)
@@ -92,7 +99,7 @@ class _Composer:
             case "footer":
                 content = self.several(lambda: self.blurb(40), 1, 2) + self.several(lambda: self.links(2), 0, 1)
             case "sidebar":
-                content = self.several(lambda: self.caption() + self.random.choice([self.blurb(80), self.links(6)]), 1, 3)
+                content = self.several(self.widget, 1, 3)
             case "teasers":
                 teasers = self.several(lambda: f"<article><h3>{self.link(8)}</h3>{self.blurb(25)}</article>", 2, 4)
                 content = self.caption() + (teasers if self.sometimes(0.4) else self.links(9))
@@ -104,10 +111,10 @@ class _Composer:
                 content = self.caption() + self.several(self.comment, 1, 8) + self.around(form=0.3)
             case _:
                 content = self.link(12) if self.sometimes(0.3) else self.blurb(40)
-        return self.element(part, content, always_named)
+        return self.element(part, content, marked)
 
-    def around(self, always_named: bool = False, **chances: float) -> str:
-        return "".join(self.furniture(part, always_named) for part, chance in chances.items() if self.sometimes(chance))
+    def around(self, marked: bool = False, **chances: float) -> str:
+        return "".join(self.furniture(part, marked) for part, chance in chances.items() if self.sometimes(chance))
 
     def line(self, most_words: int) -> str:
         """A run of the article's text, in which some words may be marked up."""
@@ -126,7 +133,8 @@ class _Composer:
             case 2:
                 return self.random.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(items("li", 14))
             case 3:
-                return f"<table>{self.several(lambda: f'<tr>{items(self.random.choice(['td', 'th']), 3)}</tr>', 1, 3)}</table>"
+                cell = self.random.choice(["td", "td", "th"])
+                return "<table>" + self.several(lambda: f"<tr>{items(cell, 3)}</tr>", 1, 3) + "</table>"
             case 4:
                 shapes = "<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"
                 return self.random.choice(shapes).format(self.line(self.longest))
@@ -138,7 +146,8 @@ class _Composer:
                 shape = self.random.choice(["<section>{}</section>", "<div>{}</div>"])
                 return shape.format(self.several(lambda: f"<h2>{self.line(6)}</h2>", 0, 1) + items("p", self.longest))
             case 7 if self.sometimes(0.7):
-                return self.furniture(self.random.choice(["advert", "advert", "teasers", "form", "notice", "sidebar"]), True)
+                part = self.random.choice(["advert", "advert", "teasers", "form", "notice", "sidebar"])
+                return self.furniture(part, marked=True)
             case 7:
                 names = CONVENTIONS[self.random.choice(["advert", "notice", "sharing"])][1].split()
                 return f'<p class="{self.random.choice(names)}">{self.words(1, 30)}</p>'
