@@ -53,7 +53,8 @@ def _targets(sizes: DataFrame, weight: Column, shares: Sequence[float], most_pas
     certain amount per weight; the largest of these amounts is the true one. The windows see one row per source.
     """
     sources = sizes.groupBy("source").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("source_size"))
-    sources = sources.withColumns({"weight": F.greatest(weight, F.lit(0.0)), "room": most_passes * F.col("source_size")})
+    room = most_passes * F.col("source_size")
+    sources = sources.withColumns({"weight": F.greatest(weight, F.lit(0.0)), "room": room})
     mix = Window.partitionBy("share")
     drying = mix.orderBy(F.try_divide("room", "weight").asc_nulls_last(), "source")
     given = F.sum("room").over(drying.rowsBetween(Window.unboundedPreceding, 0)) - F.col("room")
