@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchweave.llm import jobs, stages
-from matchweave.workspace import materialize
+from matchweave.workspace import materialize_apart
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -19,6 +21,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each one's result is written as Parquet and read by the next."""
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    for stage in earlier:
+        docs = materialize_apart(spark, partial(stage, spark, docs, sf_dir))
+    return last(spark, docs, sf_dir)
