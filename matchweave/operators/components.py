@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.operators.lookup import lookup
-from matchweave.workspace import materialize, materialize_counting
+from matchweave.workspace import in_few_files, materialize, materialize_counting
 
 EDGES_PER_TASK = 500_000
 
 
 def _join_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over one task's edges; each node points to the lowest-ranked node it reaches there."""
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
+    parents: dict[tuple, tuple] = {}
 
     def root_of(node):
         while (parent := parents.setdefault(node, node)) != node:
@@ -32,32 +32,36 @@ def _join_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             parents[higher] = lower
     if parents:
         ranks, roots = zip(*map(root_of, list(parents)))
-        yield pa.record_batch({"node": [name for _, name in parents], "root": roots, "rank": ranks})
+        nodes, roots = (pa.array(names, batch["a"].type) for names in ([name for _, name in parents], roots))
+        yield pa.record_batch({"node": nodes, "root": roots, "rank": ranks})
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each `node` of the edges (text columns `a` and `b`) with `component`, one of its component's nodes.
+    """Label each `node` of the edges `a`-`b`, texts or whole numbers, with the smallest node of its `component`.
 
     Every pass deals the edges evenly to tasks, whatever their ends, so a hub is no burden. Each task merges
     what its edges connect, each node joins the lowest-ranked node that any task found for it, and the graph
     is contracted accordingly. Ranks are hashed anew in each pass, which shrinks even a long chain by a
     constant factor (Łącki, Mirrokni and Włodarczyk, 2018).
     """
-    levels = []
+    levels, kind = [], edges.schema["a"].dataType.simpleString()
+    schema = f"node {kind}, root {kind}, rank bigint"
     for seed in itertools.count():
-        edges, edge_count = materialize_counting(edges.select("a", "b").distinct())
-        tasks = max(1, math.ceil(edge_count / edges_per_task))
-        ranked = edges.repartition(tasks, "a", "b").selectExpr(
+        edges, edge_count = materialize_counting(in_few_files(edges.select("a", "b").distinct()))
+        if edge_count <= edges_per_task:
+            by_name = edges.coalesce(1).selectExpr("0 as rank_a", "a", "0 as rank_b", "b")
+            labels = materialize(by_name.mapInArrow(_join_locally, schema).selectExpr("node", "root as component"))
+            break
+        ranked = edges.repartition(math.ceil(edge_count / edges_per_task), "a", "b").selectExpr(
             f"xxhash64({seed}, a) as rank_a", "a", f"xxhash64({seed}, b) as rank_b", "b"
         )
-        stars = materialize(ranked.mapInArrow(_join_locally, "node string, root string, rank bigint"))
-        if tasks == 1:
-            labels = stars.selectExpr("node", "root as component")
-            break
-        level = materialize(stars.groupBy("node").agg(F.expr("min(struct(rank, root)).root as component")))
-        levels.append(level)
-        with_own_label = stars.join(level.withColumnRenamed("component", "a"), "node")
-        with_both = lookup(with_own_label, level.toDF("root", "b"), ["root"], keys_from=stars)
+        stars = materialize(ranked.mapInArrow(_join_locally, schema))
+        joined = stars.groupBy("node").agg(F.expr("min(struct(rank, root)).root as root"))
+        # A contracted group goes by its smallest node, so that the last pass finds the smallest of all.
+        smallest = joined.groupBy("root").agg(F.min("node").alias("component"))
+        levels.append(materialize(lookup(joined, smallest, ["root"]).select("node", "component")))
+        with_own_label = lookup(stars, levels[-1].toDF("node", "a"), ["node"])
+        with_both = lookup(with_own_label, levels[-1].toDF("root", "b"), ["root"])
         edges = with_both.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b")
 
     for level in reversed(levels):
