@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.operators.components import connected_components
-from matchweave.workspace import materialize_counting
+from matchweave.workspace import in_few_files, materialize_counting
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
@@ -20,7 +20,7 @@ Made = TypeVar("Made")
 
 def join_side(narrow: DataFrame) -> DataFrame:
     """Write and count rows of a few short columns. Up to `BROADCAST_ROWS` a join broadcasts them, else it shuffles."""
-    written, count = materialize_counting(narrow)
+    written, count = materialize_counting(in_few_files(narrow))
     return F.broadcast(written) if count <= BROADCAST_ROWS else written
 
 
@@ -48,7 +48,4 @@ def once_per_worker(spark: SparkSession, make: Callable[..., Made], *arguments)
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each `id` at either end of the links `a`-`b`, the smallest id that it reaches, as `component_id`."""
-    labels = connected_components(links.select(F.col("a").cast("string"), F.col("b").cast("string")))
-    labels = labels.select(F.col("node").cast("long").alias("id"), "component")
-    smallest = labels.groupBy("component").agg(F.min("id").alias("component_id"))
-    return labels.join(join_side(smallest), "component").drop("component")
+    return connected_components(links).toDF("id", "component_id")

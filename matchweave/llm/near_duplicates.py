@@ -28,7 +28,7 @@ from matchweave.llm.arrays import GOLDEN_GAMMA, binary_array, offsets_of, ranges
 from matchweave.llm.frames import join_side, smallest_reachable, spare_name
 from matchweave.llm.linking import Matches, spanning_links
 from matchweave.llm.texts import slices_of, split_words, whole_text
-from matchweave.workspace import materialize, materialize_counting
+from matchweave.workspace import in_few_files, materialize
 
 SKETCH = np.dtype([("registers", set_sketch.REGISTER_TYPE, set_sketch.REGISTERS), ("size", "<i8")])
 # A block of full sets is cut by their size: it holds as many shingles as if each document had this many.
@@ -125,7 +125,7 @@ def _bucket_members(sketches: DataFrame, similarity: float, block_rows: int) ->
 
 def _neighbours(texts: DataFrame, sizes: DataFrame, links: DataFrame, width: int, block_rows: int) -> DataFrame:
     """The sketches and full sets of the documents that the links connect, grouped by their component."""
-    grouped = materialize(smallest_reachable(links).withColumnRenamed("component_id", "group").join(sizes, "id"))
+    grouped = materialize(in_few_files(smallest_reachable(links).toDF("id", "group").join(sizes, "id")))
     load = F.sum(F.greatest("size", F.lit(SHINGLES_PER_ROW))) / (SHINGLES_PER_ROW * block_rows)
     groups = grouped.groupBy("group").agg(
         F.count("*").alias("members"), F.least(F.ceil(load), F.count("*")).alias("blocks")
@@ -190,10 +190,10 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options)
     groups = near_duplicate_groups(docs, id_column=id_column, **options)
     dropped = groups.where("not kept").select(F.col(id_column).alias(name))
     kept = docs.join(join_side(dropped), own_id == F.col(name), "left_anti")
-    repeated, count = materialize_counting(docs.groupBy(own_id.alias(name)).count().where("count > 1").select(name))
-    if not count:
+    repeated = join_side(docs.groupBy(own_id.alias(name)).count().where("count > 1").select(name).dropna())
+    if repeated.isEmpty():
         return kept
     # Only the rows of repeated ids are shuffled to be told apart.
-    is_repeated, repeated = own_id == F.col(name), join_side(repeated)
+    is_repeated = own_id == F.col(name)
     once = kept.join(repeated, is_repeated, "left_semi").dropDuplicates([id_column])
     return kept.join(repeated, is_repeated, "left_anti").union(once)
