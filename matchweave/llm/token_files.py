@@ -14,7 +14,6 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +24,23 @@ from pyspark.sql import functions as F
 from matchweave.llm.arrays import binary_array, bytes_of, list_array, offsets_of
 from matchweave.llm.frames import join_side, once_per_worker
 from matchweave.llm.rans import Coder, CorruptBlockError, scale_counts
-from matchweave.workspace import scratch_path
+from matchweave.workspace import scratch_path, scratch_scope
 
+COUNTED_AT_ONCE = 2**20
 BLOCK_COLUMNS = """part int, offset long, n_tokens long, first_id long, last_id long, doc_ids array<long>,
     lengths array<long>, index_crc32 long, checkpoints binary, stream binary"""
 
 
 def _count_tokens(tokens: DataFrame, packed_type: np.dtype) -> np.ndarray:
-    """How often each id occurs. Every task sends one row per id, and so does the result."""
+    """How often each id occurs. Every batch sends one row per id, and so does the result."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = pc.value_counts(pa.array(bytes_of(batch["ids"])[0].view(packed_type)))
-            yield pa.record_batch({"id": counted.field("values").cast(pa.int64()), "count": counted.field("counts")})
+            ids = bytes_of(batch["ids"])[0].view(packed_type)
+            counts = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+            for start in range(0, len(ids), COUNTED_AT_ONCE):
+                counts += np.bincount(ids[start : start + COUNTED_AT_ONCE], minlength=len(counts))
+            yield pa.record_batch({"id": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     totals = tokens.select("ids").mapInArrow(count, "id long, count long").groupBy("id").sum("count").toArrow()
     ids, sums = (column.to_numpy() for column in totals.columns)
@@ -63,21 +66,8 @@ def _index_checksum(doc_ids: pa.Array, lengths: np.ndarray) -> int:
     return zlib.crc32(np.concatenate([doc_ids.fill_null(0).to_numpy(), lengths]).astype("<i8"))
 
 
-def write_token_files(
-    tokens: DataFrame, packed_type: np.dtype, path: str, block_tokens: int = 2**20, file_tokens: int = 2**23
-) -> None:
-    """Write `doc_id` and packed `ids`, as from `tokenize`, to the new folder `path` in ascending id order.
-
-    Blocks and files hold about the given numbers of tokens; a longer document makes its block longer. Every row
-    is written: those with a null id come first, and rows that share an id follow in the order of their ids' bytes.
-    """
-    spark, staging = tokens.sparkSession, scratch_path(tokens.sparkSession, "tokens")
-    # The ids are counted, sampled for ranges and then coded, and tokenizing costs far more than keeping them.
-    tokens.select("doc_id", "ids").write.parquet(staging, compression="zstd")
-    staged = spark.read.schema("doc_id long, ids binary").parquet(staging)
-    counts = _count_tokens(staged, packed_type)
-    frequencies = scale_counts(counts)
-    coder = once_per_worker(spark, Coder, frequencies)
+def _coded_blocks(ordered: DataFrame, packed_type: np.dtype, frequencies: np.ndarray, block_tokens: int) -> DataFrame:
+    coder = once_per_worker(ordered.sparkSession, Coder, frequencies)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offset = 0
@@ -100,12 +90,32 @@ def write_token_files(
             yield pa.record_batch(columns)
             offset += len(ids)
 
-    table = spark.createDataFrame(pa.table({"frequencies": list_array(frequencies, np.array([0, len(frequencies)]))}))
-    table.write.parquet(f"{path}/frequencies")
-    parts = staged.repartitionByRange(max(1, math.ceil(counts.sum() / file_tokens)), "doc_id", "ids")
-    ordered = parts.withColumn("part", F.spark_partition_id()).sortWithinPartitions("doc_id", "ids")
-    writer = ordered.mapInArrow(encode, BLOCK_COLUMNS).write.option("parquet.enable.dictionary", "false")
-    writer.parquet(f"{path}/blocks", compression="none")
+    return ordered.mapInArrow(encode, BLOCK_COLUMNS)
+
+
+def write_token_files(
+    tokens: DataFrame, packed_type: np.dtype, path: str, block_tokens: int = 2**20, file_tokens: int = 2**23
+) -> None:
+    """Write `doc_id` and packed `ids`, as from `tokenize`, to the new folder `path` in ascending id order.
+
+    Blocks and files hold about the given numbers of tokens; a longer document makes its block longer. Every row
+    is written: those with a null id come first, and rows that share an id follow in a fixed order.
+    No rows give a set of files that reads back as empty.
+    """
+    spark = tokens.sparkSession
+    with scratch_scope(spark):
+        # The ids are counted, sampled for ranges and then coded, and tokenizing costs far more than keeping them.
+        tokens.select("doc_id", "ids").write.parquet(staging := scratch_path(spark, "tokens"), compression="zstd")
+        staged = spark.read.schema("doc_id long, ids binary").parquet(staging)
+        counts = _count_tokens(staged, packed_type)
+        frequencies = scale_counts(counts)
+        spark.createDataFrame(pa.table({"frequencies": [frequencies]})).write.parquet(f"{path}/frequencies")
+        # The input partition comes last, to part a mass of identical rows.
+        order, files = ("doc_id", F.crc32("ids")), max(1, math.ceil(counts.sum() / file_tokens))
+        parts = staged.repartitionByRange(files, *order, F.spark_partition_id())
+        ordered = parts.withColumn("part", F.spark_partition_id()).sortWithinPartitions(*order)
+        writer = _coded_blocks(ordered, packed_type, frequencies, block_tokens).write
+        writer.option("parquet.enable.dictionary", "false").parquet(f"{path}/blocks", compression="none")
     sizes = spark.read.schema(BLOCK_COLUMNS).parquet(f"{path}/blocks").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
     sizes.select("part", before.alias("first_token")).write.parquet(f"{path}/parts")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,12 @@ from matchweave.llm.texts import in_slices, split_words, whole_text
 SLICE_BYTES = 6 * 2**20
 # A worker forgets all the words it knows once they and their ids take this much.
 MEMORY_BYTES = 64 * 2**20
-WORDS_AT_ONCE = 256
+
+# The Latin-1 letters, which no normal form changes and whose lower case needs no context, and marks that end a word.
+LETTERS = "".join(letter for letter in map(chr, [*range(128), *range(192, 256)]) if letter.isalpha())
+MARKS = "!#$%&*,.:;?"
+# Encoding word by word must give the ids of this text as a whole.
+PROBE = f"It's  {LETTERS}{MARKS}\n\tÜber. 12, ΟΔΟΣ? e\N{COMBINING ACUTE ACCENT}, a,b ..."
 
 
 def id_type(tokenizer: bytes, end_id: int) -> np.dtype:
@@ -28,6 +33,10 @@ def id_type(tokenizer: bytes, end_id: int) -> np.dtype:
     return np.min_scalar_type(largest).newbyteorder("<")
 
 
+def _is_plain(words: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(words, f"^[{LETTERS}]+$")
+
+
 class _Encoder:
     """Gives the packed ids of texts, either encoded whole or put together from those of their words."""
 
@@ -35,32 +44,47 @@ class _Encoder:
         self.tokenizer, self.packed_type = Tokenizer.from_buffer(tokenizer), packed_type
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = self.ids = pa.array([], pa.binary())
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def whole(self, texts: pa.Array) -> pa.Array:
         encoded = (self.tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         return pa.array((np.array(each.ids, self.packed_type).tobytes() for each in encoded), pa.binary())
 
     def by_words(self, texts: pa.Array) -> pa.Array:
+        """A word of plain letters is looked up in lower case and apart from its closing marks; any other as it is."""
         words = split_words(texts)
+        distinct = words.distinct.cast(pa.string())
+        letters = pc.ascii_rtrim(distinct, MARKS)
+        is_plain = _is_plain(letters)
+        stems = self._remembered(pc.if_else(is_plain, pc.utf8_lower(letters), distinct))
+        marks = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LETTERS), "").dictionary_encode()
+        ids = pc.binary_join_element_wise(stems, self.whole(marks.dictionary).take(marks.indices), b"")
+        data, bounds = bytes_of(ids.take(words.index))
+        return binary_array(data, bounds[words.offsets])
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
         if self.words.nbytes + self.ids.nbytes > MEMORY_BYTES:
-            self.words = self.ids = pa.array([], pa.binary())
-        met = pc.index_in(self.words, words.distinct).fill_null(-1).to_numpy()
-        known_as = np.full(len(words.distinct), -1)
+            self.words, self.ids = self.words[:0], self.ids[:0]
+        encoded = words.dictionary_encode()
+        met = pc.index_in(self.words, encoded.dictionary).fill_null(-1).to_numpy()
+        known_as = np.full(len(encoded.dictionary), -1)
         known_as[met[met >= 0]] = np.flatnonzero(met >= 0)
         new = np.flatnonzero(known_as < 0)
         known_as[new] = len(self.words) + np.arange(len(new))
-        self._learn(words.distinct.take(new))
-        data, bounds = bytes_of(self.ids.take(known_as).take(words.index))
-        return binary_array(data, bounds[words.offsets])
+        self._learn(encoded.dictionary.take(new))
+        return self.ids.take(known_as[encoded.indices.to_numpy()])
 
     def _learn(self, words: pa.Array) -> None:
-        ids, counts = [], []
-        for some in batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), WORDS_AT_ONCE):
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoded.ids)
-            counts.extend(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)).tolist())
-        packed = binary_array(np.fromiter(chain.from_iterable(ids), self.packed_type), offsets_of(counts))
+        """Plain words go straight to the model, since normalising and splitting would cost more than merging."""
+        merge, encode = self.tokenizer.model.tokenize, self.tokenizer.encode
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        as_written = words.to_numpy(zero_copy_only=False)
+        respelled = " ".join(as_written).translate({ord(letter): split(letter)[0][0] for letter in LETTERS}).split(" ")
+        ids = [
+            [token.id for token in merge(spelling)] if is_plain else encode(word, add_special_tokens=False).ids
+            for word, spelling, is_plain in zip(as_written, respelled, _is_plain(words).to_numpy(zero_copy_only=False))
+        ]
+        packed = binary_array(np.fromiter(chain.from_iterable(ids), self.packed_type), offsets_of(list(map(len, ids))))
         self.words, self.ids = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.ids, packed])
 
 
@@ -75,10 +99,14 @@ def tokenize(
     """`doc_id` and `ids` for each row: the whole text's ids and then `end_id`, packed as `id_type` says.
 
     `tokenizer` is the content of a tokenizer's JSON file; no special tokens are added. Set `by_words` for one
-    that drops white space and merges nothing across it: each distinct word is then encoded once per worker, which
-    is several times as fast. A null text is empty, and so has only the end id. Other columns are dropped.
+    that lower-cases, drops white space and parts letters from marks: each distinct word is then encoded once per
+    worker, which is ten times as fast. A null text is empty, and so has only the end id. Other columns are dropped.
     """
     packed_type = id_type(tokenizer, end_id)
+    if by_words:
+        trial, probe = _Encoder(tokenizer, packed_type), pa.array([PROBE])
+        if trial.by_words(probe) != trial.whole(probe):
+            raise ValueError("this tokenizer cannot encode word by word")
     encoder = once_per_worker(docs.sparkSession, _Encoder, tokenizer, packed_type)
     ending = np.array(end_id, packed_type).tobytes()
 
