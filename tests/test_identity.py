@@ -225,7 +225,8 @@ def test_merging_teams_unites_their_fixtures_and_moves_all_facts(spark, tmp_path
         ("team_a", "Zobrak"),
         ("team_c", "Plovny"),
     ]
-    assert tuples(store.read("odds_snapshots"), "match_canonical_id", "row_id") == [("match_1", 1), ("match_1", 3)]
+    # Rows 1 and 2 now share a key, and the later one stays.
+    assert tuples(store.read("odds_snapshots"), "match_canonical_id", "row_id") == [("match_1", 2), ("match_1", 3)]
     assert tuples(store.read("weather_records"), "match_canonical_id") == [("match_1",)]
     assert tuples(store.read("manual_overrides"), "canonical_id") == [("team_a",)]
     assert set(tuples(store.read("id_mappings"), "canonical_id")) == {("team_a",), ("team_c",), ("match_1",)}
