@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from matchweave.llm.arrays import owners
 from matchweave.llm.frames import join_side, spare_name
+from matchweave.llm.near_duplicates import shingle_sets
 from matchweave.llm.texts import in_slices, plain_words, slices_of, whole_text
 from matchweave.llm.training import fit_lasso_logistic, labelled_sample, probability
 from matchweave.workspace import in_few_files, materialize, materialize_measuring, scratch_scope
@@ -35,6 +36,8 @@ SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 4
 DICTIONARY_WINDOWS = 12_000
 # The compressor seeks no match near the end of its input, and stores very short inputs as they are.
 PADDING = bytes(24)
+# Marks around a window, too short to be matched alone. With them even a short word saves several bytes if it is known.
+FRAME = b"\1\2\3%b\4\5\6"
 
 # A telling window is this many times as frequent in toxic text, by at least this log likelihood ratio.
 LIFT = 100
@@ -47,7 +50,7 @@ VOTES = 6
 
 def _train_dictionary(windows: Sequence[bytes]) -> bytes:
     """A dictionary with room for all the windows. If they are too few for the trainer, it is the windows themselves."""
-    framed = [b" %b " % window for window in windows]
+    framed = [FRAME % window for window in windows]
     content = b"".join(framed) + PADDING
     shuffler = random.Random(0)
     samples = [b"".join(shuffler.sample(framed, len(framed))) for _ in range(8)]
@@ -55,7 +58,9 @@ def _train_dictionary(windows: Sequence[bytes]) -> bytes:
         trained = zstandard.train_dictionary(2 * len(content) + 1024, samples, k=256, d=6, split_point=1.0)
     except zstandard.ZstdError:
         return content
-    return trained.as_bytes()
+    # The trainer cuts its segments anywhere, and so loses a few windows.
+    content = trained.as_bytes()
+    return content + b"".join(window for window in framed if window not in content) + PADDING
 
 
 def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
@@ -64,7 +69,7 @@ def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-    frame = b" %b " + PADDING
+    frame = FRAME + PADDING
     return np.array([len(compress(frame % window)) for window in windows.to_numpy(zero_copy_only=False)], np.int64)
 
 
@@ -104,6 +109,17 @@ class ToxicityModel:
         return F.arrow_udf(measure, "peak double, length double")(text)
 
 
+def _without_most_copies(sample: DataFrame) -> DataFrame:
+    """One document per label and lowest shingle hash, lest the words of a much copied toxic text all look telling."""
+
+    def lowest_hash(texts: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(texts, width=3)
+        return pa.array(np.append(shingles, 0)[offsets[:-1]], mask=np.diff(offsets) == 0)
+
+    hashed = sample.withColumn("lowest", F.arrow_udf(lowest_hash, "long")("text"))
+    return sample.join(join_side(hashed.groupBy("label", "lowest").agg(F.min("id").alias("id"))), "id", "left_semi")
+
+
 def _windows_of(sample: DataFrame) -> DataFrame:
     """One row for each distinct `window` of each document."""
 
@@ -159,13 +175,14 @@ def _calibrate_savings(model: ToxicityModel, counts: DataFrame, evidence: Column
 
 
 def _fit(sample: DataFrame) -> ToxicityModel:
-    by_class = _windows_of(sample).selectExpr("window", "label as toxic", "1 - label as ordinary")
+    varied = _without_most_copies(sample)
+    by_class = _windows_of(varied).selectExpr("window", "label as toxic", "1 - label as ordinary")
     counts, totals = materialize_measuring(
         in_few_files(by_class.groupBy("window").agg(*_total_counts())),
         toxic_share="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + ordinary), 0) + 2)",
     )
     evidence = _evidence(totals["toxic_share"])
-    toxic, ordinary = _telling_windows(sample, counts, evidence), _most(counts.where(evidence < 0), "ordinary")
+    toxic, ordinary = _telling_windows(varied, counts, evidence), _most(counts.where(evidence < 0), "ordinary")
     model = ToxicityModel(_train_dictionary(toxic), _train_dictionary(ordinary))
     model = replace(model, least_savings=_calibrate_savings(model, counts, evidence))
 
