@@ -36,7 +36,7 @@ SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 4
 DICTIONARY_WINDOWS = 12_000
 # The compressor seeks no match near the end of its input, and stores very short inputs as they are.
 PADDING = bytes(24)
-# Marks around a window, too short to be matched alone. With them even a short word saves several bytes if it is known.
+# Marks around a window, too short to be matched alone.
 FRAME = b"\1\2\3%b\4\5\6"
 
 # A telling window is this many times as frequent in toxic text, by at least this log likelihood ratio.
@@ -48,9 +48,19 @@ STEM_BYTES = (4, 5, 6, 7)
 VOTES = 6
 
 
+def _spelled(window: bytes) -> bytes:
+    """A window as it is compressed: between marks, and then once more backwards.
+
+    Lengths come in whole bytes. Spelled so, a known window is still one match, while one that merely resembles
+    known ones pays for every difference twice, which is more than the rounding.
+    """
+    framed = FRAME % window
+    return framed + framed[::-1]
+
+
 def _train_dictionary(windows: Sequence[bytes]) -> bytes:
     """A dictionary with room for all the windows. If they are too few for the trainer, it is the windows themselves."""
-    framed = [FRAME % window for window in windows]
+    framed = [_spelled(window) for window in windows]
     content = b"".join(framed) + PADDING
     shuffler = random.Random(0)
     samples = [b"".join(shuffler.sample(framed, len(framed))) for _ in range(8)]
@@ -69,8 +79,8 @@ def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
     prepared = zstandard.ZstdCompressionDict(dictionary)
     prepared.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-    frame = FRAME + PADDING
-    return np.array([len(compress(frame % window)) for window in windows.to_numpy(zero_copy_only=False)], np.int64)
+    spellings = map(_spelled, windows.to_numpy(zero_copy_only=False))
+    return np.array([len(compress(spelling + PADDING)) for spelling in spellings], np.int64)
 
 
 @dataclass(frozen=True)
