@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from matchweave.llm.dom import Forest
 from matchweave.llm.frames import hash_sample
-from matchweave.llm.texts import slices_of, whole_text
+from matchweave.llm.texts import in_small_batches, slices_of, whole_text
 from matchweave.llm.training import sigmoid
 from matchweave.llm.trees import BoostedTrees, fit_boosted_trees
 
@@ -86,4 +86,4 @@ def extract_main_text(
         texts = [text for rows in slices_of(htmls) for text in extractor.main_texts(htmls[rows].to_pylist())]
         return pa.array(texts, pa.string())
 
-    return pages.withColumn(output, F.arrow_udf(extract, "string")(whole_text(html_column)))
+    return in_small_batches(pages).withColumn(output, F.arrow_udf(extract, "string")(whole_text(html_column)))

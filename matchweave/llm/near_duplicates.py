@@ -27,7 +27,7 @@ from matchweave.llm import set_sketch
 from matchweave.llm.arrays import GOLDEN_GAMMA, binary_array, offsets_of, ranges, scramble
 from matchweave.llm.frames import join_side, smallest_reachable, spare_name
 from matchweave.llm.linking import Matches, spanning_links
-from matchweave.llm.texts import slices_of, split_words, whole_text
+from matchweave.llm.texts import in_small_batches, slices_of, split_words, whole_text
 from matchweave.workspace import in_few_files, materialize
 
 SKETCH = np.dtype([("registers", set_sketch.REGISTER_TYPE, set_sketch.REGISTERS), ("size", "<i8")])
@@ -158,7 +158,7 @@ def near_duplicate_groups(
         raise ValueError("width must be positive, and similarity above 0 and at most 1")
     exactly = Fraction(similarity).limit_denominator(10**6)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-    texts = texts.where("id is not null")
+    texts = in_small_batches(texts).where("id is not null")
     sketched = texts.select("id", _sketched(F.col("text"), width, whole_set=False).alias("set"))
     sketched = materialize(sketched.select("id", "set.*"))
     firsts = F.min("id").alias("id"), F.max("id").alias("last_id"), F.first("sketch").alias("sketch")

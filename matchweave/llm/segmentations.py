@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from matchweave.llm.arrays import list_array, offsets_of
 from matchweave.llm.frames import once_per_worker
 from matchweave.llm.lattice import Lattice, Pieces, sample_paths
-from matchweave.llm.texts import in_slices, whole_text
+from matchweave.llm.texts import in_slices, in_small_batches, whole_text
 
 SLICE_BYTES = 2**20
 SAMPLE_COLUMNS = "sample int, ids array<int>, log_probability double, log_inclusion double, restores_text boolean"
@@ -75,7 +75,7 @@ def sample_segmentations(
     seeded = docs.select(id_column, whole_text(text_column), F.xxhash64(F.lit(seed), id_column))
     seeded = seeded.toDF("id", "text", "seed")
     schema = StructType([seeded.schema["id"], *StructType.fromDDL(SAMPLE_COLUMNS)])
-    return seeded.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
+    return in_small_batches(seeded).mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, ids_column: str = "ids", output: str = "text") -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.llm.arrays import binary_array, bytes_of, offsets_of, ranges
@@ -21,6 +21,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
 LETTER_OR_DIGIT = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
 SLICE_BYTES = 2 * 2**20
 # What a row counts for at least, so that a slice of tiny texts stays small too.
 ROW_BYTES = 1024
@@ -39,6 +41,16 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has its own view on that.
+
+    Both the JVM and its Python workers hold on to several times the largest batch they have met, outside the heap.
+    """
+    if docs.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+    return docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """The content of a tokenizer's file, by default from `TOKENIZER_DIR`. It travels to executors with the tasks."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()

@@ -14,9 +14,8 @@ from tokenizers import Tokenizer
 
 from matchweave.llm.arrays import binary_array, bytes_of, offsets_of
 from matchweave.llm.frames import once_per_worker
-from matchweave.llm.texts import in_slices, split_words, whole_text
+from matchweave.llm.texts import BATCH_BYTES, in_slices, in_small_batches, split_words, whole_text
 
-SLICE_BYTES = 6 * 2**20
 # A worker forgets all the words it knows once they and their ids take this much.
 MEMORY_BYTES = 64 * 2**20
 
@@ -112,9 +111,9 @@ def tokenize(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder().by_words if by_words else encoder().whole
-        for batch in in_slices(batches, SLICE_BYTES):
+        for batch in in_slices(batches, BATCH_BYTES):
             ids = pc.binary_join_element_wise(ids_of(batch["text"]), ending, b"")
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids binary")
+    return in_small_batches(texts).mapInArrow(encode, "doc_id long, ids binary")

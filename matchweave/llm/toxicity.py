@@ -22,14 +22,12 @@ from pyspark.sql import functions as F
 from matchweave.llm.arrays import owners
 from matchweave.llm.frames import join_side, spare_name
 from matchweave.llm.near_duplicates import shingle_sets
-from matchweave.llm.texts import in_slices, plain_words, slices_of, whole_text
+from matchweave.llm.texts import BATCH_BYTES, in_slices, in_small_batches, plain_words, slices_of, whole_text
 from matchweave.llm.training import fit_lasso_logistic, labelled_sample, probability
 from matchweave.workspace import in_few_files, materialize, materialize_measuring, scratch_scope
 
 WINDOW_BYTES = 32
 STRETCH_WINDOWS = 256
-# Each distinct window of a slice is compressed once, so large slices save work.
-SLICE_BYTES = 12 * 2**20
 
 # The fast levels keep one place per hash, and so overlook some of a dictionary's words; this searches them all.
 SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 4, "hash_log": 16, "chain_log": 17}
@@ -114,7 +112,7 @@ class ToxicityModel:
         """On a log scale, the most flagged windows in any stretch as `peak`, and all windows as `length`."""
 
         def measure(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._measure_slice(texts[rows]) for rows in slices_of(texts, SLICE_BYTES)])
+            return pa.concat_arrays([self._measure_slice(texts[rows]) for rows in slices_of(texts, BATCH_BYTES)])
 
         return F.arrow_udf(measure, "peak double, length double")(text)
 
@@ -213,7 +211,8 @@ def fit_toxicity(
     examples no window is flagged, and every text gets the same score, of a quarter at most.
     """
     with scratch_scope(docs.sparkSession):
-        return _fit(materialize(in_few_files(labelled_sample(docs, labels, sample_rows, id_column, text_column))))
+        sample = labelled_sample(in_small_batches(docs), labels, sample_rows, id_column, text_column)
+        return _fit(materialize(in_few_files(sample)))
 
 
 def score_toxicity(
@@ -226,6 +225,6 @@ def score_toxicity(
     """
     name = spare_name()
     # The generator keeps a later filter on the score from compressing every text a second time.
-    measured = docs.withColumn(name, F.explode(F.array(model.measures(whole_text(text_column)))))
+    measured = in_small_batches(docs).withColumn(name, F.explode(F.array(model.measures(whole_text(text_column)))))
     log_odds = model.intercept + model.peak_weight * F.col(name)["peak"] + model.length_weight * F.col(name)["length"]
     return measured.withColumn(output, probability(log_odds)).drop(name)
