@@ -22,7 +22,8 @@ from matchweave.llm.frames import once_per_worker
 from matchweave.llm.lattice import Lattice, Pieces, sample_paths
 from matchweave.llm.texts import in_slices, in_small_batches, whole_text
 
-SLICE_BYTES = 2**20
+# A lattice and its search take over a hundred times the bytes of their texts.
+SLICE_BYTES = 2**18
 SAMPLE_COLUMNS = "sample int, ids array<int>, log_probability double, log_inclusion double, restores_text boolean"
 
 

@@ -23,7 +23,7 @@ LETTER_OR_DIGIT = bytes(value > 127 or bytes([value]).isalnum() for value in ran
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**19
 # What a row counts for at least, so that a slice of tiny texts stays small too.
 ROW_BYTES = 1024
 
@@ -63,11 +63,19 @@ def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
 
 
+def _release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. Neither reuses the other's, and a worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut by the bytes of their column `text`."""
+    """A task's batches, cut by the bytes of their column `text`."""
+    _release_memory()
     for batch in batches:
         for rows in slices_of(batch["text"], size):
             yield batch[rows]
+    _release_memory()
 
 
 def split_words(texts: pa.Array, in_word: bytes = NOT_SPACE, longest: int | None = None) -> Words:

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from matchweave.llm.arrays import owners
 from matchweave.llm.frames import join_side, spare_name
 from matchweave.llm.near_duplicates import shingle_sets
-from matchweave.llm.texts import BATCH_BYTES, in_slices, in_small_batches, plain_words, slices_of, whole_text
+from matchweave.llm.texts import in_slices, in_small_batches, plain_words, slices_of, whole_text
 from matchweave.llm.training import fit_lasso_logistic, labelled_sample, probability
 from matchweave.workspace import in_few_files, materialize, materialize_measuring, scratch_scope
 
 WINDOW_BYTES = 32
 STRETCH_WINDOWS = 256
+# Each distinct window of a slice is compressed once, so larger slices save work.
+SLICE_BYTES = 3 * 2**19
 
 # The fast levels keep one place per hash, and so overlook some of a dictionary's words; this searches them all.
 SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 4, "hash_log": 16, "chain_log": 17}
@@ -112,7 +114,7 @@ class ToxicityModel:
         """On a log scale, the most flagged windows in any stretch as `peak`, and all windows as `length`."""
 
         def measure(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._measure_slice(texts[rows]) for rows in slices_of(texts, BATCH_BYTES)])
+            return pa.concat_arrays([self._measure_slice(texts[rows]) for rows in slices_of(texts, SLICE_BYTES)])
 
         return F.arrow_udf(measure, "peak double, length double")(text)
 
@@ -121,8 +123,8 @@ def _without_most_copies(sample: DataFrame) -> DataFrame:
     """One document per label and lowest shingle hash, lest the words of a much copied toxic text all look telling."""
 
     def lowest_hash(texts: pa.Array) -> pa.Array:
-        shingles, offsets = shingle_sets(texts, width=3)
-        return pa.array(np.append(shingles, 0)[offsets[:-1]], mask=np.diff(offsets) == 0)
+        sets = (shingle_sets(texts[rows], width=3) for rows in slices_of(texts))
+        return pa.concat_arrays([pa.array(np.append(hashes, 0)[at[:-1]], mask=np.diff(at) == 0) for hashes, at in sets])
 
     hashed = sample.withColumn("lowest", F.arrow_udf(lowest_hash, "long")("text"))
     return sample.join(join_side(hashed.groupBy("label", "lowest").agg(F.min("id").alias("id"))), "id", "left_semi")
