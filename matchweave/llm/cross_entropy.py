@@ -23,16 +23,13 @@ from pyspark.sql import functions as F
 
 from matchweave.llm.arrays import list_array, offsets_of
 from matchweave.llm.frames import once_per_worker
-from matchweave.llm.texts import in_slices, plain_words, whole_text
+from matchweave.llm.texts import BATCH_BYTES, in_slices, in_small_batches, plain_words, whole_text
 from matchweave.workspace import materialize
 
 CORPORA = ("target", "background")
 # The ids of the edge of a document and of any word outside the vocabulary. Its own words follow.
 EDGE, UNKNOWN, FIRST_WORD = 0, 1, 2
 WORD_BYTES = 64
-# Counts are summed within a slice before they leave Python, so large slices send fewer rows.
-SLICE_BYTES = 8 * 2**20
-SCORING_BYTES = 4 * 2**20
 
 
 def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +73,7 @@ class MatchedModels:
 
 def _shared_vocabulary(target: DataFrame, size: int, least_count: int) -> pa.Array:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches, SLICE_BYTES):
+        for batch in in_slices(batches, BATCH_BYTES):
             words = plain_words(batch["text"], WORD_BYTES)
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
@@ -90,7 +87,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: pa.Array, corpus: str) -> DataFr
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unigrams = np.zeros(len(vocabulary) + FIRST_WORD, np.int64)
-        for batch in in_slices(batches, SLICE_BYTES):
+        for batch in in_slices(batches, BATCH_BYTES):
             bigrams, _ = _bigrams(batch["text"], vocabulary)
             unigrams += np.bincount(bigrams // len(unigrams), minlength=len(unigrams))
             yield pa.record_batch(list(np.unique(bigrams, return_counts=True)), ["bigram", corpus])
@@ -127,7 +124,7 @@ def fit_matched_models(
     if discount <= 0:
         raise ValueError("discount must be positive")
     target, background = (docs.select(whole_text(text_column).alias("text")) for docs in (target, background))
-    vocabulary = _shared_vocabulary(target, vocabulary_size, least_count)
+    vocabulary = _shared_vocabulary(in_small_batches(target), vocabulary_size, least_count)
     size = len(vocabulary) + FIRST_WORD
     partial = _count_ngrams(target, vocabulary, "target").union(_count_ngrams(background, vocabulary, "background"))
     totals = partial.groupBy("bigram").agg(*(F.sum(corpus).alias(corpus) for corpus in CORPORA))
@@ -171,7 +168,7 @@ def score_cross_entropy(
 
     def losses_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, gains = common()
-        for batch in in_slices(batches, SCORING_BYTES):
+        for batch in in_slices(batches):
             bigrams, offsets = _bigrams(batch["text"], words.vocabulary)
             places = index.get_indexer(bigrams)
             losses = -np.log2(words.backed_off(bigrams)) - gains.take(places, axis=1)
@@ -183,9 +180,9 @@ def score_cross_entropy(
         for batch in batches:
             yield pa.record_batch([batch["bigram"], *-words.gains(batch)], ["bigram", *CORPORA])
 
-    texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    bits = "target double, background double"
-    losses = materialize(texts.mapInArrow(losses_of, f"id {texts.dtypes[0][1]}, n_tokens long, {bits}, rare array<long>"))
+    texts = in_small_batches(docs).select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
+    id_type, bits = texts.schema["id"].dataType.simpleString(), "target double, background double"
+    losses = materialize(texts.mapInArrow(losses_of, f"id {id_type}, n_tokens long, {bits}, rare array<long>"))
     rare_gains = models.bigrams.where(frequency < common_from).mapInArrow(gains_of, f"bigram long, {bits}")
     gained = losses.select("id", F.explode("rare").alias("bigram")).join(rare_gains, "bigram").drop("bigram")
     parts = losses.drop("rare").unionByName(gained, allowMissingColumns=True)
