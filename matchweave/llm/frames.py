@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.operators.components import connected_components
+from matchweave.session import split_skewed_joins
 from matchweave.workspace import in_few_files, materialize_counting
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
@@ -20,6 +21,7 @@ Made = TypeVar("Made")
 
 def join_side(narrow: DataFrame) -> DataFrame:
     """Write and count rows of a few short columns. Up to `BROADCAST_ROWS` a join broadcasts them, else it shuffles."""
+    split_skewed_joins(narrow.sparkSession)
     written, count = materialize_counting(in_few_files(narrow))
     return F.broadcast(written) if count <= BROADCAST_ROWS else written
 
@@ -34,6 +36,21 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def one_row_per_id(rows: DataFrame, own_id: Column, rank: Column) -> DataFrame:
+    """Of the rows that share an id, keep the one of highest `rank`; a hash of the whole row settles ties.
+
+    Only the ids are read to find such rows, and only those rows are shuffled. Rows without an id all stay.
+    """
+    name, best = spare_name(), spare_name()
+    repeated = join_side(rows.groupBy(own_id.alias(name)).count().where("count > 1").select(name).dropna())
+    if repeated.isEmpty():
+        return rows
+    is_repeated, whole = own_id == F.col(name), F.struct("*")
+    rivals = rows.join(repeated, is_repeated, "left_semi").groupBy(own_id.alias(name))
+    chosen = rivals.agg(F.max_by(whole, F.struct(rank, F.xxhash64(whole.cast("string")))).alias(best))
+    return rows.join(repeated, is_repeated, "left_anti").union(chosen.select(f"{best}.*"))
+
+
 def once_per_worker(spark: SparkSession, make: Callable[..., Made], *arguments) -> Callable[[], Made]:
     """Broadcast the arguments, and give tasks a way to `make(*arguments)` that a Python worker keeps between them."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from matchweave.llm import set_sketch
 from matchweave.llm.arrays import GOLDEN_GAMMA, binary_array, offsets_of, ranges, scramble
-from matchweave.llm.frames import join_side, smallest_reachable, spare_name
+from matchweave.llm.frames import join_side, one_row_per_id, smallest_reachable, spare_name
 from matchweave.llm.linking import Matches, spanning_links
-from matchweave.llm.texts import in_small_batches, slices_of, split_words, whole_text
+from matchweave.llm.texts import by_length, in_small_batches, slices_of, split_words, whole_text
 from matchweave.workspace import in_few_files, materialize
 
 SKETCH = np.dtype([("registers", set_sketch.REGISTER_TYPE, set_sketch.REGISTERS), ("size", "<i8")])
@@ -151,14 +151,14 @@ def near_duplicate_groups(
     A task holds two blocks of at most about `block_rows` documents.
 
     Words are runs of anything but ASCII white space, with A to Z in lower case. A text of fewer than `width`
-    words is one shingle; a null or blank one has none and links with nothing. An id names one text, so repeated
-    rows count once. Rows without an id, and other columns, are ignored.
+    words is one shingle; a null or blank one has none and links with nothing. Repeated rows count once, and an
+    id with several texts stands for its longest. Rows without an id, and other columns, are ignored.
     """
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be positive, and similarity above 0 and at most 1")
     exactly = Fraction(similarity).limit_denominator(10**6)
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-    texts = in_small_batches(texts).where("id is not null")
+    texts = one_row_per_id(in_small_batches(texts).where("id is not null"), F.col("id"), by_length(F.col("text")))
     sketched = texts.select("id", _sketched(F.col("text"), width, whole_set=False).alias("set"))
     sketched = materialize(sketched.select("id", "set.*"))
     firsts = F.min("id").alias("id"), F.max("id").alias("last_id"), F.first("sketch").alias("sketch")
@@ -171,7 +171,7 @@ def near_duplicate_groups(
     neighbours = _neighbours(texts, distinct.select("id", "size"), plausible, width, block_rows)
     confirmed = spanning_links(neighbours, partial(_confirmed, similarity=exactly))
 
-    everyone = sketched.groupBy("id").agg(F.max("size").alias("n_shingles"))
+    everyone = sketched.select("id", F.col("size").alias("n_shingles"))
     component_id = F.coalesce("component_id", "id")
     return everyone.join(smallest_reachable(confirmed.unionByName(copies)), "id", "left").select(
         F.col("id").alias(id_column),
@@ -181,19 +181,13 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """The documents, with all their columns, that `near_duplicate_groups` keeps: the smallest id of each group.
 
-    One row stays of a repeated id. Rows without an id are compared with nothing, and stay.
+    Of a repeated id, one row with its longest text stays. Rows without an id are compared with nothing, and stay.
     """
     name, own_id = spare_name(), F.col(id_column).cast("long")
-    groups = near_duplicate_groups(docs, id_column=id_column, **options)
-    dropped = groups.where("not kept").select(F.col(id_column).alias(name))
-    kept = docs.join(join_side(dropped), own_id == F.col(name), "left_anti")
-    repeated = join_side(docs.groupBy(own_id.alias(name)).count().where("count > 1").select(name).dropna())
-    if repeated.isEmpty():
-        return kept
-    # Only the rows of repeated ids are shuffled to be told apart.
-    is_repeated = own_id == F.col(name)
-    once = kept.join(repeated, is_repeated, "left_semi").dropDuplicates([id_column])
-    return kept.join(repeated, is_repeated, "left_anti").union(once)
+    groups = near_duplicate_groups(docs, id_column=id_column, text_column=text_column, **options)
+    dropped = join_side(groups.where("not kept").select(F.col(id_column).alias(name)))
+    once = one_row_per_id(docs, own_id, by_length(whole_text(text_column)))
+    return once.join(dropped, own_id == F.col(name), "left_anti")

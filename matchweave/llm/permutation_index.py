@@ -62,7 +62,8 @@ def build_index(
     """Index every usable row by its `prefix` nearest pivots, which are chosen from at most `sample_rows` vectors.
 
     A vector that is null, zero or not finite throughout takes no part, nor does a row without an integer id.
-    Shorter vectors are filled up with zeros, repeated rows count once, and other columns are ignored.
+    Shorter vectors are filled up with zeros, and other columns are ignored. Repeated rows count once, and an id
+    with several usable vectors stands for the one that sorts last.
     """
     if not 0 < prefix <= pivots <= np.iinfo(PIVOT_TYPE).max:
         raise ValueError("0 < prefix <= pivots <= 65535 must hold")

@@ -113,7 +113,8 @@ def near_duplicate_vectors(
     every half block, up to `most_pivots`; neither changes the result.
 
     A vector that is null, zero or not finite throughout links with nothing, and a shorter one is filled up with
-    zeros. An id names one vector, so repeated rows count once; rows without an id, and other columns, are ignored.
+    zeros. Repeated rows count once, and an id with several usable vectors stands for the one that sorts last.
+    Rows without an id, and other columns, are ignored.
     """
     if not -1 <= least_cosine <= 1:
         raise ValueError("least_cosine must be between -1 and 1")

@@ -41,6 +41,11 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def by_length(text: Column) -> Column:
+    """Orders texts by length and then by code point. The last of them stands for an id that comes with several."""
+    return F.struct(F.length(text).alias("length"), text.alias("text"))
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """Have the session hand texts to Python a few megabytes at a time, unless it has its own view on that.
 

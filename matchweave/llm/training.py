@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.llm.frames import hash_sample
-from matchweave.llm.texts import whole_text
+from matchweave.llm.texts import by_length, whole_text
 
 NEWTON_STEPS = 30
 SWEEPS = 40
@@ -18,12 +18,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, id_column: st
     """`id`, `text` and `label` of at most `size` documents, chosen by a hash of the id before any text is read.
 
     `labels` has the id column and `label`. Labels other than 0 and 1 are ignored; of two for one id, 1 counts.
+    An id with several texts gives its longest.
     """
     known = labels.where(F.col("label").isin(0, 1)).groupBy(F.col(id_column).alias("id"))
     known = known.agg(F.max("label").cast("int").alias("label"))
     texts = docs.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     chosen = hash_sample(texts.select("id").join(known, "id").distinct(), "id", size)
-    return texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
+    longest = F.max(by_length(F.col("text")))["text"].alias("text")
+    return texts.join(F.broadcast(chosen), "id").groupBy("id").agg(longest, F.max("label").alias("label"))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -18,9 +18,10 @@ def has_direction(vector: Column) -> Column:
 
 
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    """`id` and `vector` of the rows that have an id and a direction. Repeated rows count once."""
+    """`id` and `vector` of the rows that have an id and a direction; of an id's vectors, the one that sorts last."""
     named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
-    return named.where(F.col("id").isNotNull() & has_direction(F.col("vector"))).distinct()
+    usable = named.where(F.col("id").isNotNull() & has_direction(F.col("vector")))
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
