@@ -3,10 +3,11 @@
 This is the cross-entropy difference of Moore and Lewis (2010). The two bigram models are matched: they share one
 vocabulary, taken from the target, and one smoothing, so their losses differ only by what the corpora hold.
 
-With interpolated absolute discounting, P(w | v) = max(c(v, w) - D, 0) / c(v) + backoff(v) × P(w). A token's loss
-is thus a part that needs only the two words, less a gain that only the counted bigrams have. Their table grows
-with the corpus and stays a DataFrame. Its most frequent rows are also broadcast, which spares the join about half
-of all tokens and every hot key.
+With interpolated absolute discounting, P(w | v) = max(c(v, w) - D, 0) / c(v) + backoff(v) × P(w). Each word of a
+text ends one bigram and begins another, so the text's loss is -log(backoff(w) × P(w)) for every word, less a gain
+that only the counted bigrams have. The tables of words and of bigrams grow with the corpus and stay DataFrames.
+Their most frequent rows are also broadcast, which spares the joins about half of all tokens. A word that was not
+broadcast leaves a gap in its text, and a join with the rest of the vocabulary fills it.
 """
 
 from __future__ import annotations
@@ -18,122 +19,226 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchweave.llm.arrays import list_array, offsets_of
 from matchweave.llm.frames import once_per_worker
 from matchweave.llm.texts import BATCH_BYTES, in_slices, in_small_batches, plain_words, whole_text
-from matchweave.workspace import materialize
+from matchweave.session import split_skewed_joins
+from matchweave.workspace import materialize, materialize_apart, materialize_measuring
 
 CORPORA = ("target", "background")
-# The ids of the edge of a document and of any word outside the vocabulary. Its own words follow.
-EDGE, UNKNOWN, FIRST_WORD = 0, 1, 2
+# The ids of a word yet to be looked up, of a document's edge and of any word outside the vocabulary. Its own follow.
+GAP, EDGE, UNKNOWN, FIRST_WORD = -1, 0, 1, 2
 WORD_BYTES = 64
+# The rare words are numbered in this many groups side by side.
+ID_GROUPS = 4096
+# A text's gaps with their neighbours' ids. A neighbour that is a gap too has none, and is spelled out if it follows.
+GAPS = "gaps array<struct<word: binary, before: long, after: long, next_word: binary>>"
 
 
-def _bigrams(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the texts' bigrams, from the leading edge to the closing one, and each text's offset in them."""
-    words = plain_words(texts, WORD_BYTES)
-    known = pc.index_in(words.distinct, vocabulary).fill_null(UNKNOWN - FIRST_WORD).to_numpy().astype(np.int64)
-    ids = np.insert((known + FIRST_WORD)[words.index], words.offsets, EDGE)
-    return ids[:-1] * (len(vocabulary) + FIRST_WORD) + ids[1:], words.offsets + np.arange(len(words.offsets))
+@dataclass(frozen=True)
+class Tokens:
+    """Some texts' word `ids` between edges, and the words at their gaps. Text `i` begins at the edge `offsets[i]`."""
+
+    ids: np.ndarray
+    offsets: np.ndarray
+    missing: pa.Array
+
+    def bigrams(self, id_bound: int) -> np.ndarray:
+        """The number of the bigram that begins at each id but the last, or `GAP` if one of its words is missing."""
+        before, after = self.ids[:-1], self.ids[1:]
+        return np.where((before == GAP) | (after == GAP), GAP, before * id_bound + after)
+
+    def gaps(self) -> pa.Array:
+        at = np.flatnonzero(self.ids == GAP)
+        before, after = (pa.array(ids, mask=ids == GAP) for ids in (self.ids[at - 1], self.ids[at + 1]))
+        following = self.missing.take(pa.array(np.arange(len(at)) + 1, mask=self.ids[at + 1] != GAP))
+        gaps = pa.record_batch({"word": self.missing, "before": before, "after": after, "next_word": following})
+        return list_array(gaps.to_struct_array(), np.searchsorted(at, self.offsets))
 
 
 @dataclass(frozen=True)
-class WordTables:
-    """What the models know of single words, as arrays by corpus and id. The vocabulary's size bounds it."""
+class CommonWords:
+    """The part of a vocabulary that tasks hold. Any other word gets `other_id`, and no id reaches `id_bound`."""
 
-    vocabulary: pa.Array
-    counts: np.ndarray
-    backoffs: np.ndarray
-    discount: float
+    words: pa.Array
+    other_id: int
+    id_bound: int
 
-    def backed_off(self, bigrams: np.ndarray) -> np.ndarray:
-        """By corpus, the bigrams' probabilities if they had not been counted. Unigrams get half a count each."""
-        before, words = np.divmod(bigrams, self.counts.shape[1])
-        unigrams = (self.counts + 0.5) / (self.counts + 0.5).sum(axis=1, keepdims=True)
-        return self.backoffs.take(before, axis=1) * unigrams.take(words, axis=1)
+    @property
+    def size(self) -> int:
+        return len(self.words) + FIRST_WORD
 
-    def gains(self, counted: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """By corpus, the bits that the bigrams' counts take off their loss."""
-        bigrams = counted["bigram"].to_numpy()
-        kept = np.maximum(np.array([counted[corpus].to_numpy() for corpus in CORPORA]) - self.discount, 0)
-        own = kept / np.maximum(self.counts.take(bigrams // self.counts.shape[1], axis=1), 1)
-        return np.log2(1 + own / self.backed_off(bigrams))
+    def tokens(self, texts: pa.Array) -> Tokens:
+        words = plain_words(texts, WORD_BYTES)
+        known = pc.index_in(words.distinct, self.words).fill_null(self.other_id - FIRST_WORD)
+        ids = (known.to_numpy().astype(np.int64) + FIRST_WORD)[words.index]
+        missing = words.distinct.take(words.index[ids == GAP])
+        return Tokens(np.insert(ids, words.offsets, EDGE), words.offsets + np.arange(len(words.offsets)), missing)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """`rare` has each word that is not `common`, and its id."""
+
+    common: CommonWords
+    rare: DataFrame
+
+    def ngrams_at_gaps(self, rows: DataFrame) -> DataFrame:
+        """In place of `gaps`, a row for each `bigram` that they touch, and for the complement of each one's id."""
+
+        def looked_up(gaps: DataFrame, spelling: str, name: str) -> DataFrame:
+            return gaps.join(self.rare.toDF(spelling, name), spelling, "left").fillna({name: UNKNOWN})
+
+        def bigram(before: str, after: str) -> Column:
+            return F.col(before) * self.common.id_bound + F.col(after)
+
+        split_skewed_joins(rows.sparkSession)
+        kept = rows.drop("gaps").columns
+        gaps = looked_up(rows.select(*kept, F.inline("gaps")), "word", "own")
+        ngrams = F.explode(F.array(F.bitwise_not("own"), bigram("before", "own"), bigram("own", "after")))
+        adjacent = looked_up(gaps.where("next_word is not null"), "next_word", "next")
+        beside_known = gaps.select(*kept, ngrams.alias("bigram")).where("bigram is not null")
+        return beside_known.union(adjacent.select(*kept, bigram("own", "next")))
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """`bigrams` has the number of each `bigram` that counts for something, and its count in both corpora."""
+    """`bigrams` has the number of each `bigram` that counts for something, and its count in both corpora.
 
-    words: WordTables
+    `words` has each id as `word`, and for both corpora its `count`, of 1 at least, its `backoff` and its `unigram`.
+    """
+
+    vocabulary: Vocabulary
+    words: DataFrame
     bigrams: DataFrame
+    discount: float
+
+    def _ends(self) -> dict[str, Column]:
+        id_bound = self.vocabulary.common.id_bound
+        return {"before": F.expr(f"bigram div {id_bound}"), "after": F.col("bigram") % id_bound}
 
+    def has_common_words(self) -> Column:
+        return F.greatest(*self._ends().values()) < self.vocabulary.common.size
 
-def _shared_vocabulary(target: DataFrame, size: int, least_count: int) -> pa.Array:
+    def has_unknown_word(self) -> Column:
+        return F.lit(UNKNOWN).isin(*self._ends().values())
+
+    def word_bits(self, chosen: Column) -> DataFrame:
+        """By corpus, what each chosen word adds to a loss. The complement of its id stands as its `bigram`."""
+        bits = (F.expr(f"-log2({corpus}.backoff * {corpus}.unigram) as {corpus}") for corpus in CORPORA)
+        return self.words.where(chosen).select(F.bitwise_not("word").alias("bigram"), *bits)
+
+    def bigram_bits(self, chosen: Column, words: DataFrame) -> DataFrame:
+        """By corpus, what the count of each chosen `bigram` of the `words` adds to a loss: zero or less."""
+
+        def bits(corpus: str) -> Column:
+            before, after = F.col(f"before_{corpus}"), F.col(f"after_{corpus}")
+            own = F.greatest(F.col(corpus) - self.discount, F.lit(0)) / before["count"]
+            return (-F.log2(1 + own / (before["backoff"] * after["unigram"]))).alias(corpus)
+
+        bigrams = self.bigrams.where(chosen).withColumns(self._ends())
+        for end in self._ends():
+            bigrams = bigrams.join(words.toDF(end, *(f"{end}_{corpus}" for corpus in CORPORA)), end)
+        return bigrams.select("bigram", *map(bits, CORPORA))
+
+
+def _shared_vocabulary(target: DataFrame, broadcast_words: int, least_count: int) -> Vocabulary:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, BATCH_BYTES):
             words = plain_words(batch["text"], WORD_BYTES)
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.index)})
 
     counts = target.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    commonest = counts.where(F.col("count") >= least_count).orderBy(F.desc("count"), "word").limit(size)
-    return commonest.toArrow()["word"].combine_chunks().cast(pa.binary())
-
-
-def _count_ngrams(texts: DataFrame, vocabulary: pa.Array, corpus: str) -> DataFrame:
+    counts = materialize(counts.where(F.col("count") >= least_count))
+    commonest = counts.orderBy(F.desc("count"), "word").limit(broadcast_words)
+    common = commonest.toArrow()["word"].combine_chunks().cast(pa.binary())
+    first_rare, group = len(common) + FIRST_WORD, F.pmod(F.xxhash64("word"), F.lit(ID_GROUPS))
+    place = F.row_number().over(Window.partitionBy(group).orderBy("word")).cast("long") - 1
+    rare = counts.join(F.broadcast(commonest), "word", "left_anti")
+    rare = rare.select("word", (first_rare + place * ID_GROUPS + group).alias("id"))
+    rare, measured = materialize_measuring(rare, id_bound=f"coalesce(max(id) + 1, {first_rare})")
+    other_id = GAP if measured["id_bound"] > first_rare else UNKNOWN
+    return Vocabulary(CommonWords(common, other_id, measured["id_bound"]), rare)
+
+
+def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, corpus: str) -> DataFrame:
     """Partial counts in a column named for the corpus. A word's own count goes under the complement of its id."""
+    common = vocabulary.common
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = np.zeros(len(vocabulary) + FIRST_WORD, np.int64)
+        unigrams = np.zeros(common.size, np.int64)
         for batch in in_slices(batches, BATCH_BYTES):
-            bigrams, _ = _bigrams(batch["text"], vocabulary)
-            unigrams += np.bincount(bigrams // len(unigrams), minlength=len(unigrams))
-            yield pa.record_batch(list(np.unique(bigrams, return_counts=True)), ["bigram", corpus])
+            tokens = common.tokens(batch["text"])
+            ids, bigrams = tokens.ids[:-1], tokens.bigrams(common.id_bound)
+            unigrams += np.bincount(ids[ids != GAP], minlength=len(unigrams))
+            yield pa.record_batch(list(np.unique(bigrams[bigrams != GAP], return_counts=True)), ["bigram", corpus])
         seen = np.flatnonzero(unigrams)
         yield pa.record_batch([~seen, unigrams[seen]], ["bigram", corpus])
 
+    def list_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            yield pa.record_batch({"gaps": common.tokens(batch["text"]).gaps()})
+
     counts = texts.mapInArrow(count, f"bigram long, {corpus} long")
+    if common.other_id == GAP:
+        gaps = materialize(texts.mapInArrow(list_gaps, GAPS))
+        counts = counts.union(vocabulary.ngrams_at_gaps(gaps).withColumn(corpus, F.lit(1)))
     return counts.select("bigram", *(F.col(name) if name == corpus else F.lit(0).alias(name) for name in CORPORA))
 
 
-def _by_word(rows: DataFrame, size: int) -> np.ndarray:
-    """Rows of a word's id and one value per corpus, as an array by corpus and id."""
-    ids, *columns = (column.to_numpy() for column in rows.toArrow().columns)
-    values = np.zeros((len(CORPORA), size))
-    values[:, ids] = columns
-    return values
+def _word_table(totals: DataFrame, id_bound: int, discount: float) -> DataFrame:
+    """What the models know of single words. Unigrams get half a count each, even an edge or unknown word never seen."""
+    is_word = F.col("bigram") < 0
+
+    def sums(corpus: str) -> Column:
+        count = F.sum(F.when(is_word, F.col(corpus)).otherwise(0))
+        kept = F.sum(F.when(is_word, 0).otherwise(F.greatest(F.col(corpus) - discount, F.lit(0))))
+        return F.struct(count.alias("count"), kept.alias("kept")).alias(corpus)
+
+    def smoothed(corpus: str) -> Column:
+        count = F.greatest(F.col(corpus)["count"], F.lit(1))
+        backoff = 1 - F.col(corpus)["kept"] / count
+        unigram = (F.col(corpus)["count"] + 0.5) / (measured[corpus] + measured["size"] / 2)
+        return F.struct(count.alias("count"), backoff.alias("backoff"), unigram.alias("unigram")).alias(corpus)
+
+    unseen = totals.sparkSession.range(FIRST_WORD, numPartitions=1).selectExpr("~id", *("0" for _ in CORPORA))
+    word = F.when(is_word, F.bitwise_not("bigram")).otherwise(F.expr(f"bigram div {id_bound}"))
+    words = totals.union(unseen).groupBy(word.alias("word")).agg(*map(sums, CORPORA))
+    words, measured = materialize_measuring(words, size="count(*)", **{name: f"sum({name}.count)" for name in CORPORA})
+    return words.select("word", *map(smoothed, CORPORA))
 
 
 def fit_matched_models(
     target: DataFrame,
     background: DataFrame,
-    vocabulary_size: int = 65_000,
+    broadcast_words: int = 65_000,
     least_count: int = 2,
     discount: float = 1.0,
     text_column: str = "text",
 ) -> MatchedModels:
-    """Count every token of both corpora, in the words that the target has most often.
+    """Count every token of both corpora, in all the words that the target has at least `least_count` times.
 
-    Words are runs of letters and digits in lower case. One that is not among the `vocabulary_size` commonest, or
-    that the target has less than `least_count` times, is the same unknown word to both models. With a `discount` of
-    1 a bigram seen once counts for nothing, so a document does not vouch for itself. Repeated rows count again,
-    a null text is empty, and the model of an empty corpus is uniform.
+    Words are runs of letters and digits in lower case. One that the target has less often is the same unknown word
+    to both models. With a `discount` of 1 a bigram seen once counts for nothing, so a document does not vouch for
+    itself. Repeated rows count again, a null text is empty, and the model of an empty corpus is uniform.
+    At most `broadcast_words` words are broadcast and the others are joined; scores do not depend on that number.
     """
     if discount <= 0:
         raise ValueError("discount must be positive")
     target, background = (docs.select(whole_text(text_column).alias("text")) for docs in (target, background))
-    vocabulary = _shared_vocabulary(in_small_batches(target), vocabulary_size, least_count)
-    size = len(vocabulary) + FIRST_WORD
-    partial = _count_ngrams(target, vocabulary, "target").union(_count_ngrams(background, vocabulary, "background"))
-    totals = partial.groupBy("bigram").agg(*(F.sum(corpus).alias(corpus) for corpus in CORPORA))
-    totals = materialize(totals.where((F.col("bigram") < 0) | (F.greatest(*CORPORA) > discount)))
-    bigrams = totals.where("bigram >= 0")
-    counts = _by_word(totals.where("bigram < 0").select(F.bitwise_not("bigram"), *CORPORA), size)
-    kept = (F.sum(F.greatest(F.col(corpus) - discount, F.lit(0))) for corpus in CORPORA)
-    backoffs = 1 - _by_word(bigrams.groupBy(F.expr(f"bigram div {size}")).agg(*kept), size) / np.maximum(counts, 1)
-    return MatchedModels(WordTables(vocabulary, counts, backoffs, discount), bigrams)
+    vocabulary = _shared_vocabulary(in_small_batches(target), broadcast_words, least_count)
+
+    def count() -> DataFrame:
+        partial = _count_ngrams(target, vocabulary, "target").union(_count_ngrams(background, vocabulary, "background"))
+        totals = partial.groupBy("bigram").agg(*(F.sum(corpus).alias(corpus) for corpus in CORPORA))
+        return totals.where((F.col("bigram") < 0) | (F.greatest(*CORPORA) > discount))
+
+    totals = materialize_apart(target.sparkSession, count)
+    words = _word_table(totals, vocabulary.common.id_bound, discount)
+    return MatchedModels(vocabulary, words, totals.where("bigram >= 0"), discount)
 
 
 def _least_of_commonest(frequencies: DataFrame, most_rows: int) -> float:
@@ -143,9 +248,10 @@ def _least_of_commonest(frequencies: DataFrame, most_rows: int) -> float:
     return histogram.where(F.col("reached_by") <= most_rows).agg(F.min("frequency")).first()[0] or float("inf")
 
 
-def _indexed(bigrams: np.ndarray, gains: np.ndarray) -> tuple[pd.Index, np.ndarray]:
-    """A hash index of the bigrams, and their gains with a last column of zeros for those it does not find."""
-    return pd.Index(bigrams), np.pad(gains, ((0, 0), (0, 1)))
+def _indexed(words: pa.Table, bigrams: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """A hash index of the bigrams, and both tables' bits by corpus, with a last column of zeros for what they lack."""
+    bits = (np.array([table[corpus].to_numpy() for corpus in CORPORA]) for table in (words, bigrams))
+    return pd.Index(bigrams["bigram"].to_numpy()), *(np.pad(each, ((0, 0), (0, 1))) for each in bits)
 
 
 def score_cross_entropy(
@@ -161,31 +267,39 @@ def score_cross_entropy(
     empty text has one. Rows that share an id, null included, are scored together, and other columns are dropped.
     At most `broadcast_bigrams` rows of the models are broadcast; the result does not depend on that number.
     """
-    words, frequency = models.words, F.col("target") + F.col("background")
-    common_from = _least_of_commonest(models.bigrams.select(frequency.alias("frequency")), broadcast_bigrams)
-    commonest = models.bigrams.where(frequency >= common_from).toArrow()
-    common = once_per_worker(docs.sparkSession, _indexed, commonest["bigram"].to_numpy(), words.gains(commonest))
+    common, frequency = models.vocabulary.common, F.col("target") + F.col("background")
+    is_common, has_common_words = F.col("word") < common.size, models.has_common_words()
+    common_words = F.broadcast(models.words.where(is_common))
+    frequencies = models.bigrams.where(has_common_words).select(frequency.alias("frequency"))
+    is_frequent = frequency >= _least_of_commonest(frequencies, broadcast_bigrams)
+    by_id = models.word_bits(is_common).toArrow().sort_by([("bigram", "descending")])
+    commonest = models.bigram_bits(has_common_words & is_frequent, common_words).toArrow()
+    tables = once_per_worker(docs.sparkSession, _indexed, by_id, commonest)
 
     def losses_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, gains = common()
+        index, word_bits, bigram_bits = tables()
         for batch in in_slices(batches):
-            bigrams, offsets = _bigrams(batch["text"], words.vocabulary)
+            tokens = common.tokens(batch["text"])
+            bigrams, offsets = tokens.bigrams(common.id_bound), tokens.offsets
             places = index.get_indexer(bigrams)
-            losses = -np.log2(words.backed_off(bigrams)) - gains.take(places, axis=1)
-            rare = list_array(bigrams[places < 0], offsets_of(places < 0)[offsets])
+            losses = word_bits.take(tokens.ids[:-1], axis=1) + bigram_bits.take(places, axis=1)
+            is_rare = (places < 0) & (bigrams != GAP)
+            rare = list_array(bigrams[is_rare], offsets_of(is_rare)[offsets])
             columns = [batch["id"], np.diff(offsets), *np.add.reduceat(losses, offsets[:-1], axis=1), rare]
-            yield pa.record_batch(columns, ["id", "n_tokens", *CORPORA, "rare"])
-
-    def gains_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch["bigram"], *-words.gains(batch)], ["bigram", *CORPORA])
+            yield pa.record_batch([*columns, tokens.gaps()], ["id", "n_tokens", *CORPORA, "rare", "gaps"])
 
     texts = in_small_batches(docs).select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
     id_type, bits = texts.schema["id"].dataType.simpleString(), "target double, background double"
-    losses = materialize(texts.mapInArrow(losses_of, f"id {id_type}, n_tokens long, {bits}, rare array<long>"))
-    rare_gains = models.bigrams.where(frequency < common_from).mapInArrow(gains_of, f"bigram long, {bits}")
-    gained = losses.select("id", F.explode("rare").alias("bigram")).join(rare_gains, "bigram").drop("bigram")
-    parts = losses.drop("rare").unionByName(gained, allowMissingColumns=True)
+    losses = materialize(texts.mapInArrow(losses_of, f"id {id_type}, n_tokens long, {bits}, rare array<long>, {GAPS}"))
+    at_gaps = models.vocabulary.ngrams_at_gaps(losses.select("id", "gaps"))
+    # A gap may turn out to be the unknown word, so that word's rows are joined even where they are broadcast.
+    rare_bits = (
+        models.bigram_bits(has_common_words & (~is_frequent | models.has_unknown_word()), common_words)
+        .union(models.bigram_bits(~has_common_words, models.words))
+        .union(models.word_bits(~is_common | (F.col("word") == UNKNOWN)))
+    )
+    joined = losses.select("id", F.explode("rare").alias("bigram")).union(at_gaps).join(rare_bits, "bigram")
+    parts = losses.drop("rare", "gaps").unionByName(joined.drop("bigram"), allowMissingColumns=True)
     entropies = ((F.sum(corpus) / F.sum("n_tokens")).alias(f"{corpus}_entropy") for corpus in CORPORA)
     scored = parts.groupBy(F.col("id").alias(id_column)).agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
     return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))

@@ -11,6 +11,8 @@ from matchweave.llm.cross_entropy import fit_matched_models, score_cross_entropy
 from tests.llm.corpora import DOCS, prose
 from tests.support import assert_same_rows, dicts, frame
 
+COLUMNS = ("doc_id", "n_tokens", "target_entropy", "background_entropy", "score")
+
 
 def words_of(text):
     return re.findall(r"[^\W_]+", (text or "").lower())
@@ -27,7 +29,8 @@ def bigram_model(texts, vocabulary, discount):
     for (before, _), count in counts.items():
         seen[before] += count
         kept[before] += max(count - discount, 0)
-    unigrams = {word: (seen[word] + 0.5) / (seen.total() + len(vocabulary) / 2) for word in vocabulary}
+    smoothed_total = seen.total() + len(vocabulary) / 2
+    unigrams = {word: (seen[word] + 0.5) / smoothed_total for word in vocabulary}
 
     def probability(before, word):
         total = max(seen[before], 1)
@@ -37,23 +40,45 @@ def bigram_model(texts, vocabulary, discount):
     return probability
 
 
-@pytest.mark.parametrize(("discount", "broadcast_bigrams"), [(1.0, 40), (0.7, 0)])
-def test_scores_equal_the_plain_models_whatever_is_broadcast(spark, discount, broadcast_bigrams):
-    target = [f"The cat sat—on the mat. {prose(number, 30)}" for number in range(20)]
-    rows = [*enumerate([None, "", "?!", "the CAT sat on the mat", prose(99, 20_000), *map(prose, range(20, 60))])]
-    rows += [(None, "no id"), (None, "the mat"), rows[5]]
+def plain_scores(target, background, rows, discount=1.0):
     counts = Counter(word for text in target for word in words_of(text))
-    commonest = sorted((word for word in counts if counts[word] >= 2), key=lambda word: (-counts[word], word))[:50]
-    vocabulary, bigrams = {"<edge>", "<unknown>", *commonest}, defaultdict(list)
-    plain = [bigram_model(texts, vocabulary, discount) for texts in (target, [text for _, text in rows])]
+    vocabulary, bigrams = {"<edge>", "<unknown>", *(word for word in counts if counts[word] >= 2)}, defaultdict(list)
+    plain, expected = [bigram_model(texts, vocabulary, discount) for texts in (target, background)], []
     for doc_id, text in rows:
         bigrams[doc_id] += bigrams_of(text, vocabulary)
-
-    docs = frame(spark, f"{DOCS}, target string", rows)
-    models = fit_matched_models(frame(spark, DOCS, enumerate(target)), docs, vocabulary_size=50, discount=discount)
-    found, expected = dicts(score_cross_entropy(docs, models, broadcast_bigrams=broadcast_bigrams)), []
     for doc_id, pairs in bigrams.items():
         bits = [-sum(math.log2(model(*pair)) for pair in pairs) / len(pairs) for model in plain]
-        expected.append(dict(zip(found[0], (doc_id, len(pairs), *bits, bits[0] - bits[1]))))
-    assert_same_rows(found, expected)
+        expected.append(dict(zip(COLUMNS, (doc_id, len(pairs), *bits, bits[0] - bits[1]))))
+    return expected
+
+
+@pytest.mark.parametrize(
+    ("discount", "broadcast_words", "broadcast_bigrams"), [(1.0, 50, 40), (0.7, 50, 0), (1.0, 0, 40), (1.0, 10**6, 40)]
+)
+def test_scores_equal_the_plain_models_whatever_is_broadcast(spark, discount, broadcast_words, broadcast_bigrams):
+    target = [f"The cat sat—on the mat. {prose(number, 30)}" for number in range(20)]
+    rows = [*enumerate([None, "", "?!", "the CAT sat on the mat", prose(99, 20_000), *map(prose, range(20, 60))])]
+    rows += [(None, "no id"), (None, "the mat"), rows[5]]
+    docs = frame(spark, f"{DOCS}, target string", rows)
+    models = fit_matched_models(frame(spark, DOCS, enumerate(target)), docs, broadcast_words, discount=discount)
+    found = dicts(score_cross_entropy(docs, models, broadcast_bigrams=broadcast_bigrams))
+    assert_same_rows(found, plain_scores(target, [text for _, text in rows], rows, discount))
     assert min(found, key=lambda row: row["score"])["doc_id"] == 3
+
+
+def test_the_rarest_words_of_a_large_vocabulary_are_not_unknown(spark, without_broadcast):
+    # The words are made up for the test.
+    target = [" ".join(f"w{number:05d}" for number in range(70_000))] * 2
+    rows = [*enumerate(["w69997 w69998 w69999", "x1 x2 x3", "w00001 w69998 x1 w69999 w00002"])]
+    docs = frame(spark, DOCS, rows)
+    found = dicts(score_cross_entropy(docs, fit_matched_models(frame(spark, DOCS, enumerate(target)), docs)))
+    assert_same_rows(found, plain_scores(target, [text for _, text in rows], rows))
+    entropies = {row["doc_id"]: row["target_entropy"] for row in found}
+    assert entropies[0] < entropies[1]
+
+
+@pytest.mark.parametrize("target", [[], ["a b c", "a b c a"]])
+def test_words_that_neither_corpus_has_are_scored(spark, target):
+    rows, corpus = [*enumerate(["a b new c", "new words", None])], frame(spark, DOCS, enumerate(target))
+    models = fit_matched_models(corpus, corpus.where("false"), 1)
+    assert_same_rows(dicts(score_cross_entropy(frame(spark, DOCS, rows), models)), plain_scores(target, [], rows))
