@@ -13,7 +13,7 @@ from matchweave.plans import all_jobs
 from matchweave.session import build_session
 from matchweave.sources.selection import EVERYTHING, Selection
 
-JOB_OPTIONS = ("store_path", "landing_path", "model_path", "run_at", "batch_rows")
+JOB_OPTIONS = ("store_path", "landing_path", "model_path", "run_at", "cutoff", "batch_bytes")
 
 
 def _instant(text: str) -> datetime:
@@ -30,7 +30,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", help="the folder of the input tables")
     parser.add_argument("--store-path", help="the store to change or analyse; without it, a scratch store is used")
     parser.add_argument("--landing-path", help="the landing zone that a backfill reads")
-    parser.add_argument("--batch-rows", type=int, help="how many rows a replayed stream takes at a time")
+    parser.add_argument("--batch-bytes", type=int, help="how many bytes of landed files a stream takes at a time")
+    parser.add_argument("--cutoff", type=_instant, help="a scheduled run takes the rows that were fetched before this")
     parser.add_argument("--model-path", help="where a learning job saves its model")
     parser.add_argument("--run-at", type=_instant, help="the run time, in UTC unless it names a zone; by default, now")
     parser.add_argument("--output", help="a new folder for the result as Parquet; without it, some rows are shown")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Container
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._own = self._fs.makeQualified(given)
@@ -23,6 +24,14 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._own).isFile()
+
+    def names(self, prefix: str = "") -> list[str]:
+        """The names in the folder that begin with `prefix`, in order; none if the folder is missing."""
+        entries = self._fs.listStatus(self._own) if self._fs.exists(self._own) else []
+        return sorted(name for entry in entries if (name := entry.getPath().getName()).startswith(prefix))
+
     def size(self) -> int:
         """The bytes of all files at or below the path."""
         return self._fs.getContentSummary(self._own).getLength()
@@ -34,27 +43,54 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a file that is whole from the moment it can be seen; an existing one is never replaced."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+    def publish_text(self, name: str, text: str) -> Callable[[], None]:
+        """Create a file that is whole from the moment it can be seen, and return the way to remove it again.
+
+        Hadoop renames only to a free name in a folder that exists, so the draft is written beside its target.
+        An existing file is never replaced.
+        """
+        target = self._child(name)
+        draft = self._to_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+        if not self.has(name) and self._fs.rename(draft, target):
+            return lambda: self._fs.delete(target, False)
+        self._fs.delete(draft, False)
+        if self.has(name):
             raise FileExistsError(f"{self.path}/{name}")
+        raise OSError(f"the file system refused a rename to {self.path}/{name}")
 
 
 class NewFolder(Folder):
     """A subfolder under a name of its own. Only these are ever removed, since they hold nothing of anyone else's."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self._parts: list[str] = []
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         self._fs.delete(self._own, True)
 
+    def parts(self, prefix: str) -> list[str]:
+        """The subfolders with that prefix, which a finished write has left."""
+        self._parts = self.names(prefix)
+        return self._parts
+
+    def keep_only(self, needed: Container[str]) -> bool:
+        """Remove the `parts` whose paths are not needed, and the folder with the last. Says whether any is left."""
+        staying = [name for name in self._parts if f"{self.path}/{name}" in needed]
+        if not staying:
+            self.remove()
+            return False
+        for name in set(self._parts) - set(staying):
+            self._fs.delete(self._child(name), True)
+        self._parts = staying
+        return True
+
     def make_until_exit(self) -> str:
         """Make the folder, have it removed when the application ends, and return its path."""
         self._fs.mkdirs(self._own)

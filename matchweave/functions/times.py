@@ -54,6 +54,14 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
+def utc_period(time: Column, unit: str) -> Column:
+    """The start of the hour, day, week, month or year of a date or instant, as a number like 20260309 or 2026030915."""
+    instant = as_instant(time)
+    day = utc_date(instant) if unit in ("hour", "day") else F.trunc(utc_date(instant), unit)
+    number = F.year(day).cast("bigint") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+    return number * 100 + F.pmod(epoch_hour(instant), 24) if unit == "hour" else number
+
+
 def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 

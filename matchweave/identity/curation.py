@@ -57,7 +57,7 @@ def decide_reviews(store: Store, actions: DataFrame, run_at: datetime) -> DataFr
     )
     entities = (
         stamped.where("minted")
-        .withColumn("minted_turn", F.expr(f"array({store.version.number}L, action_id)"))
+        .withColumn("minted_turn", F.expr(f"array({store.pointer.number}L, action_id)"))
         .selectExpr("entity_type", "canonical_id", "candidate_name as display_name", "now as created_at", "minted_turn")
         .withColumn("normalized_name", normalize_name("display_name"))
     )

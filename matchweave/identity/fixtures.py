@@ -20,7 +20,7 @@ from matchweave.identity.mappings import (
 from matchweave.operators.lookup import lookup
 from matchweave.operators.nearest import nearest_within
 from matchweave.operators.picking import earliest_per_key
-from matchweave.store import Insert
+from matchweave.store import Insert, Store
 from matchweave.store.catalog import SOURCE_KEY
 from matchweave.workspace import materialize, materialize_measuring
 
@@ -50,14 +50,17 @@ def _fixtures(matches: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def _with_nearest(paired_events: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int) -> DataFrame:
+def _with_nearest(
+    paired_events: DataFrame, matches: DataFrame | Store, mappings: DataFrame, max_hours: int
+) -> DataFrame:
     """Link events that have their team pair. Only the matches of the events' own weeks are read."""
     events, seconds = materialize_measuring(
         paired_events, first="zeroifnull(unix_seconds(min(starts_at)))", last="zeroifnull(unix_seconds(max(starts_at)))"
     )
     reach = (max_hours + 1) * SECONDS_PER_HOUR
-    bounds = (F.timestamp_seconds(F.lit(second)) for second in (seconds["first"] - reach, seconds["last"] + reach))
-    in_reach = matches.where(F.col("kickoff_utc").between(*bounds))
+    bounds = [F.timestamp_seconds(F.lit(second)) for second in (seconds["first"] - reach, seconds["last"] + reach)]
+    in_weeks = matches.read("matches", between=bounds) if isinstance(matches, Store) else matches
+    in_reach = in_weeks.where(F.col("kickoff_utc").between(*bounds))
     moments = events.withColumnRenamed("starts_at", "at")
     nearest = nearest_within(moments, _fixtures(in_reach, mappings), TEAM_PAIR, max_hours)
     links = nearest.selectExpr(*TEAM_PAIR, "at starts_at", "target.canonical_id match_canonical_id", "hours_apart")
@@ -65,7 +68,7 @@ def _with_nearest(paired_events: DataFrame, matches: DataFrame, mappings: DataFr
 
 
 def link_events(
-    events: DataFrame, team_ids: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int
+    events: DataFrame, team_ids: DataFrame, matches: DataFrame | Store, mappings: DataFrame, max_hours: int
 ) -> DataFrame:
     """Add each event's canonical teams, and the `match_canonical_id` and `hours_apart` of its fixture.
 
@@ -122,14 +125,14 @@ class Placement:
 
 
 def place_events(
-    events: DataFrame, team_ids: DataFrame, matches: DataFrame, mappings: DataFrame, max_hours: int, run_at: datetime
+    events: DataFrame, team_ids: DataFrame, store: Store, mappings: DataFrame, max_hours: int, run_at: datetime
 ) -> Placement:
     """Give each event whose teams are both known a match id.
 
     That is its fixture's. Failing that it is the id mapped to the event, or else a minted stand-in, so
     that facts which arrive before their fixture are kept and can be moved to it later.
     """
-    linked = link_events(events, team_ids, matches, mappings, max_hours)
+    linked = link_events(events, team_ids, store, mappings, max_hours)
     resolved = materialize(resolve_match_ids(linked.dropna(subset=TEAM_PAIR), mappings))
     placed = resolved.withColumn("match_canonical_id", F.coalesce("match_canonical_id", "canonical_id"))
     return Placement(placed, minted_match_mappings(resolved.where("match_canonical_id is null"), run_at))

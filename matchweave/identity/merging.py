@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matchweave.identity.duplicates import cluster_entities, group_listings
 from matchweave.identity.fixtures import one_per_fixture
+from matchweave.identity.mappings import with_labels
 from matchweave.operators.lookup import lookup
 from matchweave.store import Store
 from matchweave.store.catalog import CANONICAL_TABLES
@@ -25,6 +26,18 @@ def redirect(rows: DataFrame, redirects: DataFrame, id_columns: Sequence[str]) -
     return moved.select(*rows.columns, "moved")
 
 
+def smallest_ids(rows: DataFrame, group: str, id_column: str, mappings: DataFrame) -> DataFrame:
+    """Each group's smallest id as `new_id`. A minted id counts as its label, so that no digest decides."""
+    labelled = with_labels(rows.select(group, id_column), mappings, label=id_column)
+    return labelled.groupBy(group).agg(F.min_by(id_column, "label").alias("new_id"))
+
+
+def _to_survivors(members: DataFrame, group: str, mappings: DataFrame) -> DataFrame:
+    members = materialize(members)
+    led = lookup(members, smallest_ids(members, group, "canonical_id", mappings), [group])
+    return materialize(led.selectExpr("canonical_id as old_id", "new_id", "entity_type").where("old_id != new_id"))
+
+
 def propose_merges(store: Store) -> DataFrame:
     """Redirects from every duplicate to its group's smallest id, for curators to check or to apply as they are.
 
@@ -35,15 +48,10 @@ def propose_merges(store: Store) -> DataFrame:
         store.read(table.name).withColumn("entity_type", F.lit(entity_type))
         for entity_type, table in CANONICAL_TABLES.items()
     )
-    clusters = cluster_entities(teams.unionByName(players, allowMissingColumns=True))
-    entities = materialize(
-        clusters.selectExpr("canonical_id as old_id", "cluster_id as new_id", "entity_type").where("old_id != new_id")
-    )
-    team_mappings = store.read("id_mappings").where("entity_type = 'team'")
-    mappings = materialize(redirect(team_mappings, entities, ["canonical_id"]))
+    clusters, mappings = cluster_entities(teams.unionByName(players, True)), store.read("id_mappings")
+    entities = _to_survivors(clusters, "cluster_id", mappings)
+    merged_teams = materialize(redirect(mappings.where("entity_type = 'team'"), entities, ["canonical_id"]))
     # Listings that share an id since an earlier merge count as one, so that each id has one successor.
-    listings = one_per_fixture(store.read("matches"))
-    fixtures = group_listings(materialize(listings), mappings).selectExpr(
-        "canonical_id as old_id", "fixture_id as new_id", "'match' as entity_type"
-    )
-    return materialize(entities.union(fixtures.where("old_id != new_id")))
+    listings = group_listings(materialize(one_per_fixture(store.read("matches"))), merged_teams)
+    doubled = listings.where("listings > 1").withColumn("entity_type", F.lit("match"))
+    return entities.union(_to_survivors(doubled, "fixture_id", mappings))

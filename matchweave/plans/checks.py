@@ -27,14 +27,11 @@ from matchweave.quality.checks import (
 from matchweave.quality.history import backfill_price_checks
 from matchweave.quality.rejections import rejection_rates
 from matchweave.quality.runner import CheckResult, evaluate_checks, recorded, run_checks, summarize
-from matchweave.sources.odds_log import snapshot_changes
-from matchweave.sources.runner import RunReport, load_within, recording_failure
 from matchweave.sources.teams import TeamFeed
 from matchweave.sources.weather import WeatherFeed
 from matchweave.sources.xg import XgFeed
 from matchweave.store import Store
 from matchweave.store.catalog import ODDS_SNAPSHOTS, PLAUSIBLE_GOALS, PLAUSIBLE_PRICE, SOURCE_KEY
-from matchweave.workspace import concurrently, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -158,27 +155,13 @@ def custom_checks(
     return _shown(store, results, run_at).selectExpr("check_name", "* except (check_name)")
 
 
-def _load_checked_tables(data: Inputs, store: Store, run_at: datetime) -> None:
-    """Load those that are empty side by side. They share a transaction, so none sees what another one maps."""
-    sources = {source.target: source(data.path(source.feed)) for source in (XgFeed, TeamFeed, WeatherFeed)}
-    with scratch_scope(store.spark), recording_failure(store), store.transaction() as transaction:
-
-        def load(table: str) -> None:
-            if source := sources.get(table):
-                load_within(transaction, source, RunReport(source.name, table, run_at))
-            else:
-                transaction.apply(snapshot_changes(data.read_spread("odds_log")))
-
-        concurrently(store.spark, load, filter(store.is_empty, [*sources, ODDS_SNAPSHOTS.name]))
-
-
 def quality_suite(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
     """Run the twelve default checks and keep their results; checked tables that are empty are loaded first."""
     data = Inputs(spark, data_dir)
     store = data.store(store_path, FEED_STATE)
-    _load_checked_tables(data, store, run_at)
+    data.fill_empty_tables(store, [kind(data.path(kind.feed)) for kind in (XgFeed, TeamFeed, WeatherFeed)], run_at)
     results = run_checks(store, run_at)
     log.info("%s", summarize(results))
     return _shown(store, results, run_at)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchweave.functions.ids import minted_label
 from matchweave.functions.names import normalize_name
-from matchweave.identity import audits, curation, duplicates, merging
+from matchweave.identity import audits, curation, duplicates
 from matchweave.identity.fixtures import explain_failed_links
 from matchweave.identity.mappings import mappings_of, minted_match_mappings, resolve_match_ids, with_labels
 from matchweave.identity.resolver import Resolution, first_sightings, resolve
@@ -17,11 +17,9 @@ from matchweave.identity.scoring import PLAYER_RULES, TEAM_RULES, MatchRules, ca
 from matchweave.identity.squads import resolve_by_squad
 from matchweave.identity.thresholds import threshold_accuracy
 from matchweave.plans.inputs import PLAYER_STATE, RUN_AT, TEAM_STATE, WHOLE_STATE, Inputs
-from matchweave.repairs import stand_ins
-from matchweave.repairs.redirects import retire_ids
-from matchweave.sources import odds, odds_log, players, teams, weather, xg
+from matchweave.repairs.stand_ins import merge_duplicates
+from matchweave.sources import odds, players, teams, weather, xg
 from matchweave.sources.state import with_normalized_names
-from matchweave.store import Upsert
 from matchweave.store.catalog import MAPPING_KEY, SOURCE_KEY
 from matchweave.workspace import concurrently, materialize, union_all
 
@@ -214,15 +212,14 @@ def cluster_canonical_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def rewrite_merged_ids(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
-    """Merge duplicate teams, players and fixtures, link stand-ins again, and show what moved in each table."""
+    """Merge duplicate teams, players and fixtures, link stand-ins again, and show what became of each id's rows.
+
+    Tables of facts that are empty and were never loaded are loaded first.
+    """
     data = Inputs(spark, data_dir)
-    store = data.store(store_path, WHOLE_STATE)
-    facts = [
-        odds_log.snapshot_changes(data.read_spread("odds_log")),
-        Upsert("weather_records", weather.match_weather(data.read_spread("weather_payloads")), unique_keys=True),
-    ]
-    store.commit(*(change for change in facts if store.is_empty(change.table)))
-    redirects = merging.propose_merges(store)
-    if stand_ins.has_minted_stand_ins(store):
-        redirects = stand_ins.with_relinks(store, redirects, data.read("odds_polls"), data.read_spread("xg_pages"))
-    return retire_ids(store, redirects, run_at)
+    store, records = data.store(store_path, WHOLE_STATE), data.path("player_records")
+    sources = [weather.WeatherFeed(data.path("weather_payloads")), xg.XgFeed(data.path("xg_pages"))]
+    sources += [players.PlayerFactFeed(records, facts) for facts in players.FACT_LISTS]
+    data.fill_empty_tables(store, sources, run_at)
+    report = merge_duplicates(store, data.read("odds_polls"), data.read_spread("xg_pages"), run_at)
+    return report.where("table_name not in ('id_mappings', 'entity_review_queue', 'id_redirects')")

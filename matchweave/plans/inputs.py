@@ -12,12 +12,13 @@ from matchweave.identity.curation import override_changes
 from matchweave.session import split_skewed_joins
 from matchweave.sizing import read_spread
 from matchweave.sources.inputs import RAW_SCHEMAS, raw_id
-from matchweave.sources.odds_log import ODDS_LOG
+from matchweave.sources.odds_log import ODDS_LOG, snapshot_changes
 from matchweave.sources.players import FACT_LISTS
+from matchweave.sources.runner import RunReport, Source, load_within, recording_failure, was_loaded
 from matchweave.sources.state import STATE_SCHEMAS, entity_changes
 from matchweave.store import Change, Replace, Store, Upsert
 from matchweave.store.catalog import ODDS_SNAPSHOTS
-from matchweave.workspace import scratch_path
+from matchweave.workspace import concurrently, scratch_path, scratch_scope
 
 # The time as of which the input tables were exported.
 RUN_AT = datetime(2026, 4, 1, tzinfo=timezone.utc)
@@ -58,17 +59,16 @@ class Inputs:
         return read_spread(self.spark, self.path(feed), RAW_SCHEMAS[feed], *by)
 
     def analysed(self, store_path: str | None, *tables: str) -> list[DataFrame]:
-        """What an analysis reads: one version of the tables in the store at `store_path`, or else the inputs'.
+        """What an analysis reads: the tables of the store at `store_path`, or else the inputs'.
 
         Among the names, `prices` is the store's odds table or the inputs' price log. The former does not record
         when a price arrived, so there that is when it was captured.
         """
         if not store_path:
             return [self._exported(table) for table in tables]
-        store = Store(self.spark, store_path)
-        version = store.version.number
-        prices = store.read(ODDS_SNAPSHOTS.name, version).selectExpr("*", "captured_at as received_at")
-        return [prices if table == "prices" else store.read(table, version) for table in tables]
+        stored = Store(self.spark, store_path).read_together({*tables, ODDS_SNAPSHOTS.name} - {"prices"})
+        stored["prices"] = stored[ODDS_SNAPSHOTS.name].selectExpr("*", "captured_at as received_at")
+        return [stored[table] for table in tables]
 
     def _exported(self, table: str) -> DataFrame:
         for facts in FACT_LISTS:
@@ -100,3 +100,19 @@ class Inputs:
                 transaction.attach(table, self.path(MIRRORED_INPUTS[table]))
             transaction.apply(*(self.state(table) for table in missing if table not in in_place))
         return store
+
+    def fill_empty_tables(self, store: Store, sources: Sequence[Source], run_at: datetime) -> None:
+        """Load the price log and the sources side by side, where their tables are empty and were never loaded.
+
+        They share a transaction, so none sees what another one maps.
+        """
+        due = [source for source in sources if store.is_empty(source.target) and not was_loaded(store, source)]
+        with scratch_scope(self.spark), recording_failure(store), store.transaction() as transaction:
+
+            def load(source: Source | None) -> None:
+                if source:
+                    load_within(transaction, source, RunReport(source.name, source.target, run_at))
+                elif store.is_empty(ODDS_SNAPSHOTS.name):
+                    transaction.apply(snapshot_changes(self.read_spread(ODDS_LOG.name)))
+
+            concurrently(self.spark, load, [*due, None])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +14,13 @@ from matchweave.identity.mappings import with_labels
 from matchweave.operators.picking import earliest_per_key
 from matchweave.plans.inputs import FEED_STATE, FIXTURE_STATE, RUN_AT, TEAM_STATE, WHOLE_STATE, Inputs
 from matchweave.quality.runner import recorded, run_checks, summarize
-from matchweave.repairs.corrections import correct_mappings, fact_differences
+from matchweave.repairs.corrections import FACT_OWNERS, correct_mappings, fact_differences
 from matchweave.sources import matches, players
 from matchweave.sources.landing import LandingZone
 from matchweave.sources.match_history import load_weekly
 from matchweave.sources.odds import OddsFeed
-from matchweave.sources.runner import Source, load_source, load_sources, version_before_last_load
+from matchweave.sources.runner import Source, load_source, load_sources, was_loaded
+from matchweave.sources.schedule import RUN_CHANGES, run_loads
 from matchweave.sources.selection import EVERYTHING, Selection
 from matchweave.sources.teams import TeamFeed
 from matchweave.sources.weather import WeatherFeed
@@ -163,7 +164,7 @@ def ingest_all_sources(
     store = data.store(store_path, FEED_STATE)
     load_id = run_at.isoformat() if only == EVERYTHING else f"{run_at.isoformat()} {only}"
     load_sources([only.source(kind, data.path(kind.feed)) for kind in FEED_SOURCES], store, run_at, load_id)
-    if store.version.progress.get("checks") != load_id:
+    if store.pointer.progress.get("checks") != load_id:
         results = run_checks(store, run_at, persist=False)
         log.info("%s", summarize(results))
         with store.transaction() as transaction:
@@ -176,6 +177,27 @@ def ingest_all_sources(
     return outcomes.selectExpr("source as job", "records_fetched", "records_stored", "table_rows", "errors")
 
 
+def run_scheduled_loads(
+    spark: SparkSession,
+    data_dir: str,
+    store_path: str | None = None,
+    run_at: datetime = RUN_AT,
+    cutoff: datetime | None = None,
+) -> DataFrame:
+    """Load what no earlier run took of all four feeds, and show what each run did to each match.
+
+    With a `cutoff` this is one run. Without, it catches up in three: to two weeks before the run time, to one week
+    before it, and the rest.
+    """
+    data = Inputs(spark, data_dir)
+    for until in [cutoff] if cutoff else [run_at - timedelta(weeks=2), run_at - timedelta(weeks=1), None]:
+        store = data.store(store_path, FEED_STATE)
+        run_loads(store, [kind(data.path(kind.feed)) for kind in FEED_SOURCES], run_at, until)
+        store_path = store.path
+    changes = with_labels(store.read(RUN_CHANGES.name), store.read("id_mappings"), match_ref="match_canonical_id")
+    return changes.select("run_number", "table_name", "match_ref", "inserted", "changed", "unchanged", "rows_after")
+
+
 def analyse_loaded_store(
     spark: SparkSession, data_dir: str, store_path: str | None = None, run_at: datetime = RUN_AT
 ) -> DataFrame:
@@ -227,9 +249,9 @@ def correct_wrong_mappings(
     store = data.store(store_path, FEED_STATE)
     sources = [kind(data.path(kind.feed)) for kind in (players.PlayerFeed, XgFeed, OddsFeed)]
     for source in sources:
-        if version_before_last_load(store, source) is None:
+        if not was_loaded(store, source):
             load_source(source, store, run_at)
-    loaded = store.version.number
+    loaded = store.read_together(FACT_OWNERS)
     correct_mappings(store, sources, run_at)
     return fact_differences(store, loaded)
 

@@ -1,22 +1,24 @@
 """Undoing false merges: letting curators' overrides replace wrong mappings, and moving the facts to match.
 
 A stored fact no longer says which source id it came under, and a false merge may have overwritten others. So the
-landed feeds are translated twice, with the wrong and with the corrected mappings, and only the keys for which the
-two differ are written.
+landed rows that each load took are translated twice, with the wrong and with the corrected mappings, and only the
+keys for which the two differ are written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchweave.identity.curation import override_effects
 from matchweave.identity.mappings import mappings_of, with_canonical_ids, with_labels
-from matchweave.sources.runner import Load, Source, version_before_last_load
+from matchweave.operators.differences import side_by_side
+from matchweave.sources.runner import Load, Source, loaded_rows
 from matchweave.store import Change, Delete, Store, Upsert
 from matchweave.store.catalog import MAPPING_KEY
 from matchweave.workspace import concurrently, materialize, materialize_counting, scratch_scope, union_all
@@ -34,7 +36,7 @@ PROFILE_IDS = {
     "teams": {"canonical_id": ("team", "source_id")},
     "players": {"canonical_id": ("player", "source_id"), "team_canonical_id": ("team", "team_source_id")},
 }
-LINEAGE = ("ingested_at", "row_id")
+_KNOWN_SINCE = "zeroifnull(commit_number) as commit_number"
 
 
 def _corrected_profiles(store: Store, table: str, corrections: DataFrame) -> Upsert:
@@ -55,37 +57,54 @@ def _difference(wrong: Upsert, right: Upsert, keys: Sequence[str]) -> list[Chang
     return [Delete(right.table, differing), replace(right, rows=right.rows.join(differing, same_key, "left_semi"))]
 
 
-def _corrected_facts(store: Store, source: Source, corrected: DataFrame, run_at: datetime) -> list[Change]:
-    records = materialize(source.validate(source.read(store.spark)).where("reason is null").drop("reason"))
-    known_then = store.read("id_mappings", version_before_last_load(store, source))
+def _in_sequence(upserts: Sequence[Upsert]) -> Upsert:
+    """One upsert with the effect of several in a row."""
+    rows = union_all(upsert.rows.withColumn("load_turn", F.lit(turn)) for turn, upsert in enumerate(upserts))
+    return Upsert(upserts[0].table, rows, ["load_turn", *upserts[0].order])
 
-    def translated(mappings: DataFrame) -> list[Change]:
-        load = Load(store, run_at, source.feed, mappings.join(known_then, list(MAPPING_KEY), "left_semi"))
-        return source.translate(records, mappings_of(mappings, "team"), load)
+
+def _corrected_facts(
+    store: Store, wrong_mappings: DataFrame, right_mappings: DataFrame, run_at: datetime, source: Source
+) -> list[Change]:
+    taken = loaded_rows(store, source).drop("load_id")
+    loads = sorted(number for (number,) in taken.select("commit_number").distinct().collect())
+    landed = source.read(store.spark).join(taken, source.locator[0], "left_semi")
+    records = materialize(source.validate(landed).where("reason is null").drop("reason"))
+
+    def translated(mappings: DataFrame, number: int) -> list[Change]:
+        """A load saw the mappings of earlier commits, and the teams that it decided itself."""
+        commit = F.col("commit_number")
+        own = records.join(taken.where(commit == number), source.locator[0], "left_semi")
+        load = Load(store, run_at, source.feed, mappings.where(commit < number))
+        return source.translate(own, mappings_of(mappings.where(commit <= number), "team"), load)
+
+    def by_table(mappings: DataFrame) -> list[Sequence[Change]]:
+        return list(zip(*concurrently(store.spark, partial(translated, mappings), loads)))
 
     changes = []
-    for wrong, right in zip(*concurrently(store.spark, translated, [store.read("id_mappings"), corrected])):
-        if right.table in FACT_OWNERS:
-            changes += _difference(wrong, right, store.tables[right.table].keys)
-        elif right.table == "id_mappings":
-            changes.append(right)
+    for wrong, right in zip(*concurrently(store.spark, by_table, [wrong_mappings, right_mappings])):
+        if (table := right[0].table) in FACT_OWNERS:
+            changes += _difference(_in_sequence(wrong), _in_sequence(right), store.table(table).keys)
+        elif table == "id_mappings":
+            changes += right
     return changes
 
 
 def correct_mappings(store: Store, sources: Sequence[Source], run_at: datetime) -> None:
     """Let every override that a mapping blocks replace it, and put the loaded `sources`' facts right, in one step.
 
-    The facts end as their loads would have written them with the corrected mappings. Without a blocked override
-    nothing is read or written.
+    The facts end as their loads would have written them with the corrected mappings; landed rows that no load took
+    stay out. Without a blocked override nothing is read or written.
     """
     with scratch_scope(store.spark), store.transaction() as transaction:
-        mappings = store.read("id_mappings").select(*MAPPING_KEY, "canonical_id")
+        mappings = store.read("id_mappings").selectExpr(*MAPPING_KEY, "canonical_id", _KNOWN_SINCE)
         blocked = override_effects(store.read("manual_overrides"), mappings).where("effect = 'blocked'")
-        corrections, count = materialize_counting(blocked.select(mappings.columns))
+        dated = blocked.join(mappings.drop("canonical_id"), list(MAPPING_KEY))
+        corrections, count = materialize_counting(dated.select(mappings.columns))
         if not count:
             return
         corrected = materialize(mappings.join(corrections, list(MAPPING_KEY), "left_anti").union(corrections))
-        facts = concurrently(store.spark, lambda source: _corrected_facts(store, source, corrected, run_at), sources)
+        facts = concurrently(store.spark, partial(_corrected_facts, store, mappings, corrected, run_at), sources)
         transaction.apply(
             Upsert("id_mappings", corrections.withColumn("mapped_at", F.lit(run_at)), unique_keys=True),
             *(_corrected_profiles(store, table, corrections) for table in PROFILE_IDS),
@@ -93,17 +112,12 @@ def correct_mappings(store: Store, sources: Sequence[Source], run_at: datetime)
         )
 
 
-def fact_differences(store: Store, since_version: int) -> DataFrame:
-    """Per fact table and owner with any difference from an earlier version: keys removed, added and changed."""
+def fact_differences(store: Store, before: Mapping[str, DataFrame]) -> DataFrame:
+    """Per fact table and owner with any difference from the table as read `before`: keys removed, added and changed."""
 
     def compared(name: str) -> DataFrame:
-        table = store.tables[name]
-        values = F.struct(*(column for column in table.schema.names if column not in (*table.keys, *LINEAGE)))
-        before = store.read(name, since_version).select(*table.keys, values.alias("before"))
-        both = before.unionByName(store.read(name).select(*table.keys, values.alias("after")), allowMissingColumns=True)
         return (
-            both.groupBy(*table.keys)
-            .agg(F.max("before").alias("before"), F.max("after").alias("after"))
+            side_by_side(before[name], store.read(name), store.table(name).keys)
             .groupBy(F.lit(name).alias("table_name"), F.col(FACT_OWNERS[name]).alias("owner_id"))
             .agg(
                 F.expr("count_if(after is null) as removed"),

@@ -13,12 +13,7 @@ from matchweave.sources.runner import Load, RunReport, load_source
 from matchweave.store import Change, Delete, Insert, Store, Table
 from matchweave.streaming.feeds import PARKED_POLLS, merged_snapshots
 
-RELEASED_POLLS = Table(
-    "released_odds_polls",
-    "poll_id bigint not null, released_at timestamp",
-    ("poll_id",),
-    partition_by=PARKED_POLLS.partition_by,
-)
+RELEASED_POLLS = Table("released_odds_polls", "poll_id bigint not null, released_at timestamp", ("poll_id",))
 
 
 class _ParkedPolls(OddsFeed):

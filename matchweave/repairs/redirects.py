@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.analytics.prices import last_quotes
+from matchweave.identity.mappings import with_labels
 from matchweave.identity.merging import redirect
-from matchweave.operators.picking import latest_per_key
-from matchweave.store import Append, Change, Delete, Insert, Merge, Store, Table, Upsert
+from matchweave.operators.lookup import lookup
+from matchweave.operators.picking import earliest_per_key
+from matchweave.store import Append, Change, Delete, Merge, Store, Table, Upsert
 from matchweave.store.catalog import ODDS_SNAPSHOTS
-from matchweave.streaming.prices import CLOSING_LINES, PRICE_BARS, fold_bars, last_snapshots
-from matchweave.workspace import concurrently, materialize_counting, scratch_scope, union_all
+from matchweave.streaming.prices import CLOSING_LINES, PRICE_BARS, fold_bars
+from matchweave.workspace import concurrently, materialize, materialize_apart, materialize_counting, union_all
 
 # Lets holders of a retired id find its successor in one step.
 ID_REDIRECTS = Table(
@@ -23,8 +24,9 @@ ID_REDIRECTS = Table(
 )
 # Any table's columns whose names end in one of these hold canonical ids.
 ID_COLUMNS = ("canonical_id", "candidate_id", "home_team_id", "away_team_id", "new_id")
-# Price rows that come to share a key are combined as they would have been had they arrived under one id.
-PRICE_FOLDS = {ODDS_SNAPSHOTS.name: last_snapshots, CLOSING_LINES.name: last_quotes, PRICE_BARS.name: fold_bars}
+# Of price rows that come to share a key, the one that would have won under a single id sorts first by this SQL.
+_HIGHEST_ROW = "row_id is null, ~row_id"
+LATEST_FIRST = {ODDS_SNAPSHOTS.name: _HIGHEST_ROW, CLOSING_LINES.name: f"-unix_micros(captured_at), {_HIGHEST_ROW}"}
 
 
 def _id_columns(table: Table) -> list[str]:
@@ -46,51 +48,71 @@ def _followed_through(redirects: DataFrame, earlier: DataFrame) -> DataFrame:
         unfinished = moved
 
 
-def _moves(table: Table, moved: DataFrame, run_at: datetime) -> list[Change]:
+def _staying(table: Table, stored: DataFrame, moved: DataFrame, mappings: DataFrame) -> DataFrame:
+    """The moved rows that win their new key, against each other and against the row that had it all along."""
+    changing = [key for key in table.keys if key in _id_columns(table)]
+    if not changing:
+        return moved
+    contenders = moved.unionByName(table.by_key(stored, moved, "left_semi").withColumn("moved", F.lit(False)))
+    old_ids = {f"_old_{key}": F.col(f"_were.{key}") for key in changing}
+    labelled = with_labels(contenders.withColumns(old_ids), mappings, **{f"{name}_ref": name for name in old_ids})
+    is_foreign = " or ".join(f"not {key} <=> _were.{key}" for key in changing)
+    rank = [LATEST_FIRST.get(table.name, "0"), is_foreign, "not moved", *(f"{name}_ref" for name in old_ids)]
+    winners = earliest_per_key(labelled, table.keys, [F.expr(f"struct({', '.join(rank)})")])
+    return materialize(winners.where("moved").select(moved.columns))
+
+
+def _moves(table: Table, moved: DataFrame, staying: DataFrame) -> list[Change]:
     """Take the rows out as they `_were`, and put them back under their new ids."""
-    rows = moved.withColumn("mapped_at", F.lit(run_at)) if "mapped_at" in moved.columns else moved
     if not table.keys:
-        back = Append(table.name, rows.drop("_were"))
-    elif table.name in PRICE_FOLDS:
-        back = Merge(table.name, rows.drop("_were"), PRICE_FOLDS[table.name])
+        back = Append(table.name, staying.drop("_were", "moved"))
+    elif table.name == PRICE_BARS.name:
+        back = Merge(table.name, moved.select(table.schema.names), fold_bars)
     else:
-        is_own = F.expr(" and ".join(f"{key} <=> _were.{key}" for key in table.keys))
-        back = Insert(table.name, latest_per_key(rows, table.keys, [is_own, *table.schema.names[::-1]]).drop("_were"))
+        back = Upsert(table.name, staying.drop("_were", "moved"), unique_keys=True)
     return [Delete(table.name, moved.select("_were.*")), back]
 
 
-def retire_ids(store: Store, redirects: DataFrame, run_at: datetime) -> DataFrame:
-    """Replace each `old_id` by its `new_id` in every table of the store at once, and report what became of the rows.
+def _citations(table: Table, rows: DataFrame, id_name: str, count_name: str) -> DataFrame:
+    """How many of the rows hold each id, in any of their id columns."""
+    cited = rows.select(F.explode(F.array_distinct(F.array(*_id_columns(table)))).alias(id_name))
+    return cited.groupBy(F.lit(table.name).alias("table_name"), id_name).agg(F.count("*").alias(count_name))
 
-    Where two rows then have one key, prices are folded by their table's own rule, so the later snapshot wins.
-    Elsewhere the successor's own row stays. Every source keeps its listing of a fixture, under the fixture's id.
-    Only the partitions that lose or gain a row are rewritten.
-    """
-    store.declare(ID_REDIRECTS)
-    tables = {name: table for name, table in store.tables.items() if _id_columns(table)}
-    with scratch_scope(store.spark), store.transaction() as transaction:
-        redirects = _followed_through(redirects, store.read(ID_REDIRECTS.name))
-
-        def move(name: str) -> tuple[int, int]:
-            if store.is_empty(name):
-                return 0, 0
-            stored = store.read(name)
-            redirected = redirect(stored.withColumn("_were", F.struct("*")), redirects, _id_columns(tables[name]))
-            moved, count = materialize_counting(redirected.where("moved").drop("moved"))
+
+def _retire(store: Store, redirects: DataFrame, run_at: datetime) -> DataFrame:
+    tables = [table for table in store.tables.values() if _id_columns(table) and not store.is_empty(table.name)]
+    with store.transaction() as transaction:
+        redirects, mappings = _followed_through(redirects, store.read(ID_REDIRECTS.name)), store.read("id_mappings")
+
+        def move(table: Table) -> DataFrame:
+            # Where the key does not decide the period, a row stays in the one that its load chose.
+            folders = store.folders(table.name)
+            rows = folders.rows() if table.dated_by in table.identity else folders.scan().drop("_folder")
+            stored = rows.withColumn("_were", F.struct(*table.schema.names))
+            moved, count = materialize_counting(redirect(stored, redirects, _id_columns(table)).where("moved"))
+            staying = _staying(table, stored, moved, mappings) if count else moved
             if count:
-                transaction.apply(*_moves(tables[name], moved, run_at))
-            return stored.count(), count
+                transaction.apply(*_moves(table, moved, staying))
+            held = _citations(table, moved.select("_were.*"), "old_id", "rows_before")
+            stayed = _citations(table, staying.select("_were.*"), "old_id", "rows_moved")
+            return held.join(stayed, ["table_name", "old_id"], "left")
 
-        before = dict(zip(tables, concurrently(store.spark, move, tables)))
+        outcomes = union_all(concurrently(store.spark, move, tables or [ID_REDIRECTS]))
         transaction.apply(Upsert(ID_REDIRECTS.name, redirects.withColumn("merged_at", F.lit(run_at)), unique_keys=True))
-    return union_all(
-        store.read(name).selectExpr(
-            f"'{name}' as table_name",
-            f"bigint({rows}) as rows_before",
-            f"bigint({moved}) as rows_rewritten",
-            f"{rows} - count(*) as rows_collapsed",
-            "count(*) as rows_after",
-        )
-        for name, (rows, moved) in before.items()
-        if name != ID_REDIRECTS.name
-    )
+    after = (_citations(table, store.read(table.name), "new_id", "rows_after") for table in tables or [ID_REDIRECTS])
+    report = lookup(outcomes.join(redirects, "old_id"), union_all(after), ["table_name", "new_id"]).fillna(0)
+    dropped = "rows_before - rows_moved as rows_dropped"
+    return report.selectExpr("table_name", "old_id", "new_id", "rows_moved", dropped, "rows_after")
+
+
+def retire_ids(store: Store, redirects: DataFrame, run_at: datetime) -> DataFrame:
+    """Replace each `old_id` by its `new_id` in every table of the store at once. Rows change in nothing else.
+
+    Where two rows then have one key, one stays whole: of prices the later, and elsewhere the one that had the key
+    already, else the one whose old key was smallest. Price bars are folded together. Every source keeps its listing
+    of a fixture, under the fixture's id. Only the folders that lose a row are rewritten.
+
+    Returns, per table and old id that it held: the rows that stayed, those that went, and those of the new id.
+    """
+    store.declare(ID_REDIRECTS)
+    return materialize_apart(store.spark, lambda: _retire(store, redirects, run_at))

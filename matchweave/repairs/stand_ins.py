@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.functions.ids import was_minted
 from matchweave.identity.fixtures import find_shadows
 from matchweave.identity.mappings import mappings_of
-from matchweave.identity.merging import redirect
+from matchweave.identity.merging import propose_merges, redirect, smallest_ids
 from matchweave.operators.lookup import lookup
 from matchweave.repairs.redirects import retire_ids
 from matchweave.sources.odds import link_polled_events
@@ -21,17 +20,11 @@ from matchweave.store.catalog import SOURCE_KEY
 from matchweave.workspace import materialize, materialize_counting, union_all
 
 
-def has_minted_stand_ins(store: Store) -> bool:
-    """Whether a load of this store has minted a match id that no fixture has."""
-    minted = mappings_of(store.read("id_mappings"), "match").where(was_minted("canonical_id", "match", *SOURCE_KEY))
-    return not minted.join(store.read("matches"), "canonical_id", "left_anti").isEmpty()
-
-
-def _shadows(matches: DataFrame, mappings: DataFrame, polls: DataFrame, xg_pages: DataFrame | None) -> DataFrame:
+def _links(matches: DataFrame, mappings: DataFrame, polls: DataFrame, xg_pages: DataFrame | None) -> DataFrame:
     linked = [link_polled_events(polls, matches, mappings)]
     if xg_pages is not None:
         linked.append(link_results(xg_pages, matches, mappings))
-    return find_shadows(union_all(each.select(*SOURCE_KEY, "match_canonical_id") for each in linked), matches, mappings)
+    return union_all(each.select(*SOURCE_KEY, "match_canonical_id") for each in linked)
 
 
 def _as_redirects(shadows: DataFrame) -> DataFrame:
@@ -45,7 +38,7 @@ def relink_stand_ins(store: Store, polls: DataFrame, xg_pages: DataFrame | None,
     """
     store.declare(ODDS_LOG)
     matches, mappings, prices = (store.read(table) for table in ("matches", "id_mappings", ODDS_LOG.name))
-    shadows, count = materialize_counting(_shadows(matches, mappings, polls, xg_pages))
+    shadows, count = materialize_counting(find_shadows(_links(matches, mappings, polls, xg_pages), matches, mappings))
     if count:
         retire_ids(store, _as_redirects(shadows), run_at)
     row_ids = prices.selectExpr("match_canonical_id as shadow_id", "row_id")
@@ -54,8 +47,15 @@ def relink_stand_ins(store: Store, polls: DataFrame, xg_pages: DataFrame | None,
     return shadows.join(moved, "shadow_id", "left").fillna(0, "rows_moved")
 
 
-def with_relinks(store: Store, merges: DataFrame, polls: DataFrame, xg_pages: DataFrame | None) -> DataFrame:
-    """The merges, and redirects for the stand-ins that find their fixture once the merges are made."""
-    stored = store.read("matches"), store.read("id_mappings")
-    merged = (materialize(redirect(rows, merges, ["canonical_id"])) for rows in stored)
-    return materialize(merges.union(_as_redirects(_shadows(*merged, polls, xg_pages))))
+def merge_duplicates(store: Store, polls: DataFrame, xg_pages: DataFrame, run_at: datetime) -> DataFrame:
+    """Retire duplicate teams, players and fixtures, and with them the stand-ins that then find their fixture.
+
+    A stand-in whose events link to several fixtures goes to the smallest. Returns the report of `retire_ids`.
+    """
+    merges, matches, mappings = propose_merges(store), store.read("matches"), store.read("id_mappings")
+    merged_teams = materialize(redirect(mappings.where("entity_type = 'team'"), merges, ["canonical_id"]))
+    links = redirect(_links(matches, merged_teams, polls, xg_pages), merges, ["match_canonical_id"])
+    stand_ins = mappings_of(mappings, "match").join(matches, "canonical_id", "left_anti")
+    found = links.dropna().join(stand_ins.withColumnRenamed("canonical_id", "old_id"), list(SOURCE_KEY))
+    relinks = smallest_ids(found, "old_id", "match_canonical_id", mappings).join(merges, "old_id", "left_anti")
+    return retire_ids(store, merges.union(materialize(relinks).withColumn("entity_type", F.lit("match"))), run_at)

@@ -58,7 +58,7 @@ def _load_weeks(store: Store, pages: DataFrame, run_at: datetime, stop_after: in
         F.expr("max(page_id) as last_page"),
     )
 
-    loaded, finished, loads = store.version.progress.get(MATCH_LOADS.name, {}), {}, 0
+    loaded, finished, loads = store.pointer.progress.get(MATCH_LOADS.name, {}), {}, 0
     table_rows = store.read("matches").count() - store.read(MATCH_ORIGINS.name).where("origin is null").count()
     for week in sorted(weeks.collect()):
         name, table_rows = week.week_start.isoformat(), table_rows + week.inserted

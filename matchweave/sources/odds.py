@@ -91,8 +91,8 @@ def snapshots_of(polls: DataFrame, team_ids: DataFrame, load: Load) -> tuple[Dat
 
     Polls with a team that `team_ids` lacks are left out.
     """
-    events, matches = polls.select(*EVENT).distinct(), load.store.read("matches")
-    placement = place_events(events, team_ids, matches, load.mappings, LINK_HOURS, load.run_at)
+    events = polls.select(*EVENT).distinct()
+    placement = place_events(events, team_ids, load.store, load.mappings, LINK_HOURS, load.run_at)
     placed = lookup(polls, placement.placed.select(*EVENT, "match_canonical_id"), EVENT)
     records = materialize(price_records(placed).drop(*EVENT[1:], "fetched_at"))
     prices = load.sift(records, "poll_id", *LIST_ORDER).where("match_canonical_id is not null")

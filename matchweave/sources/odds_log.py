@@ -14,7 +14,6 @@ from matchweave.operators.lookup import lookup
 from matchweave.sources.inputs import RAW_SCHEMAS
 from matchweave.store import Store, Table, Upsert
 from matchweave.store.catalog import ODDS_RULES, ODDS_SNAPSHOTS, PLAUSIBLE_PRICE
-from matchweave.store.tables import run_of
 from matchweave.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -23,12 +22,12 @@ PROMPT_SECONDS = 300
 MAX_FAILED_PERCENT = 5
 
 _ROWS = RAW_SCHEMAS["odds_log"]
-_BY_ROW = run_of("row_id")
-ODDS_LOG = Table("odds_log", _ROWS, partition_by=_BY_ROW)
-VALID_ROWS = Table("valid_odds_rows", _ROWS, ("row_id",), ODDS_RULES, partition_by=_BY_ROW)
-REJECTED_ROWS = Table("rejected_odds_rows", f"{_ROWS}, violations array<string>", ("row_id",), partition_by=_BY_ROW)
-PUBLISHED_ROWS = Table("published_odds_rows", _ROWS, ("row_id",), partition_by=_BY_ROW)
-HELD_ROWS = Table("held_odds_rows", _ROWS, ("row_id",), partition_by=_BY_ROW)
+_ARRIVAL = "received_at"
+ODDS_LOG = Table("odds_log", _ROWS, dated_by=_ARRIVAL)
+VALID_ROWS = Table("valid_odds_rows", _ROWS, ("row_id",), ODDS_RULES, dated_by=_ARRIVAL)
+REJECTED_ROWS = Table("rejected_odds_rows", f"{_ROWS}, violations array<string>", ("row_id",), dated_by=_ARRIVAL)
+PUBLISHED_ROWS = Table("published_odds_rows", _ROWS, ("row_id",), dated_by=_ARRIVAL)
+HELD_ROWS = Table("held_odds_rows", _ROWS, ("row_id",), dated_by=_ARRIVAL)
 
 
 def storable(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from matchweave.sizing import read_spread
 from matchweave.sources.inputs import RAW_SCHEMAS
-from matchweave.store import Append, Change, Insert, Store, Transaction
-from matchweave.store.catalog import INGEST_RUNS, QUARANTINE
+from matchweave.store import Append, Change, Insert, Store
+from matchweave.store.catalog import INGEST_RUNS, LOADED_ROWS, QUARANTINE
+from matchweave.store.store import Transaction
 from matchweave.workspace import materialize_counting, scratch_scope, small_frame, union_all
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,10 @@ class Load:
     def stamp(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("ingested_at", F.lit(self.run_at))
 
+    def filed(self, rows: DataFrame, table: str, time_column: str) -> DataFrame:
+        """Stamp rows, and have them stored in the period of a time that is no column of their table."""
+        return self.stamp(rows).select("*", self.store.table(table).period_of(F.col(time_column))).drop(time_column)
+
     def sift(self, rows: DataFrame, id_column: str, *path: Column | str) -> DataFrame:
         """Quarantine the rows that have a `reason`, under their raw row's id and a path into it; return the rest."""
         self._rejected.append(
@@ -123,6 +128,10 @@ class RunReport:
         return Append(INGEST_RUNS.name, small_frame(spark, [vars(self)], INGEST_RUNS.schema))
 
 
+# Looks at a source's changes before they are applied, and gives one more to be published with them.
+Audit = Callable[[Source, Sequence[Change]], Change]
+
+
 class LoadFailed(RuntimeError):
     """A stage of a load raised. The run is recorded, and nothing else has changed."""
 
@@ -143,28 +152,35 @@ def _stage(name: str, report: RunReport) -> Iterator[None]:
         raise LoadFailed(report) from error
 
 
-def _base_marker(source: Source) -> str:
-    return f"base:{source.name}"
+def was_loaded(store: Store, source: Source) -> bool:
+    return f"load:{source.name}" in store.pointer.progress
 
 
-def version_before_last_load(store: Store, source: Source) -> int | None:
-    """The version of the store that the source's last load read."""
-    return store.version.progress.get(_base_marker(source))
+def loaded_rows(store: Store, source: Source) -> DataFrame:
+    """The id of each landed row that a load of the source took, with that load's `load_id` and `commit_number`."""
+    taken = store.read(LOADED_ROWS.name).where(F.col("source") == source.name)
+    return taken.select(F.col("raw_id").alias(source.locator[0]), "load_id", "commit_number")
 
 
-def load_within(transaction: Transaction, source: Source, report: RunReport) -> list[Change]:
+def load_within(
+    transaction: Transaction, source: Source, report: RunReport, audit: Audit | None = None
+) -> list[Change]:
     """Take a source through its stages as part of a transaction, and fill in the report. Returns its changes."""
     store = transaction.store
     load = Load(store, report.run_at, source.feed)
     with _stage("fetch", report):
-        validated = source.validate(source.read(store.spark))
-        records, report.records_fetched = materialize_counting(validated, source.counts_as_fetched)
+        raw = source.read(store.spark)
+        records, report.records_fetched = materialize_counting(source.validate(raw), source.counts_as_fetched)
     with _stage("transform", report):
         changes = source.transform(load.sift(records, *source.locator), load)
     with _stage("store", report):
-        report.records_stored = transaction.apply(*changes, load.quarantine()).get(source.target, 0)
+        taken = raw.select(F.lit(source.name), F.lit(report.load_id), source.locator[0]).distinct()
+        accounts = [load.quarantine(), Append(LOADED_ROWS.name, taken.toDF("source", "load_id", "raw_id"))]
+        accounts += [audit(source, changes)] if audit else []
+        report.records_stored = transaction.apply(*changes, *accounts).get(source.target, 0)
         transaction.apply(report.recorded(store.spark))
-        transaction.progress[_base_marker(source)] = store.version.number
+        marker = f"load:{source.name}"
+        transaction.progress[marker] = report.load_id or transaction.progress.get(marker)
     return changes
 
 
@@ -185,6 +201,7 @@ def load_source(
     load_id: str | None = None,
     progress: Mapping[str, Any] | None = None,
     keep_changes: bool = False,
+    audit: Audit | None = None,
 ) -> RunReport:
     """Load one source. Its tables, quarantine, run record and `progress` are published together or not at all.
 
@@ -193,26 +210,26 @@ def load_source(
     report = RunReport(source.name, source.target, run_at, load_id)
     scratch = nullcontext() if keep_changes else scratch_scope(store.spark)
     with scratch, recording_failure(store), _stage("store", report), store.transaction() as transaction:
-        changes = load_within(transaction, source, report)
+        changes = load_within(transaction, source, report, audit)
         transaction.progress.update(progress or {})
     report.changes = changes if keep_changes else []
     return report
 
 
-def load_sources(sources: Iterable[Source], store: Store, run_at: datetime, load_id: str) -> list[RunReport]:
+def load_sources(
+    sources: Iterable[Source], store: Store, run_at: datetime, load_id: str, audit: Audit | None = None
+) -> list[RunReport]:
     """Load sources in order, each seeing what the earlier ones left; one that fails does not stop the others.
 
     Calling again with the same `load_id` resumes: sources that succeeded are reported, but not loaded again.
     """
     reports = []
     for source in sources:
-        marker = f"load:{source.name}"
-        finished = store.version.progress.get(marker) == load_id
         try:
-            if finished:
+            if store.pointer.progress.get(f"load:{source.name}") == load_id:
                 reports.append(_recorded_report(store, source, load_id))
             else:
-                reports.append(load_source(source, store, run_at, load_id, {marker: load_id}))
+                reports.append(load_source(source, store, run_at, load_id, audit=audit))
         except LoadFailed as failure:
             log.error("%s", failure)
             reports.append(failure.report)

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 
 from matchweave.functions.names import normalize_name
 from matchweave.store import Upsert
-from matchweave.store.catalog import CANONICAL_TABLES, ID_MAPPINGS, MATCHES, REVIEW_QUEUE
+from matchweave.store.catalog import CANONICAL_TABLES, MATCHES, REVIEW_QUEUE
 
 STATE_SCHEMAS = {
     "stored_matches": MATCHES.columns,
-    "id_mappings": ID_MAPPINGS.columns,
+    "id_mappings": """
+        entity_type string, source string, source_id string, canonical_id string, confidence double,
+        mapped_at timestamp""",
     "review_queue": REVIEW_QUEUE.columns,
     "canonical_entities": """
         canonical_id string, entity_type string, display_name string, country string, league string,

@@ -169,12 +169,13 @@ class XgFeed(Source):
         return [*teams.changes(load.run_at), *self.translate(records, teams.decisions, load)]
 
     def translate(self, records: DataFrame, team_ids: DataFrame, load: Load) -> list[Change]:
-        results, matches = records.drop("home_name", "away_name"), load.store.read("matches")
-        placement = place_events(results, team_ids, matches, load.mappings, LINK_HOURS, load.run_at)
+        results = records.drop("home_name", "away_name")
+        placement = place_events(results, team_ids, load.store, load.mappings, LINK_HOURS, load.run_at)
         sides = placement.placed.selectExpr(
             *PAGE_ORDER,
             "source",
             "match_canonical_id",
+            "starts_at",
             "stack(2, 0, home_team_id, home_xg, 1, away_team_id, away_xg) as (side, team_canonical_id, xg)",
         )
-        return [placement.new_mappings, Upsert(self.target, load.stamp(sides), SIDE_ORDER)]
+        return [placement.new_mappings, Upsert(self.target, load.filed(sides, self.target, "starts_at"), SIDE_ORDER)]

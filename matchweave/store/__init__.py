@@ -1,19 +1,7 @@
 """The trusted tables: declared columns and keys, kept as Parquet and changed atomically."""
 
 from matchweave.store.changes import Append, Change, Delete, Insert, Merge, Replace, Upsert
-from matchweave.store.store import Store, Transaction
+from matchweave.store.store import Store
 from matchweave.store.tables import RefusedBatch, Table
 
-__all__ = [
-    "Append",
-    "Change",
-    "Delete",
-    "Insert",
-    "Merge",
-    "RefusedBatch",
-    "Replace",
-    "Store",
-    "Table",
-    "Transaction",
-    "Upsert",
-]
+__all__ = ["Append", "Change", "Delete", "Insert", "Merge", "RefusedBatch", "Replace", "Store", "Table", "Upsert"]

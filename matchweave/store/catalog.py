@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from matchweave.store.tables import Table, hour_of, off_list, run_of
+from matchweave.store.tables import Table, off_list
 
 # The closed word lists of the store.
 MATCH_STATUSES = ("scheduled", "live", "finished", "postponed", "cancelled")
@@ -28,7 +28,7 @@ SOURCE_KEY = ("source", "source_id")
 MAPPING_KEY = ("entity_type", *SOURCE_KEY)
 
 _NOW = "current_timestamp()"
-_STAMPED = {"ingested_at": _NOW}
+_STAMPED = {"defaults": {"ingested_at": _NOW}, "dated_by": "ingested_at"}
 _ENTITY_RULES = {"bad_entity_type": off_list("entity_type", ENTITY_TYPES)}
 
 TEAMS = Table(
@@ -37,7 +37,7 @@ TEAMS = Table(
     short_name string, country string, league string, founded_year int, venue_name string, venue_lat double,
     venue_lon double, ingested_at timestamp""",
     SOURCE_KEY,
-    defaults=_STAMPED,
+    **_STAMPED,
 )
 PLAYERS = Table(
     "players",
@@ -45,7 +45,7 @@ PLAYERS = Table(
     team_source_id string, team_canonical_id string, position string, nationality string, date_of_birth date,
     height_cm double, preferred_foot string, ingested_at timestamp""",
     SOURCE_KEY,
-    defaults=_STAMPED,
+    **_STAMPED,
 )
 MATCHES = Table(
     "matches",
@@ -55,14 +55,17 @@ MATCHES = Table(
     venue_name string, referee string, matchday int, ingested_at timestamp""",
     SOURCE_KEY,
     rules={"bad_status": off_list("status", MATCH_STATUSES), "bad_season": "not contains(season, '/')"},
-    defaults=_STAMPED,
+    defaults={"ingested_at": _NOW},
+    dated_by="kickoff_utc",
+    period="week",
 )
+# The loads of expected goals and of weather file their rows under the month of the match instead.
 XG_RECORDS = Table(
     "xg_records",
     """source string not null, match_canonical_id string not null, team_canonical_id string not null, xg double,
     npxg double, xga double, shots int, shots_on_target int, possession_pct double, ingested_at timestamp""",
     ("source", "match_canonical_id", "team_canonical_id"),
-    defaults=_STAMPED,
+    **_STAMPED,
 )
 # row_id is the id of the raw row or poll that supplied the price.
 ODDS_SNAPSHOTS = Table(
@@ -73,7 +76,8 @@ ODDS_SNAPSHOTS = Table(
     ("source", "match_canonical_id", "bookmaker", "market", "selection", "captured_at"),
     rules=ODDS_RULES,
     defaults={"is_opening": "false", "is_closing": "false"},
-    partition_by=hour_of("captured_at"),
+    dated_by="captured_at",
+    period="week",
 )
 # Declare this in a store to keep every line of a snapshot, where the usual key keeps only the last.
 ODDS_SNAPSHOTS_BY_LINE = replace(ODDS_SNAPSHOTS, keys=(*ODDS_SNAPSHOTS.keys[:-1], "line", "captured_at"))
@@ -82,16 +86,15 @@ SQUAD_VALUATIONS = Table(
     """source string not null, player_canonical_id string not null, valuation_date date not null,
     team_canonical_id string, market_value double not null, currency string not null, ingested_at timestamp""",
     ("source", "player_canonical_id", "valuation_date"),
-    defaults={"currency": "'EUR'", **_STAMPED},
-    partition_by="valuation_date",
+    defaults={"currency": "'EUR'", "ingested_at": _NOW},
+    dated_by="valuation_date",
 )
 PLAYER_RATINGS = Table(
     "player_ratings",
     """source string not null, player_canonical_id string not null, match_canonical_id string not null,
     rating double not null, minutes_played int, ingested_at timestamp""",
     ("source", "player_canonical_id", "match_canonical_id"),
-    defaults=_STAMPED,
-    partition_by="match_canonical_id",
+    **_STAMPED,
 )
 INJURY_REPORTS = Table(
     "injury_reports",
@@ -100,30 +103,30 @@ INJURY_REPORTS = Table(
     ("source", "player_canonical_id", "reported_at"),
     rules={"bad_status": off_list("status", INJURY_STATUSES)},
     defaults={"reported_at": _NOW},
-    partition_by=hour_of("reported_at"),
+    dated_by="reported_at",
 )
 WEATHER_RECORDS = Table(
     "weather_records",
     """source string not null, match_canonical_id string not null, temp_c double, precipitation_mm double,
     wind_kph double, humidity_pct double, condition string, ingested_at timestamp""",
     ("source", "match_canonical_id"),
-    defaults=_STAMPED,
+    **_STAMPED,
 )
 # confidence is the match score over 100; bonuses can lift it above 1.
 ID_MAPPINGS = Table(
     "id_mappings",
     """entity_type string not null, source string not null, source_id string not null,
-    canonical_id string not null, confidence double, mapped_at timestamp""",
+    canonical_id string not null, confidence double, mapped_at timestamp, commit_number bigint""",
     MAPPING_KEY,
     rules=_ENTITY_RULES,
     defaults={"confidence": "1", "mapped_at": _NOW},
+    dated_by="mapped_at",
 )
 QUALITY_CHECK_RESULTS = Table(
     "quality_check_results",
     """table_name string not null, check_name string not null, passed boolean not null, rows_checked bigint,
     rows_failed bigint, measure double, details string, run_at timestamp not null""",
     defaults={"rows_failed": "0", "run_at": _NOW},
-    partition_by="run_at",
 )
 # minted_turn says in which order the resolver minted entities; it is null for those from elsewhere.
 CANONICAL_TEAMS = Table(
@@ -154,6 +157,7 @@ REVIEW_QUEUE = Table(
     ("review_id",),
     rules={**_ENTITY_RULES, "bad_status": off_list("status", REVIEW_STATUSES)},
     defaults={"status": "'pending'", "created_at": _NOW},
+    dated_by="created_at",
 )
 
 CANONICAL_TABLES = {"team": CANONICAL_TEAMS, "player": CANONICAL_PLAYERS}
@@ -183,13 +187,13 @@ QUARANTINE = Table(
     """feed string not null, path string not null, raw_id bigint not null, source string, reason string not null,
     quarantined_at timestamp""",
     ("feed", "path", "raw_id"),
-    partition_by=f"feed, {run_of('raw_id')}",
 )
 INGEST_RUNS = Table(
     "ingest_runs",
     """source string not null, target string not null, load_id string, records_fetched bigint,
     records_stored bigint, errors array<string>, run_at timestamp not null""",
-    partition_by="run_at",
 )
+# The landed rows that each load took.
+LOADED_ROWS = Table("loaded_rows", "source string not null, load_id string, raw_id bigint, commit_number bigint")
 
-BOOKKEEPING_TABLES = (QUARANTINE, INGEST_RUNS)
+BOOKKEEPING_TABLES = (QUARANTINE, INGEST_RUNS, LOADED_ROWS)

@@ -1,29 +1,18 @@
-"""The ways a batch changes a table. Each reads and rewrites only the partitions that the batch's keys fall in."""
+"""The ways a batch changes a table. Its rows are added as new folders; only those that lose a row are rewritten."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from matchweave.functions.codes import first_broken_rule
 from matchweave.operators.picking import latest_per_key
-from matchweave.store.partitions import Layout, Partitions
+from matchweave.store.folders import Folders
 from matchweave.store.tables import RefusedBatch, Table
-from matchweave.workspace import write_measured
-
-
-def _without(rows: DataFrame, others: DataFrame, table: Table) -> DataFrame:
-    """The rows whose key `others` lacks, a null being a value of its own."""
-    equal = (f"{key} {'<=>' if table.schema[key].nullable else '='} _{key}" for key in table.identity)
-    keys = others.selectExpr(*(f"{key} as _{key}" for key in table.identity))
-    return rows.join(keys, F.expr(" and ".join(equal)), "left_anti")
-
-
-def _beside(stored: DataFrame, taken: DataFrame) -> DataFrame:
-    return stored.withColumn("_taken", F.lit(False)).union(taken.withColumn("_taken", F.lit(True)))
 
 
 @dataclass(frozen=True)
@@ -32,46 +21,36 @@ class Change:
     rows: DataFrame
 
     def batch(self, table: Table) -> DataFrame:
-        """The rows to stage, each with the `_copies` it stands for and the first rule that any of those breaks."""
+        """The rows to add, each with the `_copies` it stands for and the first rule that any of those breaks."""
         checked = {"_copies": F.lit(1), "_breach": first_broken_rule(table.all_rules)}
         return table.conform(self.rows).withColumns(checked)
 
-    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-        """What some partitions hold afterwards, with the rows that the batch gave marked as `_taken`."""
-        return _beside(stored, batch)
-
-    def counted(self, batch_rows: int, taken_rows: int) -> int:
-        return batch_rows
-
-    def apply(self, partitions: Partitions) -> tuple[Layout, int]:
-        """Write what is needed; return the table's layout afterwards, and the batch's rows."""
-        table, layout, staged = partitions.table, partitions.layout, partitions.new_folder()
-        measures = {"rows": "count(*)", "copies": "sum(_copies)", "breach": "min(_breach)"}
-        measures["touched"] = f"collect_set({partitions.number_sql()})"
-        batch, measured = write_measured(self.batch(table), staged.path, measures, table.schema.names)
-        grown = partitions.count_for(measured["rows"])
-        if measured["rows"] and not (measured["breach"] or layout.folders or grown):
-            return Layout({"0": staged.path}, 1, measured["rows"]), measured["copies"]
-        try:
-            if measured["breach"]:
-                raise RefusedBatch(f"{table.name}: a row breaks the rule {measured['breach']}")
-            if not measured["rows"]:
-                return layout, 0
-            touched = set(layout.folders if grown else measured["touched"])
-            others = {number: folder for number, folder in layout.folders.items() if number not in touched}
-            kept = Layout(others, grown or layout.count, layout.rows + measured["rows"])
-            folder = partitions.new_folder()
-            changed, taken = partitions.write(self.merged(partitions.scan(touched), batch, table), folder.path, kept)
-            if count := self.counted(measured["copies"], taken):
-                return changed, count
-            folder.remove()
-            return layout, 0
-        finally:
-            staged.remove()
+    def settle(self, clashing: Folders, added: Folders) -> tuple[Folders, int]:
+        """What becomes of the added folders and the stored ones that share keys with them; and the rows refused."""
+        return clashing.write(added.table.by_key(clashing.scan(), added.scan(), "left_anti"))[0] | added, 0
+
+    def apply(self, stored: Folders) -> tuple[Folders, int]:
+        """Write what is needed; return the table's folders afterwards, and the rows that it took in."""
+        table, measures = stored.table, {"copies": "zeroifnull(sum(_copies))", "breach": "min(_breach)"}
+        finest = table.schema[table.identity[-1]]
+        if finest.dataType == LongType() and not finest.nullable:
+            # Ids grow as rows land, so their range lets the search for stored keys skip most files.
+            measures["id_range"] = f"'{finest.name} between ' || min({finest.name}) || ' and ' || max({finest.name})"
+        added, measured = stored.write(self.batch(table), **measures)
+        if measured["breach"]:
+            raise RefusedBatch(f"{table.name}: a row breaks the rule {measured['breach']}")
+        near, periods = stored, {name.rpartition("/")[2] for name in added.names}
+        if table.dated_by in table.keys:
+            near = stored.only(name for name in stored.names if name[0] != "_" or name.rpartition("/")[2] in periods)
+        clashing = table.keys and added and near and near.holding(added.scan(), measured.get("id_range", "true"))
+        if not clashing:
+            return stored | added, measured["copies"]
+        settled, refused = self.settle(clashing, added)
+        return (stored - clashing) | settled, measured["copies"] - refused
 
 
 class Append(Change):
-    """Add rows to a table that has no key."""
+    """Add rows to a table that has no key. No stored file is read."""
 
     def batch(self, table: Table) -> DataFrame:
         if table.keys:
@@ -82,37 +61,26 @@ class Append(Change):
 class Replace(Change):
     """Swap the whole table for rows whose keys are unique."""
 
-    def apply(self, partitions: Partitions) -> tuple[Layout, int]:
-        return super().apply(replace(partitions, layout=Layout()))
+    def apply(self, stored: Folders) -> tuple[Folders, int]:
+        return super().apply(stored.only([]))
 
 
 class Delete(Change):
     """Remove the stored rows that have the key of one of `rows`; in a log, those that equal one."""
 
-    def batch(self, table: Table) -> DataFrame:
-        keys = table.conform(self.rows.select(*table.identity), complete=False)
-        return keys.withColumns({"_copies": F.lit(1), "_breach": F.lit(None).cast("string")})
-
-    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-        return _without(stored, batch, table).withColumn("_taken", F.lit(False))
-
-    def apply(self, partitions: Partitions) -> tuple[Layout, int]:
-        return super().apply(partitions)[0] if partitions.layout.folders else partitions.layout, 0
+    def apply(self, stored: Folders) -> tuple[Folders, int]:
+        if not (losing := stored.holding(self.rows)):
+            return stored, 0
+        return (stored - losing) | stored.write(stored.table.by_key(losing.scan(), self.rows, "left_anti"))[0], 0
 
 
 class Insert(Change):
-    """Of rows whose keys are unique, add and count those that the table lacks. Stored rows never change."""
-
-    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-        return _beside(stored, _without(batch, stored, table))
+    """Of rows whose keys are unique, add and count those that the table lacks. No stored file is rewritten."""
 
-    def counted(self, batch_rows: int, taken_rows: int) -> int:
-        return taken_rows
-
-    def together_with(self, later: Insert, table: Table) -> Insert:
-        """One insert with the effect of both, so that the table is rewritten once."""
-        both = _beside(table.conform(later.rows), table.conform(self.rows))
-        return Insert(self.table, latest_per_key(both, table.keys, ["_taken"]).drop("_taken"))
+    def settle(self, clashing: Folders, added: Folders) -> tuple[Folders, int]:
+        known = added.table.by_key(clashing.scan(), added.scan(), "left_semi")
+        new, measured = added.write(added.table.by_key(added.scan(), known, "left_anti"))
+        return clashing | new, added.scan().count() - measured["rows"]
 
 
 @dataclass(frozen=True)
@@ -135,9 +103,6 @@ class Upsert(Change):
         rows = table.conform(self.rows, self.order)
         return latest_per_key(rows, table.keys, self.order or table.schema.names, **totals)
 
-    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-        return _beside(_without(stored, batch, table), batch)
-
 
 @dataclass(frozen=True)
 class Merge(Change):
@@ -152,5 +117,5 @@ class Merge(Change):
     def batch(self, table: Table) -> DataFrame:
         return Change(self.table, self.combine(self.rows, table.keys)).batch(table)
 
-    def merged(self, stored: DataFrame, batch: DataFrame, table: Table) -> DataFrame:
-        return self.combine(stored.union(batch), table.keys).withColumn("_taken", F.lit(False))
+    def settle(self, clashing: Folders, added: Folders) -> tuple[Folders, int]:
+        return added.write(self.combine((clashing | added).rows(), added.table.keys))[0], 0

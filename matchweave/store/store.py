@@ -1,7 +1,8 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of partitioned Parquet tables that change together or not at all.
 
-Plain Parquet has no MERGE and no transactions. So partitions are only ever written anew, and a numbered JSON file
-points to the current folder of each. Publishing the next such file is the one step that readers can see.
+Plain Parquet has no MERGE and no transactions. So folders are only ever written anew, and one small pointer file
+names those that count. Publishing it is the one step that readers can see. A rename cannot replace a file on every
+file system, so the pointer takes the next number each time; only the newest is ever read.
 """
 
 from __future__ import annotations
@@ -9,154 +10,164 @@ from __future__ import annotations
 import json
 import re
 import threading
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from matchweave.files import Folder
+from matchweave.files import Folder, NewFolder
 from matchweave.store.catalog import BOOKKEEPING_TABLES, CORE_TABLES
-from matchweave.store.changes import Append, Change, Insert, Upsert
-from matchweave.store.partitions import Layout, Partitions
-from matchweave.store.tables import RefusedBatch, Table
+from matchweave.store.changes import Append, Change, Upsert
+from matchweave.store.folders import Folders
+from matchweave.store.tables import PERIOD, RefusedBatch, Table
 from matchweave.workspace import concurrently, union_all
 
-_VERSIONS = range(1, 10**9)
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:09d}.json"
+_POINTER = "pointer-"
+# By store, the folders and pointers that this application has written. It removes no others.
+_own_folders: dict[str, list[NewFolder]] = defaultdict(list)
+_own_pointers: dict[str, deque[Callable[[], None]]] = defaultdict(deque)
 
 
 @dataclass(frozen=True)
-class Version:
-    """Every table's declaration and layout, and how far each resumable job has come."""
+class Pointer:
+    """Every table's declaration and folders, and how far each resumable job has come."""
 
     number: int = 0
     tables: dict[str, Table] = field(default_factory=dict)
-    layouts: dict[str, Layout] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, Any] = field(default_factory=dict)
 
-    @classmethod
-    def from_json(cls, text: str) -> Version:
-        fields = json.loads(text)
-        tables = {name: Table(**{**table, "keys": tuple(table["keys"])}) for name, table in fields["tables"].items()}
-        layouts = {name: Layout(**layout) for name, layout in fields["layouts"].items()}
-        return cls(fields["number"], tables, layouts, fields["progress"])
-
 
 class Transaction:
     """Changes that will be published together, from any threads. Until then, `Store.read` shows none of them."""
 
-    def __init__(self, store: Store, base: Version):
-        self.store, self.layouts, self.progress = store, dict(base.layouts), dict(base.progress)
-        self._turns = defaultdict(threading.Lock)
+    def __init__(self, store: Store, base: Pointer):
+        self.store, self.number, self.written = store, base.number + 1, []
+        self.folders, self.progress, self._turns = dict(base.folders), dict(base.progress), defaultdict(threading.Lock)
 
     def apply(self, *changes: Change) -> dict[str, int]:
         """Write different tables side by side, and one table's changes in order; return the rows each took in."""
         queues, taken = defaultdict(list), Counter()
         for change in changes:
-            queue = queues[change.table]
-            if queue and isinstance(queue[-1], Insert) and isinstance(change, Insert):
-                change = queue.pop().together_with(change, self.store.partitions(change.table).table)
-            queue.append(change)
+            queues[change.table].append(change)
 
         def write(table: str) -> None:
             with self._turns[table]:
+                stored = self.store.folders(table).only(self.folders.get(table, ()))
+                changed = replace(stored, commit_number=self.number, written=self.written)
                 for change in queues[table]:
-                    layout = self.layouts.get(table, Layout())
-                    changed, count = change.apply(self.store.partitions(table, layout))
+                    changed, count = change.apply(changed)
                     taken[table] += count
-                    if changed != layout:
-                        self.layouts[table] = changed
+                if changed.names != stored.names:
+                    self.folders[table] = sorted(changed.names)
 
         concurrently(self.store.spark, write, queues)
         return dict(taken)
 
     def attach(self, table: str, path: str) -> None:
         """Let existing Parquet files be a table's rows. They are not copied or checked, and never altered."""
-        self.layouts[table] = Layout({"0": path})
+        self.folders[table] = [Folder(self.store.spark, path).path]
 
 
 class Store:
     """Opens the store at `path`. A table that was never written reads as empty, with its declared columns."""
 
     def __init__(self, spark: SparkSession, path: str, extra_tables: Iterable[Table] = ()):
-        self.spark, self._root = spark, Folder(spark, path)
-        self.path = self._root.path
-        self._declared: dict[str, Table] = {}
-        self._version, self._writing = Version(), threading.Lock()
-        existing = self.version.tables
-        self.declare(*(table for table in (*CORE_TABLES, *BOOKKEEPING_TABLES) if table.name not in existing))
+        self.spark, self.path, self._pointers = spark, Folder(spark, path).path, Folder(spark, f"{path}/_current")
+        self._declared, self._pointer, self._writing = {}, Pointer(), threading.Lock()
         self.declare(*extra_tables)
 
-    def _published(self, number: int) -> Version:
-        return Version.from_json(self._root.read_text(_version_file(number))) if number else Version()
-
     @property
-    def version(self) -> Version:
-        """The newest published version."""
-        known = self._version
-        if self._root.has(_version_file(known.number + 1)):
-            newest = bisect_left(_VERSIONS, True, key=lambda number: not self._root.has(_version_file(number)))
-            self._version = known = self._published(newest)
-        return known
+    def pointer(self) -> Pointer:
+        newest = max(self._pointers.names(_POINTER), default=None)
+        if newest and int(newest.removeprefix(_POINTER)) > self._pointer.number:
+            fields = json.loads(self._pointers.read_text(newest))
+            tables = {name: Table(**each | {"keys": tuple(each["keys"])}) for name, each in fields["tables"].items()}
+            self._pointer = Pointer(**fields | {"tables": tables})
+        return self._pointer
 
     @property
     def tables(self) -> dict[str, Table]:
-        """The tables that the store holds already, and those declared since."""
-        return {**self.version.tables, **self._declared}
+        """The standard tables, those that the store held when its pointer was last read, and those declared."""
+        return {table.name: table for table in CORE_TABLES + BOOKKEEPING_TABLES} | self._pointer.tables | self._declared
+
+    def table(self, name: str) -> Table:
+        if (table := self.tables.get(name)) is None:
+            raise RefusedBatch(f"{name} is not a table of this store")
+        return table
 
     def declare(self, *tables: Table) -> None:
         """Add tables, or change their declarations; the next transaction records them in the store."""
-        self._declared.update({table.name: table for table in tables})
-
-    def partitions(self, table: str, layout: Layout = Layout()) -> Partitions:
-        if (declaration := self.tables.get(table)) is None:
-            raise RefusedBatch(f"{table} is not a table of this store")
-        return Partitions(self.spark, declaration, f"{self.path}/{table}", layout)
-
-    def read(self, table: str, version: int | None = None) -> DataFrame:
-        """The table as it is now, or was in an earlier version; later changes do not affect the returned frame."""
-        layouts = (self.version if version is None else self._published(version)).layouts
-        return self.partitions(table, layouts.get(table, Layout())).scan()
+        current = self.pointer
+        for table in tables:
+            stored = current.folders.get(table.name) and current.tables[table.name]
+            if stored and (stored.dated_by, stored.period) != (table.dated_by, table.period):
+                raise RefusedBatch(f"{table.name} has rows, so its periods cannot change")
+            self._declared[table.name] = table
+
+    def folders(self, table: str) -> Folders:
+        names = frozenset(self.pointer.folders.get(table, ()))
+        return Folders(self.spark, self.table(table), f"{self.path}/{table}", names)
+
+    def read(self, table: str, between: Sequence[date | Column] = ()) -> DataFrame:
+        """The table as it is now, or only its periods `between` two times. Later changes do not affect the frame."""
+        folders = self.folders(table)
+        if not between:
+            return folders.rows()
+        first, last = (folders.table.period_of(F.lit(time)) for time in between)
+        return folders.scan().where(F.col(PERIOD).between(first, last)).select(folders.table.schema.names)
+
+    def read_together(self, tables: Iterable[str]) -> dict[str, DataFrame]:
+        """Several tables as one transaction left them."""
+        current = self.pointer.folders
+        return {table: self.folders(table).only(current.get(table, ())).rows() for table in tables}
 
     def is_empty(self, table: str) -> bool:
-        return not self.version.layouts.get(table, Layout()).folders
+        return not self.pointer.folders.get(table)
 
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         return union_all(self.read(name).selectExpr(f"'{name}' table_name", "count(*) row_count") for name in tables)
 
     def sql(self, text: str, parameters: Mapping[str, Any] | Sequence[Any] | None = None) -> DataFrame:
-        """Query one version of the tables, with `:name` or `?` bound to `parameters`. No view is left or replaced."""
-        version, mentioned = self.version.number, self.tables.keys() & set(re.findall(r"\w+", text.lower()))
+        """Query the tables, with `:name` or `?` bound to `parameters`. No view is left or replaced."""
+        mentioned = (self.pointer.tables | self.tables).keys() & set(re.findall(r"\w+", text.lower()))
         if not mentioned:
             return self.spark.sql(text, parameters)
         names = ", ".join(f"{table} as (table {{{table}}})" for table in mentioned)
         query = text.rstrip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-        tables = {table: self.read(table, version) for table in mentioned}
-        return self.spark.sql(f"with {names} ({query}\n)", parameters, **tables)
+        return self.spark.sql(f"with {names} ({query}\n)", parameters, **self.read_together(mentioned))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish everything done in the block as one version, unless it raises.
+        """Publish everything done in the block in one step, unless it raises.
 
         Jobs and streams that share this object take turns. If another application has published meanwhile, this
         raises `FileExistsError` and publishes nothing.
         """
         with self._writing:
-            base = self.version
-            transaction = Transaction(self, base)
-            yield transaction
-            changed = Version(base.number, {**base.tables, **self._declared}, transaction.layouts, transaction.progress)
-            if changed != base:
-                published = replace(changed, number=base.number + 1)
-                self._root.publish_text(_version_file(published.number), json.dumps(asdict(published)))
-                self._version = published
+            transaction = Transaction(self, base := self.pointer)
+            try:
+                yield transaction
+                changed = Pointer(base.number, self.tables, transaction.folders, transaction.progress)
+                if changed != base:
+                    self._publish(replace(changed, number=transaction.number))
+            finally:
+                _own_folders[self.path] += transaction.written
+
+    def _publish(self, pointer: Pointer) -> None:
+        name, own = f"{_POINTER}{pointer.number:012d}", _own_pointers[self.path]
+        if self.pointer.number >= pointer.number:
+            raise FileExistsError(f"{self._pointers.path}/{name}")
+        own.append(self._pointers.publish_text(name, json.dumps(asdict(pointer))))
+        self._pointer = pointer
+        # The one before stays, since a reader may just have seen its name.
+        while len(own) > 2:
+            own.popleft()()
 
     def commit(self, *changes: Change, progress: Mapping[str, Any] | None = None) -> dict[str, int]:
         """Publish changes and progress marks together; return the rows that each table took in."""
@@ -166,5 +177,11 @@ class Store:
 
     def write(self, table: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Upsert into a keyed table or append to a log; return the batch's rows, overwritten ones included."""
-        is_keyed = self.partitions(table).table.keys
-        return self.commit(Upsert(table, rows, order) if is_keyed else Append(table, rows))[table]
+        return self.commit(Upsert(table, rows, order) if self.table(table).keys else Append(table, rows))[table]
+
+    def remove_replaced(self, *still_read: Pointer) -> None:
+        """Remove the folders that this application wrote and that no longer count, unless they are `still_read`."""
+        with self._writing:
+            listed = (entry for pointer in (self.pointer, *still_read) for entry in pointer.folders.items())
+            needed = {f"{self.path}/{table}/{name}" for table, names in listed for name in names}
+            _own_folders[self.path] = [folder for folder in _own_folders[self.path] if folder.keep_only(needed)]

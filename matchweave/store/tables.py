@@ -6,9 +6,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchweave.functions.times import utc_period
+
+# The column that a table's files are partitioned by.
+PERIOD = "_period"
+
 
 class RefusedBatch(ValueError):
     """A batch that does not fit its table. Nothing of it, or of its transaction, is published."""
@@ -18,12 +24,13 @@ class RefusedBatch(ValueError):
 class Table:
     """A table's declaration.
 
-    columns: DDL, with `not null` on required columns.
+    columns: DDL, with `not null` on required columns. The store fills in one that is named `commit_number`.
     keys: what identifies a row, from coarse to fine; a table without keys is an append-only log.
     rules: names of rules, each with SQL that is true for a row that breaks it.
     defaults: SQL for columns that a batch may leave out.
-    partition_by: SQL over key columns that rows which arrive together have in common; by default the whole key.
-    partition_rows: the rows per partition, on average, beyond which the table is dealt to more partitions.
+    dated_by: the date or time column that the files are partitioned by. Unless it is part of the key, a batch
+        that knows better may bring a `PERIOD` of its own.
+    period: hour, day, week, month or year. Choose it so that rewriting one period is an acceptable cost.
     """
 
     name: str
@@ -31,17 +38,13 @@ class Table:
     keys: tuple[str, ...] = ()
     rules: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
-    partition_by: str | None = None
-    partition_rows: int = 1_000_000
+    dated_by: str | None = None
+    period: str = "month"
 
     @property
     def identity(self) -> Sequence[str]:
         return self.keys or self.schema.names
 
-    @property
-    def partition_key(self) -> str:
-        return f"xxhash64({self.partition_by or ', '.join(self.identity)})"
-
     @cached_property
     def schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
@@ -51,10 +54,16 @@ class Table:
         required = (column.name for column in self.schema if not column.nullable)
         return {**{f"missing_{name}": f"{name} is null" for name in required}, **self.rules}
 
+    def period_of(self, time: Column | None = None) -> Column:
+        """The period that a time falls in, by default a row's own. It is 0 for what has no date."""
+        number = utc_period(F.col(self.dated_by) if time is None else time, self.period) if self.dated_by else F.lit(0)
+        return F.zeroifnull(number).cast("bigint").alias(PERIOD)
+
     def conform(self, batch: DataFrame, also_keep: Sequence[str] = (), complete: bool = True) -> DataFrame:
         """The batch with all declared columns in order; refuses unknown, missing required and mistyped ones."""
         given = dict(batch.dtypes)
         extras = [name for name in also_keep if name not in self.schema.names]
+        extras += [PERIOD] if PERIOD in given and self.dated_by not in self.identity else []
         problems = [f"unknown column {name}" for name in given if name not in [*self.schema.names, *extras]]
         selected = []
         for column in self.schema:
@@ -69,14 +78,11 @@ class Table:
             raise RefusedBatch(f"{self.name}: {'; '.join(problems)}")
         return batch.selectExpr(*selected, *extras)
 
-
-def hour_of(column: str) -> str:
-    return f"bigint({column}) div 3600"
-
-
-def run_of(id_column: str) -> str:
-    """SQL that is the same for a long run of consecutive ids."""
-    return f"{id_column} div 65536"
+    def by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join on the table's key, a null being a value of its own."""
+        equal = (f"{key} {'<=>' if self.schema[key].nullable else '='} _{key}_too" for key in self.identity)
+        keys = others.selectExpr(*(f"{key} as _{key}_too" for key in self.identity))
+        return rows.join(keys, F.expr(" and ".join(equal)), how)
 
 
 def off_list(column: str, allowed: Sequence[str]) -> str:

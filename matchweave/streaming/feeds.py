@@ -18,18 +18,18 @@ from matchweave.sources.odds import LIST_ORDER, poll_records, snapshots_of
 from matchweave.sources.runner import Load
 from matchweave.store import Change, Insert, Merge, Store, Table
 from matchweave.store.catalog import ODDS_SNAPSHOTS, SOURCE_KEY
-from matchweave.store.tables import run_of
 from matchweave.streaming.prices import last_snapshots
 from matchweave.streaming.sink import Batch, StoreSink
 from matchweave.workspace import materialize
 
 # Raw polls as they came, until `repairs.parked` loads them.
-PARKED_POLLS = Table("parked_odds_polls", RAW_SCHEMAS["odds_polls"], ("poll_id",), partition_by=run_of("poll_id"))
+PARKED_POLLS = Table("parked_odds_polls", RAW_SCHEMAS["odds_polls"], ("poll_id",), dated_by="fetched_at")
 MATCH_STATUS = Table(
     "match_status",
     """source string not null, source_id string not null, status string, kickoff_utc timestamp, home_score int,
     away_score int, fetched_at timestamp not null, page_id bigint not null, pos int not null""",
     SOURCE_KEY,
+    dated_by="kickoff_utc",
 )
 TEAM_DECISIONS = Table(
     "team_decisions",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchweave.functions.times import epoch_hour, hours_between, utc_date
+from matchweave.operators.lookup import lookup
 from matchweave.quality.checks import Check, null_rate, row_rule, value_range
 from matchweave.quality.runner import evaluate_checks, recorded, run_isolated
 from matchweave.store import Append, Change, Replace, Table
@@ -23,9 +24,7 @@ FEED = ("source", "bookmaker")
 
 # The check history of a stream, which also says what part of which batch each result is about.
 BATCH_CHECK_RESULTS = Table(
-    "batch_check_results",
-    f"batch bigint, source string, received_day date, {QUALITY_CHECK_RESULTS.columns}",
-    partition_by="batch",
+    "batch_check_results", f"batch bigint, source string, received_day date, {QUALITY_CHECK_RESULTS.columns}"
 )
 LAST_HEARD = Table("feed_last_heard", "source string not null, bookmaker string not null, received_at timestamp", FEED)
 SILENCES = Table("feed_silences", "source string, bookmaker string, silent_from timestamp, silent_until timestamp")
@@ -72,13 +71,16 @@ def report_silences(prices: DataFrame, sink: StoreSink, silence_hours: int = SIL
     """Append each gap of more than `silence_hours` between a bookmaker's rows, which must arrive in order.
 
     No silence fits inside a slot of that length, so each slot is reduced to its first and last arrival before
-    anything is sorted. The last arrival of each feed is carried to the next batch.
+    anything is sorted. The last arrival of each feed is carried to the next batch, and a row from before it, such as
+    one that is delivered again, changes nothing.
     """
     sink.store.declare(LAST_HEARD, SILENCES)
 
     def changes_of(batch: Batch) -> list[Change]:
+        heard = sink.store.read(LAST_HEARD.name)
+        known = lookup(batch.rows, heard.withColumnRenamed("received_at", "heard_at"), FEED)
         slots = materialize(
-            batch.rows.union(sink.store.read(LAST_HEARD.name))
+            heard.union(known.where("heard_at is null or received_at > heard_at").drop("heard_at"))
             .groupBy(*FEED, F.floor(epoch_hour("received_at") / silence_hours).alias("slot"))
             .agg(F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard"))
         )

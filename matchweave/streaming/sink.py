@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -11,7 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchweave.session import changed_settings, split_skewed_joins
 from matchweave.store import Change, Store
-from matchweave.workspace import scratch_scope
+from matchweave.workspace import scratch_path, scratch_scope
+
+# For streams whose state outgrows the executors' memory. Only each batch's changes are copied to the checkpoint.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -26,30 +36,43 @@ class StoreSink:
     """Starts streams that write to `store` and keep their checkpoints inside it.
 
     every: the trigger interval, such as "1 minute"; without one a stream takes what is there and ends.
-    run_at: a fixed run time for replays; without one each batch is stamped with the clock.
+    run_at: a fixed run time for backfills; without one each batch is stamped with the clock.
     settings: Spark settings for these streams alone, such as the number and kind of state stores.
+    grace_batches: for how many batches the folders that a stream has replaced stay, so that readers can finish.
     """
 
     store: Store
     every: str | None = None
     run_at: datetime | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
+    grace_batches: int = 60
 
-    def start(self, name: str, stream: DataFrame, changes_of: Callable[[Batch], Sequence[Change]]) -> StreamingQuery:
+    def start(
+        self, name: str, stream: DataFrame, changes_of: Callable[[Batch], Sequence[Change]], mode: str = "append"
+    ) -> StreamingQuery:
         """Publish each batch's changes together with its number, so that a batch which Spark replays is skipped.
 
-        State lives in the written tables, not in executors' memory, so it needs no watermark and no row is
-        ever too late. A batch's intermediate results end with it.
+        `mode` is `update` for an aggregation. A batch's intermediate results end with it.
         """
-        marker = f"stream:{name}"
+        store, marker = self.store, f"stream:{name}"
+        still_read = deque([store.pointer], self.grace_batches)
 
         def publish(rows: DataFrame, number: int) -> None:
-            if self.store.version.progress.get(marker, -1) < number:
-                with scratch_scope(self.store.spark), self.store.transaction() as transaction:
+            with scratch_scope(store.spark):
+                if mode == "update":
+                    # Spark saves a batch's state as its rows are read, so they are read once, even in a replay.
+                    rows.write.parquet(path := scratch_path(store.spark, "updates"))
+                    rows = store.spark.read.schema(rows.schema).parquet(path)
+                if store.pointer.progress.get(marker, -1) >= number:
+                    return
+                with store.transaction() as transaction:
                     transaction.apply(*changes_of(Batch(rows, number, self.run_at or datetime.now(timezone.utc))))
                     transaction.progress[marker] = number
+            if len(still_read) == self.grace_batches:
+                store.remove_replaced(*still_read)
+            still_read.append(store.pointer)
 
-        return self._start(name, stream.writeStream.foreachBatch(publish))
+        return self._start(name, stream.writeStream.outputMode(mode).foreachBatch(publish))
 
     def start_appending(self, name: str, stream: DataFrame) -> StreamingQuery:
         """Append a stream to the Parquet folder `folder(name)`, through Spark's own exactly-once file sink."""

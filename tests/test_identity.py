@@ -57,10 +57,10 @@ def test_each_kind_of_decision_leaves_its_own_traces_once(spark, tmp_path, store
     )
     assert queued == [("Man United", "Manchester United FC", "pending", RUN_AT)]
 
-    before = store.version
+    before = store.pointer
     again = tuples(identities.resolve_teams(spark, data_dir, store.path), "source_id", "canonical_id")
     assert again == [(source_id, canonical_id) for source_id, _, canonical_id in first]
-    assert store.version == before
+    assert store.pointer == before
 
 
 def test_a_long_chain_of_look_alikes_alternates_between_new_and_queued(spark, store):
@@ -163,9 +163,9 @@ def test_rejections_mint_bare_entities_and_decisions_can_be_applied_again(spark,
     mapped = {row["canonical_id"] for row in dicts(store.read("id_mappings").where("length(canonical_id) > 32"))}
     assert mapped and mapped <= {row["canonical_id"] for row in minted}
 
-    before = store.version
+    before = store.pointer
     identities.apply_review_decisions(spark, awkward_dir, store.path)
-    assert store.version == before
+    assert store.pointer == before
 
 
 def test_a_curator_can_work_by_hand(spark, store):
@@ -217,10 +217,13 @@ def test_merging_teams_unites_their_fixtures_and_moves_all_facts(spark, tmp_path
         "weather_payloads": [{**weather, "match_canonical_id": "match_2"}],
     }
     data_dir, store = write_tables(tmp_path / "data", tables), Store(spark, str(tmp_path / "store"))
-    report = {name: counts for name, *counts in tuples(identities.rewrite_merged_ids(spark, data_dir, store.path))}
-    assert (report["canonical_teams"], report["odds_snapshots"], report["matches"]) == (
-        [3, 1, 1, 2], [3, 2, 1, 2], [2, 1, 0, 2]
-    )
+    assert tuples(identities.rewrite_merged_ids(spark, data_dir, store.path)) == [
+        ("canonical_teams", "team_b", "team_a", 0, 1, 1),
+        ("manual_overrides", "team_b", "team_a", 1, 0, 1),
+        ("matches", "match_2", "match_1", 1, 0, 2),
+        ("odds_snapshots", "match_2", "match_1", 2, 0, 2),
+        ("weather_records", "match_2", "match_1", 1, 0, 1),
+    ]
     assert tuples(store.read("canonical_teams"), "canonical_id", "display_name") == [
         ("team_a", "Zobrak"),
         ("team_c", "Plovny"),
@@ -230,4 +233,4 @@ def test_merging_teams_unites_their_fixtures_and_moves_all_facts(spark, tmp_path
     assert tuples(store.read("weather_records"), "match_canonical_id") == [("match_1",)]
     assert tuples(store.read("manual_overrides"), "canonical_id") == [("team_a",)]
     assert set(tuples(store.read("id_mappings"), "canonical_id")) == {("team_a",), ("team_c",), ("match_1",)}
-    assert set(tuples(identities.rewrite_merged_ids(spark, data_dir, store.path), "rows_rewritten")) == {(0,)}
+    assert identities.rewrite_merged_ids(spark, data_dir, store.path).isEmpty()

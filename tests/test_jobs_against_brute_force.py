@@ -11,11 +11,13 @@ from operator import itemgetter
 import pytest
 
 from matchweave.plans import checks, identities, loads, streams
+from matchweave.sources.matches import MATCH_DETAILS
 from matchweave.sources.selection import Selection
-from matchweave.store.catalog import CORE_TABLES, INJURY_STATUSES
+from matchweave.store.catalog import CORE_TABLES, INJURY_STATUSES, XG_RECORDS
 from tests import brute_force
+from tests.awkward_tables import write_tables
 from tests.brute_force import THRESHOLDS, SlowStore, first_records, stored_entities, upserted
-from tests.support import ask, assert_same_rows, stated
+from tests.support import ask, assert_same_rows, stated, utc
 
 
 def decision_rows(entity_type, decisions):
@@ -136,6 +138,7 @@ def test_clusters(data_dir, result):
 @pytest.mark.parametrize("job", [identities.rewrite_merged_ids])
 def test_merging(data_dir, result):
     slow = SlowStore(data_dir)
+    xg = slow.xg_writes()
     survivors = {old: min(group) for kind in THRESHOLDS for group in clusters(data_dir, kind) for old in group}
     listings = defaultdict(list)
     for match in slow.matches.values():
@@ -152,22 +155,93 @@ def test_merging(data_dir, result):
 
     tables = {
         "matches": slow.matches.values(),
-        "id_mappings": ask(data_dir, "from id_mappings"),
         "canonical_teams": slow.entities["team"],
         "canonical_players": slow.entities["player"],
-        "entity_review_queue": ask(data_dir, "from review_queue"),
         "manual_overrides": stated(data_dir, "apply_manual_overrides"),
         "odds_snapshots": stated(data_dir, "upsert_odds_snapshots"),
         "weather_records": stated(data_dir, "ingest_weather"),
+        **{name: stated(data_dir, f"load_{name}") for name in ("squad_valuations", "player_ratings", "injury_reports")},
+        "xg_records": [dict(zip(XG_RECORDS.keys, row.values())) for row in upserted(xg, 3)],
     }
-    keys = {table.name: table.keys for table in CORE_TABLES}
-    assert tables.keys() <= {report["table_name"] for report in result}
-    for name, *counts in (report.values() for report in result):
-        before = tables.get(name, [])
-        ids = [{column: row[column] for column in row if column.endswith("canonical_id")} for row in before]
-        moved = sum(any(survivors.get(old, old) != old for old in row.values()) for row in ids)
-        after = len({tuple(survivors.get(row[key], row[key]) for key in keys[name]) for row in before})
-        assert counts == [len(before), moved, len(before) - after, after], name
+    for stand_in, fixture in sorted(relinked_stand_ins(slow, xg, survivors, listings), reverse=True):
+        survivors[stand_in] = fixture
+    expected = [row for name, rows in tables.items() for row in merge_report(name, rows, survivors)]
+    assert any(row[3] for row in expected) and any(row[4] for row in expected)
+    assert_same_rows(result, [dict(zip(result[0], row)) for row in expected])
+
+
+def relinked_stand_ins(slow, xg, survivors, listings):
+    polls = {(poll["source"], poll["event_id"]): poll for poll in stated(slow.data_dir, "valid_polls", "poll_id")}
+    events = [(*key, row["home_team"], row["away_team"], row["starts_at"], 12) for key, row in polls.items()]
+    results = stated(slow.data_dir, "extract_xg_results", "page_id, pos")
+    results = {(row["source"], row["match_source_id"]): row for row in results}
+    events += [(*key, row["home_id"], row["away_id"], row["played_at"], 36) for key, row in results.items()]
+    mapped = {*slow.mappings.values(), *(row["match_ref"] for row in xg)}
+    stand_ins = mapped - {match["canonical_id"] for match in slow.matches.values()}
+    for source, event_id, *names, at, hours in events:
+        teams = tuple(survivors.get(team, team) for team in (slow.mappings.get(("team", source, n)) for n in names))
+        near = [
+            (abs(match["kickoff_utc"] - at), match["canonical_id"])
+            for match in listings.get(teams, [])
+            if all(teams) and abs(match["kickoff_utc"].timestamp() // 3600 - at.timestamp() // 3600) <= hours
+        ]
+        if near and slow.match_ref(source, event_id) in stand_ins:
+            yield slow.match_ref(source, event_id), survivors.get(min(near)[1], min(near)[1])
+
+
+def merge_report(name, rows, survivors):
+    def ids(row):
+        return {row[column] for column in row if column.endswith("canonical_id")}
+
+    rivals, keys = defaultdict(list), next(table.keys for table in CORE_TABLES if table.name == name)
+    for row in rows:
+        old = tuple(row[key] for key in keys)
+        new = tuple(survivors.get(row[key], row[key]) if key.endswith("canonical_id") else row[key] for key in keys)
+        rivals[new].append(((-row.get("row_id", 0), old != new, old), row))
+    staying = [min(ranked, key=itemgetter(0))[1] for ranked in rivals.values()]
+    held, stayed = (Counter(old for row in some for old in ids(row)) for some in (rows, staying))
+    after = Counter(new for row in staying for new in {survivors.get(old, old) for old in ids(row)})
+    for old in (old for old in held if survivors.get(old, old) != old):
+        yield name, old, survivors[old], stayed[old], held[old] - stayed[old], after[survivors[old]]
+
+
+def fetched_between(data_dir, folder, since, until):
+    tables = {}
+    for feed in ("match_pages", "xg_pages", "odds_polls", "weather_payloads"):
+        tables[feed] = [row for row in ask(data_dir, f"from {feed}") if utc(since) <= row["fetched_at"] < utc(until)]
+    return write_tables(folder, tables)
+
+
+@pytest.mark.parametrize("job", [loads.run_scheduled_loads])
+def test_each_scheduled_run_writes_over_what_the_earlier_ones_left(data_dir, result, tmp_path):
+    def matches(keys):
+        rows = map(slow.matches.get, keys)
+        return {key: (row["canonical_id"], itemgetter(*MATCH_DETAILS)(row)) for key, row in zip(keys, rows)}
+
+    def facts(writes, key_length):
+        rows = (tuple(row.values()) for row in writes)
+        return {row[:key_length]: (row[1], repr(row[key_length:]).replace("-0.0,", "0.0,")) for row in rows}
+
+    slow, expected = SlowStore(data_dir), []
+    tables = defaultdict(dict, matches=matches(slow.matches))
+    for number, days in enumerate(itertools.pairwise(["1000-01-01", "2026-03-18", "2026-03-25", "9000-01-01"]), 1):
+        slow.data_dir = fetched_between(data_dir, tmp_path / str(number), *days)
+        slow.load_matches()
+        parsed = stated(slow.data_dir, "parse_match_pages")
+        for name, written in {
+            "matches": matches({(row["source"], row["source_id"]) for row in parsed}),
+            "xg_records": facts(slow.xg_writes(), 3),
+            "odds_snapshots": facts(slow.odds_writes(), 6),
+            "weather_records": facts(stated(slow.data_dir, "ingest_weather"), 2),
+        }.items():
+            stored = tables[name]
+            fates = Counter((row[0], stored.get(key) and stored[key] == row) for key, row in written.items())
+            stored |= written
+            after = Counter(ref for ref, _ in stored.values())
+            for ref in {ref for ref, _ in fates}:
+                expected.append((number, name, ref, *(fates[ref, fate] for fate in (None, False, True)), after[ref]))
+    assert len({row[0] for row in expected}) > 1 and all(any(row[at] for row in expected) for at in (3, 4))
+    assert_same_rows(result, [dict(zip(result[0], row)) for row in expected])
 
 
 @pytest.mark.parametrize("job", [loads.ingest_match_teams])

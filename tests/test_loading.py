@@ -101,7 +101,7 @@ def test_a_restart_loads_only_what_is_left(spark, store):
 
 def test_loading_all_feeds_again_changes_nothing(spark, awkward_dir, store):
     first = dicts(loads.ingest_all_sources(spark, awkward_dir, store.path))
-    written = store.version
+    written = store.pointer
     assert store.read("quality_check_results").count() == 12
     assert {feed for (feed,) in tuples(store.read("quarantine"), "feed")} == set(feeds.FEEDS)
     known = store.sql(
@@ -112,7 +112,7 @@ def test_loading_all_feeds_again_changes_nothing(spark, awkward_dir, store):
         for table in ("xg_records", "odds_snapshots")
     )
     assert_same_rows(loads.ingest_all_sources(spark, awkward_dir, store.path), first)
-    assert store.version == written
+    assert store.pointer == written
 
 
 def test_weekly_loads_go_on_where_they_stopped(spark, awkward_dir, store):
@@ -239,6 +239,6 @@ def test_exactly_five_percent_of_bad_prices_are_still_published(spark, store):
 @pytest.mark.parametrize("repair", [prices.reflag_opening_closing, prices.relink_shadow_matches])
 def test_a_repair_finds_nothing_the_second_time(spark, awkward_dir, store, repair):
     assert not repair(spark, awkward_dir, store.path).isEmpty()
-    repaired = store.version
+    repaired = store.pointer
     assert repair(spark, awkward_dir, store.path).isEmpty()
-    assert store.version == repaired
+    assert store.pointer == repaired

@@ -8,8 +8,9 @@ from matchweave.plans import identities, loads, prices, streams
 from matchweave.plans.inputs import Inputs
 from matchweave.repairs.parked import release_parked
 from matchweave.repairs.redirects import retire_ids
+from matchweave.sources.selection import Selection
 from matchweave.store import Store
-from matchweave.store.catalog import PLAYER_RATINGS, WEATHER_RECORDS
+from matchweave.store.catalog import ID_MAPPINGS, PLAYER_RATINGS, WEATHER_RECORDS
 from tests.awkward_tables import write_tables
 from tests.rows import RUN_AT, entity, listed, mapping, match, page, poll, price, xg_page
 from tests.support import dicts, frame, tuples
@@ -49,6 +50,8 @@ def test_facts_that_came_before_their_fixture_follow_it_through_a_relink_and_a_m
     store.write("player_ratings", frame(spark, PLAYER_RATINGS.columns, [{**rating, "minutes_played": 90}]))
     store.write("odds_log", frame(spark, store.tables["odds_log"].columns, [price(match_canonical_id=fixture)] * 2))
     identities.rewrite_merged_ids(spark, data_dir, store.path)
+    merged = store.pointer
+    assert identities.rewrite_merged_ids(spark, data_dir, store.path).isEmpty() and store.pointer == merged
     successors = dict(tuples(store.read("id_redirects"), "old_id", "new_id"))
     assert sorted(successors.values()) == ["match_0"] * 4 + ["team_a"] * 2
     assert not successors.keys() & cited(store)
@@ -114,5 +117,50 @@ def test_a_correction_brings_back_what_a_false_merge_overwrote(spark, store, tmp
     values = tuples(store.read("squad_valuations"), "player_canonical_id", "market_value")
     assert values == [("player_1", 5.0), ("player_2", 9.0)]
     assert tuples(store.read("players"), "canonical_id") == tuples(store.read("id_mappings"), "canonical_id")
-    corrected = store.version
-    assert loads.correct_wrong_mappings(spark, data_dir, store.path).isEmpty() and store.version == corrected
+    corrected = store.pointer
+    assert loads.correct_wrong_mappings(spark, data_dir, store.path).isEmpty() and store.pointer == corrected
+
+
+def test_a_correction_after_filtered_loads_gives_those_loads_under_the_right_mappings(spark, tmp_path):
+    def load(name, home_team):
+        odds_teams = [mapping("team", "odds", "Zobrak", home_team), mapping("team", "odds", "Plovny", "team_c")]
+        tables = {"canonical_entities": TEAMS, "stored_matches": [match(1)], "odds_polls": polls}
+        data_dir = write_tables(tmp_path / name, {**tables, "id_mappings": FEED_TEAMS + odds_teams})
+        store = Store(spark, str(tmp_path / f"{name} store"))
+        for sport_key in ("north", "east"):
+            loads.ingest_odds(spark, data_dir, store.path, only=Selection(sport_keys=[sport_key]))
+        return data_dir, store
+
+    # The eastern poll is loaded last, so it wins though its id is lower. The southern ones are never loaded.
+    polls = [poll(1, 5.0, sport_key="east"), poll(2, 2.0), poll(3, 3.0, sport_key="south"), poll(4, sport_key="south")]
+    polls[3]["bookmakers"][0]["key"] = "beta"
+    (data_dir, corrected), (_, right) = load("wrong", "team_x"), load("right", "team_a")
+    add_override(corrected, "team", "odds", "Zobrak", "team_a")
+    loads.correct_wrong_mappings(spark, data_dir, corrected.path)
+    assert tuples(corrected.read("odds_snapshots")) == tuples(right.read("odds_snapshots"))
+    assert tuples(right.read("odds_snapshots"), "match_canonical_id", "price_decimal") == [("match_1", 5.0)]
+
+
+def test_a_correction_loads_no_fact_of_a_player_who_was_mapped_only_after_the_load(spark, store, tmp_path):
+    valuation = {"valuation_date": RUN_AT.date(), "market_value": 1.0, "team_source_id": "t"}
+    records = [{"record_id": n, "source": "a", "source_id": str(n), "valuations": [valuation]} for n in (1, 2)]
+    known = [mapping("player", "a", "1", "player_1"), mapping("team", "a", "t", "team_x")]
+    data_dir = write_tables(tmp_path / "data", {"player_records": records, "id_mappings": known})
+    loads.ingest_player_feed(spark, data_dir, store.path)
+    store.write("id_mappings", frame(spark, ID_MAPPINGS.columns, [mapping("player", "a", "2", "player_2")]))
+    add_override(store, "team", "a", "t", "team_a")
+    loads.correct_wrong_mappings(spark, data_dir, store.path)
+    owners = tuples(store.read("squad_valuations"), "player_canonical_id", "team_canonical_id")
+    assert owners == [("player_1", "team_a")]
+
+
+def test_of_rows_that_a_merge_brings_together_the_resident_stays_and_else_the_smallest(spark, store):
+    readings = [("sky", "b", 1.0), ("sky", "z", 2.0), ("sun", "c", 3.0), ("sun", "b", 4.0), ("sun", "other", 5.0)]
+    store.write("weather_records", frame(spark, WEATHER_RECORDS.columns, readings))
+    redirects = frame(spark, "old_id string, new_id string, entity_type string", [(old, "z", "match") for old in "bc"])
+    assert tuples(retire_ids(store, redirects, RUN_AT)) == [
+        ("weather_records", "b", "z", 1, 1, 2),
+        ("weather_records", "c", "z", 0, 1, 2),
+    ]
+    stayed = tuples(store.read("weather_records"), "source", "match_canonical_id", "temp_c")
+    assert stayed == [("sky", "z", 2.0), ("sun", "other", 5.0), ("sun", "z", 4.0)]

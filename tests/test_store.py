@@ -1,13 +1,17 @@
 """The store's guarantees: declared tables, whole-row upserts, and changes that are published whole or not at all."""
 
+from contextlib import contextmanager
 from dataclasses import replace
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 
-from matchweave.analytics.prices import last_quotes
+from matchweave.files import Folder
 from matchweave.quality.runner import run_checks
 from matchweave.store import Append, Delete, Insert, Merge, RefusedBatch, Store, Table, Upsert
+from matchweave.store import store as store_module
 from matchweave.store.catalog import (
     CORE_TABLES,
     ID_MAPPINGS,
@@ -17,9 +21,9 @@ from matchweave.store.catalog import (
     ODDS_SNAPSHOTS_BY_LINE,
     QUARANTINE,
 )
-from matchweave.streaming.prices import CLOSING_LINES, last_snapshots
+from matchweave.streaming.prices import last_snapshots
 from matchweave.workspace import concurrently
-from tests.rows import mapping, match, price
+from tests.rows import KICKOFF, mapping, match, price
 from tests.support import dicts, frame, tuples, utc
 
 TEAM = "source string, source_id string, name string, country string"
@@ -60,9 +64,9 @@ def test_left_out_columns_get_their_defaults(spark, store):
 
 def test_an_empty_batch_writes_nothing(spark, store):
     store.commit()
-    before = store.version
+    before = store.pointer
     assert store.write("teams", teams(spark)) == 0
-    assert store.version == before
+    assert store.pointer == before
 
 
 def test_a_log_keeps_repeated_rows(spark, store):
@@ -148,54 +152,134 @@ def test_inserts_never_change_a_row(spark, store):
     assert tuples(store.read("teams"), "source_id", "name") == [("1", "Stored"), ("2", "First")]
 
 
-def quarantined(number):
-    return {"feed": "odds_log", "path": "", "raw_id": number * 100_000, "reason": "low_price"}
+def files_of(store, table):
+    return set(Path(store.path.removeprefix("file:"), table).rglob("*.parquet"))
 
 
-@pytest.mark.parametrize(
-    ("table", "row", "change"),
-    [
-        (MATCHES, match, Upsert),
-        (CLOSING_LINES, lambda number: price(match_canonical_id=str(number)), partial(Merge, combine=last_quotes)),
-        (QUARANTINE, quarantined, Insert),
-    ],
-)
-def test_a_small_batch_reads_and_rewrites_only_its_partition(spark, tmp_path, table, row, change):
-    store = Store(spark, str(tmp_path / "a store at 100%"), [replace(table, partition_rows=16)])
-    store.commit(change(table.name, frame(spark, table.columns, map(row, range(64)))))
-    before = store.version.layouts[table.name]
-    assert before.count == 8
-
-    batch = frame(spark, table.columns, [row(64)])
-    own = batch.selectExpr(store.partitions(table.name, before).number_sql()).first()[0]
-    others = {file: file.read_bytes() for file in tmp_path.rglob(f"_partition=[!{own}]/*.parquet")}
-    assert others
-    for file in others:
+@contextmanager
+def unreadable(files):
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in contents:
         file.write_bytes(b"made up for the test: unreadable")
-    assert store.commit(change(table.name, batch)) == {table.name: 1}
-    for file, content in others.items():
+    yield
+    for file, content in contents.items():
         file.write_bytes(content)
-    assert {number for number, _ in store.version.layouts[table.name].folders.items() - before.folders.items()} == {own}
-    assert store.read(table.name).count() == 65
-
-
-def test_a_table_gets_more_partitions_as_it_grows_but_not_as_it_is_overwritten(spark, store):
-    store.declare(Table("numbers", "id bigint", ("id",), partition_rows=10))
-    counts = []
-    for size in (6, 20, 20, 20, 20):
-        store.write("numbers", spark.range(size).coalesce(1).selectExpr("id", "0 as turn"), ["turn"])
-        counts.append(store.version.layouts["numbers"].count)
-    assert counts[0] == 1 < counts[1] and max(counts) <= 8
-    store.commit(Delete("numbers", spark.range(3, 99)))
-    assert tuples(store.read("numbers")) == [(0,), (1,), (2,)]
 
 
-@pytest.mark.parametrize("partition_rows", [1, 1000])
-def test_a_merge_reports_its_own_rows_and_an_empty_one_publishes_nothing(spark, store, partition_rows):
-    store.declare(replace(ODDS_SNAPSHOTS, partition_rows=partition_rows))
+def in_week(week, number, **changes):
+    return match(number, kickoff_utc=KICKOFF + timedelta(weeks=week), **changes)
+
+
+def test_a_week_of_matches_rewrites_only_its_period_and_a_postponed_match_leaves_its_old_one(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a store at 100%"))
+    store.write("matches", frame(spark, MATCHES.columns, [in_week(number // 100, number) for number in range(4500)]))
+
+    def periods_written(*rows):
+        before = files_of(store, "matches")
+        assert store.write("matches", frame(spark, MATCHES.columns, rows)) == len(rows)
+        return {file.parent.name for file in files_of(store, "matches") - before}
+
+    assert len(store.pointer.folders["matches"]) == 45
+    known_and_new = [in_week(1, number, home_score=7) for number in (*range(100, 200), *range(9000, 9100))]
+    assert periods_written(*known_and_new) == {"_period=20260302"}
+    assert periods_written(in_week(3, 0, home_score=7)) == {"_period=20260223", "_period=20260316"}
+    totals = store.sql("select count(*), count(distinct source_id), count_if(home_score = 7) from matches")
+    assert tuples(totals) == [(4600, 4600, 201)]
+
+    with unreadable(file for file in files_of(store, "matches") if file.parent.name != "_period=20260302"):
+        assert len(dicts(store.read("matches", between=[utc("2026-03-03"), utc("2026-03-08 23:59")]))) == 200
+
+
+@pytest.mark.parametrize("change", [Upsert, Insert, partial(Merge, combine=last_snapshots)])
+def test_where_the_key_tells_the_period_no_other_one_is_even_read(spark, store, change):
+    store.declare(replace(ODDS_SNAPSHOTS, period="hour"))
+    hourly = [price(captured_at=KICKOFF + timedelta(hours=hour)) for hour in range(6)]
+    store.write("odds_snapshots", snapshots(spark, *hourly))
+    with unreadable(file for file in files_of(store, "odds_snapshots") if file.parent.name != "_period=2026030115"):
+        store.commit(change("odds_snapshots", snapshots(spark, hourly[0], {**hourly[0], "selection": "away"})))
+    assert store.read("odds_snapshots").count() == 7
+    with pytest.raises(RefusedBatch, match="periods cannot change"):
+        store.declare(ODDS_SNAPSHOTS)
+
+
+def test_an_append_reads_no_stored_file_and_an_insert_rewrites_none(spark, store):
+    def rejected(*raw_ids):
+        rows = [{"feed": "odds_log", "path": "", "raw_id": raw_id, "reason": "low_price"} for raw_id in raw_ids]
+        return Insert("quarantine", frame(spark, QUARANTINE.columns, rows))
+
+    store.declare(Table("notes", "noted date", dated_by="noted"))
+    note = Append("notes", frame(spark, "noted date", [(KICKOFF.date(),), (None,)]))
+    store.commit(note, rejected(1, 2))
+    before = store.pointer.folders
+    with unreadable(files_of(store, "notes")):
+        assert store.commit(note, rejected(2, 3)) == {"notes": 2, "quarantine": 1}
+    assert all(set(folders) < set(store.pointer.folders[table]) for table, folders in before.items())
+    assert tuples(store.row_counts(before)) == [("notes", 4), ("quarantine", 3)]
+
+
+def test_a_delete_rewrites_only_the_folders_that_lose_a_row(spark, store):
+    store.declare(Table("numbers", "id bigint", ("id",)))
+    for first in (0, 3, 6):
+        store.write("numbers", spark.range(first, first + 3).selectExpr("id", "0 as turn"), ["turn"])
+    untouched = store.pointer.folders["numbers"][0]
+    store.commit(Delete("numbers", spark.range(4, 99)))
+    assert tuples(store.read("numbers")) == [(0,), (1,), (2,), (3,)]
+    assert len(store.pointer.folders["numbers"]) == 2 and untouched in store.pointer.folders["numbers"]
+
+
+class StrictRenames:
+    """A file system that, like HDFS, renames only to a free name in a folder that exists."""
+
+    def __init__(self, real, refuses_all=False):
+        self.real, self.refuses_all = real, refuses_all
+
+    def __getattr__(self, name):
+        return getattr(self.real, name)
+
+    def rename(self, source, target):
+        is_allowed = self.real.exists(target.getParent()) and not self.real.exists(target)
+        return is_allowed and not self.refuses_all and self.real.rename(source, target)
+
+
+def test_publishing_obeys_the_rename_rule_and_tells_a_refusal_from_a_taken_name(spark, store, tmp_path):
+    store._pointers._fs = StrictRenames(store._pointers._fs)
+    store.write("teams", teams(spark, ("a", "1", "First", None)))
+    assert tuples(Store(spark, store.path).read("teams"), "name") == [("First",)]
+
+    folder = Folder(spark, str(tmp_path / "notes"))
+    folder.publish_text("taken", "first")
+    with pytest.raises(FileExistsError):
+        folder.publish_text("taken", "second")
+    folder._fs = StrictRenames(folder._fs, refuses_all=True)
+    with pytest.raises(OSError, match="refused a rename"):
+        folder.publish_text("free", "third")
+    assert (folder.names(), folder.read_text("taken")) == (["taken"], "first")
+
+
+def test_replaced_rows_go_once_nobody_reads_them_but_never_those_of_another_application(spark, store):
+    def names_on_disk():
+        return {name for file in files_of(store, "teams") for (name,) in tuples(spark.read.parquet(str(file)), "name")}
+
+    store.write("teams", teams(spark, ("a", "1", "Foreign", None)))
+    del store_module._own_folders[store.path], store_module._own_pointers[store.path]
+    pointers = []
+    for name in ("Old", "Still read", "Superseded", "Current"):
+        store.write("teams", teams(spark, ("a", "1", name, None)))
+        pointers.append(store.pointer)
+    with pytest.raises(RefusedBatch):
+        store.write("teams", teams(spark, ("a", None, "Refused", None)))
+    store.remove_replaced(pointers[1])
+    assert names_on_disk() == {"Foreign", "Still read", "Current"}
+    Store(spark, store.path).remove_replaced()
+    assert names_on_disk() == {"Foreign", "Current"}
+    assert len(Folder(spark, f"{store.path}/_current").names()) == 3
+
+
+def test_a_merge_reports_its_own_rows_and_an_empty_one_publishes_nothing(spark, store):
     batches = [price(), price(selection="away")], [price(row_id=2)], []
     counts = [store.commit(Merge("odds_snapshots", snapshots(spark, *rows), last_snapshots)) for rows in batches]
-    assert ([count["odds_snapshots"] for count in counts], store.version.number) == ([2, 1, 0], 2)
+    assert ([count["odds_snapshots"] for count in counts], store.pointer.number) == ([2, 1, 0], 2)
 
 
 def test_a_merge_lets_a_stored_row_beat_a_late_one(spark, store):
