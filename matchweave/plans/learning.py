@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.files import Folder
-from matchweave.models import approvals, outcomes
+from matchweave.models import approvals, backtest, outcomes
 from matchweave.models.goal_rates import goal_rates
 from matchweave.plans.inputs import Inputs
 from matchweave.workspace import materialize, scratch_path
@@ -50,3 +50,12 @@ def learn_match_outcomes(
 def learn_goal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each team's attack and defence strength and each competition's home advantage."""
     return goal_rates(Inputs(spark, data_dir).read("stored_matches"))
+
+
+def backtest_forecasts(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Forecast each month's matches from earlier results, and settle the forecasts against scores and prices."""
+    data = Inputs(spark, data_dir)
+    store = data.store(store_path)
+    backtest.backtest(store, *data.analysed(store_path, "prices", "matches"))
+    log.info("backtest: %s", store.read(backtest.BACKTEST_SUMMARY.name).first().asDict())
+    return store.read(backtest.SETTLED_FORECASTS.name)
