@@ -4,13 +4,17 @@ Its edit distance would not do, since that allows substitutions. The lengths are
 character of the first text (Crochemore, Iliopoulos, Pinzon and Reid, 2001).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD_BITS = 64
+WORD_BITS = 64
+# So many pairs are worked on at once, which keeps them in the processor's cache.
+_PAIRS_AT_ONCE = 2**15
 
 
 def _code_points(texts: pa.Array, width: int) -> np.ndarray:
@@ -20,12 +24,12 @@ def _code_points(texts: pa.Array, width: int) -> np.ndarray:
 def _lengths_of_short(firsts: pa.Array, seconds: pa.Array) -> np.ndarray:
     """For texts that fit a machine word, all pairs of a batch at once."""
     first_sizes, second_sizes = (pc.utf8_length(texts).to_numpy() for texts in (firsts, seconds))
-    first, second = (_code_points(texts, _WORD_BITS) for texts in (firsts, seconds))
+    first, second = (_code_points(texts, WORD_BITS) for texts in (firsts, seconds))
 
     def as_bits(flags: np.ndarray) -> np.ndarray:
         return np.packbits(flags, bitorder="little").view("<u8")
 
-    unmatched = everything = as_bits(np.arange(_WORD_BITS) < first_sizes[:, None])
+    unmatched = everything = as_bits(np.arange(WORD_BITS) < first_sizes[:, None])
     for place in range(second_sizes.max(initial=0)):
         hits = unmatched & as_bits(first == second[:, place, None]) * (place < second_sizes)
         unmatched = ((unmatched + hits) | (unmatched - hits)) & everything
@@ -44,11 +48,30 @@ def _length_of_long(first: str, second: str) -> int:
     return len(first) - unmatched.bit_count()
 
 
+def indel_distances(firsts: Sequence[str], seconds: Sequence[str]) -> np.ndarray:
+    """The insertions and deletions between each of the first texts and each of the second, which must fit a word."""
+    letters = {letter: number for number, letter in enumerate(sorted(set("".join(seconds))), start=1)}
+    places = np.zeros((len(letters) + 1, len(seconds)), np.uint64)
+    for place in range(max(map(len, seconds), default=0)):
+        found = [letters.get(text[place : place + 1], 0) for text in seconds]
+        places[found, np.arange(len(seconds))] |= np.uint64(1 << place)
+    places[0] = 0
+    common, step = np.zeros((len(firsts), len(seconds)), np.int64), _PAIRS_AT_ONCE // max(len(seconds), 1) + 1
+    for start in range(0, len(firsts), step):
+        some = firsts[start : start + step]
+        unmatched = np.full((len(some), len(seconds)), ~np.uint64(0))
+        for place in range(max(map(len, some))):
+            hits = unmatched & places[[letters.get(text[place : place + 1], 0) for text in some]]
+            unmatched = (unmatched + hits) | (unmatched - hits)
+        common[start : start + step] = np.bitwise_count(~unmatched)
+    return np.add.outer(*(np.fromiter(map(len, texts), np.int64) for texts in (firsts, seconds))) - 2 * common
+
+
 def _ratios(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
     is_null = pc.or_(firsts.is_null(), seconds.is_null()).to_numpy(zero_copy_only=False)
     firsts, seconds = firsts.fill_null(""), seconds.fill_null("")
     sizes = np.stack([pc.utf8_length(firsts), pc.utf8_length(seconds)])
-    is_short = sizes.max(axis=0) <= _WORD_BITS
+    is_short = sizes.max(axis=0) <= WORD_BITS
     common = np.zeros(len(firsts))
     common[is_short] = _lengths_of_short(firsts.filter(is_short), seconds.filter(is_short))
     for row in np.flatnonzero(~is_short):

@@ -6,6 +6,8 @@ An id is new if no stored entity and no earlier new id is close enough for a rev
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from matchweave.identity.scoring import MatchRules, listings, similar_items
 from matchweave.operators.first_come import first_come_winners
 from matchweave.operators.lookup import lookup
 from matchweave.operators.picking import earliest_per_key
+from matchweave.operators.similarity import WindowIndex
 from matchweave.workspace import materialize, materialize_counting, union_all
 
 CANDIDATE_TYPE = "struct<score: double, id: string, name: string>"
@@ -59,7 +62,8 @@ def _possibly_new(ids: DataFrame, stored: DataFrame, rules: MatchRules) -> DataF
     """
     settled, offers, stretch = [], stored, _CROWD_MEMBERS_SETTLED
     while True:
-        ids, id_count = materialize_counting(_contenders(ids, similar_items(_probes(ids, rules), offers), rules))
+        served = similar_items(_probes(ids, rules), offers, nearest_of="true")
+        ids, id_count = materialize_counting(_contenders(ids, served, rules))
         crowd = _crowd(ids, id_count, rules)
         if crowd is None:
             return union_all([*settled, ids])
@@ -71,20 +75,21 @@ def _possibly_new(ids: DataFrame, stored: DataFrame, rules: MatchRules) -> DataF
         offers, stretch = _offers(settled[-1], rules), min(2 * stretch, _CROWD_MEMBERS_SEEN)
 
 
-def best_candidates(ids: DataFrame, entities: DataFrame, rules: MatchRules) -> DataFrame:
+def best_candidates(ids: DataFrame, entities: DataFrame, rules: MatchRules, index: WindowIndex) -> DataFrame:
     """For each `turn` that is not new, its best `candidate` among the stored and the earlier new entities.
 
     A search at the review score meets far more names than one at the accept score. An id with a stored entity that
     reaches the latter is not new, and only as close a match can beat that entity, so it skips the wide search.
     """
     stored, narrow = listings(entities, rules, rules.review, "offer", _STORED_ENTITY), _probes(ids, rules, rules.accept)
-    close = similar_items(narrow, listings(entities, rules, rules.accept, "offer", _STORED_ENTITY))
+    search = partial(similar_items, index=index, nearest_of="offered_leader.is_stored")
+    close = search(narrow, listings(entities, rules, rules.accept, "offer", _STORED_ENTITY))
     linked = lookup(narrow, close, ["item"], "left_semi").selectExpr("turn", "true as links").distinct()
     ids, doubtful_count = materialize_counting(ids.join(linked, "turn", "left"), "links is null")
     doubtful = ids.where("links is null")
     hopeful = doubtful if _crowd(doubtful, doubtful_count, rules) is None else _possibly_new(doubtful, stored, rules)
     probes = _probes(doubtful, rules).union(_probes(ids.where("links"), rules, rules.accept))
-    pairs = close.union(similar_items(probes, stored.union(_offers(hopeful, rules)))) if doubtful_count else close
+    pairs = close.union(search(probes, stored.union(_offers(hopeful, rules)))) if doubtful_count else close
     to_stored, to_incoming = pairs.where("offered_leader.is_stored"), pairs.where("not offered_leader.is_stored")
 
     minted = _winning_offers(_contenders(hopeful, to_stored, rules), to_incoming, rules)

@@ -25,8 +25,10 @@ from matchweave.functions.ids import minted_id
 from matchweave.functions.names import normalize_name
 from matchweave.identity.mappings import mappings_of
 from matchweave.identity.minting import CANDIDATE_TYPE, best_candidates
+from matchweave.identity.name_index import index_changes, open_index
 from matchweave.identity.scoring import MatchRules
 from matchweave.operators.picking import earliest_per_key
+from matchweave.operators.similarity import WindowIndex
 from matchweave.store import Change, Insert, Store
 from matchweave.store.catalog import CANONICAL_TABLES, MAPPING_KEY, SOURCE_KEY
 from matchweave.workspace import materialize, materialize_counting
@@ -46,6 +48,7 @@ class Resolution:
     store: Store
     rules: MatchRules
     decisions: DataFrame
+    index: WindowIndex
 
     def new_mappings(self) -> DataFrame:
         decided = self.decisions.where("status != 'exact' and canonical_id is not null")
@@ -53,7 +56,7 @@ class Resolution:
         return typed.selectExpr(*MAPPING_KEY, "canonical_id", f"score / {CERTAIN} as confidence")
 
     def changes(self, run_at: datetime) -> list[Change]:
-        """The new mappings, minted entities and reviews, to be committed together with the load's facts."""
+        """The new mappings, minted entities, reviews and name windows, to be committed with the load's facts."""
         entities = CANONICAL_TABLES[self.rules.entity_type]
         decided = self.decisions.withColumns({"entity_type": F.lit(self.rules.entity_type), "now": F.lit(run_at)})
         mapped = self.new_mappings().withColumn("mapped_at", F.lit(run_at))
@@ -81,7 +84,12 @@ class Resolution:
                 "now as created_at",
             )
         )
-        return [Insert("id_mappings", mapped), Insert(entities.name, minted), Insert("entity_review_queue", queued)]
+        return [
+            Insert("id_mappings", mapped),
+            Insert(entities.name, minted),
+            Insert("entity_review_queue", queued),
+            *index_changes(self.index, self.rules, self.decisions.where("status = 'new'")),
+        ]
 
 
 def first_sightings(sightings: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -96,7 +104,7 @@ def _with_known_ids(store: Store, firsts: DataFrame, entity_type: str, order: Se
         firsts = firsts.join(known, list(SOURCE_KEY), "left")
     return firsts.select(
         "*",
-        F.expr(f"cast(array({store.version.number}, {', '.join(order)}) as array<bigint>) as turn"),
+        F.expr(f"cast(array({store.pointer.number}, {', '.join(order)}) as array<bigint>) as turn"),
         normalize_name(F.expr(f"if({_IS_UNKNOWN}, name, null)")).alias("normalized_name"),
         F.when(F.expr(_IS_UNKNOWN), minted_id(entity_type, *SOURCE_KEY)).alias("own_id"),
     )
@@ -119,8 +127,9 @@ def resolve(
     ids, unknown_count = materialize_counting(
         _with_known_ids(store, first_sightings(sightings, order), rules.entity_type, order), _IS_UNKNOWN
     )
+    index = open_index(store, rules.entity_type)
     if unknown_count:
-        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), entities, rules), "turn", "left")
+        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), entities, rules, index), "turn", "left")
     else:
         ids = ids.withColumn("candidate", F.lit(None).cast(CANDIDATE_TYPE))
 
@@ -141,4 +150,4 @@ def resolve(
         "if(status = 'queued_for_review', candidate.id, null) as candidate_id",
         "if(status = 'queued_for_review', candidate.name, null) as candidate_display_name",
     )
-    return Resolution(store, rules, materialize(decisions))
+    return Resolution(store, rules, materialize(decisions), index)

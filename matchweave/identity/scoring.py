@@ -89,10 +89,11 @@ def listings(rows: DataFrame, rules: MatchRules, min_score: float, side: str, me
     )
 
 
-def similar_items(probes: DataFrame, offers: DataFrame) -> DataFrame:
+def similar_items(probes: DataFrame, offers: DataFrame, **options) -> DataFrame:
     """Each `item` and `offered_item` whose names are alike enough for their block, with their leaders and `ratio`."""
     items = ["block || text as item", "block || offered_text as offered_item"]
-    return materialize(similar_texts(probes, offers).selectExpr(*items, "leader", "offered_leader", "ratio"))
+    pairs = similar_texts(probes, offers, **options)
+    return materialize(pairs.selectExpr(*items, "leader", "offered_leader", "ratio"))
 
 
 def _listed_sides(
@@ -125,7 +126,8 @@ def candidate_scores(records: DataFrame, entities: DataFrame, rules: MatchRules,
 def best_scores(records: DataFrame, entities: DataFrame, rules: MatchRules, min_score: float) -> DataFrame:
     """Of each record's `candidate_scores` the best, then the smallest id. Namesakes are never paired one by one."""
     probes, offers = _listed_sides(records, entities, rules, min_score)
-    leaders = earliest_per_key(similar_items(probes, offers), ["item"], [F.expr("-ratio"), "offered_leader"])
+    nearest = similar_items(probes, offers, nearest_of="true")
+    leaders = earliest_per_key(nearest, ["item"], [F.expr("-ratio"), "offered_leader"])
     scored = lookup(probes, leaders, ["item"], "inner")
     scored = scored.selectExpr("member.*", "offered_leader as canonical_id", "ratio + bonus as score")
     return earliest_per_key(scored, SOURCE_KEY, [F.expr("-score"), "canonical_id"])

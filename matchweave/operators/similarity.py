@@ -7,18 +7,24 @@ pigeonring principle; Qin and Xiao, 2018). From there, `t / (1 - t)` steps skip
 one of the two texts, and the first half of those steps skip none. So similar texts share a window, either
 as it stands or with one character cut from its second half on one side.
 
+Not every start is needed. Each skipped character spoils only so many of them, so of any one more than all skips can
+spoil, one is sound. In a large search a text therefore probes only that many, those whose windows are rarest.
+
 Texts that share a window then have to agree on length and on letter counts, which is checked inside the
-join. About two pairs per true match are left to be scored.
+join. About two pairs per true match are left to be scored. Crowds of near copies are searched apart; see `crowds`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchweave.functions.subsequences import subsequence_ratio
+from matchweave.operators.crowds import crowd_candidates, find_crowds
 from matchweave.operators.lookup import lookup
-from matchweave.workspace import materialize_counting
+from matchweave.workspace import materialize_counting, materialize_measuring, union_all
 
 WIDEST_WINDOW = 10
 TEXTS_PER_TASK = 50_000
@@ -26,6 +32,11 @@ TEXTS_PER_TASK = 50_000
 TEXTS_PER_TILE = 1_000
 _SAMPLED_PER_TILE = 25
 _TILES_WORTH_LOOKING_FOR = 40
+# A character gives seven windows at most, so the windows of this many fit a broadcast of some tens of megabytes.
+BROADCAST_CHARACTERS = 50_000
+
+TEXT = ("block", "text", "min_ratio")
+INDEX_COLUMNS = "window long, id long, min_ratio double, length int, slack double, once long, twice long, thrice long"
 
 # Three bit sets: the letters (folded to 64) that a text has once, twice and three times. Inserting or
 # deleting a character flips at most one bit.
@@ -45,6 +56,15 @@ _COULD_MATCH = """
         bit_count(probe.once ^ offer.once) + bit_count(probe.twice ^ offer.twice)
             + bit_count(probe.thrice ^ offer.thrice)
     ) <= probe.slack + offer.slack + 1e-6"""
+# A match that lacks `lost` of the probe's characters may add as many of its own as the slack still pays for. Each of
+# both spoils `spoils` starts on average at most, and a lost one its own as well.
+_STARTS_NEEDED = """
+    1 + array_max(transform(
+        sequence(0, int((200 * slack + 1e-6) / (200 - min_ratio))),
+        lost -> lost + floor(spoils * (lost + floor(
+            (200 * slack + 1e-6 - (200 - min_ratio) * lost) / greatest(min_ratio, 1)
+        )))
+    ))"""
 
 
 def _windows(texts: DataFrame, probing: bool) -> DataFrame:
@@ -59,6 +79,7 @@ def _windows(texts: DataFrame, probing: bool) -> DataFrame:
         texts.selectExpr(
             "id",
             "block",
+            "min_ratio",
             "length(text) as length",
             "length(text) * (1 - min_ratio / 100) as slack",
             f"{_LETTER_SETS} as letters",
@@ -66,6 +87,8 @@ def _windows(texts: DataFrame, probing: bool) -> DataFrame:
             f"int(least({steps} / 2 + 1, {WIDEST_WINDOW})) + 1 as first_cut",
             f"repeat(text || '$', int({WIDEST_WINDOW} / (length(text) + 1)) + 2) as ring",
         )
+        .selectExpr("*", "greatest(first_cut - 2, (width - 1) / 2) as spoils")
+        .selectExpr("*", f"{_STARTS_NEEDED} as starts_needed")
         .selectExpr(
             "*", "explode(array_distinct(transform(sequence(1, length + 1), at -> substr(ring, at, width + 1)))) span"
         )
@@ -73,31 +96,70 @@ def _windows(texts: DataFrame, probing: bool) -> DataFrame:
         .selectExpr(
             f"xxhash64(block, overlay(span, '', cut, 1), {probe_is_cut}) as window",
             "id",
+            "min_ratio",
             "length",
             "slack",
             "letters.*",
+            *(["span", "starts_needed"] if probing else []),
         )
     )
 
 
-def _crowded_windows(texts: DataFrame, texts_per_tile: int) -> DataFrame:
-    """How many slices each side of a crowded window needs. A sample will do: this only balances the load."""
+@dataclass(frozen=True)
+class WindowIndex:
+    """The windows of texts that were offered before, as `INDEX_COLUMNS`. Each text also has a row without a window.
+
+    A search that is given the index reads these instead of working them out, and notes the texts that it lacks.
+    """
+
+    rows: DataFrame
+    _lacking: list[DataFrame] = field(default_factory=list)
+
+    @staticmethod
+    def rows_for(texts: DataFrame) -> DataFrame:
+        named = texts.select(F.xxhash64("block", "text").alias("id"), *TEXT)
+        distinct = named.repartition(texts.sparkSession.sparkContext.defaultParallelism, "id").distinct()
+        return _windows(distinct, probing=False).unionByName(distinct.select("id"), allowMissingColumns=True)
+
+    def marked(self, texts: DataFrame) -> DataFrame:
+        known = self.rows.where("window is null").selectExpr("id", "true as is_indexed")
+        return texts.join(known.distinct(), "id", "left")
+
+    def windows(self, offered: DataFrame, min_ratios: list[float]) -> DataFrame:
+        """The windows of the `marked` texts, and of any others that were offered at one of these ratios."""
+        self._lacking.append(lacking := offered.where("is_indexed is null"))
+        return _windows(lacking, probing=False).union(self.rows.where(F.col("min_ratio").isin(min_ratios)))
+
+    def lacking(self) -> DataFrame | None:
+        return union_all(self._lacking) if self._lacking else None
+
+
+def _common_windows(asking: DataFrame, offered: DataFrame, texts_per_tile: int) -> DataFrame:
+    """How often a common window is `offered`, and the slices that its sides need. A sample will do for both."""
     share = min(1.0, _SAMPLED_PER_TILE / texts_per_tile)
-    sample = texts.sample(share, seed=1)
-    probes = _windows(sample.where("probes"), probing=True).selectExpr("window", "true as probes")
-    offers = _windows(sample.where("offers"), probing=False).selectExpr("window", "false")
+    probes = _windows(asking.sample(share, seed=1), probing=True).selectExpr("window", "true as probes")
+    offers = _windows(offered.sample(share, seed=1), probing=False).selectExpr("window", "false")
     per_slice = share * texts_per_tile
     return (
         probes.union(offers)
         .groupBy("window")
         .agg(
+            F.expr("count_if(not probes) as offered"),
             F.expr(f"int(count_if(probes) / {per_slice}) + 1 as probe_slices"),
             F.expr(f"int(count_if(not probes) / {per_slice}) + 1 as offer_slices"),
         )
-        .where("probe_slices > 1 or offer_slices > 1")
+        .where("probe_slices > 1 or offer_slices > 1 or offered > 1")
     )
 
 
+def _rarest_starts(probe_windows: DataFrame, common: DataFrame) -> DataFrame:
+    """The windows of as many spans of each probe as it needs, those first that meet the fewest offers."""
+    met = F.sum(F.zeroifnull("offered")).over(Window.partitionBy("id", "span"))
+    costed = lookup(probe_windows, common.select("window", "offered"), ["window"]).withColumn("met", met)
+    ranked = costed.withColumn("rank", F.dense_rank().over(Window.partitionBy("id").orderBy("met", "span")))
+    return ranked.where("rank <= starts_needed").select(probe_windows.columns)
+
+
 def _tiled(windows: DataFrame, crowded: DataFrame, own: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side, and repeat it for every slice of the other side."""
     sliced = windows.join(crowded, "window", "left").selectExpr(
@@ -108,42 +170,61 @@ def _tiled(windows: DataFrame, crowded: DataFrame, own: str, other: str) -> Data
     return sliced.withColumn("window", F.xxhash64("window", "probe_slice", "offer_slice")).select(windows.columns)
 
 
-def similar_texts(probes: DataFrame, offers: DataFrame, texts_per_tile: int = TEXTS_PER_TILE) -> DataFrame:
+def similar_texts(
+    probes: DataFrame,
+    offers: DataFrame,
+    texts_per_tile: int = TEXTS_PER_TILE,
+    index: WindowIndex | None = None,
+    nearest_of: str | None = None,
+) -> DataFrame:
     """Every pair of a probe's and an offer's text in one block whose ratio reaches the block's minimum.
 
     Both inputs have the non-null columns `block`, `text` and `min_ratio` (0 to 100, one value per block), and
     a `member` of any ordered type. Rows with the same text are compared once, led by their smallest member.
     Returns `block`, `text`, `leader`, `offered_text`, `offered_leader` and `ratio`.
+
+    `nearest_of` is SQL over `offered_leader`. Of the offers that meet it, only the nearest to each probe is sure to
+    be returned, and of equally near ones that with the smallest leader.
     """
     described = ["block", "text", "double(min_ratio) as min_ratio"]
     sides = probes.selectExpr(*described, "true as probes", "member as leader").unionByName(
         offers.selectExpr(*described, "true as offers", "member as offered_leader"), allowMissingColumns=True
     )
-    texts, text_count = materialize_counting(
-        sides.groupBy(F.xxhash64("block", "text").alias("id"), "block", "text", "min_ratio").agg(
-            *(F.min(name).alias(name) for name in ("probes", "offers", "leader", "offered_leader"))
-        )
+    texts = sides.groupBy(F.xxhash64("block", "text").alias("id"), *TEXT).agg(
+        *(F.min(name).alias(name) for name in ("probes", "offers", "leader", "offered_leader"))
     )
-
-    asking = texts.where("probes")
-    offered = lookup(texts.where("offers"), asking.select("block").distinct(), ["block"], "left_semi")
-    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, text_count // TEXTS_PER_TASK)
-    probe_windows = _windows(asking.repartition(tasks, "id"), probing=True)
-    offer_windows = _windows(offered.repartition(tasks, "id"), probing=False)
-    if text_count > _TILES_WORTH_LOOKING_FOR * texts_per_tile:
-        crowded, crowded_count = materialize_counting(_crowded_windows(texts, texts_per_tile))
-        if crowded_count:
-            probe_windows = _tiled(probe_windows, crowded, "probe", "offer")
-            offer_windows = _tiled(offer_windows, crowded, "offer", "probe")
-
-    # Spark cannot tell how much the windows outgrow their texts; the hint keeps it from broadcasting them.
-    candidates = (
-        probe_windows.alias("probe")
-        .join(offer_windows.alias("offer").hint("merge"), "window")
-        .where(_COULD_MATCH)
-        .selectExpr("probe.id", "offer.id as offered_id")
-        .distinct()
+    texts, sizes = materialize_measuring(
+        index.marked(texts) if index else texts,
+        texts="count(*)",
+        asking="count(probes)",
+        offered=f"count_if(offers and {nearest_of or 'true'})",
+        characters="zeroifnull(sum(if(probes, length(text) + 1, 0)))",
+        min_ratios="collect_set(if(probes, min_ratio, null))",
     )
+    asking, members = texts.where("probes"), None
+    offered = lookup(texts.where("offers"), asking.select("block").distinct(), ["block"], "left_semi")
+    if min(sizes["asking"], sizes["offered"]) > texts_per_tile:
+        members = find_crowds(offered.where(nearest_of or "true"), sizes["offered"], texts_per_tile)
+    offered = offered.join(members, "id", "left_anti") if members else offered
+
+    tasks = max(probes.sparkSession.sparkContext.defaultParallelism, sizes["texts"] // TEXTS_PER_TASK)
+    probe_windows, spread = _windows(asking.repartition(tasks, "id"), probing=True), offered.repartition(tasks, "id")
+    offer_windows = index.windows(spread, sizes["min_ratios"]) if index else _windows(spread, probing=False)
+    if index and members:
+        offer_windows = offer_windows.join(members, "id", "left_anti")
+    # Spark cannot tell how much the windows outgrow their texts, so it is told how to join them.
+    strategy = "broadcast" if sizes["characters"] <= BROADCAST_CHARACTERS else "merge"
+    if sizes["asking"] > texts_per_tile and sizes["texts"] > _TILES_WORTH_LOOKING_FOR * texts_per_tile:
+        common, common_count = materialize_counting(_common_windows(asking, offered, texts_per_tile))
+        if common_count:
+            probe_windows = _tiled(_rarest_starts(probe_windows, common), common, "probe", "offer")
+            offer_windows, strategy = _tiled(offer_windows, common, "offer", "probe"), "merge"
+
+    sharing = probe_windows.alias("probe").hint(strategy).join(offer_windows.alias("offer"), "window")
+    candidates = sharing.where(_COULD_MATCH).selectExpr("probe.id", "offer.id as offered_id").distinct()
+    if members:
+        in_crowds = crowd_candidates(asking, sizes["asking"], members, nearest_of is not None, texts_per_tile)
+        candidates = candidates.union(in_crowds)
     probe_texts = asking.select("id", "block", "text", "leader", "min_ratio")
     offer_texts = texts.where("offers").selectExpr("id offered_id", "block", "text offered_text", "offered_leader")
     paired = candidates.join(probe_texts, "id").join(offer_texts, ["offered_id", "block"])
