@@ -23,6 +23,13 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first, or differs from the one before."""
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """`range(start, start + length)` of each pair, end to end."""
     offsets = offsets_of(lengths)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchweave.llm.texts import by_length, whole_text
 from matchweave.operators.components import connected_components
-from matchweave.session import split_skewed_joins
+from matchweave.session import changed_settings, split_skewed_joins
 from matchweave.workspace import in_few_files, materialize_counting
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
@@ -51,6 +53,15 @@ def one_row_per_id(rows: DataFrame, own_id: Column, rank: Column) -> DataFrame:
     return rows.join(repeated, is_repeated, "left_anti").union(chosen.select(f"{best}.*"))
 
 
+def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return one_row_per_id(docs, F.col(id_column), by_length(whole_text(text_column)))
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, have Spark free a query's shuffle files as it ends, for steps that write their result."""
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def once_per_worker(spark: SparkSession, make: Callable[..., Made], *arguments) -> Callable[[], Made]:
     """Broadcast the arguments, and give tasks a way to `make(*arguments)` that a Python worker keeps between them."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})

@@ -1,7 +1,7 @@
 """Ready-made corpus jobs: each applies one operator, with its production settings, to a whole table of a folder.
 
 The folder holds `documents` (doc_id, text, source, ...), `labels` (doc_id, quality, toxic), `embeddings`
-(vec_id, embedding) and `pages` (page_id, url, html), each as `<table>.parquet`.
+(vec_id, embedding), `pages` (page_id, url, html) and `benchmark` (item_id, text), each as `<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from matchweave.llm import mixing, permutation_index
 from matchweave.llm.cross_entropy import fit_matched_models, score_cross_entropy
 from matchweave.llm.extraction import extract_main_text, fit_extractor
 from matchweave.llm.frames import join_side
+from matchweave.llm.importance import draw_by_importance, importance_weights
 from matchweave.llm.layouts import example_pages
+from matchweave.llm.lexical_search import build_lexical_index, search_lexically
 from matchweave.llm.near_duplicates import near_duplicate_groups
 from matchweave.llm.quality_rules import fit_quality_rules, score_quality
 from matchweave.llm.range_join import near_duplicate_vectors
+from matchweave.llm.repeats import remove_repeats
 from matchweave.llm.segmentations import sample_segmentations
-from matchweave.llm.texts import tokenizer_file
+from matchweave.llm.texts import tokenizer_file, whole_text
 from matchweave.llm.token_files import read_token_files, write_token_files
 from matchweave.llm.tokenizing import id_type, tokenize
 from matchweave.llm.toxicity import fit_toxicity, score_toxicity
@@ -118,3 +121,29 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     index = permutation_index.build_index(embeddings)
     return permutation_index.search(index, embeddings.where("vec_id % 20 = 0"), neighbours=20)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut from every document the 50-byte strings that an earlier one has, and give the size and digest of the rest."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"), length=50)
+    size = F.octet_length(whole_text("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item by BM25, and give the best twenty."""
+    index = build_lexical_index(read_table(spark, data_dir, "documents"))
+    hits = search_lexically(index, read_table(spark, data_dir, "benchmark"), results=20)
+    return hits.withColumnRenamed("query_id", "item_id")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by its likeness to the benchmark, and draw a quarter of those with twenty words or more."""
+    docs, target = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return draw_by_importance(importance_weights(docs, target), percent=25, least_words=20, seed=7)

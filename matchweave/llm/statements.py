@@ -1,4 +1,4 @@
-"""The results of the two duplicate jobs stated again in plain DuckDB SQL, with no care for scale."""
+"""The results of some jobs stated again in plain DuckDB SQL, with no care for scale."""
 
 _REACHED = """
     reached(id, other) as (
@@ -53,3 +53,27 @@ TEXT_DUPLICATES = rf"""
         coalesce(components.component_id, doc_id) as component_id,
         coalesce(components.component_id, doc_id) = doc_id as kept
     from documents left join components on id = doc_id"""
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+
+BENCHMARK_MATCHES = f"""
+    with counted as (
+        select doc_id, term, count(*) as tf from (select doc_id, {_TERMS} as term from documents) group by all
+    ),
+    sized as (select doc_id, sum(tf) as n from counted group by doc_id),
+    norms as (select doc_id, 75 + (25 * n * count(*) over ()) // sum(n) over () as m from sized),
+    weights as (
+        select term, floor(1000 * ln((2 * (select count(*) from sized) + 2) / (2 * count(*) + 1)))::bigint as w
+        from counted group by term
+    ),
+    scored as (
+        select item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 12 * m)))::bigint as score
+        from (select item_id, {_TERMS} as term from (select distinct * from benchmark))
+        join weights using (term) join counted using (term) join norms using (doc_id)
+        group by all
+    )
+    select item_id, (row_number() over (partition by item_id order by score desc, doc_id))::int as rank, doc_id, score
+    from scored where score > 0 qualify rank <= 20"""

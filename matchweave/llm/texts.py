@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ from matchweave.llm.arrays import binary_array, bytes_of, offsets_of, ranges
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
+# A term is a run of ASCII letters and digits and of anything beyond ASCII.
+TERM_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 LETTER_OR_DIGIT = bytes(value > 127 or bytes([value]).isalnum() for value in range(256))
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -41,6 +44,15 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
+def ascii_terms(text: Column) -> Column:
+    """The terms of a text, with only A to Z put in lower case."""
+    return F.regexp_extract_all(ascii_lower(text), F.lit(TERM_PATTERN), 0)
+
+
 def by_length(text: Column) -> Column:
     """Orders texts by length and then by code point. The last of them stands for an id that comes with several."""
     return F.struct(F.length(text).alias("length"), text.alias("text"))

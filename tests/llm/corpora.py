@@ -15,6 +15,7 @@ SCHEMAS = {
     "labels": "doc_id long, quality int, toxic int",
     "embeddings": "vec_id long, embedding array<float>, label int",
     "pages": "page_id long, url string, html string",
+    "benchmark": "item_id long, text string",
 }
 SYLLABLES = "an ber co da el fi gor hu in ké lo mi nu or pa ré su ti ül ve".split()
 INSULTS = ["dimwit", "numbskull", "oaf", "windbag"]

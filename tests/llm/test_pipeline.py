@@ -21,6 +21,9 @@ JOB_COLUMNS = {
     jobs.cross_entropy_differences: "doc_id n_tokens target_entropy background_entropy score",
     jobs.quality_scores: "doc_id held_out score predicted",
     jobs.nearest_neighbours: "query_id rank vec_id score",
+    jobs.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
+    jobs.benchmark_matches: "item_id rank doc_id score",
+    jobs.importance_sample: "doc_id n_features weight score rank",
     corpus_pipeline.run: "doc_id sample ids log_probability log_inclusion restores_text",
 }
 
