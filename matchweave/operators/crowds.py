@@ -52,16 +52,18 @@ def _centres(offered: DataFrame, offered_count: int, fewest: int) -> list[str]:
     """The centres of the crowds that a sample shows. It decides only which way a text is searched."""
     sample = [row.text for row in offered.orderBy("id").select("text").take(SAMPLED_TEXTS)]
     enough, centres = max(3, fewest * len(sample) / offered_count), []
-    are_fellows = _ratios(sample, sample) >= FELLOW_RATIO
+    ratios, is_free = _ratios(sample, sample), np.ones(len(sample), bool)
     for _ in range(MOST_CENTRES):
+        are_fellows = (ratios >= FELLOW_RATIO) & is_free & is_free[:, None]
         if (counts := are_fellows.sum(axis=1)).max(initial=0) < enough:
             break
-        fellows = np.flatnonzero(are_fellows[counts.argmax()])
-        texts = [sample[fellow] for fellow in fellows]
-        centre = _median(sample[counts.argmax()], texts)
-        if (_ratios(texts, [centre]) >= MEMBER_RATIO).sum() >= enough and centre not in centres:
-            centres.append(centre)
-        are_fellows[fellows] = are_fellows[:, fellows] = False
+        seed = counts.argmax()
+        # The farther fellows may belong to a neighbouring crowd.
+        nearer = np.argsort(-ratios[seed] * are_fellows[seed])[: counts[seed] // 2 + 1]
+        centre = _median(sample[seed], [sample[fellow] for fellow in nearer])
+        are_members = is_free & (_ratios(sample, [centre])[:, 0] >= MEMBER_RATIO)
+        centres += [centre] if are_members.sum() >= enough else []
+        is_free &= ~(are_members if are_members.sum() >= enough else are_fellows[seed])
     return centres
 
 
@@ -143,8 +145,9 @@ def open_visits(asking: DataFrame, members: DataFrame, only_nearest: bool) -> tu
     visits = materialize(visits)
     close = materialize(_nearest_of_close(visits.select("id", "block", "text", "length").distinct(), members))
     narrowed = visits.join(close, "id", "left").withColumn("min_ratio", F.greatest("min_ratio", "ratio"))
-    beyond_close = _could_reach(f"{2 * _DELETIONS + 2} - abs(length - offered_length)")
-    return narrowed.where(by_triangle).where(beyond_close), close.select("id", "seniority")
+    beyond_close = f"{2 * _DELETIONS + 2} - abs(length - offered_length)"
+    may_hold_more = f"distance + offered_distance >= {beyond_close} and {_could_reach(beyond_close)}"
+    return narrowed.where(by_triangle).where(may_hold_more), close.select("id", "seniority")
 
 
 def crowd_candidates(

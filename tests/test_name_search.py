@@ -60,7 +60,8 @@ def test_crowds_on_both_sides_lose_no_pair_and_are_not_compared_pair_by_pair(spa
     compared = sum(visit["shell_size"] for visit in dicts(opened[0][0]))
     if nearest_of:
         assert {row[0]: row for row in found[::-1]} == {row[0]: row for row in expected[::-1]}
-        assert set(found) <= set(expected) and compared + len(found) < len(expected) / 3
+        assert set(found) <= set(expected)
+        assert compared + len(found) < len(expected) / 3
     else:
         assert found == expected and compared < 0.6 * len(probes) * len(offers)
 
