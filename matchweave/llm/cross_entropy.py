@@ -5,15 +5,15 @@ vocabulary, taken from the target, and one smoothing, so their losses differ onl
 
 With interpolated absolute discounting, P(w | v) = max(c(v, w) - D, 0) / c(v) + backoff(v) × P(w). Each word of a
 text ends one bigram and begins another, so the text's loss is -log(backoff(w) × P(w)) for every word, less a gain
-that only the counted bigrams have. The tables of words and of bigrams grow with the corpus and stay DataFrames.
-Their most frequent rows are also broadcast, which spares the joins about half of all tokens. A word that was not
-broadcast leaves a gap in its text, and a join with the rest of the vocabulary fills it.
+that only the counted bigrams have. The vocabulary and the counts grow with the corpus and stay DataFrames. A text
+is turned into word ids once, and its n-grams then go to their counts in parcels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -22,127 +22,97 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchweave.llm.arrays import list_array, offsets_of
-from matchweave.llm.frames import once_per_worker
+from matchweave.llm.arrays import binary_array, bytes_of, list_array, offsets_of, owners, scramble
+from matchweave.llm.frames import freeing_shuffles, once_per_worker
+from matchweave.llm.parcels import PARCELS, buckets_for, deal, entries_of, unpack_all
 from matchweave.llm.texts import BATCH_BYTES, in_slices, in_small_batches, plain_words, whole_text
-from matchweave.session import split_skewed_joins
+from matchweave.operators.lookup import lookup
 from matchweave.workspace import materialize, materialize_apart, materialize_measuring
 
 CORPORA = ("target", "background")
-# The ids of a word yet to be looked up, of a document's edge and of any word outside the vocabulary. Its own follow.
-GAP, EDGE, UNKNOWN, FIRST_WORD = -1, 0, 1, 2
+# The ids of a document's edge and of any word outside the vocabulary. Its own follow.
+EDGE, UNKNOWN, FIRST_WORD = 0, 1, 2
 WORD_BYTES = 64
 # The rare words are numbered in this many groups side by side.
 ID_GROUPS = 4096
-# A text's gaps with their neighbours' ids. A neighbour that is a gap too has none, and is spelled out if it follows.
-GAPS = "gaps array<struct<word: binary, before: long, after: long, next_word: binary>>"
-
-
-@dataclass(frozen=True)
-class Tokens:
-    """Some texts' word `ids` between edges, and the words at their gaps. Text `i` begins at the edge `offsets[i]`."""
-
-    ids: np.ndarray
-    offsets: np.ndarray
-    missing: pa.Array
-
-    def bigrams(self, id_bound: int) -> np.ndarray:
-        """The number of the bigram that begins at each id but the last, or `GAP` if one of its words is missing."""
-        before, after = self.ids[:-1], self.ids[1:]
-        return np.where((before == GAP) | (after == GAP), GAP, before * id_bound + after)
-
-    def gaps(self) -> pa.Array:
-        at = np.flatnonzero(self.ids == GAP)
-        before, after = (pa.array(ids, mask=ids == GAP) for ids in (self.ids[at - 1], self.ids[at + 1]))
-        following = self.missing.take(pa.array(np.arange(len(at)) + 1, mask=self.ids[at + 1] != GAP))
-        gaps = pa.record_batch({"word": self.missing, "before": before, "after": after, "next_word": following})
-        return list_array(gaps.to_struct_array(), np.searchsorted(at, self.offsets))
-
-
-@dataclass(frozen=True)
-class CommonWords:
-    """The part of a vocabulary that tasks hold. Any other word gets `other_id`, and no id reaches `id_bound`."""
-
-    words: pa.Array
-    other_id: int
-    id_bound: int
-
-    @property
-    def size(self) -> int:
-        return len(self.words) + FIRST_WORD
-
-    def tokens(self, texts: pa.Array) -> Tokens:
-        words = plain_words(texts, WORD_BYTES)
-        known = pc.index_in(words.distinct, self.words).fill_null(self.other_id - FIRST_WORD)
-        ids = (known.to_numpy().astype(np.int64) + FIRST_WORD)[words.index]
-        missing = words.distinct.take(words.index[ids == GAP])
-        return Tokens(np.insert(ids, words.offsets, EDGE), words.offsets + np.arange(len(words.offsets)), missing)
+SLICE_BYTES = 2**21
+# The n-grams that are worth broadcasting are found in this part of the scored texts.
+SAMPLE_ONE_IN = 32
+COUNTED = np.dtype([("ngram", "i8"), ("target", "u4"), ("background", "u4")])
+ASKED = np.dtype([("ngram", "i8"), ("row", "i8")])
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """`rare` has each word that is not `common`, and its id."""
+    """Tasks hold the `common` words, whose ids follow their order. `rare` has each other `word` with its `id`."""
 
-    common: CommonWords
+    common: pa.Array
     rare: DataFrame
+    id_bound: int
 
-    def ngrams_at_gaps(self, rows: DataFrame) -> DataFrame:
-        """In place of `gaps`, a row for each `bigram` that they touch, and for the complement of each one's id."""
-
-        def looked_up(gaps: DataFrame, spelling: str, name: str) -> DataFrame:
-            return gaps.join(self.rare.toDF(spelling, name), spelling, "left").fillna({name: UNKNOWN})
-
-        def bigram(before: str, after: str) -> Column:
-            return F.col(before) * self.common.id_bound + F.col(after)
-
-        split_skewed_joins(rows.sparkSession)
-        kept = rows.drop("gaps").columns
-        gaps = looked_up(rows.select(*kept, F.inline("gaps")), "word", "own")
-        ngrams = F.explode(F.array(F.bitwise_not("own"), bigram("before", "own"), bigram("own", "after")))
-        adjacent = looked_up(gaps.where("next_word is not null"), "next_word", "next")
-        beside_known = gaps.select(*kept, ngrams.alias("bigram")).where("bigram is not null")
-        return beside_known.union(adjacent.select(*kept, bigram("own", "next")))
+    def encode(self, texts: DataFrame) -> DataFrame:
+        """Each row's `id`, a distinct number as `row`, and as `text` the packed ids of an edge and of its words."""
+        common, id_type = self.common, texts.schema["id"].dataType.simpleString()
+
+        def with_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, SLICE_BYTES):
+                words = plain_words(batch["text"], WORD_BYTES)
+                known = pc.index_in(words.distinct, common).fill_null(UNKNOWN - FIRST_WORD)
+                ids = (known.to_numpy() + FIRST_WORD).astype(np.uint32)[words.index]
+                is_missing, offsets = ids == UNKNOWN, words.offsets
+                missing = list_array(words.distinct.take(words.index[is_missing]), offsets_of(is_missing)[offsets])
+                packed = binary_array(np.insert(ids, offsets[:-1], EDGE), offsets + np.arange(len(offsets)))
+                yield pa.record_batch({"id": batch["id"], "text": packed, "missing": missing})
+
+        def with_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in in_slices(batches, SLICE_BYTES):
+                (ids, offsets), found = _unpacked(batch), batch["found"].flatten().to_numpy()
+                ids, gaps = ids.copy(), np.flatnonzero(ids == UNKNOWN)
+                first_gaps = np.repeat(np.searchsorted(gaps, offsets[:-1]), batch["found"].value_lengths().fill_null(0))
+                ids[gaps[first_gaps + (found >> 32)]] = found & 0xFFFFFFFF
+                yield pa.record_batch({"id": batch["id"], "row": batch["row"], "text": binary_array(ids, offsets)})
+
+        def encoded() -> DataFrame:
+            rows = texts.mapInArrow(with_common, f"id {id_type}, text binary, missing array<binary>")
+            rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+            words = lookup(rows.selectExpr("row", "posexplode(missing) as (gap, word)"), self.rare, ["word"], "inner")
+            places = words.selectExpr("row", "shiftleft(bigint(gap), 32) + id as found").repartition("row")
+            found = places.groupBy("row").agg(F.collect_list("found").alias("found"))
+            joined = rows.drop("missing").join(found, "row", "left")
+            return joined.mapInArrow(with_rare, f"id {id_type}, row long, text binary")
+
+        return materialize_apart(texts.sparkSession, encoded)
 
 
 @dataclass(frozen=True)
 class MatchedModels:
-    """`bigrams` has the number of each `bigram` that counts for something, and its count in both corpora.
-
-    `words` has each id as `word`, and for both corpora its `count`, of 1 at least, its `backoff` and its `unigram`.
-    """
+    """`bits` has, by corpus, what each `ngram` that counts adds to a loss. `background` is that corpus, encoded."""
 
     vocabulary: Vocabulary
-    words: DataFrame
-    bigrams: DataFrame
-    discount: float
+    bits: DataFrame
+    background: DataFrame
+
 
-    def _ends(self) -> dict[str, Column]:
-        id_bound = self.vocabulary.common.id_bound
-        return {"before": F.expr(f"bigram div {id_bound}"), "after": F.col("bigram") % id_bound}
+def _unpacked(encoded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = bytes_of(encoded["text"])
+    return data.view(np.uint32), offsets // 4
 
-    def has_common_words(self) -> Column:
-        return F.greatest(*self._ends().values()) < self.vocabulary.common.size
 
-    def has_unknown_word(self) -> Column:
-        return F.lit(UNKNOWN).isin(*self._ends().values())
+def _ngrams(encoded: pa.RecordBatch, id_bound: int) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every word and every bigram of the texts, and the text of each. A word's is its id's complement."""
+    ids, offsets = _unpacked(encoded)
+    ids = ids.astype(np.int64)
+    # The edge that opens a text also closes the one before it.
+    return np.concatenate([~ids, ids * id_bound + np.roll(ids, -1)]), np.tile(owners(offsets), 2)
 
-    def word_bits(self, chosen: Column) -> DataFrame:
-        """By corpus, what each chosen word adds to a loss. The complement of its id stands as its `bigram`."""
-        bits = (F.expr(f"-log2({corpus}.backoff * {corpus}.unigram) as {corpus}") for corpus in CORPORA)
-        return self.words.where(chosen).select(F.bitwise_not("word").alias("bigram"), *bits)
 
-    def bigram_bits(self, chosen: Column, words: DataFrame) -> DataFrame:
-        """By corpus, what the count of each chosen `bigram` of the `words` adds to a loss: zero or less."""
+def _token_count(encoded: DataFrame) -> int:
+    return encoded.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0] // 4
 
-        def bits(corpus: str) -> Column:
-            before, after = F.col(f"before_{corpus}"), F.col(f"after_{corpus}")
-            own = F.greatest(F.col(corpus) - self.discount, F.lit(0)) / before["count"]
-            return (-F.log2(1 + own / (before["backoff"] * after["unigram"]))).alias(corpus)
 
-        bigrams = self.bigrams.where(chosen).withColumns(self._ends())
-        for end in self._ends():
-            bigrams = bigrams.join(words.toDF(end, *(f"{end}_{corpus}" for corpus in CORPORA)), end)
-        return bigrams.select("bigram", *map(bits, CORPORA))
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    own_id = F.col(id_column) if id_column in docs.columns else F.lit(0)
+    return in_small_batches(docs).select(own_id.alias("id"), whole_text(text_column).alias("text"))
 
 
 def _shared_vocabulary(target: DataFrame, broadcast_words: int, least_count: int) -> Vocabulary:
@@ -160,38 +130,33 @@ def _shared_vocabulary(target: DataFrame, broadcast_words: int, least_count: int
     rare = counts.join(F.broadcast(commonest), "word", "left_anti")
     rare = rare.select("word", (first_rare + place * ID_GROUPS + group).alias("id"))
     rare, measured = materialize_measuring(rare, id_bound=f"coalesce(max(id) + 1, {first_rare})")
-    other_id = GAP if measured["id_bound"] > first_rare else UNKNOWN
-    return Vocabulary(CommonWords(common, other_id, measured["id_bound"]), rare)
+    return Vocabulary(common, rare, measured["id_bound"])
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: Vocabulary, corpus: str) -> DataFrame:
-    """Partial counts in a column named for the corpus. A word's own count goes under the complement of its id."""
-    common = vocabulary.common
+def _ngram_counts(target: DataFrame, background: DataFrame, id_bound: int, discount: float) -> DataFrame:
+    """Both corpora's counts of every word, and of each bigram that one of them has more often than the discount."""
+    buckets = buckets_for(_token_count(target.select("text").union(background.select("text"))))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unigrams = np.zeros(common.size, np.int64)
-        for batch in in_slices(batches, BATCH_BYTES):
-            tokens = common.tokens(batch["text"])
-            ids, bigrams = tokens.ids[:-1], tokens.bigrams(common.id_bound)
-            unigrams += np.bincount(ids[ids != GAP], minlength=len(unigrams))
-            yield pa.record_batch(list(np.unique(bigrams[bigrams != GAP], return_counts=True)), ["bigram", corpus])
-        seen = np.flatnonzero(unigrams)
-        yield pa.record_batch([~seen, unigrams[seen]], ["bigram", corpus])
+    def count(batches: Iterator[pa.RecordBatch], corpus: str) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SLICE_BYTES):
+            ngrams, counts = np.unique(_ngrams(batch, id_bound)[0], return_counts=True)
+            yield deal(entries_of(COUNTED, ngram=ngrams, **{corpus: counts}), scramble(ngrams) % buckets)
 
-    def list_gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            yield pa.record_batch({"gaps": common.tokens(batch["text"]).gaps()})
+    def add_up(bucket: pa.Table) -> pa.Table:
+        counted = unpack_all(bucket, COUNTED)
+        places, ngrams = pd.factorize(counted["ngram"])
+        totals = np.array([np.bincount(places, counted[corpus]) for corpus in CORPORA], np.int64)
+        matters = (ngrams < 0) | (totals.max(axis=0) > discount)
+        return pa.table([ngrams[matters], *(total[matters] for total in totals)], ["ngram", *CORPORA])
 
-    counts = texts.mapInArrow(count, f"bigram long, {corpus} long")
-    if common.other_id == GAP:
-        gaps = materialize(texts.mapInArrow(list_gaps, GAPS))
-        counts = counts.union(vocabulary.ngrams_at_gaps(gaps).withColumn(corpus, F.lit(1)))
-    return counts.select("bigram", *(F.col(name) if name == corpus else F.lit(0).alias(name) for name in CORPORA))
+    parcels = target.mapInArrow(partial(count, corpus="target"), PARCELS)
+    parcels = parcels.union(background.mapInArrow(partial(count, corpus="background"), PARCELS))
+    return parcels.groupBy("bucket").applyInArrow(add_up, "ngram long, target long, background long")
 
 
 def _word_table(totals: DataFrame, id_bound: int, discount: float) -> DataFrame:
     """What the models know of single words. Unigrams get half a count each, even an edge or unknown word never seen."""
-    is_word = F.col("bigram") < 0
+    is_word = F.col("ngram") < 0
 
     def sums(corpus: str) -> Column:
         count = F.sum(F.when(is_word, F.col(corpus)).otherwise(0))
@@ -200,17 +165,29 @@ def _word_table(totals: DataFrame, id_bound: int, discount: float) -> DataFrame:
 
     def smoothed(corpus: str) -> Column:
         count = F.greatest(F.col(corpus)["count"], F.lit(1))
-        backoff = 1 - F.col(corpus)["kept"] / count
+        spare = count - F.col(corpus)["kept"]
         unigram = (F.col(corpus)["count"] + 0.5) / (measured[corpus] + measured["size"] / 2)
-        return F.struct(count.alias("count"), backoff.alias("backoff"), unigram.alias("unigram")).alias(corpus)
+        return F.struct(count.alias("count"), spare.alias("spare"), unigram.alias("unigram")).alias(corpus)
 
     unseen = totals.sparkSession.range(FIRST_WORD, numPartitions=1).selectExpr("~id", *("0" for _ in CORPORA))
-    word = F.when(is_word, F.bitwise_not("bigram")).otherwise(F.expr(f"bigram div {id_bound}"))
+    word = F.when(is_word, F.bitwise_not("ngram")).otherwise(F.expr(f"ngram div {id_bound}"))
     words = totals.union(unseen).groupBy(word.alias("word")).agg(*map(sums, CORPORA))
     words, measured = materialize_measuring(words, size="count(*)", **{name: f"sum({name}.count)" for name in CORPORA})
     return words.select("word", *map(smoothed, CORPORA))
 
 
+def _ngram_bits(totals: DataFrame, id_bound: int, discount: float) -> DataFrame:
+    """By corpus, what each word adds to a loss, and what the count of each bigram adds, which is zero or less."""
+    words, bigrams = _word_table(totals, id_bound, discount), totals.where("ngram >= 0")
+    for word, trait in ((f"ngram div {id_bound}", "spare"), (f"ngram % {id_bound}", "unigram")):
+        traits = words.selectExpr("word", *(f"{corpus}.{trait} as {corpus}_{trait}" for corpus in CORPORA))
+        bigrams = lookup(bigrams.withColumn("word", F.expr(word)), traits, ["word"]).drop("word")
+    gain = f"-log2(1 + greatest({{0}} - double({discount}), 0) / ({{0}}_spare * {{0}}_unigram)) as {{0}}"
+    cost = "-log2({0}.spare / {0}.count * {0}.unigram)"
+    of_words = words.selectExpr("~word", *map(cost.format, CORPORA))
+    return bigrams.selectExpr("ngram", *map(gain.format, CORPORA)).union(of_words)
+
+
 def fit_matched_models(
     target: DataFrame,
     background: DataFrame,
@@ -218,40 +195,92 @@ def fit_matched_models(
     least_count: int = 2,
     discount: float = 1.0,
     text_column: str = "text",
+    id_column: str = "doc_id",
 ) -> MatchedModels:
     """Count every token of both corpora, in all the words that the target has at least `least_count` times.
 
-    Words are runs of letters and digits in lower case. One that the target has less often is the same unknown word
-    to both models. With a `discount` of 1 a bigram seen once counts for nothing, so a document does not vouch for
-    itself. Repeated rows count again, a null text is empty, and the model of an empty corpus is uniform.
-    At most `broadcast_words` words are broadcast and the others are joined; scores do not depend on that number.
+    Words are runs of letters and digits in lower case, and a run of over 64 bytes counts as several. One that the
+    target has less often is the same unknown word to both models. With a `discount` of 1 a bigram seen once counts
+    for nothing, so a document does not vouch for itself. Repeated rows count again, a null text is empty, and the
+    model of an empty corpus is uniform. At most `broadcast_words` words are broadcast and the others are joined;
+    scores do not depend on that number. The id column is needed only for `score_background`.
     """
     if discount <= 0:
         raise ValueError("discount must be positive")
-    target, background = (docs.select(whole_text(text_column).alias("text")) for docs in (target, background))
-    vocabulary = _shared_vocabulary(in_small_batches(target), broadcast_words, least_count)
-
-    def count() -> DataFrame:
-        partial = _count_ngrams(target, vocabulary, "target").union(_count_ngrams(background, vocabulary, "background"))
-        totals = partial.groupBy("bigram").agg(*(F.sum(corpus).alias(corpus) for corpus in CORPORA))
-        return totals.where((F.col("bigram") < 0) | (F.greatest(*CORPORA) > discount))
+    spark, corpora = target.sparkSession, [_texts(docs, id_column, text_column) for docs in (target, background)]
 
-    totals = materialize_apart(target.sparkSession, count)
-    words = _word_table(totals, vocabulary.common.id_bound, discount)
-    return MatchedModels(vocabulary, words, totals.where("bigram >= 0"), discount)
+    def bits() -> DataFrame:
+        totals = materialize(_ngram_counts(vocabulary.encode(corpora[0]), encoded, vocabulary.id_bound, discount))
+        return _ngram_bits(totals, vocabulary.id_bound, discount)
 
+    with freeing_shuffles(spark):
+        vocabulary = _shared_vocabulary(corpora[0], broadcast_words, least_count)
+        encoded = vocabulary.encode(corpora[1])
+        return MatchedModels(vocabulary, materialize_apart(spark, bits), encoded)
 
-def _least_of_commonest(frequencies: DataFrame, most_rows: int) -> float:
-    """The lowest frequency that at most `most_rows` rows reach. N tokens have under √(2N) distinct frequencies."""
-    reached_by = F.sum("count").over(Window.orderBy(F.desc("frequency")))
-    histogram = frequencies.groupBy("frequency").count().withColumn("reached_by", reached_by)
-    return histogram.where(F.col("reached_by") <= most_rows).agg(F.min("frequency")).first()[0] or float("inf")
 
+def _commonest_bits(encoded: DataFrame, models: MatchedModels, most: int) -> pa.Table:
+    """The bits of the n-grams that a sample of the texts has most often, with zeros for those that do not count."""
+    id_bound = models.vocabulary.id_bound
 
-def _indexed(words: pa.Table, bigrams: pa.Table) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    """A hash index of the bigrams, and both tables' bits by corpus, with a last column of zeros for what they lack."""
-    bits = (np.array([table[corpus].to_numpy() for corpus in CORPORA]) for table in (words, bigrams))
-    return pd.Index(bigrams["bigram"].to_numpy()), *(np.pad(each, ((0, 0), (0, 1))) for each in bits)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SLICE_BYTES):
+            yield pa.record_batch(list(np.unique(_ngrams(batch, id_bound)[0], return_counts=True)), ["ngram", "count"])
+
+    sample = encoded.where(F.xxhash64("row") % SAMPLE_ONE_IN == 0).mapInArrow(count, "ngram long, count long")
+    counts = sample.groupBy("ngram").agg(F.sum("count").alias("count")).where("count > 1")
+    commonest = materialize(counts.orderBy(F.desc("count"), "ngram").limit(most).select("ngram"))
+    known = models.bits.join(F.broadcast(commonest), "ngram", "left_semi")
+    return commonest.join(known, "ngram", "left").fillna(0).toArrow()
+
+
+def _indexed(bits: pa.Table) -> tuple[pd.Index, np.ndarray]:
+    """A hash index of the n-grams, and their bits by corpus, with a last column of zeros for what it lacks."""
+    by_corpus = np.array([bits[corpus].to_numpy() for corpus in CORPORA])
+    return pd.Index(bits["ngram"].to_numpy()), np.pad(by_corpus, ((0, 0), (0, 1)))
+
+
+def _answer(parcels: pa.Table, bits: pa.Table) -> pa.Table:
+    """Per text that asked a bucket about any n-gram that counts, the sum of their bits."""
+    asked, (index, by_corpus) = unpack_all(parcels, ASKED), _indexed(bits)
+    places = index.get_indexer(asked["ngram"])
+    askers, rows = pd.factorize(asked["row"][places >= 0])
+    sums = (np.bincount(askers, each).astype(float) for each in by_corpus[:, places[places >= 0]])
+    return pa.table([rows, *sums], ["row", *CORPORA])
+
+
+def _scores(encoded: DataFrame, models: MatchedModels, id_column: str, broadcast_ngrams: int) -> DataFrame:
+    id_bound, id_type = models.vocabulary.id_bound, encoded.schema["id"].dataType.simpleString()
+    commonest = once_per_worker(encoded.sparkSession, _indexed, _commonest_bits(encoded, models, broadcast_ngrams))
+    buckets, bits = buckets_for(_token_count(encoded) + models.bits.count()), "target double, background double"
+
+    def of_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, by_corpus = commonest()
+        for batch in in_slices(batches, SLICE_BYTES):
+            ngrams, texts = _ngrams(batch, id_bound)
+            sums = (np.bincount(texts, each) for each in by_corpus.take(index.get_indexer(ngrams), axis=1))
+            columns = [batch["row"], batch["id"], np.bincount(texts) // 2, *sums]
+            yield pa.record_batch(columns, ["row", "id", "n_tokens", *CORPORA])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches, SLICE_BYTES):
+            ngrams, texts = _ngrams(batch, id_bound)
+            rare = np.flatnonzero(commonest()[0].get_indexer(ngrams) < 0)
+            asked = entries_of(ASKED, ngram=ngrams[rare], row=batch["row"].to_numpy()[texts[rare]])
+            yield deal(asked, scramble(ngrams[rare]) % buckets)
+
+    def bucket_of(ngrams: pa.Array) -> pa.Array:
+        return pa.array(scramble(ngrams.to_numpy()) % buckets)
+
+    known = models.bits.withColumn("bucket", F.arrow_udf(bucket_of, "long")("ngram")).groupBy("bucket")
+    asked = encoded.mapInArrow(ask, PARCELS).groupBy("bucket")
+    of_rare = asked.cogroup(known).applyInArrow(_answer, f"row long, {bits}")
+    parts = encoded.mapInArrow(of_common, f"row long, id {id_type}, n_tokens long, {bits}")
+    rare_sums = of_rare.groupBy("row").agg(*(F.sum(corpus).alias(f"rare_{corpus}") for corpus in CORPORA))
+    entropies = (F.expr(f"sum({name} + zeroifnull(rare_{name})) / sum(n_tokens) {name}_entropy") for name in CORPORA)
+    by_id = parts.join(rare_sums, "row", "left").groupBy(F.col("id").alias(id_column))
+    scored = by_id.agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
+    return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
 
 
 def score_cross_entropy(
@@ -264,42 +293,15 @@ def score_cross_entropy(
     """Per id: `n_tokens`, both models' bits per token over the whole text, and their difference as `score`.
 
     The lower the score, the more a document is like the target. The closing edge counts as a token, so a null or
-    empty text has one. Rows that share an id, null included, are scored together, and other columns are dropped.
-    At most `broadcast_bigrams` rows of the models are broadcast; the result does not depend on that number.
+    empty text has one. Rows that share an id, null included, are scored together, other columns are dropped, and an
+    empty table gives no rows. At most `broadcast_bigrams` rows of the models are broadcast; the result does not
+    depend on that number.
     """
-    common, frequency = models.vocabulary.common, F.col("target") + F.col("background")
-    is_common, has_common_words = F.col("word") < common.size, models.has_common_words()
-    common_words = F.broadcast(models.words.where(is_common))
-    frequencies = models.bigrams.where(has_common_words).select(frequency.alias("frequency"))
-    is_frequent = frequency >= _least_of_commonest(frequencies, broadcast_bigrams)
-    by_id = models.word_bits(is_common).toArrow().sort_by([("bigram", "descending")])
-    commonest = models.bigram_bits(has_common_words & is_frequent, common_words).toArrow()
-    tables = once_per_worker(docs.sparkSession, _indexed, by_id, commonest)
-
-    def losses_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, word_bits, bigram_bits = tables()
-        for batch in in_slices(batches):
-            tokens = common.tokens(batch["text"])
-            bigrams, offsets = tokens.bigrams(common.id_bound), tokens.offsets
-            places = index.get_indexer(bigrams)
-            losses = word_bits.take(tokens.ids[:-1], axis=1) + bigram_bits.take(places, axis=1)
-            is_rare = (places < 0) & (bigrams != GAP)
-            rare = list_array(bigrams[is_rare], offsets_of(is_rare)[offsets])
-            columns = [batch["id"], np.diff(offsets), *np.add.reduceat(losses, offsets[:-1], axis=1), rare]
-            yield pa.record_batch([*columns, tokens.gaps()], ["id", "n_tokens", *CORPORA, "rare", "gaps"])
-
-    texts = in_small_batches(docs).select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
-    id_type, bits = texts.schema["id"].dataType.simpleString(), "target double, background double"
-    losses = materialize(texts.mapInArrow(losses_of, f"id {id_type}, n_tokens long, {bits}, rare array<long>, {GAPS}"))
-    at_gaps = models.vocabulary.ngrams_at_gaps(losses.select("id", "gaps"))
-    # A gap may turn out to be the unknown word, so that word's rows are joined even where they are broadcast.
-    rare_bits = (
-        models.bigram_bits(has_common_words & (~is_frequent | models.has_unknown_word()), common_words)
-        .union(models.bigram_bits(~has_common_words, models.words))
-        .union(models.word_bits(~is_common | (F.col("word") == UNKNOWN)))
-    )
-    joined = losses.select("id", F.explode("rare").alias("bigram")).union(at_gaps).join(rare_bits, "bigram")
-    parts = losses.drop("rare", "gaps").unionByName(joined.drop("bigram"), allowMissingColumns=True)
-    entropies = ((F.sum(corpus) / F.sum("n_tokens")).alias(f"{corpus}_entropy") for corpus in CORPORA)
-    scored = parts.groupBy(F.col("id").alias(id_column)).agg(F.sum("n_tokens").alias("n_tokens"), *entropies)
-    return scored.withColumn("score", F.col("target_entropy") - F.col("background_entropy"))
+    with freeing_shuffles(docs.sparkSession):
+        encoded = models.vocabulary.encode(_texts(docs.select(id_column, text_column), id_column, text_column))
+    return _scores(encoded, models, id_column, broadcast_bigrams)
+
+
+def score_background(models: MatchedModels, id_column: str = "doc_id", broadcast_bigrams: int = 1_000_000) -> DataFrame:
+    """`score_cross_entropy` of the background corpus itself, whose texts are not read again."""
+    return _scores(models.background, models, id_column, broadcast_bigrams)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.llm import mixing, permutation_index
-from matchweave.llm.cross_entropy import fit_matched_models, score_cross_entropy
+from matchweave.llm.cross_entropy import fit_matched_models, score_background
 from matchweave.llm.extraction import extract_main_text, fit_extractor
 from matchweave.llm.frames import join_side
 from matchweave.llm.importance import draw_by_importance, importance_weights
@@ -107,7 +107,7 @@ def cross_entropy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more each document is like those labelled good and harmless than like the whole corpus."""
     docs, labels = training_data(spark, data_dir, "quality = 1 and toxic = 0")
     target = docs.join(join_side(labels.where("label").select("doc_id")), "doc_id", "left_semi")
-    return score_cross_entropy(docs, fit_matched_models(target, background=docs))
+    return score_background(fit_matched_models(target, background=docs))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from itertools import pairwise
 
 import pytest
 
+from matchweave.llm import jobs
 from matchweave.llm.cross_entropy import fit_matched_models, score_cross_entropy
-from tests.llm.corpora import DOCS, prose
+from tests.llm.corpora import DOCS, is_held_out, labelled_corpus, prose, write_corpus
 from tests.support import assert_same_rows, dicts, frame
 
 COLUMNS = ("doc_id", "n_tokens", "target_entropy", "background_entropy", "score")
@@ -82,3 +83,13 @@ def test_words_that_neither_corpus_has_are_scored(spark, target):
     rows, corpus = [*enumerate(["a b new c", "new words", None])], frame(spark, DOCS, enumerate(target))
     models = fit_matched_models(corpus, corpus.where("false"), 1)
     assert_same_rows(dicts(score_cross_entropy(frame(spark, DOCS, rows), models)), plain_scores(target, [], rows))
+
+
+def test_the_job_scores_all_documents_against_the_good_ones_and_cuts_a_very_long_word(spark, tmp_path):
+    tables = labelled_corpus(100)
+    rows = [row[:2] for row in tables["documents"]]
+    target = [text for doc_id, text in rows if doc_id % 7 > 1 and not is_held_out(doc_id)]
+    data_dir = write_corpus(tmp_path, documents=[*rows, (100, "x" * 64 + "an")], labels=tables["labels"])
+    rows.append((100, "x" * 64 + " an"))
+    expected = plain_scores(target, [text for _, text in rows], rows)
+    assert_same_rows(jobs.cross_entropy_differences(spark, data_dir), expected)
