@@ -112,7 +112,7 @@ def split_words(texts: pa.Array, in_word: bytes = NOT_SPACE, longest: int | None
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, text_offsets))
 
 
-def plain_words(texts: pa.Array, longest: int) -> Words:
+def plain_words(texts: pa.Array, longest: int | None = None) -> Words:
     """The runs of letters, marks and digits of any script, in lower case."""
     without_wide_symbols = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
     return split_words(pc.utf8_lower(without_wide_symbols), LETTER_OR_DIGIT, longest)

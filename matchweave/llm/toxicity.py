@@ -1,220 +1,192 @@
-"""Toxicity by compression distance: which of two zstandard dictionaries describes a window more briefly?
+"""Toxicity by compression distance: how much shorter does a window of text get when toxic text is known too?
 
-Abuse is a few words in an otherwise ordinary text, and in a long window their few saved bytes drown in noise.
-So a window is one word, and the toxic dictionary is trained only on the windows that set toxic documents apart.
-A window is flagged when that dictionary beats the ordinary one by a calibrated number of bytes, and a document
-is scored by its densest stretch of flagged windows, wherever in the text that lies.
+One zstandard dictionary is trained on ordinary documents and others on toxic ones, all on running text. Every
+window of eight words is compressed with the ordinary dictionary, and again with a toxic one added to it. A window
+is flagged when that saves a calibrated number of bytes, and a document is scored by the stretch whose flagged
+windows save most, wherever in the text that lies.
+
+Abuse is a few words in an otherwise ordinary text, so two things keep its few saved bytes from drowning in noise.
+Words are spelled as codes of equal length, so that only whole words and runs of them can match. And there are
+several toxic dictionaries, of which the one that saves least counts: what recurs in toxic text gets into all of
+them, while the bystanders that the trainer cuts out with it differ.
 """
 
 from __future__ import annotations
 
-import math
-import random
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchweave.llm.arrays import owners
-from matchweave.llm.frames import join_side, spare_name
-from matchweave.llm.near_duplicates import shingle_sets
+from matchweave.llm.arrays import binary_array, list_array, offsets_of, owners, ranges, scramble
+from matchweave.llm.dictionaries import compressed_lengths, compressor_for, train_dictionaries
+from matchweave.llm.frames import once_per_worker, spare_name
 from matchweave.llm.texts import in_slices, in_small_batches, plain_words, slices_of, whole_text
 from matchweave.llm.training import fit_lasso_logistic, labelled_sample, probability
-from matchweave.workspace import in_few_files, materialize, materialize_measuring, scratch_scope
-
-WINDOW_BYTES = 32
-STRETCH_WINDOWS = 256
-# Each distinct window of a slice is compressed once, so larger slices save work.
-SLICE_BYTES = 3 * 2**19
-
-# The fast levels keep one place per hash, and so overlook some of a dictionary's words; this searches them all.
-SEARCH = {"strategy": zstandard.STRATEGY_GREEDY, "search_log": 6, "min_match": 4, "hash_log": 16, "chain_log": 17}
-DICTIONARY_WINDOWS = 12_000
-# The compressor seeks no match near the end of its input, and stores very short inputs as they are.
-PADDING = bytes(24)
-# Marks around a window, too short to be matched alone.
-FRAME = b"\1\2\3%b\4\5\6"
-
-# A telling window is this many times as frequent in toxic text, by at least this log likelihood ratio.
-LIFT = 100
-LEAST_EVIDENCE = 7.0
-# Windows that begin alike pool their evidence, which finds the rarer inflections of a word.
-STEM_BYTES = (4, 5, 6, 7)
-# Each toxic document names only its most telling windows, so that many copies of one cannot fill the dictionary.
-VOTES = 6
-
-
-def _spelled(window: bytes) -> bytes:
-    """A window as it is compressed: between marks, and then once more backwards.
-
-    Lengths come in whole bytes. Spelled so, a known window is still one match, while one that merely resembles
-    known ones pays for every difference twice, which is more than the rounding.
-    """
-    framed = FRAME % window
-    return framed + framed[::-1]
-
-
-def _train_dictionary(windows: Sequence[bytes]) -> bytes:
-    """A dictionary with room for all the windows. If they are too few for the trainer, it is the windows themselves."""
-    framed = [_spelled(window) for window in windows]
-    content = b"".join(framed) + PADDING
-    shuffler = random.Random(0)
-    samples = [b"".join(shuffler.sample(framed, len(framed))) for _ in range(8)]
-    try:
-        trained = zstandard.train_dictionary(2 * len(content) + 1024, samples, k=256, d=6, split_point=1.0)
-    except zstandard.ZstdError:
-        return content
-    # The trainer cuts its segments anywhere, and so loses a few windows.
-    content = trained.as_bytes()
-    return content + b"".join(window for window in framed if window not in content) + PADDING
-
-
-def compressed_lengths(windows: pa.Array, dictionary: bytes) -> np.ndarray:
-    """The bytes that each window takes when it is compressed alone with the dictionary."""
-    parameters = zstandard.ZstdCompressionParameters.from_level(5, **SEARCH)
-    prepared = zstandard.ZstdCompressionDict(dictionary)
-    prepared.precompute_compress(compression_params=parameters)
-    compress = zstandard.ZstdCompressor(dict_data=prepared, compression_params=parameters).compress
-    spellings = map(_spelled, windows.to_numpy(zero_copy_only=False))
-    return np.array([len(compress(spelling + PADDING)) for spelling in spellings], np.int64)
-
-
-@dataclass(frozen=True)
-class ToxicityModel:
-    toxic_dictionary: bytes
-    ordinary_dictionary: bytes
-    # By a window's length under the toxic dictionary: how much longer the ordinary one must make it, to flag it.
-    least_savings: dict[int, int] = field(default_factory=dict)
-    intercept: float = 0.0
-    peak_weight: float = 0.0
-    length_weight: float = 0.0
+from matchweave.workspace import concurrently, materialize, scratch_scope
 
-    def flags(self, windows: pa.Array) -> np.ndarray:
-        lengths = compressed_lengths(windows, self.toxic_dictionary)
-        suspects = np.flatnonzero(np.isin(lengths, list(self.least_savings)))
-        savings = compressed_lengths(windows.take(suspects), self.ordinary_dictionary) - lengths[suspects]
-        flagged = np.zeros(len(windows), bool)
-        flagged[suspects] = savings >= [self.least_savings[length] for length in lengths[suspects].tolist()]
-        return flagged
+WINDOW_WORDS = 8
+STEP_WORDS = 4
+STRETCH_WINDOWS = 64
+CODE_BYTES = 20
+CONTEXT_WORDS = 2
+# In the scripts that are written without spaces, each character counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}])"
 
-    def _measure_slice(self, texts: pa.Array) -> pa.Array:
-        windows = plain_words(texts, WINDOW_BYTES)
-        flagged = np.flatnonzero(self.flags(windows.distinct)[windows.index])
-        rows = np.searchsorted(windows.offsets, flagged, side="right") - 1
-        stretch_ends = np.minimum(flagged + STRETCH_WINDOWS, windows.offsets[rows + 1])
-        peaks = np.zeros(len(texts), np.int64)
-        np.maximum.at(peaks, rows, np.searchsorted(flagged, stretch_ends) - np.arange(len(flagged)))
-        return pa.StructArray.from_arrays([np.log1p(peaks), np.log1p(np.diff(windows.offsets))], ["peak", "length"])
+# Training text is cut into passages at places that its own words choose, so that copied text counts once.
+USUAL_PASSAGE_WORDS = 32
+MOST_PASSAGE_WORDS = 48
+# By label. The ordinary dictionary is the larger, so that it knows whatever is common in both kinds of text.
+DICTIONARIES = {
+    0: {"count": 1, "largest": 2**20, "shrink": 4, "segment": 2},
+    1: {"count": 4, "largest": 160 * 2**10, "shrink": 16, "segment": 3},
+}
 
-    def measures(self, text: Column) -> Column:
-        """On a log scale, the most flagged windows in any stretch as `peak`, and all windows as `length`."""
+# One in so many labelled documents is kept out of the dictionaries, to choose among these least savings in bytes.
+CALIBRATING_ONE_IN = 5
+LEAST_SAVINGS = tuple(range(4, 25))
+PENALTY = 0.0005
 
-        def measure(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._measure_slice(texts[rows]) for rows in slices_of(texts, SLICE_BYTES)])
 
-        return F.arrow_udf(measure, "peak double, length double")(text)
+class Spelling(NamedTuple):
+    """Some texts as they are compressed: text `i` is the rows `offsets[i]` to `offsets[i + 1]` of `codes`."""
 
+    codes: np.ndarray
+    offsets: np.ndarray
 
-def _without_most_copies(sample: DataFrame) -> DataFrame:
-    """One document per label and lowest shingle hash, lest the words of a much copied toxic text all look telling."""
 
-    def lowest_hash(texts: pa.Array) -> pa.Array:
-        sets = (shingle_sets(texts[rows], width=3) for rows in slices_of(texts))
-        return pa.concat_arrays([pa.array(np.append(hashes, 0)[at[:-1]], mask=np.diff(at) == 0) for hashes, at in sets])
+def spell(texts: pa.Array) -> Spelling:
+    """Give each word, in lower case, sixteen bytes of its own after four that depend on the two words before it.
 
-    hashed = sample.withColumn("lowest", F.arrow_udf(lowest_hash, "long")("text"))
-    return sample.join(join_side(hashed.groupBy("label", "lowest").agg(F.min("id").alias("id"))), "id", "left_semi")
-
-
-def _windows_of(sample: DataFrame) -> DataFrame:
-    """One row for each distinct `window` of each document."""
-
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The compressor remembers one place for any few bytes. Those four lead it to where the dictionary has the same
+    three words in a row, however common each of them is, and so to a known phrase.
+    """
+    words = plain_words(pc.replace_substring_regex(texts, UNSPACED, r" \1 "))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words.distinct.to_pylist())), "<u4").reshape(-1, 4)
+    own, context = hashes[words.index], np.zeros(len(words.index) + 1, "<u4")
+    for part in range(CONTEXT_WORDS):
+        context[1:] = context[:-1] ^ own[:, part]
+        context[words.offsets] = 0
+    return Spelling(np.column_stack([context[:-1] ^ own[:, -1], own]), words.offsets)
+
+
+def _cut(offsets: np.ndarray, length: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, start and end of a span every `step`. Those at a row's ends are cut short, so all is covered alike."""
+    sizes, overlap = np.diff(offsets), length - step
+    counts = np.where(sizes > 0, -(-(sizes + overlap) // step), 0)
+    rows = owners(offsets_of(counts))
+    starts = offsets[rows] - overlap + step * ranges(np.zeros_like(counts), counts)
+    return rows, np.maximum(starts, offsets[rows]), np.minimum(starts + length, offsets[rows + 1])
+
+
+def _passages(sample: DataFrame) -> DataFrame:
+    def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            windows = plain_words(batch["text"], WINDOW_BYTES)
-            pairs = pa.array(owners(windows.offsets) << 32 | windows.index).unique().to_numpy()
-            documents = batch.drop_columns("text").take(pairs >> 32)
-            yield documents.append_column("window", windows.distinct.take(pairs & 0xFFFFFFFF))
-
-    return sample.mapInArrow(list_windows, sample.drop("text").withColumn("window", F.lit(b"")).schema)
-
-
-def _evidence(toxic_share: float) -> Column:
-    """The log likelihood ratio of the counts `toxic` and `ordinary`: a telling window against any window."""
-    telling_share = LIFT * toxic_share / (LIFT * toxic_share + 1 - toxic_share)
-    for_it, against_it = math.log(telling_share / toxic_share), math.log((1 - toxic_share) / (1 - telling_share))
-    return F.col("toxic") * for_it - F.col("ordinary") * against_it
+            codes, offsets = spell(batch["text"])
+            cuts = np.union1d(offsets, np.flatnonzero(codes[:, 0] % USUAL_PASSAGE_WORDS == 0))
+            _, starts, _ = _cut(cuts, MOST_PASSAGE_WORDS, MOST_PASSAGE_WORDS)
+            yield pa.record_batch({"passage": binary_array(codes, np.r_[starts, len(codes)] * codes.shape[1])})
+
+    return sample.select("text").mapInArrow(list_passages, "passage binary")
+
+
+class _Scales:
+    """The compressors of one worker."""
+
+    def __init__(self, ordinary: bytes, toxic: Sequence[bytes]):
+        self.ordinary = compressor_for(ordinary)
+        self.toxic = [compressor_for(ordinary + dictionary) for dictionary in toxic]
+
+    def savings(self, data: bytes, spans: np.ndarray, least: int) -> np.ndarray:
+        """The bytes that every toxic dictionary saves on each span; once that is below `least` it is left there."""
+        ordinary = compressed_lengths(self.ordinary, data, spans)
+        savings = ordinary.copy()
+        for compressor in self.toxic:
+            suspects = np.flatnonzero(savings >= least)
+            saved = ordinary[suspects] - compressed_lengths(compressor, data, spans[suspects])
+            savings[suspects] = np.minimum(savings[suspects], saved)
+        return savings
+
+    def measure(self, texts: pa.Array, least_savings: Sequence[int]) -> np.ndarray:
+        codes, offsets = spell(texts)
+        rows, starts, ends = _cut(offsets, WINDOW_WORDS, STEP_WORDS)
+        spans = np.column_stack([starts, ends - starts]) * CODE_BYTES
+        savings = self.savings(codes.tobytes(), spans, min(least_savings))
+        peaks = np.zeros((len(least_savings), len(texts)), np.int64)
+        for peak, least in zip(peaks, least_savings):
+            flagged = np.flatnonzero(savings >= least)
+            stretch_ends = np.minimum(flagged + STRETCH_WINDOWS, np.searchsorted(rows, rows[flagged], side="right"))
+            saved = offsets_of(savings[flagged])
+            np.maximum.at(peak, rows[flagged], saved[np.searchsorted(flagged, stretch_ends)] - saved[:-1])
+        return np.column_stack([np.log1p(np.diff(offsets)), *peaks / CODE_BYTES])
+
+
+def _measures(
+    spark: SparkSession, text: Column, ordinary: bytes, toxic: Sequence[bytes], least_savings: Sequence[int]
+) -> Column:
+    """The log of a text's words, and for each least saving the most words' worth that flags save in any stretch."""
+    scales = once_per_worker(spark, _Scales, ordinary, toxic)
+
+    def measure(texts: pa.Array) -> pa.Array:
+        measured = np.vstack([scales().measure(texts[rows], least_savings) for rows in slices_of(texts)])
+        return list_array(measured.ravel(), np.arange(len(texts) + 1) * measured.shape[1])
+
+    return F.arrow_udf(measure, "array<double>")(text)
 
 
-def _most(windows: DataFrame, measure: str) -> list[bytes]:
-    return windows.orderBy(F.desc(measure), "window").limit(DICTIONARY_WINDOWS).toArrow()["window"].to_pylist()
-
-
-def _telling_windows(sample: DataFrame, counts: DataFrame, evidence: Column) -> list[bytes]:
-    whole = F.concat("window", F.lit(b" "))
-    stems = F.explode(F.array_distinct(F.array(whole, *(F.substring(whole, 1, size) for size in STEM_BYTES))))
-    pooled = counts.withColumn("stem", stems).groupBy("stem").agg(*_total_counts())
-    telling = pooled.select("stem", evidence.alias("evidence")).where(F.col("evidence") >= LEAST_EVIDENCE)
-    strongest = counts.where(evidence > 0).withColumn("stem", stems).join(telling, "stem")
-    strongest = join_side(strongest.groupBy("window").agg(F.max("evidence").alias("evidence")))
-    found = _windows_of(sample.where("label = 1")).join(strongest, "window")
-    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("evidence"), F.xxhash64("id", "window")))
-    return _most(found.withColumn("place", place).where(F.col("place") <= VOTES).groupBy("window").count(), "count")
-
-
-def _total_counts() -> list[Column]:
-    return [F.sum(name).alias(name) for name in ("toxic", "ordinary")]
-
-
-def _calibrate_savings(model: ToxicityModel, counts: DataFrame, evidence: Column) -> dict[int, int]:
-    """For each compressed length, the threshold on the saving whose flagged windows carry the most evidence."""
-
-    def length_under(dictionary: bytes) -> Column:
-        return F.arrow_udf(lambda windows: pa.array(compressed_lengths(windows, dictionary)), "long")("window")
-
-    length = length_under(model.toxic_dictionary)
-    measured = counts.withColumns({"length": length, "saving": length_under(model.ordinary_dictionary) - length})
-    cells = measured.groupBy("length", "saving").agg(*_total_counts())
-    above = cells.withColumn("evidence", F.sum(evidence).over(Window.partitionBy("length").orderBy(F.desc("saving"))))
-    best = above.where(F.col("evidence") >= LEAST_EVIDENCE).groupBy("length").agg(F.max_by("saving", "evidence"))
-    return dict(best.collect())
-
+@dataclass(frozen=True)
+class ToxicityModel:
+    ordinary_dictionary: bytes
+    toxic_dictionaries: Sequence[bytes]
+    least_saving: int
+    intercept: float
+    length_weight: float
+    peak_weight: float
 
-def _fit(sample: DataFrame) -> ToxicityModel:
-    varied = _without_most_copies(sample)
-    by_class = _windows_of(varied).selectExpr("window", "label as toxic", "1 - label as ordinary")
-    counts, totals = materialize_measuring(
-        in_few_files(by_class.groupBy("window").agg(*_total_counts())),
-        toxic_share="(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(toxic + ordinary), 0) + 2)",
-    )
-    evidence = _evidence(totals["toxic_share"])
-    toxic, ordinary = _telling_windows(varied, counts, evidence), _most(counts.where(evidence < 0), "ordinary")
-    model = ToxicityModel(_train_dictionary(toxic), _train_dictionary(ordinary))
-    model = replace(model, least_savings=_calibrate_savings(model, counts, evidence))
 
-    examples = sample.select("id", "label", model.measures(F.col("text")).alias("measures"))
-    examples = examples.select("id", "label", "measures.*").toArrow().sort_by("id")
+def _calibrate(sample: DataFrame, ordinary: bytes, toxic: Sequence[bytes]) -> ToxicityModel:
+    """The least saving, and the weights that go with it, that explain the sample's labels best."""
+    measures = _measures(sample.sparkSession, F.col("text"), ordinary, toxic, LEAST_SAVINGS)
+    examples = sample.select("id", "label", measures.alias("measures")).toArrow().sort_by("id")
     # An empty text is one more ordinary example, so a model that saw no labels rejects nothing.
-    peaks, lengths, is_toxic = (np.r_[0, examples[name].to_numpy()] for name in ("peak", "length", "label"))
-    intercept, weights = fit_lasso_logistic(np.column_stack([peaks, lengths]), is_toxic, penalty=0.0005)
-    return replace(model, intercept=intercept, peak_weight=float(weights[0]), length_weight=float(weights[1]))
+    is_toxic = np.r_[0, examples["label"].to_numpy()]
+    measured = np.r_[np.zeros(1 + len(LEAST_SAVINGS)), pc.list_flatten(examples["measures"]).to_numpy()]
+    lengths, *peaks = measured.reshape(len(is_toxic), -1).T
+    fits = []
+    for least, peak in zip(LEAST_SAVINGS, peaks):
+        features = np.column_stack([lengths, peak])
+        intercept, weights = fit_lasso_logistic(features, is_toxic, PENALTY)
+        log_odds = intercept + features @ weights
+        fits.append((np.mean(np.logaddexp(0, log_odds) - is_toxic * log_odds), least, intercept, *weights.tolist()))
+    return ToxicityModel(ordinary, toxic, *min(fits)[1:])
 
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
 ) -> ToxicityModel:
-    """Train both dictionaries and calibrate the thresholds on at most `sample_rows` labelled documents.
+    """Train the dictionaries and calibrate the thresholds on the whole texts of at most `sample_rows` documents.
 
-    `labels` has the id column and `label`, 1 for a toxic text. The texts stay on the executors. Without toxic
-    examples no window is flagged, and every text gets the same score, of a quarter at most.
+    `labels` has the id column and `label`, 1 for a toxic text. Four fifths of the sample train the dictionaries,
+    and the rest, which these have not seen, calibrates. The texts stay on the executors. Without toxic examples
+    every text gets the same score, of a quarter at most.
     """
-    with scratch_scope(docs.sparkSession):
-        sample = labelled_sample(in_small_batches(docs), labels, sample_rows, id_column, text_column)
-        return _fit(materialize(in_few_files(sample)))
+    spark = docs.sparkSession
+    with scratch_scope(spark):
+        sample = materialize(labelled_sample(in_small_batches(docs), labels, sample_rows, id_column, text_column))
+        calibrates = F.pmod(F.hash("id"), F.lit(CALIBRATING_ONE_IN)) == 0
+
+        def train(label: int) -> list[bytes]:
+            texts = sample.where(~calibrates & (F.col("label") == label))
+            return train_dictionaries(_passages(texts), CODE_BYTES, **DICTIONARIES[label])
+
+        (ordinary,), toxic = concurrently(spark, train, DICTIONARIES)
+        return _calibrate(sample.where(calibrates), ordinary, toxic)
 
 
 def score_toxicity(
@@ -222,11 +194,12 @@ def score_toxicity(
 ) -> DataFrame:
     """Add `output`, the chance that the whole text is toxic, replacing any column of that name.
 
-    Each row is scored alone and nothing is shuffled, so repeated rows score alike and no other column matters.
-    A null text is empty, and an empty one has no flagged window.
+    Each row is scored alone and nothing is shuffled, so repeated rows score alike, no other column matters, and no
+    rows give no rows. A null text is empty, and an empty one has no window. Words count whole, whatever their length.
     """
-    name = spare_name()
+    name, dictionaries = spare_name(), (model.ordinary_dictionary, model.toxic_dictionaries)
+    measures = _measures(docs.sparkSession, whole_text(text_column), *dictionaries, [model.least_saving])
     # The generator keeps a later filter on the score from compressing every text a second time.
-    measured = in_small_batches(docs).withColumn(name, F.explode(F.array(model.measures(whole_text(text_column)))))
-    log_odds = model.intercept + model.peak_weight * F.col(name)["peak"] + model.length_weight * F.col(name)["length"]
+    measured = in_small_batches(docs).withColumn(name, F.explode(F.array(measures)))
+    log_odds = model.intercept + model.length_weight * F.col(name)[0] + model.peak_weight * F.col(name)[1]
     return measured.withColumn(output, probability(log_odds)).drop(name)

@@ -30,7 +30,7 @@ def scores(spark, score, model, texts):
 
 def test_toxicity_is_found_in_unseen_texts_wherever_it_lies(spark, corpus_dir):
     model = fit_toxicity(*jobs.training_data(spark, corpus_dir, "toxic"))
-    for dictionary in (model.toxic_dictionary, model.ordinary_dictionary):
+    for dictionary in (*model.toxic_dictionaries, model.ordinary_dictionary):
         assert zstandard.ZstdCompressionDict(dictionary).dict_id()
     toxic = [*map(insulting, range(1000, 1050)), prose(1, 100_000) + " «DIMWIT», you Windbag—numbskull!"]
     clean = [None, "", " \n", "x" * 100_000, prose(1, 100_000), *map(prose, range(1000, 1050)), *map(junk, range(3))]
