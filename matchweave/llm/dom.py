@@ -6,12 +6,13 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 
 from matchweave.llm.arrays import owners
 
-# HTML elements by what they do: start a block of text, show no prose, or are form controls.
+# HTML elements by what they do: start a block of text, show no prose, are form controls, or enclose no phrase.
 BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
@@ -20,15 +21,17 @@ UNSHOWN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 CONTROLS = frozenset("button input select textarea".split())
-LINE_BREAKS = frozenset("br hr".split())
+NO_PHRASE = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements whose end tag may be left out before each start tag. That of `p` may be before any block.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY |= {"tr": {"td", "th", "tr"}}
 
-ROOT, TEXT = "<root>", "<text>"
+ROOT, TEXT, HIDDEN = "<root>", "<text>", "hidden"
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Inline elements nested deeper than this were never closed; each further one ends the one before it.
+MOST_OPEN_INLINES = 32
 
 
 def _attribute_tokens(attributes: list[tuple[str, str | None]]) -> list[str]:
@@ -37,82 +40,151 @@ def _attribute_tokens(attributes: list[tuple[str, str | None]]) -> list[str]:
         if name in ("class", "id", "role", "itemprop"):
             tokens += [part.lower() for part in NAME_PARTS.findall(value or "")]
         elif name == "hidden" or name == "style" and HIDING_STYLE.search(value or ""):
-            tokens.append("hidden")
+            tokens.append(HIDDEN)
     return tokens
 
 
+class Phrase(NamedTuple):
+    """The characters of a run's source that an inline element with attribute tokens encloses: a child of that run."""
+
+    run: int
+    kind: int
+    start: int
+    end: int
+
+
+class _Inline(NamedTuple):
+    tag: str
+    tokens: list[str]
+    start: int
+
+
 class _Reader(HTMLParser):
-    """Lists block elements and the runs of text between their tags, in document order, for page after page."""
+    """Lists block elements, the runs of text between their tags and the phrases of those, for page after page."""
 
     def __init__(self):
         super().__init__()
         self.parents, self.depths, self.kinds, self.texts, self.linked, self.controls = [], [], [], [], [], []
         self.kind_numbers: dict[tuple[str, ...], int] = {(TEXT,): 0}
+        self.phrases: list[Phrase] = []
+        self.sources: dict[int, str] = {}
 
     def read(self, html: str) -> None:
         self.reset()
-        self.open, self.open_tags = [(ROOT, len(self.parents))], Counter()
-        self.run, self.run_linked, self.in_link, self.unshown = [], 0, False, []
+        self.open, self.open_tags, self.inlines = [(ROOT, len(self.parents))], Counter(), [[]]
+        self.run, self.run_chars, self.run_linked, self.run_phrases = [], 0, 0, []
+        self.in_link, self.after_break, self.unshown, self.unshown_tags = False, False, None, Counter()
         self._add((ROOT,), depth=0)
         self.feed(html)
         self.close()
         self._end_run()
 
+    def _number(self, kind: tuple[str, ...]) -> int:
+        return self.kind_numbers.setdefault(kind, len(self.kind_numbers))
+
     def _add(self, kind: tuple[str, ...], depth: int, text: str = "", linked: int = 0) -> None:
         self.parents.append(self.open[-1][1])
         self.depths.append(depth)
-        self.kinds.append(self.kind_numbers.setdefault(kind, len(self.kind_numbers)))
+        self.kinds.append(self._number(kind))
         self.texts.append(text)
         self.linked.append(linked)
 
+    def _end_phrases(self, inlines: list[_Inline]) -> None:
+        for tag, tokens, start in inlines:
+            if tokens and start < self.run_chars:
+                self.run_phrases.append((self._number((f"<{tag}>", *tokens)), start, self.run_chars))
+
     def _end_run(self) -> None:
         if self.run:
-            if text := " ".join("".join(self.run).split()):
+            self._end_phrases(self.inlines[-1])
+            self.inlines[-1] = [inline._replace(start=0) for inline in self.inlines[-1]]
+            if text := " ".join((source := "".join(self.run)).split()):
+                if self.run_phrases:
+                    self.sources[len(self.parents)] = source
+                    self.phrases += [Phrase(len(self.parents), *phrase) for phrase in self.run_phrases]
                 self._add((TEXT,), len(self.open), text, min(self.run_linked, len(text)))
-            self.run, self.run_linked = [], 0
+            self.run, self.run_chars, self.run_linked, self.run_phrases = [], 0, 0, []
 
     def _end_element(self) -> str:
         tag, _ = self.open.pop()
+        self.inlines.pop()
         self.open_tags[tag] -= 1
         return tag
 
+    def _start_block(self, tag: str, tokens: list[str]) -> None:
+        self._end_run()
+        while self.open[-1][0] == "p" or self.open[-1][0] in ENDED_BY.get(tag, ()):
+            self._end_element()
+        enclosing = (token for inline in self.inlines[-1] for token in inline.tokens)
+        self._add((f"<{tag}>", *tokens, *enclosing), len(self.open))
+        self.open.append((tag, len(self.parents) - 1))
+        self.inlines.append([])
+        self.open_tags[tag] += 1
+
+    def _start_inline(self, tag: str, tokens: list[str]) -> None:
+        inlines = self.inlines[-1]
+        if len(inlines) == MOST_OPEN_INLINES:
+            self._end_phrases([inlines.pop()])
+        if tokens or inlines:
+            inlines.append(_Inline(tag, tokens, self.run_chars))
+
+    def _end_inline(self, tag: str) -> None:
+        inlines = self.inlines[-1]
+        for place in reversed(range(len(inlines))):
+            if inlines[place].tag == tag:
+                self._end_phrases(inlines[place:])
+                del inlines[place:]
+                return
+
+    def _is_open(self, tag: str) -> bool:
+        in_inline = any(inline.tag == tag for inline in self.inlines[-1])
+        return self.open_tags[tag] > 0 or in_inline or tag == "a" and self.in_link
+
     def handle_starttag(self, tag, attrs):
         if self.unshown:
-            if tag == self.unshown[0]:
-                self.unshown.append(tag)
+            self.unshown_tags[tag] += 1
         elif tag in BLOCKS:
+            self._start_block(tag, _attribute_tokens(attrs))
+        elif tag == "hr" or tag == "br" and self.after_break:
             self._end_run()
-            while self.open[-1][0] == "p" or self.open[-1][0] in ENDED_BY.get(tag, ()):
-                self._end_element()
-            self._add((f"<{tag}>", *_attribute_tokens(attrs)), len(self.open))
-            self.open.append((tag, len(self.parents) - 1))
-            self.open_tags[tag] += 1
-        elif tag == "a":
-            self.in_link = any(name == "href" for name, _ in attrs)
-        elif tag in LINE_BREAKS:
-            self._end_run()
+        elif tag == "br":
+            self.handle_data(" ")
+            self.after_break = True
         else:
             if tag in CONTROLS:
                 self.controls.append(self.open[-1][1])
+            if tag == "a":
+                self.in_link = any(name == "href" for name, _ in attrs)
             if tag in UNSHOWN:
-                self.unshown.append(tag)
+                self.unshown, self.unshown_tags = tag, Counter([tag])
+            elif tag not in NO_PHRASE:
+                self._start_inline(tag, _attribute_tokens(attrs))
 
     def handle_endtag(self, tag):
         if self.unshown:
-            if tag == self.unshown[0]:
-                self.unshown.pop()
-        elif tag in BLOCKS:
+            if self.unshown_tags[tag]:
+                self.unshown_tags[tag] -= 1
+                self.unshown = self.unshown if self.unshown_tags[self.unshown] else None
+                return
+            if not self._is_open(tag):
+                return
+            # What was left open ends with the element around it.
+            self.unshown = None
+        if tag in BLOCKS:
             self._end_run()
             if tag in HEADINGS and self.open[-1][0] in HEADINGS:
                 tag = self.open[-1][0]
             while self.open_tags[tag] and self._end_element() != tag:
                 self.in_link = False
-        elif tag == "a":
-            self.in_link = False
+        else:
+            self.in_link &= tag != "a"
+            self._end_inline(tag)
 
     def handle_data(self, data):
         if not self.unshown:
             self.run.append(data)
+            self.run_chars += len(data)
+            self.after_break = self.after_break and data.isspace()
             if self.in_link:
                 self.run_linked += len(data)
 
@@ -122,7 +194,10 @@ class _Reader(HTMLParser):
 
 
 class Forest:
-    """The nodes of some pages. A node is a block element or a run of text, and a page's root is its own parent."""
+    """The nodes of some pages. A node is a block element or a run of text, and a page's root is its own parent.
+
+    The `phrases` are listed apart, so that markup within a run does not change what its page looks like.
+    """
 
     def __init__(self, pages: Iterable[str]):
         reader, offsets = _Reader(), [0]
@@ -133,6 +208,7 @@ class Forest:
         columns = reader.parents, reader.depths, reader.kinds, reader.linked, list(map(len, reader.texts))
         self.parents, self.depths, self.kinds, self.linked, self.chars = (np.array(each, np.intp) for each in columns)
         self.controls = np.bincount(np.array(reader.controls, np.intp), minlength=len(self.parents))
+        self.phrases, self._sources = reader.phrases, reader.sources
         self.roots = self.offsets[owners(self.offsets)]
         self._levels = np.split(np.argsort(self.depths, kind="stable"), np.bincount(self.depths).cumsum())[1:-1]
 
@@ -160,21 +236,44 @@ class Forest:
         """All nodes but the roots, and the runs of text that are all their element holds."""
         return (self.depths > 0) & ~(self.is_only_child() & (self.chars > 0))
 
+    def text_without(self, run: int, phrases: Iterable[Phrase]) -> str:
+        source, pieces, reached = self._sources[run], [], 0
+        for start, end in sorted((phrase.start, phrase.end) for phrase in phrases):
+            pieces.append(source[reached:start])
+            reached = max(reached, end)
+        return " ".join("".join([*pieces, source[reached:]]).split())
+
+    def _leaning(self, leanings: Mapping[str, float], kinds: np.ndarray) -> np.ndarray:
+        """The leaning of each one's tag, of its worst token and of its best, and how many tokens it has."""
+        by_kind = [[leanings.get(token, 0.0) for token in tokens] for tokens in self.kind_tokens]
+        return np.array([(tag, min([0, *rest]), max([0, *rest]), len(rest)) for tag, *rest in by_kind])[kinds].T
+
+    def phrase_features(self, leanings: Mapping[str, float]) -> np.ndarray:
+        """One row per phrase: what its tokens tell, its length, and its share of the run."""
+        runs, kinds, starts, ends = np.array(self.phrases, np.intp).reshape(-1, len(Phrase._fields)).T
+        _, worst, best, _ = self._leaning(leanings, kinds)
+        return np.column_stack([worst, best, np.log1p(ends - starts), (ends - starts) / self.chars[runs]])
+
     def features(self, leanings: Mapping[str, float]) -> np.ndarray:
         """One row per node. `leanings` tells of tags and attribute tokens how they go with main text, from -1 to 1."""
-        by_kind = [[leanings.get(token, 0.0) for token in tokens] for tokens in self.kind_tokens]
-        tag, worst, best = np.array([(tag, min([0, *rest]), max([0, *rest])) for tag, *rest in by_kind])[self.kinds].T
+        tag, worst, best, token_count = self._leaning(leanings, self.kinds)
         tags, tag_numbers = np.unique([tokens[0] for tokens in self.kind_tokens], return_inverse=True)
         tag_numbers, parent, ones = tag_numbers[self.kinds], self.parents, np.ones(len(self.parents))
         is_title, is_paragraph = (tags == "<h1>")[tag_numbers], (tags == "<p>")[tag_numbers]
-        worst_above = self.fold_down(np.minimum(tag, worst), np.minimum)
+        is_heading = np.isin(tags, [f"<{heading}>" for heading in HEADINGS])[tag_numbers]
+        is_article = np.isin(tags, ["<article>", "<main>"])[tag_numbers]
 
         chars, runs, titles = self.fold_up(self.chars), self.fold_up(self.chars > 0), self.fold_up(is_title)
         prose = self.fold_up(self.chars - self.linked)
-        unmarked = self.fold_up((self.chars - self.linked) * (1 + worst_above) ** 2)
         link_density = (chars - prose) / (chars + 1)
         paragraph_share = self.over_children(chars * (is_paragraph | (self.chars > 0))) / (chars + 1)
         page_share = prose / (prose[self.roots] + 1)
+        paragraphs = self.fold_up(is_paragraph)
+        # What holds the title and most of the prose is no furniture, whatever it is called.
+        holds_the_page = (titles > 0) & (page_share > 0.5) | (page_share > 0.9) & (paragraphs > 1)
+        worst_above = self.fold_down(np.minimum(tag, worst) * ~holds_the_page, np.minimum)
+        own_unmarked = (self.chars - self.linked) * (1 + worst_above) ** 2
+        unmarked = self.fold_up(own_unmarked)
 
         def before(values: np.ndarray, within: np.ndarray) -> np.ndarray:
             running = np.cumsum(values) - values
@@ -183,12 +282,21 @@ class Forest:
         siblings, largest_sibling = self.over_children(ones)[parent], np.zeros(len(parent))
         np.maximum.at(largest_sibling, parent, prose * (self.depths > 0))
         _, alike, alike_counts = np.unique(parent * len(tags) + tag_numbers, return_inverse=True, return_counts=True)
+        unmarked_before = before(own_unmarked, parent)
         has_title_child = self.over_children(is_title) > 0
         features = {
             "tag": tag,
             "worst token": worst,
             "best token": best,
+            "tokens": token_count,
             "parent's tag": tag[parent],
+            "is an article": is_article,
+            "holds an article": self.fold_up(is_article) > is_article,
+            "articles above": self.fold_down(is_article, np.add)[parent],
+            "is a heading": is_heading,
+            "holds a heading": self.fold_up(is_heading) > 0,
+            "paragraphs": np.log1p(paragraphs),
+            "holds the page": holds_the_page,
             "worst tag or token above": worst_above[parent],
             "best token above": self.fold_down(best, np.maximum)[parent],
             "characters": np.log1p(chars),
@@ -207,11 +315,14 @@ class Forest:
             "depth": self.depths,
             "is a run of text": self.chars > 0,
             "follows a title": before(is_title, self.roots) > 0,
+            "precedes a title": before(is_title, self.roots) + titles < titles[self.roots],
             "page has a title": titles[self.roots] > 0,
             "place in the page": before(self.chars - self.linked, self.roots) / (prose[self.roots] + 1),
             "siblings": np.log1p(siblings),
             "siblings of its tag": alike_counts[alike] / (siblings + 1),
             "place in the parent": before(self.chars, parent) / (chars[parent] + 1),
+            "unmarked prose before it in the parent": np.log1p(unmarked_before.round()),
+            "unmarked prose after it in the parent": np.log1p((unmarked[parent] - unmarked_before - unmarked).round()),
             "share of the parent": chars / (chars[parent] + 1),
             "against the largest sibling": prose / (largest_sibling[parent] + 1),
             "has a title as sibling": has_title_child[parent],

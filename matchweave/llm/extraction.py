@@ -3,20 +3,23 @@
 The trees give the chance that a node holds main text, provided that its parent does. Decoding multiplies these
 from the root down and keeps a node while the product is at least a half. A kept node's ancestors are therefore
 always kept, and nothing returns from within a dropped sidebar or comment, however much it reads like prose.
+Last, trees of their own judge the inline elements of the kept text, which cuts out adverts and hidden words.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchweave.llm.dom import Forest
+from matchweave.llm.arrays import owners
+from matchweave.llm.dom import Forest, Phrase
 from matchweave.llm.frames import hash_sample
 from matchweave.llm.texts import in_small_batches, slices_of, whole_text
 from matchweave.llm.training import sigmoid
@@ -24,12 +27,19 @@ from matchweave.llm.trees import BoostedTrees, fit_boosted_trees
 
 # A token seen on fewer nodes than this says nothing, and one seen on few says little.
 LEAST_NODES = 4
+PHRASE_TREES = {"trees": 12, "depth": 2, "rate": 0.5, "feature_share": 1.0}
+
+
+def _by_run(phrases: Iterable[Phrase]) -> Iterator[tuple[int, list[Phrase]]]:
+    return ((run, list(own)) for run, own in groupby(phrases, lambda phrase: phrase.run))
 
 
 @dataclass(frozen=True)
 class Extractor:
     leanings: dict[str, float]
     trees: BoostedTrees
+    phrase_leanings: dict[str, float]
+    phrase_trees: BoostedTrees
 
     def decide(self, forest: Forest) -> np.ndarray:
         """Which nodes hold main text."""
@@ -40,36 +50,66 @@ class Extractor:
 
     def main_texts(self, pages: list[str]) -> list[str]:
         forest = Forest(pages)
-        shown = (self.decide(forest) & (forest.chars > 0)).tolist()
-        return ["\n".join(compress(forest.texts[a:b], shown[a:b])) for a, b in pairwise(forest.offsets.tolist())]
+        kept = self.decide(forest).tolist()
+        lines = [text if is_kept else "" for text, is_kept in zip(forest.texts, kept)]
+        unwanted = self.phrase_trees.log_odds(forest.phrase_features(self.phrase_leanings)) < 0
+        for run, phrases in _by_run(compress(forest.phrases, unwanted.tolist())):
+            if kept[run]:
+                lines[run] = forest.text_without(run, phrases)
+        return ["\n".join(filter(None, lines[start:end])) for start, end in pairwise(forest.offsets.tolist())]
 
 
-def _leanings(forest: Forest, examples: np.ndarray, holds_main: np.ndarray) -> dict[str, float]:
+def _leanings(forest: Forest, kinds: np.ndarray, holds_main: np.ndarray) -> dict[str, float]:
     """For each tag and attribute token, the share of its nodes that hold main text less the share that do not."""
     nodes, lead = Counter(), Counter()
-    for (kind, holds), count in Counter(zip(forest.kinds[examples].tolist(), holds_main[examples].tolist())).items():
+    for (kind, holds), count in Counter(zip(kinds.tolist(), holds_main.tolist())).items():
         for token in set(forest.kind_tokens[kind]):
             nodes[token] += count
             lead[token] += count if holds else -count
     return {token: lead[token] / (count + 1) for token, count in nodes.items() if count >= LEAST_NODES}
 
 
+def _label(forest: Forest, main_texts: list[str]) -> tuple[np.ndarray, np.ndarray, dict[Phrase, bool]]:
+    """Which nodes hold main text, which of them the trees can learn from, and the phrases that stay or go."""
+    by_page = [set(text.split("\n")) - {""} for text in main_texts]
+    lines = [by_page[page] for page in owners(forest.offsets)]
+    is_main = np.array([run in own for run, own in zip(forest.texts, lines)], bool)
+    stays = {phrase: True for phrase in forest.phrases if is_main[phrase.run]}
+    rests = {phrase: forest.text_without(phrase.run, [phrase]) for phrase in forest.phrases if phrase not in stays}
+    for phrase, rest in rests.items():
+        if rest in lines[phrase.run]:
+            is_main[phrase.run], stays[phrase] = True, False
+    holds_main = forest.fold_up(is_main) > 0
+    examples = forest.has_a_choice() & (holds_main | (forest.depths == 0))[forest.parents]
+    for phrase, rest in rests.items():
+        # Amid main text, a run that is all one phrase was left out for that phrase's sake.
+        if not rest and holds_main[forest.parents[phrase.run]] and not is_main[phrase.run]:
+            examples[phrase.run], stays[phrase] = False, False
+    return holds_main, examples, stays
+
+
 def fit_extractor(labelled: DataFrame, sample_pages: int = 1500, trees: int = 60, depth: int = 5) -> Extractor:
     """Learn from at most `sample_pages` rows of `html` and its main `text`, such as `example_pages` gives.
 
-    A node holds main text if one of its runs of text is a line of the label. Nulls count as empty.
+    A node holds main text if one of its runs of text is a line of the label, as it stands or without one of its
+    inline elements. Nulls count as empty.
     """
     pairs = labelled.select(whole_text("html").alias("html"), whole_text("text").alias("text"))
     sample = hash_sample(pairs, "html", sample_pages).toArrow()
-    forest, is_main = Forest(sample["html"].to_pylist()), []
-    for text, (start, end) in zip(sample["text"].to_pylist(), pairwise(forest.offsets)):
-        lines = set(text.split("\n")) - {""}
-        is_main += [run in lines for run in forest.texts[start:end]]
-    holds_main = forest.fold_up(np.array(is_main)) > 0
-    examples = forest.has_a_choice() & (holds_main | (forest.depths == 0))[forest.parents]
-    leanings = _leanings(forest, examples, holds_main)
+    return _fit(Forest(sample["html"].to_pylist()), sample["text"].to_pylist(), trees, depth)
+
+
+def _fit(forest: Forest, main_texts: list[str], trees: int, depth: int) -> Extractor:
+    holds_main, examples, stays = _label(forest, main_texts)
+    leanings = _leanings(forest, forest.kinds[examples], holds_main[examples])
     rows, labels = forest.features(leanings)[examples], holds_main[examples].astype(float)
-    return Extractor(leanings, fit_boosted_trees(rows, labels, trees, depth, rate=0.3))
+    node_trees = fit_boosted_trees(rows, labels, trees, depth, rate=0.3)
+
+    known = [number for number, phrase in enumerate(forest.phrases) if phrase in stays]
+    labels = np.array([stays[forest.phrases[number]] for number in known], float)
+    phrase_leanings = _leanings(forest, np.array([forest.phrases[number].kind for number in known]), labels)
+    phrase_trees = fit_boosted_trees(forest.phrase_features(phrase_leanings)[known], labels, **PHRASE_TREES)
+    return Extractor(leanings, node_trees, phrase_leanings, phrase_trees)
 
 
 def extract_main_text(
@@ -78,8 +118,9 @@ def extract_main_text(
     """Add `output`, the main text of the whole page, replacing any column of that name.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined in page
-    order by one line feed; `<br>` ends a block. A page that is null or has no main text gives the empty text, and
-    broken markup is read as far as it goes. Each row is handled alone, in one narrow stage.
+    order by one line feed. One `<br>` is a space, and two in a row end a block. A page that is null or has no main
+    text gives the empty text, and an element that is left open ends with the one around it. Each row is handled
+    alone, in one narrow stage, so repeated rows come out alike and no rows give no rows.
     """
 
     def extract(htmls: pa.Array) -> pa.Array:

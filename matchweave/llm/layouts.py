@@ -2,7 +2,8 @@
 
 The extractor looks at structure and names, not at words, so filler serves as well as real text. The layouts use
 semantic tags, conventional class names and meaningless ones, and put furniture inside the article as well as
-around it.
+around it. They also mislead as real pages do: articles and their sections are named after topics that sound like
+furniture, titles and whole paragraphs are links, and one form may enclose the page.
 """
 
 from __future__ import annotations
@@ -31,6 +32,12 @@ CONVENTIONS = {
     "main": ("main", "main content primary main-column"),
     "wrapper": ("div", "page wrapper wrap container row col layout inner site grid has-sidebar"),
 }
+# Words that name furniture on some pages, and on others what an article or one of its sections is about.
+TOPICS = "social popular trending discussion responses legal copyright consent search contact promotion actions links"
+# Attributes of inline elements whose words belong to the text, and of those whose words do not.
+PHRASE_CLASSES = "highlight note term name external link comment keyword string mention caps date tag emphasis"
+INTRUDER_CLASSES = "ad ads adbox adsbox advert advertisement ad-label sponsor sponsored promo hidden sr-only"
+HIDING = "hidden", 'style="display: none"'
 
 
 class _Composer:
@@ -54,12 +61,28 @@ class _Composer:
     def link(self, most_words: int = 2) -> str:
         return f'<a href="/">{self.words(1, most_words)}</a>'
 
+    def topic(self) -> str:
+        return self.random.choice(TOPICS.split()) if self.sometimes(0.7) else self.words(1, 1)
+
+    def any_name(self) -> str:
+        return self.random.choice(self.random.choice(list(CONVENTIONS.values()))[1].split())
+
+    def intruder(self) -> str:
+        """An inline advert, or hidden words."""
+        tag, name = self.random.choice(["span", "span", "ins", "small"]), self.random.choice(INTRUDER_CLASSES.split())
+        also = self.random.choice(["", "", self.words(1, 1), self.random.choice(PHRASE_CLASSES.split())])
+        attribute = self.random.choice(HIDING) if self.sometimes(0.2) else f'class="{name} {also}"'
+        return f"<{tag} {attribute}>{self.words(1, 20)}</{tag}>"
+
     def element(self, part: str, content: str, marked: bool = False) -> str:
         """With `marked`, either the tag or the name is sure to tell what the element is."""
         tag, names = CONVENTIONS[part]
         if not self.sometimes(0.8 if tag == "form" else 0.8 * self.semantic):
             tag = "section" if self.sometimes(0.15) else "div"
-        if self.sometimes(self.named) or marked and tag in ("section", "div"):
+        if part == "article" and self.sometimes(0.2):
+            labels = self.several(lambda: f" {self.random.choice(['category', 'tag', 'has'])}-{self.any_name()}", 1, 3)
+            attribute = f' class="{self.random.choice(names.split())}{labels}"'
+        elif self.sometimes(self.named) or marked and tag in ("section", "div"):
             attribute = f' {self.random.choice(["class", "id"])}="{self.random.choice(names.split())}"'
         else:
             attribute = f' class="x{self.words(1, 1)}"' if self.sometimes(0.5) else ""
@@ -107,6 +130,10 @@ class _Composer:
                 content = self.blurb(50) + self.random.choice(["", "<button>OK</button>"])
             case "form":
                 content = f"{self.caption()}{self.blurb(20)}<label>{self.words(1, 3)}</label><input><button>Go</button>"
+            case "comments" if self.sometimes(0.2):
+                remarks = self.several(lambda: f"<p>{self.words(2, 60)}</p>", 1, 5)
+                name = self.random.choice(["comments", "comment-list"])
+                return f'<div class="{name}">{self.caption()}{remarks}</div>'
             case "comments":
                 content = self.caption() + self.several(self.comment, 1, 8) + self.around(form=0.3)
             case _:
@@ -121,7 +148,21 @@ class _Composer:
         parts = [self.words(1, most_words), *(self.words(1, 4) for _ in range(self.sometimes(0.3)))]
         self.lines.append(" ".join(parts) + ".")
         shape = self.random.choice(['<a href="/">{}</a>', "<b>{}</b>", "<em>{}</em>"])
-        return " ".join([parts[0], *map(shape.format, parts[1:])]) + "."
+        line = " ".join([parts[0], *map(shape.format, parts[1:])]) + "."
+        if self.sometimes(0.08):
+            name = self.random.choice(PHRASE_CLASSES.split()) if self.sometimes(0.6) else f"x{self.words(1, 1)}"
+            phrase = self.random.choice([line, parts[0], parts[0].split()[0]])
+            return line.replace(phrase, f'<span class="{name}">{phrase}</span>', 1)
+        return f"{line} {self.intruder()}" if self.sometimes(0.03) else line
+
+    def linked_line(self, most_words: int) -> str:
+        self.lines.append(self.words(2, most_words))
+        return f'<a href="/">{self.lines[-1]}</a>'
+
+    def heading(self) -> str:
+        level, name = self.random.randint(2, 4), self.random.choice([self.topic(), self.any_name()])
+        anchor = f' id="{name}{self.several(lambda: "-" + self.words(1, 1), 0, 2)}"' if self.sometimes(0.35) else ""
+        return f"<h{level}{anchor}>{self.line(7)}</h{level}>"
 
     def block(self, paragraph: str) -> str:
         def items(tag: str, most_words: int) -> str:
@@ -129,7 +170,7 @@ class _Composer:
 
         match self.random.randrange(30):
             case 0 | 1:
-                return self.random.choice(["<h2>{}</h2>", "<h3>{}</h3>", "<h4>{}</h4>"]).format(self.line(7))
+                return self.heading() + paragraph.format(self.line(self.longest))
             case 2:
                 return self.random.choice(["<ul>{}</ul>", "<ol>{}</ol>"]).format(items("li", 14))
             case 3:
@@ -151,10 +192,21 @@ class _Composer:
             case 7:
                 names = CONVENTIONS[self.random.choice(["advert", "notice", "sharing"])][1].split()
                 return f'<p class="{self.random.choice(names)}">{self.words(1, 30)}</p>'
+            case 8:
+                return f'<section id="{self.topic()}">{self.heading()}{items("p", self.longest)}</section>'
+            case 9 if self.sometimes(0.5):
+                return f"<p>{self.linked_line(14)}</p>"
+            case 9:
+                return f"<ul>{self.several(lambda: f'<li>{self.linked_line(9)}</li>', 1, 5)}</ul>"
+            case 10 if self.sometimes(0.5):
+                return f"<p>{self.line(self.longest)}</p>{self.intruder()}<p>{self.line(self.longest)}</p>"
         return paragraph.format(self.line(self.longest))
 
     def article(self) -> str:
-        title = f"<h1>{self.line(10)}</h1>" if self.sometimes(0.85) else ""
+        title, title_text = "", self.linked_line if self.sometimes(0.2) else self.line
+        if self.sometimes(0.85):
+            name = self.random.choice(["", "", ' class="entry-title"', ' class="headline"'])
+            title = f"<h1{name}>{title_text(10)}</h1>"
         paragraph = self.random.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
         body = paragraph.format(self.line(self.longest))
         body += self.several(lambda: self.block(paragraph), 0, self.random.choice([1, 4, 10, 10, 20, 60]))
@@ -162,13 +214,17 @@ class _Composer:
             return title + self.element("article", body)
         if self.sometimes(0.25):
             body = self.element("article", body)
-        if title and self.sometimes(0.15):
-            title = f"<header>{title}</header>"
+        if title and self.sometimes(0.25):
+            tag = self.random.choice(["header", "header", "div"])
+            name = f' class="{self.random.choice(["entry", "post", "article"])}-header"'
+            title = f"<{tag}{name if self.sometimes(0.6) else ''}>{title}</{tag}>"
         ending = self.around(True, sharing=0.2, teasers=0.1, comments=0.12, footer=0.05)
         return self.element("article", self.around(menu=0.05) + title + self.around(True, sharing=0.1) + body + ending)
 
     def page(self) -> str:
         content = self.article() if self.sometimes(0.96) else ""
+        if content and self.sometimes(0.06):
+            return self.random.choice(["{}", "{}", "<form>{}</form>"]).format(self.around(menu=0.5) + content)
         content += self.around(teasers=0.2, advert=0.15, comments=0.4, form=0.1)
         if self.sometimes(0.5):
             content = self.element("main", content)
@@ -178,6 +234,8 @@ class _Composer:
         content = self.element("wrapper", "".join(columns)) if self.sometimes(0.4) else "".join(columns)
         top = self.around(notice=0.2, header=0.5, menu=0.7, form=0.1, advert=0.4)
         content = top + content + self.around(advert=0.1, footer=0.85, notice=0.15)
+        if self.sometimes(0.08):
+            content = f'<form{self.random.choice(["", " id=form1", " id=mainForm"])}><input>{content}</form>'
         return f"<html><body>{self.element('wrapper', content) if self.sometimes(0.3) else content}</body></html>"
 
 

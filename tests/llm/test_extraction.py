@@ -25,6 +25,31 @@ DIV_PAGE = f"""<div class="cookieBanner">{OTHER}<button>OK</button></div><div id
     <div class="site_footer">{SECOND}</div></div>"""
 
 
+MENU, FOOTER = f"<nav><ul>{LINKS}</ul></nav>", "<footer>&copy; Site. All rights reserved.</footer>"
+TITLE, BODY = "<h1>A day out</h1>", f"<p>{FIRST}</p><p>{SECOND}</p>"
+STORY = f"<article>{TITLE}{BODY}</article>"
+SAME_ARTICLE = {
+    "topics as classes": f'{MENU}<article class="post type-post category-social tag-popular">{TITLE}{BODY}</article>',
+    "a form around all": f'<form id="aspnetForm"><input type="hidden">{MENU}{STORY}{FOOTER}</form>',
+    "a button left open": f"<nav><button>Menu<ul>{LINKS}</ul></nav>{STORY}",
+    "a drawing left open": f'<nav><svg><path d="M0 0"><ul>{LINKS}</ul></nav>{STORY}',
+    "a linked title": f'{MENU}<article><h1><a href="/day">A day out</a></h1>{BODY}</article>',
+    "a title in a header": f'{MENU}<article><header class="entry-header">{TITLE}</header>{BODY}</article>',
+}
+BETWEEN_PARAGRAPHS = {
+    f'<section id="discussion"><h2>Discussion</h2><p>{OTHER}</p></section>': ["Discussion", OTHER],
+    '<h2 id="social-life">Social life</h2>': ["Social life"],
+    '<p><a href="/report">Read the whole report</a></p>': ["Read the whole report"],
+    '<ul><li><a href="/a">The first map</a><li><a href="/b">The last map</a></ul>': ["The first map", "The last map"],
+    '<p>We left <span class="ad">Buy <span>boots</span> now</span> at dawn.</p>': ["We left at dawn."],
+    '<ins class="adsbox advert">Boots at half price</ins>': [],
+    '<ins class="advert"><div>Boots at half price</div></ins>': [],
+    "<p>We left<span hidden> unseen</span> at dawn.</p>": ["We left at dawn."],
+    '<p><span class="initial">W</span>e left <em class="q7">at</em> <i class="ad"></i>dawn.</p>': ["We left at dawn."],
+    "<p>We left<br>at dawn.<br> <br>It rained.</p>": ["We left at dawn.", "It rained."],
+}
+
+
 @pytest.fixture(scope="module")
 def extractor(spark):
     return fit_extractor(example_pages(spark, EXAMPLE_PAGES))
@@ -35,6 +60,18 @@ def test_the_article_is_kept_and_the_furniture_dropped(extractor, html):
     assert extractor.main_texts([html]) == [f"Fish & chips\n{FIRST}\nYes.\n{SECOND} see café!"]
 
 
+@pytest.mark.parametrize("layout", SAME_ARTICLE)
+def test_misleading_names_and_broken_furniture_do_not_cost_the_article(extractor, layout):
+    pages = [SAME_ARTICLE[layout], SAME_ARTICLE[layout] + FOOTER]
+    assert extractor.main_texts(pages) == [f"A day out\n{FIRST}\n{SECOND}"] * 2
+
+
+@pytest.mark.parametrize("markup", BETWEEN_PARAGRAPHS, ids=lambda markup: markup[:40])
+def test_within_an_article_only_adverts_and_hidden_words_go(extractor, markup):
+    page = f"{MENU}<article>{TITLE}<p>{FIRST}</p>{markup}<p>{SECOND}</p></article>{FOOTER}"
+    assert extractor.main_texts([page]) == ["\n".join(["A day out", FIRST, *BETWEEN_PARAGRAPHS[markup], SECOND])]
+
+
 def test_unseen_layouts_come_out_exactly_and_no_node_outlives_its_parent(spark, extractor):
     pages = dicts(example_pages(spark, 300, first_seed=10**6))
     htmls = [page["html"] for page in pages]
@@ -54,6 +91,7 @@ def test_odd_pages(spark, extractor):
         f"<p>{FIRST}<p>{SECOND}": f"{FIRST}\n{SECOND}",
         f"</div><![odd]><article><p>{FIRST} 1 < 2</span></article><script>cut off": f"{FIRST} 1 < 2",
         "<article><p>" + "<p>".join(lines): "\n".join(lines),
+        "<p>" + '<b class="x">a ' * 20_000: " ".join("a" * 20_000),
         "<div>" * 3000 + f"<article><h1>Deep</h1><p>{FIRST}": f"Deep\n{FIRST}",
     }
     pages = frame(spark, "html string, text int", [(html, 0) for html in expected] * 2)
