@@ -17,6 +17,7 @@ from matchweave.workspace import in_few_files, materialize_counting
 
 # Rows of a few numbers each: some tens of megabytes as a hash table.
 BROADCAST_ROWS = 1_000_000
+COPIES_AT_ONCE = 1000
 
 Made = TypeVar("Made")
 
@@ -57,6 +58,16 @@ def one_text_per_id(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     return one_row_per_id(docs, F.col(id_column), by_length(whole_text(text_column)))
 
 
+def numbered_copies(rows: DataFrame, output: str = "copy") -> DataFrame:
+    """Number equal rows from 1. They are counted before the shuffle, and a crowd of them is dealt out again after."""
+    count, first = spare_name(), spare_name()
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(count))
+    blocks = counted.withColumn(first, F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_AT_ONCE))))
+    dealt = blocks.where(F.col(first) == 1).union(blocks.where(F.col(first) > 1).repartition(*rows.columns, first))
+    numbers = F.sequence(first, F.least(F.col(first) + COPIES_AT_ONCE - 1, count))
+    return dealt.select(*rows.columns, F.explode(numbers).alias(output))
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within the block, have Spark free a query's shuffle files as it ends, for steps that write their result."""
     return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

@@ -74,6 +74,10 @@ class Pieces:
                 return
             numbers, states = numbers[going], states[going]
 
+    def is_seam(self, data: np.ndarray) -> np.ndarray:
+        """For each two adjacent bytes, whether no piece has them side by side, so that every path parts them."""
+        return ~self.joined_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+
     def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes that each row of ids stands for."""
         data, bounds = bytes_of(self.spellings.take(ids))
@@ -91,7 +95,7 @@ class Lattice:
     def __init__(self, pieces: Pieces, texts: pa.Array, alpha: float):
         data, self.offsets = bytes_of(texts)
         is_start = np.ones(len(data) + 1, bool)
-        is_start[1:-1] = ~pieces.joined_pairs.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_start[1:-1] = pieces.is_seam(data)
         is_start[self.offsets] = True
         self.starts = np.flatnonzero(is_start)
         stretches = binary_array(data, self.starts).dictionary_encode()
@@ -167,24 +171,33 @@ class Branches(NamedTuple):
 
 
 class Draw(NamedTuple):
-    """One segmentation for each of the texts `rows`."""
+    """One segmentation for each of the texts `rows`; `priority` is its perturbed score."""
 
     rows: np.ndarray
     ids: np.ndarray
     offsets: np.ndarray
     log_probability: np.ndarray
+    priority: np.ndarray
+
+
+def _gumbel(seeds: np.ndarray) -> np.ndarray:
+    return -np.log(-np.log(uniform(seeds)))
 
 
-def sample_paths(lattice: Lattice, seeds: np.ndarray, samples: int) -> tuple[list[Draw], np.ndarray]:
+def sample_paths(
+    lattice: Lattice, seeds: np.ndarray, samples: int, best: np.ndarray | None = None
+) -> tuple[list[Draw], np.ndarray]:
     """Each text's paths with the highest log probability plus Gumbel noise, and the next highest such score.
 
     This is A* with the noise made from the top down (Maddison, Tarlow and Minka, 2014). A branch's priority is the
     best perturbed score below it. When it is popped, one child inherits the priority and so is popped next, down
     to a whole path; the siblings on the way join the agenda with noise truncated at that priority. All texts take
-    each step together. The last score is minus infinity for a text that has no path left.
+    each step together. The last score is minus infinity for a text that has no path left. If the texts' `best`
+    perturbed scores are known already, the rest is drawn given those.
     """
     firsts, lasts, texts = lattice.offsets[:-1], lattice.offsets[1:], np.arange(len(seeds))
-    agenda = Branches(texts, -np.log(-np.log(uniform(seeds))), np.zeros_like(texts), firsts, np.zeros_like(texts))
+    best = _gumbel(seeds) if best is None else best.copy()
+    agenda = Branches(texts, best, np.zeros_like(texts), firsts, np.zeros_like(texts))
     paths, draws = np.full((samples, lattice.offsets[-1]), -1, np.int32), []
     for number, taken in enumerate(paths):
         branch, keys = agenda.pop(len(seeds)), scramble(seeds + number) - firsts
@@ -202,7 +215,8 @@ def sample_paths(lattice: Lattice, seeds: np.ndarray, samples: int) -> tuple[lis
         arcs = taken[places].astype(np.intp)
         spent = offsets_of(lattice.cost[arcs])
         begin, free, end = np.searchsorted(places, [firsts[rows], resume, lasts[rows]])
-        draws.append(Draw(rows, lattice.piece[arcs], offsets_of(end - begin), (spent[begin] - spent[end]) * NAT))
+        log_probability = (spent[begin] - spent[end]) * NAT
+        draws.append(Draw(rows, lattice.piece[arcs], offsets_of(end - begin), log_probability, branch.priority))
 
         in_reach = np.minimum(end, np.searchsorted(spent, spent[free] + HORIZON)) - free
         steps = ranges(free, in_reach)
@@ -218,3 +232,46 @@ def sample_paths(lattice: Lattice, seeds: np.ndarray, samples: int) -> tuple[lis
     thresholds, runner_up = np.full(len(seeds), -np.inf), agenda.pop(len(seeds))
     thresholds[runner_up.row] = runner_up.priority
     return draws, thresholds
+
+
+class _Beginning(NamedTuple):
+    """A path through the first parts of a text, and the best perturbed score of the paths that begin so."""
+
+    priority: float
+    log_probability: float
+    ids: tuple[np.ndarray, ...]
+
+
+def _parts(pieces: Pieces, text: bytes, size: int) -> Iterator[bytes]:
+    """The text, cut at the first seam after every `size` bytes."""
+    data, start = np.frombuffer(text, np.uint8), 0
+    for mark in range(size, len(text), size):
+        if len(seams := np.flatnonzero(pieces.is_seam(data[mark - 1 : mark + size]))):
+            yield text[start : (start := mark + seams[0])]
+    yield text[start:]
+
+
+def sample_long_paths(
+    pieces: Pieces, text: bytes, alpha: float, seed: np.ndarray, samples: int, part_bytes: int
+) -> tuple[list[Draw], np.ndarray]:
+    """`sample_paths` for one text, holding the lattice of only one part of it at a time.
+
+    The best paths begin with the beginnings of the highest priority, so only those are carried from part to part.
+    """
+    beginnings, threshold = [_Beginning(_gumbel(seed)[0], 0.0, ())], -np.inf
+    for part in _parts(pieces, text, part_bytes):
+        lattice, longer = Lattice(pieces, pa.array([part]), alpha), []
+        for priority, so_far, ids in beginnings:
+            seed, wanted = scramble(~seed), samples if so_far > threshold - HORIZON * NAT else 1
+            draws, (next_best,) = sample_paths(lattice, seed, wanted, np.array([priority - so_far]))
+            threshold = max(threshold, so_far + next_best)
+            for draw in (draw for draw in draws if len(draw.rows)):
+                longer.append(_Beginning(so_far + draw.priority[0], so_far + draw.log_probability[0], (*ids, draw.ids)))
+        longer.sort(key=lambda beginning: -beginning.priority)
+        beginnings, threshold = longer[:samples], max([threshold, *(left.priority for left in longer[samples:])])
+
+    def finished(path: _Beginning) -> Draw:
+        ids, scores = np.concatenate(path.ids), np.array([[path.log_probability], [path.priority]])
+        return Draw(np.zeros(1, np.intp), ids, offsets_of([len(ids)]), *scores)
+
+    return list(map(finished, beginnings)), np.array([threshold])

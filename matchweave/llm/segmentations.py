@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from matchweave.llm.arrays import list_array, offsets_of
 from matchweave.llm.frames import once_per_worker
-from matchweave.llm.lattice import Lattice, Pieces, sample_paths
+from matchweave.llm.lattice import Draw, Lattice, Pieces, sample_long_paths, sample_paths
 from matchweave.llm.texts import in_slices, in_small_batches, whole_text
 
 # A lattice and its search take over a hundred times the bytes of their texts.
@@ -33,6 +33,21 @@ def _log_inclusion(log_probability: np.ndarray, threshold: np.ndarray) -> np.nda
     return np.where(lead < -36, lead, np.log(-np.expm1(-np.exp(lead.clip(-36, 36)))))
 
 
+def _sample_rows(
+    pieces: Pieces, keys: pa.Array, texts: pa.Array, draws: list[Draw], thresholds: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for number, draw in enumerate(draws, 1):
+        columns = {
+            "key": keys.take(draw.rows),
+            "sample": np.full(len(draw.rows), number, np.int32),
+            "ids": list_array(draw.ids, draw.offsets),
+            "log_probability": draw.log_probability,
+            "log_inclusion": _log_inclusion(draw.log_probability, thresholds[draw.rows]),
+            "restores_text": pc.equal(pieces.spell(draw.ids, draw.offsets), texts.take(draw.rows)),
+        }
+        yield pa.record_batch(columns)
+
+
 def sample_segmentations(
     docs: DataFrame,
     model: bytes,
@@ -41,6 +56,7 @@ def sample_segmentations(
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    copy_column: str | None = None,
 ) -> DataFrame:
     """Encode each whole text in `samples` distinct ways, or in all ways if there are fewer.
 
@@ -49,8 +65,10 @@ def sample_segmentations(
     `restores_text`, which tells that decoding the ids gave the text back byte for byte.
 
     Texts are not normalised, and get the usual leading space. The draws depend only on `seed`, the id (which may
-    be null) and the text, so repeated rows get the same ones. A null or empty text has one segmentation, with no
-    ids. Other columns are dropped.
+    be null) and the text, so repeated rows get the same ones, unless a `copy_column` tells them apart; it is then
+    the last column. A null or empty text has one segmentation, with no ids, and no rows give no rows. Other columns
+    are dropped. A very long text is searched a quarter of a megabyte at a time, to the same distribution. Only a
+    run that pieces can bridge at every byte, such as "ababab...", is held whole, and takes a step for each byte.
     """
     if samples < 1:
         raise ValueError("samples must be positive")
@@ -59,24 +77,24 @@ def sample_segmentations(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = vocabulary()
         for batch in in_slices(batches, SLICE_BYTES):
-            texts = batch["text"].cast(pa.binary())
+            texts, keys, seeds = batch["text"].cast(pa.binary()), batch["key"], batch["seed"].to_numpy()
             texts = pc.if_else(pc.equal(texts, b""), texts, pc.binary_replace_slice(texts, 0, 0, b" "))
-            draws, thresholds = sample_paths(Lattice(pieces, texts, alpha), batch["seed"].to_numpy(), samples)
-            for number, draw in enumerate(draws, 1):
-                columns = {
-                    "id": batch["id"].take(draw.rows),
-                    "sample": np.full(len(draw.rows), number, np.int32),
-                    "ids": list_array(draw.ids, draw.offsets),
-                    "log_probability": draw.log_probability,
-                    "log_inclusion": _log_inclusion(draw.log_probability, thresholds[draw.rows]),
-                    "restores_text": pc.equal(pieces.spell(draw.ids, draw.offsets), texts.take(draw.rows)),
-                }
-                yield pa.record_batch(columns)
-
-    seeded = docs.select(id_column, whole_text(text_column), F.xxhash64(F.lit(seed), id_column))
-    seeded = seeded.toDF("id", "text", "seed")
-    schema = StructType([seeded.schema["id"], *StructType.fromDDL(SAMPLE_COLUMNS)])
-    return in_small_batches(seeded).mapInArrow(encode, schema).withColumnRenamed("id", id_column)
+            # Only the last text of a slice can be longer than a slice.
+            short = len(texts) - (len(last := texts[-1].as_py()) > SLICE_BYTES)
+            if short:
+                drawn = sample_paths(Lattice(pieces, texts[:short], alpha), seeds[:short], samples)
+                yield from _sample_rows(pieces, keys, texts, *drawn)
+            if short < len(texts):
+                drawn = sample_long_paths(pieces, last, alpha, seeds[short:], samples, SLICE_BYTES)
+                yield from _sample_rows(pieces, keys[short:], texts[short:], *drawn)
+
+    named = {"id": id_column} | ({"copy": copy_column} if copy_column else {})
+    key = F.struct(*(F.col(column).alias(field) for field, column in named.items()))
+    seeded = docs.select(key, whole_text(text_column), F.xxhash64(F.lit(seed), *named.values()))
+    seeded, results = seeded.toDF("key", "text", "seed"), StructType.fromDDL(SAMPLE_COLUMNS)
+    own_id, *copy = (F.col("key")[field].alias(column) for field, column in named.items())
+    encoded = in_small_batches(seeded).mapInArrow(encode, StructType([seeded.schema["key"], *results]))
+    return encoded.select(own_id, *results.names, *copy)
 
 
 def decode_pieces(rows: DataFrame, model: bytes, ids_column: str = "ids", output: str = "text") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each takes the session, the documents that the stage before it kept, and the folder of the tables that `jobs`
 describes. The two classifiers learn from that folder's labelled documents, and judge the ones they are handed.
-Odd rows fare as the operators' own docstrings say, and all stages but the last keep every column as it is.
+In all of them a null text is empty, a text of any length is read whole, and no rows give no rows. All but the last
+keep every column as it is, whatever its name.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchweave.llm import jobs, mixing
-from matchweave.llm.frames import spare_name
+from matchweave.llm.frames import numbered_copies, spare_name
 from matchweave.llm.near_duplicates import drop_near_duplicates
 from matchweave.llm.quality_rules import fit_quality_rules, score_quality
 from matchweave.llm.segmentations import sample_segmentations
@@ -20,13 +21,13 @@ from matchweave.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that are likelier toxic than not."""
+    """Drop the documents whose chance of being toxic is a half or more. Repeated rows stay or go together."""
     model, score = fit_toxicity(*jobs.training_data(spark, data_dir, "toxic")), spare_name()
     return score_toxicity(docs, model, output=score).where(F.col(score) < jobs.TOXIC_FROM).drop(score)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Keep the documents whose chance of being good is 0.3 or more. Repeated rows stay or go together."""
     model, score = fit_quality_rules(*jobs.training_data(spark, data_dir, "quality")), spare_name()
     return score_quality(docs, model, output=score).where(F.col(score) >= jobs.GOOD_FROM).drop(score)
 
@@ -42,5 +43,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode each row in distinct sampled SentencePiece segmentations."""
-    return sample_segmentations(docs, tokenizer_file(jobs.PIECE_MODEL))
+    """Encode each row in distinct sampled segmentations. A repeated row gets a `copy` number and draws of its own."""
+    copies = numbered_copies(docs.select("doc_id", "text"))
+    return sample_segmentations(copies, tokenizer_file(jobs.PIECE_MODEL), copy_column="copy")

@@ -6,9 +6,10 @@ import pytest
 
 import corpus_pipeline
 from matchweave.llm import jobs
+from matchweave.llm.frames import numbered_copies
 from matchweave.workspace import concurrently, materialize
-from tests.llm.corpora import SCHEMAS, insulting, junk, labelled_corpus, prose, with_words, write_corpus
-from tests.support import dicts, frame
+from tests.llm.corpora import DOCS, SCHEMAS, insulting, junk, labelled_corpus, prose, with_words, write_corpus
+from tests.support import dicts, frame, tuples
 
 JOB_COLUMNS = {
     jobs.sampled_segmentations: "doc_id sample ids log_probability log_inclusion restores_text",
@@ -24,7 +25,7 @@ JOB_COLUMNS = {
     jobs.repeated_passages: "doc_id n_bytes n_removed n_spans kept_sha256",
     jobs.benchmark_matches: "item_id rank doc_id score",
     jobs.importance_sample: "doc_id n_features weight score rank",
-    corpus_pipeline.run: "doc_id sample ids log_probability log_inclusion restores_text",
+    corpus_pipeline.run: "doc_id sample ids log_probability log_inclusion restores_text copy",
 }
 
 
@@ -46,6 +47,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert mixed.keys() <= distinct.keys() and {mixed[number] for number in range(1000, 1060, 2)} == {2}
     assert all(encoded[number] == 3 * mixed[number] for number in range(1000, 1060))
     assert docs.where("not restores_text").isEmpty()
+    samples = dicts(docs.where("doc_id >= 1000"))
+    assert len({(row["doc_id"], row["copy"], row["sample"]) for row in samples}) == len(samples)
+    assert len({tuple(row["ids"]) for row in samples}) == len(samples)
+
+
+def test_copies_are_numbered_also_in_a_crowd(spark):
+    rows = frame(spark, DOCS, [(1, "a")] * 2500 + [(1, "b"), (None, None), (None, None)])
+    expected = {(1, "a", copy) for copy in range(1, 2501)} | {(1, "b", 1), (None, None, 1), (None, None, 2)}
+    assert Counter(tuples(numbered_copies(rows))) == Counter(expected)
 
 
 @pytest.fixture(scope="module")

@@ -9,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from matchweave.llm.jobs import PIECE_MODEL
-from matchweave.llm.lattice import Lattice, Pieces, sample_paths
+from matchweave.llm.lattice import Lattice, Pieces, sample_long_paths, sample_paths
 from matchweave.llm.segmentations import decode_pieces, sample_segmentations
 from matchweave.llm.texts import tokenizer_file
 from tests.llm.corpora import DOCS, prose
@@ -78,6 +78,26 @@ def test_odd_texts_round_trip_and_draws_depend_only_on_the_row(spark, model):
     assert {(row["doc_id"], row["sample"], tuple(row["ids"]), row["log_inclusion"]) for row in alone} <= drawn
 
 
+def test_a_search_part_by_part_lists_and_weighs_the_same_segmentations(model, pieces):
+    chances, estimates, repeats = all_segmentations(model, pieces, " to a", alpha=0.1), Counter(), 1000
+    draws, (threshold,) = sample_long_paths(pieces, b" to a", 0.1, np.array([1]), len(chances) + 1, part_bytes=1)
+    assert len(draws) == len(chances) and threshold == -math.inf
+    assert {tuple(draw.ids): math.exp(draw.log_probability[0]) for draw in draws} == pytest.approx(chances)
+    for seed in np.random.default_rng(1).integers(-(2**63), 2**63, (repeats, 1)):
+        draws, (threshold,) = sample_long_paths(pieces, b" to a", 0.1, seed, 3, part_bytes=1)
+        for draw in draws:
+            chance = math.exp(draw.log_probability[0])
+            estimates[tuple(draw.ids)] += chance / -math.expm1(-chance * math.exp(-threshold)) / repeats
+    assert estimates == pytest.approx(chances, abs=0.03)
+
+
+def test_a_text_of_many_slices_round_trips_between_short_ones(spark, model):
+    texts = ["before", prose(1, 150_000), "after"]
+    sampled = dicts(sample_segmentations(frame(spark, DOCS, enumerate(texts)), model))
+    assert all(row["restores_text"] and row["log_inclusion"] <= 0 for row in sampled)
+    assert len({(row["doc_id"], tuple(row["ids"])) for row in sampled}) == 9
+
+
 def test_decoding_odd_ids(spark, model):
     lists = [None, [], [1, 272, 2], [None], [10**6], [258]]
     decoded = decode_pieces(frame(spark, "number int, ids array<int>, text int", enumerate(lists)), model)
