@@ -1,14 +1,16 @@
 """Approximate nearest neighbours from a permutation index (Amato and Savino, 2008).
 
-A vector is known by its nearest pivots, in order, and near vectors see the pivots in nearly the same order. The
-index is dealt to shards of bounded size by a hash of the id, so a crowd of copies or a popular pivot burdens no
-task more than another. Within a shard each pivot has an inverted file of the vectors that list it. A query reads
-only the files of its own pivots, ranks the vectors by Spearman's footrule, and the best are scored exactly.
+A vector is known by its nearest pivots, in order, and near vectors see the pivots in nearly the same order. Each
+vector is posted in the list of its first pivot. The lists of near pivots lie side by side and are cut into shards of
+bounded size, so a crowd of copies or a popular pivot burdens no task more than another. A query travels only to the
+shards that hold the lists of its leading pivots. There it reads the inverted files of all its pivots, ranks the
+vectors by Spearman's footrule, and the best are scored exactly.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchweave.llm.arrays import binary_array, bytes_of, offsets_of
-from matchweave.llm.vectors import as_matrix, choose_pivots, directions, usable_vectors
+from matchweave.llm.arrays import binary_array, bytes_of, list_array, offsets_of, ranges
+from matchweave.llm.frames import hash_sample, join_side
+from matchweave.llm.vectors import as_matrix, directions, farthest_first, sample_directions, usable_vectors
 from matchweave.workspace import materialize, materialize_counting, materialize_measuring
 
 ROWS_AT_ONCE = 1024
@@ -27,16 +30,19 @@ PIVOT_TYPE = np.dtype("<u2")
 CANDIDATES_PER_NEIGHBOUR = 12
 # The footrule cannot order a crowd of near copies, so all that come this close to the last neighbour are scored.
 NEAR_TIE = 0.8
+# Queries that are answered exhaustively, to learn which lists hold this share of the true neighbours.
+TRIAL_QUERIES = 256
+REACHED_SHARE = 0.99
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """`rows` has the `id`, `vector` and `permutation` of all `size` vectors."""
+    """`rows` has the `id`, `vector` and `permutation` of all vectors, and the `list` that each is posted in."""
 
     pivots: np.ndarray
     prefix: int
     rows: DataFrame
-    size: int
+    list_sizes: np.ndarray
 
 
 def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> DataFrame:
@@ -51,6 +57,15 @@ def _with_permutations(vectors: DataFrame, pivots: np.ndarray, prefix: int) -> D
     return vectors.withColumn("permutation", F.arrow_udf(nearest_pivots, "binary")("vector"))
 
 
+def _chained(pivots: np.ndarray) -> np.ndarray:
+    """The pivots in an order in which each is followed by the nearest that is left."""
+    order, is_left, cosines = [], np.ones(len(pivots), bool), np.zeros(len(pivots))
+    while is_left.any():
+        order.append(np.where(is_left, cosines, -np.inf).argmax())
+        is_left[order[-1]], cosines = False, pivots @ pivots[order[-1]]
+    return pivots[order]
+
+
 def build_index(
     rows: DataFrame,
     id_column: str = "vec_id",
@@ -63,17 +78,21 @@ def build_index(
 
     A vector that is null, zero or not finite throughout takes no part, nor does a row without an integer id.
     Shorter vectors are filled up with zeros, and other columns are ignored. Repeated rows count once, and an id
-    with several usable vectors stands for the one that sorts last.
+    with several usable vectors stands for the one that sorts last. An empty table gives an empty index.
     """
     if not 0 < prefix <= pivots <= np.iinfo(PIVOT_TYPE).max:
         raise ValueError("0 < prefix <= pivots <= 65535 must hold")
     vectors, shape = materialize_measuring(
         usable_vectors(rows, id_column, vector_column), size="count(*)", dimensions="coalesce(max(size(vector)), 0)"
     )
+    sample = sample_directions(vectors, shape["dimensions"], sample_rows)
     # Choosing at most every other vector leaves room to pass over crowds of near copies.
-    chosen = choose_pivots(vectors, min(pivots, math.ceil(shape["size"] / 2)), shape["dimensions"], sample_rows)
+    chosen = _chained(farthest_first(sample, min(pivots, math.ceil(shape["size"] / 2))))
     prefix = min(prefix, len(chosen))
-    return PermutationIndex(chosen, prefix, materialize(_with_permutations(vectors, chosen, prefix)), shape["size"])
+    first_pivot = "int(conv(hex(substr(permutation, 2, 1) || substr(permutation, 1, 1)), 16, 10)) as list"
+    posted = materialize(_with_permutations(vectors, chosen, prefix).selectExpr("*", first_pivot))
+    sizes = dict(posted.groupBy("list").count().collect())
+    return PermutationIndex(chosen, prefix, posted, np.array([sizes.get(each, 0) for each in range(len(chosen))], int))
 
 
 class InvertedFiles:
@@ -129,6 +148,69 @@ def _search_shard(tile: pa.Table, shape: tuple[int, int], prefix: int, wanted: i
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
 
+def _best(found: DataFrame, neighbours: int, skip_own_id: bool) -> DataFrame:
+    others = found.where("query_id != vec_id") if skip_own_id else found
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return others.withColumn("rank", rank).where(F.col("rank") <= neighbours)
+
+
+def _needed_margin(index: PermutationIndex, asked: DataFrame, neighbours: int, skip_own_id: bool) -> float:
+    """How far below the cosine of its first pivot a trial query finds the lists of nearly all its true neighbours."""
+    trials, dimensions = hash_sample(asked, "id", TRIAL_QUERIES).toArrow().sort_by("id"), index.pivots.shape[1]
+    trial_ids, queries = trials["id"].to_numpy(), as_matrix(trials["vector"], dimensions)
+
+    def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (unsorted.sort_by("vec_id") for unsorted in batches):
+            scores = queries @ as_matrix(batch["vector"], dimensions).T
+            best = np.argsort(-scores, axis=1, kind="stable")[:, : neighbours + skip_own_id]
+            found = batch.select(["vec_id", "list"]).take(best.ravel())
+            found = found.append_column("query_id", pa.array(np.repeat(trial_ids, best.shape[1])))
+            yield found.append_column("score", pa.array(np.take_along_axis(scores, best, 1).ravel()))
+
+    rows = index.rows.selectExpr("id as vec_id", "list", "vector")
+    scored = rows.mapInArrow(score_all, "vec_id long, list int, query_id long, score double")
+    true = _best(scored, neighbours, skip_own_id).select("query_id", "list").toArrow()
+    if not len(true):
+        return math.inf
+    cosines = directions(queries) @ index.pivots.T
+    asking = np.searchsorted(trial_ids, true["query_id"])
+    return float(np.quantile(cosines.max(axis=1)[asking] - cosines[asking, true["list"].to_numpy()], REACHED_SHARE))
+
+
+def _route(index: PermutationIndex, asked: DataFrame, margin: float, least_rows: int, shard_rows: int) -> DataFrame:
+    """Each query once for every `shard` that holds a part of the list of one of its leading pivots.
+
+    Those are the pivots within `margin` of the first, and more if their lists have fewer than `least_rows` together.
+    """
+    pivots, sizes, bounds = index.pivots, index.list_sizes, offsets_of(index.list_sizes)
+    firsts = bounds[:-1] // shard_rows
+    counts = np.where(sizes > 0, (bounds[1:] - 1) // shard_rows + 1 - firsts, 0)
+
+    def reached_by(cosines: np.ndarray) -> np.ndarray:
+        order = np.argsort(-cosines)
+        lists = order[(cosines[order] >= cosines.max(initial=-1) - margin) | (offsets_of(sizes[order])[:-1] < least_rows)]
+        return np.unique(ranges(firsts[lists], counts[lists]))
+
+    def shards(column: pa.Array) -> pa.Array:
+        reached = []
+        for start in range(0, len(column), ROWS_AT_ONCE):
+            units = directions(as_matrix(column[start : start + ROWS_AT_ONCE], pivots.shape[1]))
+            reached += map(reached_by, units @ pivots.T)
+        return list_array(np.concatenate(reached), offsets_of(list(map(len, reached))))
+
+    return asked.withColumn("shard", F.explode(F.arrow_udf(shards, "array<long>")("vector")))
+
+
+def _sharded(index: PermutationIndex, shard_rows: int) -> DataFrame:
+    """The indexed rows with their `shard`. Within its list a row is placed by a hash, so a long list splits evenly."""
+    sizes, starts = index.list_sizes, offsets_of(index.list_sizes)
+
+    def shard(lists: pa.Array, hashes: pa.Array) -> pa.Array:
+        return pa.array((starts[lists] + hashes.to_numpy() % sizes[lists]) // shard_rows)
+
+    return index.rows.withColumn("shard", F.arrow_udf(shard, "long")("list", F.hash("id"))).drop("list")
+
+
 def search(
     index: PermutationIndex,
     queries: DataFrame,
@@ -138,33 +220,36 @@ def search(
     vector_column: str = "embedding",
     skip_own_id: bool = True,
     block_rows: int = 8192,
+    margin: float | None = None,
 ) -> DataFrame:
     """The `neighbours` indexed vectors found to have the largest inner product with each query.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact `score` in double precision; ties go to the smaller
-    id. At least `candidate_share` of each shard is scored exactly, and with 1 the search is exhaustive. A task
-    holds one shard and one block of queries, each of about `block_rows` vectors. Queries are read as
-    `build_index` reads its rows, so an unusable one gets no result.
+    id. A query visits the lists of the pivots whose cosine is within `margin` of its best, by default the margin
+    that some trial queries need. At least `candidate_share` of each shard on the way is scored exactly; with 1 all
+    are visited, and the search is exhaustive. A task holds one shard and one block of its visitors, each of about
+    `block_rows` vectors. Queries are read as `build_index` reads its rows, so an unusable one gets no result; nor
+    does any from an empty index.
     """
-    asked = _with_permutations(usable_vectors(queries, id_column, vector_column), index.pivots, index.prefix)
-    asked, query_count = materialize_counting(asked)
-    shards, blocks = (max(1, math.ceil(count / block_rows)) for count in (index.size, query_count))
-
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        everywhere = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        return rows.withColumn(own, F.pmod(F.hash("id"), F.lit(own_count))).withColumn(other, everywhere)
-
-    stored = dealt(index.rows, "shard", shards, "block", blocks).withColumn("asks", F.lit(False))
-    tiles = stored.unionByName(dealt(asked, "block", blocks, "shard", shards).withColumn("asks", F.lit(True)))
+    usable = usable_vectors(queries, id_column, vector_column)
+    asked = materialize(_with_permutations(usable, index.pivots, index.prefix))
+    if candidate_share >= 1 or index.list_sizes.sum() <= block_rows:
+        margin = math.inf
+    elif margin is None:
+        margin = _needed_margin(index, asked, neighbours, skip_own_id)
+    visitors = _route(index, asked, margin, neighbours + skip_own_id, block_rows)
+    blocks = join_side(visitors.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
+    stored = _sharded(index, block_rows).join(blocks, "shard")
+    stored = stored.selectExpr("*", "explode(sequence(0, blocks - 1)) as block", "false as asks")
+    visitors = visitors.join(blocks, "shard").selectExpr("*", "pmod(hash(id), blocks) as block", "true as asks")
+    tiles = stored.unionByName(visitors)
     shape, prefix = index.pivots.shape, index.prefix
 
     def search_shard(tile: pa.Table) -> pa.Table:
         return _search_shard(tile, shape, prefix, neighbours + skip_own_id, candidate_share)
 
     found = tiles.groupBy("shard", "block").applyInArrow(search_shard, "query_id long, vec_id long, score double")
-    others = found.where("query_id != vec_id") if skip_own_id else found
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return others.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= neighbours)
+    return _best(found, neighbours, skip_own_id).select("query_id", "rank", "vec_id", "score")
 
 
 def measure_recall(index: PermutationIndex, queries: DataFrame, **options) -> float:
@@ -173,3 +258,11 @@ def measure_recall(index: PermutationIndex, queries: DataFrame, **options) -> fl
     true = search(index, queries, **{**options, "candidate_share": 1.0})
     hits, total = true.join(found, ["query_id", "vec_id"], "left").agg(F.count("found"), F.count("*")).first()
     return hits / total if total else 1.0
+
+
+def measure_reach(index: PermutationIndex, queries: DataFrame, neighbours: int = 20, block_rows: int = 8192) -> float:
+    """The share of the shards that `search` sends one of these queries to, on average."""
+    asked, query_count = materialize_counting(usable_vectors(queries, "vec_id", "embedding"))
+    margin = _needed_margin(index, asked, neighbours, skip_own_id=True)
+    visits = _route(index, asked, margin, neighbours + 1, block_rows).count()
+    return visits / max(1, query_count * math.ceil(index.list_sizes.sum() / block_rows))

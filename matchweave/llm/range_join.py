@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by an exact metric range join (Das Sarma, He and Chaudhuri, 2014).
 
 On unit vectors a least cosine is a greatest distance r. Each vector lives in the cell of its nearest pivot. By the
-triangle inequality it can be within r of a vector of another cell only if that cell's pivot is at most 2r farther
-from it than its own, so it visits just those cells, and every cell is joined without regard to the others.
+triangle inequality it can be within r of a vector of another cell only if it is within r of the plane midway between
+their pivots, so it visits just those cells, and every cell is joined without regard to the others. More pivots make
+smaller cells but more visits, so a sample decides how many there are.
 
 Equal vectors are joined once, with a weight. A large cell is cut into tiles of two blocks each, and a tile gives
 back one row per linked vector, never its pairs.
@@ -21,35 +22,61 @@ from pyspark.sql import functions as F
 from matchweave.llm.arrays import list_array, offsets_of
 from matchweave.llm.frames import join_side, smallest_reachable
 from matchweave.llm.linking import join_labels
-from matchweave.llm.vectors import as_matrix, choose_pivots, directions, rescaled, usable_vectors
+from matchweave.llm.vectors import as_matrix, directions, farthest_first, rescaled, sample_directions, usable_vectors
 from matchweave.workspace import materialize, materialize_measuring
 
 ROWS_AT_ONCE = 256
 SAMPLE_PER_PIVOT = 4
+LEAST_SAMPLE = 2048
+MOST_CELLS_PER_BLOCK = 32
+# What it costs to set up a tile, as a share of shuffling a block.
+TILE_COST = 1 / 128
 # Wider than the rounding of a distance between nearly equal unit vectors, and than that of a cosine.
 DISTANCE_SLACK = 1e-6
 COSINE_SLACK = 1e-12
 
 
-def assign_cells(vectors: DataFrame, pivots: np.ndarray, least_cosine: float) -> DataFrame:
-    """Add each vector's `home` cell and the other cells that it `visits`.
+def _place(units: np.ndarray, pivots: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's home cell, and for every cell whether the vector visits it.
 
     Of two cells only one sends its border to the other; which one alternates, so that all get like loads.
     """
-    reach = 2 * math.sqrt(2 - 2 * least_cosine) + DISTANCE_SLACK
-    cells = np.arange(len(pivots), dtype=np.int32)
+    cosines, cells = units @ pivots.T, np.arange(len(pivots), dtype=np.int32)
+    homes = cells[cosines.argmax(axis=1, keepdims=True)]
+    apart = np.sqrt(np.maximum(2 - 2 * pivots[homes[:, 0]] @ pivots.T, 0)) + DISTANCE_SLACK
+    reach = math.sqrt(2 - 2 * least_cosine) + DISTANCE_SLACK
+    near_border = cosines.max(axis=1, keepdims=True) - cosines <= reach * apart
+    return homes[:, 0], near_border & (cells != homes) & ((cells > homes) == ((cells + homes) % 2 == 0))
+
+
+def _shuffled_rows(sample: np.ndarray, count: int, pivots: np.ndarray, least_cosine: float, block_rows: int) -> float:
+    """What the tiles of `count` vectors that lie as the sample does would hold together."""
+    own, guests = np.zeros((2, len(pivots)))
+    for start in range(0, len(sample), ROWS_AT_ONCE):
+        homes, visits = _place(sample[start : start + ROWS_AT_ONCE], pivots, least_cosine)
+        own += np.bincount(homes, minlength=len(pivots)) * count / len(sample)
+        guests += visits.sum(axis=0) * count / len(sample)
+    own_blocks, guest_blocks = np.ceil(own / block_rows), np.ceil(guests / block_rows)
+    return (own + TILE_COST * block_rows * own_blocks) @ (own_blocks + guest_blocks) + guests @ own_blocks
+
+
+def cheapest_pivots(sample: np.ndarray, count: int, most: int, least_cosine: float, block_rows: int) -> np.ndarray:
+    """The first 2, 4, 8, ... or `most` pivots of the sample, whichever promise the smallest shuffle."""
+    pivots = farthest_first(sample, most)
+    choices = [pivots[: 2**doublings] for doublings in range(1, len(pivots).bit_length() + 1)]
+    return min(choices, key=lambda some: _shuffled_rows(sample, count, some, least_cosine, block_rows), default=pivots)
+
+
+def assign_cells(vectors: DataFrame, pivots: np.ndarray, least_cosine: float) -> DataFrame:
+    """Add each vector's `home` cell and the other cells that it `visits`."""
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), ROWS_AT_ONCE):
                 part = batch[start : start + ROWS_AT_ONCE]
-                cosines = directions(as_matrix(part["vector"], pivots.shape[1])) @ pivots.T
-                distances = np.sqrt(np.maximum(2 - 2 * cosines, 0))
-                homes = cells[distances.argmin(axis=1, keepdims=True)]
-                receives = (cells != homes) & ((cells > homes) == ((cells + homes) % 2 == 0))
-                visits = receives & (distances <= distances.min(axis=1, keepdims=True) + reach)
-                visited = list_array(cells[visits.nonzero()[1]], offsets_of(visits.sum(axis=1)))
-                yield part.append_column("home", pa.array(homes[:, 0])).append_column("visits", visited)
+                homes, visits = _place(directions(as_matrix(part["vector"], pivots.shape[1])), pivots, least_cosine)
+                visited = list_array(visits.nonzero()[1].astype(np.int32), offsets_of(visits.sum(axis=1)))
+                yield part.append_column("home", pa.array(homes)).append_column("visits", visited)
 
     return vectors.mapInArrow(assign, vectors.selectExpr("*", "0 as home", "array(0) as visits").schema.toNullable())
 
@@ -109,12 +136,12 @@ def near_duplicate_vectors(
     """Link all vectors whose cosine in double precision is at least `least_cosine`, and group the linked ones.
 
     Returns one row per integer id: `n_links` to other vectors, `component_id` (the smallest id reachable) and
-    `kept` (whether that is its own). A task holds about two times `block_rows` vectors, and there is a pivot for
-    every half block, up to `most_pivots`; neither changes the result.
+    `kept` (whether that is its own). A task holds about two times `block_rows` vectors, and there are at most
+    `most_pivots` cells; neither changes the result.
 
     A vector that is null, zero or not finite throughout links with nothing, and a shorter one is filled up with
     zeros. Repeated rows count once, and an id with several usable vectors stands for the one that sorts last.
-    Rows without an id, and other columns, are ignored.
+    Rows without an id, and other columns, are ignored. An empty table gives no rows.
     """
     if not -1 <= least_cosine <= 1:
         raise ValueError("least_cosine must be between -1 and 1")
@@ -124,8 +151,10 @@ def near_duplicate_vectors(
         count="count(*)",
         dimensions="coalesce(max(size(vector)), 0)",
     )
-    pivot_count, dimensions = min(most_pivots, math.ceil(2 * shape["count"] / block_rows)), shape["dimensions"]
-    pivots = choose_pivots(distinct, pivot_count, dimensions, SAMPLE_PER_PIVOT * pivot_count)
+    count, dimensions = shape["count"], shape["dimensions"]
+    most = min(most_pivots, math.ceil(MOST_CELLS_PER_BLOCK * count / block_rows))
+    sample = sample_directions(distinct, dimensions, max(LEAST_SAMPLE, SAMPLE_PER_PIVOT * most))
+    pivots = cheapest_pivots(sample, count, most, least_cosine, block_rows)
     tiles = _tiles(materialize(assign_cells(distinct, pivots, least_cosine)), block_rows)
 
     def join_tile(tile: pa.Table) -> pa.Table:

@@ -43,13 +43,16 @@ def directions(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def choose_pivots(vectors: DataFrame, count: int, dimensions: int, sample_rows: int) -> np.ndarray:
-    """At most `count` unit vectors from a sample, each the farthest from those before it (Gonzalez, 1985).
+def sample_directions(vectors: DataFrame, dimensions: int, sample_rows: int) -> np.ndarray:
+    sample = hash_sample(vectors.select("id", "vector"), "id", sample_rows).toArrow()
+    return directions(as_matrix(sample["vector"], dimensions))
+
+
+def farthest_first(candidates: np.ndarray, count: int) -> np.ndarray:
+    """At most `count` of the unit vectors, each the farthest from those before it (Gonzalez, 1985).
 
     However many rows a crowd of near copies holds, it gets one pivot until all other directions have theirs.
     """
-    sample = hash_sample(vectors.select("id", "vector"), "id", sample_rows).toArrow()
-    candidates = directions(as_matrix(sample["vector"], dimensions))
     nearest, chosen = np.full(len(candidates), -np.inf), []
     while len(chosen) < count and nearest.min(initial=1) < 1 - 1e-9:
         chosen.append(nearest.argmin())

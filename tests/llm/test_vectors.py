@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from matchweave.llm import jobs, statements
-from matchweave.llm.permutation_index import InvertedFiles, build_index, measure_recall, search
-from matchweave.llm.range_join import assign_cells, near_duplicate_vectors
+from matchweave.llm.permutation_index import InvertedFiles, build_index, measure_reach, measure_recall, search
+from matchweave.llm.range_join import assign_cells, cheapest_pivots, near_duplicate_vectors
+from matchweave.llm.vectors import directions
 from tests.brute_force import components
 from tests.llm.corpora import write_corpus
 from tests.support import ask, assert_same_rows, dicts, frame, tuples
@@ -16,6 +17,11 @@ VECTORS = "vec_id long, embedding array<double>, id string"
 UNUSABLE = [None, [], [0.0] * 4, [1.0, None, 0.0, 0.0], [math.nan, 1.0, 0.0, 0.0], [-math.inf, 1.0, 0.0, 0.0]]
 
 
+def clustered(count: int, clusters: int = 64, spread: float = 0.35) -> np.ndarray:
+    dice = np.random.default_rng(5)
+    return dice.choice(dice.normal(size=(clusters, 64)), count) + dice.normal(size=(count, 64)) * spread
+
+
 def test_the_range_join_finds_every_link_across_cells_tiles_and_a_crowd(spark):
     dice = np.random.default_rng(1)
     crowd = [1, 2, 3, 4] + dice.normal(size=(100, 4)) * 0.2
@@ -33,6 +39,17 @@ def test_only_vectors_near_a_border_visit_another_cell(spark):
     assert tuples(assigned, "id", "home", "visits") == [(1, 1, []), (2, 1, [0]), (3, 0, [])]
 
 
+def test_clusters_get_cells_of_their_own_and_pivots_that_prune_nothing_are_not_used(spark):
+    vectors = clustered(2000)
+    units, even = directions(vectors), directions(np.random.default_rng(6).normal(size=(2000, 64)))
+    pivots = cheapest_pivots(units, 100_000, 256, 0.9, block_rows=2000)
+    assert len(pivots) >= 64 and len(cheapest_pivots(even, 100_000, 256, 0.9, block_rows=2000)) <= 8
+    rows = frame(spark, "id long, vector array<double>", enumerate(vectors.tolist()))
+    assert assign_cells(rows, pivots, 0.9).selectExpr("avg(size(visits))").first()[0] < 1
+    found = near_duplicate_vectors(rows, 0.9, "id", "vector", block_rows=200)
+    assert dict(tuples(found, "id", "n_links")) == dict(enumerate((units @ units.T >= 0.9).sum(axis=1) - 1))
+
+
 def test_odd_vectors_and_a_cosine_exactly_on_the_threshold(spark):
     vectors = [[1.0], [9.0, 3.0, 3.0, 1.0], [1e300, 0.0], [1e-300], [9.0, -3.0, -3.0, -1.0000001], *UNUSABLE]
     rows = frame(spark, VECTORS, [*enumerate(vectors), (0, [1.0], "repeated"), (None, [1.0])])
@@ -68,6 +85,25 @@ def test_recall_with_unequal_lengths_and_a_crowd_of_near_copies(spark):
     assert measure_recall(index, queries, block_rows=3000) == pytest.approx(hits / len(found))
 
 
+def test_a_query_reaches_less_of_the_index_as_clusters_fill(spark):
+    reach = {}
+    for count in (2000, 20_000):
+        rows = frame(spark, VECTORS, enumerate(clustered(count).tolist()))
+        index, queries = build_index(rows, pivots=256, prefix=32), rows.where("vec_id % 200 = 0")
+        reach[count] = measure_reach(index, queries, neighbours=10, block_rows=500)
+    assert reach[20_000] < min(0.1, reach[2000] / 2)
+    assert measure_recall(index, queries, neighbours=10, block_rows=500) >= 0.9
+
+
+def test_the_neighbour_job_answers_every_twentieth_row(spark, tmp_path):
+    vectors = np.random.default_rng(7).normal(size=(90, 8)).astype(np.float32).astype(float)
+    found = jobs.nearest_neighbours(spark, write_corpus(tmp_path, embeddings=list(enumerate(vectors.tolist()))))
+    products = vectors @ vectors.T - np.diag([np.inf] * 90)
+    nearest = {query: np.argsort(-products[query])[:20] for query in range(0, 90, 20)}
+    expected = {(query, rank, other) for query in nearest for rank, other in enumerate(nearest[query], 1)}
+    assert set(tuples(found, "query_id", "rank", "vec_id")) == expected
+
+
 def test_a_small_search_ranks_all_others_with_ties_to_the_smaller_id(spark):
     vectors = [[1.0, 0.0], [2.0, 5.0], [2.0, -5.0], [3.0], [-1.0, 0.0], *UNUSABLE]
     rows = frame(spark, VECTORS, [*enumerate(vectors), (3, [3.0], "repeated"), (None, [9.0, 0.0])])
