@@ -148,8 +148,8 @@ def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[Data
 
 
 def in_few_files(narrow: DataFrame) -> DataFrame:
-    """Have short rows written by one task per core, instead of in a tiny file for every shuffle partition."""
-    return narrow.coalesce(narrow.sparkSession.sparkContext.defaultParallelism)
+    """Have short rows written in files of a good size, while the steps before keep all their tasks."""
+    return narrow.hint("rebalance")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
