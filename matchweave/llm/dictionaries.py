@@ -10,11 +10,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchweave.llm.texts import release_memory
 from matchweave.workspace import materialize_measuring
 
 # What one task hands to the trainer, and the length of the samples into which that is cut.
-SHARD_BYTES = 2**24
+SHARD_BYTES = 6 * 2**20
 SAMPLE_BYTES = 512
+TRAINER = {"d": 8, "f": 22, "split_point": 1.0, "level": 1}
 # The trainer refuses less text than this, and smaller dictionaries.
 LEAST_TEXT = 8 * SAMPLE_BYTES
 LEAST_SIZE = 1024
@@ -42,15 +44,18 @@ def _whole_records(dictionary: bytes, text: bytes, width: int) -> bytes:
     return records[starting[starting >= 0]].tobytes()
 
 
+def _samples(text: bytes, size: int) -> list[bytes]:
+    """The trainer makes room for the header by dropping its first picks, which are its best. So noise comes first."""
+    read = np.random.default_rng(0).bytes(2 * HEADER_BYTES * (10 + len(text) // size)) + text
+    return [read[start : start + SAMPLE_BYTES] for start in range(0, len(read), SAMPLE_BYTES)]
+
+
 def _train(text: bytes, width: int, size: int, segment: int) -> bytes:
     if len(text) < LEAST_TEXT:
         return text
-    # The trainer makes room for the header by dropping its first picks, which are its best. So it first reads noise.
-    read = np.random.default_rng(0).bytes(2 * HEADER_BYTES * (10 + len(text) // size)) + text
-    samples = [read[start : start + SAMPLE_BYTES] for start in range(0, len(read), SAMPLE_BYTES)]
-    trained = zstandard.train_dictionary(size, samples, k=segment * width, d=8, f=22, split_point=1.0, level=1)
-    header = trained.as_bytes()[:HEADER_BYTES].ljust(width * math.ceil(HEADER_BYTES / width), b"\0")
-    return header + _whole_records(trained.as_bytes(), text, width)
+    trained = zstandard.train_dictionary(size, _samples(text, size), k=segment * width, **TRAINER).as_bytes()
+    header = trained[:HEADER_BYTES].ljust(width * math.ceil(HEADER_BYTES / width), b"\0")
+    return header + _whole_records(trained, text, width)
 
 
 def train_dictionaries(
@@ -70,7 +75,10 @@ def train_dictionaries(
 
     def train_shard(shard: pa.Table) -> pa.Table:
         text = b"".join(shard.sort_by("order")["passage"].to_pylist())
-        return pa.table({"member": shard["member"][:1], "passage": [_train(text, width, size, segment)]})
+        release_memory()
+        trained = _train(text, width, size, segment)
+        release_memory()
+        return pa.table({"member": shard["member"][:1], "passage": [trained]})
 
     rows = rows.withColumn("member", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     if count > 1:

@@ -80,7 +80,7 @@ def slices_of(texts: pa.Array, size: int = SLICE_BYTES) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*firsts, len(texts)])]
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give back what Arrow and NumPy have freed. Neither reuses the other's, and a worker outlives its task."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
@@ -88,11 +88,11 @@ def _release_memory() -> None:
 
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """A task's batches, cut by the bytes of their column `text`."""
-    _release_memory()
+    release_memory()
     for batch in batches:
         for rows in slices_of(batch["text"], size):
             yield batch[rows]
-    _release_memory()
+    release_memory()
 
 
 def split_words(texts: pa.Array, in_word: bytes = NOT_SPACE, longest: int | None = None) -> Words:

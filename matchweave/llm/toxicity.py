@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from matchweave.llm.arrays import binary_array, list_array, offsets_of, owners, ranges, scramble
 from matchweave.llm.dictionaries import compressed_lengths, compressor_for, train_dictionaries
-from matchweave.llm.frames import once_per_worker, spare_name
-from matchweave.llm.texts import in_slices, in_small_batches, plain_words, slices_of, whole_text
+from matchweave.llm.frames import spare_name
+from matchweave.llm.texts import in_slices, in_small_batches, plain_words, release_memory, slices_of, whole_text
 from matchweave.llm.training import fit_lasso_logistic, labelled_sample, probability
 from matchweave.workspace import concurrently, materialize, scratch_scope
 
@@ -97,7 +97,7 @@ def _passages(sample: DataFrame) -> DataFrame:
 
 
 class _Scales:
-    """The compressors of one worker."""
+    """The compressors of one task. Their tables are too large to stay with its worker."""
 
     def __init__(self, ordinary: bytes, toxic: Sequence[bytes]):
         self.ordinary = compressor_for(ordinary)
@@ -131,11 +131,16 @@ def _measures(
     spark: SparkSession, text: Column, ordinary: bytes, toxic: Sequence[bytes], least_savings: Sequence[int]
 ) -> Column:
     """The log of a text's words, and for each least saving the most words' worth that flags save in any stretch."""
-    scales = once_per_worker(spark, _Scales, ordinary, toxic)
-
-    def measure(texts: pa.Array) -> pa.Array:
-        measured = np.vstack([scales().measure(texts[rows], least_savings) for rows in slices_of(texts)])
-        return list_array(measured.ravel(), np.arange(len(texts) + 1) * measured.shape[1])
+    dictionaries = spark.sparkContext.broadcast((ordinary, toxic))
+
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
+        scales = _Scales(*dictionaries.value)
+        for texts in batches:
+            measured = np.vstack([scales.measure(texts[rows], least_savings) for rows in slices_of(texts)])
+            yield list_array(measured.ravel(), np.arange(len(texts) + 1) * measured.shape[1])
+        del scales
+        release_memory()
 
     return F.arrow_udf(measure, "array<double>")(text)
 
