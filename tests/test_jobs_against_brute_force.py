@@ -17,7 +17,7 @@ from matchweave.store.catalog import CORE_TABLES, INJURY_STATUSES, XG_RECORDS
 from tests import brute_force
 from tests.awkward_tables import write_tables
 from tests.brute_force import THRESHOLDS, SlowStore, first_records, stored_entities, upserted
-from tests.support import ask, assert_same_rows, stated, utc
+from tests.support import ask, assert_same_rows, dicts, stated, utc
 
 
 def decision_rows(entity_type, decisions):
@@ -205,15 +205,27 @@ def merge_report(name, rows, survivors):
         yield name, old, survivors[old], stayed[old], held[old] - stayed[old], after[survivors[old]]
 
 
+FEEDS = ("match_pages", "xg_pages", "odds_polls", "weather_payloads")
+
+
+def fetched_over_weeks(data_dir, folder):
+    """The tables with their landed rows spread to both sides of each cutoff, in no order of their ids."""
+    state = ("stored_matches", "id_mappings", "canonical_entities", "review_queue", "curator_actions")
+    tables = {name: ask(data_dir, f"from {name}") for name in FEEDS + state}
+    times = ("2026-03-25", "2026-03-17 23:59:59", "2026-03-24 23:59:59", "2026-03-01", "2026-03-18")
+    for row in itertools.chain.from_iterable(map(tables.get, FEEDS)):
+        row["fetched_at"] = utc(times[next(iter(row.values())) % len(times)])
+    return write_tables(folder, tables)
+
+
 def fetched_between(data_dir, folder, since, until):
     tables = {}
-    for feed in ("match_pages", "xg_pages", "odds_polls", "weather_payloads"):
+    for feed in FEEDS:
         tables[feed] = [row for row in ask(data_dir, f"from {feed}") if utc(since) <= row["fetched_at"] < utc(until)]
     return write_tables(folder, tables)
 
 
-@pytest.mark.parametrize("job", [loads.run_scheduled_loads])
-def test_each_scheduled_run_writes_over_what_the_earlier_ones_left(data_dir, result, tmp_path):
+def test_each_scheduled_run_writes_over_what_the_earlier_ones_left(spark, data_dir, tmp_path):
     def matches(keys):
         rows = map(slow.matches.get, keys)
         return {key: (row["canonical_id"], itemgetter(*MATCH_DETAILS)(row)) for key, row in zip(keys, rows)}
@@ -222,7 +234,8 @@ def test_each_scheduled_run_writes_over_what_the_earlier_ones_left(data_dir, res
         rows = (tuple(row.values()) for row in writes)
         return {row[:key_length]: (row[1], repr(row[key_length:]).replace("-0.0,", "0.0,")) for row in rows}
 
-    slow, expected = SlowStore(data_dir), []
+    data_dir = fetched_over_weeks(data_dir, tmp_path / "landed")
+    result, slow, expected = dicts(loads.run_scheduled_loads(spark, data_dir)), SlowStore(data_dir), []
     tables = defaultdict(dict, matches=matches(slow.matches))
     for number, days in enumerate(itertools.pairwise(["1000-01-01", "2026-03-18", "2026-03-25", "9000-01-01"]), 1):
         slow.data_dir = fetched_between(data_dir, tmp_path / str(number), *days)
