@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -73,12 +74,17 @@ def train_dictionaries(
     rows, measured = materialize_measuring(passages.distinct(), total="coalesce(sum(length(passage)), 0)")
     size, left = min(largest, max(measured["total"] // shrink, LEAST_SIZE)), measured["total"]
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        text = b"".join(shard.sort_by("order")["passage"].to_pylist())
-        release_memory()
-        trained = _train(text, width, size, segment)
-        release_memory()
-        return pa.table({"member": shard["member"][:1], "passage": [trained]})
+    def trainer(is_last: bool) -> Callable[[pa.Table], pa.Table]:
+        def train_shard(shard: pa.Table) -> pa.Table:
+            text = b"".join(shard.sort_by("order")["passage"].to_pylist())
+            release_memory()
+            trained, step = _train(text, width, size, segment), segment * width
+            release_memory()
+            # The trainer picks evenly along its text, so the next level gets the dictionary in pieces to shuffle.
+            pieces = [trained] if is_last else [trained[at : at + step] for at in range(0, len(trained), step)]
+            return pa.table({"member": pa.repeat(shard["member"][0], len(pieces)), "passage": pieces})
+
+        return train_shard
 
     rows = rows.withColumn("member", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
     if count > 1:
@@ -87,13 +93,8 @@ def train_dictionaries(
         shards = math.ceil(left / shard_bytes)
         ordered = rows.withColumn("order", F.xxhash64("member", "passage"))
         by_shard = ordered.withColumn("shard", F.pmod("order", F.lit(shards))).groupBy("member", "shard")
-        rows = by_shard.applyInArrow(train_shard, "member int, passage binary")
-        if shards == 1:
-            break
-        # The trainer picks evenly along its text, while a dictionary has its best records side by side.
-        starts = F.sequence(F.lit(1), F.length("passage"), F.lit(segment * width))
-        pieces = F.transform(starts, lambda start: F.substring("passage", start, segment * width))
-        rows, left = rows.select("member", F.explode(pieces).alias("passage")), shards * size
+        rows = by_shard.applyInArrow(trainer(shards == 1), "member int, passage binary")
+        left = shards * size if shards > 1 else 0
     trained = {row["member"]: bytes(row["passage"]) for row in rows.collect()}
     return [trained.get(member, b"") for member in range(count)]
 
