@@ -20,6 +20,8 @@ from matchweave.operators.similarity import WindowIndex
 from matchweave.workspace import materialize, materialize_counting, union_all
 
 CANDIDATE_TYPE = "struct<score: double, id: string, name: string>"
+# Every search passes over all stored names. Up to so many ids, that costs more than a narrow search would spare them.
+ONE_SEARCH_IDS = 2_000
 
 # Entities compare by seniority, then by id. The empty turn of those that were not minted here sorts first.
 _STORED_ENTITY = "struct(coalesce(minted_turn, array()) turn, canonical_id id, display_name name, true is_stored)"
@@ -75,21 +77,29 @@ def _possibly_new(ids: DataFrame, stored: DataFrame, rules: MatchRules) -> DataF
         offers, stretch = _offers(settled[-1], rules), min(2 * stretch, _CROWD_MEMBERS_SEEN)
 
 
-def best_candidates(ids: DataFrame, entities: DataFrame, rules: MatchRules, index: WindowIndex) -> DataFrame:
+def best_candidates(
+    ids: DataFrame, id_count: int, entities: DataFrame, rules: MatchRules, index: WindowIndex
+) -> DataFrame:
     """For each `turn` that is not new, its best `candidate` among the stored and the earlier new entities.
 
     A search at the review score meets far more names than one at the accept score. An id with a stored entity that
     reaches the latter is not new, and only as close a match can beat that entity, so it skips the wide search.
+    A small batch goes straight to the wide search, with the same outcome.
     """
-    stored, narrow = listings(entities, rules, rules.review, "offer", _STORED_ENTITY), _probes(ids, rules, rules.accept)
+    stored = listings(entities, rules, rules.review, "offer", _STORED_ENTITY)
     search = partial(similar_items, index=index, nearest_of="offered_leader.is_stored")
-    close = search(narrow, listings(entities, rules, rules.accept, "offer", _STORED_ENTITY))
-    linked = lookup(narrow, close, ["item"], "left_semi").selectExpr("turn", "true as links").distinct()
-    ids, doubtful_count = materialize_counting(ids.join(linked, "turn", "left"), "links is null")
-    doubtful = ids.where("links is null")
+    doubtful, doubtful_count, probes, found = ids, id_count, _probes(ids, rules), []
+    if id_count > ONE_SEARCH_IDS:
+        narrow = _probes(ids, rules, rules.accept)
+        found.append(search(narrow, listings(entities, rules, rules.accept, "offer", _STORED_ENTITY)))
+        linked = lookup(narrow, found[0], ["item"], "left_semi").selectExpr("turn", "true as links").distinct()
+        ids, doubtful_count = materialize_counting(ids.join(linked, "turn", "left"), "links is null")
+        doubtful = ids.where("links is null")
+        probes = _probes(doubtful, rules).union(_probes(ids.where("links"), rules, rules.accept))
     hopeful = doubtful if _crowd(doubtful, doubtful_count, rules) is None else _possibly_new(doubtful, stored, rules)
-    probes = _probes(doubtful, rules).union(_probes(ids.where("links"), rules, rules.accept))
-    pairs = close.union(search(probes, stored.union(_offers(hopeful, rules)))) if doubtful_count else close
+    if doubtful_count:
+        found.append(search(probes, stored.union(_offers(hopeful, rules))))
+    pairs = union_all(found)
     to_stored, to_incoming = pairs.where("offered_leader.is_stored"), pairs.where("not offered_leader.is_stored")
 
     minted = _winning_offers(_contenders(hopeful, to_stored, rules), to_incoming, rules)

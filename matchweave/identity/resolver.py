@@ -129,7 +129,7 @@ def resolve(
     )
     index = open_index(store, rules.entity_type)
     if unknown_count:
-        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), entities, rules, index), "turn", "left")
+        ids = ids.join(best_candidates(ids.where(_IS_UNKNOWN), unknown_count, entities, rules, index), "turn", "left")
     else:
         ids = ids.withColumn("candidate", F.lit(None).cast(CANDIDATE_TYPE))
 

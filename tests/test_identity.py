@@ -88,6 +88,7 @@ def test_thousands_of_copies_of_a_name_mint_one_team(spark, store, without_broad
 def crowded_teams(monkeypatch):
     """Scattered names, then two crowds of misspellings, with the limits lowered so that they count as crowds."""
     monkeypatch.setattr(crowds, "FEW_ROWS", 50)
+    monkeypatch.setattr(minting, "ONE_SEARCH_IDS", 50)
     monkeypatch.setattr(crowds, "CROWDED_PARTNERS", 10)
     dice = random.Random(1)
 

@@ -1,4 +1,4 @@
-"""The three ways in which the name search saves work, each against comparing all pairs."""
+"""The ways in which the name search saves work, each against comparing all pairs."""
 
 import random
 from string import ascii_lowercase
@@ -7,13 +7,15 @@ from unittest import mock
 import pytest
 
 from matchweave.functions.subsequences import indel_distances
+from matchweave.identity import minting
 from matchweave.identity.resolver import resolve
 from matchweave.identity.scoring import TEAM_RULES
 from matchweave.operators import crowds, similarity
 from matchweave.operators.similarity import similar_texts
 from matchweave.plans.inputs import Inputs
+from matchweave.sources.inputs import RAW_SCHEMAS
 from tests.awkward_tables import write_tables
-from tests.brute_force import text_ratio
+from tests.brute_force import SlowStore, text_ratio
 from tests.rows import RUN_AT, entity
 from tests.support import dicts, frame, tuples
 
@@ -80,7 +82,30 @@ def test_probing_only_the_rarest_starts_loses_no_pair(spark, monkeypatch):
     assert after < 0.9 * before
 
 
-def test_a_small_load_works_out_the_windows_of_no_stored_name(spark, tmp_path):
+@pytest.mark.parametrize(("one_search_ids", "searches"), [(minting.ONE_SEARCH_IDS, 1), (0, 2)])
+def test_one_search_and_two_decide_as_if_ids_were_taken_in_turn(spark, tmp_path, monkeypatch, one_search_ids, searches):
+    monkeypatch.setattr(minting, "ONE_SEARCH_IDS", one_search_ids)
+    monkeypatch.setattr(minting, "similar_items", mock.Mock(wraps=minting.similar_items))
+    dice = random.Random(3)
+    stems = ["".join(dice.choices(ascii_lowercase, k=dice.randint(8, 20))) for _ in range(20)]
+    names = [name for stem in stems for name in [*misspellings(dice, stem, 6), stem]]
+    dice.shuffle(names)
+    rows = [{"record_id": n, "source": "wire", "source_id": str(n), "name": name} for n, name in enumerate(names)]
+    data_dir = write_tables(tmp_path, {"canonical_entities": [entity(f"team_{stem}", stem) for stem in stems[:10]]})
+    store = Inputs(spark, data_dir).store(None, ["canonical_teams"])
+    decisions = resolve(store, frame(spark, RAW_SCHEMAS["team_records"], rows), TEAM_RULES, ["record_id"]).decisions
+    expected = {(*key, *made[:2]) for key, made in SlowStore(data_dir).resolve("team", rows).items()}
+    assert set(tuples(decisions, "source", "source_id", "status", "score")) == expected
+    assert {row[2] for row in expected} == {"new", "fuzzy_auto", "queued_for_review"}
+    assert minting.similar_items.call_count == searches
+
+
+@pytest.mark.parametrize(("one_search_ids", "listed_names"), [(minting.ONE_SEARCH_IDS, 3), (0, 4)])
+def test_a_small_load_works_out_the_windows_of_no_stored_name(
+    spark, tmp_path, monkeypatch, one_search_ids, listed_names
+):
+    monkeypatch.setattr(minting, "ONE_SEARCH_IDS", one_search_ids)
+
     def load(*names):
         rows = [(number, "wire", name, name) for number, name in enumerate(names)]
         sightings = frame(spark, "n int, source string, source_id string, name string", rows)
@@ -93,5 +118,5 @@ def test_a_small_load_works_out_the_windows_of_no_stored_name(spark, tmp_path):
     store = Inputs(spark, data_dir).store(str(tmp_path / "store"), ["canonical_teams"])
     assert load("Plovny", "Plovni") == (["new", "queued_for_review"], {"zobrak", "plovny", "plovni"})
     assert load("Zobrok", "Plovny FC") == (["queued_for_review", "fuzzy_auto"], {"zobrok"})
-    # Each of the two teams is listed for both searches, and the names that were only queued are not.
-    assert store.read("team_name_windows").where("window is null").count() == 4
+    # The minted team is listed for both searches, the stored one for those that ran, and queued names for none.
+    assert store.read("team_name_windows").where("window is null").count() == listed_names
