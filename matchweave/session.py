@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A row can be a whole web page, and a batch of them must fit a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # A few years of weekly folders are listed faster than a job for that starts. Lower this on slow object stores.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A load runs more distinct stages than the default cache holds, so each batch would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
