@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchweave.identity.curation import override_effects
 from matchweave.identity.mappings import mappings_of, with_canonical_ids, with_labels
 from matchweave.operators.differences import side_by_side
+from matchweave.operators.lookup import id_list
 from matchweave.sources.runner import Load, Source, loaded_rows
 from matchweave.store import Change, Delete, Store, Upsert
 from matchweave.store.catalog import MAPPING_KEY
@@ -66,17 +67,21 @@ def _in_sequence(upserts: Sequence[Upsert]) -> Upsert:
 def _corrected_facts(
     store: Store, wrong_mappings: DataFrame, right_mappings: DataFrame, run_at: datetime, source: Source
 ) -> list[Change]:
-    taken = loaded_rows(store, source).drop("load_id")
+    taken, raw_id = loaded_rows(store, source), source.locator[0]
     loads = sorted(number for (number,) in taken.select("commit_number").distinct().collect())
-    landed = source.read(store.spark).join(taken, source.locator[0], "left_semi")
+    landed = source.read(store.spark).join(id_list(taken.select(raw_id)), raw_id, "left_semi")
     records = materialize(source.validate(landed).where("reason is null").drop("reason"))
 
+    def taken_by(number: int) -> DataFrame:
+        return records.join(id_list(taken.where(F.col("commit_number") == number).select(raw_id)), raw_id, "left_semi")
+
+    own = {number: taken_by(number) if len(loads) > 1 else records for number in loads}
+
     def translated(mappings: DataFrame, number: int) -> list[Change]:
         """A load saw the mappings of earlier commits, and the teams that it decided itself."""
         commit = F.col("commit_number")
-        own = records.join(taken.where(commit == number), source.locator[0], "left_semi")
         load = Load(store, run_at, source.feed, mappings.where(commit < number))
-        return source.translate(own, mappings_of(mappings.where(commit <= number), "team"), load)
+        return source.translate(own[number], mappings_of(mappings.where(commit <= number), "team"), load)
 
     def by_table(mappings: DataFrame) -> list[Sequence[Change]]:
         return list(zip(*concurrently(store.spark, partial(translated, mappings), loads)))
