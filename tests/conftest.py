@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from matchweave import workspace
 from matchweave.session import build_session
@@ -83,3 +84,16 @@ def without_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The path and the physical plan of each Parquet write, in order."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def noting(writer, path, **options):
+        plans.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        return write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
