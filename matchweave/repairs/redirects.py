@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -9,12 +11,21 @@ from pyspark.sql import functions as F
 
 from matchweave.identity.mappings import with_labels
 from matchweave.identity.merging import redirect
-from matchweave.operators.lookup import lookup
+from matchweave.operators.lookup import id_list, lookup
 from matchweave.operators.picking import earliest_per_key
-from matchweave.store import Append, Change, Delete, Merge, Store, Table, Upsert
+from matchweave.store import Append, Change, Merge, Store, Table, Upsert
 from matchweave.store.catalog import ODDS_SNAPSHOTS
+from matchweave.store.folders import Folders
+from matchweave.store.tables import PERIOD
 from matchweave.streaming.prices import CLOSING_LINES, PRICE_BARS, fold_bars
-from matchweave.workspace import concurrently, materialize, materialize_apart, materialize_counting, union_all
+from matchweave.workspace import (
+    concurrently,
+    materialize,
+    materialize_apart,
+    materialize_counting,
+    materialize_measuring,
+    union_all,
+)
 
 # Lets holders of a retired id find its successor in one step.
 ID_REDIRECTS = Table(
@@ -33,6 +44,28 @@ def _id_columns(table: Table) -> list[str]:
     return [name for name in table.schema.names if name.endswith(ID_COLUMNS)]
 
 
+def _citing(table: Table, rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows that hold one of the distinct `ids` in any of their id columns."""
+    marked, marks = rows, {column: f"_cites_{column}" for column in _id_columns(table)}
+    for column, mark in marks.items():
+        marked = lookup(marked, ids.toDF(column).withColumn(mark, F.lit(True)), [column])
+    return marked.where(" or ".join(marks.values())).select(rows.columns)
+
+
+@dataclass(frozen=True)
+class _Vacate(Change):
+    """Remove what the given `folders` hold under any of the ids in `rows`. Only id columns are compared."""
+
+    folders: Sequence[str]
+
+    def apply(self, stored: Folders) -> tuple[Folders, int]:
+        losing = stored.only(self.folders)
+        rest = losing.scan()
+        for column in _id_columns(stored.table):
+            rest = lookup(rest, self.rows.toDF(column), [column], "left_anti")
+        return (stored - losing) | stored.write(rest)[0], 0
+
+
 def _followed_through(redirects: DataFrame, earlier: DataFrame) -> DataFrame:
     """Point each redirect at the end of its chain, which may lead on through the `earlier` ones.
 
@@ -62,15 +95,13 @@ def _staying(table: Table, stored: DataFrame, moved: DataFrame, mappings: DataFr
     return materialize(winners.where("moved").select(moved.columns))
 
 
-def _moves(table: Table, moved: DataFrame, staying: DataFrame) -> list[Change]:
-    """Take the rows out as they `_were`, and put them back under their new ids."""
+def _put_back(table: Table, moved: DataFrame, staying: DataFrame) -> Change:
+    """The change that stores the rows under their new ids."""
     if not table.keys:
-        back = Append(table.name, staying.drop("_were", "moved"))
-    elif table.name == PRICE_BARS.name:
-        back = Merge(table.name, moved.select(table.schema.names), fold_bars)
-    else:
-        back = Upsert(table.name, staying.drop("_were", "moved"), unique_keys=True)
-    return [Delete(table.name, moved.select("_were.*")), back]
+        return Append(table.name, staying.drop("_were", "moved"))
+    if table.name == PRICE_BARS.name:
+        return Merge(table.name, moved.select(table.schema.names), fold_bars)
+    return Upsert(table.name, staying.drop("_were", "moved"), unique_keys=True)
 
 
 def _citations(table: Table, rows: DataFrame, id_name: str, count_name: str) -> DataFrame:
@@ -83,16 +114,21 @@ def _retire(store: Store, redirects: DataFrame, run_at: datetime) -> DataFrame:
     tables = [table for table in store.tables.values() if _id_columns(table) and not store.is_empty(table.name)]
     with store.transaction() as transaction:
         redirects, mappings = _followed_through(redirects, store.read(ID_REDIRECTS.name)), store.read("id_mappings")
+        retired = id_list(redirects.select("old_id"))
+        concerned = id_list(redirects.selectExpr("explode(array(old_id, new_id))"))
 
         def move(table: Table) -> DataFrame:
+            # A moved row can only come to share its key with one that holds an old id or a new one.
+            touched = materialize(_citing(table, store.folders(table.name).scan(), concerned))
             # Where the key does not decide the period, a row stays in the one that its load chose.
-            folders = store.folders(table.name)
-            rows = folders.rows() if table.dated_by in table.identity else folders.scan().drop("_folder")
+            rows = touched.drop(PERIOD) if table.dated_by in table.identity else touched
             stored = rows.withColumn("_were", F.struct(*table.schema.names))
-            moved, count = materialize_counting(redirect(stored, redirects, _id_columns(table)).where("moved"))
-            staying = _staying(table, stored, moved, mappings) if count else moved
-            if count:
-                transaction.apply(*_moves(table, moved, staying))
+            redirected = redirect(stored, redirects, _id_columns(table)).where("moved")
+            moved, losing = materialize_measuring(redirected, folders="collect_set(_folder)")
+            staying = moved = moved.drop("_folder")
+            if losing["folders"]:
+                staying = _staying(table, stored.drop("_folder"), moved, mappings)
+                transaction.apply(_Vacate(table.name, retired, losing["folders"]), _put_back(table, moved, staying))
             held = _citations(table, moved.select("_were.*"), "old_id", "rows_before")
             stayed = _citations(table, staying.select("_were.*"), "old_id", "rows_moved")
             return held.join(stayed, ["table_name", "old_id"], "left")
