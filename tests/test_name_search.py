@@ -120,3 +120,24 @@ def test_a_small_load_works_out_the_windows_of_no_stored_name(
     assert load("Zobrok", "Plovny FC") == (["queued_for_review", "fuzzy_auto"], {"zobrok"})
     # The minted team is listed for both searches, the stored one for those that ran, and queued names for none.
     assert store.read("team_name_windows").where("window is null").count() == listed_names
+
+
+def test_a_large_search_gives_small_blocks_no_windows_and_loses_no_pair(spark, monkeypatch):
+    dice = random.Random(4)
+    stems = ["".join(dice.choices(ascii_lowercase, k=dice.randint(2, 9))) + " united" for _ in range(30)]
+
+    def side():
+        blocks = {str(number): ["", *misspellings(dice, stem, 6)] for number, stem in enumerate(stems)}
+        blocks["all"] = {name for names in blocks.values() for name in names}
+        return [(block, name, 72, 0) for block, names in blocks.items() for name in names]
+
+    probes, offers = side(), side()
+    monkeypatch.setattr(similarity, "find_crowds", lambda *_: None)
+    monkeypatch.setattr(similarity, "BROADCAST_WINDOWS", 5)
+    monkeypatch.setattr(similarity, "_windows", mock.Mock(wraps=similarity._windows))
+    sides = (frame(spark, "block string, text string, min_ratio int, member int", rows) for rows in (probes, offers))
+    found = tuples(similar_texts(*sides, 8), "block", "text", "offered_text")
+    pairs = ((block, a, b) for block, a, *_ in probes for other, b, *_ in offers if block == other)
+    assert sorted(found) == sorted(pair for pair in pairs if text_ratio(*pair[1:]) >= 72)
+    for call in similarity._windows.call_args_list:
+        assert tuples(call.args[0].select("block").distinct()) == [("all",)]
