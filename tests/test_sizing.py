@@ -5,6 +5,7 @@ import pytest
 from matchweave import sizing
 from matchweave.files import Folder
 from matchweave.plans import prices
+from matchweave.plans.inputs import Inputs
 from tests.awkward_tables import write_tables
 from tests.rows import match, price
 
@@ -25,3 +26,10 @@ def test_a_session_keeps_its_own_task_sizes_and_never_loses_partitions(spark):
         session.conf.set(name, value)
     sizing.bound_tasks(session, 2**30)
     assert {name: session.conf.get(name) for name in own} == own
+
+
+def test_a_log_that_a_store_reads_in_place_gets_its_partitions_too(spark, tmp_path, monkeypatch):
+    data = Inputs(spark.newSession(), write_tables(tmp_path, {"odds_log": [price()]}))
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_PARTITION", Folder(spark, data.path("odds_log")).size() / 32)
+    data.store(None, ["odds_log"])
+    assert data.spark.conf.get(sizing.FIRST_PARTITIONS, None) == "32"
