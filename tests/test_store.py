@@ -319,3 +319,23 @@ def test_sql_binds_its_parameters(spark, store):
     store.write("teams", teams(spark, ("a", "1", name, None), ("a", "2", "Other", None)))
     assert tuples(store.sql("select source_id from Teams where name = :name", {"name": name})) == [("1",)]
     assert tuples(store.sql("select count(*) from teams where source = ?", ["a"])) == [(2,)]
+
+
+@pytest.mark.parametrize("change", [partial(Upsert, order=["row_id"]), partial(Merge, combine=last_snapshots)])
+def test_each_write_of_prices_takes_one_shuffle(spark, store, without_broadcast, written_plans, change):
+    first = [price(row_id=1), price(row_id=2, selection="away")]
+    second = [price(row_id=3), price(row_id=4), price(row_id=5, captured_at=utc("2026-05-01"))]
+    for rows in (first, second):
+        store.commit(change("odds_snapshots", snapshots(spark, *rows)))
+    assert tuples(store.read("odds_snapshots"), "row_id") == [(2,), (4,), (5,)]
+    keyed = [plan.count("Exchange hash") + plan.count("Exchange range") for _, plan in written_plans]
+    assert keyed == [1, 1, 1]
+
+
+def test_keys_that_are_equal_in_other_bits_still_replace_each_other(spark, store):
+    store.declare(Table("lines", "line double, note string", ("line",)))
+    for line, note in ((-0.0, "old"), (0.0, "new")):
+        store.commit(Upsert("lines", frame(spark, "line double, note string", [(line, note)]), unique_keys=True))
+    assert tuples(store.read("lines"), "note") == [("new",)]
+    store.commit(Delete("lines", spark.range(1).toDF("line")))
+    assert store.is_empty("lines")
