@@ -29,7 +29,7 @@ class _ParkedPolls(OddsFeed):
         return [
             *teams.changes(load.run_at),
             match_mappings,
-            merged_snapshots(snapshots, load.store),
+            merged_snapshots(snapshots),
             Delete(PARKED_POLLS.name, released),
             Insert(RELEASED_POLLS.name, released.withColumn("released_at", F.lit(load.run_at))),
         ]

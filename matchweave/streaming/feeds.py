@@ -16,9 +16,8 @@ from matchweave.sources.match_history import MATCH_STATE
 from matchweave.sources.matches import FEED_ORDER, match_records
 from matchweave.sources.odds import LIST_ORDER, poll_records, snapshots_of
 from matchweave.sources.runner import Load
-from matchweave.store import Change, Insert, Merge, Store, Table
+from matchweave.store import Change, Insert, Merge, Table
 from matchweave.store.catalog import ODDS_SNAPSHOTS, SOURCE_KEY
-from matchweave.streaming.prices import last_snapshots
 from matchweave.streaming.sink import Batch, StoreSink
 from matchweave.workspace import materialize
 
@@ -39,10 +38,15 @@ TEAM_DECISIONS = Table(
 )
 
 
-def merged_snapshots(snapshots: DataFrame, store: Store) -> Merge:
+def _last_listed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The price of the highest poll, and within it the last listed. Stored rows no longer have a place in a list."""
+    places = [name for name in LIST_ORDER if name in rows.columns]
+    return latest_per_key(rows, keys, ["row_id", *places]).drop(*places)
+
+
+def merged_snapshots(snapshots: DataFrame) -> Merge:
     """Fold polled prices into the odds table: the highest poll wins, in whichever order polls are loaded."""
-    last_listed = latest_per_key(snapshots, store.tables[ODDS_SNAPSHOTS.name].keys, ["row_id", *LIST_ORDER])
-    return Merge(ODDS_SNAPSHOTS.name, last_listed.drop(*LIST_ORDER), last_snapshots)
+    return Merge(ODDS_SNAPSHOTS.name, snapshots, _last_listed)
 
 
 def load_polls(polls: DataFrame, sink: StoreSink) -> StreamingQuery:
@@ -58,7 +62,7 @@ def load_polls(polls: DataFrame, sink: StoreSink) -> StreamingQuery:
         unmapped = with_teams.where("home is null or away is null")
         snapshots, match_mappings = snapshots_of(valid, team_ids, load)
         return [
-            merged_snapshots(snapshots, sink.store),
+            merged_snapshots(snapshots),
             match_mappings,
             Insert(PARKED_POLLS.name, raw.join(unmapped.select("poll_id"), "poll_id", "left_semi")),
             load.quarantine(),
