@@ -6,6 +6,7 @@ from matchweave import sizing
 from matchweave.files import Folder
 from matchweave.plans import prices
 from matchweave.plans.inputs import Inputs
+from matchweave.streaming.arrivals import catch_up
 from tests.awkward_tables import write_tables
 from tests.rows import match, price
 
@@ -33,3 +34,10 @@ def test_a_log_that_a_store_reads_in_place_gets_its_partitions_too(spark, tmp_pa
     monkeypatch.setattr(sizing, "FILE_BYTES_PER_PARTITION", Folder(spark, data.path("odds_log")).size() / 32)
     data.store(None, ["odds_log"])
     assert data.spark.conf.get(sizing.FIRST_PARTITIONS, None) == "32"
+
+
+def test_a_stream_reads_landed_files_in_tasks_of_bounded_size(spark, tmp_path):
+    session, landed = spark.newSession(), str(tmp_path / "landed")
+    spark.range(3).write.parquet(landed)
+    catch_up(session, lambda _: [], landed, "id long", str(tmp_path / "inbox"))
+    assert {name: session.conf.get(name) for name in sizing.TASK_SIZES} == sizing.TASK_SIZES
