@@ -41,3 +41,10 @@ def test_a_stream_reads_landed_files_in_tasks_of_bounded_size(spark, tmp_path):
     spark.range(3).write.parquet(landed)
     catch_up(session, lambda _: [], landed, "id long", str(tmp_path / "inbox"))
     assert {name: session.conf.get(name) for name in sizing.TASK_SIZES} == sizing.TASK_SIZES
+
+
+def test_validation_writes_in_partitions_that_follow_the_log(spark, tmp_path, monkeypatch, written_plans):
+    data_dir = write_tables(tmp_path, {"odds_log": [price(), price(row_id=2, price_decimal=1.0)] * 2})
+    monkeypatch.setattr(sizing, "FILE_BYTES_PER_PARTITION", Folder(spark, f"{data_dir}/odds_log.parquet").size() / 32)
+    assert prices.validate_odds_rows(spark.newSession(), data_dir).count() == 1
+    assert [", 32), REBALANCE" in plan for _, plan in written_plans] == [True, True]
