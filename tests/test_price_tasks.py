@@ -27,3 +27,9 @@ def test_closing_lines_group_a_shuffle_partition_that_the_join_has_not_sorted(lo
     assert "ShuffledHashJoin" in plan_of(lines)
     assert "Sort " not in plan_of(lines).partition("ShuffledHashJoin")[2]
     assert tuples(lines, "price_decimal") == [(4.0,)]
+
+
+def test_prices_are_reduced_before_they_are_repeated_for_each_cutoff(log_and_matches):
+    best = prices.best_known_prices(*log_and_matches, (96, 24, 6, 1))
+    assert "max_by" not in plan_of(best).partition("Generate")[0]
+    assert sorted(tuples(best, "hours_before", "bookmakers", "best_price")) == [(1, 1, 3.0), (6, 1, 3.0), (24, 1, 2.0)]
