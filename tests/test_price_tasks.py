@@ -4,6 +4,7 @@ import pytest
 
 from matchweave.analytics import prices
 from matchweave.plans.inputs import Inputs
+from matchweave.sources import odds_log
 from tests.awkward_tables import write_tables
 from tests.rows import match, price
 from tests.support import tuples, utc
@@ -33,3 +34,10 @@ def test_prices_are_reduced_before_they_are_repeated_for_each_cutoff(log_and_mat
     best = prices.best_known_prices(*log_and_matches, (96, 24, 6, 1))
     assert "max_by" not in plan_of(best).partition("Generate")[0]
     assert sorted(tuples(best, "hours_before", "bookmakers", "best_price")) == [(1, 1, 3.0), (6, 1, 3.0), (24, 1, 2.0)]
+
+
+def test_validation_holds_no_rows_before_they_are_shuffled(log_and_matches, store, written_plans):
+    log, _ = log_and_matches
+    odds_log.split_by_validity(store, log.union(log))
+    assert ["Aggregate" in plan.rpartition("Exchange")[2] for _, plan in written_plans] == [False, False]
+    assert tuples(store.read(odds_log.VALID_ROWS.name), "row_id") == [(0,), (1,), (2,), (3,)]
