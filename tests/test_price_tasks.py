@@ -7,7 +7,7 @@ from matchweave.plans.inputs import Inputs
 from matchweave.sources import odds_log
 from tests.awkward_tables import write_tables
 from tests.rows import match, price
-from tests.support import tuples, utc
+from tests.support import frame, tuples, utc
 
 
 def plan_of(rows):
@@ -41,3 +41,14 @@ def test_validation_holds_no_rows_before_they_are_shuffled(log_and_matches, stor
     odds_log.split_by_validity(store, log.union(log))
     assert ["Aggregate" in plan.rpartition("Exchange")[2] for _, plan in written_plans] == [False, False]
     assert tuples(store.read(odds_log.VALID_ROWS.name), "row_id") == [(0,), (1,), (2,), (3,)]
+
+
+def test_the_closing_summary_sorts_prices_by_a_hash_and_not_for_the_join(log_and_matches, written_plans):
+    assert tuples(prices.closing_summary(*log_and_matches), "closing_prices") == [(1,)]
+    grouping, _, joining = written_plans[-1][1].partition("ShuffledHashJoin")
+    assert "xxhash64" in grouping and joining and "Sort " not in joining
+
+
+def test_lines_that_are_equal_in_other_bits_are_one_line(spark):
+    rows = [price(row_id=n, line=line) for n, line in enumerate([0.0, -0.0, None, None, float("nan"), -float("nan")])]
+    assert tuples(prices.last_quotes(frame(spark, odds_log.ODDS_LOG.columns, rows)), "row_id") == [(1,), (3,), (5,)]
