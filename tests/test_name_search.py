@@ -10,10 +10,11 @@ from matchweave.functions.subsequences import indel_distances
 from matchweave.identity import minting
 from matchweave.identity.resolver import resolve
 from matchweave.identity.scoring import TEAM_RULES
-from matchweave.operators import crowds, similarity
+from matchweave.operators import crowds, packs, similarity
 from matchweave.operators.similarity import similar_texts
 from matchweave.plans.inputs import Inputs
 from matchweave.sources.inputs import RAW_SCHEMAS
+from matchweave.workspace import union_all
 from tests.awkward_tables import write_tables
 from tests.brute_force import SlowStore, text_ratio
 from tests.rows import RUN_AT, entity
@@ -141,3 +142,35 @@ def test_a_large_search_gives_small_blocks_no_windows_and_loses_no_pair(spark, m
     assert sorted(found) == sorted(pair for pair in pairs if text_ratio(*pair[1:]) >= 72)
     for call in similarity._windows.call_args_list:
         assert tuples(call.args[0].select("block").distinct()) == [("all",)]
+
+
+def club_names(dice, stems):
+    odd = ["", "a", "$", "星𠀀 united", "ab" * 40, "ab" * 39 + dice.choice("xyz"), "q" * dice.randint(5, 9) + "ab" * 31]
+    return sorted({*odd, *(name for stem in stems for name in misspellings(dice, stem, 4))})
+
+
+def test_packed_texts_shuffle_no_window_and_lose_no_pair(spark, monkeypatch):
+    dice, min_ratios = random.Random(5), (0, 50, 72, 75, 82, 87, 90, 94, 100)
+    stems = ["".join(dice.choices(ascii_lowercase, k=dice.randint(2, 9))) + " united" for _ in range(20)]
+    probes, offers = club_names(dice, stems), club_names(dice, stems)
+    monkeypatch.setattr(similarity, "find_crowds", lambda *_: None)
+    monkeypatch.setattr(similarity, "_windows", mock.Mock(side_effect=AssertionError))
+    sides = (listed(spark, texts, *min_ratios) for texts in (probes, offers))
+    found = tuples(similar_texts(*sides, 8, pack_characters=500), "block", "text", "offered_text")
+    ratios = {(a, b): text_ratio(a, b) for a in probes for b in offers}
+    expected = [(str(least), *pair) for least in min_ratios for pair, ratio in ratios.items() if ratio >= least]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_block_that_packs_would_copy_too_often_is_joined_on_windows(spark, monkeypatch):
+    dice = random.Random(6)
+    stems = ["".join(dice.choices(ascii_lowercase, k=dice.randint(6, 14))) for _ in range(40)]
+    blocks = {75: club_names(dice, stems), 82: misspellings(dice, stems[0], 12), 90: stems[:1]}
+    monkeypatch.setattr(similarity, "find_crowds", lambda *_: None)
+    monkeypatch.setattr(packs, "MOST_COPIES", 1)
+    monkeypatch.setattr(similarity, "_windows", mock.Mock(wraps=similarity._windows))
+    texts = union_all(listed(spark, names, least) for least, names in blocks.items())
+    found = tuples(similar_texts(texts, texts, 3, pack_characters=4_000), "block", "text", "offered_text")
+    pairs = ((least, a, b) for least, names in blocks.items() for a in names for b in names)
+    assert sorted(found) == sorted((str(least), a, b) for least, a, b in pairs if text_ratio(a, b) >= least)
+    assert tuples(similarity._windows.call_args.args[0].select("block").distinct()) == [("75",)]
