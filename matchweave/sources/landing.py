@@ -43,8 +43,8 @@ class LandingZone:
 
         def write(feed: str) -> DataFrame:
             rows = deliveries[feed].withColumns({"fetch_day": utc_date("fetched_at"), "landing": F.lit(landing)})
-            # Ranges give a small day one file and split a huge one between tasks.
-            distinct = rows.dropDuplicates([raw_id(feed)]).repartitionByRange(*DAY, raw_id(feed))
+            # Ranges give a small day one file and split a huge one between tasks. Repeats meet in one range too.
+            distinct = rows.repartitionByRange(*DAY, raw_id(feed)).dropDuplicates([*DAY, raw_id(feed)])
             distinct.write.mode("append").partitionBy(*DAY).parquet(self._folder(feed))
             return rows.groupBy(F.lit(feed).alias("feed"), *DAY, "landing").agg(F.count("*").alias("rows_delivered"))
 
@@ -56,7 +56,8 @@ class LandingZone:
         # A folder name cannot tell empty text from null, and a source is never null.
         everything = self._spark.read.schema(schema).parquet(self._folder(feed)).fillna("", "source")
         days = self._index.read(LANDED_DAYS.name).where(F.col("feed") == feed)
-        return lookup(everything, days, [*DAY, "landing"], "inner")
+        # The calendar bounds the index. Shuffled by day, raw rows would be parsed in as few tasks as there are days.
+        return lookup(everything, F.broadcast(days), [*DAY, "landing"], "inner")
 
     def read(self, feed: str) -> DataFrame:
         """A feed's rows with their `fetch_day`; a filter on that or on `source` skips whole folders."""

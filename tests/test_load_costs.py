@@ -3,6 +3,10 @@
 from pyspark.sql import functions as F
 
 from matchweave.functions.markup import parse_json
+from matchweave.plans.inputs import Inputs
+from matchweave.sources.landing import LandingZone
+from tests.awkward_tables import write_tables
+from tests.rows import poll
 from tests.support import tuples
 
 
@@ -11,3 +15,13 @@ def test_a_text_is_extracted_once_to_be_parsed(spark):
     parsed = spark.range(2).select(parse_json(text, "array<int>"))
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(cast") == 1
     assert tuples(parsed) == [([0],), ([1],)]
+
+
+def test_raw_rows_are_shuffled_once_to_land_and_not_to_be_read(spark, tmp_path, without_broadcast, written_plans):
+    polls = Inputs(spark, write_tables(tmp_path, {"odds_polls": [poll(1), poll(2), poll(1)]})).read("odds_polls")
+    zone = LandingZone(spark, str(tmp_path / "zone"))
+    zone.land({"odds_polls": polls})
+    landed = zone.read("odds_polls")
+    assert written_plans[0][1].count("Exchange ") == 1
+    assert "Exchange hash" not in landed._jdf.queryExecution().executedPlan().toString()
+    assert tuples(landed, "poll_id") == [(1,), (2,)]
