@@ -1,13 +1,19 @@
 """Loads and checks do each costly step once, and on no more rows than it needs."""
 
+from unittest import mock
+
 from pyspark.sql import functions as F
 
 from matchweave.functions.markup import parse_json
 from matchweave.plans.inputs import Inputs
 from matchweave.sources.landing import LandingZone
+from matchweave.store import Merge
+from matchweave.store.catalog import ODDS_SNAPSHOTS
+from matchweave.store.folders import Folders
+from matchweave.streaming.prices import last_snapshots
 from tests.awkward_tables import write_tables
-from tests.rows import poll
-from tests.support import tuples
+from tests.rows import poll, price
+from tests.support import frame, tuples, utc
 
 
 def test_a_text_is_extracted_once_to_be_parsed(spark):
@@ -25,3 +31,13 @@ def test_raw_rows_are_shuffled_once_to_land_and_not_to_be_read(spark, tmp_path,
     assert written_plans[0][1].count("Exchange ") == 1
     assert "Exchange hash" not in landed._jdf.queryExecution().executedPlan().toString()
     assert tuples(landed, "poll_id") == [(1,), (2,)]
+
+
+def test_only_prices_of_stored_weeks_are_looked_for_in_the_table(spark, store):
+    first = [price(row_id=1)]
+    second = [price(row_id=2), price(row_id=3, captured_at=utc("2026-05-01"))]
+    with mock.patch.object(Folders, "holding", autospec=True, side_effect=Folders.holding) as holding:
+        for rows in (first, second):
+            store.commit(Merge(ODDS_SNAPSHOTS.name, frame(spark, ODDS_SNAPSHOTS.columns, rows), last_snapshots))
+    assert tuples(holding.call_args.args[1], "row_id") == [(2,)]
+    assert tuples(store.read(ODDS_SNAPSHOTS.name), "row_id") == [(2,), (3,)]
