@@ -174,3 +174,16 @@ def test_a_block_that_packs_would_copy_too_often_is_joined_on_windows(spark, mon
     pairs = ((least, a, b) for least, names in blocks.items() for a in names for b in names)
     assert sorted(found) == sorted((str(least), a, b) for least, a, b in pairs if text_ratio(a, b) >= least)
     assert tuples(similarity._windows.call_args.args[0].select("block").distinct()) == [("75",)]
+
+
+def test_only_the_nearest_offers_leave_a_pack(spark, monkeypatch):
+    dice = random.Random(7)
+    probes, offers = (misspellings(dice, "zobrakia united", 40) for _ in range(2))
+    monkeypatch.setattr(similarity, "find_crowds", lambda *_: None)
+    sides = (listed(spark, texts, 75) for texts in (probes, offers))
+    found = similar_texts(*sides, 1, nearest_of="offered_leader >= 5", pack_characters=100_000)
+    expected = []
+    for a, probe in enumerate(probes):
+        ratios = [text_ratio(probe, offer) for offer in offers]
+        expected += [(a, b) for b, ratio in enumerate(ratios) if ratio >= 75 and (b < 5 or ratio == max(ratios[5:]))]
+    assert sorted(tuples(found, "leader", "offered_leader")) == expected
