@@ -4,8 +4,10 @@ import random
 from string import ascii_lowercase
 from unittest import mock
 
+import pyarrow as pa
 import pytest
 
+from matchweave.functions import subsequences
 from matchweave.functions.subsequences import indel_distances
 from matchweave.identity import minting
 from matchweave.identity.resolver import resolve
@@ -187,3 +189,13 @@ def test_only_the_nearest_offers_leave_a_pack(spark, monkeypatch):
         ratios = [text_ratio(probe, offer) for offer in offers]
         expected += [(a, b) for b, ratio in enumerate(ratios) if ratio >= 75 and (b < 5 or ratio == max(ratios[5:]))]
     assert sorted(tuples(found, "leader", "offered_leader")) == expected
+
+
+def test_a_long_name_is_compared_with_all_its_candidates_in_one_pass(monkeypatch):
+    dice = random.Random(8)
+    firsts = ["".join(dice.choices("ab 星𠀀", k=size)) for size in (65, 128, 150)] + ["a" * 70]
+    pairs = [(first, second) for second in ["", "a", "a" * 64, "\0 ", *firsts, firsts[2][::-1]] for first in firsts]
+    passes = spied(monkeypatch, subsequences, "_lengths_of_long")
+    ratios = subsequences.pair_ratios(*map(pa.array, zip(*pairs)))
+    assert ratios.to_pylist() == [text_ratio(*pair) for pair in pairs]
+    assert len(passes) == len(firsts)
