@@ -2,17 +2,20 @@
 
 from unittest import mock
 
+import pytest
 from pyspark.sql import functions as F
 
 from matchweave.functions.markup import parse_json
 from matchweave.plans.inputs import Inputs
+from matchweave.quality.checks import default_checks
+from matchweave.quality.runner import evaluate_checks
 from matchweave.sources.landing import LandingZone
 from matchweave.store import Merge
 from matchweave.store.catalog import ODDS_SNAPSHOTS
 from matchweave.store.folders import Folders
 from matchweave.streaming.prices import last_snapshots
 from tests.awkward_tables import write_tables
-from tests.rows import poll, price
+from tests.rows import RUN_AT, poll, price
 from tests.support import frame, tuples, utc
 
 
@@ -41,3 +44,12 @@ def test_only_prices_of_stored_weeks_are_looked_for_in_the_table(spark, store):
             store.commit(Merge(ODDS_SNAPSHOTS.name, frame(spark, ODDS_SNAPSHOTS.columns, rows), last_snapshots))
     assert tuples(holding.call_args.args[1], "row_id") == [(2,)]
     assert tuples(store.read(ODDS_SNAPSHOTS.name), "row_id") == [(2,), (3,)]
+
+
+@pytest.mark.parametrize(("selections", "repeated"), [(["home", "away"], 0), (["home", "home", "home", "away"], 1)])
+def test_price_keys_are_grouped_only_if_a_hash_of_them_repeats(spark, selections, repeated):
+    rows = frame(spark, ODDS_SNAPSHOTS.columns, [price(selection=selection) for selection in selections])
+    checks = [check for check in default_checks() if check.table == ODDS_SNAPSHOTS.name and check.prepare]
+    results = evaluate_checks(lambda _: rows, checks, RUN_AT)
+    assert tuples(results, "rows_checked", "rows_failed") == [(len(selections), repeated)]
+    assert ("Aggregate [source" in results._jdf.queryExecution().optimizedPlan().toString()) == bool(repeated)
